@@ -1,0 +1 @@
+SELECT label, properties FROM node_type_lines QUALIFY line_no = max(line_no) OVER (PARTITION BY label)
