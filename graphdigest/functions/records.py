@@ -41,3 +41,16 @@ def record_fault(record: str) -> Column:
                 THEN 'incomplete'
         END"""
     )
+
+
+def record_properties(record: str) -> Column:
+    """The properties of a parsed record: none if it lacks them, and the last value of a key that it repeats."""
+    props = f"{record}.props"
+    repeated_later = f"array_contains(slice(map_keys({props}), i + 2, size({props})), entry.key)"
+    return F.expr(
+        f"""CASE
+            WHEN {props} IS NULL THEN map()
+            WHEN size({props}) < 2 OR size(array_distinct(map_keys({props}))) = size({props}) THEN {props}
+            ELSE map_from_entries(filter(map_entries({props}), (entry, i) -> NOT {repeated_later}))
+        END"""
+    )

@@ -17,9 +17,12 @@ def first_neighbors(pairs: DataFrame, band: DegreeBand) -> DataFrame:
     every task before the shuffle as well, so the edges of a hub never meet in one task or one list.
     """
     owner = [*graph_key(pairs), "node_id"]
-    place = f"row_number() OVER (PARTITION BY {', '.join(owner)} ORDER BY neighbor_id) AS place"
-    leading = pairs.selectExpr(*owner, "neighbor_id", place).where(f"place <= {band.highest + 1}")
-    return leading.groupBy(*owner).agg(F.expr("sort_array(collect_list(neighbor_id)) AS neighbors"))
+    per_owner = f"PARTITION BY {', '.join(owner)}"
+    placed = pairs.selectExpr("*", f"row_number() OVER ({per_owner} ORDER BY neighbor_id) AS place")
+    gathered = placed.where(f"place <= {band.highest + 1}").selectExpr(
+        "*", f"collect_list(neighbor_id) OVER ({per_owner}) AS neighbors"
+    )
+    return gathered.where("place = 1").selectExpr(*owner, "sort_array(neighbors) AS neighbors")
 
 
 def owns_basket(neighbors: str, band: DegreeBand) -> str:

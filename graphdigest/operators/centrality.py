@@ -1,51 +1,82 @@
-"""PageRank over the undirected, simple version of a graph."""
+"""PageRank on the summary that connects a set of anchors.
+
+Every other node of such a summary is a middle, whose neighbours are all anchors. A middle merely hands
+back, one iteration later, what its anchors gave it. The middles are therefore folded into weights
+between anchors, the iterations run on that small system, and the graph is read only before and after.
+"""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphdigest.operators.adjacency import neighbor_pairs
-from graphdigest.runtime.joins import lookup, shuffle_partitions, slice_rows
-from graphdigest.runtime.staging import stage
+from graphdigest.operators.paths import flag_arrivals
+from graphdigest.operators.views import connecting_spokes
+from graphdigest.runtime.joins import broadcast_if_small, fan_out, lookup, union_all
+from graphdigest.runtime.staging import Staged, stage, stage_parts
+from graphdigest.runtime.threads import together
 
 ITERATIONS_PER_CHECKPOINT = 5
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, iterations: int = 20) -> DataFrame:
-    """Return ``node_id`` and ``score`` for every node with an edge. Scores start equal and add up to 1.
+def _anchor_links(inner: Staged, outer: Staged, anchors: Staged, middles: Staged) -> DataFrame:
+    """Return what share of the score of ``node_id`` reaches ``target_id``, ``direct`` and ``relayed`` by middles.
 
-    The links are partitioned and sorted once, so an iteration shuffles only scores. A hub's links are
-    cut into slices that land in different tasks, and its score is sent to each slice.
+    The link from an anchor to itself also has its ``intake``: what it gets if all middles score 1.
     """
-    spark, tasks = edges.sparkSession, shuffle_partitions(edges.sparkSession)
-    pairs = stage(neighbor_pairs(edges).drop("edge_count"))
-    degrees = stage(pairs.frame.groupBy("node_id").agg(F.expr("count(*) AS degree")))
-    node_count = max(degrees.rows, 1)
-
-    slices = f"ceil(degree / {max(slice_rows(spark), pairs.rows // (4 * tasks))})"
-    hubs = stage(degrees.frame.where(f"{slices} > 1"))
-    links = lookup(pairs.frame, degrees.select("node_id AS neighbor_id", "degree AS neighbor_degree"), "neighbor_id")
-    key = ["node_id"]
-    if hubs.rows:
-        own_slice = f"coalesce(pmod(xxhash64(neighbor_id), {slices}), 0) AS slice"
-        links = lookup(links, hubs, "node_id", "left").selectExpr("* EXCEPT (degree)", own_slice)
-        key.append("slice")
-    links = stage(links).frame.repartition(tasks, *key).sortWithinPartitions(*key).persist(StorageLevel.MEMORY_AND_DISK)
-
-    scores = degrees.frame.selectExpr("*", f"{1 / node_count!r}D AS score")
-    try:
-        for done in range(1, iterations + 1):
-            if hubs.rows:
-                scores = scores.selectExpr("*", f"explode(sequence(0L, {slices} - 1)) AS slice")
-            scores = (
-                links.join(scores.hint("merge"), key)
-                .groupBy(F.expr("neighbor_id AS node_id"), F.expr("neighbor_degree AS degree"))
-                .agg(F.expr(f"{(1 - damping) / node_count!r}D + {damping!r}D * sum(score / degree) AS score"))
+    shares = lookup(outer.frame, middles, "neighbor_id").selectExpr("neighbor_id", "node_id", "1 / degree AS share")
+    returns = stage(shares).select("neighbor_id", "node_id AS target_id", "share")
+    terms = union_all(
+        inner.frame.selectExpr("node_id", "neighbor_id AS target_id", "1 AS edge"),
+        fan_out(outer, returns, "neighbor_id").selectExpr("node_id", "target_id", "share"),
+        anchors.frame.selectExpr("node_id", "node_id AS target_id"),
+    )
+    totals = terms.groupBy("node_id", "target_id").agg(
+        F.expr("count(edge) AS edges"), F.expr("coalesce(sum(share), 0) AS shares")
+    )
+    return lookup(totals, anchors, "node_id").selectExpr(
+        "node_id",
+        "target_id",
+        "edges / degree AS direct",
+        "shares / degree AS relayed",
+        "IF(node_id = target_id, shares, 0) AS intake",
+    )
+
+
+def page_rank(edges: DataFrame, anchors: Staged, damping: float = 0.85, iterations: int = 20) -> DataFrame:
+    """Return ``node_id`` and ``score`` for the nodes on the paths that connect ``anchors``.
+
+    Direction and parallel edges are ignored. Scores start equal and add up to 1.
+    """
+    if iterations < 1:
+        raise ValueError("PageRank needs at least one iteration.")
+    pairs = connecting_spokes(edges, anchors).selectExpr("node_id", "neighbor_id").distinct()
+    inner, outer = stage_parts(flag_arrivals(pairs, anchors, "is_inner"), "is_inner", "is_inner IS NULL")
+    degree = F.expr("count(*) AS degree")
+    connected, middles = together(
+        edges.sparkSession,
+        lambda: stage(union_all(inner.frame, outer.frame).groupBy("node_id").agg(degree)),
+        lambda: stage(outer.frame.groupBy("neighbor_id").agg(degree)),
+    )
+    links = broadcast_if_small(stage(_anchor_links(inner, outer, connected, middles)))
+
+    node_count = max(connected.rows + middles.rows, 1)
+    start, base, kept = (f"{value!r}D" for value in (1 / node_count, (1 - damping) / node_count, damping))
+    # Beside its score, an anchor's state has what its middles will hand it in the next iteration.
+    state = links.where("node_id = target_id").selectExpr("node_id", f"{start} AS score", f"{start} * intake AS due")
+    for done in range(iterations):
+        if done % ITERATIONS_PER_CHECKPOINT == 0 or done == iterations - 1:
+            state = stage(state).frame
+        before = state
+        state = (
+            state.join(links, "node_id")
+            .groupBy(F.expr("target_id AS node_id"))
+            .agg(
+                F.expr(f"{base} + {kept} * sum(score * direct + IF(node_id = target_id, due, 0)) AS score"),
+                F.expr(f"sum({base} * intake + {kept} * score * relayed) AS due"),
             )
-            if done % ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
-                scores = stage(scores).frame
-    finally:
-        links.unpersist()
-    return scores.drop("degree")
+        )
+
+    gifts = stage(before.join(connected.frame, "node_id").selectExpr("node_id", "score / degree AS gift"))
+    received = lookup(outer.frame, gifts, "node_id").groupBy(F.expr("neighbor_id AS node_id"))
+    return union_all(state.drop("due"), received.agg(F.expr(f"{base} + {kept} * sum(gift) AS score")))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphdigest.operators.adjacency import from_both_ends
-from graphdigest.runtime.joins import fan_out, lookup, union_all
-from graphdigest.runtime.staging import Staged, stage
+from graphdigest.runtime.joins import lookup, union_all
+from graphdigest.runtime.staging import Staged, scratch_folder, stage, stage_parts, stage_table
 
 # Finished levels are merged into one staged frame when there are this many, to keep plans short.
 MAX_OPEN_LEVELS = 32
@@ -19,67 +21,131 @@ def _arcs(edges: DataFrame) -> DataFrame:
     return from_both_ends(edges.where("src_id != dst_id")).drop("is_forward")
 
 
-def _add_level(levels: list[DataFrame], level: DataFrame) -> list[DataFrame]:
-    return [stage(union_all(*levels, level)).frame] if len(levels) >= MAX_OPEN_LEVELS else [*levels, level]
+def _advance(arcs: DataFrame, frontier: Staged) -> tuple[Staged, Staged]:
+    """Return the next level of a search, and the distinct arcs that do not touch the present one."""
+    outward = lookup(arcs, frontier.select("node_id AS neighbor_id"), "neighbor_id", "anti")
+    # Arcs from the frontier lose their start and so merge per target; the others stay as they are.
+    merged = (
+        lookup(outward, frontier, "node_id", "left")
+        .groupBy(F.expr("IF(hops IS NULL, node_id, NULL) AS node_id"), "neighbor_id")
+        .agg(F.expr("min(hops) + 1 AS hops"), F.expr("min(nearest_id) AS nearest_id"))
+    )
+    reached, rest = stage_parts(merged, "hops IS NOT NULL", "hops IS NULL")
+    return reached.select("neighbor_id AS node_id", "hops", "nearest_id"), rest.select("node_id", "neighbor_id")
+
+
+def _chain_ends(arcs: DataFrame) -> Staged:
+    """Follow each arc straight through nodes with exactly two arcs, to ``end_id`` after ``length`` edges.
+
+    In every pass a walk appends the walk that continues it, so its length doubles. It knows the
+    ``least`` node behind it; meeting that again means a ring without exits, which is dropped.
+    """
+    sides = arcs.groupBy("node_id").agg(F.expr("count(*) AS arcs"), F.expr("bit_xor(neighbor_id) AS both"))
+    first_steps = lookup(arcs, sides.where("arcs = 2"), "node_id", "left").selectExpr(
+        "node_id",
+        "both ^ neighbor_id AS entered_from",
+        "node_id AS last_id",
+        "neighbor_id AS end_id",
+        "1 AS length",
+        "node_id AS least",
+    )
+    with scratch_folder(arcs.sparkSession) as scratch:
+        walks, longest = stage_table(first_steps, scratch), 1
+        while not walks.frame.where(f"length = {longest}").isEmpty():
+            onward = walks.where("entered_from IS NOT NULL").select(
+                "node_id AS end_id", "entered_from AS last_id", "struct(last_id, end_id, length, least) AS more"
+            )
+            joined = lookup(walks.frame, onward, ["last_id", "end_id"], "left").where("NOT least <=> more.least")
+            doubled = joined.selectExpr(
+                "node_id",
+                "entered_from",
+                "coalesce(more.last_id, last_id) AS last_id",
+                "coalesce(more.end_id, end_id) AS end_id",
+                "length + coalesce(more.length, 0) AS length",
+                "least(least, more.least) AS least",
+            )
+            walks, longest = stage_table(doubled, scratch), 2 * longest
+        return stage(walks.frame.selectExpr("node_id", "end_id", "length"))
+
+
+def _finish_along_chains(arcs: DataFrame, frontier: Staged) -> DataFrame:
+    """Return the frontier and all that lies beyond it, crossing a whole chain in each pass."""
+    walks = _chain_ends(lookup(arcs, frontier, "node_id", "anti")).frame
+    known = improved = frontier
+    while improved.rows:
+        ends = improved.select("node_id AS end_id", "hops", "nearest_id")
+        offers = union_all(
+            lookup(walks, ends, "end_id").selectExpr("node_id", "hops + length AS hops", "nearest_id", "true AS is_new"),
+            known.frame.selectExpr("node_id", "hops", "nearest_id", "false AS is_new"),
+        )
+        best = offers.groupBy("node_id").agg(F.expr("min((hops, nearest_id, is_new)) AS best"))
+        known, improved = stage_parts(best.selectExpr("node_id", "best.*"), "true", "is_new")
+    return known.frame.drop("is_new")
 
 
 def nearest_sources(edges: DataFrame, sources: Staged) -> DataFrame:
     """Return every reachable ``node_id`` with its ``hops`` to a source and the least such source as ``nearest_id``.
 
-    The search goes level by level. Each pass also drops the arcs that touch the finished level, so the
-    graph that later passes read shrinks to what is still unexplored.
+    The dense core of a graph is searched level by level, for as long as that doubles the frontier or
+    halves the unexplored arcs. What is left is thin, and is crossed in passes that do not depend on
+    the length of its chains.
     """
-    frontier = stage(sources.frame.selectExpr("node_id", "node_id AS nearest_id"))
-    arcs, levels, hops = _arcs(edges), [frontier.frame.selectExpr("*", "0 AS hops")], 0
-    while frontier.rows:
-        hops += 1
-        outward = lookup(arcs, frontier.select("node_id AS neighbor_id"), "neighbor_id", "anti")
-        # Arcs from the frontier lose their start and so merge per target; the others stay as they are.
-        step = stage(
-            lookup(outward, frontier, "node_id", "left")
-            .groupBy(F.expr("IF(nearest_id IS NULL, node_id, NULL) AS node_id"), "neighbor_id")
-            .agg(F.expr("min(nearest_id) AS nearest_id"))
-        )
-        arcs = step.frame.where("nearest_id IS NULL").drop("nearest_id")
-        frontier = stage(step.frame.where("nearest_id IS NOT NULL").selectExpr("neighbor_id AS node_id", "nearest_id"))
-        levels = _add_level(levels, frontier.frame.selectExpr("*", f"{hops} AS hops"))
-    return union_all(*levels)
+    frontier = sources.select("node_id", "0 AS hops", "node_id AS nearest_id")
+    arcs, unexplored, levels = _arcs(edges), math.inf, []
+    while True:
+        levels.append(frontier.frame)
+        reached, rest = _advance(arcs, frontier)
+        if not reached.rows:
+            return union_all(*levels)
+        if reached.rows < 2 * frontier.rows and 2 * rest.rows > unexplored:
+            return union_all(*levels, _finish_along_chains(rest.frame, reached))
+        frontier, arcs, unexplored = reached, rest.frame, rest.rows
 
 
 def pairwise_distances(edges: DataFrame, sources: Staged) -> DataFrame:
     """Return ``low_id``, ``high_id`` and ``hops`` for every two of a few sources; null where nothing joins them.
 
-    All searches run together, each as one bit of a 64-bit word, and stop when every pair has met. See
-    Then et al., "The More the Merrier: Efficient Multi-Source Graph Traversal" (2014).
+    All searches run together, each as one bit in a list of words per node. They stop when every pair
+    has met or one of its two searches has run dry. See Then et al., "The More the Merrier: Efficient
+    Multi-Source Graph Traversal" (2014).
     """
     numbered = stage(sources.frame.selectExpr("node_id", "row_number() OVER (ORDER BY node_id) - 1 AS number"))
-    arcs, pair_count = _arcs(edges), numbered.rows * (numbered.rows - 1) // 2
-    bit = f"shiftleft(1L, number % {WORD_BITS})"
-    # An edge spans at most one level, so only the last two levels can be mistaken for new ground.
-    state = numbered.select("node_id", f"number div {WORD_BITS} AS word", f"{bit} AS fresh", "0L AS previous")
-    levels = [numbered.frame.selectExpr("number AS low", "number", "0 AS hops")]
-    met, hops = 0, 0
-    while state.rows and met < pair_count:
+    words = range(numbered.rows // WORD_BITS + 1)
+
+    def wordwise(expression: str) -> str:
+        return f"array({', '.join(expression.format(word) for word in words)})"
+
+    def has(bits: str, number: str) -> str:
+        return f"getbit({bits}[{number} div {WORD_BITS}], {number} % {WORD_BITS}) = 1"
+
+    own_bit = wordwise(f"IF(number div {WORD_BITS} = {{0}}, shiftleft(1L, number % {WORD_BITS}), 0L)")
+    state = stage(numbered.frame.selectExpr("node_id", f"{own_bit} AS fresh", f"{own_bit} AS recent"))
+    lower = numbered.frame.where("number > 0").selectExpr("*", "explode(sequence(0, number - 1)) AS low")
+    waiting = stage(lookup(lower, numbered.select("number AS low", "node_id AS low_id"), "low"))
+    arcs, hops, levels = _arcs(edges), 0, [waiting.frame.selectExpr("*", "0 AS hops").limit(0)]
+
+    # An edge spans at most one level, so only the last two levels could be mistaken for new ground.
+    fresh = "coalesce(bit_or(arriving[{0}]), 0) & ~coalesce(bit_or(recent[{0}]), 0)"
+    recent = f"({fresh}) | coalesce(bit_or(fresh[{{0}}]), 0)"
+    nothing = wordwise("0L")
+    frontier = state
+    while waiting.rows:
         hops += 1
-        frontier = state.where("fresh != 0").select("node_id", "word", "fresh AS arriving")
-        spread = fan_out(arcs, frontier, "node_id", scatter=False).selectExpr("neighbor_id AS node_id", "word", "arriving")
-        state = stage(
-            union_all(spread, state.frame)
-            .groupBy("node_id", "word")
-            .agg(
-                F.expr("coalesce(bit_or(arriving), 0) & ~coalesce(bit_or(fresh | previous), 0) AS fresh"),
-                F.expr("coalesce(bit_or(fresh), 0) AS previous"),
-            )
-            .where("fresh != 0 OR previous != 0")
-        )
-        bits = lookup(state.frame, numbered, "node_id").selectExpr("*", f"explode(sequence(0, {WORD_BITS - 1})) AS bit")
-        found = stage(
-            bits.where("getbit(fresh, bit) = 1")
-            .selectExpr(f"int(word * {WORD_BITS} + bit) AS low", "number")
-            .where("low < number")
+        spread = lookup(arcs, frontier, "node_id").selectExpr("neighbor_id AS node_id", "fresh AS arriving")
+        merged = union_all(spread, state.frame).groupBy("node_id")
+        advanced = merged.agg(F.expr(f"{wordwise(fresh)} AS fresh"), F.expr(f"{wordwise(recent)} AS recent"))
+        state, frontier = stage_parts(advanced.where(f"recent != {nothing}"), "true", f"fresh != {nothing}")
+
+        alive = frontier.frame.selectExpr(wordwise("coalesce(bit_or(fresh[{0}]), 0)")).scalar()
+        arrivals = lookup(frontier.frame, numbered, "node_id", "semi")
+        pairs = lookup(waiting.frame, arrivals, "node_id", "left").withColumn("alive", alive)
+        outcomes = pairs.selectExpr(
+            *("node_id", "number", "low_id", "low"),
+            f"IF({has('fresh', 'low')}, {hops}, NULL) AS hops",
+            f"{has('alive', 'low')} AND {has('alive', 'number')} AS may_meet",
         )
-        levels, met = _add_level(levels, found.frame.selectExpr("*", f"{hops} AS hops")), met + found.rows
-
-    pairs = numbered.frame.where("number > 0").selectExpr("*", "explode(sequence(0, number - 1)) AS low")
-    named = lookup(pairs, numbered.select("number AS low", "node_id AS low_id"), "low")
-    return named.join(union_all(*levels), ["low", "number"], "left").selectExpr("low_id", "node_id AS high_id", "hops")
+        settled, waiting = stage_parts(outcomes, "hops IS NOT NULL OR NOT may_meet", "hops IS NULL AND may_meet")
+        levels.append(settled.frame)
+        if len(levels) > MAX_OPEN_LEVELS:
+            levels = [stage(union_all(*levels)).frame]
+    return union_all(*levels).selectExpr("low_id", "node_id AS high_id", "hops")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphdigest.functions.properties import sorted_properties
-from graphdigest.functions.records import IDENTITY_FIELDS, parse_record, record_fault
+from graphdigest.functions.records import IDENTITY_FIELDS, parse_record, record_fault, record_properties
 from graphdigest.operators.adjacency import GRAPH
 from graphdigest.runtime.joins import lookup, matching, union_all
 from graphdigest.runtime.staging import Staged, stage
@@ -54,8 +54,9 @@ class CheckedLines:
 
     def records(self) -> DataFrame:
         """Return all lines with their ``reason``, null for a kept line, and their fields as typed columns."""
-        judged = lookup(self.lines, self.faults, [*self.per, "line_id"], "left")
-        return judged.withColumn("record", parse_record("line_text")).selectExpr(
+        marked = lookup(self.lines, self.faults, [*self.per, "line_id"], "left")
+        parsed = marked.withColumn("record", parse_record("line_text"))
+        return parsed.withColumn("props", record_properties("record")).selectExpr(
             "* EXCEPT (record)",
             "record.kind",
             "record.id AS element_id",
@@ -63,7 +64,6 @@ class CheckedLines:
             "IF(record.kind = 'edge', record.src, NULL) AS src_id",
             "IF(record.kind = 'edge', record.dst, NULL) AS dst_id",
             "IF(record.kind = 'edge', record.type, NULL) AS edge_type",
-            "coalesce(record.props, map()) AS props",
         )
 
     def skeleton(self) -> tuple[DataFrame, DataFrame]:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphdigest.runtime.joins import Side, fan_out, lookup, matching, union_all
-from graphdigest.runtime.staging import Staged, stage
+from graphdigest.runtime.staging import Staged, stage_parts
 
 NAME_KEY = ["label", "name_key"]
 EVENT_ORDER = "struct(event_time, event_id)"
@@ -85,14 +85,10 @@ def interests_at_requests(events: DataFrame, requests: Staged, *carried: str) ->
     )
     asked = requests.frame.selectExpr("user_id", "requested_at AS moment", "0L AS clears", "request_id", *carried)
     in_order = _with_epochs(union_all(happened.distinct(), asked))
-    timeline = stage(in_order.where("request_id IS NOT NULL OR name_key IS NOT NULL"))
-    added = (
-        timeline.frame.where("name_key IS NOT NULL")
-        .groupBy("user_id", "epoch", *NAME_KEY)
-        .agg(F.expr("min(moment) AS added_at"))
-    )
-    askers = timeline.where("request_id IS NOT NULL").select("user_id", "epoch", "moment", "request_id", *carried)
-    held = fan_out(added, askers, ["user_id", "epoch"], scatter=False).where("added_at <= moment")
+    adds, askers = stage_parts(in_order, "name_key IS NOT NULL", "request_id IS NOT NULL")
+    added = adds.frame.groupBy("user_id", "epoch", *NAME_KEY).agg(F.expr("min(moment) AS added_at"))
+    moments = askers.select("user_id", "epoch", "moment", "request_id", *carried)
+    held = fan_out(added, moments, ["user_id", "epoch"], scatter=False).where("added_at <= moment")
     return held.selectExpr("request_id", "user_id", *carried, *NAME_KEY)
 
 

@@ -47,6 +47,16 @@ def connecting_edges(edges: DataFrame, anchors: Staged) -> DataFrame:
     return matching(edges, connecting_spokes(edges, anchors), "edge_id")
 
 
+def connecting_size(edges: DataFrame, anchors: Staged) -> DataFrame:
+    """Return one row with the number of paths that connect ``anchors``, and of the nodes and edges on them."""
+    ends = connecting_spokes(edges, anchors).selectExpr("*", "posexplode(array(node_id, neighbor_id)) AS (side, end_id)")
+    return ends.selectExpr(
+        "coalesce(sum(walks_out) FILTER (WHERE side = 0), 0) AS path_count",
+        "count(DISTINCT end_id) AS node_count",
+        "count(DISTINCT edge_id) AS edge_count",
+    )
+
+
 def path_hops(paths: DataFrame) -> DataFrame:
     """Return one row per hop of every path, in walking direction and with repeats."""
     return paths.selectExpr("*", "posexplode(edge_ids) AS (hop, edge_id)").selectExpr(

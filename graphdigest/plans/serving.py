@@ -11,9 +11,10 @@ from graphdigest.operators.requests import HAS_KNOWN_MODE, SeededRequests, disti
 from graphdigest.plans.personalized import seed_requests
 from graphdigest.runtime.joins import lookup, matching, union_all
 from graphdigest.runtime.staging import stage
-from graphdigest.sources.store import Store, append
+from graphdigest.sources.store import FILE_OF_ROW, Store, append
 
 PATHS = "request_paths"
+PATH_FILES = "request_path_files"
 REPORTS = "request_reports"
 QUARANTINE = "rejected_requests"
 
@@ -65,15 +66,23 @@ def serve_requests(graph: Graph, events: DataFrame, requests: DataFrame, store:
 
     asked = graph.while_preparing(lambda: seed_requests(graph, events, pending), "mining", "captions")
     paths = personalized_paths(graph.edges, asked, graph.rule_nodes, graph.captions)
-    store = store.writing(**{PATHS: append(paths.sortWithinPartitions("request_id"))})
+    store = store.writing(**{PATHS: append(paths)})
+    written = store.read_last_write(PATHS)
     return store.commit(
         **{
-            REPORTS: append(_report(asked, store.read_last_write(PATHS))),
+            REPORTS: append(_report(asked, written)),
+            PATH_FILES: append(written.selectExpr("request_id", f"{FILE_OF_ROW} AS file").distinct()),
             QUARANTINE: append(asked.requests.frame.where(f"NOT {HAS_KNOWN_MODE}").drop("used_mode")),
         }
     )
 
 
 def stored_summary(store: Store, request_id: int) -> DataFrame:
-    """Return the paths of one request. Files are sorted by request, so the scan skips the pages of others."""
-    return store.read(PATHS).where(F.col("request_id") == request_id)
+    """Return the paths of one request, reading only the files that hold some of them.
+
+    An index of files serves this, since sorting or partitioning the paths by request would pass all of
+    them through the executors' disks once more.
+    """
+    is_own = F.col("request_id") == request_id
+    files = [row.file for row in store.read(PATH_FILES).where(is_own).collect()]
+    return store.read_files(PATHS, files).where(is_own)

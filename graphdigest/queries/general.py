@@ -12,7 +12,7 @@ from graphdigest.operators.nodes import node_captions, with_label_and_name
 from graphdigest.operators.paths import connecting_paths
 from graphdigest.operators.prompts import rule_lines
 from graphdigest.operators.rules import top_rules
-from graphdigest.operators.views import connecting_nodes, connecting_spokes, path_hops
+from graphdigest.operators.views import connecting_nodes, connecting_size, path_hops
 from graphdigest.plans.general import export_subgraph, named_top_rules, store_summary, summary_prompt, summary_text
 from graphdigest.runtime.staging import fresh_folder, stage
 from graphdigest.sources.tables import EDGES
@@ -23,6 +23,12 @@ def general_summary(spark: SparkSession, folder: str) -> DataFrame:
     return store_summary(StoredGraph(spark, folder), fresh_folder(spark, "summary")).read("paths")
 
 
+def summary_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the paths, nodes and edges of the summary without building it, to decide how to draw it."""
+    graph = StoredGraph(spark, folder)
+    return connecting_size(graph.edges, graph.rule_nodes)
+
+
 def summary_nodes(spark: SparkSession, folder: str) -> DataFrame:
     """List the nodes of the summary with label and name, ready for drawing."""
     graph = StoredGraph(spark, folder).prepare("mining", "naming")
@@ -56,8 +62,7 @@ def summary_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def summary_node_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Score the nodes of the summary by PageRank, to choose what to draw when it is too large."""
     graph = StoredGraph(spark, folder)
-    spokes = connecting_spokes(graph.edges, graph.rule_nodes)
-    return page_rank(spokes.selectExpr("node_id AS src_id", "neighbor_id AS dst_id"))
+    return page_rank(graph.edges, graph.rule_nodes)
 
 
 def rule_node_links(spark: SparkSession, folder: str) -> DataFrame:

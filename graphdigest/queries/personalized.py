@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from graphdigest.graph import StoredGraph
 from graphdigest.operators.nodes import with_label_and_name
-from graphdigest.operators.paths import association_paths, loose_paths, strict_paths
+from graphdigest.operators.paths import association_paths, loose_paths, personalized_paths, strict_paths
 from graphdigest.operators.requests import HAS_KNOWN_MODE, WANTS_TEXT, SeededRequests, distinct_requests, has_mode
 from graphdigest.operators.views import request_hops, request_nodes
 from graphdigest.plans.personalized import (
@@ -50,6 +50,12 @@ def association_summary(spark: SparkSession, folder: str) -> DataFrame:
     return association_paths(graph.edges, asked, graph.rule_nodes, graph.captions)
 
 
+def personalized_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer all requests at once, each in its own mode, without storing the paths."""
+    graph, asked = _open(spark, folder, HAS_KNOWN_MODE, "mining", "captions")
+    return personalized_paths(graph.edges, asked, graph.rule_nodes, graph.captions)
+
+
 def association_anchors(spark: SparkSession, folder: str) -> DataFrame:
     """List the nodes that each association summary connects: the request's seeds and all rule nodes."""
     graph, asked = _open(spark, folder, has_mode(Mode.ASSOCIATION), "mining")

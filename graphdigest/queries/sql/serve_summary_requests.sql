@@ -1,7 +1,7 @@
 WITH seeds AS (
     SELECT request_id, count(*) AS n FROM request_seeds GROUP BY request_id
 ), paths AS (
-    SELECT request_id, count(*) AS n FROM request_paths GROUP BY request_id
+    SELECT request_id, count(*) AS n FROM personalized_summary GROUP BY request_id
 ), nodes AS (
     SELECT request_id, count(*) AS n FROM personalized_view_nodes GROUP BY request_id
 ), edges AS (

@@ -54,11 +54,6 @@ class Folder:
         if self.exists(name) or not self._system.rename(draft, self._path(name)):
             raise FileExistsError(self / name)
 
-    def copy_to(self, name: str, target: Folder, target_name: str) -> None:
-        """Copy one file into another folder."""
-        utilities = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil")
-        utilities.copy(self._system, self._path(name), target._system, target._path(target_name), False, self._hadoop)
-
 
 class ScratchFolder(Folder):
     """A new, uniquely named subfolder that lasts for one ``with`` block."""

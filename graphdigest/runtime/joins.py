@@ -1,8 +1,8 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
 A side is broadcast only if it was staged and its measured size is within the session's threshold.
-Beyond that, a join that adds no rows leaves hot keys to adaptive execution, which splits oversized
-partitions. A join that multiplies rows is salted here, because its inputs can be small while the
+Beyond that, hot keys are split. For a join that adds no rows adaptive execution does so, or salting
+where it is off. A join that multiplies rows is always salted, because its inputs can be small while the
 output of one key is huge, and adaptive execution sees only the inputs.
 """
 
@@ -38,6 +38,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _splits_skewed_partitions(spark: SparkSession) -> bool:
+    return all(spark.conf.get(f"spark.sql.adaptive.{name}").lower() == "true" for name in ("enabled", "skewJoin.enabled"))
+
+
 def union_all(*frames: DataFrame) -> DataFrame:
     """Stack frames by column name, with nulls where a frame lacks a column."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
@@ -71,6 +75,8 @@ def lookup(rows: DataFrame, table: Side, on: Key, how: str = "inner") -> DataFra
     key = _columns(on)
     if _is_small(table):
         return rows.join(F.broadcast(table.frame), key, how)
+    if not _splits_skewed_partitions(rows.sparkSession):
+        return salted_join(rows, _frame(table), key, hot_keys(rows, _frame(table), key), how)
     # Spark splits a skewed partition only if the join has a shuffle of its own on both sides and no
     # later step relies on its partitioning. An extra key column that nothing else uses ensures both.
     route = f"hash({', '.join(key)}) AS _route"
@@ -128,9 +134,10 @@ def _place_in_grid(frame: DataFrame, hot: DataFrame, key: list[str], own: str, o
     )
 
 
-def salted_join(left: DataFrame, right: DataFrame, on: Key, hot: DataFrame | None) -> DataFrame:
-    """Inner join in which each key of ``hot`` (see ``hot_keys``) is spread over the cells of its grid.
+def salted_join(left: DataFrame, right: DataFrame, on: Key, hot: DataFrame | None, how: str = "inner") -> DataFrame:
+    """Join with each key of ``hot`` (see ``hot_keys``) spread over the cells of its grid.
 
+    Unless the join is an inner one, ``right`` must have one row per key, so that no left row is copied.
     The number of tasks is pinned, since merging small input partitions would undo the spread.
     """
     key, cell = _columns(on), []
@@ -140,7 +147,7 @@ def salted_join(left: DataFrame, right: DataFrame, on: Key, hot: DataFrame | Non
         cell = ["_left_slice", "_right_slice"]
     tasks = shuffle_partitions(left.sparkSession)
     left, right = left.repartition(tasks, *key, *cell), right.repartition(tasks, *key, *cell)
-    return left.join(right.hint("merge"), key + cell).drop(*cell)
+    return left.join(right.hint("merge"), key + cell, how).drop(*cell)
 
 
 def fan_out(left: Side, right: Side, on: Key, scatter: bool = True) -> DataFrame:

@@ -22,6 +22,7 @@ from graphdigest.runtime.files import Folder, ScratchFolder
 
 WORD_BYTES = 8
 
+_ALL = "true"
 _setup_lock = threading.Lock()
 
 
@@ -96,18 +97,31 @@ def _row_bytes(schema: T.StructType) -> str:
     return " + ".join(terms)
 
 
-def _measured(frame: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> Staged:
-    """Store ``frame`` with ``keep`` and measure it in the same pass."""
-    meter = Observation()
-    kept = keep(frame.observe(meter, F.expr("count(*) AS rows"), F.expr(f"sum({_row_bytes(frame.schema)}) AS size")))
-    measures = meter.get
-    return Staged(kept, measures["rows"], measures["size"] or 0)
+def _measured(frame: DataFrame, keep: Callable[[DataFrame], DataFrame], conditions: Sequence[str]) -> list[Staged]:
+    """Store ``frame`` with ``keep`` and measure, in the same pass, the rows that meet each condition."""
+    meter, row_bytes = Observation(), _row_bytes(frame.schema)
+    measures = [
+        F.expr(measure)
+        for part, condition in enumerate(conditions)
+        for measure in (f"count_if({condition}) AS rows{part}", f"sum(IF({condition}, {row_bytes}, 0)) AS size{part}")
+    ]
+    kept = keep(frame.observe(meter, *measures))
+    found = meter.get
+    return [
+        Staged(kept if condition == _ALL else kept.where(condition), found[f"rows{part}"], found[f"size{part}"] or 0)
+        for part, condition in enumerate(conditions)
+    ]
+
+
+def stage_parts(frame: DataFrame, *conditions: str) -> list[Staged]:
+    """As ``stage``, but return one exactly measured view of the result per SQL condition."""
+    shared_folder(frame.sparkSession)
+    return _measured(frame, lambda observed: observed.checkpoint(), conditions)
 
 
 def stage(frame: DataFrame) -> Staged:
     """Compute ``frame`` once and cut its lineage with a reliable checkpoint."""
-    shared_folder(frame.sparkSession)
-    return _measured(frame, lambda observed: observed.checkpoint())
+    return stage_parts(frame, _ALL)[0]
 
 
 def stage_table(frame: DataFrame, folder: Folder) -> Staged:
@@ -122,7 +136,7 @@ def stage_table(frame: DataFrame, folder: Folder) -> Staged:
         observed.write.parquet(path)
         return folder.spark.read.schema(frame.schema).parquet(path)
 
-    return _measured(frame, write_and_read)
+    return _measured(frame, write_and_read, [_ALL])[0]
 
 
 def local_table(spark: SparkSession, rows: Sequence[Sequence], schema: str | T.StructType) -> DataFrame:

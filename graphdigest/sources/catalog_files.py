@@ -32,12 +32,20 @@ def read_catalog_file(spark: SparkSession, path: str, kind: str) -> DataFrame:
 
 
 def _write_file(ordered: DataFrame, output: str, kind: str) -> None:
-    """Write a one-partition frame as the single file ``<kind>.csv``."""
+    """Write a one-partition frame as the single file ``<kind>.csv``.
+
+    A file of that name with other content may have been written by hand, so finding one is an error.
+    """
     spark = ordered.sparkSession
     with scratch_folder(spark) as scratch:
         ordered.select(*CATALOG_COLUMNS[kind]).write.csv(scratch / kind, header=True, **_DIALECT)
         (part,) = scratch.matches(f"{kind}/part-*.csv")
-        scratch.copy_to(f"{kind}/{part}", Folder(spark, output), f"{kind}.csv")
+        text = scratch.read_text(f"{kind}/{part}")
+    folder, name = Folder(spark, output), f"{kind}.csv"
+    if not folder.exists(name):
+        folder.create_text(name, text)
+    elif folder.read_text(name) != text:
+        raise FileExistsError(f"{folder / name} already holds a different catalog.")
 
 
 def write_node_catalog(catalog: DataFrame, output: str) -> None:

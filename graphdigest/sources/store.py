@@ -25,6 +25,9 @@ from graphdigest.runtime.threads import together
 # In the changes given to ``upsert``, the optional column that marks a key for removal.
 DELETED = "_deleted"
 
+# SQL for the file that a row is read from, as ``Store.read_files`` takes it.
+FILE_OF_ROW = "substring_index(input_file_name(), '/version=', -1)"
+
 # Readers of a keyed table merge its versions, so they are folded into one beyond this number.
 MAX_KEYED_VERSIONS = 16
 
@@ -139,6 +142,10 @@ class Store:
         """Return only the rows that the last write added to a table."""
         return self._read(name, replace(self.tables[name], versions=self.tables[name].versions[-1:]))
 
+    def read_files(self, name: str, files: Sequence[str]) -> DataFrame:
+        """Return only the rows in some files of a table without a key."""
+        return self._read(name, replace(self.tables[name], versions=files))
+
     def commit(self, **writes: Write) -> Store:
         """Write the named tables and show all changes in one step. Fails if another commit came first."""
         done = replace(self.writing(**writes), number=self.number + 1)

@@ -2,6 +2,8 @@
 
 import csv
 
+import pytest
+
 from graphdigest import Graph, StoredGraph, Tables
 from graphdigest.operators.catalog import declared_properties
 from graphdigest.operators.nodes import discovered_captions, display_names
@@ -53,6 +55,13 @@ def test_discovered_catalogs_survive_being_written_and_read(spark, odd_folder, t
         assert next(csv.reader(file)) == ["edge_type", "source_label", "target_label", "property_list"]
 
 
+def test_a_different_catalog_file_is_never_overwritten(cinema, tmp_path):
+    (tmp_path / "node_labels.csv").write_text("label\nMine\n")
+    with pytest.raises(FileExistsError):
+        export_node_catalog(cinema.nodes, tmp_path)
+    assert (tmp_path / "node_labels.csv").read_text() == "label\nMine\n"
+
+
 def test_a_graph_without_a_catalog_is_captioned_alike_alone_and_among_others(spark, odd_folder):
     tables = Tables(spark, odd_folder)
     alone = Graph(tables.nodes, tables.edges).captions.frame.dropna()

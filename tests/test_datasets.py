@@ -58,6 +58,13 @@ def test_each_rejected_line_is_stored_with_its_text_and_first_reason(spark, tmp_
     assert bag(store.read(QUARANTINE).select("line_id", "line_text", "reason")) == expected
 
 
+def test_escapes_are_decoded_and_a_repeated_property_keeps_its_last_value(spark):
+    # Made up for this test.
+    text = '{"kind": "node", "id": 1, "src": 2, "props": {"a": "old", "b": "\\u00e9\\n", "a": "new"}}'
+    (node,) = latest_elements(lines(spark, {("one", "a.dump"): [text]}), "one").collect()
+    assert (node.labels, node.src_id, node.props) == ([], None, {"a": "new", "b": "é\n"})
+
+
 def test_asking_for_a_dataset_without_a_dump_is_an_error(spark):
     with pytest.raises(NoDumpError):
         latest_elements(lines(spark, {("one", "a.dump.tmp"): clique(2)}), "one")

@@ -50,8 +50,12 @@ def test_distances_between_rule_nodes(on_odd, odd_world, rule_nodes):
     assert Counter(on_odd["rule_node_distances"]) == all_distances(odd_world["graph_edges"], rule_nodes)
 
 
-def test_a_tie_on_a_ring_goes_to_the_lesser_source(spark):
-    edges, sources = worlds.edge_rows([*pairwise(range(16)), (15, 0), (3, 3), (30, 31)]), [8, 0, 77]
+def test_nearest_sources_along_long_chains_rings_and_loops(spark):
+    def ring(nodes):
+        return list(pairwise([*nodes, nodes[0]]))
+
+    tails = [*pairwise([7, *range(1000, 3000)]), *ring([2000, *range(3000, 3009)]), (1500, 2500), (3, 3), (1200, 1201)]
+    edges, sources = worlds.edge_rows([*ring(range(400)), *tails, *ring(range(5000, 5007))]), [200, 0, 777]
     found = nearest_sources(frame(spark, edges, "graph_edges"), stage(ids(spark, sources)))
     expected = Counter((node, *best) for node, best in brute_force.nearest(edges, sources).items())
     assert bag(found.select("node_id", "hops", "nearest_id")) == expected

@@ -81,7 +81,7 @@ def test_the_final_result_is_that_of_the_whole_table(finished, odd_folder, name)
 
 
 def test_every_request_has_its_paths_stored_once_or_is_quarantined(finished, odd_folder):
-    store, expected = finished["serve_summary_requests"].result(), stated(odd_folder, "request_paths")
+    store, expected = finished["serve_summary_requests"].result(), stated(odd_folder, "personalized_summary")
     assert bag(store.read(serving.PATHS)) == expected
     request = next(iter(expected))[0]
     assert set(tuples(serving.stored_summary(store, request))) == {row for row in expected if row[0] == request}
