@@ -86,23 +86,23 @@ def _graph(spark: SparkSession, args: Namespace) -> StoredGraph:
 
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the last dump of each dataset, replacing its stored graph."""
-    return load_datasets(Tables(spark, args.input).dump_lines, args.output, args.datasets)
+    return load_datasets(Tables(spark, args.input).dumps, args.output, args.datasets)
 
 
 def _replay(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load all dumps of each dataset, one after another."""
-    return replay_snapshots(Tables(spark, args.input).dump_lines, args.output, args.datasets)
+    return replay_snapshots(Tables(spark, args.input).dumps, args.output, args.datasets)
 
 
 def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Quarantine the lines of all dumps that cannot be loaded."""
-    store = quarantine_dumps(Tables(spark, args.input).dump_lines, args.output, args.datasets)
+    store = quarantine_dumps(Tables(spark, args.input).dumps, args.output, args.datasets)
     return store.read(QUARANTINE).groupBy("dataset", "file_name", "reason").count()
 
 
 def _summarize_datasets(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load, mine and summarise every dataset."""
-    return summarize_datasets(Tables(spark, args.input).dump_lines, args.output, args.datasets, _settings(args))
+    return summarize_datasets(Tables(spark, args.input).dumps, args.output, args.datasets, _settings(args))
 
 
 def _import_tables(spark: SparkSession, args: Namespace) -> None:

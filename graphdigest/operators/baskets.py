@@ -51,7 +51,8 @@ def label_baskets(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     touched = adjacency(edges).selectExpr("node_id", "edge_type")
     types = touched.groupBy("node_id").agg(F.expr("collect_set(concat('edge:', edge_type)) AS types"))
     items = "concat(transform(labels, label -> concat('label:', label)), coalesce(types, array()))"
-    return nodes.join(types, "node_id", "left").selectExpr("node_id", f"array_distinct(array_compact({items})) AS items")
+    typed = nodes.join(types, "node_id", "left")
+    return typed.selectExpr("node_id", f"array_distinct(array_compact({items})) AS items")
 
 
 def sample_baskets(baskets: Staged, size: int) -> Staged:

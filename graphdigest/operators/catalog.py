@@ -27,7 +27,8 @@ def declared_labels(node_labels: DataFrame, node_types: DataFrame) -> DataFrame:
         node_labels.where(f"label != '{LABEL_HEADER}'").selectExpr("label", "line_no AS listed_on"),
         node_types.where("line_no > 1").selectExpr("label", "line_no AS typed_on", "property_list"),
     )
-    labels = lines.groupBy("label").agg(
+    # Two short files need no shuffle.
+    labels = lines.coalesce(1).groupBy("label").agg(
         F.expr("min(listed_on) AS listed_on"), F.expr("min_by(property_list, typed_on) AS property_list")
     )
     catalog = labels.where("listed_on IS NOT NULL").select(

@@ -10,25 +10,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from graphdigest.operators.adjacency import hops_from
 from graphdigest.operators.paths import flag_arrivals
-from graphdigest.operators.views import connecting_spokes
 from graphdigest.runtime.joins import broadcast_if_small, fan_out, lookup, union_all
 from graphdigest.runtime.staging import Staged, stage, stage_parts
-from graphdigest.runtime.threads import together
 
 ITERATIONS_PER_CHECKPOINT = 5
 
 
-def _anchor_links(inner: Staged, outer: Staged, anchors: Staged, middles: Staged) -> DataFrame:
+def _summary_pairs(edges: DataFrame, anchors: Staged) -> tuple[Staged, Staged, int]:
+    """Return the distinct hops from anchors to anchors, those to middles, and the number of middles.
+
+    A hop to a middle has the ``share`` of its score that the middle gives to each of its neighbours.
+    """
+    pairs = hops_from(edges, anchors).groupBy("node_id", "neighbor_id").agg(F.expr("count(*) AS edges"))
+    inner, others = stage_parts(flag_arrivals(pairs, anchors, "is_inner"), "is_inner", "is_inner IS NULL")
+    met = others.frame.groupBy("neighbor_id").agg(F.expr("1 / count(*) AS share"), F.expr("sum(edges) AS spokes"))
+    middles = stage(met.where("spokes > 1").drop("spokes"))
+    return inner, stage(lookup(others.frame.drop("edges", "is_inner"), middles, "neighbor_id")), middles.rows
+
+
+def _anchor_links(inner: Staged, outer: Staged, anchors: Staged) -> DataFrame:
     """Return what share of the score of ``node_id`` reaches ``target_id``, ``direct`` and ``relayed`` by middles.
 
     The link from an anchor to itself also has its ``intake``: what it gets if all middles score 1.
     """
-    shares = lookup(outer.frame, middles, "neighbor_id").selectExpr("neighbor_id", "node_id", "1 / degree AS share")
-    returns = stage(shares).select("neighbor_id", "node_id AS target_id", "share")
+    returns = outer.select("neighbor_id", "node_id AS target_id", "share")
     terms = union_all(
         inner.frame.selectExpr("node_id", "neighbor_id AS target_id", "1 AS edge"),
-        fan_out(outer, returns, "neighbor_id").selectExpr("node_id", "target_id", "share"),
+        fan_out(outer.select("node_id", "neighbor_id"), returns, "neighbor_id").drop("neighbor_id"),
         anchors.frame.selectExpr("node_id", "node_id AS target_id"),
     )
     totals = terms.groupBy("node_id", "target_id").agg(
@@ -50,17 +60,11 @@ def page_rank(edges: DataFrame, anchors: Staged, damping: float = 0.85, iteratio
     """
     if iterations < 1:
         raise ValueError("PageRank needs at least one iteration.")
-    pairs = connecting_spokes(edges, anchors).selectExpr("node_id", "neighbor_id").distinct()
-    inner, outer = stage_parts(flag_arrivals(pairs, anchors, "is_inner"), "is_inner", "is_inner IS NULL")
-    degree = F.expr("count(*) AS degree")
-    connected, middles = together(
-        edges.sparkSession,
-        lambda: stage(union_all(inner.frame, outer.frame).groupBy("node_id").agg(degree)),
-        lambda: stage(outer.frame.groupBy("neighbor_id").agg(degree)),
-    )
-    links = broadcast_if_small(stage(_anchor_links(inner, outer, connected, middles)))
+    inner, outer, middle_count = _summary_pairs(edges, anchors)
+    connected = stage(union_all(inner.frame, outer.frame).groupBy("node_id").agg(F.expr("count(*) AS degree")))
+    links = broadcast_if_small(stage(_anchor_links(inner, outer, connected)))
 
-    node_count = max(connected.rows + middles.rows, 1)
+    node_count = max(connected.rows + middle_count, 1)
     start, base, kept = (f"{value!r}D" for value in (1 / node_count, (1 - damping) / node_count, damping))
     # Beside its score, an anchor's state has what its middles will hand it in the next iteration.
     state = links.where("node_id = target_id").selectExpr("node_id", f"{start} AS score", f"{start} * intake AS due")

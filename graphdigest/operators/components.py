@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphdigest.runtime.joins import lookup, union_all
-from graphdigest.runtime.staging import Staged, scratch_folder, stage, stage_table
+from graphdigest.runtime.staging import Staged, scratch_folder, stage
 
 
 def _distinct_links(links: DataFrame, one: str, other: str) -> DataFrame:
@@ -31,6 +31,7 @@ def _leaders(links: Staged, number: int) -> Staged:
         "explode(array(low, high)) AS node_id", f"IF({place('low')} < {place('high')}, low, high) AS leader"
     )
     leaders = votes.groupBy("node_id").agg(F.expr(f"min_by(leader, {place('leader')}) AS leader"))
+    # A link brings at most two nodes, which bounds the result without staging it.
     return Staged(leaders, 2 * links.rows, 2 * links.size)
 
 
@@ -53,7 +54,7 @@ def with_component_ids(nodes: DataFrame, links: DataFrame) -> Staged:
     Both ``src_id`` and ``dst_id`` of every link must be among ``nodes``.
     """
     with scratch_folder(nodes.sparkSession) as scratch:
-        remaining = stage_table(_distinct_links(links, "src_id", "dst_id"), scratch)
+        remaining = stage(_distinct_links(links, "src_id", "dst_id"), scratch)
         passes = []
         while remaining.rows or not passes:
             leaders = _leaders(remaining, len(passes))
@@ -61,9 +62,9 @@ def with_component_ids(nodes: DataFrame, links: DataFrame) -> Staged:
             led = remaining.frame
             for end in ("low", "high"):
                 led = lookup(led, leaders.select(f"node_id AS {end}", f"leader AS {end}_leader"), end)
-            remaining = stage_table(_distinct_links(led, "low_leader", "high_leader"), scratch)
+            remaining = stage(_distinct_links(led, "low_leader", "high_leader"), scratch)
         led = nodes.join(_last_leaders(passes).drop("passes"), "node_id", "left")
-        members = stage_table(led.withColumn("leader", F.expr("coalesce(leader, node_id)")), scratch).frame
+        members = stage(led.withColumn("leader", F.expr("coalesce(leader, node_id)")), scratch).frame
         components = members.groupBy("leader").agg(
             F.expr("min(node_id) AS component_id"), F.expr("count(*) AS component_size")
         )

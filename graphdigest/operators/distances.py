@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphdigest.operators.adjacency import from_both_ends
+from graphdigest.runtime.files import Folder
 from graphdigest.runtime.joins import lookup, union_all
-from graphdigest.runtime.staging import Staged, scratch_folder, stage, stage_parts, stage_table
+from graphdigest.runtime.staging import ALL_ROWS, Staged, scratch_folder, stage, stage_parts
 
 # Finished levels are merged into one staged frame when there are this many, to keep plans short.
 MAX_OPEN_LEVELS = 32
@@ -21,7 +22,7 @@ def _arcs(edges: DataFrame) -> DataFrame:
     return from_both_ends(edges.where("src_id != dst_id")).drop("is_forward")
 
 
-def _advance(arcs: DataFrame, frontier: Staged) -> tuple[Staged, Staged]:
+def _advance(arcs: DataFrame, frontier: Staged, scratch: Folder) -> tuple[Staged, Staged]:
     """Return the next level of a search, and the distinct arcs that do not touch the present one."""
     outward = lookup(arcs, frontier.select("node_id AS neighbor_id"), "neighbor_id", "anti")
     # Arcs from the frontier lose their start and so merge per target; the others stay as they are.
@@ -30,11 +31,11 @@ def _advance(arcs: DataFrame, frontier: Staged) -> tuple[Staged, Staged]:
         .groupBy(F.expr("IF(hops IS NULL, node_id, NULL) AS node_id"), "neighbor_id")
         .agg(F.expr("min(hops) + 1 AS hops"), F.expr("min(nearest_id) AS nearest_id"))
     )
-    reached, rest = stage_parts(merged, "hops IS NOT NULL", "hops IS NULL")
+    reached, rest = stage_parts(merged, "hops IS NOT NULL", "hops IS NULL", folder=scratch)
     return reached.select("neighbor_id AS node_id", "hops", "nearest_id"), rest.select("node_id", "neighbor_id")
 
 
-def _chain_ends(arcs: DataFrame) -> Staged:
+def _chain_ends(arcs: DataFrame, scratch: Folder) -> DataFrame:
     """Follow each arc straight through nodes with exactly two arcs, to ``end_id`` after ``length`` edges.
 
     In every pass a walk appends the walk that continues it, so its length doubles. It knows the
@@ -49,37 +50,38 @@ def _chain_ends(arcs: DataFrame) -> Staged:
         "1 AS length",
         "node_id AS least",
     )
-    with scratch_folder(arcs.sparkSession) as scratch:
-        walks, longest = stage_table(first_steps, scratch), 1
-        while not walks.frame.where(f"length = {longest}").isEmpty():
-            onward = walks.where("entered_from IS NOT NULL").select(
-                "node_id AS end_id", "entered_from AS last_id", "struct(last_id, end_id, length, least) AS more"
-            )
-            joined = lookup(walks.frame, onward, ["last_id", "end_id"], "left").where("NOT least <=> more.least")
-            doubled = joined.selectExpr(
-                "node_id",
-                "entered_from",
-                "coalesce(more.last_id, last_id) AS last_id",
-                "coalesce(more.end_id, end_id) AS end_id",
-                "length + coalesce(more.length, 0) AS length",
-                "least(least, more.least) AS least",
-            )
-            walks, longest = stage_table(doubled, scratch), 2 * longest
-        return stage(walks.frame.selectExpr("node_id", "end_id", "length"))
-
-
-def _finish_along_chains(arcs: DataFrame, frontier: Staged) -> DataFrame:
+    walks, growing = stage_parts(first_steps, ALL_ROWS, "length = 1", folder=scratch)
+    longest = 1
+    while growing.rows:
+        longest *= 2
+        onward = walks.where("entered_from IS NOT NULL").select(
+            "node_id AS end_id", "entered_from AS last_id", "struct(last_id, end_id, length, least) AS more"
+        )
+        joined = lookup(walks.frame, onward, ["last_id", "end_id"], "left").where("NOT least <=> more.least")
+        doubled = joined.selectExpr(
+            "node_id",
+            "entered_from",
+            "coalesce(more.last_id, last_id) AS last_id",
+            "coalesce(more.end_id, end_id) AS end_id",
+            "length + coalesce(more.length, 0) AS length",
+            "least(least, more.least) AS least",
+        )
+        walks, growing = stage_parts(doubled, ALL_ROWS, f"length = {longest}", folder=scratch)
+    return walks.frame
+
+
+def _finish_along_chains(arcs: DataFrame, frontier: Staged, scratch: Folder) -> DataFrame:
     """Return the frontier and all that lies beyond it, crossing a whole chain in each pass."""
-    walks = _chain_ends(lookup(arcs, frontier, "node_id", "anti")).frame
+    walks = _chain_ends(lookup(arcs, frontier, "node_id", "anti"), scratch)
     known = improved = frontier
     while improved.rows:
-        ends = improved.select("node_id AS end_id", "hops", "nearest_id")
+        reached = lookup(walks, improved.select("node_id AS end_id", "hops", "nearest_id"), "end_id")
         offers = union_all(
-            lookup(walks, ends, "end_id").selectExpr("node_id", "hops + length AS hops", "nearest_id", "true AS is_new"),
+            reached.selectExpr("node_id", "hops + length AS hops", "nearest_id", "true AS is_new"),
             known.frame.selectExpr("node_id", "hops", "nearest_id", "false AS is_new"),
         )
         best = offers.groupBy("node_id").agg(F.expr("min((hops, nearest_id, is_new)) AS best"))
-        known, improved = stage_parts(best.selectExpr("node_id", "best.*"), "true", "is_new")
+        known, improved = stage_parts(best.selectExpr("node_id", "best.*"), ALL_ROWS, "is_new", folder=scratch)
     return known.frame.drop("is_new")
 
 
@@ -92,14 +94,17 @@ def nearest_sources(edges: DataFrame, sources: Staged) -> DataFrame:
     """
     frontier = sources.select("node_id", "0 AS hops", "node_id AS nearest_id")
     arcs, unexplored, levels = _arcs(edges), math.inf, []
-    while True:
-        levels.append(frontier.frame)
-        reached, rest = _advance(arcs, frontier)
-        if not reached.rows:
-            return union_all(*levels)
-        if reached.rows < 2 * frontier.rows and 2 * rest.rows > unexplored:
-            return union_all(*levels, _finish_along_chains(rest.frame, reached))
-        frontier, arcs, unexplored = reached, rest.frame, rest.rows
+    with scratch_folder(edges.sparkSession) as scratch:
+        while True:
+            levels.append(frontier.frame)
+            reached, rest = _advance(arcs, frontier, scratch)
+            if not reached.rows:
+                break
+            if reached.rows < 2 * frontier.rows and 2 * rest.rows > unexplored:
+                levels.append(_finish_along_chains(rest.frame, reached, scratch))
+                break
+            frontier, arcs, unexplored = reached, rest.frame, rest.rows
+        return stage(union_all(*levels)).frame
 
 
 def pairwise_distances(edges: DataFrame, sources: Staged) -> DataFrame:
@@ -134,7 +139,7 @@ def pairwise_distances(edges: DataFrame, sources: Staged) -> DataFrame:
         spread = lookup(arcs, frontier, "node_id").selectExpr("neighbor_id AS node_id", "fresh AS arriving")
         merged = union_all(spread, state.frame).groupBy("node_id")
         advanced = merged.agg(F.expr(f"{wordwise(fresh)} AS fresh"), F.expr(f"{wordwise(recent)} AS recent"))
-        state, frontier = stage_parts(advanced.where(f"recent != {nothing}"), "true", f"fresh != {nothing}")
+        state, frontier = stage_parts(advanced.where(f"recent != {nothing}"), ALL_ROWS, f"fresh != {nothing}")
 
         alive = frontier.frame.selectExpr(wordwise("coalesce(bit_or(fresh[{0}]), 0)")).scalar()
         arrivals = lookup(frontier.frame, numbered, "node_id", "semi")

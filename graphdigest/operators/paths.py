@@ -16,19 +16,10 @@ from graphdigest.operators.requests import SeededRequests
 from graphdigest.runtime.joins import broadcast_if_small, fan_out, hot_keys, lookup, matching, salted_join, union_all
 from graphdigest.runtime.staging import Staged, stage
 from graphdigest.runtime.threads import together
-from graphdigest.settings import Mode
 
 PATH_COLUMNS = ("node_ids", "edge_ids", "path_nodes", "relationships")
 REQUEST = ("request_id", "user_id")
 
-# For each list of a path, the columns that its first hop and its second hop put in.
-_PATH_PARTS = {
-    "node_ids": ("node_id, neighbor_id", "next_id"),
-    "edge_ids": ("edge_id", "next_edge_id"),
-    "path_nodes": ("node_caption, neighbor_caption", "next_caption"),
-    "relationships": ("edge_type", "next_edge_type"),
-}
-
 
 def _captions_of(nodes: Staged, captions: Staged | None) -> Staged | None:
     """Cut large captions down to the given nodes, so that a few hubs can be captioned without a shuffle."""
@@ -44,7 +35,7 @@ def _renamed(captions: Staged, end: str) -> Staged:
 def captioned(rows: DataFrame, captions: Staged | None, *ends: str) -> DataFrame:
     """Add ``<end>_caption`` for the node in ``<end>_id``, for each of ``ends``."""
     if captions is None:
-        return rows.selectExpr("*", *(f"string(NULL) AS {end}_caption" for end in ends))
+        return rows
     for end in ends:
         rows = lookup(rows, _renamed(captions, end), [*graph_key(captions.frame), f"{end}_id"], "left")
     return rows
@@ -55,6 +46,20 @@ def flag_arrivals(hops: DataFrame, nodes: Staged, flag: str, *per: str) -> DataF
     return lookup(hops, nodes.select(*per, "node_id AS neighbor_id", f"true AS {flag}"), [*per, "neighbor_id"], "left")
 
 
+def _caption(hops: DataFrame, end: str) -> str:
+    return f"{end}_caption" if f"{end}_caption" in hops.columns else "string(NULL)"
+
+
+def _path_parts(hops: DataFrame) -> dict[str, tuple[str, str]]:
+    """Return, for each list of a path, SQL for what its first hop and its second hop put in."""
+    return {
+        "node_ids": ("node_id, neighbor_id", "next_id"),
+        "edge_ids": ("edge_id", "next_edge_id"),
+        "path_nodes": (f"{_caption(hops, 'node')}, {_caption(hops, 'neighbor')}", _caption(hops, "next")),
+        "relationships": ("edge_type", "next_edge_type"),
+    }
+
+
 def as_second_hops(hops: DataFrame, *per: str, backwards: bool = False) -> DataFrame:
     """Rename hops so that they continue a first hop at its ``neighbor_id``, walked forwards or backwards."""
     near, far = ("neighbor", "node") if backwards else ("node", "neighbor")
@@ -62,15 +67,15 @@ def as_second_hops(hops: DataFrame, *per: str, backwards: bool = False) -> DataF
         *per,
         f"{near}_id AS neighbor_id",
         f"{far}_id AS next_id",
-        f"{far}_caption AS next_caption",
+        f"{_caption(hops, far)} AS next_caption",
         "edge_id AS next_edge_id",
         "edge_type AS next_edge_type",
     )
 
 
 def one_edge_paths(hops: DataFrame, *kept: str) -> DataFrame:
-    """Turn captioned hops into paths."""
-    return hops.selectExpr(*kept, *(f"array({first}) AS {name}" for name, (first, _) in _PATH_PARTS.items()))
+    """Turn hops into paths."""
+    return hops.selectExpr(*kept, *(f"array({first}) AS {name}" for name, (first, _) in _path_parts(hops).items()))
 
 
 def paired_paths(pairs: DataFrame, *kept: str) -> DataFrame:
@@ -81,7 +86,7 @@ def paired_paths(pairs: DataFrame, *kept: str) -> DataFrame:
     """
     lists = [
         f"IF(edge_id = next_edge_id, array({first}), array({first}, {second})) AS {name}"
-        for name, (first, second) in _PATH_PARTS.items()
+        for name, (first, second) in _path_parts(pairs).items()
     ]
     return pairs.selectExpr(*kept, *lists)
 
@@ -100,9 +105,7 @@ def connecting_paths(edges: DataFrame, anchors: Staged, captions: Staged | None
     )
     spokes = captioned(bare, anchor_captions, "node")
     first = flag_arrivals(spokes, anchors, "ends_at_anchor", *graph)
-    if captions is None:
-        first = captioned(first, None, "neighbor")
-    else:
+    if captions is not None:
         # Joined on the bare key, so that the pairing below can reuse this shuffle.
         first = first.join(broadcast_if_small(_renamed(captions, "neighbor")), middle, "left")
     pairs = salted_join(first, as_second_hops(spokes, *graph, backwards=True), middle, hot)
@@ -111,8 +114,11 @@ def connecting_paths(edges: DataFrame, anchors: Staged, captions: Staged | None
 
 def seed_hops(edges: DataFrame, seeds: Staged, captions: Staged | None = None) -> DataFrame:
     """Join every row of ``seeds`` to the hops that leave its node. A shared seed's hops are captioned once."""
-    hops = captioned(hops_from(edges, seeds), _captions_of(seeds, captions), "node")
-    return fan_out(captioned(hops, captions, "neighbor"), seeds, "node_id")
+    hops = captioned(hops_from(edges, seeds), captions, "neighbor")
+    if captions is None or captions.is_small:
+        return fan_out(captioned(hops, captions, "node"), seeds, "node_id")
+    # Where a caption costs a shuffle, it is cheaper to put it on a seed than on each of its hops.
+    return fan_out(hops, stage(captioned(seeds.frame, _captions_of(seeds, captions), "node")), "node_id")
 
 
 def strict_paths(edges: DataFrame, seeds: Staged, captions: Staged | None = None) -> DataFrame:
@@ -176,20 +182,6 @@ def association_paths(
     return union_all(for_each_request(shared, starts), private)
 
 
-def personalized_paths(
-    edges: DataFrame, asked: SeededRequests, rule_nodes: Staged, captions: Staged | None = None
-) -> DataFrame:
-    """Return the paths of every request, by its own mode. A request in an unknown mode has none."""
-    return union_all(
-        *together(
-            edges.sparkSession,
-            lambda: association_paths(edges, asked.in_mode(Mode.ASSOCIATION), rule_nodes, captions),
-            lambda: loose_paths(edges, asked.in_mode(Mode.LOOSE).seeds, captions),
-            lambda: strict_paths(edges, asked.in_mode(Mode.STRICT).seeds, captions),
-        )
-    )
-
-
 def with_captions(paths: Staged, nodes: DataFrame, caption: Column) -> DataFrame:
     """Fill in ``path_nodes`` afterwards by an expression over ``nodes``, which is cheaper for a sample of paths."""
     visited = stage(paths.frame.selectExpr("explode(node_ids) AS node_id"))

@@ -24,7 +24,9 @@ SKETCH_BITS = 14
 
 def graph_size(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Return one row with the numbers of nodes, of nodes without a label, of edges and of self-loops."""
-    elements = union_all(nodes.selectExpr("size(labels) = 0 AS unlabelled"), edges.selectExpr("src_id = dst_id AS loop"))
+    elements = union_all(
+        nodes.selectExpr("size(labels) = 0 AS unlabelled"), edges.selectExpr("src_id = dst_id AS loop")
+    )
     return elements.selectExpr(
         "count(unlabelled) AS node_count",
         "count_if(unlabelled) AS unlabelled_nodes",
@@ -80,7 +82,9 @@ def estimate_property_cardinality(nodes: DataFrame) -> DataFrame:
     )
 
 
-def estimate_degree_quantiles(nodes: DataFrame, edges: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
+def estimate_degree_quantiles(
+    nodes: DataFrame, edges: DataFrame, percentiles: Sequence[int] = PERCENTILES
+) -> DataFrame:
     """Estimate, per kind of node, the ``degree`` in distinct neighbours at each ``percentile``."""
     shares = ", ".join(f"{percentile / 100!r}D" for percentile in percentiles)
     kinds = (

@@ -87,7 +87,9 @@ def general_text(rules: DataFrame, named_top_rules: DataFrame, evidence: DataFra
     )
 
 
-def personal_texts(requests: DataFrame, named_seeds: DataFrame, named_paths: DataFrame, named_rules: DataFrame) -> DataFrame:
+def personal_texts(
+    requests: DataFrame, named_seeds: DataFrame, named_paths: DataFrame, named_rules: DataFrame
+) -> DataFrame:
     """Return ``request_id``, ``user_id``, ``used_mode`` and a ``summary_text`` of three paragraphs.
 
     They name the request's seeds, describe the first of its ranked paths, whose ``path_nodes`` hold

@@ -36,12 +36,14 @@ class NodeSource:
 
 @dataclass(frozen=True)
 class End:
-    """The column that holds the key of the node at one end of an edge."""
+    """The column that holds the key of the node at one end of an edge.
+
+    The end ``is_owner`` if each row comes from a different, existing node, which lends the edge its number.
+    """
 
     node: NodeSource
     column: str
     is_owner: bool = False
-    """Whether every row is the only one of an existing node, which then lends the edge its number."""
 
 
 @dataclass(frozen=True, eq=False)
@@ -94,8 +96,9 @@ class RelationalGraph:
     def _self_numbered(self) -> list[NodeSource]:
         """The sources whose keys are integers that leave room for the source bits. File statistics mostly tell."""
         sources = [s for s in self.node_sources if isinstance(s.rows.schema[s.key].dataType, T.IntegralType)]
+        out_of_range = f"NOT BETWEEN {-MAX_SERIAL} AND {MAX_SERIAL}"
         too_wide = [
-            source.rows.where(f"{source.key} NOT BETWEEN {-MAX_SERIAL} AND {MAX_SERIAL}").selectExpr(f"{place} AS place")
+            source.rows.where(f"{source.key} {out_of_range}").selectExpr(f"{place} AS place")
             for place, source in enumerate(sources)
         ]
         excluded = {row.place for row in union_all(*too_wide).distinct().collect()} if sources else set()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -29,14 +30,19 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class SeededRequests:
-    """Distinct requests, and their seeds as ``request_id``, ``user_id``, ``used_mode`` and ``node_id``."""
+    """Distinct requests, the known modes that occur among them, and their seeds.
+
+    A seed is a ``node_id`` with the ``request_id``, ``user_id`` and ``used_mode`` of its request.
+    """
 
     requests: Staged
+    modes: Sequence[Mode]
     seeds: Staged
 
     def in_mode(self, *modes: Mode) -> SeededRequests:
         """Return the requests in the given modes."""
-        return SeededRequests(self.requests.where(has_mode(*modes)), self.seeds.where(has_mode(*modes)))
+        condition, present = has_mode(*modes), [mode for mode in self.modes if mode in modes]
+        return SeededRequests(self.requests.where(condition), present, self.seeds.where(condition))
 
     def with_rule_nodes(self, rule_nodes: Staged) -> DataFrame:
         """Give every request each rule node as a ``node_id``.

@@ -12,7 +12,6 @@ from graphdigest.operators.adjacency import hops_from
 from graphdigest.operators.paths import (
     PATH_COLUMNS,
     as_second_hops,
-    captioned,
     flag_arrivals,
     for_each_request,
     one_edge_paths,
@@ -23,7 +22,7 @@ from graphdigest.operators.ranking import first_rows
 from graphdigest.operators.requests import SeededRequests, has_mode
 from graphdigest.operators.views import connecting_spokes
 from graphdigest.runtime.joins import fan_out, matching, union_all
-from graphdigest.runtime.staging import Staged, stage
+from graphdigest.runtime.staging import ALL_ROWS, Staged, stage, stage_parts
 from graphdigest.runtime.threads import together
 from graphdigest.settings import SAMPLE_PATHS, Mode
 
@@ -38,10 +37,11 @@ def first_connecting_paths(edges: DataFrame, anchors: Staged, count: int = SAMPL
     one candidate more than ``count`` makes up for the edge that the other hop has used.
     """
     beginning = ["node_id", "neighbor_id"]
-    beginnings = stage(first_rows(connecting_spokes(edges, anchors).selectExpr(*beginning).distinct(), beginning, count))
+    possible = connecting_spokes(edges, anchors).selectExpr(*beginning).distinct()
+    beginnings = stage(first_rows(possible, beginning, count))
     nearby = matching(hops_from(edges, anchors), beginnings, "neighbor_id")
-    spokes = captioned(stage(first_rows(nearby, ["edge_id"], count + 1, per=beginning).drop("rank")).frame, None, "node")
-    first = flag_arrivals(captioned(matching(spokes, beginnings, beginning), None, "neighbor"), anchors, "ends_at_anchor")
+    spokes = stage(first_rows(nearby, ["edge_id"], count + 1, per=beginning).drop("rank")).frame
+    first = flag_arrivals(matching(spokes, beginnings, beginning), anchors, "ends_at_anchor")
     second = as_second_hops(first_rows(spokes, HOP_ORDER, count + 1, per=["neighbor_id"]), backwards=True)
     pairs = first.join(second, "neighbor_id").where("edge_id != next_edge_id OR ends_at_anchor")
     return first_rows(paired_paths(pairs), PATH_ORDER, count)
@@ -58,17 +58,10 @@ def _seeded_candidates(edges: DataFrame, seeds: Staged, count: int) -> DataFrame
     """
     offered = fan_out(_leading_hops(edges, seeds, count), seeds, "node_id", scatter=False)
     leading = first_rows(offered, HOP_ORDER, count, per=["request_id"]).drop("rank")
-    first = stage(captioned(leading, None, "node", "neighbor"))
-    loose = first.where(has_mode(Mode.LOOSE))
-    onward = captioned(_leading_hops(edges, loose.select("neighbor_id AS node_id"), count + 1), None, "neighbor")
-    return union_all(
-        one_edge_paths(first.frame.where(has_mode(Mode.STRICT)), "request_id"),
-        one_edge_paths(loose.frame, "request_id"),
-        paired_paths(
-            fan_out(loose, as_second_hops(onward), "neighbor_id", scatter=False).where("edge_id != next_edge_id"),
-            "request_id",
-        ),
-    )
+    first, loose = stage_parts(leading, ALL_ROWS, has_mode(Mode.LOOSE))
+    onward = _leading_hops(edges, loose.select("neighbor_id AS node_id"), count + 1)
+    pairs = fan_out(loose, as_second_hops(onward), "neighbor_id", scatter=False).where("edge_id != next_edge_id")
+    return union_all(one_edge_paths(first.frame, "request_id"), paired_paths(pairs, "request_id"))
 
 
 def first_request_paths(

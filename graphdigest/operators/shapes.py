@@ -100,7 +100,8 @@ def summary_coverage(nodes: DataFrame, edges: DataFrame, mining: Mining) -> Data
         mining.rule_nodes.frame.selectExpr("node_id", "true AS in_rule"),
         on_paths.selectExpr("explode(array(node_id, neighbor_id)) AS node_id", "true AS on_path"),
     )
-    roles = facts.groupBy("node_id").agg(*(F.expr(f"max({role}) AS {role}") for role in ("owner", "in_rule", "on_path")))
+    flags = [F.expr(f"max({role}) AS {role}") for role in ("owner", "in_rule", "on_path")]
+    roles = facts.groupBy("node_id").agg(*flags)
     return (
         node_kinds(nodes)
         .join(roles, "node_id", "left")

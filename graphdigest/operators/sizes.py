@@ -139,7 +139,8 @@ def estimate_loose_reach(edges: DataFrame, seeds: Staged) -> DataFrame:
         .groupBy(F.expr("middle AS neighbor_id"))
         .agg(F.expr(f"hll_sketch_agg(reached, {SKETCH_BITS}) AS sketch"))
     )
-    per_seed = lookup(first.frame, around, "neighbor_id").groupBy("node_id").agg(F.expr("hll_union_agg(sketch) AS sketch"))
+    beside_seeds = lookup(first.frame, around, "neighbor_id")
+    per_seed = beside_seeds.groupBy("node_id").agg(F.expr("hll_union_agg(sketch) AS sketch"))
     return (
         lookup(seeds.frame, per_seed, "node_id", "left")
         .groupBy("user_id")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from graphdigest.operators.adjacency import hops_from
 from graphdigest.operators.paths import seed_hops
 from graphdigest.operators.requests import SeededRequests
-from graphdigest.runtime.joins import fan_out, lookup, matching, union_all
+from graphdigest.runtime.joins import fan_out, lookup, union_all
 from graphdigest.runtime.staging import Staged, stage
 from graphdigest.runtime.threads import together
 from graphdigest.settings import Mode
@@ -16,20 +16,26 @@ from graphdigest.settings import Mode
 HOP_COLUMNS = ("edge_id", "source_id", "target_id", "edge_type")
 
 
-def _walked_spokes(spokes: DataFrame, anchors: Staged, *per: str) -> DataFrame:
-    """Keep the hops from anchors that lie on a path between anchors, with ``walks_out`` and ``walks_back``.
+def _meeting_places(spokes: DataFrame, anchors: Staged, *per: str) -> DataFrame:
+    """Return each ``neighbor_id`` whose spokes, the hops to it from anchors, lie on paths between anchors.
 
-    A spoke pairs with every other spoke that shares its far end, once as the first hop and once,
-    backwards, as the second. If that end is an anchor, the spoke is also a path by itself.
+    A spoke pairs with every other spoke that shares its far end, once as the first hop (``walks_out``)
+    and once, backwards, as the second (``walks_back``). If that end is an anchor, the spoke is also a
+    path by itself.
     """
     middle = [*per, "neighbor_id"]
     arrivals = union_all(
-        spokes.selectExpr(*middle, "1 AS spoke"), anchors.frame.selectExpr(*per, "node_id AS neighbor_id", "1 AS anchor")
+        spokes.selectExpr(*middle, "1 AS spoke"),
+        anchors.frame.selectExpr(*per, "node_id AS neighbor_id", "1 AS anchor"),
     )
-    middles = arrivals.groupBy(*middle).agg(
+    places = arrivals.groupBy(*middle).agg(
         F.expr("count(spoke) - 1 + count(anchor) AS walks_out"), F.expr("count(spoke) - 1 AS walks_back")
     )
-    return lookup(spokes, middles.where("walks_out > 0"), middle)
+    return places.where("walks_out > 0")
+
+
+def _walked_spokes(spokes: DataFrame, anchors: Staged, *per: str) -> DataFrame:
+    return lookup(spokes, _meeting_places(spokes, anchors, *per), [*per, "neighbor_id"])
 
 
 def connecting_spokes(edges: DataFrame, anchors: Staged) -> DataFrame:
@@ -44,12 +50,18 @@ def connecting_nodes(edges: DataFrame, anchors: Staged) -> DataFrame:
 
 def connecting_edges(edges: DataFrame, anchors: Staged) -> DataFrame:
     """Return the rows of ``edges`` that lie on the paths that connect ``anchors``."""
-    return matching(edges, connecting_spokes(edges, anchors), "edge_id")
+    marked = edges
+    for end in ("src", "dst"):
+        marked = lookup(marked, anchors.select(f"node_id AS {end}_id", f"true AS from_{end}"), f"{end}_id", "left")
+    touching = marked.where("from_src OR from_dst").selectExpr("*", "IF(from_src, dst_id, src_id) AS neighbor_id")
+    places = _meeting_places(hops_from(edges, anchors), anchors)
+    return lookup(touching, places, "neighbor_id", "semi").selectExpr(*edges.columns)
 
 
 def connecting_size(edges: DataFrame, anchors: Staged) -> DataFrame:
     """Return one row with the number of paths that connect ``anchors``, and of the nodes and edges on them."""
-    ends = connecting_spokes(edges, anchors).selectExpr("*", "posexplode(array(node_id, neighbor_id)) AS (side, end_id)")
+    spokes = connecting_spokes(edges, anchors)
+    ends = spokes.selectExpr("*", "posexplode(array(node_id, neighbor_id)) AS (side, end_id)")
     return ends.selectExpr(
         "coalesce(sum(walks_out) FILTER (WHERE side = 0), 0) AS path_count",
         "count(DISTINCT end_id) AS node_count",
@@ -77,7 +89,7 @@ def _loose_walks(edges: DataFrame, seeds: Staged) -> DataFrame:
     A first hop starts one path per edge at its far end. Each hop from there is walked once per first
     hop that arrives, less the one that came over the same edge.
     """
-    first = stage(seed_hops(edges, seeds).drop("node_caption", "neighbor_caption"))
+    first = stage(seed_hops(edges, seeds))
     arrivals = stage(
         first.frame.groupBy("request_id", F.expr("neighbor_id AS node_id")).agg(F.expr("count(*) AS arrivals"))
     )

@@ -20,32 +20,34 @@ from graphdigest.runtime.staging import stage
 from graphdigest.runtime.threads import together
 from graphdigest.settings import MiningSettings
 from graphdigest.sources.datasets import DatasetFolders
-from graphdigest.sources.dump_files import Dump, dump_table, lines_of, list_dumps
+from graphdigest.sources.dump_files import Dump, DumpSource, numbered_dumps
 from graphdigest.sources.store import Store
 from graphdigest.sources.tables import EDGES, NODES, SCHEMAS
 
 _SUMMARY_COLUMNS = {"search": Search._fields, "rules": RULE_COLUMNS, "paths": PATH_COLUMNS}
 
 
-def _fingerprints(lines: DataFrame, dumps: Sequence[Dump]) -> dict[Dump, str]:
+def _fingerprints(source: DumpSource, dumps: Sequence[Dump]) -> dict[Dump, str]:
     """Digest each dump's name and lines, so that a file rewritten under its old name counts as new."""
-    digest = "concat(count(*), ':', bit_xor(xxhash64(file_name, line_id, line_text)))"
-    digests = lines_of(lines, dumps).groupBy(GRAPH).agg(F.expr(digest)).collect()
-    return {dumps[number]: fingerprint for number, fingerprint in digests}
+    digest = "concat(count(*), ':', bit_xor(xxhash64(line_id, line_text)))"
+    digests = dict(source.lines_of(dumps).groupBy(GRAPH).agg(F.expr(digest)).collect())
+    return {dump: f"{dump.file_name}:{digests.get(number)}" for number, dump in enumerate(dumps)}
 
 
-def _load_changed(lines: DataFrame, folders: DatasetFolders, dumps: Sequence[Dump]) -> None:
-    fingerprints = _fingerprints(lines, dumps)
+def _load_changed(source: DumpSource, folders: DatasetFolders, dumps: Sequence[Dump]) -> None:
+    fingerprints = _fingerprints(source, dumps)
     changed = [dump for dump in dumps if folders.open(dump.dataset).notes.get("fingerprint") != fingerprints[dump]]
     if changed:
         stores = [open_for(folders, dump, fingerprints[dump]) for dump in changed]
-        replace_graphs(folders, stores, check_lines(lines_of(lines, changed)).records())
+        replace_graphs(folders, stores, check_lines(source.lines_of(changed)).records())
 
 
 def _summarize(folders: DatasetFolders, stores: Sequence[Store], settings: MiningSettings) -> None:
     nodes, edges = (folders.read(stores, [name], SCHEMAS[name]) for name in (NODES, EDGES))
     mining, captions = together(
-        folders.spark, lambda: mine_graphs(nodes, edges, len(stores), settings), lambda: stage(discovered_captions(nodes))
+        folders.spark,
+        lambda: mine_graphs(nodes, edges, len(stores), settings),
+        lambda: stage(discovered_captions(nodes)),
     )
     results = {
         "search": mining.search_report(),
@@ -57,7 +59,7 @@ def _summarize(folders: DatasetFolders, stores: Sequence[Store], settings: Minin
 
 
 def summarize_datasets(
-    lines: DataFrame, output: str, datasets: Sequence[str] | None = None, settings: MiningSettings = MiningSettings()
+    source: DumpSource, output: str, datasets: Sequence[str] | None = None, settings: MiningSettings = MiningSettings()
 ) -> DataFrame:
     """Load, mine and summarise the last dump of each dataset, and return a report with one row for each.
 
@@ -65,9 +67,9 @@ def summarize_datasets(
     A dataset is committed after loading and again after summarising, and a later run does only the
     steps that are missing for the present dump and settings.
     """
-    spark, folders = lines.sparkSession, DatasetFolders(lines.sparkSession, output)
-    dumps = [found[-1] for found in list_dumps(lines, datasets).values() if found]
-    _load_changed(lines, folders, dumps)
+    spark, folders = source.spark, DatasetFolders(source.spark, output)
+    dumps = source.latest(datasets)
+    _load_changed(source, folders, dumps)
 
     loaded = [folders.open(dump.dataset) for dump in dumps]
     unfinished = [store for store in loaded if "paths" not in store or store.notes.get("settings") != asdict(settings)]
@@ -75,7 +77,7 @@ def summarize_datasets(
         _summarize(folders, unfinished, settings)
 
     stores = [folders.open(dump.dataset) for dump in dumps]
-    report = dump_table(spark, dumps).join(folders.read(stores, ["search"], SEARCH_SCHEMA), GRAPH)
+    report = numbered_dumps(spark, dumps).join(folders.read(stores, ["search"], SEARCH_SCHEMA), GRAPH)
     return report.join(folders.row_counts(stores, rule_count="rules", path_count="paths"), GRAPH).selectExpr(
         "dataset",
         "file_name",

@@ -75,7 +75,8 @@ def summary_prompt(graph: Graph) -> DataFrame:
     """Return the one prompt from which a language model can write about the general summary."""
     profiles = graph.profiles
     sample = stage(first_connecting_paths(graph.edges, graph.rule_nodes))
-    return build_prompts(top_rules(graph.mining.rules), profiles, with_captions(sample, graph.nodes, graph.naming.caption()))
+    paths = with_captions(sample, graph.nodes, graph.naming.caption())
+    return build_prompts(top_rules(graph.mining.rules), profiles, paths)
 
 
 def summary_text(graph: Graph) -> DataFrame:

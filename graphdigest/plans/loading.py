@@ -13,7 +13,7 @@ from graphdigest.operators.dumps import check_lines
 from graphdigest.plans.general import RESULT_TABLES
 from graphdigest.runtime.staging import local_table
 from graphdigest.sources.datasets import DatasetFolders
-from graphdigest.sources.dump_files import Dump, dump_table, lines_of, list_dumps
+from graphdigest.sources.dump_files import Dump, DumpSource, numbered_dumps
 from graphdigest.sources.store import Store, overwrite
 from graphdigest.sources.tables import EDGES, NODES
 
@@ -33,7 +33,7 @@ def replace_graphs(folders: DatasetFolders, stores: Sequence[Store], records: Da
     """
     rows = records.selectExpr(
         GRAPH,
-        f"CASE WHEN reason IS NOT NULL THEN '{QUARANTINE}' WHEN kind = 'node' THEN '{NODES}' ELSE '{EDGES}' END AS table",
+        f"IF(reason IS NULL, IF(kind = 'node', '{NODES}', '{EDGES}'), '{QUARANTINE}') AS table",
         "IF(kind = 'node', element_id, NULL) AS node_id",
         "IF(kind = 'edge', element_id, NULL) AS edge_id",
         *("labels", "src_id", "dst_id", "edge_type", "props"),
@@ -47,15 +47,15 @@ def open_for(folders: DatasetFolders, dump: Dump, fingerprint: str | None = None
     return folders.open(dump.dataset).noting(file_name=dump.file_name, fingerprint=fingerprint)
 
 
-def load_datasets(lines: DataFrame, output: str, datasets: Sequence[str] | None = None) -> DataFrame:
+def load_datasets(source: DumpSource, output: str, datasets: Sequence[str] | None = None) -> DataFrame:
     """Load the last dump of all datasets, or of the named ones, and return a report with one row for each.
 
     A dataset without a dump has the status ``no_dump``, and whatever is stored for it stays.
     """
-    spark, folders = lines.sparkSession, DatasetFolders(lines.sparkSession, output)
-    listing = list_dumps(lines, datasets)
+    spark, folders = source.spark, DatasetFolders(source.spark, output)
+    listing = source.listing(datasets)
     dumps = [found[-1] for found in listing.values() if found]
-    records = check_lines(lines_of(lines, dumps)).records()
+    records = check_lines(source.lines_of(dumps)).records()
     stores = replace_graphs(folders, [open_for(folders, dump) for dump in dumps], records)
 
     outcomes = [(number, *dump, "loaded") for number, dump in enumerate(dumps)]
@@ -65,15 +65,15 @@ def load_datasets(lines: DataFrame, output: str, datasets: Sequence[str] | None
     return report.join(counts, GRAPH, "left").drop(GRAPH)
 
 
-def replay_snapshots(lines: DataFrame, output: str, datasets: Sequence[str] | None = None) -> DataFrame:
+def replay_snapshots(source: DumpSource, output: str, datasets: Sequence[str] | None = None) -> DataFrame:
     """Store each dataset's dumps one after another, and report what its store held before and after each.
 
     All dumps are validated together; then the first dumps of all datasets are stored, the second, and so on.
     """
-    spark, folders = lines.sparkSession, DatasetFolders(lines.sparkSession, output)
-    waves = [[dump for dump in wave if dump] for wave in zip_longest(*list_dumps(lines, datasets).values())]
+    spark, folders = source.spark, DatasetFolders(source.spark, output)
+    waves = [[dump for dump in wave if dump] for wave in zip_longest(*source.listing(datasets).values())]
     dumps = [dump for wave in waves for dump in wave]
-    records = check_lines(lines_of(lines, dumps)).records()
+    records = check_lines(source.lines_of(dumps)).records()
     before, after = [], []
     for wave in waves:
         files = records.where(F.col("file_name").isin([dump.file_name for dump in wave]))
@@ -82,7 +82,9 @@ def replay_snapshots(lines: DataFrame, output: str, datasets: Sequence[str] | No
         before += stores
         after += replace_graphs(folders, stores, renumbered.where(f"{GRAPH} BETWEEN 0 AND {len(wave) - 1}"))
 
-    loads = dump_table(spark, dumps).selectExpr("*", f"rank() OVER (PARTITION BY dataset ORDER BY {GRAPH}) AS load_no")
+    loads = numbered_dumps(spark, dumps).selectExpr(
+        "*", f"rank() OVER (PARTITION BY dataset ORDER BY {GRAPH}) AS load_no"
+    )
     return (
         loads.join(folders.row_counts(before, nodes_before=NODES, edges_before=EDGES), GRAPH)
         .join(folders.row_counts(after, node_count=NODES, edge_count=EDGES), GRAPH)
@@ -90,9 +92,9 @@ def replay_snapshots(lines: DataFrame, output: str, datasets: Sequence[str] | No
     )
 
 
-def quarantine_dumps(lines: DataFrame, output: str, datasets: Sequence[str] | None = None) -> Store:
+def quarantine_dumps(source: DumpSource, output: str, datasets: Sequence[str] | None = None) -> Store:
     """Validate every dump, not only the last ones, and store the rejected lines with their text and reason."""
-    dumps = [dump for found in list_dumps(lines, datasets).values() for dump in found]
-    rejected = check_lines(lines_of(lines, dumps)).rejected()
+    dumps = [dump for found in source.listing(datasets).values() for dump in found]
+    rejected = check_lines(source.lines_of(dumps)).rejected()
     table = rejected.selectExpr("line_id", "dataset", "file_name", "line_text", "reason")
-    return Store.open(lines.sparkSession, output).commit(**{QUARANTINE: overwrite(table)})
+    return Store.open(source.spark, output).commit(**{QUARANTINE: overwrite(table)})

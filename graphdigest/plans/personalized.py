@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,26 +22,27 @@ from graphdigest.operators.paths import (
 )
 from graphdigest.operators.prompts import build_prompts
 from graphdigest.operators.prose import name_rules, personal_texts
-from graphdigest.operators.requests import HAS_KNOWN_MODE, SeededRequests
+from graphdigest.operators.requests import HAS_KNOWN_MODE, SeededRequests, has_mode
 from graphdigest.operators.rules import top_rules
 from graphdigest.operators.samples import first_request_paths
 from graphdigest.operators.views import connecting_edges
 from graphdigest.runtime.joins import lookup, union_all
-from graphdigest.runtime.staging import Staged, local_table, stage
+from graphdigest.runtime.staging import ALL_ROWS, Staged, local_table, stage, stage_parts
 from graphdigest.runtime.threads import together
 from graphdigest.settings import DEFAULT_MODE, Mode
 
 
-def _seeded(graph: Graph, requests: Staged, interests: DataFrame) -> SeededRequests:
-    return SeededRequests(requests, stage(matching_nodes(interests, graph.names, *REQUEST, "used_mode")))
+def _seeded(graph: Graph, requests: Staged, modes: Sequence[Mode], interests: DataFrame) -> SeededRequests:
+    return SeededRequests(requests, modes, stage(matching_nodes(interests, graph.names, *REQUEST, "used_mode")))
 
 
 def seed_requests(graph: Graph, events: DataFrame, requests: DataFrame) -> SeededRequests:
     """Find the nodes that the user of each of the ``distinct_requests`` was interested in when asking."""
 
-    def replay_events() -> tuple[Staged, DataFrame]:
-        asked = stage(requests)
-        return asked, interests_at_requests(events, asked.where(HAS_KNOWN_MODE), "used_mode")
+    def replay_events() -> tuple[Staged, list[Mode], DataFrame]:
+        asked, *by_mode = stage_parts(requests, ALL_ROWS, *map(has_mode, Mode))
+        modes = [mode for mode, own in zip(Mode, by_mode) if own.rows]
+        return asked, modes, interests_at_requests(events, asked.where(HAS_KNOWN_MODE), "used_mode")
 
     return _seeded(graph, *graph.while_preparing(replay_events, "names"))
 
@@ -51,17 +53,29 @@ def single_request(graph: Graph, interests: Mapping[str, Sequence[str]], mode: M
     rows = [(label, name) for label, names in interests.items() for name in names]
     typed = local_table(graph.spark, rows, "label string, name string")
     requests = stage(graph.spark.range(0, 1, numPartitions=1).selectExpr(*request))
-    return _seeded(graph, requests, typed.selectExpr(*request, "label", "lower(name) AS name_key"))
+    return _seeded(graph, requests, [Mode(mode)], typed.selectExpr(*request, "label", "lower(name) AS name_key"))
+
+
+def _paths_in_mode(graph: Graph, asked: SeededRequests, mode: Mode) -> DataFrame:
+    own = asked.in_mode(mode)
+    if mode is Mode.ASSOCIATION:
+        return association_paths(graph.edges, own, graph.rule_nodes, graph.captions)
+    return (strict_paths if mode is Mode.STRICT else loose_paths)(graph.edges, own.seeds, graph.captions)
+
+
+def request_paths(graph: Graph, asked: SeededRequests) -> DataFrame:
+    """Return the captioned paths of every request, by its own mode. A request in an unknown mode has none.
+
+    A mode that nobody asked for costs nothing, so the graph is mined only for association requests.
+    """
+    modes = asked.modes or [Mode.STRICT]
+    return union_all(*together(graph.spark, *(partial(_paths_in_mode, graph, asked, mode) for mode in modes)))
 
 
 def summary_for(graph: Graph, interests: Mapping[str, Sequence[str]], mode: Mode = DEFAULT_MODE) -> DataFrame:
-    """Return the captioned paths for one set of interests. Only association mode mines the graph."""
+    """Return the captioned paths for one set of interests, given as names by label."""
     asked = graph.while_preparing(lambda: single_request(graph, interests, mode), "captions")
-    if mode == Mode.ASSOCIATION:
-        paths = association_paths(graph.edges, asked, graph.rule_nodes, graph.captions)
-    else:
-        paths = (strict_paths if mode == Mode.STRICT else loose_paths)(graph.edges, asked.seeds, graph.captions)
-    return paths.selectExpr(*PATH_COLUMNS)
+    return request_paths(graph, asked).selectExpr(*PATH_COLUMNS)
 
 
 def paths_within_summary(graph: Graph, asked: SeededRequests) -> DataFrame:

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphdigest.graph import Graph
-from graphdigest.operators.paths import personalized_paths
 from graphdigest.operators.requests import HAS_KNOWN_MODE, SeededRequests, distinct_requests
-from graphdigest.plans.personalized import seed_requests
+from graphdigest.plans.personalized import request_paths, seed_requests
 from graphdigest.runtime.joins import lookup, matching, union_all
 from graphdigest.runtime.staging import stage
 from graphdigest.sources.store import FILE_OF_ROW, Store, append
@@ -26,15 +25,21 @@ _COUNTS = ("seed_count", "path_count", "node_count", "edge_count")
 
 
 def _report(asked: SeededRequests, paths: DataFrame) -> DataFrame:
-    """Count each request's seeds, paths, nodes and edges. Grouping by element first spreads a huge summary."""
-    visits = paths.selectExpr("request_id", "size(node_ids) AS nodes", "posexplode(concat(node_ids, edge_ids)) AS (at, id)")
-    elements = visits.groupBy("request_id", F.expr("at < nodes AS is_node"), "id").agg(F.expr("count_if(at = 0) AS starts"))
+    """Count each request's seeds, paths, nodes and edges.
+
+    Every first hop is also the last hop of a path, itself or the reverse, so only last hops are read.
+    Grouping by element before grouping by request spreads a huge summary over all tasks.
+    """
+    last_hop = """stack(3,
+        true, element_at(node_ids, -2), true, element_at(node_ids, -1), false, element_at(edge_ids, -1)
+    ) AS (is_node, id)"""
+    elements = paths.selectExpr("request_id", last_hop).groupBy("request_id", "is_node", "id").count()
     counts = (
         union_all(elements, asked.seeds.frame.selectExpr("request_id", "true AS seed"))
         .groupBy("request_id")
         .agg(
             F.expr("count(seed) AS seed_count"),
-            F.expr("sum(starts) AS path_count"),
+            F.expr("sum(count) FILTER (WHERE NOT is_node) AS path_count"),
             F.expr("count_if(is_node) AS node_count"),
             F.expr("count_if(NOT is_node) AS edge_count"),
         )
@@ -64,9 +69,8 @@ def serve_requests(graph: Graph, events: DataFrame, requests: DataFrame, store:
             return store
         pending = unfinished.frame
 
-    asked = graph.while_preparing(lambda: seed_requests(graph, events, pending), "mining", "captions")
-    paths = personalized_paths(graph.edges, asked, graph.rule_nodes, graph.captions)
-    store = store.writing(**{PATHS: append(paths)})
+    asked = graph.while_preparing(lambda: seed_requests(graph, events, pending), "captions")
+    store = store.writing(**{PATHS: append(request_paths(graph, asked))})
     written = store.read_last_write(PATHS)
     return store.commit(
         **{

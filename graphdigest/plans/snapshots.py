@@ -9,7 +9,7 @@ from graphdigest.operators.adjacency import GRAPH
 from graphdigest.operators.dumps import check_lines, element_changes, rule_changes
 from graphdigest.operators.mining import mine_graphs
 from graphdigest.settings import MiningSettings
-from graphdigest.sources.dump_files import Dump, NoDumpError, dump_table, lines_of, list_dumps
+from graphdigest.sources.dump_files import Dump, DumpSource, NoDumpError, numbered_dumps
 
 _ELEMENT_COLUMNS = ("dataset", "file_name", "kind", "element_id", "labels", "src_id", "dst_id", "edge_type", "props")
 
@@ -18,28 +18,28 @@ _IS_OLD = f"{GRAPH} % 2 = 0"
 _IS_NEW = f"{GRAPH} % 2 = 1"
 
 
-def latest_elements(lines: DataFrame, dataset: str | None = None) -> DataFrame:
+def latest_elements(source: DumpSource, dataset: str | None = None) -> DataFrame:
     """Return the kept nodes and edges of each dataset's last dump. A dataset asked for by name must have one."""
-    dumps = [found[-1] for found in list_dumps(lines, None if dataset is None else [dataset]).values() if found]
+    dumps = source.latest(None if dataset is None else [dataset])
     if dataset is not None and not dumps:
         raise NoDumpError(f"The dataset {dataset!r} has no dump.")
-    return check_lines(lines_of(lines, dumps)).records().where("reason IS NULL").selectExpr(*_ELEMENT_COLUMNS)
+    return check_lines(source.lines_of(dumps)).records().where("reason IS NULL").selectExpr(*_ELEMENT_COLUMNS)
 
 
-def _last_two(lines: DataFrame) -> list[Dump]:
-    return [dump for found in list_dumps(lines).values() if len(found) > 1 for dump in found[-2:]]
+def _last_two(source: DumpSource) -> list[Dump]:
+    return [dump for found in source.listing().values() if len(found) > 1 for dump in found[-2:]]
 
 
-def latest_changes(lines: DataFrame) -> DataFrame:
+def latest_changes(source: DumpSource) -> DataFrame:
     """Return the nodes and edges that each dataset's last dump adds, removes or changes."""
-    kept = check_lines(lines_of(lines, _last_two(lines))).records().where("reason IS NULL")
+    kept = check_lines(source.lines_of(_last_two(source))).records().where("reason IS NULL")
     return element_changes(kept.where(_IS_OLD), kept.where(_IS_NEW), "dataset")
 
 
-def latest_rule_changes(lines: DataFrame, settings: MiningSettings = MiningSettings()) -> DataFrame:
+def latest_rule_changes(source: DumpSource, settings: MiningSettings = MiningSettings()) -> DataFrame:
     """Mine each dataset's last two dumps, all in the same jobs, and compare their rules."""
-    dumps = _last_two(lines)
-    nodes, edges = check_lines(lines_of(lines, dumps)).skeleton()
+    dumps = _last_two(source)
+    nodes, edges = check_lines(source.lines_of(dumps)).skeleton()
     mined = mine_graphs(nodes, edges, len(dumps), settings).rules
-    rules = mined.join(F.broadcast(dump_table(lines.sparkSession, dumps)), GRAPH)
+    rules = mined.join(F.broadcast(numbered_dumps(source.spark, dumps)), GRAPH)
     return rule_changes(rules.where(_IS_OLD), rules.where(_IS_NEW), "dataset")

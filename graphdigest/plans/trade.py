@@ -56,7 +56,9 @@ def trade_graph(tables: Tables) -> RelationalGraph:
     market = market_graph(tables)
     customer = next(source for source in market.node_sources if source.label == "Customer")
     part = NodeSource("Part", tables["part"], "p_partkey", {"name": "p_name", "brand": "p_brand"})
-    order = NodeSource("Order", tables["orders"], "o_orderkey", {"priority": "o_orderpriority", "status": "o_orderstatus"})
+    order = NodeSource(
+        "Order", tables["orders"], "o_orderkey", {"priority": "o_orderpriority", "status": "o_orderstatus"}
+    )
     placed = EdgeSource("PLACED", order.rows, End(customer, "o_custkey"), End(order, order.key, is_owner=True))
     contains = EdgeSource(
         "CONTAINS", tables["lineitem"], End(order, "l_orderkey"), End(part, "l_partkey"), {"linenumber": "l_linenumber"}
@@ -67,7 +69,8 @@ def trade_graph(tables: Tables) -> RelationalGraph:
 def market_summary(tables: Tables, settings: MiningSettings = MiningSettings()) -> DataFrame:
     """Return the general summary of the market graph, with ``node_keys`` that lead back to the source rows."""
     graph = market_graph(tables)
-    caption = F.struct(F.expr("concat(labels[0], ':', source_key) AS key"), Naming(_NAMING_PROPERTIES).caption().alias("text"))
+    node_key = F.expr("concat(labels[0], ':', source_key) AS key")
+    caption = F.struct(node_key, Naming(_NAMING_PROPERTIES).caption().alias("text"))
     edges, captions = together(
         tables.spark,
         lambda: stage(graph.edges().selectExpr("edge_id", "src_id", "dst_id", "edge_type")).frame,

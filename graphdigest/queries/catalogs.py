@@ -18,11 +18,6 @@ def load_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return store_catalog(Tables(spark, folder), fresh_folder(spark, "catalog")).read(CATALOG)
 
 
-def catalog_node_types(spark: SparkSession, folder: str) -> DataFrame:
-    """List the node types that an interests form can offer, with their declared properties."""
-    return declared_properties(Tables(spark, folder)["node_types"], "label")
-
-
 def catalog_edge_types(spark: SparkSession, folder: str) -> DataFrame:
     """List the declared properties of each edge type."""
     return declared_properties(Tables(spark, folder)["edge_types"], "edge_type")

@@ -14,35 +14,35 @@ from graphdigest.sources.tables import Tables
 
 def load_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """Validate and store each dataset's last dump, and report what was kept and rejected."""
-    return load_datasets(Tables(spark, folder).dump_lines, fresh_folder(spark, "datasets"))
+    return load_datasets(Tables(spark, folder).dumps, fresh_folder(spark, "datasets"))
 
 
 def dump_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Validate all dumps and list every line that cannot be loaded, with the reason."""
-    store = quarantine_dumps(Tables(spark, folder).dump_lines, fresh_folder(spark, "quarantine"))
+    store = quarantine_dumps(Tables(spark, folder).dumps, fresh_folder(spark, "quarantine"))
     return store.read(QUARANTINE).drop("line_text")
 
 
 def snapshot_latest(spark: SparkSession, folder: str, dataset: str | None = None) -> DataFrame:
     """Read the nodes and edges of the last dump of each dataset, or of one, as typed rows."""
-    return latest_elements(Tables(spark, folder).dump_lines, dataset).withColumn("props", sorted_properties())
+    return latest_elements(Tables(spark, folder).dumps, dataset).withColumn("props", sorted_properties())
 
 
 def snapshot_replace(spark: SparkSession, folder: str) -> DataFrame:
     """Store each dataset's dumps in turn, and show that each replaces the one before whole."""
-    return replay_snapshots(Tables(spark, folder).dump_lines, fresh_folder(spark, "datasets"))
+    return replay_snapshots(Tables(spark, folder).dumps, fresh_folder(spark, "datasets"))
 
 
 def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Show which nodes and edges each dataset's last dump adds, removes or changes."""
-    return latest_changes(Tables(spark, folder).dump_lines)
+    return latest_changes(Tables(spark, folder).dumps)
 
 
 def rule_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Show which rules appear, vanish or change in strength between each dataset's last two dumps."""
-    return latest_rule_changes(Tables(spark, folder).dump_lines)
+    return latest_rule_changes(Tables(spark, folder).dumps)
 
 
 def summarize_datasets(spark: SparkSession, folder: str) -> DataFrame:
     """Go from raw dumps to a stored general summary for every dataset, each with its own tuned support."""
-    return datasets.summarize_datasets(Tables(spark, folder).dump_lines, fresh_folder(spark, "datasets"))
+    return datasets.summarize_datasets(Tables(spark, folder).dumps, fresh_folder(spark, "datasets"))

@@ -32,7 +32,8 @@ def summary_size(spark: SparkSession, folder: str) -> DataFrame:
 def summary_nodes(spark: SparkSession, folder: str) -> DataFrame:
     """List the nodes of the summary with label and name, ready for drawing."""
     graph = StoredGraph(spark, folder).prepare("mining", "naming")
-    return with_label_and_name(connecting_nodes(graph.edges, graph.rule_nodes), node_captions(graph.nodes, graph.naming))
+    on_paths = connecting_nodes(graph.edges, graph.rule_nodes)
+    return with_label_and_name(on_paths, node_captions(graph.nodes, graph.naming))
 
 
 def summary_edges(spark: SparkSession, folder: str) -> DataFrame:

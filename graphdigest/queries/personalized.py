@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from graphdigest.graph import StoredGraph
 from graphdigest.operators.nodes import with_label_and_name
-from graphdigest.operators.paths import association_paths, loose_paths, personalized_paths, strict_paths
+from graphdigest.operators.paths import association_paths, loose_paths, strict_paths
 from graphdigest.operators.requests import HAS_KNOWN_MODE, WANTS_TEXT, SeededRequests, distinct_requests, has_mode
 from graphdigest.operators.views import request_hops, request_nodes
 from graphdigest.plans.personalized import (
     paths_within_summary,
+    request_paths,
     request_prompts,
     request_texts,
     sample_paths,
@@ -52,8 +55,7 @@ def association_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def personalized_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Answer all requests at once, each in its own mode, without storing the paths."""
-    graph, asked = _open(spark, folder, HAS_KNOWN_MODE, "mining", "captions")
-    return personalized_paths(graph.edges, asked, graph.rule_nodes, graph.captions)
+    return request_paths(*_open(spark, folder, HAS_KNOWN_MODE, "mining", "captions"))
 
 
 def association_anchors(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,7 +68,8 @@ def serve_summary_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Build and store the summary of every request, and report its status and size."""
     graph = StoredGraph(spark, folder)
     store = Store.open(spark, fresh_folder(spark, "requests"))
-    return serve_requests(graph, graph.tables.events, graph.tables.requests, store).read(REPORTS)
+    serve = partial(serve_requests, graph, graph.tables.events, graph.tables.requests, store)
+    return graph.while_preparing(serve, "mining").read(REPORTS)
 
 
 def personalized_view_nodes(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,6 @@
 WITH used AS (
-    SELECT label, key AS property, count(*) AS nodes FROM labelled_nodes JOIN node_properties USING (node_id) GROUP BY ALL
+    SELECT label, key AS property, count(*) AS nodes
+    FROM labelled_nodes JOIN node_properties USING (node_id) GROUP BY ALL
 ), declared AS (
     SELECT DISTINCT label, unnest(properties) AS property, true AS is_declared FROM load_catalog
 ), pairs AS (

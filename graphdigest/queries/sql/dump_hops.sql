@@ -1,6 +1,7 @@
 -- The kept edges of each dataset's last two dumps, from both ends.
 WITH edges AS (
-    SELECT * FROM dump_records JOIN dump_totals USING (dataset, file_name) WHERE age <= 2 AND kind = 'edge' AND reason IS NULL
+    SELECT * FROM dump_records JOIN dump_totals USING (dataset, file_name)
+    WHERE age <= 2 AND kind = 'edge' AND reason IS NULL
 )
 SELECT dataset, age, element_id AS edge_id, src_id AS node_id, dst_id AS neighbor_id FROM edges
 UNION

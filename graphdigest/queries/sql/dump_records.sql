@@ -24,10 +24,12 @@ SELECT l.line_id, l.dataset, l.file_name, kind, l.element_id,
        CASE WHEN kind = 'edge' THEN src_id END AS src_id,
        CASE WHEN kind = 'edge' THEN dst_id END AS dst_id,
        CASE WHEN kind = 'edge' THEN edge_type END AS edge_type,
-       coalesce(list_sort([p FOR p IN map_entries((record -> 'props')::MAP(VARCHAR, VARCHAR)) IF p.value IS NOT NULL]), [])
+       coalesce(list_sort([p FOR p IN map_entries((record -> 'props')::MAP(VARCHAR, VARCHAR))
+           IF p.value IS NOT NULL]), [])
            AS props,
        CASE WHEN fault IS NOT NULL THEN fault
-            WHEN line_id > min(line_id) OVER (PARTITION BY l.dataset, l.file_name, kind, l.element_id, fault) THEN 'duplicate'
+            WHEN line_id > min(line_id) OVER (PARTITION BY l.dataset, l.file_name, kind, l.element_id, fault)
+                THEN 'duplicate'
             WHEN kind = 'edge' AND (s.element_id IS NULL OR t.element_id IS NULL) THEN 'dangling' END AS reason
 FROM sound l
 LEFT JOIN nodes s ON s.dataset = l.dataset AND s.file_name = l.file_name AND s.element_id = l.src_id

@@ -10,7 +10,8 @@ WITH RECURSIVE steps AS (
 ), covered AS (
     SELECT s.dataset, s.age, node_count, basket_count, step, ceil(min_support * basket_count) AS min_count,
            count(DISTINCT node_id) AS rule_node_count
-    FROM steps s LEFT JOIN mentions m ON m.dataset = s.dataset AND m.age = s.age AND freq >= ceil(min_support * basket_count)
+    FROM steps s LEFT JOIN mentions m
+        ON m.dataset = s.dataset AND m.age = s.age AND freq >= ceil(min_support * basket_count)
     GROUP BY ALL
 )
 SELECT * FROM covered

@@ -4,7 +4,8 @@ WITH misses AS (
     FROM interest_lookup JOIN distinct_events USING (event_id)
     WHERE NOT is_valid AND typed_name IS NOT NULL
 ), typed AS (
-    SELECT event_id, label, gap, CASE WHEN gap = 0 THEN text ELSE left(text, gap - 1) || substring(text, gap + 1) END AS rest
+    SELECT event_id, label, gap,
+           CASE WHEN gap = 0 THEN text ELSE left(text, gap - 1) || substring(text, gap + 1) END AS rest
     FROM (SELECT *, unnest(range(length(text) + 1)) AS gap FROM misses)
 ), known AS (
     SELECT node_id, name, label, gap,

@@ -7,7 +7,8 @@ WITH members AS (
 ), common AS (
     SELECT * FROM members QUALIFY count(*) OVER (PARTITION BY item) >= (SELECT min_count FROM total)
 ), merged AS (
-    SELECT kept, count(*) AS copies FROM (SELECT list(item ORDER BY item) AS kept FROM common GROUP BY node_id) GROUP BY kept
+    SELECT kept, count(*) AS copies
+    FROM (SELECT list(item ORDER BY item) AS kept FROM common GROUP BY node_id) GROUP BY kept
 ), counts AS (
     SELECT [kept[i] FOR i IN range(1, len(kept) + 1) IF (mask >> (i - 1)) & 1 = 1] AS items, sum(copies)::BIGINT AS freq
     FROM (SELECT *, unnest(range(1, 1 << len(kept))) AS mask FROM merged)

@@ -11,7 +11,8 @@ WITH users AS (
     UNION
     SELECT user_id, unnest((SELECT list(node_id) FROM rule_nodes)) FROM users
 ), meetings AS (
-    SELECT user_id, neighbor_id AS node_id, count(*) AS edges FROM anchors JOIN undirected_adjacency USING (node_id) GROUP BY 1, 2
+    SELECT user_id, neighbor_id AS node_id, count(*) AS edges
+    FROM anchors JOIN undirected_adjacency USING (node_id) GROUP BY 1, 2
 ), connected AS (
     SELECT m.user_id, sum(edges * (edges - 1) + CASE WHEN a.node_id IS NULL THEN 0 ELSE edges END) AS paths
     FROM meetings m LEFT JOIN anchors a ON a.user_id = m.user_id AND a.node_id = m.node_id

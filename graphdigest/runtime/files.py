@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def literal_pattern(name: str) -> str:
+    """Return the glob pattern that matches only this name."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", name)
+
+
 class Folder:
     """A folder, with files addressed by their names relative to it."""
 

@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from graphdigest.runtime.staging import Staged, local_table
+from graphdigest.runtime.staging import Staged, local_table, stage
+from graphdigest.runtime.threads import together
 
 Side = DataFrame | Staged
 Key = str | Sequence[str]
@@ -39,7 +40,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def _splits_skewed_partitions(spark: SparkSession) -> bool:
-    return all(spark.conf.get(f"spark.sql.adaptive.{name}").lower() == "true" for name in ("enabled", "skewJoin.enabled"))
+    switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+    return all(spark.conf.get(switch).lower() == "true" for switch in switches)
 
 
 def union_all(*frames: DataFrame) -> DataFrame:
@@ -55,6 +57,10 @@ def _frame(side: Side) -> DataFrame:
     return side.frame if isinstance(side, Staged) else side
 
 
+def _staged(side: Side) -> Staged:
+    return side if isinstance(side, Staged) else stage(side)
+
+
 def _is_small(side: Side) -> bool:
     return isinstance(side, Staged) and side.is_small
 
@@ -85,14 +91,17 @@ def lookup(rows: DataFrame, table: Side, on: Key, how: str = "inner") -> DataFra
 
 
 def matching(rows: DataFrame, wanted: Side, on: Key) -> DataFrame:
-    """Keep the rows whose key occurs in ``wanted``, which may repeat keys."""
+    """Keep the rows whose key occurs in ``wanted``, which may repeat keys.
+
+    The distinct keys are measured first, since ``rows`` need no shuffle if they turn out to be few.
+    """
     key = _columns(on)
-    keys = wanted.select(*key) if _is_small(wanted) else _frame(wanted).selectExpr(*key).distinct()
-    return lookup(rows, keys, key, "semi")
+    keys = wanted.select(*key)
+    return lookup(rows, keys if _is_small(keys) else stage(_frame(keys).distinct()), key, "semi")
 
 
 def hot_keys(left: DataFrame, right: DataFrame, on: Key) -> DataFrame | None:
-    """Find the keys whose join output is too large for one task; ``None`` if there are none.
+    """Find the keys whose join input or output is too large for one task; ``None`` if there are none.
 
     Each key gets a grid of ``_left_slices`` by ``_right_slices`` cells, shaped like its two sides
     so that as few rows as possible are copied.
@@ -105,7 +114,7 @@ def hot_keys(left: DataFrame, right: DataFrame, on: Key) -> DataFrame | None:
     limit, most_cells = slice_rows(spark), 4 * shuffle_partitions(spark)
     heaviest = (
         marks.groupBy(*key)
-        .agg(F.expr("double(sum(in_left)) AS lefts"), F.expr("double(sum(in_right)) AS rights"))
+        .agg(F.expr("greatest(count(in_left), 1D) AS lefts"), F.expr("greatest(count(in_right), 1D) AS rights"))
         .where(f"lefts * rights > {limit}")
         .orderBy(F.expr("-lefts * rights"))
         .take(MAX_HOT_KEYS)
@@ -123,14 +132,17 @@ def hot_keys(left: DataFrame, right: DataFrame, on: Key) -> DataFrame | None:
 
 def _place_in_grid(frame: DataFrame, hot: DataFrame, key: list[str], own: str, other: str) -> DataFrame:
     """Put each row in one slice of its own side and copy it to every slice of the other side."""
+    aliases = {name: f"_hot_{name}" for name in key}
+    # Null keys match nothing in the end, but they too must not gather in one task.
+    is_hot = F.expr(" AND ".join(f"{name} <=> {alias}" for name, alias in aliases.items()))
     return (
-        frame.join(F.broadcast(hot), key, "left")
+        frame.join(F.broadcast(hot.withColumnsRenamed(aliases)), is_hot, "left")
         .selectExpr(
             "*",
             f"IF({own}_slices IS NULL, 0, pmod({_row_hash(frame)}, {own}_slices)) AS {own}_slice",
             f"explode(sequence(0L, coalesce({other}_slices, 1) - 1)) AS {other}_slice",
         )
-        .drop("_left_slices", "_right_slices")
+        .drop("_left_slices", "_right_slices", *aliases.values())
     )
 
 
@@ -154,9 +166,12 @@ def fan_out(left: Side, right: Side, on: Key, scatter: bool = True) -> DataFrame
     """Inner join in which a key may have many rows on both sides.
 
     If one side is small it is broadcast and the other is scattered over all tasks; pass
-    ``scatter=False`` where that one is evenly spread already. Otherwise hot keys are salted.
+    ``scatter=False`` where that one is evenly spread already. Otherwise both sides are staged, to be read
+    once for finding the hot keys and once for the salted join.
     """
     key = _columns(on)
+    if not (_is_small(left) or _is_small(right)):
+        left, right = together(_frame(left).sparkSession, partial(_staged, left), partial(_staged, right))
     for small, other in ((right, left), (left, right)):
         if _is_small(small):
             rows = _frame(other)

@@ -9,7 +9,7 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
@@ -21,8 +21,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from graphdigest.runtime.files import Folder, ScratchFolder
 
 WORD_BYTES = 8
+_FIXED_WIDTH = (T.IntegralType, T.DoubleType, T.BooleanType, T.TimestampType)
+
+# The SQL condition that every row meets.
+ALL_ROWS = "true"
 
-_ALL = "true"
 _setup_lock = threading.Lock()
 
 
@@ -79,8 +82,11 @@ class Staged:
         return replace(self, frame=self.frame.where(condition))
 
     def select(self, *expressions: str) -> Staged:
-        """Return a projection that picks, renames or flags columns and so is about as wide at most."""
-        return replace(self, frame=self.frame.selectExpr(*expressions))
+        """Return a projection, which must not make a text or a list longer."""
+        frame = self.frame.selectExpr(*expressions)
+        if all(isinstance(field.dataType, _FIXED_WIDTH) for field in frame.schema):
+            return Staged(frame, self.rows, self.rows * WORD_BYTES * (len(frame.schema) + 1))
+        return replace(self, frame=frame)
 
 
 def _row_bytes(schema: T.StructType) -> str:
@@ -97,48 +103,41 @@ def _row_bytes(schema: T.StructType) -> str:
     return " + ".join(terms)
 
 
-def _measured(frame: DataFrame, keep: Callable[[DataFrame], DataFrame], conditions: Sequence[str]) -> list[Staged]:
-    """Store ``frame`` with ``keep`` and measure, in the same pass, the rows that meet each condition."""
+def _keep(frame: DataFrame, folder: Folder | None) -> DataFrame:
+    if folder is None:
+        shared_folder(frame.sparkSession)
+        return frame.checkpoint()
+    path = folder / uuid.uuid4().hex
+    frame.write.parquet(path)
+    return folder.spark.read.schema(frame.schema).parquet(path)
+
+
+def stage(frame: DataFrame, folder: Folder | None = None) -> Staged:
+    """Compute and measure ``frame`` once, and cut its lineage with a reliable checkpoint.
+
+    Given a ``folder``, it is kept there as a Parquet table instead, which inherits neither the session
+    nor the size estimates of its plan. A loop of self-joins needs that, or its estimates multiply until
+    planning stalls.
+    """
+    return stage_parts(frame, ALL_ROWS, folder=folder)[0]
+
+
+def stage_parts(frame: DataFrame, *conditions: str, folder: Folder | None = None) -> list[Staged]:
+    """As ``stage``, but return one exactly measured view of the result per SQL condition."""
     meter, row_bytes = Observation(), _row_bytes(frame.schema)
     measures = [
         F.expr(measure)
-        for part, condition in enumerate(conditions)
-        for measure in (f"count_if({condition}) AS rows{part}", f"sum(IF({condition}, {row_bytes}, 0)) AS size{part}")
+        for part, test in enumerate(conditions)
+        for measure in (f"count_if({test}) AS rows{part}", f"sum(IF({test}, {row_bytes}, 0)) AS size{part}")
     ]
-    kept = keep(frame.observe(meter, *measures))
+    kept = _keep(frame.observe(meter, *measures), folder)
     found = meter.get
     return [
-        Staged(kept if condition == _ALL else kept.where(condition), found[f"rows{part}"], found[f"size{part}"] or 0)
-        for part, condition in enumerate(conditions)
+        Staged(kept if test == ALL_ROWS else kept.where(test), found[f"rows{part}"], found[f"size{part}"] or 0)
+        for part, test in enumerate(conditions)
     ]
 
 
-def stage_parts(frame: DataFrame, *conditions: str) -> list[Staged]:
-    """As ``stage``, but return one exactly measured view of the result per SQL condition."""
-    shared_folder(frame.sparkSession)
-    return _measured(frame, lambda observed: observed.checkpoint(), conditions)
-
-
-def stage(frame: DataFrame) -> Staged:
-    """Compute ``frame`` once and cut its lineage with a reliable checkpoint."""
-    return stage_parts(frame, _ALL)[0]
-
-
-def stage_table(frame: DataFrame, folder: Folder) -> Staged:
-    """Compute ``frame`` once into a Parquet table, read back by the session of ``folder``.
-
-    Unlike a checkpoint, the table inherits neither the session nor the size estimates of the plan
-    behind it. Those estimates multiply with every self-join of a loop until planning stalls.
-    """
-    path = folder / uuid.uuid4().hex
-
-    def write_and_read(observed: DataFrame) -> DataFrame:
-        observed.write.parquet(path)
-        return folder.spark.read.schema(frame.schema).parquet(path)
-
-    return _measured(frame, write_and_read, [_ALL])[0]
-
-
 def local_table(spark: SparkSession, rows: Sequence[Sequence], schema: str | T.StructType) -> DataFrame:
     """Turn a few rows of job metadata into a frame whose size Spark knows, without Python workers."""
     struct = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphdigest.runtime.files import Folder
-from graphdigest.runtime.staging import local_table
+from graphdigest.runtime.files import Folder, literal_pattern
+from graphdigest.runtime.staging import local_table, stage
 
 DUMP_SUFFIX = ".dump"
 DUMP_LINE_SCHEMA = "line_id bigint, dataset string, file_name string, line_text string"
@@ -29,57 +30,96 @@ class Dump(NamedTuple):
     file_name: str
 
 
-def read_dump_folders(spark: SparkSession, root: str) -> DataFrame:
-    """Read the text files ``<root>/<dataset>/*.dump`` as a table of dump lines.
-
-    ``line_id`` is the byte offset of the line's input split plus its place in that split. It rises
-    through a file and is unique in it, and no task has to see more than one split. A folder without a
-    dump gives one row with an empty file name, so that it can be reported.
-    """
-    folder = Folder(spark, root)
-    entries = [name for name in folder.matches("*") if not name.startswith((".", "_"))]
-    folders = local_table(spark, [(0, name, "", None) for name in entries if folder.is_folder(name)], DUMP_LINE_SCHEMA)
-    if not folder.matches(f"*/*{DUMP_SUFFIX}"):
-        return folders
-    lines = spark.read.text(folder / f"*/*{DUMP_SUFFIX}").selectExpr(
-        "value AS line_text",
-        "_metadata.file_path AS path",
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS read_order",
-    )
-    parts = "split(url_decode(replace(path, '+', '%2B')), '/')"
-    return lines.selectExpr(
-        "split_start + row_number() OVER (PARTITION BY path, split_start ORDER BY read_order)"
-        " - IF(split_start = 0, 1, 0) AS line_id",
-        f"element_at({parts}, -2) AS dataset",
-        f"element_at({parts}, -1) AS file_name",
-        "line_text",
-    ).unionByName(folders)
-
-
-def list_dumps(lines: DataFrame, datasets: Sequence[str] | None = None) -> dict[str, list[Dump]]:
-    """Return the dumps of all datasets, or of the named ones, ascending by code point: ``v9`` follows ``v10``."""
-    if datasets is not None:
-        lines = lines.where(F.col("dataset").isin(list(datasets)))
-    names = lines.selectExpr("dataset", f"IF(endswith(file_name, '{DUMP_SUFFIX}'), file_name, NULL) AS file_name")
-    files = names.distinct().orderBy("dataset", "file_name").take(MAX_DUMPS + 1)
-    if len(files) > MAX_DUMPS:
-        raise ValueError(f"One run handles at most {MAX_DUMPS} dumps; name the datasets to work on.")
-    listing: dict[str, list[Dump]] = {dataset: [] for dataset in datasets or ()}
-    for dataset, file_name in files:
-        dumps = listing.setdefault(dataset, [])
-        if file_name is not None:
-            dumps.append(Dump(dataset, file_name))
-    return listing
-
-
-def dump_table(spark: SparkSession, dumps: Sequence[Dump]) -> DataFrame:
+def numbered_dumps(spark: SparkSession, dumps: Sequence[Dump]) -> DataFrame:
     """Return ``dataset`` and ``file_name`` of each dump, with its place in the list as ``graph_no``."""
     rows = [(number, *dump) for number, dump in enumerate(dumps)]
     return local_table(spark, rows, "graph_no int, dataset string, file_name string")
 
 
-def lines_of(lines: DataFrame, dumps: Sequence[Dump]) -> DataFrame:
-    """Keep the lines of the given dumps and add their ``graph_no``. The filter lets the scan skip other files."""
-    candidates = lines.where(F.col("file_name").isin(sorted({dump.file_name for dump in dumps})))
-    return candidates.join(F.broadcast(dump_table(lines.sparkSession, dumps)), ["dataset", "file_name"])
+class DumpSource(ABC):
+    """A place that holds the dumps of several datasets."""
+
+    spark: SparkSession
+
+    @abstractmethod
+    def _files(self, datasets: Sequence[str] | None) -> Iterable[tuple[str, str | None]]:
+        """Yield the dataset and name of each dump, and a dataset that may have none with the name ``None``."""
+
+    @abstractmethod
+    def _lines(self, dumps: Sequence[Dump]) -> DataFrame:
+        """Return the lines of at least these dumps."""
+
+    def listing(self, datasets: Sequence[str] | None = None) -> dict[str, list[Dump]]:
+        """Return the dumps of all datasets, or of the named ones, ascending by code point: ``v9`` follows ``v10``."""
+        files = list(self._files(datasets))
+        if len(files) > MAX_DUMPS:
+            raise ValueError(f"One run handles at most {MAX_DUMPS} dumps; name the datasets to work on.")
+        listing = {dataset: [] for dataset in sorted(datasets or {dataset for dataset, _ in files})}
+        for dump in sorted(Dump(dataset, name) for dataset, name in files if name is not None):
+            listing[dump.dataset].append(dump)
+        return listing
+
+    def latest(self, datasets: Sequence[str] | None = None) -> list[Dump]:
+        """Return the last dump of each dataset that has one."""
+        return [dumps[-1] for dumps in self.listing(datasets).values() if dumps]
+
+    def lines_of(self, dumps: Sequence[Dump]) -> DataFrame:
+        """Return the lines of the given dumps, with each dump's place in the list as ``graph_no``."""
+        return self._lines(dumps).join(F.broadcast(numbered_dumps(self.spark, dumps)), ["dataset", "file_name"])
+
+
+class DumpTable(DumpSource):
+    """Dumps as a table with one row per line."""
+
+    def __init__(self, lines: DataFrame) -> None:
+        self.spark = lines.sparkSession
+        self.lines = lines
+
+    def _files(self, datasets: Sequence[str] | None) -> Iterable[tuple[str, str | None]]:
+        lines = self.lines if datasets is None else self.lines.where(F.col("dataset").isin(list(datasets)))
+        names = lines.selectExpr("dataset", f"IF(endswith(file_name, '{DUMP_SUFFIX}'), file_name, NULL) AS file_name")
+        return names.distinct().take(MAX_DUMPS + 1)
+
+    def _lines(self, dumps: Sequence[Dump]) -> DataFrame:
+        """Filter by file name, which lets the scan skip most other dumps."""
+        return self.lines.where(F.col("file_name").isin(sorted({dump.file_name for dump in dumps})))
+
+
+class DumpFolders(DumpSource):
+    """Dumps as the text files ``<root>/<dataset>/*.dump``."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark = spark
+        self.root = Folder(spark, root)
+
+    def _files(self, datasets: Sequence[str] | None) -> Iterable[tuple[str, str | None]]:
+        found = [name for name in self.root.matches("[^._]*") if self.root.is_folder(name)]
+        if not found:
+            raise FileNotFoundError(f"{self.root.location} holds neither a table of dump lines nor dataset folders.")
+        for dataset in found if datasets is None else set(found) & set(datasets):
+            for name in self.root.matches(f"{literal_pattern(dataset)}/*{DUMP_SUFFIX}") or [None]:
+                yield dataset, name
+
+    def _lines(self, dumps: Sequence[Dump]) -> DataFrame:
+        """Number each line by the byte offset of its input split plus its place in that split.
+
+        That rises through a file without any task seeing more than a split. It depends on where Spark
+        cuts the files, so the lines are staged to give every later scan the same numbers.
+        """
+        if not dumps:
+            return local_table(self.spark, [], DUMP_LINE_SCHEMA)
+        lines = self.spark.read.text([self.root / literal_pattern("/".join(dump)) for dump in dumps]).selectExpr(
+            "value AS line_text",
+            "_metadata.file_path AS path",
+            "_metadata.file_block_start AS split_start",
+            "monotonically_increasing_id() AS read_order",
+        )
+        place = "row_number() OVER (PARTITION BY path, split_start ORDER BY read_order)"
+        names = "split(url_decode(replace(path, '+', '%2B')), '/')"
+        numbered = lines.selectExpr(
+            f"split_start + {place} - IF(split_start = 0, 1, 0) AS line_id",
+            f"element_at({names}, -2) AS dataset",
+            f"element_at({names}, -1) AS file_name",
+            "line_text",
+        )
+        return stage(numbered).frame

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from graphdigest.sources.catalog_files import CATALOG_COLUMNS, read_catalog_file
-from graphdigest.sources.dump_files import DUMP_LINE_SCHEMA, read_dump_folders
+from graphdigest.sources.dump_files import DUMP_LINE_SCHEMA, DumpFolders, DumpSource, DumpTable
 from graphdigest.sources.store import Store
 
 NODES = "graph_nodes"
@@ -87,9 +87,9 @@ class Tables:
         return self["summary_requests"]
 
     @property
-    def dump_lines(self) -> DataFrame:
-        """The lines of all dumps, from a table or else from the text files of the dataset folders."""
-        return self["dump_lines"] if "dump_lines" in self else read_dump_folders(self.spark, self.folder.location)
+    def dumps(self) -> DumpSource:
+        """The dumps of other graphs: a table of their lines, or else the text files in the subfolders."""
+        return DumpTable(self["dump_lines"]) if "dump_lines" in self else DumpFolders(self.spark, self.folder.location)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Read ``<name>.parquet`` as a stream that picks up files as they are added."""

@@ -47,7 +47,9 @@ def _ingest(batch: DataFrame, store: Store) -> None:
         known_nodes = store.read(NODES)
     records = stage(check_lines(lines, _FILE, known_nodes).records()).frame
 
-    nodes = records.where("kind = 'node' AND reason IS NULL").selectExpr(*_LINE, "element_id AS node_id", "labels", "props")
+    nodes = records.where("kind = 'node' AND reason IS NULL").selectExpr(
+        *_LINE, "element_id AS node_id", "labels", "props"
+    )
     edges = records.where("kind = 'edge' AND (reason IS NULL OR reason = 'dangling')").selectExpr(
         *_LINE, "element_id AS edge_id", "src_id", "dst_id", "edge_type", "props", f"reason IS NOT NULL AS {DELETED}"
     )

@@ -69,8 +69,11 @@ def count_trends(graph: Graph, events: DataFrame, output: str) -> DataStreamWrit
             marked = picks.frame.join(seen, list(_PICK), "left")
             picks = stage(marked.selectExpr(*_PICK, "add_count", "IF(seen, 0L, 1L) AS user_count"))
             terms = union_all(picks.frame, matching(store.read("trends"), picks, _TREND))
-        totals = terms.groupBy(*_TREND).agg(F.expr("sum(add_count) AS add_count"), F.expr("sum(user_count) AS user_count"))
-        store.commit(trends=upsert(totals, *_TREND), picks=append(picks.frame.where("user_count = 1").selectExpr(*_PICK)))
+        totals = terms.groupBy(*_TREND).agg(
+            F.expr("sum(add_count) AS add_count"), F.expr("sum(user_count) AS user_count")
+        )
+        new_picks = picks.frame.where("user_count = 1").selectExpr(*_PICK)
+        store.commit(trends=upsert(totals, *_TREND), picks=append(new_picks))
 
     return into_store(_first_deliveries(events), output, count)
 

@@ -28,7 +28,10 @@ def baskets(edges, band=DegreeBand()) -> dict[int, set[int]]:
 
 def rules(all_baskets, min_count, min_confidence=0.5) -> set[tuple]:
     counts = Counter(
-        subset for basket in all_baskets for size in range(1, len(basket) + 1) for subset in combinations(sorted(basket), size)
+        subset
+        for basket in all_baskets
+        for size in range(1, len(basket) + 1)
+        for subset in combinations(sorted(basket), size)
     )
     found, total = set(), len(all_baskets)
     for items, freq in counts.items():
@@ -36,7 +39,8 @@ def rules(all_baskets, min_count, min_confidence=0.5) -> set[tuple]:
             antecedent = tuple(item for item in items if item != consequent)
             confidence = freq / counts[antecedent]
             if confidence >= min_confidence:
-                found.add((antecedent, consequent, confidence, confidence / (counts[consequent,] / total), freq / total))
+                lift = confidence / (counts[(consequent,)] / total)
+                found.add((antecedent, consequent, confidence, lift, freq / total))
     return found
 
 

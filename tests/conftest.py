@@ -81,4 +81,6 @@ def on_odd(strained, odd_folder):
 def cinema(spark):
     """A graph of twelve nodes, small enough to check by hand."""
     catalog = frame(spark, worlds.CINEMA_CATALOG, "pos int, label string, default_property string")
-    return Graph(frame(spark, worlds.CINEMA_NODES, "graph_nodes"), frame(spark, worlds.CINEMA_EDGES, "graph_edges"), catalog)
+    return Graph(
+        frame(spark, worlds.CINEMA_NODES, "graph_nodes"), frame(spark, worlds.CINEMA_EDGES, "graph_edges"), catalog
+    )

@@ -86,12 +86,18 @@ class QueryRuns:
             if name not in self._results:
                 self._results[name] = self._pool.submit(self._run, name)
 
-    def _run(self, name: str) -> pa.Table:
-        return self._queries[name](self._spark, str(self.folder)).toArrow()
+    def _run(self, name: str) -> tuple[pa.Table, str]:
+        result = self._queries[name](self._spark, str(self.folder))
+        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
 
     def __getitem__(self, name: str) -> list[tuple]:
         self.start(name)
-        return tuples(self._results[name].result())
+        return tuples(self._results[name].result()[0])
+
+    def plan(self, name: str) -> str:
+        """Return the physical plan of the query's last step."""
+        self.start(name)
+        return self._results[name].result()[1]
 
     def stated(self, name: str) -> Counter:
         return stated(self.folder, name)

@@ -28,7 +28,9 @@ def test_csv_files_are_read_by_position_and_in_line_order(spark, tmp_path):
     files, graph_folder = tmp_path / "files", tmp_path / "graph"
     files.mkdir()
     (files / "node_labels.csv").write_text("label,count\nFilm,2\nlabel\nPerson,5\n City\nFilm\n")
-    (files / "films_node_types.csv").write_text('Person,"[header]"\nPerson,"[hair,\n name]"\nFilm,"[id, title]"\nFilm,[id]\n')
+    (files / "films_node_types.csv").write_text(
+        'Person,"[header]"\nPerson,"[hair,\n name]"\nFilm,"[id, title]"\nFilm,[id]\n'
+    )
     (files / "films_edge_types.csv").write_text('a,b,c,d\nIN,x,y,[old]\nIN,x,y,"[since,\t""by""]"\n,,,[]\nNEAR,,,\n')
     write_tables(graph_folder, {"graph_nodes": worlds.CINEMA_NODES, "graph_edges": worlds.CINEMA_EDGES})
 
@@ -50,7 +52,8 @@ def test_discovered_catalogs_survive_being_written_and_read(spark, odd_folder, t
 
     files = Tables(spark, tmp_path)
     assert bag(store_catalog(files, tmp_path).read("catalog")) == bag(labels.drop("node_count"))
-    assert bag(declared_properties(files["edge_types"], "edge_type")) == bag(edge_types.select("edge_type", "properties"))
+    declared = declared_properties(files["edge_types"], "edge_type")
+    assert bag(declared) == bag(edge_types.select("edge_type", "properties"))
     with (tmp_path / "edge_types.csv").open() as file:
         assert next(csv.reader(file)) == ["edge_type", "source_label", "target_label", "property_list"]
 

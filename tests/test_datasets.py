@@ -11,7 +11,7 @@ from graphdigest.plans.general import summary_paths
 from graphdigest.plans.loading import QUARANTINE, load_datasets, quarantine_dumps
 from graphdigest.plans.snapshots import latest_elements
 from graphdigest.sources.datasets import DatasetFolders
-from graphdigest.sources.dump_files import NoDumpError
+from graphdigest.sources.dump_files import Dump, DumpTable, NoDumpError
 from tests.support import bag, frame, tuples
 from tests.worlds import dump_rows, edge_line, node_line
 
@@ -48,12 +48,12 @@ def clique(size):
     return nodes + [edge_line(number, *pair) for number, pair in enumerate(combinations(range(size), 2))]
 
 
-def lines(spark, files):
-    return frame(spark, dump_rows(files), "dump_lines")
+def source(spark, files):
+    return DumpTable(frame(spark, dump_rows(files), "dump_lines"))
 
 
 def test_each_rejected_line_is_stored_with_its_text_and_first_reason(spark, tmp_path):
-    store = quarantine_dumps(lines(spark, {("one", "a.dump"): [text for text, _ in VERDICTS]}), tmp_path)
+    store = quarantine_dumps(source(spark, {("one", "a.dump"): [text for text, _ in VERDICTS]}), tmp_path)
     expected = Counter((number, *verdict) for number, verdict in enumerate(VERDICTS) if verdict[1])
     assert bag(store.read(QUARANTINE).select("line_id", "line_text", "reason")) == expected
 
@@ -61,19 +61,19 @@ def test_each_rejected_line_is_stored_with_its_text_and_first_reason(spark, tmp_
 def test_escapes_are_decoded_and_a_repeated_property_keeps_its_last_value(spark):
     # Made up for this test.
     text = '{"kind": "node", "id": 1, "src": 2, "props": {"a": "old", "b": "\\u00e9\\n", "a": "new"}}'
-    (node,) = latest_elements(lines(spark, {("one", "a.dump"): [text]}), "one").collect()
+    (node,) = latest_elements(source(spark, {("one", "a.dump"): [text]}), "one").collect()
     assert (node.labels, node.src_id, node.props) == ([], None, {"a": "new", "b": "é\n"})
 
 
 def test_asking_for_a_dataset_without_a_dump_is_an_error(spark):
     with pytest.raises(NoDumpError):
-        latest_elements(lines(spark, {("one", "a.dump.tmp"): clique(2)}), "one")
+        latest_elements(source(spark, {("one", "a.dump.tmp"): clique(2)}), "one")
 
 
 def test_loading_replaces_only_the_named_datasets_that_have_a_dump(spark, tmp_path):
-    load_datasets(lines(spark, {(name, "v1.dump"): clique(3) for name in "abc"}), tmp_path)
+    load_datasets(source(spark, {(name, "v1.dump"): clique(3) for name in "abc"}), tmp_path)
     later = {("a", "v2.dump"): [node_line(9)], ("b", "v2.bak"): clique(2), ("c", "v2.dump"): clique(2)}
-    report = load_datasets(lines(spark, later), tmp_path, ["a", "b"])
+    report = load_datasets(source(spark, later), tmp_path, ["a", "b"])
 
     assert sorted(tuples(report)) == [("a", "v2.dump", "loaded", 1, 0, 0), ("b", None, "no_dump", None, None, None)]
     stored = [Tables(spark, DatasetFolders(spark, tmp_path).location(name)) for name in "abc"]
@@ -83,15 +83,16 @@ def test_loading_replaces_only_the_named_datasets_that_have_a_dump(spark, tmp_pa
 def test_text_files_keep_their_line_order_across_splits(spark, tmp_path):
     session, texts = spark.newSession(), ["", "", *clique(9)]
     session.conf.set("spark.sql.files.maxPartitionBytes", "400")
-    (tmp_path / "a b+c").mkdir()
-    (tmp_path / "a b+c" / "v1.dump").write_text("\n".join(texts) + "\n")
+    dump = Dump("a b+[c]", "v1.dump")
+    (tmp_path / dump.dataset).mkdir()
+    tmp_path.joinpath(*dump).write_text("\n".join(texts) + "\n")
     (tmp_path / "empty").mkdir()
 
-    rows = tuples(Tables(session, tmp_path).dump_lines)
+    folders = Tables(session, tmp_path).dumps
 
-    own = sorted(row for row in rows if row[1:3] == ("a b+c", "v1.dump"))
-    assert [row[3] for row in own] == texts and len({row[0] for row in own}) == len(texts)
-    assert {row[1] for row in rows} == {"a b+c", "empty"}
+    assert folders.listing() == {dump.dataset: [dump], "empty": []}
+    numbered = dict(tuples(folders.lines_of([dump]).select("line_id", "line_text")))
+    assert [text for _, text in sorted(numbered.items())] == texts
 
 
 def test_summarising_resumes_after_a_stop_and_keeps_nothing_of_an_earlier_dump(spark, tmp_path, monkeypatch):
@@ -99,16 +100,18 @@ def test_summarising_resumes_after_a_stop_and_keeps_nothing_of_an_earlier_dump(s
         raise InterruptedError
 
     folders, files = DatasetFolders(spark, tmp_path), {("a", "v1.dump"): clique(3), ("b", "v1.dump"): clique(4)}
-    datasets.summarize_datasets(lines(spark, files), tmp_path)
+    datasets.summarize_datasets(source(spark, files), tmp_path)
     untouched = folders.open("b")
     assert bag(untouched.read("paths")) == bag(summary_paths(StoredGraph(spark, folders.location("b"))))
 
-    rewritten = lines(spark, files | {("a", "v1.dump"): [node_line(node) for node in range(6)]})
+    rewritten = source(spark, files | {("a", "v1.dump"): [node_line(node) for node in range(6)]})
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(datasets, "mine_graphs", stop)
         datasets.summarize_datasets(rewritten, tmp_path)
     assert "rules" not in folders.open("a") and "paths" not in folders.open("a")
 
     report = datasets.summarize_datasets(rewritten, tmp_path)
-    assert sorted(tuples(report)) == [("a", "v1.dump", 6, 0, 10, False, 0, 0, 0), ("b", "v1.dump", 4, 4, 0, True, 28, 4, 36)]
+    assert sorted(tuples(report)) == [
+        ("a", "v1.dump", 6, 0, 10, False, 0, 0, 0), ("b", "v1.dump", 4, 4, 0, True, 28, 4, 36)
+    ]
     assert folders.open("b").number == untouched.number

@@ -32,7 +32,9 @@ EVENTS = [
 
 
 def test_a_request_sees_the_events_up_to_and_including_its_moment(spark, cinema):
-    requests = frame(spark, [(minutes, 7, at(minutes), None, None) for minutes in (-1, 0, 5, 60, 90)], "summary_requests")
+    requests = frame(
+        spark, [(minutes, 7, at(minutes), None, None) for minutes in (-1, 0, 5, 60, 90)], "summary_requests"
+    )
     asked = seed_requests(cinema, frame(spark, EVENTS * 2, "interest_events"), distinct_requests(requests))
     seeds = sorted(tuples(asked.seeds.frame.select("request_id", "node_id")))
     assert seeds == [(0, 1), (0, 4), (5, 2), (60, 2), (90, 2), (90, 6)]
@@ -41,7 +43,8 @@ def test_a_request_sees_the_events_up_to_and_including_its_moment(spark, cinema)
 def test_registering_deletes_what_a_late_clear_drops_and_is_repeatable(spark, cinema, tmp_path):
     def register(events):
         store = register_interests(cinema, frame(spark, events, "interest_events"), Store.open(spark, tmp_path))
-        return sorted(row[2] for row in tuples(stored_interests(store))), tuples(store.read(REJECTS).select("typed_name"))
+        names = sorted(row[2] for row in tuples(stored_interests(store)))
+        return names, tuples(store.read(REJECTS).select("typed_name"))
 
     assert register(EVENTS[:2] + EVENTS[3:]) == (["ADA", "Cy", "Dawn: Part 1", "O'Bo"], [("Dusk ",)])
     assert register(EVENTS[2:3]) == register(EVENTS) == (["Dawn: Part 1", "O'Bo"], [("Dusk ",)])
@@ -49,7 +52,9 @@ def test_registering_deletes_what_a_late_clear_drops_and_is_repeatable(spark, ci
 
 def test_spelling_hints_miss_nothing_at_any_length(spark):
     random, letters = Random(11), "abé🎬 \n"
-    names = ["".join(random.choices(letters, k=size)) for size in (0, 1, 1, 2, 2, 2, 3, 3, 3, 3, 7, 63, 64, 65, 129, 700)]
+    names = [
+        "".join(random.choices(letters, k=size)) for size in (0, 1, 1, 2, 2, 2, 3, 3, 3, 3, 7, 63, 64, 65, 129, 700)
+    ]
     typed = []
     for name in names * 12:
         for _ in range(random.choice([1, 1, 2])):
@@ -59,6 +64,8 @@ def test_spelling_hints_miss_nothing_at_any_length(spark):
     stored = frame(spark, [("Tag", name, name.upper()) for name in names], "label string, name_key string, name string")
     events = frame(spark, [(n, 1, START, "add", "Tag", text) for n, text in enumerate(typed)], "interest_events")
 
-    close = {n: [name.upper() for name in names if brute_force.one_edit_apart(name, text)] for n, text in enumerate(typed)}
+    close = {
+        n: [name.upper() for name in names if brute_force.one_edit_apart(name, text)] for n, text in enumerate(typed)
+    }
     expected = Counter((n, min(found), len(found)) for n, found in close.items() if found and typed[n] not in names)
     assert bag(spelling_hints(events, stage(name_index(stored)))) == expected

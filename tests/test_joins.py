@@ -1,10 +1,12 @@
 """Joins give the plain result, broadcast only what was measured, and spread hot keys."""
 
+import re
 from collections import Counter
 from dataclasses import replace
 
 import pytest
 
+from graphdigest.queries import find_queries
 from graphdigest.runtime.joins import SLICE_ROWS_SETTING, fan_out, hot_keys, lookup, matching
 from graphdigest.runtime.staging import broadcast_limit, stage
 from tests.support import bag, frame
@@ -65,3 +67,21 @@ def test_a_hot_lookup_key_is_split_even_between_aggregations_on_that_key(spark,
     joined = lookup(rows, rows.groupBy("key").count(), "key").groupBy("key").sum("id", "count")
     joined.collect()
     assert "skew=true" in plan_of(joined, capsys)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_without_adaptive_execution_a_hot_lookup_key_is_salted(spark, how):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set(SLICE_ROWS_SETTING, "10")
+    rows = session.range(900).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN -1 END AS key", "id")
+    table = session.range(5).toDF("key")
+    found = lookup(rows, table, "key", how)
+    assert bag(found) == bag(rows.join(table, "key", how))
+    assert max(bag(found.selectExpr("spark_partition_id()")).values()) < 300
+
+
+def test_no_query_ends_in_a_cross_join_or_a_python_function(on_odd):
+    on_odd.start(*find_queries())
+    unwanted = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow")
+    assert [name for name in find_queries() if unwanted.search(on_odd.plan(name))] == []

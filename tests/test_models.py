@@ -58,7 +58,8 @@ def test_a_user_who_holds_nearly_everything_gets_what_is_left(spark):
 def test_recommendations_come_from_what_other_users_show(on_odd):
     spelling = {event: name for event, _, _, name, _ in on_odd.stated("interest_lookup")}
     held = defaultdict(dict)
-    for event, user, moment, label, _, _, cleared_at in sorted(on_odd.stated("interest_spans"), key=lambda s: (s[2], s[0])):
+    spans = sorted(on_odd.stated("interest_spans"), key=lambda span: (span[2], span[0]))
+    for event, user, moment, label, _, _, cleared_at in spans:
         if cleared_at is None:
             held[user][label, spelling[event]] = moment, event
     for user, own in held.items():

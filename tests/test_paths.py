@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from graphdigest import Mode
 from graphdigest.operators import sizes
-from graphdigest.operators.paths import connecting_paths, personalized_paths
+from graphdigest.operators.paths import association_paths, connecting_paths, loose_paths, strict_paths
 from graphdigest.operators.requests import SeededRequests
 from graphdigest.operators.samples import first_request_paths
 from graphdigest.operators.views import request_hops
@@ -20,10 +20,11 @@ from tests import brute_force, worlds
 from tests.support import bag, frame, tuples
 
 NODE_IDS = st.integers(0, 6)
+LINKS_AND_ANCHORS = st.tuples(st.lists(st.tuples(NODE_IDS, NODE_IDS), max_size=15), st.sets(NODE_IDS))
 RULE_NODES = {0, 3, 4, 99}
 
 
-@given(st.lists(st.tuples(st.lists(st.tuples(NODE_IDS, NODE_IDS), max_size=15), st.sets(NODE_IDS)), min_size=20, max_size=20))
+@given(st.lists(LINKS_AND_ANCHORS, min_size=20, max_size=20))
 def test_connecting_paths_of_random_multigraphs(strained, cases):
     edges = [(number, *edge) for number, (pairs, _) in enumerate(cases) for edge in worlds.edge_rows(pairs)]
     anchors = [(number, node) for number, (_, nodes) in enumerate(cases) for node in nodes]
@@ -78,9 +79,10 @@ def staged_tangle(spark, tangle):
     asked = [(number, number, mode.value) for number, (mode, _, _) in requests.items()]
     seeds = [(*request, seed) for request in asked for seed in requests[request[0]][1]]
     columns = "request_id long, user_id long, used_mode string"
+    staged_seeds = stage(frame(spark, seeds, f"{columns}, node_id long"))
     return (
         frame(spark, edges, "graph_edges"),
-        SeededRequests(stage(frame(spark, asked, columns)), stage(frame(spark, seeds, f"{columns}, node_id long"))),
+        SeededRequests(stage(frame(spark, asked, columns)), list(Mode), staged_seeds),
         stage(frame(spark, [(node,) for node in RULE_NODES], "node_id long")),
     )
 
@@ -89,16 +91,24 @@ def expected_paths(tangle):
     return {number: by_mode[mode] for number, (mode, _, by_mode) in tangle[1].items()}
 
 
-def test_personalized_paths(tangle, staged_tangle):
-    paths = personalized_paths(*staged_tangle).select("request_id", "node_ids", "edge_ids")
-    assert bag(paths) == Counter((number, *path) for number, own in expected_paths(tangle).items() for path in own)
+@pytest.mark.parametrize("mode", Mode)
+def test_paths_of_requests(tangle, staged_tangle, mode):
+    edges, asked, rule_nodes = staged_tangle
+    if mode is Mode.ASSOCIATION:
+        paths = association_paths(edges, asked, rule_nodes)
+    else:
+        paths = (strict_paths if mode is Mode.STRICT else loose_paths)(edges, asked.seeds)
+    expected = Counter((number, *path) for number, (_, _, by_mode) in tangle[1].items() for path in by_mode[mode])
+    assert bag(paths.select("request_id", "node_ids", "edge_ids")) == expected
 
 
 @pytest.mark.parametrize("count", [3, 20])
 def test_samples_are_the_first_paths(tangle, staged_tangle, count):
     sample = first_request_paths(*staged_tangle, count).select("request_id", "rank", "node_ids", "edge_ids")
     assert bag(sample) == Counter(
-        (number, rank, *path) for number, own in expected_paths(tangle).items() for rank, path in enumerate(own[:count], 1)
+        (number, rank, *path)
+        for number, own in expected_paths(tangle).items()
+        for rank, path in enumerate(own[:count], 1)
     )
 
 

@@ -25,11 +25,15 @@ def nodes(odd_world):
     """The expected properties by label and source key."""
     rows = [("Region", key, {"name": name}) for key, name in odd_world["region"]]
     rows += [("Nation", key, {"name": name}) for key, name, _ in odd_world["nation"]]
-    rows += [("Customer", key, {"name": name, "mktsegment": segment}) for key, name, _, segment in odd_world["customer"]]
+    rows += [
+        ("Customer", key, {"name": name, "mktsegment": segment}) for key, name, _, segment in odd_world["customer"]
+    ]
     rows += [("Segment", segment, {"code": segment}) for *_, segment in odd_world["customer"] if segment is not None]
     rows += [("Supplier", key, {"name": name}) for key, name, _ in odd_world["supplier"]]
     rows += [("Part", key, {"name": name, "brand": brand}) for key, name, brand in odd_world["part"]]
-    rows += [("Order", key, {"status": status, "priority": priority}) for key, _, status, priority in odd_world["orders"]]
+    rows += [
+        ("Order", key, {"status": status, "priority": priority}) for key, _, status, priority in odd_world["orders"]
+    ]
     return {(label, str(key)): {k: v for k, v in props.items() if v is not None} for label, key, props in rows}
 
 
@@ -51,12 +55,15 @@ def edges(odd_world, nodes):
 
 def test_every_row_becomes_a_node_with_an_id_of_its_own(on_odd, nodes):
     rows = on_odd["nodes_from_tables"]
-    assert {(label, key): props for label, key, _, props in rows} == {k: tuple(sorted(v.items())) for k, v in nodes.items()}
+    assert {(label, key): props for label, key, _, props in rows} == {
+        k: tuple(sorted(v.items())) for k, v in nodes.items()
+    }
     assert len({row[2] for row in rows} - {None}) == len(rows) == len(nodes)
 
 
 def test_every_sound_foreign_key_becomes_an_edge_between_those_ids(on_odd, edges):
-    rows, named = on_odd["edges_from_keys"], {node_id: (label, key) for label, key, node_id, _ in on_odd["nodes_from_tables"]}
+    rows = on_odd["edges_from_keys"]
+    named = {node_id: (label, key) for label, key, node_id, _ in on_odd["nodes_from_tables"]}
     assert Counter(row[:4] for row in rows) == Counter(edges)
     assert len({row[4] for row in rows} - {None}) == len(rows)
     assert all([named[row[5]], named[row[6]]] == list(zip(ENDS[row[0]], row[1:3])) for row in rows)
@@ -82,6 +89,8 @@ def test_serials_are_unique_among_copies_and_ignore_row_order(spark, monkeypatch
     monkeypatch.setattr(relational, "BUCKETS", 4)
     monkeypatch.setattr(relational, "RUN_LENGTH", 7)
     rows = [(1, "copy")] * 50 + [(None, None)] * 2 + [(n, "single") for n in range(30)]
-    found, reordered = (bag(relational.numbered(frame(spark, order, "a int, b string"))) for order in (rows, rows[::-1]))
+    found, reordered = (
+        bag(relational.numbered(frame(spark, order, "a int, b string"))) for order in (rows, rows[::-1])
+    )
     assert found == reordered
     assert Counter(row[:2] for row in found) == Counter(rows) and len({row[2] for row in found}) == len(rows)

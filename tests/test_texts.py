@@ -29,7 +29,11 @@ def check_prompt(on_odd, row, paths):
 
 
 def wanting_text(on_odd):
-    return {request: user for request, user, _, mode, wanted in on_odd.stated("distinct_requests") if wanted and mode in KNOWN_MODES}
+    return {
+        request: user
+        for request, user, _, mode, wanted in on_odd.stated("distinct_requests")
+        if wanted and mode in KNOWN_MODES
+    }
 
 
 def test_the_general_prompt(on_odd):
@@ -49,7 +53,13 @@ def test_rule_sentences_use_names_and_two_decimals(on_odd):
     names = {node: name for node, name in on_odd.stated("node_display_names") if name is not None}
     rows = on_odd["rule_sentences"]
     assert Counter(row[:5] for row in rows) == Counter(
-        (rank, tuple(names.get(node, "Unknown") for node in antecedent), names.get(consequent, "Unknown"), confidence, lift)
+        (
+            rank,
+            tuple(names.get(node, "Unknown") for node in antecedent),
+            names.get(consequent, "Unknown"),
+            confidence,
+            lift,
+        )
         for rank, antecedent, consequent, confidence, lift, _ in on_odd.stated("top_rules")
     )
     for _, antecedent_names, consequent_name, confidence, lift, sentence in rows:

@@ -8,7 +8,9 @@ from random import Random
 
 START = datetime(2026, 3, 1, 23, 30, tzinfo=UTC)
 
-CINEMA_CATALOG = [(0, "Person", "name"), (1, "Director", "code"), (2, "Film", "title"), (3, "City", "code"), (4, "Tag", "weight")]
+CINEMA_CATALOG = [
+    (0, "Person", "name"), (1, "Director", "code"), (2, "Film", "title"), (3, "City", "code"), (4, "Tag", "weight")
+]
 CINEMA_NODES = [
     (1, ["Person"], {"name": "Ada"}),
     (2, ["Person"], {"name": "O'Bo", "hair": "unknown"}),
@@ -77,14 +79,19 @@ def _odd_graph(random: Random, people: int):
         links += [(lands[city % 2], person, "HAS")] * (random.random() < 0.8)
         links += [(person, random.choice([person, 100, 100, 101, 999, *ids[:20]]), "KNOWS")] * random.choice([0, 1, 2])
     nodes += [(node, ["Person"], {"name": f"Hermit {node}"}) for node in range(500, 512)]
-    links += [(node, node + 1, "KNOWS") for node in (500, 501, 502, 503, 506, 507)] + [(500, 102, "KNOWS"), (510, 510, "KNOWS")]
-    edges = [(number - 3, *link, random.choice([{}, {"since": "1999", "by": None}])) for number, link in enumerate(links)]
+    links += [(node, node + 1, "KNOWS") for node in (500, 501, 502, 503, 506, 507)]
+    links += [(500, 102, "KNOWS"), (510, 510, "KNOWS")]
+    edges = [
+        (number - 3, *link, random.choice([{}, {"since": "1999", "by": None}])) for number, link in enumerate(links)
+    ]
     return nodes, edges
 
 
 def _odd_events(random: Random, nodes):
     """Events with shared times and copies. User 0 sends a third of them."""
-    known = [(label, props[key]) for _, labels, props in nodes for label in labels for key in props if props[key] is not None]
+    known = [
+        (label, props[key]) for _, labels, props in nodes for label in labels for key in props if props[key] is not None
+    ]
     popular = [("City", "town 10"), ("Land", "TIER 3"), ("Person", "Person 100"), ("Person", "Hermit 511")]
     events = []
     for event_id in random.sample(range(-50, 500), 260):
@@ -129,7 +136,9 @@ def dump_rows(files):
 def _odd_dump(random: Random, people: int) -> list[str | None]:
     nodes, edges = _odd_graph(Random(1), people)
     lines = [node_line(*node) for node in nodes] + [edge_line(*edge) for edge in edges]
-    lines += [None, "", '{"kind":"node","id":4', '{"kind":"index"}', '{"kind":"edge","id":1}', '{"kind":"node","id":77}']
+    lines += [
+        None, "", '{"kind":"node","id":4', '{"kind":"index"}', '{"kind":"edge","id":1}', '{"kind":"node","id":77}'
+    ]
     lines += [node_line(100, ["Twin"]), edge_line(0, 100, 424242), edge_line(1, 100, 101), *random.sample(lines, 5)]
     random.shuffle(lines)
     return lines
@@ -141,12 +150,19 @@ def _odd_trade(random: Random):
         "region": [(0, "NORTH"), (1, None)],
         "nation": [(0, "A", 0), (1, "B", 0), (2, "C", 1), (3, None, 1), (4, "E", 7)],
         "customer": [
-            (key, random.choice([f"Customer {key}", None]), random.choice(nations), random.choice(["CARS", "cars ", "", None]))
+            (
+                key,
+                random.choice([f"Customer {key}", None]),
+                random.choice(nations),
+                random.choice(["CARS", "cars ", "", None]),
+            )
             for key in range(-5, 40)
         ],
         "supplier": [(key, f"Supplier {key}", random.choice(nations)) for key in (0, 1, 2, 2**63 - 1, -(2**63))],
         "part": [(key, "bolt", random.choice(["Acme", None])) for key in range(6)],
-        "orders": [(key, random.choice([None, 1000, *range(8)]), "O", random.choice(["HIGH", None])) for key in range(15)],
+        "orders": [
+            (key, random.choice([None, 1000, *range(8)]), "O", random.choice(["HIGH", None])) for key in range(15)
+        ],
         "lineitem": [
             (random.choice([3, 3, 3, 77, *range(6)]), random.choice([None, 50, 0, 1, 2]), random.choice([1, 2, None]))
             for _ in range(80)
