@@ -1,9 +1,9 @@
 """Connected components by repeated contraction.
 
-In each pass every node joins the first node of its neighbourhood, in a shuffled order of all nodes, and
-the links between the resulting groups are the next, smaller graph. Chains shrink by a factor per pass,
-so the number of passes grows with the logarithm of their length. See Łącki, Mirrokni and Włodarczyk,
-"Connected Components at Scale via Local Contractions" (2018).
+In each pass every node points at the first node of its neighbourhood, in a shuffled order of all nodes.
+Nodes whose pointers lead to the same leader merge, and the links between leaders are the next, smaller
+graph. Chains shrink by a factor per pass, so the number of passes grows with the logarithm of their
+length. See Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local Contractions" (2018).
 """
 
 from __future__ import annotations
@@ -14,38 +14,45 @@ from pyspark.sql import functions as F
 from graphdigest.runtime.joins import lookup, union_all
 from graphdigest.runtime.staging import Staged, scratch_folder, stage
 
+# How many pointers a node follows to its leader.
+POINTER_STEPS = 4
 
-def _distinct_links(links: DataFrame, one: str, other: str) -> DataFrame:
-    proper = links.where(f"{one} != {other}")
-    return proper.selectExpr(f"least({one}, {other}) AS low", f"greatest({one}, {other}) AS high").distinct()
 
-
-def _leaders(links: Staged, number: int) -> Staged:
+def _leaders(links: DataFrame, number: int) -> DataFrame:
     """Return every linked ``node_id`` with the ``leader`` that it joins in pass ``number``.
 
     An order is kept for two passes, which is what a star needs to collapse. The first is that of the
     ids, since hubs tend to be among the oldest nodes.
     """
-    place = f"xxhash64({{}}, {number // 2})".format if number > 1 else str
-    votes = links.frame.selectExpr(
-        "explode(array(low, high)) AS node_id", f"IF({place('low')} < {place('high')}, low, high) AS leader"
-    )
+
+    def place(node: str) -> str:
+        return f"xxhash64({node}, {number // 2})" if number > 1 else node
+
+    earlier = f"IF({place('src_id')} < {place('dst_id')}, src_id, dst_id) AS leader"
+    # The joins below would add this filter to one side only, and the two could not share their shuffle.
+    votes = links.selectExpr("explode(array(src_id, dst_id)) AS node_id", earlier).where("node_id IS NOT NULL")
     leaders = votes.groupBy("node_id").agg(F.expr(f"min_by(leader, {place('leader')}) AS leader"))
-    # A link brings at most two nodes, which bounds the result without staging it.
-    return Staged(leaders, 2 * links.rows, 2 * links.size)
+    pointers = leaders.toDF("leader", "next")
+    for _ in range(POINTER_STEPS - 1):
+        leaders = lookup(leaders, pointers, "leader", "left").selectExpr("node_id", "next AS leader")
+    return leaders
+
+
+def _contract(links: DataFrame, leaders: Staged) -> DataFrame:
+    """Return the distinct links between different leaders."""
+    for end in ("src", "dst"):
+        links = lookup(links, leaders.select(f"node_id AS {end}_id", f"leader AS {end}"), f"{end}_id", "left")
+    return links.where("src != dst").selectExpr("least(src, dst) AS src_id", "greatest(src, dst) AS dst_id").distinct()
 
 
 def _last_leaders(passes: list[Staged]) -> DataFrame:
     """Follow the nodes of the first of ``passes`` through all of them, halving the list to keep plans shallow."""
     if len(passes) == 1:
-        return passes[0].frame.selectExpr("node_id", "leader", "1 AS passes")
+        return passes[0].frame
     half = len(passes) // 2
-    later = _last_leaders(passes[half:]).selectExpr(
-        "node_id AS leader", f"{half} AS passes", "leader AS last_leader", "passes AS more_passes"
-    )
-    return lookup(_last_leaders(passes[:half]), later, ["leader", "passes"], "left").selectExpr(
-        "node_id", "coalesce(last_leader, leader) AS leader", "passes + coalesce(more_passes, 0) AS passes"
-    )
+    later = _last_leaders(passes[half:]).toDF("leader", "last")
+    followed = lookup(_last_leaders(passes[:half]), later, "leader", "left")
+    return followed.selectExpr("node_id", "coalesce(last, leader) AS leader")
 
 
 def with_component_ids(nodes: DataFrame, links: DataFrame) -> Staged:
@@ -54,15 +61,13 @@ def with_component_ids(nodes: DataFrame, links: DataFrame) -> Staged:
     Both ``src_id`` and ``dst_id`` of every link must be among ``nodes``.
     """
     with scratch_folder(nodes.sparkSession) as scratch:
-        remaining = stage(_distinct_links(links, "src_id", "dst_id"), scratch)
         passes = []
-        while remaining.rows or not passes:
-            leaders = _leaders(remaining, len(passes))
-            passes.append(leaders)
-            led = remaining.frame
-            for end in ("low", "high"):
-                led = lookup(led, leaders.select(f"node_id AS {end}", f"leader AS {end}_leader"), end)
-            remaining = stage(_distinct_links(led, "low_leader", "high_leader"), scratch)
+        while True:
+            passes.append(stage(_leaders(links, len(passes)), scratch))
+            remaining = stage(_contract(links, passes[-1]), scratch)
+            if not remaining.rows:
+                break
+            links = remaining.frame
         led = nodes.join(_last_leaders(passes).drop("passes"), "node_id", "left")
         members = stage(led.withColumn("leader", F.expr("coalesce(leader, node_id)")), scratch).frame
         components = members.groupBy("leader").agg(

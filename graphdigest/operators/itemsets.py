@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from graphdigest.operators.adjacency import GRAPH, graph_key, per_graph
 from graphdigest.operators.baskets import sample_baskets
-from graphdigest.runtime.joins import matching, shuffle_partitions, union_all
+from graphdigest.runtime.joins import busy_tasks, matching, union_all
 from graphdigest.runtime.staging import Staged, stage
 from graphdigest.settings import DegreeBand
 
@@ -57,7 +57,9 @@ def frequent_itemsets(baskets: DataFrame, min_counts: Sequence[int], band: Degre
     if band.highest >= MAX_ENUMERATED_ITEMS and min_counts:
         return _grow_per_graph(short, min_counts)
     merged = short.groupBy(*graph, "items").agg(F.expr("count(*) AS copies"))
-    counted = with_subsets(merged).groupBy(*graph, "subset").agg(F.expr("sum(copies) AS freq"))
+    # The merged baskets are few bytes but much work, so they must not be left in a single partition.
+    spread = merged.repartition(busy_tasks(baskets.sparkSession), "items", "copies")
+    counted = with_subsets(spread).groupBy(*graph, "subset").agg(F.expr("sum(copies) AS freq"))
     return counted.where(f"freq >= {min_count}").selectExpr(*graph, "subset AS items", "freq")
 
 
@@ -67,7 +69,7 @@ def grow_itemsets(baskets: Staged, min_count: int) -> DataFrame:
         return baskets.frame.selectExpr("items", "0L AS freq").limit(0)
     # Half a basket below the bound, so that MLlib's own ceiling lands on exactly that count.
     support = (max(min_count, 1) - 0.5) / baskets.rows
-    miner = FPGrowth(minSupport=support, numPartitions=shuffle_partitions(baskets.frame.sparkSession))
+    miner = FPGrowth(minSupport=support, numPartitions=busy_tasks(baskets.frame.sparkSession))
     return miner.fit(baskets.frame).freqItemsets.selectExpr("sort_array(items) AS items", "freq")
 
 

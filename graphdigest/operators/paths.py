@@ -13,7 +13,15 @@ from pyspark.sql import Column, DataFrame
 
 from graphdigest.operators.adjacency import graph_key, hops_from
 from graphdigest.operators.requests import SeededRequests
-from graphdigest.runtime.joins import broadcast_if_small, fan_out, hot_keys, lookup, matching, salted_join, union_all
+from graphdigest.runtime.joins import (
+    broadcast_if_small,
+    fan_out,
+    lookup,
+    matching,
+    measure_join,
+    salted_join,
+    union_all,
+)
 from graphdigest.runtime.staging import Staged, stage
 from graphdigest.runtime.threads import together
 
@@ -100,15 +108,15 @@ def connecting_paths(edges: DataFrame, anchors: Staged, captions: Staged | None
     graph = graph_key(edges)
     middle = [*graph, "neighbor_id"]
     bare = hops_from(edges, anchors)
-    hot, anchor_captions = together(
-        edges.sparkSession, lambda: hot_keys(bare, bare, middle), lambda: _captions_of(anchors, captions)
+    layout, anchor_captions = together(
+        edges.sparkSession, lambda: measure_join(bare, bare, middle), lambda: _captions_of(anchors, captions)
     )
     spokes = captioned(bare, anchor_captions, "node")
     first = flag_arrivals(spokes, anchors, "ends_at_anchor", *graph)
     if captions is not None:
         # Joined on the bare key, so that the pairing below can reuse this shuffle.
         first = first.join(broadcast_if_small(_renamed(captions, "neighbor")), middle, "left")
-    pairs = salted_join(first, as_second_hops(spokes, *graph, backwards=True), middle, hot)
+    pairs = salted_join(first, as_second_hops(spokes, *graph, backwards=True), middle, layout)
     return paired_paths(pairs.where("edge_id != next_edge_id OR ends_at_anchor"), *graph)
 
 

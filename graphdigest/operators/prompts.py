@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from graphdigest.functions.wording import in_order, path_line
-from graphdigest.runtime.joins import shuffle_partitions, union_all
+from graphdigest.runtime.joins import busy_tasks, union_all
 
 # The antecedent, the consequent, confidence, lift and support.
 RULE_LINE = "['%s'] --> ['%d'], %.6f, %.6f, %.6f"
@@ -89,4 +89,4 @@ def write_texts(prompts: DataFrame, writer: Callable[[Sequence[str]], Sequence[s
         for batch in batches:
             yield batch.drop(columns="prompt").assign(summary_text=list(writer(batch["prompt"].tolist())))
 
-    return prompts.repartition(shuffle_partitions(prompts.sparkSession)).mapInPandas(answer, schema)
+    return prompts.repartition(busy_tasks(prompts.sparkSession)).mapInPandas(answer, schema)

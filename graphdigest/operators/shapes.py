@@ -11,7 +11,7 @@ from graphdigest.operators.nodes import node_kinds
 from graphdigest.operators.paths import flag_arrivals
 from graphdigest.operators.rules import RULE_NODES
 from graphdigest.operators.views import connecting_spokes
-from graphdigest.runtime.joins import fan_out, hot_keys, lookup, matching, salted_join, union_all
+from graphdigest.runtime.joins import fan_out, lookup, matching, measure_join, salted_join, union_all
 from graphdigest.runtime.staging import Staged, stage
 from graphdigest.runtime.threads import together
 
@@ -25,12 +25,13 @@ def route_counts(edges: DataFrame, anchors: Staged, middle_kinds: DataFrame | No
     middle and second type for a single edge. ``middle_kinds`` adds the ``node_kind`` of the second node.
     """
     spokes = hops_from(edges, anchors)
-    hot = hot_keys(spokes, spokes, "neighbor_id")
+    layout = measure_join(spokes, spokes, "neighbor_id")
     bundles = spokes.groupBy("node_id", "neighbor_id", "edge_type").agg(F.expr("count(*) AS edges"))
     first, carried = flag_arrivals(bundles, anchors, "ends_at_anchor"), []
     if middle_kinds is not None:
         first, carried = first.join(middle_kinds.toDF("neighbor_id", "node_kind"), "neighbor_id", "left"), ["node_kind"]
-    pairs = salted_join(first, bundles.toDF("next_id", "neighbor_id", "next_type", "next_edges"), "neighbor_id", hot)
+    second = bundles.toDF("next_id", "neighbor_id", "next_type", "next_edges")
+    pairs = salted_join(first, second, "neighbor_id", layout)
     # A bundle paired with itself must not use an edge twice; that pair also stands for its one-edge paths.
     same_bundle = "node_id = next_id AND edge_type = next_type"
     routes = f"""stack(2,

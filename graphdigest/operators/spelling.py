@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphdigest.operators.interests import NAME_KEY, added_interests
-from graphdigest.runtime.joins import fan_out, lookup, matching, shuffle_partitions
+from graphdigest.runtime.joins import busy_tasks, fan_out, lookup, matching
 from graphdigest.runtime.staging import Staged, stage
 
 # A name is cut into this many pieces at most, so the work per name stays linear in its length.
@@ -31,7 +31,7 @@ def spelling_hints(events: DataFrame, index: Staged) -> DataFrame:
     adds = added_interests(events).where("label IS NOT NULL AND name_key IS NOT NULL")
     failed = lookup(adds, index, NAME_KEY, "anti")
     misses = stage(failed.selectExpr("event_id", "label", "name_key AS typed").distinct()).frame
-    texts = misses.drop("event_id").distinct().repartition(shuffle_partitions(events.sparkSession), "typed")
+    texts = misses.drop("event_id").distinct().repartition(busy_tasks(events.sparkSession), "typed")
     sizes = texts.selectExpr("*", "explode(sequence(greatest(length(typed) - 1, 0), length(typed) + 1)) AS size")
     typed = _with_signatures(sizes, "typed")
     stored = _with_signatures(index.frame.selectExpr("*", "length(name_key) AS size"), "name_key")

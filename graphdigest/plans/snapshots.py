@@ -13,10 +13,6 @@ from graphdigest.sources.dump_files import Dump, DumpSource, NoDumpError, number
 
 _ELEMENT_COLUMNS = ("dataset", "file_name", "kind", "element_id", "labels", "src_id", "dst_id", "edge_type", "props")
 
-# In the list that ``_last_two`` returns, old and new dumps alternate.
-_IS_OLD = f"{GRAPH} % 2 = 0"
-_IS_NEW = f"{GRAPH} % 2 = 1"
-
 
 def latest_elements(source: DumpSource, dataset: str | None = None) -> DataFrame:
     """Return the kept nodes and edges of each dataset's last dump. A dataset asked for by name must have one."""
@@ -26,20 +22,23 @@ def latest_elements(source: DumpSource, dataset: str | None = None) -> DataFrame
     return check_lines(source.lines_of(dumps)).records().where("reason IS NULL").selectExpr(*_ELEMENT_COLUMNS)
 
 
-def _last_two(source: DumpSource) -> list[Dump]:
-    return [dump for found in source.listing().values() if len(found) > 1 for dump in found[-2:]]
+def _last_two(source: DumpSource) -> tuple[list[Dump], str]:
+    """Return the last two dumps of each dataset that has several, and the SQL condition for the older ones."""
+    versioned = [found for found in source.listing().values() if len(found) > 1]
+    return [found[age] for age in (-2, -1) for found in versioned], f"{GRAPH} < {len(versioned)}"
 
 
 def latest_changes(source: DumpSource) -> DataFrame:
     """Return the nodes and edges that each dataset's last dump adds, removes or changes."""
-    kept = check_lines(source.lines_of(_last_two(source))).records().where("reason IS NULL")
-    return element_changes(kept.where(_IS_OLD), kept.where(_IS_NEW), "dataset")
+    dumps, is_old = _last_two(source)
+    kept = check_lines(source.lines_of(dumps)).records().where("reason IS NULL")
+    return element_changes(kept.where(is_old), kept.where(f"NOT {is_old}"), "dataset")
 
 
 def latest_rule_changes(source: DumpSource, settings: MiningSettings = MiningSettings()) -> DataFrame:
     """Mine each dataset's last two dumps, all in the same jobs, and compare their rules."""
-    dumps = _last_two(source)
+    dumps, is_old = _last_two(source)
     nodes, edges = check_lines(source.lines_of(dumps)).skeleton()
     mined = mine_graphs(nodes, edges, len(dumps), settings).rules
     rules = mined.join(F.broadcast(numbered_dumps(source.spark, dumps)), GRAPH)
-    return rule_changes(rules.where(_IS_OLD), rules.where(_IS_NEW), "dataset")
+    return rule_changes(rules.where(is_old), rules.where(f"NOT {is_old}"), "dataset")

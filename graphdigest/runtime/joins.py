@@ -11,8 +11,9 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from functools import partial, reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,21 +23,28 @@ from graphdigest.runtime.threads import together
 Side = DataFrame | Staged
 Key = str | Sequence[str]
 
+# How many rows one key may produce before it is split across tasks.
 SLICE_ROWS_SETTING = "spark.graphdigest.sliceRows"
 DEFAULT_SLICE_ROWS = 100_000
 
 # A key outside the heaviest ones has less than this fraction of the work, so it is joined unsplit.
 MAX_HOT_KEYS = 10_000
 
+# A measured join gets one task per this many output rows.
+ROWS_PER_TASK = 2_000_000
+MAX_TASKS = 100_000
 
-def slice_rows(spark: SparkSession) -> int:
-    """Return how many rows one key may produce before it is split across tasks."""
-    return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
 
+class JoinLayout(NamedTuple):
+    """How a join is spread: its number of tasks, and the grids of its hot keys if it has any."""
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """Return the number of tasks over which the session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks: int
+    hot: DataFrame | None
+
+
+def busy_tasks(spark: SparkSession) -> int:
+    """Return enough tasks to keep all cores busy, but no more than the session's shuffle partitions."""
+    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
 
 
 def _splits_skewed_partitions(spark: SparkSession) -> bool:
@@ -82,7 +90,7 @@ def lookup(rows: DataFrame, table: Side, on: Key, how: str = "inner") -> DataFra
     if _is_small(table):
         return rows.join(F.broadcast(table.frame), key, how)
     if not _splits_skewed_partitions(rows.sparkSession):
-        return salted_join(rows, _frame(table), key, hot_keys(rows, _frame(table), key), how)
+        return salted_join(rows, _frame(table), key, measure_join(rows, _frame(table), key), how)
     # Spark splits a skewed partition only if the join has a shuffle of its own on both sides and no
     # later step relies on its partitioning. An extra key column that nothing else uses ensures both.
     route = f"hash({', '.join(key)}) AS _route"
@@ -100,34 +108,37 @@ def matching(rows: DataFrame, wanted: Side, on: Key) -> DataFrame:
     return lookup(rows, keys if _is_small(keys) else stage(_frame(keys).distinct()), key, "semi")
 
 
-def hot_keys(left: DataFrame, right: DataFrame, on: Key) -> DataFrame | None:
-    """Find the keys whose join input or output is too large for one task; ``None`` if there are none.
+def measure_join(left: DataFrame, right: DataFrame, on: Key) -> JoinLayout:
+    """Count both sides per key, to size a join by its output and to find the keys too heavy for one task.
 
-    Each key gets a grid of ``_left_slices`` by ``_right_slices`` cells, shaped like its two sides
+    Each of those gets a grid of ``_left_slices`` by ``_right_slices`` cells, shaped like its two sides
     so that as few rows as possible are copied.
     """
-    spark, key = left.sparkSession, _columns(on)
+    spark, key, meter = left.sparkSession, _columns(on), Observation()
     if left is right:
         marks = left.selectExpr(*key, "1 AS in_left", "1 AS in_right")
     else:
         marks = union_all(left.selectExpr(*key, "1 AS in_left"), right.selectExpr(*key, "1 AS in_right"))
-    limit, most_cells = slice_rows(spark), 4 * shuffle_partitions(spark)
+    slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     heaviest = (
         marks.groupBy(*key)
         .agg(F.expr("greatest(count(in_left), 1D) AS lefts"), F.expr("greatest(count(in_right), 1D) AS rights"))
-        .where(f"lefts * rights > {limit}")
+        .observe(meter, F.expr("coalesce(sum(lefts * rights), 0) AS rows"))
+        .where(f"lefts * rights > {slice_rows}")
         .orderBy(F.expr("-lefts * rights"))
         .take(MAX_HOT_KEYS)
     )
-    if not heaviest:
-        return None
+    total = meter.get["rows"]
+    tasks = max(busy_tasks(spark), min(math.ceil(total / ROWS_PER_TASK), MAX_TASKS))
     grids = []
     for *values, lefts, rights in heaviest:
-        cells = min(math.ceil(lefts * rights / limit), most_cells)
+        # Several cells per task even out the chance of where each is hashed to.
+        cells = math.ceil(lefts * rights / max(slice_rows, total / (8 * tasks)))
         left_slices = min(cells, math.ceil(math.sqrt(cells * lefts / rights)))
-        grids.append((*values, left_slices, math.ceil(cells / left_slices)))
+        if cells > 1:
+            grids.append((*values, left_slices, math.ceil(cells / left_slices)))
     schema = T.StructType([marks.schema[name] for name in key]).add("_left_slices", "long").add("_right_slices", "long")
-    return local_table(spark, grids, schema)
+    return JoinLayout(tasks, local_table(spark, grids, schema) if grids else None)
 
 
 def _place_in_grid(frame: DataFrame, hot: DataFrame, key: list[str], own: str, other: str) -> DataFrame:
@@ -146,19 +157,18 @@ def _place_in_grid(frame: DataFrame, hot: DataFrame, key: list[str], own: str, o
     )
 
 
-def salted_join(left: DataFrame, right: DataFrame, on: Key, hot: DataFrame | None, how: str = "inner") -> DataFrame:
-    """Join with each key of ``hot`` (see ``hot_keys``) spread over the cells of its grid.
+def salted_join(left: DataFrame, right: DataFrame, on: Key, layout: JoinLayout, how: str = "inner") -> DataFrame:
+    """Join with each hot key of ``layout`` spread over the cells of its grid.
 
     Unless the join is an inner one, ``right`` must have one row per key, so that no left row is copied.
     The number of tasks is pinned, since merging small input partitions would undo the spread.
     """
     key, cell = _columns(on), []
-    if hot is not None:
-        left = _place_in_grid(left, hot, key, "_left", "_right")
-        right = _place_in_grid(right, hot, key, "_right", "_left")
+    if layout.hot is not None:
+        left = _place_in_grid(left, layout.hot, key, "_left", "_right")
+        right = _place_in_grid(right, layout.hot, key, "_right", "_left")
         cell = ["_left_slice", "_right_slice"]
-    tasks = shuffle_partitions(left.sparkSession)
-    left, right = left.repartition(tasks, *key, *cell), right.repartition(tasks, *key, *cell)
+    left, right = (side.repartition(layout.tasks, *key, *cell) for side in (left, right))
     return left.join(right.hint("merge"), key + cell, how).drop(*cell)
 
 
@@ -176,7 +186,7 @@ def fan_out(left: Side, right: Side, on: Key, scatter: bool = True) -> DataFrame
         if _is_small(small):
             rows = _frame(other)
             if scatter:
-                rows = rows.repartition(shuffle_partitions(rows.sparkSession), F.expr(_row_hash(rows)))
+                rows = rows.repartition(busy_tasks(rows.sparkSession), F.expr(_row_hash(rows)))
             return rows.join(F.broadcast(small.frame), key)
     left, right = _frame(left), _frame(right)
-    return salted_join(left, right, key, hot_keys(left, right, key))
+    return salted_join(left, right, key, measure_join(left, right, key))

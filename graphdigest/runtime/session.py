@@ -13,6 +13,10 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     # Lets Spark drop a staged result once no DataFrame uses it, which long streams depend on.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Writing a few datasets at once then needs no sort of their rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # Most shuffled rows are bare ids, so even a small partition is much work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Iterative jobs and micro-batches repeat more stage shapes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column makes building a plan several times slower.

@@ -7,7 +7,7 @@ from dataclasses import replace
 import pytest
 
 from graphdigest.queries import find_queries
-from graphdigest.runtime.joins import SLICE_ROWS_SETTING, fan_out, hot_keys, lookup, matching
+from graphdigest.runtime.joins import ROWS_PER_TASK, SLICE_ROWS_SETTING, fan_out, lookup, matching, measure_join
 from graphdigest.runtime.staging import broadcast_limit, stage
 from tests.support import bag, frame
 
@@ -45,7 +45,12 @@ def test_the_output_of_one_key_is_spread_over_the_tasks(spark):
 
 def test_even_keys_are_not_salted(spark):
     side = spark.range(100)
-    assert hot_keys(side, side, "id") is None
+    assert measure_join(side, side, "id").hot is None
+
+
+def test_the_number_of_tasks_follows_the_output_not_the_input(spark):
+    side = spark.range(100_000).selectExpr("id % 10 AS key")
+    assert measure_join(side, side, "key").tasks == 10 * 10_000**2 // ROWS_PER_TASK
 
 
 def test_only_a_side_measured_as_small_is_broadcast(spark, capsys):
