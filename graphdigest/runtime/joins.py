@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,6 +34,9 @@ MAX_HOT_KEYS = 10_000
 ROWS_PER_TASK = 2_000_000
 MAX_TASKS = 100_000
 
+# Cells are hashed to tasks, so they are kept this much smaller than a task to even out the luck.
+CELLS_PER_TASK = 8
+
 
 class JoinLayout(NamedTuple):
     """How a join is spread: its number of tasks, and the grids of its hot keys if it has any."""
@@ -108,36 +111,46 @@ def matching(rows: DataFrame, wanted: Side, on: Key) -> DataFrame:
     return lookup(rows, keys if _is_small(keys) else stage(_frame(keys).distinct()), key, "semi")
 
 
-def measure_join(left: DataFrame, right: DataFrame, on: Key) -> JoinLayout:
-    """Count both sides per key, to size a join by its output and to find the keys too heavy for one task.
-
-    Each of those gets a grid of ``_left_slices`` by ``_right_slices`` cells, shaped like its two sides
-    so that as few rows as possible are copied.
-    """
-    spark, key, meter = left.sparkSession, _columns(on), Observation()
+def _rows_per_key(left: DataFrame, right: DataFrame, key: list[str]) -> DataFrame:
+    """Count each key's ``lefts`` and ``rights``, as at least 1 so that their product also covers unmatched rows."""
     if left is right:
         marks = left.selectExpr(*key, "1 AS in_left", "1 AS in_right")
     else:
         marks = union_all(left.selectExpr(*key, "1 AS in_left"), right.selectExpr(*key, "1 AS in_right"))
+    return marks.groupBy(*key).agg(
+        F.expr("greatest(count(in_left), 1D) AS lefts"), F.expr("greatest(count(in_right), 1D) AS rights")
+    )
+
+
+def _grid(cells: int, lefts: float, rights: float) -> tuple[int, int]:
+    """Return the slices of each side that give about ``cells`` cells while copying the fewest rows."""
+    left_slices = min(cells, math.ceil(math.sqrt(cells * lefts / rights)))
+    return left_slices, math.ceil(cells / left_slices)
+
+
+def measure_join(left: DataFrame, right: DataFrame, on: Key) -> JoinLayout:
+    """Size a join by its output, and give each key that is too heavy for one task a grid of cells."""
+    spark, key = left.sparkSession, _columns(on)
     slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    heaviest = (
-        marks.groupBy(*key)
-        .agg(F.expr("greatest(count(in_left), 1D) AS lefts"), F.expr("greatest(count(in_right), 1D) AS rights"))
-        .observe(meter, F.expr("coalesce(sum(lefts * rights), 0) AS rows"))
-        .where(f"lefts * rights > {slice_rows}")
-        .orderBy(F.expr("-lefts * rights"))
-        .take(MAX_HOT_KEYS)
+    counts = _rows_per_key(left, right, key)
+    # Every key adds to the total, which is the group without a key; only a heavy one is also listed itself.
+    groups = f"explode(IF(lefts * rights > {slice_rows}, array(NULL, struct({', '.join(key)})), array(NULL))) AS heavy"
+    listed = (
+        counts.selectExpr("lefts", "rights", groups)
+        .groupBy("heavy")
+        .agg(F.expr("sum(lefts * rights) AS rows"), F.expr("max(lefts) AS lefts"), F.expr("max(rights) AS rights"))
+        .orderBy(F.expr("-rows"))
+        .take(MAX_HOT_KEYS + 1)
     )
-    total = meter.get["rows"]
+    total = listed[0].rows if listed else 0
     tasks = max(busy_tasks(spark), min(math.ceil(total / ROWS_PER_TASK), MAX_TASKS))
-    grids = []
-    for *values, lefts, rights in heaviest:
-        # Several cells per task even out the chance of where each is hashed to.
-        cells = math.ceil(lefts * rights / max(slice_rows, total / (8 * tasks)))
-        left_slices = min(cells, math.ceil(math.sqrt(cells * lefts / rights)))
-        if cells > 1:
-            grids.append((*values, left_slices, math.ceil(cells / left_slices)))
-    schema = T.StructType([marks.schema[name] for name in key]).add("_left_slices", "long").add("_right_slices", "long")
+    cell_rows = max(slice_rows, total / (CELLS_PER_TASK * tasks))
+    grids = [
+        (*heavy, *_grid(math.ceil(rows / cell_rows), lefts, rights))
+        for heavy, rows, lefts, rights in listed
+        if heavy is not None and rows > cell_rows
+    ]
+    schema = T.StructType(counts.schema.fields[: len(key)]).add("_left_slices", "long").add("_right_slices", "long")
     return JoinLayout(tasks, local_table(spark, grids, schema) if grids else None)
 
 
