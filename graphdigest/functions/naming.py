@@ -13,6 +13,11 @@ UNKNOWN_NAME = "Unknown"
 # The catalog becomes part of the query plan, which is sound only for a short list.
 MAX_LABELS = 10_000
 
+# SQL for one row per distinct, non-null ``label`` of a node. Most nodes have one, which needs no cleaning.
+EACH_LABEL = (
+    "explode(IF(size(labels) = 1 AND labels[0] IS NOT NULL, labels, array_distinct(array_compact(labels)))) AS label"
+)
+
 
 def node_kind() -> Column:
     """A node's first label, or the empty text if it has none."""

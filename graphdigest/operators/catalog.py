@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from graphdigest.functions.naming import EACH_LABEL
 from graphdigest.functions.properties import default_property, parse_property_list
 from graphdigest.operators.adjacency import graph_key
 from graphdigest.runtime.joins import lookup, union_all
@@ -49,7 +50,7 @@ def declared_properties(lines: DataFrame, name: str) -> DataFrame:
 def property_usage(nodes: DataFrame) -> DataFrame:
     """Count the nodes per ``label`` and non-null ``property``. A null property stands for all of the label's nodes."""
     graph = graph_key(nodes)
-    labelled = nodes.selectExpr(*graph, "props", "explode(labels) AS label")
+    labelled = nodes.selectExpr(*graph, "props", EACH_LABEL)
     uses = labelled.selectExpr(*graph, "label", f"explode(array_append({_USED_KEYS}, NULL)) AS property")
     return uses.groupBy(*graph, "label", "property").agg(F.expr("count(*) AS node_count"))
 

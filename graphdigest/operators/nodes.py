@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphdigest.functions.naming import UNKNOWN_NAME, Naming, caption_label, caption_name, node_kind
+from graphdigest.functions.naming import EACH_LABEL, UNKNOWN_NAME, Naming, caption_label, caption_name, node_kind
 from graphdigest.functions.properties import known_properties, placeholder_count
 from graphdigest.operators.adjacency import graph_key
 from graphdigest.operators.catalog import discover_labels
@@ -70,7 +70,7 @@ def with_label_and_name(rows: DataFrame, captions: Side) -> DataFrame:
 
 def node_names(nodes: DataFrame, naming: Naming) -> DataFrame:
     """Return the ``name`` of each ``node_id`` under every ``label`` that names it, and its lower-cased ``name_key``."""
-    labelled = nodes.selectExpr("node_id", "props", "explode(labels) AS label")
+    labelled = nodes.selectExpr("node_id", "props", EACH_LABEL)
     named = labelled.withColumn("name", naming.name_under(F.col("label"))).where("name IS NOT NULL")
     return named.selectExpr("label", "lower(name) AS name_key", "name", "node_id")
 

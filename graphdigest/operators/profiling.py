@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from graphdigest.functions.naming import EACH_LABEL
 from graphdigest.functions.properties import is_placeholder
 from graphdigest.operators.adjacency import with_neighbor_counts
 from graphdigest.operators.nodes import node_kinds
@@ -52,7 +53,7 @@ def schema_graph(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def property_completeness(nodes: DataFrame) -> DataFrame:
     """Count, per label and property, the nodes with a real value, with the placeholder and with none."""
     # One extra null entry per node counts the label's nodes in the same pass.
-    entries = nodes.selectExpr("props", "explode(labels) AS label").selectExpr(
+    entries = nodes.selectExpr("props", EACH_LABEL).selectExpr(
         "label", "inline(array_append(map_entries(props), NULL)) AS (property, value)"
     )
     counts = (
@@ -73,7 +74,7 @@ def property_completeness(nodes: DataFrame) -> DataFrame:
 
 def estimate_property_cardinality(nodes: DataFrame) -> DataFrame:
     """Count the values per label and property, and estimate how many of them differ."""
-    labelled = nodes.selectExpr("props", "explode(labels) AS label")
+    labelled = nodes.selectExpr("props", EACH_LABEL)
     values = labelled.selectExpr("label", "explode(props) AS (property, value)").where("value IS NOT NULL")
     # Values go in as hashes because the sketch would skip the empty text.
     estimate = f"hll_sketch_estimate(hll_sketch_agg(xxhash64(value), {SKETCH_BITS}))"

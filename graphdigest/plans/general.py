@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 
@@ -35,7 +36,7 @@ def summary_paths(graph: Graph) -> DataFrame:
 def _write_mining(graph: Graph, store: Store) -> Store:
     profiles, mining = graph.profiles, graph.mining
     log.info("Mined with support %s and confidence %s.", mining.search.min_support, mining.search.min_confidence)
-    return store.writing(
+    return store.noting(settings=asdict(graph.settings)).writing(
         search=overwrite(mining.search_report()),
         itemsets=overwrite(mining.itemsets),
         rules=overwrite(mining.rules),

@@ -47,7 +47,8 @@ class DatasetFolders:
     def overwrite(self, stores: Sequence[Store], rows: DataFrame, columns: Mapping[str, Sequence[str]]) -> list[Store]:
         """Replace the tables named in ``columns`` in every store, by empty ones where ``rows`` has nothing.
 
-        Each row goes to the table in its ``table`` column. Every store then changes in one step.
+        Each row goes to the table in its ``table`` column. It is one write, so a file also has the columns
+        of the other tables, empty and hidden by the store. Every store then changes in one step.
         """
         if not stores:
             return []

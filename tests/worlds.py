@@ -67,7 +67,7 @@ def _odd_graph(random: Random, people: int):
     nodes += [(city, ["Cap:ital", "City"][city % 2 :], {"name": f"Town {city}", "code": None}) for city in cities]
     nodes = [node for node in nodes if node[0] != lost_city]
     links = [(city, lands[city % 2], "IN") for city in cities] + [(10, -7, "IN"), (-7, 10, "NEAR"), (10, 10, "NEAR")]
-    labels = [["Person"]] * 6 + [["It's", "Person"], ["It's"], ["Bare", "Unlisted"], ["Ghost"], []]
+    labels = [["Person"]] * 6 + [["It's", "Person", None, "Person"], ["It's"], ["Bare", "Unlisted"], ["Ghost"], []]
     ids = list(range(100, 100 + people))
     for person in ids:
         props = {key: random.choice([*NAMES, None]) for key in ("name", "it's", "City") if random.random() < 0.7}
