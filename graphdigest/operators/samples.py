@@ -20,7 +20,7 @@ from graphdigest.operators.paths import (
 )
 from graphdigest.operators.ranking import first_rows
 from graphdigest.operators.requests import SeededRequests, has_mode
-from graphdigest.operators.views import connecting_spokes
+from graphdigest.operators.views import meeting_places
 from graphdigest.runtime.joins import fan_out, matching, union_all
 from graphdigest.runtime.staging import ALL_ROWS, Staged, stage, stage_parts
 from graphdigest.runtime.threads import together
@@ -33,18 +33,15 @@ HOP_ORDER = ("node_id", "neighbor_id", "edge_id")
 def first_connecting_paths(edges: DataFrame, anchors: Staged, count: int = SAMPLE_PATHS) -> DataFrame:
     """Return the first paths that connect ``anchors``, with their ``rank``.
 
-    They begin with one of the first ``count`` pairs of nodes that any path begins with. At either hop,
-    one candidate more than ``count`` makes up for the edge that the other hop has used.
+    Their second node is among the first ``count`` that any path has. Of the spokes that meet there, only
+    the first ``count`` matter at either hop, and one more for the edge that the other hop has used.
     """
-    beginning = ["node_id", "neighbor_id"]
-    possible = connecting_spokes(edges, anchors).selectExpr(*beginning).distinct()
-    beginnings = stage(first_rows(possible, beginning, count))
-    nearby = matching(hops_from(edges, anchors), beginnings, "neighbor_id")
-    spokes = stage(first_rows(nearby, ["edge_id"], count + 1, per=beginning).drop("rank")).frame
-    first = flag_arrivals(matching(spokes, beginnings, beginning), anchors, "ends_at_anchor")
-    second = as_second_hops(first_rows(spokes, HOP_ORDER, count + 1, per=["neighbor_id"]), backwards=True)
-    pairs = first.join(second, "neighbor_id").where("edge_id != next_edge_id OR ends_at_anchor")
-    return first_rows(paired_paths(pairs), PATH_ORDER, count)
+    spokes = hops_from(edges, anchors)
+    places = stage(first_rows(meeting_places(spokes, anchors), ["first_anchor", "neighbor_id"], count))
+    leading = first_rows(matching(spokes, places, "neighbor_id"), HOP_ORDER, count + 1, per=["neighbor_id"])
+    first = stage(flag_arrivals(leading.drop("rank"), anchors, "ends_at_anchor"))
+    pairs = fan_out(first, as_second_hops(first.frame, backwards=True), "neighbor_id", scatter=False)
+    return first_rows(paired_paths(pairs.where("edge_id != next_edge_id OR ends_at_anchor")), PATH_ORDER, count)
 
 
 def _leading_hops(edges: DataFrame, starts: Staged, count: int) -> DataFrame:

@@ -12,7 +12,7 @@ from graphdigest.operators.adjacency import adjacency, hops_from
 from graphdigest.operators.paths import flag_arrivals
 from graphdigest.operators.ranking import first_rows
 from graphdigest.runtime.joins import fan_out, lookup, matching, union_all
-from graphdigest.runtime.staging import Staged, stage
+from graphdigest.runtime.staging import ALL_ROWS, Staged, stage, stage_parts
 from graphdigest.runtime.threads import together
 
 # A seed is shared if repeating its neighbours for each of its users would add more rows than this.
@@ -24,24 +24,45 @@ MAX_SHARED_SEEDS = 1_000
 SKETCH_BITS = 12
 
 
-def _neighborhoods(edges: DataFrame, nodes: Staged) -> DataFrame:
-    """Return the ``edges`` from each distinct ``node_id`` to every ``neighbor_id``, and 1 for ``itself``."""
-    rows = union_all(
-        hops_from(edges, nodes).selectExpr("node_id", "neighbor_id", "1 AS edge"),
-        nodes.frame.selectExpr("node_id", "node_id AS neighbor_id", "1 AS own"),
+def _surroundings(edges: DataFrame, nodes: Staged) -> DataFrame:
+    """Return a row with ``edges`` 1 per hop from the distinct ``nodes``, and one with ``itself`` 1 per node."""
+    return union_all(
+        hops_from(edges, nodes).selectExpr("node_id", "neighbor_id", "1L AS edges", "0L AS itself"),
+        nodes.frame.selectExpr("node_id", "node_id AS neighbor_id", "0L AS edges", "1L AS itself"),
     )
-    return rows.groupBy("node_id", "neighbor_id").agg(F.expr("count(edge) AS edges"), F.expr("count(own) AS itself"))
 
 
-def _paths_among(seeds: Staged, shared_nodes: Staged, around: Staged) -> DataFrame:
+def _degrees(edges: DataFrame, rule_nodes: Staged) -> DataFrame:
+    """Return each ``neighbor_id`` with its ``degree`` in edges, and how many of them are ``spokes`` of rule nodes."""
+    hops = flag_arrivals(adjacency(edges), rule_nodes, "to_rule_node")
+    return hops.groupBy(F.expr("node_id AS neighbor_id")).agg(
+        F.expr("count(*) AS degree"), F.expr("count(to_rule_node) AS spokes")
+    )
+
+
+def _paths_per_seed(edges: DataFrame, seed_nodes: Staged, degrees: Staged) -> DataFrame:
+    """Count each seed's ``strict`` and ``loose`` paths, and those between it and rule nodes in both directions."""
+    totals = (
+        lookup(_surroundings(edges, seed_nodes), degrees, "neighbor_id")
+        .groupBy("node_id")
+        .agg(
+            F.expr("sum(edges) AS strict"),
+            F.expr("sum(edges * degree) AS loose"),
+            F.expr("2 * sum(spokes) AS to_rule_nodes"),
+        )
+    )
+    return lookup(totals, seed_nodes, "node_id")
+
+
+def _paths_among(seeds: DataFrame, shared_nodes: Staged, around: Staged) -> DataFrame:
     """Return terms (``user_id``, ``paths``) that add up to the number of paths between a user's seeds.
 
     Where ``d`` edges from the seeds meet, there are ``d * (d - 1)`` two-edge paths, and ``d`` one-edge
     paths if the place is a seed itself. Ordinary seeds are added up per user and place. The neighbours
     of a shared seed are never repeated per user: they are only probed, or paired with other shared ones.
     """
-    spark = seeds.frame.sparkSession
-    ordinary = lookup(seeds.frame, shared_nodes, "node_id", "anti")
+    spark = seeds.sparkSession
+    ordinary = lookup(seeds, shared_nodes, "node_id", "anti")
     places, held, beside = together(
         spark,
         lambda: stage(
@@ -49,7 +70,7 @@ def _paths_among(seeds: Staged, shared_nodes: Staged, around: Staged) -> DataFra
             .groupBy("user_id", "neighbor_id")
             .agg(F.expr("sum(edges) AS meeting"), F.expr("sum(itself) AS is_seed"))
         ),
-        lambda: stage(matching(seeds.frame, shared_nodes, "node_id")),
+        lambda: stage(matching(seeds, shared_nodes, "node_id")),
         lambda: stage(matching(around.frame, shared_nodes, "node_id")),
     )
 
@@ -77,46 +98,36 @@ def _paths_among(seeds: Staged, shared_nodes: Staged, around: Staged) -> DataFra
 
 
 def summary_sizes(edges: DataFrame, users: DataFrame, seeds: Staged, rule_nodes: Staged) -> DataFrame:
-    """Return each ``user_id`` of ``users`` once, with its exact numbers of seeds and of paths in the three modes."""
-    spark = edges.sparkSession
+    """Return each ``user_id`` of ``users`` once, with its exact numbers of seeds and of paths in the three modes.
 
-    def stage_degrees() -> Staged:
-        hops = flag_arrivals(adjacency(edges), rule_nodes, "to_rule_node")
-        degrees = hops.groupBy(F.expr("node_id AS neighbor_id")).agg(
-            F.expr("count(*) AS degree"), F.expr("count(to_rule_node) AS spokes")
-        )
-        return stage(flag_arrivals(degrees, rule_nodes, "is_rule_node"))
-
-    def stage_seed_nodes() -> tuple[Staged, Staged]:
-        distinct = stage(seeds.frame.groupBy("node_id").agg(F.expr("count(*) AS users")))
-        return distinct, stage(_neighborhoods(edges, distinct))
-
-    degrees, (seed_nodes, around), private = together(
-        spark, stage_degrees, stage_seed_nodes, lambda: stage(lookup(seeds.frame, rule_nodes, "node_id", "anti"))
+    An association summary has the paths among the rule nodes, those between them and the user's private
+    seeds, which are the seeds that are no rule nodes, and those among the private seeds.
+    """
+    spark = edges.sparkSession
+    marked = lookup(seeds.frame, rule_nodes.select("node_id", "true AS in_rule"), "node_id", "left")
+    distinct = marked.groupBy("node_id", F.expr("in_rule IS NULL AS is_private")).agg(F.expr("count(*) AS users"))
+    degrees, (seed_nodes, private_nodes) = together(
+        spark, lambda: stage(_degrees(edges, rule_nodes)), lambda: stage_parts(distinct, ALL_ROWS, "is_private")
     )
-    totals = (
-        lookup(around.frame, degrees, "neighbor_id")
-        .groupBy("node_id")
-        .agg(
-            F.expr("sum(edges) AS strict"),
-            F.expr("sum(edges * degree) AS loose"),
-            F.expr("2 * sum((edges + itself) * spokes) AS to_rule_nodes"),
-            F.expr("count_if(itself = 1 AND is_rule_node) = 0 AS is_private"),
-            F.expr("count(*) AS places"),
-        )
+    places = _surroundings(edges, private_nodes).groupBy("node_id", "neighbor_id")
+    per_seed, around = together(
+        spark,
+        lambda: stage(_paths_per_seed(edges, seed_nodes, degrees)),
+        lambda: stage(places.agg(F.expr("sum(edges) AS edges"), F.expr("sum(itself) AS itself"))),
     )
-    per_seed = stage(lookup(totals, seed_nodes, "node_id").selectExpr("*", "double(users - 1) * places AS repeats"))
-    costly = per_seed.frame.where(f"is_private AND repeats > {SHARED_SEED_ROWS}")
-    shared_nodes = stage(first_rows(costly, ["-repeats", "node_id"], MAX_SHARED_SEEDS).selectExpr("node_id"))
+    repeats = "double(users - 1) * strict"
+    costly = per_seed.frame.where(f"is_private AND {repeats} > {SHARED_SEED_ROWS}")
+    shared_nodes = stage(first_rows(costly, [f"-{repeats}", "node_id"], MAX_SHARED_SEEDS).selectExpr("node_id"))
 
     terms = union_all(
         users.selectExpr("user_id"),
         lookup(seeds.frame, per_seed, "node_id", "left").selectExpr(
             "user_id", "node_id", "strict", "loose", "IF(is_private, to_rule_nodes, 0) AS paths"
         ),
-        _paths_among(private, shared_nodes, around),
+        _paths_among(marked.where("in_rule IS NULL").drop("in_rule"), shared_nodes, around),
     )
-    general = degrees.frame.agg(F.expr("coalesce(sum(spokes * (spokes - IF(is_rule_node, 0, 1))), 0)")).scalar()
+    middles = flag_arrivals(degrees.frame, rule_nodes, "in_rule")
+    general = middles.agg(F.expr("coalesce(sum(spokes * (spokes - IF(in_rule, 0, 1))), 0)")).scalar()
     sizes = terms.groupBy("user_id").agg(
         F.expr("count(node_id) AS seed_count"),
         F.expr("coalesce(sum(strict), 0) AS strict_paths"),

@@ -9,7 +9,9 @@ from graphdigest.operators.interests import NAME_KEY, added_interests
 from graphdigest.runtime.joins import busy_tasks, fan_out, lookup, matching
 from graphdigest.runtime.staging import Staged, stage
 
-# A name is cut into this many pieces at most, so the work per name stays linear in its length.
+# A short name is cut into single code points and a longer one into pairs. A very long one gets wider
+# pieces, so that the work per name stays linear in its length.
+SHORT_NAME = 8
 MAX_PIECES = 64
 
 
@@ -19,7 +21,7 @@ def _with_signatures(names: DataFrame, text: str) -> DataFrame:
     One slip falls into one piece and leaves the text on both sides of it alone. So the typed and the
     stored name share a signature, while names that merely start or end alike share none.
     """
-    pieces = f"least(greatest(size, 1), {MAX_PIECES})"
+    pieces = f"least(greatest(size, 1), greatest(size div 2, {SHORT_NAME}), {MAX_PIECES})"
     before = f"left({text}, int(piece * size div {pieces}))"
     after = f"right({text}, int(size - (piece + 1) * size div {pieces}))"
     cut = names.selectExpr("*", f"explode(sequence(0L, {pieces} - 1)) AS piece")

@@ -16,26 +16,28 @@ from graphdigest.settings import Mode
 HOP_COLUMNS = ("edge_id", "source_id", "target_id", "edge_type")
 
 
-def _meeting_places(spokes: DataFrame, anchors: Staged, *per: str) -> DataFrame:
+def meeting_places(spokes: DataFrame, anchors: Staged, *per: str) -> DataFrame:
     """Return each ``neighbor_id`` whose spokes, the hops to it from anchors, lie on paths between anchors.
 
     A spoke pairs with every other spoke that shares its far end, once as the first hop (``walks_out``)
     and once, backwards, as the second (``walks_back``). If that end is an anchor, the spoke is also a
-    path by itself.
+    path by itself. ``first_anchor`` is the least anchor that a spoke comes from.
     """
     middle = [*per, "neighbor_id"]
     arrivals = union_all(
-        spokes.selectExpr(*middle, "1 AS spoke"),
+        spokes.selectExpr(*middle, "node_id AS spoke"),
         anchors.frame.selectExpr(*per, "node_id AS neighbor_id", "1 AS anchor"),
     )
     places = arrivals.groupBy(*middle).agg(
-        F.expr("count(spoke) - 1 + count(anchor) AS walks_out"), F.expr("count(spoke) - 1 AS walks_back")
+        F.expr("count(spoke) - 1 + count(anchor) AS walks_out"),
+        F.expr("count(spoke) - 1 AS walks_back"),
+        F.expr("min(spoke) AS first_anchor"),
     )
     return places.where("walks_out > 0")
 
 
 def _walked_spokes(spokes: DataFrame, anchors: Staged, *per: str) -> DataFrame:
-    return lookup(spokes, _meeting_places(spokes, anchors, *per), [*per, "neighbor_id"])
+    return lookup(spokes, meeting_places(spokes, anchors, *per), [*per, "neighbor_id"])
 
 
 def connecting_spokes(edges: DataFrame, anchors: Staged) -> DataFrame:
@@ -54,7 +56,7 @@ def connecting_edges(edges: DataFrame, anchors: Staged) -> DataFrame:
     for end in ("src", "dst"):
         marked = lookup(marked, anchors.select(f"node_id AS {end}_id", f"true AS from_{end}"), f"{end}_id", "left")
     touching = marked.where("from_src OR from_dst").selectExpr("*", "IF(from_src, dst_id, src_id) AS neighbor_id")
-    places = _meeting_places(hops_from(edges, anchors), anchors)
+    places = meeting_places(hops_from(edges, anchors), anchors)
     return lookup(touching, places, "neighbor_id", "semi").selectExpr(*edges.columns)
 
 

@@ -83,8 +83,13 @@ def _row_hash(frame: DataFrame) -> str:
 
 
 def broadcast_if_small(side: Side) -> DataFrame:
-    """Return the side's frame, marked for broadcast if it was measured to be small."""
-    return F.broadcast(side.frame) if _is_small(side) else _frame(side)
+    """Return the side's frame, marked for a broadcast or for a shuffle if it was measured.
+
+    Left to itself, Spark goes by an estimate that does not count exploded rows and can be far too low.
+    """
+    if isinstance(side, Staged):
+        return side.frame.hint("broadcast" if side.is_small else "merge")
+    return side
 
 
 def lookup(rows: DataFrame, table: Side, on: Key, how: str = "inner") -> DataFrame:
@@ -97,8 +102,8 @@ def lookup(rows: DataFrame, table: Side, on: Key, how: str = "inner") -> DataFra
     # Spark splits a skewed partition only if the join has a shuffle of its own on both sides and no
     # later step relies on its partitioning. An extra key column that nothing else uses ensures both.
     route = f"hash({', '.join(key)}) AS _route"
-    joined = rows.selectExpr("*", route).join(_frame(table).selectExpr("*", route), [*key, "_route"], how)
-    return joined.drop("_route")
+    routed = broadcast_if_small(table).selectExpr("*", route)
+    return rows.selectExpr("*", route).join(routed, [*key, "_route"], how).drop("_route")
 
 
 def matching(rows: DataFrame, wanted: Side, on: Key) -> DataFrame:

@@ -42,7 +42,7 @@ def test_degree_quantiles(on_odd, odd_world):
 def test_property_cardinality(on_odd, odd_world):
     values = defaultdict(list)
     for _, labels, props in odd_world["graph_nodes"]:
-        for label in labels:
+        for label in set(labels) - {None}:
             for key in (key for key, value in props.items() if value is not None):
                 values[label, key].append(props[key])
     rows = on_odd["approx_property_cardinality"]

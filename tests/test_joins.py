@@ -53,11 +53,11 @@ def test_the_number_of_tasks_follows_the_output_not_the_input(spark):
     assert measure_join(side, side, "key").tasks == 10 * 10_000**2 // ROWS_PER_TASK
 
 
-def test_only_a_side_measured_as_small_is_broadcast(spark, capsys):
+def test_only_a_side_measured_as_small_is_broadcast_whatever_spark_estimates(spark, capsys):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1kb")
     assert broadcast_limit(session) == 1024
-    table = stage(session.range(1000).selectExpr("id", "repeat('x', 100) AS text"))
+    table = stage(session.range(1).selectExpr("explode(sequence(1L, 1000L)) AS id", "repeat('x', 100) AS text"))
     assert table.rows == 1000 and table.size > 100_000
     assert "Broadcast" not in plan_of(lookup(session.range(10_000), table, "id"), capsys)
     assert "BroadcastHashJoin" in plan_of(lookup(session.range(10_000), replace(table, size=1000), "id"), capsys)
