@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from graphdigest.operators.adjacency import from_both_ends
 from graphdigest.runtime.files import Folder
-from graphdigest.runtime.joins import lookup, union_all
+from graphdigest.runtime.joins import lookup, matching, union_all
 from graphdigest.runtime.staging import ALL_ROWS, Staged, scratch_folder, stage, stage_parts
 
 # Finished levels are merged into one staged frame when there are this many, to keep plans short.
@@ -41,6 +41,7 @@ def _chain_ends(arcs: DataFrame, scratch: Folder) -> DataFrame:
     In every pass a walk appends the walk that continues it, so its length doubles. It knows the
     ``least`` node behind it; meeting that again means a ring without exits, which is dropped.
     """
+    # Of two neighbours, either one is the exclusive or of both with the other.
     sides = arcs.groupBy("node_id").agg(F.expr("count(*) AS arcs"), F.expr("bit_xor(neighbor_id) AS both"))
     first_steps = lookup(arcs, sides.where("arcs = 2"), "node_id", "left").selectExpr(
         "node_id",
@@ -107,50 +108,67 @@ def nearest_sources(edges: DataFrame, sources: Staged) -> DataFrame:
         return stage(union_all(*levels)).frame
 
 
+def _advance_all(arcs: DataFrame, state: Staged, frontier: Staged, words: range) -> list[Staged]:
+    """Move all searches one level on, and return the new state and its frontier.
+
+    A node's ``fresh`` bits are the searches that have just reached it, and its ``recent`` bits those of
+    the last two levels. An edge spans at most one level, so older visits need not be remembered.
+    """
+    arriving = (f"fresh{word} AS arriving{word}" for word in words)
+    spread = lookup(arcs, frontier, "node_id").selectExpr("neighbor_id AS node_id", *arriving)
+    bits = []
+    for word in words:
+        fresh = f"coalesce(bit_or(arriving{word}), 0) & ~coalesce(bit_or(recent{word}), 0)"
+        bits += [f"{fresh} AS fresh{word}", f"({fresh}) | coalesce(bit_or(fresh{word}), 0) AS recent{word}"]
+    advanced = union_all(spread, state.frame).groupBy("node_id").agg(*map(F.expr, bits))
+    any_recent, any_fresh = (" OR ".join(f"{kind}{word} != 0" for word in words) for kind in ("recent", "fresh"))
+    return stage_parts(advanced.where(any_recent), ALL_ROWS, any_fresh)
+
+
+def _settle(waiting: Staged, sources: Staged, frontier: Staged, words: range, hops: int) -> list[Staged]:
+    """Split the waiting pairs into those that have just met or never will, and those that go on waiting."""
+
+    def has(bits: str, number: str) -> str:
+        return f"getbit({bits}[{number} div {WORD_BITS}], {number} % {WORD_BITS}) = 1"
+
+    fresh = [f"fresh{word}" for word in words]
+    alive = frontier.frame.selectExpr(f"array({', '.join(f'coalesce(bit_or({word}), 0)' for word in fresh)})")
+    arrivals = matching(frontier.frame, sources, "node_id").select("node_id", F.array(*fresh).alias("arrived"))
+    pairs = lookup(waiting.frame, arrivals.toDF("high_id", "arrived"), "high_id", "left")
+    outcomes = pairs.withColumn("alive", alive.scalar()).selectExpr(
+        *("low_id", "low", "high_id", "high"),
+        f"IF({has('arrived', 'low')}, {hops}, NULL) AS hops",
+        f"{has('alive', 'low')} AND {has('alive', 'high')} AS may_meet",
+    )
+    return stage_parts(outcomes, "hops IS NOT NULL OR NOT may_meet", "hops IS NULL AND may_meet")
+
+
 def pairwise_distances(edges: DataFrame, sources: Staged) -> DataFrame:
     """Return ``low_id``, ``high_id`` and ``hops`` for every two of a few sources; null where nothing joins them.
 
-    All searches run together, each as one bit in a list of words per node. They stop when every pair
-    has met or one of its two searches has run dry. See Then et al., "The More the Merrier: Efficient
+    All searches run together, each as one bit in a few words per node. They stop when every pair has
+    met or one of its two searches has run dry. See Then et al., "The More the Merrier: Efficient
     Multi-Source Graph Traversal" (2014).
     """
     numbered = stage(sources.frame.selectExpr("node_id", "row_number() OVER (ORDER BY node_id) - 1 AS number"))
     words = range(numbered.rows // WORD_BITS + 1)
+    own_bits = [
+        f"IF(number div {WORD_BITS} = {word}, shiftleft(1L, number % {WORD_BITS}), 0L) AS {kind}{word}"
+        for word in words
+        for kind in ("fresh", "recent")
+    ]
+    state = frontier = numbered.select("node_id", *own_bits)
+    pairs = numbered.frame.where("number > 0").selectExpr(
+        "node_id AS high_id", "number AS high", "explode(sequence(0, number - 1)) AS low"
+    )
+    waiting = stage(lookup(pairs, numbered.select("number AS low", "node_id AS low_id"), "low"))
 
-    def wordwise(expression: str) -> str:
-        return f"array({', '.join(expression.format(word) for word in words)})"
-
-    def has(bits: str, number: str) -> str:
-        return f"getbit({bits}[{number} div {WORD_BITS}], {number} % {WORD_BITS}) = 1"
-
-    own_bit = wordwise(f"IF(number div {WORD_BITS} = {{0}}, shiftleft(1L, number % {WORD_BITS}), 0L)")
-    state = stage(numbered.frame.selectExpr("node_id", f"{own_bit} AS fresh", f"{own_bit} AS recent"))
-    lower = numbered.frame.where("number > 0").selectExpr("*", "explode(sequence(0, number - 1)) AS low")
-    waiting = stage(lookup(lower, numbered.select("number AS low", "node_id AS low_id"), "low"))
     arcs, hops, levels = _arcs(edges), 0, [waiting.frame.selectExpr("*", "0 AS hops").limit(0)]
-
-    # An edge spans at most one level, so only the last two levels could be mistaken for new ground.
-    fresh = "coalesce(bit_or(arriving[{0}]), 0) & ~coalesce(bit_or(recent[{0}]), 0)"
-    recent = f"({fresh}) | coalesce(bit_or(fresh[{{0}}]), 0)"
-    nothing = wordwise("0L")
-    frontier = state
     while waiting.rows:
         hops += 1
-        spread = lookup(arcs, frontier, "node_id").selectExpr("neighbor_id AS node_id", "fresh AS arriving")
-        merged = union_all(spread, state.frame).groupBy("node_id")
-        advanced = merged.agg(F.expr(f"{wordwise(fresh)} AS fresh"), F.expr(f"{wordwise(recent)} AS recent"))
-        state, frontier = stage_parts(advanced.where(f"recent != {nothing}"), ALL_ROWS, f"fresh != {nothing}")
-
-        alive = frontier.frame.selectExpr(wordwise("coalesce(bit_or(fresh[{0}]), 0)")).scalar()
-        arrivals = lookup(frontier.frame, numbered, "node_id", "semi")
-        pairs = lookup(waiting.frame, arrivals, "node_id", "left").withColumn("alive", alive)
-        outcomes = pairs.selectExpr(
-            *("node_id", "number", "low_id", "low"),
-            f"IF({has('fresh', 'low')}, {hops}, NULL) AS hops",
-            f"{has('alive', 'low')} AND {has('alive', 'number')} AS may_meet",
-        )
-        settled, waiting = stage_parts(outcomes, "hops IS NOT NULL OR NOT may_meet", "hops IS NULL AND may_meet")
+        state, frontier = _advance_all(arcs, state, frontier, words)
+        settled, waiting = _settle(waiting, numbered, frontier, words, hops)
         levels.append(settled.frame)
         if len(levels) > MAX_OPEN_LEVELS:
             levels = [stage(union_all(*levels)).frame]
-    return union_all(*levels).selectExpr("low_id", "node_id AS high_id", "hops")
+    return union_all(*levels).selectExpr("low_id", "high_id", "hops")

@@ -20,6 +20,9 @@ from graphdigest.runtime.threads import together
 SHARED_SEED_ROWS = 2_000
 MAX_SHARED_SEEDS = 1_000
 
+# A user with at most this many shared seeds has each of them looked up; for more, the search is turned around.
+FEW_SHARED_SEEDS = 16
+
 # 4,096 registers per sketch give a standard error of 1.6%.
 SKETCH_BITS = 12
 
@@ -54,47 +57,58 @@ def _paths_per_seed(edges: DataFrame, seed_nodes: Staged, degrees: Staged) -> Da
     return lookup(totals, seed_nodes, "node_id")
 
 
+def _paths_to_shared(places: Staged, holders: Staged, beside: Staged) -> DataFrame:
+    """Count the paths, in both directions, between each user's ordinary seeds and the shared ones ``held``.
+
+    They meet where a place next to the former is also ``beside`` one of the latter.
+    """
+    visited = lookup(places.frame, holders.select("user_id", "size(held) AS held_count"), "user_id")
+    is_few = f"held_count <= {FEW_SHARED_SEEDS}"
+    held = holders.frame.selectExpr("user_id", "size(held) AS held_count", "explode(held) AS node_id")
+    tried = fan_out(places, held.where(is_few), "user_id", scatter=False)
+    found = fan_out(visited.where(f"NOT {is_few}"), beside, "neighbor_id")
+    paths = F.expr("2 * sum(meeting * (edges + itself)) AS paths")
+    return union_all(
+        lookup(tried, beside, ["node_id", "neighbor_id"]).groupBy("user_id").agg(paths),
+        lookup(found.groupBy("user_id", "node_id").agg(paths), held, ["user_id", "node_id"], "semi").drop("node_id"),
+    )
+
+
+def _paths_among_shared(holders: Staged, beside: Staged) -> DataFrame:
+    """Count the paths between every two shared seeds once, and hand them to the users who hold both."""
+    partners = beside.select("neighbor_id", "node_id AS other_id", "edges + itself AS ways")
+    between = (
+        fan_out(beside, partners, "neighbor_id")
+        .groupBy("node_id", "other_id")
+        .agg(F.expr("sum(edges * (ways - IF(node_id = other_id, 1, 0))) AS paths"))
+    )
+    members = holders.frame.selectExpr("*", "explode(held) AS node_id")
+    pairs = members.selectExpr("user_id", "node_id", "explode(held) AS other_id")
+    return lookup(pairs, between, ["node_id", "other_id"]).selectExpr("user_id", "paths")
+
+
 def _paths_among(seeds: DataFrame, shared_nodes: Staged, around: Staged) -> DataFrame:
     """Return terms (``user_id``, ``paths``) that add up to the number of paths between a user's seeds.
 
     Where ``d`` edges from the seeds meet, there are ``d * (d - 1)`` two-edge paths, and ``d`` one-edge
     paths if the place is a seed itself. Ordinary seeds are added up per user and place. The neighbours
-    of a shared seed are never repeated per user: they are only probed, or paired with other shared ones.
+    of a shared seed are never repeated per user.
     """
     spark = seeds.sparkSession
-    ordinary = lookup(seeds, shared_nodes, "node_id", "anti")
-    places, held, beside = together(
-        spark,
-        lambda: stage(
-            fan_out(ordinary, around, "node_id")
-            .groupBy("user_id", "neighbor_id")
-            .agg(F.expr("sum(edges) AS meeting"), F.expr("sum(itself) AS is_seed"))
-        ),
-        lambda: stage(matching(seeds, shared_nodes, "node_id")),
-        lambda: stage(matching(around.frame, shared_nodes, "node_id")),
-    )
 
-    def ordinary_to_shared() -> DataFrame:
-        probes = fan_out(matching(places.frame, held, "user_id"), beside, "neighbor_id")
-        totals = probes.groupBy("user_id", "node_id").agg(F.expr("2 * sum(meeting * (edges + itself)) AS paths"))
-        return matching(totals, held, ["user_id", "node_id"]).selectExpr("user_id", "paths")
-
-    def shared_to_shared() -> DataFrame:
-        partners = beside.select("neighbor_id", "node_id AS other_id", "edges + itself AS ways")
-        between = stage(
-            fan_out(beside, partners, "neighbor_id")
-            .groupBy("node_id", "other_id")
-            .agg(F.expr("sum(edges * (ways - IF(node_id = other_id, 1, 0))) AS paths"))
-        )
-        sets = held.frame.groupBy("user_id").agg(F.expr("collect_list(node_id) AS held"))
-        members = sets.selectExpr("*", "explode(held) AS node_id")
-        pairs = fan_out(members, between, "node_id", scatter=False)
-        return pairs.where("array_contains(held, other_id)").selectExpr("user_id", "paths")
+    def meeting_places() -> Staged:
+        reached = fan_out(lookup(seeds, shared_nodes, "node_id", "anti"), around, "node_id")
+        totals = F.expr("sum(edges) AS meeting"), F.expr("sum(itself) AS is_seed")
+        return stage(reached.groupBy("user_id", "neighbor_id").agg(*totals))
 
+    held = matching(seeds, shared_nodes, "node_id").groupBy("user_id").agg(F.expr("collect_list(node_id) AS held"))
+    places, holders, beside = together(
+        spark, meeting_places, lambda: stage(held), lambda: stage(matching(around.frame, shared_nodes, "node_id"))
+    )
     among_ordinary = places.frame.selectExpr("user_id", "meeting * (meeting - 1 + is_seed) AS paths")
     if not shared_nodes.rows:
         return among_ordinary
-    return union_all(among_ordinary, *together(spark, ordinary_to_shared, shared_to_shared))
+    return union_all(among_ordinary, _paths_to_shared(places, holders, beside), _paths_among_shared(holders, beside))
 
 
 def summary_sizes(edges: DataFrame, users: DataFrame, seeds: Staged, rule_nodes: Staged) -> DataFrame:

@@ -125,6 +125,7 @@ def test_walk_counts(tangle, staged_tangle):
 @pytest.mark.parametrize("shared_seeds", [4, 100])
 def test_sizes_are_exact_whichever_seeds_are_shared(tangle, staged_tangle, monkeypatch, shared_seeds):
     monkeypatch.setattr(sizes, "SHARED_SEED_ROWS", 0)
+    monkeypatch.setattr(sizes, "FEW_SHARED_SEEDS", 1)
     monkeypatch.setattr(sizes, "MAX_SHARED_SEEDS", shared_seeds)
     edges, asked, rule_nodes = staged_tangle
     found = sizes.summary_sizes(edges, asked.requests.frame, asked.seeds.select("user_id", "node_id"), rule_nodes)
