@@ -116,13 +116,14 @@ def _advance_all(arcs: DataFrame, state: Staged, frontier: Staged, words: range)
     """
     arriving = (f"fresh{word} AS arriving{word}" for word in words)
     spread = lookup(arcs, frontier, "node_id").selectExpr("neighbor_id AS node_id", *arriving)
-    bits = []
+    fresh = [f"(coalesce(bit_or(arriving{word}), 0) & ~coalesce(bit_or(recent{word}), 0))" for word in words]
+    recent = [f"({fresh[word]} | coalesce(bit_or(fresh{word}), 0))" for word in words]
+    # Rows are picked by flags. From a filter on all words, the optimiser infers exponentially many others.
+    columns = [f"({' | '.join(fresh)}) != 0 AS is_fresh", f"({' | '.join(recent)}) != 0 AS is_recent"]
     for word in words:
-        fresh = f"coalesce(bit_or(arriving{word}), 0) & ~coalesce(bit_or(recent{word}), 0)"
-        bits += [f"{fresh} AS fresh{word}", f"({fresh}) | coalesce(bit_or(fresh{word}), 0) AS recent{word}"]
-    advanced = union_all(spread, state.frame).groupBy("node_id").agg(*map(F.expr, bits))
-    any_recent, any_fresh = (" OR ".join(f"{kind}{word} != 0" for word in words) for kind in ("recent", "fresh"))
-    return stage_parts(advanced.where(any_recent), ALL_ROWS, any_fresh)
+        columns += [f"{fresh[word]} AS fresh{word}", f"{recent[word]} AS recent{word}"]
+    advanced = union_all(spread, state.frame).groupBy("node_id").agg(*map(F.expr, columns))
+    return stage_parts(advanced.where("is_recent"), ALL_ROWS, "is_fresh")
 
 
 def _settle(waiting: Staged, sources: Staged, frontier: Staged, words: range, hops: int) -> list[Staged]:

@@ -9,6 +9,8 @@ first. The join that multiplies them comes last, and its output is never shuffle
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 
 from graphdigest.operators.adjacency import graph_key, hops_from
@@ -141,13 +143,21 @@ def loose_paths(edges: DataFrame, seeds: Staged, captions: Staged | None = None)
     return paired_paths(fan_out(first, as_second_hops(onward), "neighbor_id"), *REQUEST)
 
 
-def private_paths(edges: DataFrame, seeds: Staged, rule_nodes: Staged, captions: Staged | None = None) -> DataFrame:
+def private_paths(
+    edges: DataFrame,
+    seeds: Staged,
+    rule_nodes: Staged,
+    captions: Staged | None = None,
+    thin: Callable[..., DataFrame] = lambda spokes, *place: spokes,
+) -> DataFrame:
     """Return what each request's association summary has beyond the general one.
 
     These paths have at one end a seed that is no rule node, and at the other a seed or a rule node.
+    A caller that wants only some paths can ``thin`` the spokes, given the columns of their meeting place.
     """
     private = stage(lookup(seeds.frame.selectExpr(*REQUEST, "node_id"), rule_nodes, "node_id", "anti"))
-    hops = flag_arrivals(seed_hops(edges, private, captions), private, "ends_at_seed", "request_id")
+    hops = thin(seed_hops(edges, private, captions), "request_id", "neighbor_id")
+    hops = flag_arrivals(hops, private, "ends_at_seed", "request_id")
     own, rule_captions = together(
         edges.sparkSession,
         lambda: stage(flag_arrivals(hops, rule_nodes, "ends_at_rule_node")),
@@ -157,7 +167,8 @@ def private_paths(edges: DataFrame, seeds: Staged, rule_nodes: Staged, captions:
     back_to_seeds = as_second_hops(own.frame, "request_id", backwards=True)
     among_seeds = fan_out(own, back_to_seeds, ["request_id", "neighbor_id"])
 
-    spokes = captioned(matching(hops_from(edges, rule_nodes), own, "neighbor_id"), rule_captions, "node")
+    nearby = thin(matching(hops_from(edges, rule_nodes), own, "neighbor_id"), "neighbor_id")
+    spokes = captioned(nearby, rule_captions, "node")
     to_rule_nodes = union_all(
         one_edge_paths(own.frame.where("ends_at_rule_node"), *REQUEST),
         paired_paths(fan_out(own, as_second_hops(spokes, backwards=True), "neighbor_id"), *REQUEST),

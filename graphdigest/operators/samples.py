@@ -6,6 +6,8 @@ Samples come without captions; ``paths.with_captions`` adds them.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from graphdigest.operators.adjacency import hops_from
@@ -30,16 +32,23 @@ PATH_ORDER = ("node_ids", "edge_ids")
 HOP_ORDER = ("node_id", "neighbor_id", "edge_id")
 
 
+def _leading_spokes(count: int, spokes: DataFrame, *place: str) -> DataFrame:
+    """Keep, of the spokes that meet at a place, those that the first ``count`` paths through it can use.
+
+    These are the first ``count`` for either hop, and one more for the edge that the other hop has used.
+    """
+    return first_rows(spokes, HOP_ORDER, count + 1, per=place).drop("rank")
+
+
 def first_connecting_paths(edges: DataFrame, anchors: Staged, count: int = SAMPLE_PATHS) -> DataFrame:
     """Return the first paths that connect ``anchors``, with their ``rank``.
 
-    Their second node is among the first ``count`` that any path has. Of the spokes that meet there, only
-    the first ``count`` matter at either hop, and one more for the edge that the other hop has used.
+    Their second node is among the first ``count`` that any path has.
     """
     spokes = hops_from(edges, anchors)
     places = stage(first_rows(meeting_places(spokes, anchors), ["first_anchor", "neighbor_id"], count))
-    leading = first_rows(matching(spokes, places, "neighbor_id"), HOP_ORDER, count + 1, per=["neighbor_id"])
-    first = stage(flag_arrivals(leading.drop("rank"), anchors, "ends_at_anchor"))
+    leading = _leading_spokes(count, matching(spokes, places, "neighbor_id"), "neighbor_id")
+    first = stage(flag_arrivals(leading, anchors, "ends_at_anchor"))
     pairs = fan_out(first, as_second_hops(first.frame, backwards=True), "neighbor_id", scatter=False)
     return first_rows(paired_paths(pairs.where("edge_id != next_edge_id OR ends_at_anchor")), PATH_ORDER, count)
 
@@ -69,7 +78,7 @@ def first_request_paths(
     seeded, private, shared, starts = together(
         edges.sparkSession,
         lambda: _seeded_candidates(edges, asked.in_mode(Mode.STRICT, Mode.LOOSE).seeds, count),
-        lambda: private_paths(edges, association.seeds, rule_nodes),
+        lambda: private_paths(edges, association.seeds, rule_nodes, thin=partial(_leading_spokes, count)),
         lambda: first_connecting_paths(edges, rule_nodes, count),
         lambda: stage(association.with_rule_nodes(rule_nodes)),
     )

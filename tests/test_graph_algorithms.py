@@ -10,7 +10,7 @@ from graphdigest.operators.components import graph_components
 from graphdigest.operators.distances import nearest_sources, pairwise_distances
 from graphdigest.runtime.staging import stage
 from tests import brute_force, worlds
-from tests.support import bag, frame
+from tests.support import bag, frame, tuples
 
 
 @pytest.fixture(scope="module")
@@ -69,6 +69,12 @@ def test_distances_among_more_sources_than_fit_one_word(spark):
     assert bag(found) == all_distances(edges, sources)
 
 
+def test_distances_among_thousands_of_sources(spark):
+    star = spark.range(1, 2000).selectExpr("id AS src_id", "0L AS dst_id")
+    found = pairwise_distances(star, stage(spark.range(2000).toDF("node_id")))
+    assert dict(tuples(found.groupBy("hops").count())) == {1: 1999, 2: 1999 * 1998 // 2}
+
+
 def test_page_rank_of_the_summary(on_odd):
     scores = dict(on_odd["summary_node_rank"])
     assert scores == pytest.approx(brute_force.page_rank(list(on_odd.stated("summary_subgraph"))), rel=1e-12)

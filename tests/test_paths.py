@@ -112,6 +112,16 @@ def test_samples_are_the_first_paths(tangle, staged_tangle, count):
     )
 
 
+def test_a_sample_of_billions_of_paths_does_not_list_them(spark):
+    edges = spark.range(100_000).selectExpr("id AS edge_id", "1L AS src_id", "2L AS dst_id", "'TWIN' AS edge_type")
+    columns = "request_id long, user_id long, used_mode string, node_id long"
+    seeds = stage(frame(spark, [(1, 1, "Association", 1), (2, 1, "Loose", 1)], columns))
+    rule_nodes = stage(frame(spark, [(2,)], "node_id long"))
+    sample = first_request_paths(edges, SeededRequests(seeds, list(Mode), seeds), rule_nodes, 2)
+    expected = [(request, (1, 2), (edge,)) for request in (1, 2) for edge in (0, 1)]
+    assert sorted(tuples(sample.select("request_id", "node_ids", "edge_ids"))) == expected
+
+
 def test_walk_counts(tangle, staged_tangle):
     hops = tuples(request_hops(*staged_tangle).select("request_id", "edge_id", "source_id", "walks"))
     assert {hop[:3]: hop[3] for hop in hops} == Counter(
