@@ -25,7 +25,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graphdigest.llm.batches import Memo, column_function, offsets_of
+from graphdigest.llm.batches import Memo, Shippable, column_function, offsets_of
 from graphdigest.llm.columns import let, or_empty, packed, unpacked
 from graphdigest.llm.ranges import range_count
 from graphdigest.runtime.staging import stage
@@ -48,7 +48,7 @@ def _recent_letters() -> frozenset[str]:
     return frozenset(known).difference(bytes(matched).decode())
 
 
-class ByteBpe:
+class ByteBpe(Shippable):
     """A vocabulary of byte strings whose ids are their merge ranks, with its split pattern.
 
     The matches of the pattern must cover every text, and it may not look behind.
@@ -79,7 +79,7 @@ class ByteBpe:
         """Split a text into the pieces that are encoded separately."""
         if text.isascii() or self._recent.isdisjoint(text):
             return self._pattern.findall(text)
-        as_symbols = "".join("�" if char in self._recent else char for char in text)
+        as_symbols = "".join("\ufffd" if char in self._recent else char for char in text)
         bounds = accumulate(map(len, self._pattern.findall(as_symbols)), initial=0)
         return [text[start:end] for start, end in pairwise(bounds)]
 

@@ -6,7 +6,7 @@ from functools import cached_property
 
 import numpy as np
 
-from graphdigest.llm.batches import offsets_of
+from graphdigest.llm.batches import Shippable, offsets_of
 
 # The decoder reads 32 bits from a byte boundary, of which the first seven may belong to the previous code.
 LONGEST_CODE = 25
@@ -44,7 +44,7 @@ def blocks(token_offsets: np.ndarray, block_tokens: int) -> tuple[np.ndarray, np
     return owners, firsts, block_offsets
 
 
-class HuffmanCode:
+class HuffmanCode(Shippable):
     """The canonical code with the given length per id: codes ascend with their length, and then with the id."""
 
     def __init__(self, lengths: np.ndarray) -> None:

@@ -19,7 +19,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from graphdigest.llm.batches import Memo, column_function
+from graphdigest.llm.batches import Memo, Shippable, column_function
 from graphdigest.llm.columns import or_empty
 
 # SentencePiece writes a blank as this mark, and scores an unknown character this far below its worst piece.
@@ -30,7 +30,7 @@ UNKNOWN_PENALTY = 10.0
 Match = tuple[int, tuple[int, float, int]]
 
 
-class UnigramVocabulary:
+class UnigramVocabulary(Shippable):
     """The pieces, scores and normalisation of a SentencePiece model, read as a unigram model."""
 
     def __init__(self, model: bytes) -> None:

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from graphdigest.llm.batches import binaries, flat_bytes, offsets_of
+from graphdigest.llm.batches import Shippable, binaries, flat_bytes, offsets_of
 
 # How much a worker remembers of the words that it has seen and their ids.
 MEMORY_BYTES = 48 << 20
@@ -50,7 +50,7 @@ def _is_plain_byte_level(definition: dict) -> bool:
     )
 
 
-class DocumentTokenizer:
+class DocumentTokenizer(Shippable):
     """A tokenizer that ends each document with ``end_id`` and reads the names of special tokens as plain text."""
 
     def __init__(self, definition: str, end_id: int) -> None:
