@@ -2,7 +2,7 @@
 
 Each language has a reference: how its characters divide into classes, and how often its commonest words occur.
 A document fails if either of its own histograms is too far from that in Jensen-Shannon distance. Symbol soup and
-shouting show in the characters, and keyword lists in the words.
+shouting show in the characters; keyword lists and a wrong language show in the words.
 """
 
 from __future__ import annotations
@@ -22,6 +22,11 @@ _PLAIN_LETTERS = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]"
 _MARKED_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", r"\s\p{Z}", r""".,;:?'"()\p{Pd}\p{Pi}\p{Pf}""")
 _SYMBOLS = "#*$%&|<>"
 
+_SHARE_DIGITS = 3
+
+# Characters come in words, so it takes about this many to make one independent observation.
+_CHARS_PER_DRAW = 6
+
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -37,18 +42,25 @@ class RuleSettings:
     min_words: int = 50
     max_repeat_percent: int = 50
     common_words: int = 20
-    max_char_distance: float = 0.25
+    max_char_distance: float = 0.15
     max_word_distance: float = 0.28
     min_histogram_chars: int = 200
     min_histogram_words: int = 50
     min_reference_words: int = 2_000
-    noise_factor: float = 1.0
+    noise_factor: float = 1.5
 
 
 def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
 
+def _shares(histogram: Column) -> Column:
+    def divided(counts: Column) -> Column:
+        return let(_total(counts), lambda total: F.transform(counts, lambda count: F.try_divide(count, total)))
+
+    return let(histogram, divided)
+
+
 def _chars_in(text: Column, members: str) -> Column:
     return F.length(F.regexp_replace(text, f"[^{members}]+", ""))
 
@@ -80,13 +92,10 @@ def word_histogram(text: Column, common: Column) -> Column:
 def jensen_shannon_distance(counts: Column, reference: Column) -> Column:
     """Return the distance of two histograms, from 0 if proportional to 1 if disjoint; null if either is empty."""
 
-    def shares(histogram: Column) -> Column:
-        return let(_total(histogram), lambda total: F.transform(histogram, lambda n: F.try_divide(n, total)))
-
     def divergence(p: Column, q: Column) -> Column:
         return sum(F.when(side == 0, 0.0).otherwise(side * F.log2(2 * side / (p + q))) for side in (p, q)) / 2
 
-    return F.sqrt(F.abs(_total(F.zip_with(shares(counts), shares(reference), divergence))))
+    return F.sqrt(F.abs(_total(F.zip_with(_shares(counts), _shares(reference), divergence))))
 
 
 def repeated_window_words(text_words: Column, width: int = 3) -> Column:
@@ -119,14 +128,20 @@ def _base_counts(text: Column) -> Column:
 
 
 def language_references(docs: DataFrame, settings: RuleSettings = RuleSettings()) -> Staged:
-    """Sum the histograms of all documents by ``lang``, for the languages with enough words. Null is a language."""
+    """Describe every ``lang`` with enough words by all of its documents. Null is a language.
+
+    The character reference holds each class's median share of a document, so junk in the corpus hardly moves it.
+    Shares are rounded, which keeps the state of an exact median bounded. The word reference is a plain sum.
+    """
     language = null_last_key("lang").alias("language")
     chars = (
-        docs.select(language, F.posexplode(char_histogram(or_empty())).alias("slot", "uses"))
+        docs.select(language, F.posexplode(_shares(char_histogram(or_empty()))).alias("slot", "share"))
+        .groupBy("language", "slot", F.round("share", _SHARE_DIGITS).alias("share"))
+        .count()
         .groupBy("language", "slot")
-        .agg(F.sum("uses").alias("uses"))
+        .agg(F.percentile("share", 0.5, F.col("count")).alias("share"))
         .groupBy("language")
-        .agg(F.expr("sort_array(collect_list(struct(slot, uses))).uses AS reference_chars"))
+        .agg(F.expr("sort_array(collect_list(struct(slot, share))).share AS reference_chars"))
     )
     # A null word stands for all words, so that one aggregation gives both the total and the top of the list.
     closed = F.array_append(terms(), F.lit(None).cast("string"))
@@ -173,7 +188,11 @@ def apply_rules(
     rows = packed(docs, language=null_last_key("lang"), text=or_empty())
     rows = lookup(rows, references or language_references(docs, settings), "language", "left")
     by_chars = _divergence(
-        char_histogram(text), F.col("reference_chars"), settings.min_histogram_chars, settings.max_char_distance, noise
+        char_histogram(text),
+        F.col("reference_chars"),
+        settings.min_histogram_chars,
+        settings.max_char_distance,
+        noise * _CHARS_PER_DRAW,
     )
     by_words = _divergence(
         word_histogram(text, F.col("common_words")),
