@@ -17,32 +17,31 @@ from pyspark.sql import functions as F
 from graphdigest.llm.columns import let, null_last_key, packed, unpacked, words
 from graphdigest.llm.ranges import range_count, sum_before, with_rank
 from graphdigest.runtime.joins import broadcast_if_small, lookup
-from graphdigest.runtime.staging import local_table, stage
+from graphdigest.runtime.staging import stage
 
 Schedule = Sequence[float]
 Schedules = Mapping[str | None, Schedule] | Sequence[Schedule]
 
-_CURVE = "weights array<double>, demand array<double>, weight double"
 
-
-def _curve(schedule: Schedule) -> tuple[list[float], list[float], float]:
-    """Return a schedule's weights, their running integral in units of one step, and their mean over time."""
+def _curve(schedule: Schedule) -> Column:
+    """Return a schedule's ``weights``, their running integral by step as ``demand``, and their mean ``weight``."""
     if not schedule or not all(0 <= weight < math.inf for weight in schedule):
         raise ValueError(f"A schedule needs at least one weight, and none may be negative: {schedule}.")
     weights = [float(weight) for weight in schedule] * (2 if len(schedule) == 1 else 1)
     demand = list(accumulate(((early + late) / 2 for early, late in pairwise(weights)), initial=0.0))
-    return weights, demand, demand[-1] / (len(weights) - 1)
+    fields = {"weights": weights, "demand": demand, "weight": demand[-1] / (len(weights) - 1)}
+    return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
 
 
 def _with_curves(sources: DataFrame, schedules: Schedules) -> DataFrame:
-    spark = sources.sparkSession
     if isinstance(schedules, Mapping):
-        named = [(name, *_curve(schedule)) for name, schedule in schedules.items()]
-        curves = local_table(spark, named, f"origin string, {_CURVE}").withColumn("origin", null_last_key("origin"))
-        return sources.join(F.broadcast(curves), "origin", "left").fillna({"weight": 0.0})
-    curves = local_table(spark, [(turn, *_curve(one)) for turn, one in enumerate(schedules)], f"turn long, {_CURVE}")
-    in_turn = with_rank(sources, "origin").withColumn("turn", F.col("rank") % len(schedules))
-    return in_turn.join(F.broadcast(curves), "turn").drop("turn", "rank")
+        names = F.array(*(null_last_key(F.lit(name)) for name in schedules))
+        named = F.map_from_arrays(names, F.array(*map(_curve, schedules.values())))
+        curve = F.coalesce(F.try_element_at(named, "origin"), _curve([0]))
+    else:
+        sources = with_rank(sources, "origin")
+        curve = F.get(F.array(*map(_curve, schedules)), (F.col("rank") % len(schedules)).cast("int"))
+    return sources.withColumn("curve", curve).select("origin", "source_size", "curve.*")
 
 
 def _words_per_weight(sources: DataFrame, share: float, max_repeats: int) -> float:
