@@ -6,6 +6,8 @@ The two classifiers learn from that folder's documents, since those are what its
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from graphdigest.llm.corpus import read_documents, read_labels
@@ -14,6 +16,7 @@ from graphdigest.llm.mixing import mix_sources
 from graphdigest.llm.quality_classifier import drop_low_quality, train_quality
 from graphdigest.llm.queries import CURRICULUM, encoded_and_decoded
 from graphdigest.llm.toxicity import drop_toxic, train_toxicity
+from graphdigest.runtime.session import build_session
 from graphdigest.runtime.staging import fresh_folder
 
 
@@ -51,11 +54,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is stored in the shared folder and read again."""
-    docs, output = read_documents(spark, sf_dir), fresh_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents.
+
+    Each result is written to ``output/<stage>`` and read again. By default that is a new place in the shared folder.
+    """
+    docs, output = read_documents(spark, sf_dir), output or fresh_folder(spark, "corpus")
     for name, apply in STAGES:
         result = apply(spark, docs, sf_dir)
         result.write.parquet(f"{output}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{output}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("input", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the result of each stage")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.input, arguments.output)
