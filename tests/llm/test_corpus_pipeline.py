@@ -17,10 +17,9 @@ def test_planted_cases_go_and_clean_documents_become_tokens(spark, tmp_path, mon
     rows = [(n, text, "en", "abcc"[n % 4]) for n, text in (clean | toxic | poor | copies).items()]
     labels = [(n, int(n not in poor), int(n in toxic)) for n in clean | toxic | poor if n % 5]
     folder = write_corpus(tmp_path, rows + ODD_ROWS, labels)
-    monkeypatch.setattr(corpus_pipeline, "fresh_folder", lambda *_: str(tmp_path / "out"))
     monkeypatch.setattr(corpus_pipeline, "read_documents", lambda *place: with_clashes(read_documents(*place)))
 
-    tokens = corpus_pipeline.run(spark, folder).collect()
+    tokens = corpus_pipeline.run(spark, folder, str(tmp_path / "out")).collect()
 
     kept = []
     for name, _ in corpus_pipeline.STAGES[:-1]:
