@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from graphdigest.graph import Graph
 from graphdigest.operators.interests import last_clears, latest_adds, look_up_interests
-from graphdigest.runtime.joins import lookup, matching, union_all
+from graphdigest.runtime.joins import lookup, union_all
 from graphdigest.runtime.staging import stage
 from graphdigest.sources.store import DELETED, Store, upsert
 
@@ -31,13 +31,13 @@ def register_interests(graph: Graph, events: DataFrame, store: Store) -> Store:
     interests, clears = latest_adds(adds).selectExpr("*", f"CAST(NULL AS {_MOMENT}) AS stored"), last_clears(events)
     if INTERESTS in store:
         users = stage(events.selectExpr("user_id").distinct())
-        earlier = matching(store.read(INTERESTS), users, "user_id").selectExpr("*", "added AS stored")
+        earlier = store.read_matching(INTERESTS, users, "user_id").selectExpr("*", "added AS stored")
         interests = (
             union_all(interests, earlier)
             .groupBy(*_INTEREST)
             .agg(F.expr("max(added) AS added"), F.expr("max(stored) AS stored"))
         )
-        clears = union_all(clears, matching(store.read(CLEARS), users, "user_id"))
+        clears = union_all(clears, store.read_matching(CLEARS, users, "user_id"))
         clears = stage(clears.groupBy("user_id").agg(F.expr("max(cleared) AS cleared"))).frame
 
     changes = (

@@ -29,6 +29,10 @@ class Folder:
     def _path(self, name: str):
         return self._path_class(self / name)
 
+    def address(self) -> str:
+        """Return the location in a form that does not depend on the working folder."""
+        return self._system.makeQualified(self._path_class(self.location)).toString()
+
     def exists(self, name: str) -> bool:
         """Say whether the folder holds a file or subfolder of this name."""
         return self._system.exists(self._path(name))
@@ -37,6 +41,14 @@ class Folder:
         """Say whether the folder holds a subfolder of this name."""
         return self._system.isDirectory(self._path(name))
 
+    def size(self, name: str) -> int:
+        """Return the bytes of a file, or of all files in a subfolder."""
+        return self._system.getContentSummary(self._path(name)).getLength()
+
+    def changed_at(self, name: str) -> int:
+        """Return when a file or subfolder was last modified, in milliseconds."""
+        return self._system.getFileStatus(self._path(name)).getModificationTime()
+
     def matches(self, pattern: str) -> list[str]:
         """Return the last name of every path that matches a glob pattern, sorted."""
         return sorted(status.getPath().getName() for status in self._system.globStatus(self._path(pattern)) or ())
@@ -51,13 +63,17 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small file that appears complete or not at all. It must not exist yet."""
-        draft = self._path(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._system.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._system.rename(draft, self._path(name)):
+        self.publish(draft, name)
+
+    def publish(self, draft: str, name: str) -> None:
+        """Give a finished file or subfolder its name, which must be free."""
+        if self.exists(name) or not self._system.rename(self._path(draft), self._path(name)):
             raise FileExistsError(self / name)
 
 

@@ -27,9 +27,6 @@ Key = str | Sequence[str]
 SLICE_ROWS_SETTING = "spark.graphdigest.sliceRows"
 DEFAULT_SLICE_ROWS = 100_000
 
-# A key outside the heaviest ones has less than this fraction of the work, so it is joined unsplit.
-MAX_HOT_KEYS = 10_000
-
 # A measured join gets one task per this many output rows.
 ROWS_PER_TASK = 2_000_000
 MAX_TASKS = 100_000
@@ -140,12 +137,13 @@ def measure_join(left: DataFrame, right: DataFrame, on: Key) -> JoinLayout:
     counts = _rows_per_key(left, right, key)
     # Every key adds to the total, which is the group without a key; only a heavy one is also listed itself.
     groups = f"explode(IF(lefts * rights > {slice_rows}, array(NULL, struct({', '.join(key)})), array(NULL))) AS heavy"
+    # Beyond as many keys as there can be tasks, each has less than one task's share and needs no split.
     listed = (
         counts.selectExpr("lefts", "rights", groups)
         .groupBy("heavy")
         .agg(F.expr("sum(lefts * rights) AS rows"), F.expr("max(lefts) AS lefts"), F.expr("max(rights) AS rights"))
         .orderBy(F.expr("-rows"))
-        .take(MAX_HOT_KEYS + 1)
+        .take(MAX_TASKS + 1)
     )
     total = listed[0].rows if listed else 0
     tasks = max(busy_tasks(spark), min(math.ceil(total / ROWS_PER_TASK), MAX_TASKS))

@@ -13,6 +13,11 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     # Lets Spark drop a staged result once no DataFrame uses it, which long streams depend on.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams remember the id of every event, which must not fill the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Writing a few datasets at once then needs no sort of their rows.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Most shuffled rows are bare ids, so even a small partition is much work.

@@ -11,6 +11,7 @@ import threading
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -29,8 +30,16 @@ ALL_ROWS = "true"
 _setup_lock = threading.Lock()
 
 
+@cache
+def _folder_of_this_process() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="graphdigest-", ignore_cleanup_errors=True)
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """Return the folder for intermediate results. Only a local session may go without naming one."""
+    """Return the folder for intermediate results.
+
+    Only a local session may go without naming one. It gets a temporary folder that ends with the process.
+    """
     context = spark.sparkContext
     with _setup_lock:
         in_use = context.getCheckpointDir()
@@ -38,7 +47,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not folder:
             if not re.fullmatch(r"local(\[.*])?", context.master):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-            folder = tempfile.mkdtemp(prefix="graphdigest-")
+            folder = _folder_of_this_process().name
         if not in_use:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -103,7 +112,8 @@ def _row_bytes(schema: T.StructType) -> str:
     return " + ".join(terms)
 
 
-def _keep(frame: DataFrame, folder: Folder | None) -> DataFrame:
+def keep(frame: DataFrame, folder: Folder | None = None) -> DataFrame:
+    """As ``stage``, for a frame that is read several times but whose size no join needs."""
     if folder is None:
         shared_folder(frame.sparkSession)
         return frame.checkpoint()
@@ -130,7 +140,7 @@ def stage_parts(frame: DataFrame, *conditions: str, folder: Folder | None = None
         for part, test in enumerate(conditions)
         for measure in (f"count_if({test}) AS rows{part}", f"sum(IF({test}, {row_bytes}, 0)) AS size{part}")
     ]
-    kept = _keep(frame.observe(meter, *measures), folder)
+    kept = keep(frame.observe(meter, *measures), folder)
     found = meter.get
     return [
         Staged(kept if test == ALL_ROWS else kept.where(test), found[f"rows{part}"], found[f"size{part}"] or 0)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import Any
@@ -19,16 +19,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from graphdigest.runtime.files import Folder
+from graphdigest.runtime.joins import Key, Side, matching
 from graphdigest.runtime.staging import local_table
 from graphdigest.runtime.threads import together
 
 # In the changes given to ``upsert``, the optional column that marks a key for removal.
 DELETED = "_deleted"
 
-# SQL for the file that a row is read from, as ``Store.read_files`` takes it.
-FILE_OF_ROW = "substring_index(input_file_name(), '/version=', -1)"
+# SQL that shortens the path in the column ``file`` to what ``Store.read_files`` takes.
+STORED_FILE = "substring_index(file, '/version=', -1)"
 
-# Readers of a keyed table merge its versions, so they are folded into one beyond this number.
+# Readers of a keyed table merge its versions, so the newest are folded into one beyond this number.
 MAX_KEYED_VERSIONS = 16
 
 
@@ -138,6 +139,23 @@ class Store:
             raise FileNotFoundError(f"{self.folder.location} holds no table {name!r}.")
         return local_table(self.folder.spark, [], if_missing)
 
+    def read_part(self, name: str, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Return the rows of a keyed table that ``narrow`` keeps, without shuffling the others.
+
+        It is applied before the versions are merged, so it must keep or drop all versions of a key alike.
+        """
+        return self._read(name, self.tables[name], narrow)
+
+    def read_matching(self, name: str, wanted: Side, on: Key) -> DataFrame:
+        """Return the rows whose key columns ``on`` occur in ``wanted``."""
+        return self.read_part(name, lambda rows: matching(rows, wanted, on))
+
+    def folders(self, name: str) -> list[str]:
+        """Return the Parquet folders that now make up a table without a key, for readers outside this library."""
+        if self.tables[name].key:
+            raise ValueError(f"The folders of the keyed table {name!r} hold changes, which only a store can merge.")
+        return [self.folder / version_folder(name, version) for version in self.tables[name].versions]
+
     def read_last_write(self, name: str) -> DataFrame:
         """Return only the rows that the last write added to a table."""
         return self._read(name, replace(self.tables[name], versions=self.tables[name].versions[-1:]))
@@ -163,29 +181,38 @@ class Store:
         ]
         return [self.folder / name for name in present if name not in in_use]
 
-    def _read(self, name: str, table: Table) -> DataFrame:
-        spark, schema = self.folder.spark, T.StructType.fromJson(table.schema)
-        if not table.versions:
-            return local_table(spark, [], schema)
-        columns = schema.fieldNames()
+    def _last_changes(self, name: str, table: Table, narrow: Callable[[DataFrame], DataFrame] | None) -> DataFrame:
+        schema = T.StructType.fromJson(table.schema)
         if table.key:
             schema = schema.add("_commit", "long").add(DELETED, "boolean")
         paths = [self.folder / version_folder(name, version) for version in table.versions]
-        rows = spark.read.schema(schema).option("basePath", self.folder / f"table={name}").parquet(*paths)
+        reader = self.folder.spark.read.schema(schema).option("basePath", self.folder / f"table={name}")
+        rows = reader.parquet(*paths) if paths else local_table(self.folder.spark, [], schema)
+        rows = narrow(rows) if narrow else rows
         if table.key and len(paths) > 1:
             age = f"row_number() OVER (PARTITION BY {', '.join(table.key)} ORDER BY _commit DESC NULLS LAST)"
-            rows = rows.selectExpr("*", f"{age} AS _age").where("_age = 1")
-        if table.key:
-            rows = rows.where(f"{DELETED} IS NOT TRUE")
-        return rows.selectExpr(*columns)
+            rows = rows.selectExpr("*", f"{age} AS _age").where("_age = 1").drop("_age")
+        return rows
+
+    def _read(self, name: str, table: Table, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        rows = self._last_changes(name, table, narrow)
+        live = rows.where(f"{DELETED} IS NOT TRUE") if table.key else rows
+        return live.selectExpr(*(column["name"] for column in table.schema["fields"]))
 
     def _write(self, name: str, write: Write) -> Table:
         rows = write.rows.selectExpr("*", f"{self.number + 1}L AS _commit") if write.key else write.rows
         earlier = self.tables[name].versions if write.keeps_earlier and name in self.tables else []
         table = Table.of(write.rows, [*earlier, self._save(name, rows)], write.key)
-        if write.key and len(table.versions) > MAX_KEYED_VERSIONS:
-            return Table.of(write.rows, [self._save(name, self._read(name, table))], write.key)
-        return table
+        return self._folded(name, table) if write.key and len(table.versions) > MAX_KEYED_VERSIONS else table
+
+    def _folded(self, name: str, table: Table) -> Table:
+        """Merge the newest versions. An older one joins only once they have outgrown it, so it is seldom rewritten."""
+        sizes = [self.folder.size(version_folder(name, version)) for version in table.versions]
+        first = next((n for n, size in enumerate(sizes[:-1]) if size <= sum(sizes[n + 1 :])), len(sizes) - 2)
+        merged = self._last_changes(name, replace(table, versions=table.versions[first:]), None)
+        # A removal is needed for as long as an older version may hold its key.
+        version = self._save(name, merged if first else merged.where(f"{DELETED} IS NOT TRUE"))
+        return replace(table, versions=[*table.versions[:first], version])
 
     def _save(self, name: str, rows: DataFrame) -> str:
         version = new_version()

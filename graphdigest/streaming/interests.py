@@ -1,7 +1,7 @@
 """Streams over the interests that users enter. The graph is static.
 
 Copies and late events must count correctly however late they are, so no watermark is set. The ids of
-seen events stay in Spark's state store, for which a long stream should use the RocksDB provider.
+seen events stay in Spark's state store, which the library's session keeps on disk in RocksDB.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from graphdigest.graph import Graph
 from graphdigest.operators.interests import look_up_interests
 from graphdigest.plans.registration import register_interests
-from graphdigest.runtime.joins import matching, union_all
+from graphdigest.runtime.joins import union_all
 from graphdigest.runtime.staging import stage
 from graphdigest.sources.store import Store, append, upsert
 from graphdigest.streaming.batches import into_store
@@ -65,10 +65,10 @@ def count_trends(graph: Graph, events: DataFrame, output: str) -> DataStreamWrit
         picks = stage(valid.groupBy(*_PICK).agg(F.expr("count(*) AS add_count"), F.expr("1L AS user_count")))
         terms = picks.frame
         if "picks" in store:
-            seen = matching(store.read("picks"), picks, _PICK).selectExpr("*", "true AS seen")
+            seen = store.read_matching("picks", picks, _PICK).selectExpr("*", "true AS seen")
             marked = picks.frame.join(seen, list(_PICK), "left")
             picks = stage(marked.selectExpr(*_PICK, "add_count", "IF(seen, 0L, 1L) AS user_count"))
-            terms = union_all(picks.frame, matching(store.read("trends"), picks, _TREND))
+            terms = union_all(picks.frame, store.read_matching("trends", picks, _TREND))
         totals = terms.groupBy(*_TREND).agg(
             F.expr("sum(add_count) AS add_count"), F.expr("sum(user_count) AS user_count")
         )

@@ -51,6 +51,21 @@ def test_upserts_set_and_remove_keys_across_compaction(spark, tmp_path, monkeypa
         assert len(store.tables["items"].versions) <= 2
 
 
+def test_small_changes_are_folded_without_rewriting_a_large_version(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_KEYED_VERSIONS", 2)
+    store = Store.open(spark, tmp_path).commit(items=upsert(spark.range(50_000), "id"))
+    (large,) = store.tables["items"].versions
+    for key in range(3):
+        store = store.commit(items=upsert(spark.range(key, key + 1).selectExpr("id", f"true AS {DELETED}"), "id"))
+    assert store.tables["items"].versions[:-1] == [large]
+    assert sorted(tuples(store.read_matching("items", spark.range(5), "id"))) == [(3,), (4,)]
+
+
+def test_other_readers_can_ask_for_the_current_folders(spark, tmp_path):
+    store = Store.open(spark, tmp_path).commit(rows=overwrite(spark.range(3))).commit(rows=overwrite(spark.range(1)))
+    assert tuples(spark.read.parquet(*store.folders("rows"))) == [(0,)]
+
+
 def test_a_missing_table(spark, tmp_path):
     store = Store.open(spark, tmp_path)
     assert tuples(store.read("absent", "id int")) == []
