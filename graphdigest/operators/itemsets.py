@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.ml.fpm import FPGrowth
@@ -10,27 +9,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphdigest.operators.adjacency import GRAPH, graph_key, per_graph
-from graphdigest.operators.baskets import sample_baskets
 from graphdigest.runtime.joins import busy_tasks, matching, union_all
 from graphdigest.runtime.staging import Staged, stage
 from graphdigest.settings import DegreeBand
 
 # Baskets up to this size have few enough subsets to count them all.
 MAX_ENUMERATED_ITEMS = 12
+COPIES_PER_RUN = 100_000
 
 # Up to this many ids are tested inside a query plan; a longer list is joined.
 MAX_INLINE_ITEMS = 20_000
 
 
+def _with_copies(baskets: DataFrame) -> DataFrame:
+    """A row stands for as many baskets as its optional column ``copies`` says. A negative number withdraws some."""
+    return baskets if "copies" in baskets.columns else baskets.selectExpr("*", "1L AS copies")
+
+
 def item_counts(baskets: DataFrame) -> DataFrame:
     """Return every ``item`` with the number of baskets that hold it as ``freq``."""
-    graph = graph_key(baskets)
-    return baskets.selectExpr(*graph, "explode(items) AS item").groupBy(*graph, "item").agg(F.expr("count(*) AS freq"))
+    members = _with_copies(baskets).selectExpr("*", "explode(items) AS item")
+    return members.groupBy(*graph_key(baskets), "item").agg(F.expr("sum(copies) AS freq"))
 
 
 def keep_items(baskets: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Shorten baskets of node ids to those that occur as ``item`` in ``wanted``, and drop emptied ones."""
-    owner = [*graph_key(baskets), "node_id"]
+    """Shorten baskets of node ids to those that occur as ``item`` in ``wanted``, and drop emptied ones.
+
+    The other columns must tell the baskets apart.
+    """
+    owner = [column for column in baskets.columns if column != "items"]
     listed = wanted.selectExpr("item").orderBy("item").take(MAX_INLINE_ITEMS + 1)
     if len(listed) <= MAX_INLINE_ITEMS:
         is_wanted = f"item IN ({', '.join(f'{row.item}L' for row in listed)})" if listed else "false"
@@ -45,18 +52,21 @@ def with_subsets(frame: DataFrame, items: str = "items") -> DataFrame:
     return masks.selectExpr("* EXCEPT (_mask)", f"filter({items}, (item, i) -> getbit(_mask, i) = 1) AS subset")
 
 
-def frequent_itemsets(baskets: DataFrame, min_counts: Sequence[int], band: DegreeBand = DegreeBand()) -> DataFrame:
+def frequent_itemsets(
+    baskets: DataFrame, min_counts: Sequence[int], band: DegreeBand = DegreeBand(), counts: DataFrame | None = None
+) -> DataFrame:
     """Return the sets of nodes in at least as many baskets as ``min_counts`` gives for their graph.
 
     Baskets are cut down to their frequent nodes, equal ones are merged, and the subsets of what is left
     are counted. That is two aggregations whatever the size of the sets, and no task is given all the
-    baskets of one hub. ``baskets`` is read twice, so it should be staged.
+    baskets of one hub. ``baskets`` is read twice, so it should be staged, unless its item ``counts`` are given.
     """
     graph, min_count = graph_key(baskets), per_graph(min_counts)
-    short = keep_items(baskets, item_counts(baskets).where(f"freq >= {min_count}"))
+    frequent = (item_counts(baskets) if counts is None else counts).where(f"freq >= {min_count}")
+    short = _with_copies(keep_items(baskets, frequent))
+    merged = short.groupBy(*graph, "items").agg(F.expr("sum(copies) AS copies")).where("copies > 0")
     if band.highest >= MAX_ENUMERATED_ITEMS and min_counts:
-        return _grow_per_graph(short, min_counts)
-    merged = short.groupBy(*graph, "items").agg(F.expr("count(*) AS copies"))
+        return _grow_per_graph(_one_by_one(merged), min_counts)
     # The merged baskets are few bytes but much work, so they must not be left in a single partition.
     spread = merged.repartition(busy_tasks(baskets.sparkSession), "items", "copies")
     counted = with_subsets(spread).groupBy(*graph, "subset").agg(F.expr("sum(copies) AS freq"))
@@ -73,6 +83,14 @@ def grow_itemsets(baskets: Staged, min_count: int) -> DataFrame:
     return miner.fit(baskets.frame).freqItemsets.selectExpr("sort_array(items) AS items", "freq")
 
 
+def _one_by_one(merged: DataFrame) -> DataFrame:
+    """Repeat each basket by its ``copies``, in runs that are spread over the tasks."""
+    runs = merged.selectExpr("*", f"explode(sequence(0L, copies - 1, {COPIES_PER_RUN}L)) AS done")
+    spread = runs.repartition(busy_tasks(merged.sparkSession), "items", "done")
+    each = f"explode(sequence(1L, least(copies - done, {COPIES_PER_RUN}))) AS copy"
+    return spread.selectExpr(*graph_key(merged), "items", each)
+
+
 def _grow_per_graph(baskets: DataFrame, min_counts: Sequence[int]) -> DataFrame:
     if not graph_key(baskets):
         return grow_itemsets(stage(baskets), min_counts[0])
@@ -98,18 +116,7 @@ def closed_itemsets(itemsets: DataFrame) -> DataFrame:
     return compared.where("freq > coalesce(larger, 0)").selectExpr("items", "freq", "larger IS NULL AS is_maximal")
 
 
-def estimate_frequent_nodes(baskets: Staged, share: float = 0.002, risk: float = 1e-6) -> DataFrame:
-    """Return ``node_id``, ``approx_count`` and ``basket_count`` of the nodes in about ``share`` of baskets or more.
-
-    Only a sample is counted, whose size does not grow with the graph. By Hoeffding's inequality a
-    node's share in it is off by more than a quarter of ``share`` with probability at most ``risk``. So
-    nodes at ``share`` are listed and nodes under half of it are not.
-    """
-    tolerance = share / 4
-    sample = sample_baskets(baskets, math.ceil(math.log(2 / risk) / (2 * tolerance**2)))
-    frequent = item_counts(sample.frame).where(f"freq >= {math.ceil((share - tolerance) * sample.rows)}")
-    return frequent.selectExpr(
-        "item AS node_id",
-        f"bigint(rint(freq * {baskets.rows / max(sample.rows, 1)!r}D)) AS approx_count",
-        f"{baskets.rows}L AS basket_count",
-    )
+def frequent_nodes(baskets: Staged, one_in: int = 500) -> DataFrame:
+    """Return each ``node_id`` in at least one of ``one_in`` baskets, its exact ``freq`` and the ``basket_count``."""
+    frequent = item_counts(baskets.frame).where(f"freq * {one_in} >= {baskets.rows}")
+    return frequent.selectExpr("item AS node_id", "freq", f"{baskets.rows}L AS basket_count")

@@ -49,7 +49,7 @@ class Mining:
 
     settings: MiningSettings
     searches: Sequence[Search]
-    baskets: Staged
+    baskets: DataFrame
     candidate_itemsets: Staged
     candidate_rules: DataFrame
     candidate_nodes: Staged
@@ -117,16 +117,20 @@ def _choose_step(settings: MiningSettings, node_count: int, basket_count: int, c
 
 
 def mine_baskets(
-    baskets: Staged, basket_counts: Sequence[int], node_counts: Sequence[int], settings: MiningSettings
+    baskets: DataFrame,
+    basket_counts: Sequence[int],
+    node_counts: Sequence[int],
+    settings: MiningSettings,
+    item_counts: DataFrame | None = None,
 ) -> Mining:
-    """Run the support search over staged baskets, given each graph's numbers of baskets and nodes.
+    """Run the support search over stored baskets, given each graph's numbers of baskets and nodes.
 
     Confidence and lift do not depend on the support, so the rules of every step are those of the last
     step with a high enough count. The baskets are therefore mined once, not once per step.
     """
-    graph = graph_key(baskets.frame)
+    graph = graph_key(baskets)
     min_counts = [[math.ceil(support * count) for count in basket_counts] for support in settings.supports()]
-    itemsets = stage(frequent_itemsets(baskets.frame, min_counts[-1], settings.band))
+    itemsets = stage(frequent_itemsets(baskets, min_counts[-1], settings.band, item_counts))
     rules = derive_rules(itemsets, basket_counts, settings.min_confidence)
     mentions = rules.selectExpr(*graph, "freq", f"explode({RULE_NODES}) AS node_id")
     nodes = stage(mentions.groupBy(*graph, "node_id").agg(F.expr("max(freq) AS freq")))
@@ -144,7 +148,7 @@ def mine_baskets(
 def mine_graph(nodes: DataFrame, edges: DataFrame, settings: MiningSettings = MiningSettings()) -> Mining:
     """Mine the rules of one graph from the neighbourhoods of its nodes."""
     baskets, node_count = together(edges.sparkSession, lambda: stage(node_baskets(edges, settings.band)), nodes.count)
-    return mine_baskets(baskets, [baskets.rows], [node_count], settings)
+    return mine_baskets(baskets.frame, [baskets.rows], [node_count], settings)
 
 
 def mine_graphs(
@@ -159,4 +163,4 @@ def mine_graphs(
     baskets, node_counts = together(
         edges.sparkSession, lambda: stage(node_baskets(edges, settings.band)), lambda: rows_per_graph(nodes)
     )
-    return mine_baskets(baskets, rows_per_graph(baskets.frame), node_counts, settings)
+    return mine_baskets(baskets.frame, rows_per_graph(baskets.frame), node_counts, settings)

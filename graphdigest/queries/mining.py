@@ -30,7 +30,7 @@ def _staged_baskets(spark: SparkSession, folder: str) -> Staged:
 
 def approx_frequent_nodes(spark: SparkSession, folder: str) -> DataFrame:
     """Find the nodes that lie in many baskets, the only ones that rules can mention."""
-    return itemsets.estimate_frequent_nodes(_staged_baskets(spark, folder))
+    return itemsets.frequent_nodes(_staged_baskets(spark, folder)).withColumnRenamed("freq", "approx_count")
 
 
 def frequent_itemsets(spark: SparkSession, folder: str, support: FixedSupport = FixedSupport()) -> DataFrame:
@@ -88,7 +88,7 @@ def rule_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Pick the 50 mined rules with the highest lift."""
-    return rules.top_rules(StoredGraph(spark, folder).mining.rules)
+    return rules.top_rules(StoredGraph(spark, folder).rules)
 
 
 def rarest_itemsets(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,7 +98,7 @@ def rarest_itemsets(spark: SparkSession, folder: str) -> DataFrame:
 
 def rule_nodes(spark: SparkSession, folder: str) -> DataFrame:
     """List the nodes that the mined rules mention, with the part that each plays."""
-    return rules.rule_node_roles(StoredGraph(spark, folder).mining.rules)
+    return rules.rule_node_roles(StoredGraph(spark, folder).rules)
 
 
 def node_profiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,10 +108,10 @@ def node_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def rule_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group the rule nodes into themes that chains of rules hold together."""
-    return rules.rule_groups(stage(StoredGraph(spark, folder).mining.rules).frame)
+    return rules.rule_groups(stage(StoredGraph(spark, folder).rules).frame)
 
 
 def predict_missing_links(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the mined rules to the baskets, to suggest neighbours that a node probably lacks."""
     mining = StoredGraph(spark, folder).mining
-    return rules.predict_links(mining.baskets.frame, stage(mining.rules))
+    return rules.predict_links(mining.baskets, stage(mining.rules))

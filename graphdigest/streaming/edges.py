@@ -6,18 +6,21 @@ That is enough to tell its basket, stays small for a hub, and does not depend on
 
 from __future__ import annotations
 
+import math
 from functools import cache
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from graphdigest.operators.adjacency import neighbor_pairs
-from graphdigest.operators.baskets import basket_items, baskets_of, first_neighbors, owns_basket
+from graphdigest.operators.baskets import basket_items, first_neighbors, owns_basket
+from graphdigest.operators.itemsets import item_counts
 from graphdigest.operators.mining import mine_baskets
-from graphdigest.runtime.joins import matching
+from graphdigest.runtime.joins import matching, union_all
 from graphdigest.runtime.staging import stage
 from graphdigest.settings import DegreeBand, MiningSettings
-from graphdigest.sources.store import DELETED, Store, overwrite, upsert
+from graphdigest.sources.store import DELETED, Store, append, overwrite, upsert
 from graphdigest.streaming.batches import into_store
 
 _BASKET_SCHEMA = "node_id bigint, items array<bigint>"
@@ -29,7 +32,7 @@ def _changed_neighborhoods(edges: DataFrame, store: Store, band: DegreeBand) ->
     arrived = stage(first_neighbors(neighbor_pairs(edges), band))
     if "neighborhoods" not in store:
         return arrived.frame.selectExpr("*", "CAST(array() AS array<bigint>) AS earlier")
-    known = matching(store.read("neighborhoods"), arrived, "node_id").toDF("node_id", "earlier")
+    known = store.read_matching("neighborhoods", arrived, "node_id").toDF("node_id", "earlier")
     earlier = "coalesce(earlier, array())"
     merged = arrived.frame.join(known, "node_id", "left").selectExpr(
         "node_id",
@@ -58,17 +61,40 @@ def stored_baskets(store: Store) -> DataFrame:
     return store.read("baskets", _BASKET_SCHEMA)
 
 
+def _basket_changes(changed: DataFrame, band: DegreeBand) -> DataFrame:
+    """Return the new baskets of changed nodes with 1 as ``copies``, and their old ones with -1."""
+    versions = changed.selectExpr("*", "explode(array(1L, -1L)) AS copies")
+    versions = versions.selectExpr("*", "IF(copies = 1, neighbors, earlier) AS around")
+    return versions.where(owns_basket("around", band)).selectExpr(
+        "node_id", "size(around) AS degree", "copies", f"{basket_items('around')} AS items"
+    )
+
+
 def refresh_rules(
     nodes: DataFrame, edges: DataFrame, output: str, settings: MiningSettings = MiningSettings()
 ) -> DataStreamWriter:
-    """Publish after each batch the rules of all edges so far, mined from the state and not from the edges again."""
+    """Publish after each batch the rules of all edges so far, mined from the state and not from the edges again.
+
+    Each node's number of baskets is kept up to date, and changes of baskets go to a log in which they cancel out.
+    That log is scanned, but only the batch and the distinct sets of frequent nodes are shuffled.
+    """
     node_count = cache(nodes.count)
 
     def publish(batch: DataFrame, store: Store) -> None:
         changed = _changed_neighborhoods(batch, store, settings.band)
-        store = store.writing(neighborhoods=upsert(changed.drop("earlier"), "node_id"))
-        baskets = stage(baskets_of(store.read("neighborhoods"), settings.band))
-        mining = mine_baskets(baskets, [baskets.rows], [node_count()], settings)
+        changes = _basket_changes(changed, settings.band)
+        counts = stage(item_counts(changes))
+        earlier = [store.read_matching("item_counts", counts, "item")] if "item_counts" in store else []
+        totals = union_all(counts.frame, *earlier).groupBy("item").agg(F.expr("sum(freq) AS freq"))
+        basket_count = store.notes.get("basket_count", 0) + (changes.agg(F.sum("copies")).first()[0] or 0)
+        store = store.noting(basket_count=basket_count).writing(
+            neighborhoods=upsert(changed.drop("earlier"), "node_id"),
+            basket_log=append(changes),
+            item_counts=upsert(totals, "item"),
+        )
+        is_frequent = f"freq >= {math.ceil(settings.supports()[-1] * basket_count)}"
+        frequent = store.read_part("item_counts", lambda rows: matching(rows, rows.where(is_frequent), "item"))
+        mining = mine_baskets(store.read("basket_log"), [basket_count], [node_count()], settings, frequent)
         store.commit(rules=overwrite(mining.rules), search=overwrite(mining.search_report()))
 
     return into_store(edges.selectExpr("src_id", "dst_id"), output, publish)

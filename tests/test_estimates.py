@@ -7,7 +7,7 @@ import pytest
 
 from graphdigest import FixedSupport
 from graphdigest.operators.baskets import sample_baskets
-from graphdigest.operators.itemsets import estimate_frequent_nodes
+from graphdigest.operators.itemsets import frequent_nodes
 from graphdigest.operators.profiling import estimate_property_cardinality
 from graphdigest.operators.rules import fixed_support_rules
 from graphdigest.operators.sizes import estimate_loose_reach
@@ -80,9 +80,9 @@ def test_frequent_nodes_are_exact_for_few_baskets(on_odd, odd_world):
     assert Counter(on_odd["approx_frequent_nodes"]) == Counter((*entry, len(baskets)) for entry in counts.items())
 
 
-def test_frequent_nodes_from_a_sample(many_baskets):
-    found = {node: count for node, count, _ in tuples(estimate_frequent_nodes(many_baskets, share=0.1))}
-    assert found == pytest.approx({-2: 50_000, -1: 25_000}, abs=2_500)
+def test_frequent_nodes_are_counted_in_all_baskets(many_baskets):
+    found = {node: count for node, count, _ in tuples(frequent_nodes(many_baskets, one_in=10))}
+    assert found == {-2: 50_000, -1: 25_000}
 
 
 def test_sampled_rules_are_exact_for_few_baskets(on_odd, odd_world):
