@@ -1,8 +1,7 @@
 """Further interests for each user, learned from the interests that users hold together.
 
-A user is characterised by their most widely held interests, their leads. The model knows for every lead
-which share of its users hold each other interest. Pairing interests with leads, and not with each
-other, keeps the work linear even for a user who holds a large part of all interests.
+The model knows for every interest which share of its users hold each other one. A user is offered the interests
+with the highest such share under any interest of their own, however rare that one is.
 """
 
 from __future__ import annotations
@@ -11,17 +10,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphdigest.operators.ranking import first_rows
-from graphdigest.runtime.joins import fan_out, lookup, union_all
-from graphdigest.runtime.staging import Staged, stage
+from graphdigest.runtime.joins import lookup, union_all
+from graphdigest.runtime.staging import Staged, keep, stage
 
-LEADS = 4
-COMPANIONS_PER_LEAD = 25
+# Interests are paired within groups of about this size, of which most users have one. A user with more has
+# several groups that weigh less, so every interest counts and the work stays linear.
+GROUP_SIZE = 16
 
-# Added to a lead's number of users, so that a coincidence among few users weighs little.
+# Added to an interest's number of users, so that a coincidence among few users weighs little.
 SHRINKAGE = 5
 
-# Shares are summed as whole numbers of this unit, so that the order of summing cannot change a rank.
-SHARE_UNITS = 1_000_000
+# Weights are summed as whole numbers of this unit, so that the order of summing cannot change a rank.
+WEIGHT_UNITS = 1_000_000
 
 # Equally popular interests are numbered within this many hash buckets.
 BUCKETS = 1024
@@ -45,19 +45,38 @@ def _by_popularity(interests: DataFrame) -> DataFrame:
     blocks = items.groupBy("holders", "bucket").agg(F.expr("count(*) AS size"))
     starts = blocks.selectExpr("holders", "bucket", "sum(size) OVER (ORDER BY holders DESC, bucket) - size AS skipped")
     return lookup(items, starts, ["holders", "bucket"]).selectExpr(
-        "label", "name", "skipped + row_number() OVER (PARTITION BY holders, bucket ORDER BY label, name) AS item"
+        "label",
+        "name",
+        "holders",
+        "skipped + row_number() OVER (PARTITION BY holders, bucket ORDER BY label, name) AS item",
     )
 
 
-def _companion_scores(held: Staged) -> DataFrame:
-    """Return, per user and lead, the ``score`` of the items most often held with that lead."""
-    leads = stage(first_rows(held.frame, ["item"], LEADS, per=["user_id"]).selectExpr("user_id", "item AS lead"))
-    pairs = fan_out(held, leads, "user_id", scatter=False).groupBy("lead", "item").agg(F.expr("count(*) AS users"))
-    # A lead is its own commonest companion, with the number of all its users.
-    commonest = first_rows(pairs, ["-users", "item"], COMPANIONS_PER_LEAD + 1, per=["lead"])
-    share = f"users * {SHARE_UNITS} div (max(users) OVER (PARTITION BY lead) + {SHRINKAGE})"
-    model = stage(commonest.selectExpr("lead", "item", f"{share} AS score"))
-    return fan_out(leads, model, "lead").drop("lead")
+def _companions(held: DataFrame, items: Staged) -> Staged:
+    """Return, for each ``own`` item, the other items held with it: their ``score`` and ``place``, the best first."""
+    groups = f"ceil(held_count / {GROUP_SIZE})"
+    grouped = held.selectExpr("user_id", f"pmod(xxhash64(item), {groups}) AS part", "item", f"{groups} AS parts")
+    pairs = grouped.join(grouped.selectExpr("user_id", "part", "item AS own"), ["user_id", "part"]).where("own != item")
+    weights = pairs.groupBy("own", "item").agg(F.expr(f"sum({WEIGHT_UNITS} div parts) AS weight"))
+    scored = lookup(weights, items.select("item AS own", "holders"), "own").selectExpr(
+        "own", "item", f"weight / (holders + {SHRINKAGE}) AS score"
+    )
+    return stage(scored.selectExpr("*", "bigint(rank() OVER (PARTITION BY own ORDER BY -score, item)) AS place"))
+
+
+def _companion_scores(held: Staged, items: Staged, count: int) -> DataFrame:
+    """Return ``user_id``, ``item`` and ``score`` for every companion that can be among a user's best.
+
+    A user holds at most ``held_count`` of an item's companions, so its best ``count`` others come soon after.
+    """
+    sizes = held.frame.groupBy("user_id").agg(F.expr("count(*) AS held_count"))
+    counted = keep(lookup(held.frame, sizes, "user_id"))
+    model = _companions(counted, items)
+    lengths = model.frame.groupBy("own").agg(F.expr("count(*) AS companions"))
+    places = lookup(counted.withColumnRenamed("item", "own"), lengths, "own").selectExpr(
+        "user_id", "own", f"explode(sequence(1L, least(companions, held_count + {count - 1}))) AS place"
+    )
+    return lookup(places, model, ["own", "place"]).drop("own", "place")
 
 
 def recommend_interests(interests: DataFrame, count: int = 5) -> DataFrame:
@@ -71,10 +90,10 @@ def recommend_interests(interests: DataFrame, count: int = 5) -> DataFrame:
     held = stage(lookup(interests, items, ["label", "name"]).selectExpr("user_id", "item"))
     popular = f"explode(array_union(sequence(1L, {count}), sequence(item + 1, item + {count}))) AS item"
     votes = union_all(
-        _companion_scores(held),
-        held.frame.selectExpr("user_id", popular, "0L AS score").where(f"item <= {items.rows}"),
+        _companion_scores(held, items, count),
+        held.frame.selectExpr("user_id", popular, "0D AS score").where(f"item <= {items.rows}"),
         held.frame.selectExpr("*", "true AS is_held"),
     )
-    totals = votes.groupBy("user_id", "item").agg(F.expr("sum(score) AS score"), F.expr("count(is_held) AS held"))
+    totals = votes.groupBy("user_id", "item").agg(F.expr("max(score) AS score"), F.expr("count(is_held) AS held"))
     best = first_rows(totals.where("held = 0"), ["-score", "item"], count, per=["user_id"])
     return lookup(best, items, "item").selectExpr("user_id", "rank", "label", "name")

@@ -3,8 +3,11 @@
 from collections import Counter, defaultdict
 from random import Random
 
+from graphdigest import StoredGraph
+from graphdigest.operators.interests import held_interests
 from graphdigest.operators.labeling import predict_labels
-from graphdigest.operators.recommendations import recommend_interests
+from graphdigest.operators.recommendations import hide_latest, recommend_interests
+from graphdigest.runtime.staging import keep
 from tests.support import bag, frame, tuples
 
 INTERESTS = "user_id long, label string, name string"
@@ -48,6 +51,28 @@ def test_recommendations_find_hidden_interests_that_popularity_misses(spark):
     assert bag(recommend_interests(interests.repartition(3))) == suggested
 
 
+def test_the_rarest_of_five_interests_can_decide_the_suggestions(spark):
+    common = [(user, "Tag", f"common {n}") for user in range(40) for n in range(4)]
+    niches = [(user, "Tag", f"{kind} {user % 2}") for user in range(100, 110) for kind in ("niche", "companion")]
+    fifths = [(0, "Tag", "niche 0"), (1, "Tag", "niche 1")]
+    found = tuples(recommend_interests(frame(spark, common + niches + fifths, INTERESTS)))
+    assert {row[0]: row[3] for row in found if row[0] < 2 and row[1] == 1} == {0: "companion 0", 1: "companion 1"}
+
+
+def test_recommendations_beat_popularity_on_the_sample(spark, data_dir):
+    graph = StoredGraph(spark, data_dir / "sf0.1")
+    held = keep(held_interests(graph.tables.events, graph.name_index))
+    visible = hide_latest(held).select("user_id", "label", "name")
+    shown = set(tuples(visible))
+    hidden = set(tuples(held.select(*visible.columns))) - shown
+
+    holders = Counter(row[1:] for row in shown)
+    popular = sorted(holders, key=lambda interest: (-holders[interest], interest))[:100]
+    naive = sum((label, name) in [i for i in popular if (user, *i) not in shown][:5] for user, label, name in hidden)
+    hits = len(hidden & set(tuples(recommend_interests(visible).drop("rank"))))
+    assert len(hidden) >= 500 and hits > 1.5 * naive
+
+
 def test_a_user_who_holds_nearly_everything_gets_what_is_left(spark):
     rows = [(1, "Tag", f"tag {n}") for n in range(200)] + [(2, "Tag", "tag 0"), (2, "Tag", "rare"), (3, "Film", "rare")]
     found = tuples(recommend_interests(frame(spark, rows, INTERESTS)))
