@@ -1,23 +1,26 @@
 """Relational tables as a property graph, with ids that are unique and the same on every run.
 
-An id is a serial number within its source, followed by four bits that name the source. An integer key
-is its own serial number. Other rows are numbered by content, never by hash alone, so ids cannot collide.
+An id is a serial number within its source, followed by a few bits that name the source. An integer key
+that leaves room for those gives its own, even serial number. Other rows get odd ones by their content,
+never by hash alone, so ids cannot collide and one wide key changes no narrow key's id.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from graphdigest.runtime.joins import lookup, union_all
-from graphdigest.runtime.threads import SharedProperty
+from graphdigest.runtime.staging import Staged, stage
+from graphdigest.runtime.threads import SharedProperty, together
 
-MAX_SOURCES = 16
-MAX_SERIAL = 2**63 // MAX_SOURCES - 1
+# Unless more are needed or asked for, this many bits of an id name its source.
+SOURCE_BITS = 4
 
 # Rows are numbered within this many hash buckets, and equal rows in runs of at most this length.
 BUCKETS = 65_536
@@ -86,40 +89,49 @@ def _property_map(properties: Mapping[str, str]) -> Column:
 class RelationalGraph:
     """The graph that a list of node sources and a list of edge sources describe."""
 
-    def __init__(self, node_sources: Sequence[NodeSource], edge_sources: Sequence[EdgeSource]) -> None:
-        if max(len(node_sources), len(edge_sources)) > MAX_SOURCES:
-            raise ValueError(f"A graph may have at most {MAX_SOURCES} node sources and as many edge sources.")
+    def __init__(
+        self, node_sources: Sequence[NodeSource], edge_sources: Sequence[EdgeSource], source_bits: int = SOURCE_BITS
+    ) -> None:
+        """Ids stay the same when sources are appended, for as long as ``source_bits`` can number them."""
         self.node_sources = list(node_sources)
         self.edge_sources = list(edge_sources)
+        self._stride = 2 ** max(source_bits, (max(len(node_sources), len(edge_sources)) - 1).bit_length())
+        self._widest = 2**62 // self._stride - 1
+
+    def _own_serial(self, source: NodeSource, key: str) -> str:
+        """Return SQL for the serial that follows from a key alone; null unless that is a narrow integer."""
+        if not isinstance(source.rows.schema[source.key].dataType, T.IntegralType):
+            return "bigint(NULL)"
+        return f"IF({key} BETWEEN {-self._widest} AND {self._widest}, 2 * bigint({key}), NULL)"
 
     @SharedProperty
-    def _self_numbered(self) -> list[NodeSource]:
-        """The sources whose keys are integers that leave room for the source bits. File statistics mostly tell."""
-        sources = [s for s in self.node_sources if isinstance(s.rows.schema[s.key].dataType, T.IntegralType)]
-        out_of_range = f"NOT BETWEEN {-MAX_SERIAL} AND {MAX_SERIAL}"
-        too_wide = [
-            source.rows.where(f"{source.key} {out_of_range}").selectExpr(f"{place} AS place")
-            for place, source in enumerate(sources)
-        ]
-        excluded = {row.place for row in union_all(*too_wide).distinct().collect()} if sources else set()
-        return [source for place, source in enumerate(sources) if place not in excluded]
-
-    def _serials(self, source: NodeSource) -> DataFrame:
-        """Return the ``serial`` of every ``key`` of a node source."""
-        if source in self._self_numbered:
-            return source.rows.selectExpr(f"{source.key} AS key", f"bigint({source.key}) AS serial")
-        return numbered(source.rows.selectExpr(f"{source.key} AS key"))
+    def _other_serials(self) -> dict[NodeSource, Staged]:
+        """The ``serial`` of every remaining ``key`` of each source. File statistics mostly show that there is none."""
+
+        def number(source: NodeSource) -> Staged:
+            keys = source.rows.selectExpr(f"{source.key} AS key")
+            if isinstance(keys.schema["key"].dataType, T.IntegralType):
+                keys = keys.where(f"key NOT BETWEEN {-self._widest} AND {self._widest}")
+            return stage(numbered(keys).selectExpr("key", "2 * serial + 1 AS serial"))
+
+        jobs = [partial(number, source) for source in self.node_sources]
+        return dict(zip(self.node_sources, together(self.node_sources[0].rows.sparkSession, *jobs)))
+
+    def _with_serial(self, rows: DataFrame, source: NodeSource, key: str, serial: str) -> DataFrame:
+        """Add the column ``serial`` for the node of ``source`` that the column ``key`` names."""
+        own, others = self._own_serial(source, key), self._other_serials[source]
+        if not others.rows:
+            return rows.selectExpr("*", f"{own} AS {serial}")
+        found = lookup(rows, others.select(f"key AS {key}", f"serial AS {serial}"), key, "left")
+        return found.withColumn(serial, F.expr(f"coalesce({own}, {serial})"))
 
     def _node_id(self, source: NodeSource, serial: str) -> str:
-        return f"{serial} * {MAX_SOURCES} + {self.node_sources.index(source)}"
+        return f"{serial} * {self._stride} + {self.node_sources.index(source)}"
 
     def _nodes_of(self, source: NodeSource) -> DataFrame:
         rows = source.rows.select(F.expr(f"{source.key} AS key"), _property_map(source.properties).alias("props"))
-        if source in self._self_numbered:
-            rows = rows.selectExpr("*", "bigint(key) AS serial")
-        else:
-            rows = rows.join(self._serials(source), "key")
-        return rows.withColumn("labels", F.lit([source.label])).selectExpr(
+        labelled = self._with_serial(rows, source, "key", "serial").withColumn("labels", F.lit([source.label]))
+        return labelled.selectExpr(
             f"{self._node_id(source, 'serial')} AS node_id", "labels", "props", "string(key) AS source_key"
         )
 
@@ -131,14 +143,13 @@ class RelationalGraph:
         if owner is None:
             rows = numbered(rows)
         for side, end in ends.items():
-            if end.is_owner and end.node in self._self_numbered:
-                rows = rows.selectExpr("*", f"bigint({side}_key) AS {side}_serial")
-            else:
-                rows = lookup(rows, self._serials(end.node).toDF(f"{side}_key", f"{side}_serial"), f"{side}_key")
+            if not end.is_owner:
+                rows = lookup(rows, end.node.rows.selectExpr(f"{end.node.key} AS {side}_key"), f"{side}_key", "semi")
+            rows = self._with_serial(rows, end.node, f"{side}_key", f"{side}_serial")
         typed = rows.withColumns({"edge_type": F.lit(source.edge_type), "props": _property_map(source.properties)})
         serial = f"{owner}_serial" if owner else "serial"
         return typed.selectExpr(
-            f"{serial} * {MAX_SOURCES} + {self.edge_sources.index(source)} AS edge_id",
+            f"{serial} * {self._stride} + {self.edge_sources.index(source)} AS edge_id",
             *(f"{self._node_id(end.node, f'{side}_serial')} AS {side}_id" for side, end in ends.items()),
             "edge_type",
             "props",

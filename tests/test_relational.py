@@ -94,3 +94,16 @@ def test_serials_are_unique_among_copies_and_ignore_row_order(spark, monkeypatch
     )
     assert found == reordered
     assert Counter(row[:2] for row in found) == Counter(rows) and len({row[2] for row in found}) == len(rows)
+
+
+def test_many_sources_and_a_wide_key_leave_other_ids_alone(spark):
+    def node_ids(keys):
+        source = relational.NodeSource("Row", frame(spark, [(key,) for key in keys], "id long"), "id", {})
+        ends = relational.End(source, "id", is_owner=True), relational.End(source, "id")
+        loops = [relational.EdgeSource(f"KEY_{number}", source.rows, *ends) for number in range(17)]
+        graph = relational.RelationalGraph([source], loops)
+        return graph, set(bag(graph.nodes().select("source_key", "node_id")))
+
+    (_, narrow), (graph, with_wide) = node_ids([-3, 0, 8]), node_ids([-3, 0, 8, 2**63 - 1])
+    assert narrow < with_wide and len({node_id for _, node_id in with_wide}) == 4
+    assert len(bag(graph.edges().select("edge_id"))) == 4 * 17
