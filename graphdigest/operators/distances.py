@@ -3,21 +3,39 @@
 from __future__ import annotations
 
 import math
+import uuid
+from collections import defaultdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphdigest.operators.adjacency import from_both_ends
+from graphdigest.operators.adjacency import from_both_ends, neighbor_pairs
 from graphdigest.runtime.files import Folder
-from graphdigest.runtime.joins import lookup, matching, union_all
-from graphdigest.runtime.staging import ALL_ROWS, Staged, scratch_folder, stage, stage_parts
+from graphdigest.runtime.joins import lookup, union_all
+from graphdigest.runtime.staging import ALL_ROWS, Staged, keep, scratch_folder, stage, stage_parts
 
-# Finished levels are merged into one staged frame when there are this many, to keep plans short.
-MAX_OPEN_LEVELS = 32
+# Sources in the dense core of a graph meet within this many levels. Only if some do not are chains contracted.
+PLAIN_LEVELS = 5
 
 WORD_BITS = 64
 
 
+class _Log:
+    """Rows that successive passes add and never rewrite. They are read back as one table, so plans stay short."""
+
+    def __init__(self, scratch: Folder) -> None:
+        self._folder = Folder(scratch.spark, scratch / uuid.uuid4().hex)
+
+    def add(self, rows: DataFrame, condition: str = ALL_ROWS) -> Staged:
+        """Write ``rows``, and return those that meet an SQL condition."""
+        self._schema = rows.schema
+        return stage_parts(rows, condition, folder=self._folder)[0]
+
+    def read(self) -> DataFrame:
+        """Return all rows so far."""
+        return self._folder.spark.read.schema(self._schema).parquet(self._folder.location, recursiveFileLookup=True)
+
+
 def _arcs(edges: DataFrame) -> DataFrame:
     return from_both_ends(edges.where("src_id != dst_id")).drop("is_forward")
 
@@ -35,30 +53,34 @@ def _advance(arcs: DataFrame, frontier: Staged, scratch: Folder) -> tuple[Staged
     return reached.select("neighbor_id AS node_id", "hops", "nearest_id"), rest.select("node_id", "neighbor_id")
 
 
-def _chain_ends(arcs: DataFrame, scratch: Folder) -> DataFrame:
+def _chain_ends(arcs: DataFrame, scratch: Folder, stops: Staged | None = None) -> DataFrame:
     """Follow each arc straight through nodes with exactly two arcs, to ``end_id`` after ``length`` edges.
 
-    In every pass a walk appends the walk that continues it, so its length doubles. It knows the
-    ``least`` node behind it; meeting that again means a ring without exits, which is dropped.
+    In every pass an unfinished walk appends the walk that continues it, so its length doubles. It knows the
+    ``least`` node behind it; meeting that again means a ring without exits, which is dropped. No walk passes
+    one of ``stops``. ``entered_from`` is null unless a walk starts within a chain.
     """
     # Of two neighbours, either one is the exclusive or of both with the other.
     sides = arcs.groupBy("node_id").agg(F.expr("count(*) AS arcs"), F.expr("bit_xor(neighbor_id) AS both"))
-    first_steps = lookup(arcs, sides.where("arcs = 2"), "node_id", "left").selectExpr(
+    inner = sides.where("arcs = 2") if stops is None else lookup(sides.where("arcs = 2"), stops, "node_id", "anti")
+    first_steps = lookup(arcs, inner, "node_id", "left").selectExpr(
         "node_id",
         "both ^ neighbor_id AS entered_from",
         "node_id AS last_id",
         "neighbor_id AS end_id",
         "1 AS length",
         "node_id AS least",
+        "false AS is_done",
     )
-    walks, growing = stage_parts(first_steps, ALL_ROWS, "length = 1", folder=scratch)
-    longest = 1
+    walks, longest = _Log(scratch), 1
+    growing = walks.add(first_steps)
     while growing.rows:
-        longest *= 2
-        onward = walks.where("entered_from IS NOT NULL").select(
+        within_chains = walks.read().where(f"entered_from IS NOT NULL AND (is_done OR length = {longest})")
+        onward = within_chains.selectExpr(
             "node_id AS end_id", "entered_from AS last_id", "struct(last_id, end_id, length, least) AS more"
         )
-        joined = lookup(walks.frame, onward, ["last_id", "end_id"], "left").where("NOT least <=> more.least")
+        longest *= 2
+        joined = lookup(growing.frame, onward, ["last_id", "end_id"], "left").where("NOT least <=> more.least")
         doubled = joined.selectExpr(
             "node_id",
             "entered_from",
@@ -67,23 +89,25 @@ def _chain_ends(arcs: DataFrame, scratch: Folder) -> DataFrame:
             "length + coalesce(more.length, 0) AS length",
             "least(least, more.least) AS least",
         )
-        walks, growing = stage_parts(doubled, ALL_ROWS, f"length = {longest}", folder=scratch)
-    return walks.frame
+        growing = walks.add(doubled.selectExpr("*", f"length < {longest} AS is_done"), "NOT is_done")
+    return walks.read().where("is_done")
 
 
 def _finish_along_chains(arcs: DataFrame, frontier: Staged, scratch: Folder) -> DataFrame:
-    """Return the frontier and all that lies beyond it, crossing a whole chain in each pass."""
-    walks = _chain_ends(lookup(arcs, frontier, "node_id", "anti"), scratch)
-    known = improved = frontier
+    """Return the frontier and all that lies beyond it. A pass crosses whole chains, and writes only improvements."""
+    walks, known = _chain_ends(lookup(arcs, frontier, "node_id", "anti"), scratch), _Log(scratch)
+
+    def best(rows: DataFrame) -> DataFrame:
+        nearest = F.expr("min((hops, nearest_id, is_new)) AS best")
+        return rows.groupBy("node_id").agg(nearest).selectExpr("node_id", "best.*")
+
+    improved = known.add(frontier.frame.selectExpr("*", "false AS is_new"))
     while improved.rows:
         reached = lookup(walks, improved.select("node_id AS end_id", "hops", "nearest_id"), "end_id")
-        offers = union_all(
-            reached.selectExpr("node_id", "hops + length AS hops", "nearest_id", "true AS is_new"),
-            known.frame.selectExpr("node_id", "hops", "nearest_id", "false AS is_new"),
-        )
-        best = offers.groupBy("node_id").agg(F.expr("min((hops, nearest_id, is_new)) AS best"))
-        known, improved = stage_parts(best.selectExpr("node_id", "best.*"), ALL_ROWS, "is_new", folder=scratch)
-    return known.frame.drop("is_new")
+        offers = reached.selectExpr("node_id", "hops + length AS hops", "nearest_id", "true AS is_new")
+        rivals = lookup(known.read(), offers.select("node_id").distinct(), "node_id", "semi")
+        improved = known.add(best(union_all(offers, rivals)).where("is_new").withColumn("is_new", F.lit(False)))
+    return best(known.read()).drop("is_new")
 
 
 def nearest_sources(edges: DataFrame, sources: Staged) -> DataFrame:
@@ -108,68 +132,80 @@ def nearest_sources(edges: DataFrame, sources: Staged) -> DataFrame:
         return stage(union_all(*levels)).frame
 
 
-def _advance_all(arcs: DataFrame, state: Staged, frontier: Staged, words: range) -> list[Staged]:
-    """Move all searches one level on, and return the new state and its frontier.
+def _contracted(arcs: DataFrame, sources: Staged, scratch: Folder) -> DataFrame:
+    """Drop the leaves that are no sources, and replace each chain by one arc of its ``length``."""
+    degrees = arcs.groupBy("node_id").agg(F.expr("count(*) AS arcs"))
+    leaves = stage(lookup(degrees.where("arcs = 1"), sources, "node_id", "anti"), scratch)
+    for end in ("node_id", "neighbor_id"):
+        arcs = lookup(arcs, leaves.select(f"node_id AS {end}"), end, "anti")
+    chains = _chain_ends(arcs.drop("length"), scratch, sources).where("entered_from IS NULL AND node_id != end_id")
+    shortest = chains.groupBy("node_id", F.expr("end_id AS neighbor_id")).agg(F.expr("min(length) AS length"))
+    return keep(shortest, scratch)
 
-    A node's ``fresh`` bits are the searches that have just reached it, and its ``recent`` bits those of
-    the last two levels. An edge spans at most one level, so older visits need not be remembered.
+
+def _as_set(words: list[int]) -> int:
+    """Join signed words, the lowest first, into one set of bits."""
+    return sum(word % 2**WORD_BITS << WORD_BITS * place for place, word in enumerate(words))
+
+
+def _search_all(arcs: DataFrame, numbered: Staged, scratch: Folder, passes: float = math.inf) -> DataFrame | None:
+    """Return after how many ``hops`` the ``searches`` reach each source, or ``None`` if that takes more passes.
+
+    A row of the log says that searches arrive at a node, each as one bit. A pass sends the earliest pending
+    arrivals along their arcs. It ends when all searches that are still running have met each other.
     """
-    arriving = (f"fresh{word} AS arriving{word}" for word in words)
-    spread = lookup(arcs, frontier, "node_id").selectExpr("neighbor_id AS node_id", *arriving)
-    fresh = [f"(coalesce(bit_or(arriving{word}), 0) & ~coalesce(bit_or(recent{word}), 0))" for word in words]
-    recent = [f"({fresh[word]} | coalesce(bit_or(fresh{word}), 0))" for word in words]
-    # Rows are picked by flags. From a filter on all words, the optimiser infers exponentially many others.
-    columns = [f"({' | '.join(fresh)}) != 0 AS is_fresh", f"({' | '.join(recent)}) != 0 AS is_recent"]
-    for word in words:
-        columns += [f"{fresh[word]} AS fresh{word}", f"{recent[word]} AS recent{word}"]
-    advanced = union_all(spread, state.frame).groupBy("node_id").agg(*map(F.expr, columns))
-    return stage_parts(advanced.where("is_recent"), ALL_ROWS, "is_fresh")
-
-
-def _settle(waiting: Staged, sources: Staged, frontier: Staged, words: range, hops: int) -> list[Staged]:
-    """Split the waiting pairs into those that have just met or never will, and those that go on waiting."""
-
-    def has(bits: str, number: str) -> str:
-        return f"getbit({bits}[{number} div {WORD_BITS}], {number} % {WORD_BITS}) = 1"
-
-    fresh = [f"fresh{word}" for word in words]
-    alive = frontier.frame.selectExpr(f"array({', '.join(f'coalesce(bit_or({word}), 0)' for word in fresh)})")
-    arrivals = matching(frontier.frame, sources, "node_id").select("node_id", F.array(*fresh).alias("arrived"))
-    pairs = lookup(waiting.frame, arrivals.toDF("high_id", "arrived"), "high_id", "left")
-    outcomes = pairs.withColumn("alive", alive.scalar()).selectExpr(
-        *("low_id", "low", "high_id", "high"),
-        f"IF({has('arrived', 'low')}, {hops}, NULL) AS hops",
-        f"{has('alive', 'low')} AND {has('alive', 'high')} AS may_meet",
-    )
-    return stage_parts(outcomes, "hops IS NOT NULL OR NOT may_meet", "hops IS NULL AND may_meet")
+    words = [f"word{place}" for place in range(numbered.rows // WORD_BITS + 1)]
+    own_bit = f"shiftleft(1L, number % {WORD_BITS})"
+    starts = [f"IF(number div {WORD_BITS} = {place}, {own_bit}, 0L) AS {word}" for place, word in enumerate(words)]
+    any_bits = F.expr(f"array({', '.join(f'bit_or({word})' for word in words)})")
+    unseen = [f"({word} & ~coalesce(seen[{place}], 0))" for place, word in enumerate(words)]
+
+    arrivals, met = _Log(scratch), defaultdict(int)
+    pending = arrivals.add(numbered.frame.selectExpr("node_id", "0 AS hops", *starts))
+    while pending.rows:
+        # One row per source and distance, and one per distance for all other nodes.
+        tallies = lookup(pending.frame, numbered, "node_id", "left").groupBy("hops", "number").agg(any_bits).collect()
+        now, running = min(hops for hops, _, _ in tallies), 0
+        for hops, number, searches in tallies:
+            running |= _as_set(searches)
+            met[number] |= _as_set(searches) if hops == now else 0
+        if all(not running & ~met[number] for number in range(numbered.rows) if running >> number & 1):
+            break
+        if (passes := passes - 1) < 0:
+            return None
+        sent = lookup(arcs, pending.where(f"hops = {now}"), "node_id")
+        offers = union_all(
+            sent.selectExpr("neighbor_id AS node_id", "hops + length AS hops", *words),
+            pending.frame.where(f"hops > {now}"),
+        )
+        merged = offers.groupBy("node_id", "hops").agg(*(F.expr(f"bit_or({word}) AS {word}") for word in words))
+        visits = arrivals.read().where(f"hops <= {now}").groupBy("node_id").agg(any_bits.alias("seen"))
+        # A filter on the words themselves would let the optimiser infer exponentially many others.
+        fresh = merged.join(visits, "node_id", "left").selectExpr("node_id", "hops", f"array({', '.join(unseen)}) bits")
+        pending = arrivals.add(
+            fresh.where("exists(bits, word -> word != 0)").selectExpr(
+                "node_id", "hops", *(f"bits[{place}] AS {word}" for place, word in enumerate(words))
+            )
+        )
+    return lookup(arrivals.read(), numbered, "node_id").select("number", "hops", F.array(*words).alias("searches"))
 
 
 def pairwise_distances(edges: DataFrame, sources: Staged) -> DataFrame:
     """Return ``low_id``, ``high_id`` and ``hops`` for every two of a few sources; null where nothing joins them.
 
-    All searches run together, each as one bit in a few words per node. They stop when every pair has
-    met or one of its two searches has run dry. See Then et al., "The More the Merrier: Efficient
-    Multi-Source Graph Traversal" (2014).
+    All searches run together, as in Then et al., "The More the Merrier: Efficient Multi-Source Graph
+    Traversal" (2014). The edges are read once, and a chain costs passes by the logarithm of its length.
     """
     numbered = stage(sources.frame.selectExpr("node_id", "row_number() OVER (ORDER BY node_id) - 1 AS number"))
-    words = range(numbered.rows // WORD_BITS + 1)
-    own_bits = [
-        f"IF(number div {WORD_BITS} = {word}, shiftleft(1L, number % {WORD_BITS}), 0L) AS {kind}{word}"
-        for word in words
-        for kind in ("fresh", "recent")
-    ]
-    state = frontier = numbered.select("node_id", *own_bits)
-    pairs = numbered.frame.where("number > 0").selectExpr(
-        "node_id AS high_id", "number AS high", "explode(sequence(0, number - 1)) AS low"
-    )
-    waiting = stage(lookup(pairs, numbered.select("number AS low", "node_id AS low_id"), "low"))
-
-    arcs, hops, levels = _arcs(edges), 0, [waiting.frame.selectExpr("*", "0 AS hops").limit(0)]
-    while waiting.rows:
-        hops += 1
-        state, frontier = _advance_all(arcs, state, frontier, words)
-        settled, waiting = _settle(waiting, numbered, frontier, words, hops)
-        levels.append(settled.frame)
-        if len(levels) > MAX_OPEN_LEVELS:
-            levels = [stage(union_all(*levels)).frame]
-    return union_all(*levels).selectExpr("low_id", "high_id", "hops")
+    lows = "explode(sequence(0, number - 1)) AS low"
+    with scratch_folder(edges.sparkSession) as scratch:
+        arcs = keep(neighbor_pairs(edges.where("src_id != dst_id")).drop("edge_count"), scratch)
+        arcs = arcs.selectExpr("*", "1 AS length")
+        found = _search_all(arcs, numbered, scratch, PLAIN_LEVELS)
+        if found is None:
+            found = _search_all(_contracted(arcs, sources, scratch), numbered, scratch)
+        has_met = f"getbit(searches[low div {WORD_BITS}], low % {WORD_BITS}) = 1"
+        meetings = found.where("number > 0").selectExpr("*", lows).groupBy("number", "low")
+        shortest = keep(meetings.agg(F.expr(f"min(IF({has_met}, hops, NULL)) AS hops")))
+    named = lookup(shortest, numbered.select("number AS low", "node_id AS low_id"), "low")
+    return lookup(named, numbered, "number").selectExpr("low_id", "node_id AS high_id", "hops")

@@ -6,9 +6,10 @@ from random import Random
 
 import pytest
 
+from graphdigest.operators import distances
 from graphdigest.operators.components import graph_components
 from graphdigest.operators.distances import nearest_sources, pairwise_distances
-from graphdigest.runtime.staging import stage
+from graphdigest.runtime.staging import stage, stage_parts
 from tests import brute_force, worlds
 from tests.support import bag, frame, tuples
 
@@ -61,6 +62,20 @@ def test_nearest_sources_along_long_chains_rings_and_loops(spark):
     assert bag(found.select("node_id", "hops", "nearest_id")) == expected
 
 
+def test_a_long_chain_between_sources_takes_few_passes(spark, monkeypatch):
+    legs = [(node, -node) for node in range(100, 400)]
+    edges = worlds.edge_rows([*pairwise(range(2001)), *legs, *pairwise([500, *range(3000, 3100), 700]), (9000, 9001)])
+    sources, writes = [0, 1, 1500, 2000, 9000, 9999], []
+
+    def counted(*arguments, **options):
+        writes.append(None)
+        return stage_parts(*arguments, **options)
+
+    monkeypatch.setattr(distances, "stage_parts", counted)
+    found = pairwise_distances(frame(spark, edges, "graph_edges"), stage(ids(spark, sources)))
+    assert bag(found) == all_distances(edges, sources) and len(writes) < 50
+
+
 def test_distances_among_more_sources_than_fit_one_word(spark):
     random = Random(4)
     edges = worlds.edge_rows([(random.randrange(150), random.randrange(20)) for _ in range(260)] + [(200, 202)])
