@@ -6,36 +6,51 @@ A line is rejected for the first reason that applies: ``malformed``, ``unknown_k
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphdigest.functions.properties import sorted_properties
-from graphdigest.functions.records import IDENTITY_FIELDS, parse_record, record_fault, record_properties
+from graphdigest.functions.records import IDENTITY_FIELDS, RECORD_FIELDS, parse_record, record_fault, record_properties
 from graphdigest.operators.adjacency import GRAPH
-from graphdigest.runtime.joins import lookup, matching, union_all
-from graphdigest.runtime.staging import Staged, stage
+from graphdigest.runtime.joins import lookup, union_all
+from graphdigest.runtime.staging import Staged, keep, stage
 
 # One row for the element that a line defines, and one for each end of an edge.
-MENTIONS = """inline(IF(is_edge,
+MENTIONS = """inline(IF(kind = 'edge',
     array((true, element_id AS id, true), (false, src_id AS id, false), (false, dst_id AS id, false)),
     array((false, element_id AS id, true))
 )) AS (about_edge, about_id, defines)"""
 
 
-def line_heads(lines: DataFrame, per: Sequence[str]) -> DataFrame:
-    """Read just the ids of each line, with the ``reason`` to reject it if one shows in the line alone."""
-    parsed = lines.withColumn("record", parse_record("line_text", IDENTITY_FIELDS))
+def _parsed(lines: DataFrame, fields: str) -> DataFrame:
+    parsed = lines.withColumn("record", parse_record("line_text", fields))
     return parsed.withColumn("reason", record_fault("record")).selectExpr(
-        *per,
-        "line_id",
-        "reason",
-        "record.kind = 'edge' AS is_edge",
+        "*",
+        "record.kind",
         "record.id AS element_id",
-        "record.src AS src_id",
-        "record.dst AS dst_id",
+        "IF(record.kind = 'edge', record.src, NULL) AS src_id",
+        "IF(record.kind = 'edge', record.dst, NULL) AS dst_id",
+    )
+
+
+def line_heads(lines: DataFrame) -> DataFrame:
+    """Replace each line's text by its kind and ids, and the ``reason`` to reject it if one shows in the line alone."""
+    return _parsed(lines, IDENTITY_FIELDS).drop("record", "line_text")
+
+
+def parse_lines(lines: DataFrame, keep_text: bool = False) -> DataFrame:
+    """As ``line_heads``, with ``labels``, ``edge_type`` and ``props`` as well."""
+    return (
+        _parsed(lines, RECORD_FIELDS)
+        .withColumn("props", record_properties("record"))
+        .selectExpr(
+            "* EXCEPT (record)" if keep_text else "* EXCEPT (record, line_text)",
+            "IF(kind = 'node', coalesce(record.labels, array()), NULL) AS labels",
+            "IF(kind = 'edge', record.type, NULL) AS edge_type",
+        )
     )
 
 
@@ -45,61 +60,62 @@ class CheckedLines:
 
     lines: DataFrame
     per: Sequence[str]
-    heads: Staged
+    parsed: DataFrame
     faults: Staged
 
     def rejected(self) -> DataFrame:
-        """Return the rejected lines with their ``reason``."""
+        """Return the rejected lines with their text and ``reason``."""
         return lookup(self.lines, self.faults, [*self.per, "line_id"])
 
     def records(self) -> DataFrame:
-        """Return all lines with their ``reason``, null for a kept line, and their fields as typed columns."""
-        marked = lookup(self.lines, self.faults, [*self.per, "line_id"], "left")
-        parsed = marked.withColumn("record", parse_record("line_text"))
-        return parsed.withColumn("props", record_properties("record")).selectExpr(
-            "* EXCEPT (record)",
-            "record.kind",
-            "record.id AS element_id",
-            "IF(record.kind = 'node', coalesce(record.labels, array()), NULL) AS labels",
-            "IF(record.kind = 'edge', record.src, NULL) AS src_id",
-            "IF(record.kind = 'edge', record.dst, NULL) AS dst_id",
-            "IF(record.kind = 'edge', record.type, NULL) AS edge_type",
-        )
+        """Return all parsed lines with their ``reason``, null for a kept line."""
+        return lookup(self.parsed.drop("reason"), self.faults, [*self.per, "line_id"], "left")
+
+    def kept(self) -> DataFrame:
+        """Return the parsed lines that are not rejected."""
+        return self.records().where("reason IS NULL")
 
     def skeleton(self) -> tuple[DataFrame, DataFrame]:
-        """Return the kept nodes and the kept edges with ids only, which needs no second look at the text."""
-        kept = lookup(self.heads.frame, self.faults, [*self.per, "line_id"], "anti")
+        """Return the kept nodes and the kept edges with ids only."""
+        kept = self.kept()
         return (
-            kept.where("NOT is_edge").selectExpr(*self.per, "element_id AS node_id"),
-            kept.where("is_edge").selectExpr(*self.per, "element_id AS edge_id", "src_id", "dst_id"),
+            kept.where("kind = 'node'").selectExpr(*self.per, "element_id AS node_id"),
+            kept.where("kind = 'edge'").selectExpr(*self.per, "element_id AS edge_id", "src_id", "dst_id"),
         )
 
 
-def check_lines(lines: DataFrame, per: Sequence[str] = (GRAPH,), known_nodes: DataFrame | None = None) -> CheckedLines:
-    """Validate each file on its own. Edges may also end at a ``node_id`` that ``known_nodes`` has for the file.
+def check_lines(
+    lines: DataFrame,
+    per: Sequence[str] = (GRAPH,),
+    known_nodes: Callable[[Staged], DataFrame] | None = None,
+    parse: Callable[[DataFrame], DataFrame] = parse_lines,
+) -> CheckedLines:
+    """Validate each file on its own. Each line is parsed once, by ``line_heads`` if only its ids are needed.
+
+    Edges may also end at those of the missing ``node_id`` of their file that ``known_nodes`` returns.
 
     Only ids are shuffled, never text. One aggregation counts how often each id is defined, and only the
     few ids defined twice or never are joined back, so neither a hub nor a flood of copies is a hot spot.
     """
-    heads = stage(line_heads(lines, per))
-    mentions = heads.frame.where("reason IS NULL").selectExpr(*per, "line_id", MENTIONS)
+    parsed = keep(parse(lines))
+    mentions = parsed.where("reason IS NULL").selectExpr(*per, "line_id", MENTIONS)
     element = [*per, "about_edge", "about_id"]
     counted = mentions.groupBy(*element).agg(
         F.expr("count_if(defines) AS definitions"), F.expr("min(IF(defines, line_id, NULL)) AS first_line")
     )
     suspects = stage(counted.where("definitions != 1"))
     if known_nodes is not None:
-        known = known_nodes.selectExpr(*per, "false AS about_edge", "node_id AS about_id", "0L AS definitions")
-        cleared = matching(known, suspects, element)
-        suspects = stage(lookup(suspects.frame, cleared, [*element, "definitions"], "anti"))
+        known = known_nodes(suspects.where("definitions = 0").select(*per, "about_id AS node_id"))
+        cleared = known.selectExpr(*per, "false AS about_edge", "node_id AS about_id")
+        suspects = stage(lookup(suspects.frame, cleared, element, "anti"))
     conflicts = (
         lookup(mentions, suspects, element)
         .where("definitions = 0 OR (defines AND line_id > first_line)")
         .groupBy(*per, "line_id")
         .agg(F.expr("IF(bool_or(defines), 'duplicate', 'dangling') AS reason"))
     )
-    unsound = heads.frame.where("reason IS NOT NULL").selectExpr(*per, "line_id", "reason")
-    return CheckedLines(lines, per, heads, stage(union_all(unsound, conflicts)))
+    unsound = parsed.where("reason IS NOT NULL").selectExpr(*per, "line_id", "reason")
+    return CheckedLines(lines, per, parsed, stage(union_all(unsound, conflicts)))
 
 
 def element_changes(old: DataFrame, new: DataFrame, *per: str) -> DataFrame:

@@ -4,19 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphdigest.operators.adjacency import GRAPH
-from graphdigest.operators.dumps import check_lines
+from graphdigest.operators.adjacency import GRAPH, hops_from
 from graphdigest.operators.mining import SEARCH_SCHEMA, Search, mine_graphs
 from graphdigest.operators.nodes import discovered_captions
 from graphdigest.operators.paths import PATH_COLUMNS, connecting_paths
 from graphdigest.operators.rules import RULE_COLUMNS
-from graphdigest.plans.loading import open_for, replace_graphs
+from graphdigest.plans.loading import checked_records, open_for, replace_graphs
 from graphdigest.runtime.joins import union_all
-from graphdigest.runtime.staging import stage
+from graphdigest.runtime.staging import keep, stage
 from graphdigest.runtime.threads import together
 from graphdigest.settings import MiningSettings
 from graphdigest.sources.datasets import DatasetFolders
@@ -35,11 +35,17 @@ def _fingerprints(source: DumpSource, dumps: Sequence[Dump]) -> dict[Dump, str]:
 
 
 def _load_changed(source: DumpSource, folders: DatasetFolders, dumps: Sequence[Dump]) -> None:
-    fingerprints = _fingerprints(source, dumps)
-    changed = [dump for dump in dumps if folders.open(dump.dataset).notes.get("fingerprint") != fingerprints[dump]]
+    """Load the dumps that differ from what is stored. If all have new names, that need not wait for their digests."""
+    notes = {dump: folders.open(dump.dataset).notes for dump in dumps}
+    if all(notes[dump].get("file_name") != dump.file_name for dump in dumps):
+        changed, jobs = dumps, (partial(job, source, dumps) for job in (_fingerprints, checked_records))
+        fingerprints, records = together(source.spark, *jobs)
+    else:
+        fingerprints = _fingerprints(source, dumps)
+        changed = [dump for dump in dumps if notes[dump].get("fingerprint") != fingerprints[dump]]
+        records = checked_records(source, changed) if changed else None
     if changed:
-        stores = [open_for(folders, dump, fingerprints[dump]) for dump in changed]
-        replace_graphs(folders, stores, check_lines(source.lines_of(changed)).records())
+        replace_graphs(folders, [open_for(folders, dump, fingerprints[dump]) for dump in changed], records)
 
 
 def _summarize(folders: DatasetFolders, stores: Sequence[Store], settings: MiningSettings) -> None:
@@ -52,7 +58,7 @@ def _summarize(folders: DatasetFolders, stores: Sequence[Store], settings: Minin
     results = {
         "search": mining.search_report(),
         "rules": mining.rules,
-        "paths": connecting_paths(edges, mining.rule_nodes, captions),
+        "paths": connecting_paths(keep(hops_from(edges, mining.rule_nodes)), mining.rule_nodes, captions),
     }
     rows = union_all(*(frame.selectExpr("*", f"'{name}' AS table") for name, frame in results.items()))
     folders.overwrite([store.noting(settings=asdict(settings)) for store in stores], rows, _SUMMARY_COLUMNS)

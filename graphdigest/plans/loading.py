@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphdigest.operators.adjacency import GRAPH
-from graphdigest.operators.dumps import check_lines
-from graphdigest.plans.general import RESULT_TABLES
+from graphdigest.operators.dumps import check_lines, line_heads
+from graphdigest.runtime.joins import union_all
 from graphdigest.runtime.staging import local_table
 from graphdigest.sources.datasets import DatasetFolders
 from graphdigest.sources.dump_files import Dump, DumpSource, numbered_dumps
 from graphdigest.sources.store import Store, overwrite
-from graphdigest.sources.tables import EDGES, NODES
+from graphdigest.sources.tables import EDGES, NODES, without_graph
 
 QUARANTINE = "rejected_lines"
 
@@ -26,6 +26,12 @@ _LOADED_COLUMNS = {
 }
 
 
+def checked_records(source: DumpSource, dumps: Sequence[Dump]) -> DataFrame:
+    """Return the kept nodes and edges of dumps as typed rows, and their rejected lines with text and ``reason``."""
+    checked = check_lines(source.lines_of(dumps))
+    return union_all(checked.kept(), checked.rejected())
+
+
 def replace_graphs(folders: DatasetFolders, stores: Sequence[Store], records: DataFrame) -> list[Store]:
     """Replace the nodes, edges and rejected lines of each store by checked ``records``, in one pass over them.
 
@@ -39,7 +45,7 @@ def replace_graphs(folders: DatasetFolders, stores: Sequence[Store], records: Da
         *("labels", "src_id", "dst_id", "edge_type", "props"),
         *(f"IF(reason IS NULL, NULL, {column}) AS {column}" for column in _LOADED_COLUMNS[QUARANTINE]),
     )
-    return folders.overwrite([store.without(*RESULT_TABLES) for store in stores], rows, _LOADED_COLUMNS)
+    return folders.overwrite([without_graph(store) for store in stores], rows, _LOADED_COLUMNS)
 
 
 def open_for(folders: DatasetFolders, dump: Dump, fingerprint: str | None = None) -> Store:
@@ -53,9 +59,9 @@ def load_datasets(source: DumpSource, output: str, datasets: Sequence[str] | Non
     A dataset without a dump has the status ``no_dump``, and whatever is stored for it stays.
     """
     spark, folders = source.spark, DatasetFolders(source.spark, output)
-    listing = source.listing(datasets)
+    listing = source.listing(datasets, last=1)
     dumps = [found[-1] for found in listing.values() if found]
-    records = check_lines(source.lines_of(dumps)).records()
+    records = checked_records(source, dumps)
     stores = replace_graphs(folders, [open_for(folders, dump) for dump in dumps], records)
 
     outcomes = [(number, *dump, "loaded") for number, dump in enumerate(dumps)]
@@ -73,7 +79,7 @@ def replay_snapshots(source: DumpSource, output: str, datasets: Sequence[str] |
     spark, folders = source.spark, DatasetFolders(source.spark, output)
     waves = [[dump for dump in wave if dump] for wave in zip_longest(*source.listing(datasets).values())]
     dumps = [dump for wave in waves for dump in wave]
-    records = check_lines(source.lines_of(dumps)).records()
+    records = checked_records(source, dumps)
     before, after = [], []
     for wave in waves:
         files = records.where(F.col("file_name").isin([dump.file_name for dump in wave]))
@@ -95,6 +101,6 @@ def replay_snapshots(source: DumpSource, output: str, datasets: Sequence[str] |
 def quarantine_dumps(source: DumpSource, output: str, datasets: Sequence[str] | None = None) -> Store:
     """Validate every dump, not only the last ones, and store the rejected lines with their text and reason."""
     dumps = [dump for found in source.listing(datasets).values() for dump in found]
-    rejected = check_lines(source.lines_of(dumps)).rejected()
+    rejected = check_lines(source.lines_of(dumps), parse=line_heads).rejected()
     table = rejected.selectExpr("line_id", "dataset", "file_name", "line_text", "reason")
     return Store.open(source.spark, output).commit(**{QUARANTINE: overwrite(table)})

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphdigest.operators.adjacency import GRAPH
-from graphdigest.operators.dumps import check_lines, element_changes, rule_changes
+from graphdigest.operators.dumps import check_lines, element_changes, line_heads, rule_changes
 from graphdigest.operators.mining import mine_graphs
 from graphdigest.settings import MiningSettings
 from graphdigest.sources.dump_files import Dump, DumpSource, NoDumpError, numbered_dumps
@@ -19,26 +19,26 @@ def latest_elements(source: DumpSource, dataset: str | None = None) -> DataFrame
     dumps = source.latest(None if dataset is None else [dataset])
     if dataset is not None and not dumps:
         raise NoDumpError(f"The dataset {dataset!r} has no dump.")
-    return check_lines(source.lines_of(dumps)).records().where("reason IS NULL").selectExpr(*_ELEMENT_COLUMNS)
+    return check_lines(source.lines_of(dumps)).kept().selectExpr(*_ELEMENT_COLUMNS)
 
 
 def _last_two(source: DumpSource) -> tuple[list[Dump], str]:
     """Return the last two dumps of each dataset that has several, and the SQL condition for the older ones."""
-    versioned = [found for found in source.listing().values() if len(found) > 1]
+    versioned = [found for found in source.listing(last=2).values() if len(found) > 1]
     return [found[age] for age in (-2, -1) for found in versioned], f"{GRAPH} < {len(versioned)}"
 
 
 def latest_changes(source: DumpSource) -> DataFrame:
     """Return the nodes and edges that each dataset's last dump adds, removes or changes."""
     dumps, is_old = _last_two(source)
-    kept = check_lines(source.lines_of(dumps)).records().where("reason IS NULL")
+    kept = check_lines(source.lines_of(dumps)).kept()
     return element_changes(kept.where(is_old), kept.where(f"NOT {is_old}"), "dataset")
 
 
 def latest_rule_changes(source: DumpSource, settings: MiningSettings = MiningSettings()) -> DataFrame:
     """Mine each dataset's last two dumps, all in the same jobs, and compare their rules."""
     dumps, is_old = _last_two(source)
-    nodes, edges = check_lines(source.lines_of(dumps)).skeleton()
+    nodes, edges = check_lines(source.lines_of(dumps), parse=line_heads).skeleton()
     mined = mine_graphs(nodes, edges, len(dumps), settings).rules
     rules = mined.join(F.broadcast(numbered_dumps(source.spark, dumps)), GRAPH)
     return rule_changes(rules.where(is_old), rules.where(f"NOT {is_old}"), "dataset")

@@ -10,14 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphdigest.runtime.files import Folder, literal_pattern
-from graphdigest.runtime.staging import local_table, stage
+from graphdigest.runtime.joins import lookup
+from graphdigest.runtime.staging import Staged, keep, local_table, stage
 
 DUMP_SUFFIX = ".dump"
 DUMP_LINE_SCHEMA = "line_id bigint, dataset string, file_name string, line_text string"
 
-# The list of dumps is job metadata, held in memory like Spark's own list of input files.
-MAX_DUMPS = 100_000
-
 
 class NoDumpError(FileNotFoundError):
     """A dataset that was asked for by name has no dump."""
@@ -42,18 +40,19 @@ class DumpSource(ABC):
     spark: SparkSession
 
     @abstractmethod
-    def _files(self, datasets: Sequence[str] | None) -> Iterable[tuple[str, str | None]]:
-        """Yield the dataset and name of each dump, and a dataset that may have none with the name ``None``."""
+    def _files(self, datasets: Sequence[str] | None, last: int | None) -> Iterable[tuple[str, str | None]]:
+        """Yield the dataset and name of all dumps or the ``last`` ones; the name is ``None`` if there may be none."""
 
     @abstractmethod
     def _lines(self, dumps: Sequence[Dump]) -> DataFrame:
         """Return the lines of at least these dumps."""
 
-    def listing(self, datasets: Sequence[str] | None = None) -> dict[str, list[Dump]]:
-        """Return the dumps of all datasets, or of the named ones, ascending by code point: ``v9`` follows ``v10``."""
-        files = list(self._files(datasets))
-        if len(files) > MAX_DUMPS:
-            raise ValueError(f"One run handles at most {MAX_DUMPS} dumps; name the datasets to work on.")
+    def listing(self, datasets: Sequence[str] | None = None, last: int | None = None) -> dict[str, list[Dump]]:
+        """Return the dumps of all datasets, or of the named ones, ascending by code point: ``v9`` follows ``v10``.
+
+        The list is job metadata, like Spark's own list of input files. ``last`` keeps only that many per dataset.
+        """
+        files = list(self._files(datasets, last))
         listing = {dataset: [] for dataset in sorted(datasets or {dataset for dataset, _ in files})}
         for dump in sorted(Dump(dataset, name) for dataset, name in files if name is not None):
             listing[dump.dataset].append(dump)
@@ -61,7 +60,7 @@ class DumpSource(ABC):
 
     def latest(self, datasets: Sequence[str] | None = None) -> list[Dump]:
         """Return the last dump of each dataset that has one."""
-        return [dumps[-1] for dumps in self.listing(datasets).values() if dumps]
+        return [dumps[-1] for dumps in self.listing(datasets, last=1).values() if dumps]
 
     def lines_of(self, dumps: Sequence[Dump]) -> DataFrame:
         """Return the lines of the given dumps, with each dump's place in the list as ``graph_no``."""
@@ -75,10 +74,11 @@ class DumpTable(DumpSource):
         self.spark = lines.sparkSession
         self.lines = lines
 
-    def _files(self, datasets: Sequence[str] | None) -> Iterable[tuple[str, str | None]]:
+    def _files(self, datasets: Sequence[str] | None, last: int | None) -> Iterable[tuple[str, str | None]]:
         lines = self.lines if datasets is None else self.lines.where(F.col("dataset").isin(list(datasets)))
         names = lines.selectExpr("dataset", f"IF(endswith(file_name, '{DUMP_SUFFIX}'), file_name, NULL) AS file_name")
-        return names.distinct().take(MAX_DUMPS + 1)
+        age = F.expr("row_number() OVER (PARTITION BY dataset ORDER BY file_name DESC)")
+        return names.distinct().withColumn("age", age).where(f"age <= {last}" if last else "true").drop("age").collect()
 
     def _lines(self, dumps: Sequence[Dump]) -> DataFrame:
         """Filter by file name, which lets the scan skip most other dumps."""
@@ -86,40 +86,53 @@ class DumpTable(DumpSource):
 
 
 class DumpFolders(DumpSource):
-    """Dumps as the text files ``<root>/<dataset>/*.dump``."""
+    """Dumps as ``<root>/<dataset>/*.dump``, each a text file or a folder of ``part-*`` text files."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = Folder(spark, root)
 
-    def _files(self, datasets: Sequence[str] | None) -> Iterable[tuple[str, str | None]]:
+    def _files(self, datasets: Sequence[str] | None, last: int | None) -> Iterable[tuple[str, str | None]]:
         found = [name for name in self.root.matches("[^._]*") if self.root.is_folder(name)]
         if not found:
             raise FileNotFoundError(f"{self.root.location} holds neither a table of dump lines nor dataset folders.")
         for dataset in found if datasets is None else set(found) & set(datasets):
-            for name in self.root.matches(f"{literal_pattern(dataset)}/*{DUMP_SUFFIX}") or [None]:
+            for name in self.root.matches(f"{literal_pattern(dataset)}/*{DUMP_SUFFIX}")[-(last or 0) :] or [None]:
                 yield dataset, name
 
     def _lines(self, dumps: Sequence[Dump]) -> DataFrame:
-        """Number each line by the byte offset of its input split plus its place in that split.
+        """Number each line by the byte offset of its input split in the dump, plus its place in that split.
 
-        That rises through a file without any task seeing more than a split. It depends on where Spark
+        That rises through a dump without any task seeing more than a split. It depends on where Spark
         cuts the files, so the lines are staged to give every later scan the same numbers.
         """
         if not dumps:
             return local_table(self.spark, [], DUMP_LINE_SCHEMA)
-        lines = self.spark.read.text([self.root / literal_pattern("/".join(dump)) for dump in dumps]).selectExpr(
+        places = [self.root / literal_pattern("/".join(dump)) for dump in dumps]
+        lines = self.spark.read.text(places).selectExpr(
             "value AS line_text",
             "_metadata.file_path AS path",
             "_metadata.file_block_start AS split_start",
             "monotonically_increasing_id() AS read_order",
         )
         place = "row_number() OVER (PARTITION BY path, split_start ORDER BY read_order)"
-        names = "split(url_decode(replace(path, '+', '%2B')), '/')"
-        numbered = lines.selectExpr(
-            f"split_start + {place} - IF(split_start = 0, 1, 0) AS line_id",
-            f"element_at({names}, -2) AS dataset",
-            f"element_at({names}, -1) AS file_name",
-            "line_text",
+        numbered = lines.selectExpr("*", f"split_start + {place} - IF(split_start = 0, 1, 0) AS place")
+        return keep(
+            lookup(numbered, self._file_starts(places), "path").selectExpr(
+                "file_start + place AS line_id", "dataset", "file_name", "line_text"
+            )
+        )
+
+    def _file_starts(self, places: Sequence[str]) -> Staged:
+        """Return the ``path`` of every file with its dump, and the bytes of that dump's earlier files."""
+        files = self.spark.read.format("binaryFile").load(list(places)).selectExpr("_metadata.file_path path", "length")
+        dump = f"IF(endswith(path, '{DUMP_SUFFIX}'), path, regexp_replace(path, '/[^/]*$', ''))"
+        names = f"split(url_decode(replace({dump}, '+', '%2B')), '/')"
+        return stage(
+            files.selectExpr(
+                "path",
+                f"element_at({names}, -2) AS dataset",
+                f"element_at({names}, -1) AS file_name",
+                f"sum(length) OVER (PARTITION BY {dump} ORDER BY path) - length AS file_start",
+            )
         )
-        return stage(numbered).frame

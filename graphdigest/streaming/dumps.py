@@ -7,11 +7,13 @@ that it can affect, which is why kept elements are stored with their line.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from graphdigest.operators.dumps import MENTIONS, check_lines, line_heads
+from graphdigest.operators.dumps import check_lines, line_heads, parse_lines
 from graphdigest.plans.loading import QUARANTINE
 from graphdigest.runtime.joins import matching, union_all
 from graphdigest.runtime.staging import stage
@@ -24,28 +26,32 @@ EDGES = "dump_edges"
 
 _FILE = ("dataset", "file_name")
 _LINE = (*_FILE, "line_id", "line_text")
+_EDGE_AND_ENDS = "stack(3, true, element_id, false, src_id, false, dst_id) AS (about_edge, about_id)"
 
 
 def _reopened_lines(batch: DataFrame, store: Store) -> DataFrame:
     """Return the stored lines that define, or wait for, an element that the batch defines."""
-    sound = line_heads(batch, _FILE).selectExpr(*_FILE, "is_edge AS about_edge", "element_id AS about_id", "reason")
+    sound = line_heads(batch).selectExpr(*_FILE, "kind = 'edge' AS about_edge", "element_id AS about_id", "reason")
     arrived = stage(sound).where("reason IS NULL")
-    waiting = store.read(QUARANTINE).where("reason = 'dangling'").selectExpr("*", "true AS is_edge")
-    concerns = union_all(
-        store.read(NODES).selectExpr(*_LINE, "false AS about_edge", "node_id AS about_id"),
-        store.read(EDGES).selectExpr(*_LINE, "true AS about_edge", "edge_id AS about_id"),
-        waiting.selectExpr(*_LINE, MENTIONS),
-    )
-    return matching(concerns, arrived, [*_FILE, "about_edge", "about_id"]).selectExpr(*_LINE)
+
+    def concerned(table: str, *about: str) -> DataFrame:
+        element = [*_FILE, "about_edge", "about_id"]
+        return store.read_part(table, lambda rows: matching(rows.selectExpr("*", *about), arrived, element))
+
+    return union_all(
+        concerned(NODES, "false AS about_edge", "node_id AS about_id"),
+        concerned(EDGES, "true AS about_edge", "edge_id AS about_id"),
+        concerned(QUARANTINE, _EDGE_AND_ENDS).where("reason = 'dangling'"),
+    ).selectExpr(*_LINE)
 
 
 def _ingest(batch: DataFrame, store: Store) -> None:
     lines, known_nodes = batch.selectExpr(*_LINE, "false AS reopened"), None
     if NODES in store:
         both = union_all(lines, _reopened_lines(batch, store).selectExpr("*", "true AS reopened"))
-        lines = stage(both.groupBy(*_LINE).agg(F.expr("bool_or(reopened) AS reopened"))).frame
-        known_nodes = store.read(NODES)
-    records = stage(check_lines(lines, _FILE, known_nodes).records()).frame
+        lines = both.groupBy(*_LINE).agg(F.expr("bool_or(reopened) AS reopened"))
+        known_nodes = partial(store.read_matching, NODES, on=[*_FILE, "node_id"])
+    records = check_lines(lines, _FILE, known_nodes, parse=partial(parse_lines, keep_text=True)).records()
 
     nodes = records.where("kind = 'node' AND reason IS NULL").selectExpr(
         *_LINE, "element_id AS node_id", "labels", "props"

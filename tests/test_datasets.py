@@ -7,7 +7,6 @@ import pytest
 
 from graphdigest import StoredGraph, Tables
 from graphdigest.plans import datasets
-from graphdigest.plans.general import summary_paths
 from graphdigest.plans.loading import QUARANTINE, load_datasets, quarantine_dumps
 from graphdigest.plans.snapshots import latest_elements
 from graphdigest.sources.datasets import DatasetFolders
@@ -80,6 +79,11 @@ def test_loading_replaces_only_the_named_datasets_that_have_a_dump(spark, tmp_pa
     assert [(tables.nodes.count(), tables.edges.count()) for tables in stored] == [(1, 0), (3, 3), (3, 3)]
 
 
+def test_only_the_last_of_very_many_dumps_is_listed(spark):
+    lines = spark.range(150_000).selectExpr("id AS line_id", "string(id % 2) AS dataset", "id || '.dump' AS file_name")
+    assert DumpTable(lines).latest() == [Dump("0", "99998.dump"), Dump("1", "99999.dump")]
+
+
 def test_text_files_keep_their_line_order_across_splits(spark, tmp_path):
     session, texts = spark.newSession(), ["", "", *clique(9)]
     session.conf.set("spark.sql.files.maxPartitionBytes", "400")
@@ -102,7 +106,7 @@ def test_summarising_resumes_after_a_stop_and_keeps_nothing_of_an_earlier_dump(s
     folders, files = DatasetFolders(spark, tmp_path), {("a", "v1.dump"): clique(3), ("b", "v1.dump"): clique(4)}
     datasets.summarize_datasets(source(spark, files), tmp_path)
     untouched = folders.open("b")
-    assert bag(untouched.read("paths")) == bag(summary_paths(StoredGraph(spark, folders.location("b"))))
+    assert bag(untouched.read("paths")) == bag(StoredGraph(spark, folders.location("b")).paths)
 
     rewritten = source(spark, files | {("a", "v1.dump"): [node_line(node) for node in range(6)]})
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
