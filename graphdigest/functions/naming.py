@@ -7,11 +7,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from graphdigest.runtime.joins import lookup
+from graphdigest.runtime.staging import Staged, stage
+
 # The name shown for a node that has none.
 UNKNOWN_NAME = "Unknown"
 
-# The catalog becomes part of the query plan, which is sound only for a short list.
-MAX_LABELS = 10_000
+# A catalog of up to this many labels becomes part of the query plan. A longer one is joined.
+INLINE_LABELS = 200
 
 # SQL for one row per distinct, non-null ``label`` of a node. Most nodes have one, which needs no cleaning.
 EACH_LABEL = (
@@ -38,6 +41,7 @@ class Naming:
     """Turns a label catalog into expressions over ``node_id``, ``labels`` and ``props``.
 
     Naming a node then needs no join: it is a projection that runs in the scan of the node table.
+    The expressions apply to what ``prepared`` returns.
     """
 
     def __init__(self, default_properties: Mapping[str, str | None]) -> None:
@@ -49,11 +53,16 @@ class Naming:
     @classmethod
     def from_catalog(cls, catalog: DataFrame) -> Naming:
         """Read a frame of ``label``, ``pos`` and ``default_property``."""
-        rows = catalog.selectExpr("pos", "label", "default_property").orderBy("pos").take(MAX_LABELS + 1)
-        if len(rows) > MAX_LABELS:
-            raise ValueError(f"A catalog may list at most {MAX_LABELS} labels.")
+        entries = catalog.selectExpr("pos", "label", "default_property")
+        rows = entries.orderBy("pos").take(INLINE_LABELS + 1)
+        if len(rows) > INLINE_LABELS:
+            return _JoinedNaming(stage(entries))
         return cls({row.label: row.default_property for row in rows})
 
+    def prepared(self, nodes: DataFrame) -> DataFrame:
+        """Return the nodes with whatever else the expressions need."""
+        return nodes
+
     def _first_listed(self, names: Column) -> Column:
         """The one of ``names`` that the catalog lists first, or null."""
         return F.get(F.array_intersect(self._labels, names), 0)
@@ -77,3 +86,20 @@ class Naming:
         unlisted = F.coalesce(F.try_element_at("props", label_like), F.expr("CAST(node_id AS string)"))
         name = F.when(F.arrays_overlap("labels", self._labels), listed).otherwise(unlisted)
         return F.concat(F.expr("get(labels, 0)"), F.lit(":"), name)
+
+
+class _JoinedNaming(Naming):
+    """Names nodes by a long catalog. Each node is joined to just the entries for its own labels and keys."""
+
+    def __init__(self, catalog: Staged) -> None:
+        self._catalog = catalog
+        self._labels = F.expr("coalesce(entries.label, array())")
+        self._keys = F.expr("map_from_arrays(entries.label, entries.default_property)")
+
+    def prepared(self, nodes: DataFrame) -> DataFrame:
+        """Look the entries up once per shape of node. Shapes are mostly few, and the nodes then need no shuffle."""
+        shaped = nodes.selectExpr("*", "sort_array(array_union(labels, map_keys(props))) AS shape")
+        words = shaped.select("shape").distinct().selectExpr("shape", "explode(shape) AS label")
+        entries = F.expr("sort_array(collect_list(struct(pos, label, default_property))) AS entries")
+        by_shape = lookup(words, self._catalog, "label").groupBy("shape").agg(entries)
+        return lookup(shaped, stage(by_shape), "shape", "left")

@@ -90,6 +90,18 @@ def discover_edge_types(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
+def unwritable_names(catalog: DataFrame, name: str) -> DataFrame:
+    """List what catalog files cannot hold, as ``entry`` (of the column ``name``) and ``property``.
+
+    A property is changed by a comma, a bracket or a blank at its edge. A null property stands for an entry that
+    would be skipped: one without a name, or a label that is spelled like the header.
+    """
+    skipped = f"'', '{LABEL_HEADER}'" if name == "label" else "''"
+    listed = catalog.selectExpr(f"{name} AS entry", "explode(array_append(properties, NULL)) AS property")
+    is_changed = parse_property_list("property") != F.array("property")
+    return listed.where(F.when(F.isnull("property"), F.expr(f"entry IN ({skipped})")).otherwise(is_changed))
+
+
 def audit_catalog(nodes: DataFrame, catalog: DataFrame) -> DataFrame:
     """Say for each label and property whether it is declared, used by nodes, or both."""
     pairs = union_all(

@@ -35,12 +35,12 @@ def node_kinds(nodes: DataFrame) -> DataFrame:
 
 def display_names(nodes: DataFrame, naming: Naming) -> DataFrame:
     """Return ``node_id`` and the ``display_name`` by which texts speak of it."""
-    return nodes.select("node_id", naming.display_name().alias("display_name"))
+    return naming.prepared(nodes).select("node_id", naming.display_name().alias("display_name"))
 
 
 def node_captions(nodes: DataFrame, naming: Naming) -> DataFrame:
     """Return ``node_id`` and the ``caption`` that it has on paths."""
-    return nodes.select("node_id", naming.caption().alias("caption"))
+    return naming.prepared(nodes).select("node_id", naming.caption().alias("caption"))
 
 
 def discovered_captions(nodes: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def discovered_captions(nodes: DataFrame) -> DataFrame:
 
 def node_profiles(nodes: DataFrame, ids: Side, naming: Naming) -> DataFrame:
     """Describe the given nodes by ``display_name`` and their ``props`` without placeholders."""
-    return nodes_with_ids(nodes, ids).select(
+    return naming.prepared(nodes_with_ids(nodes, ids)).select(
         "node_id", naming.display_name().alias("display_name"), known_properties().alias("props")
     )
 
@@ -70,7 +70,7 @@ def with_label_and_name(rows: DataFrame, captions: Side) -> DataFrame:
 
 def node_names(nodes: DataFrame, naming: Naming) -> DataFrame:
     """Return the ``name`` of each ``node_id`` under every ``label`` that names it, and its lower-cased ``name_key``."""
-    labelled = nodes.selectExpr("node_id", "props", EACH_LABEL)
+    labelled = naming.prepared(nodes).selectExpr("*", EACH_LABEL)
     named = labelled.withColumn("name", naming.name_under(F.col("label"))).where("name IS NOT NULL")
     return named.selectExpr("label", "lower(name) AS name_key", "name", "node_id")
 

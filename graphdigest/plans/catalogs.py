@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame
 
-from graphdigest.graph import CATALOG
-from graphdigest.operators.catalog import declared_labels, discover_edge_types, discover_labels
-from graphdigest.runtime.staging import stage
-from graphdigest.sources.catalog_files import write_edge_catalog, write_node_catalog
+from graphdigest.operators.catalog import declared_labels, discover_edge_types, discover_labels, unwritable_names
+from graphdigest.runtime.staging import keep
+from graphdigest.sources.catalog_files import edge_catalog_files, node_catalog_files, publish_catalog
 from graphdigest.sources.store import Store, overwrite
-from graphdigest.sources.tables import Tables
+from graphdigest.sources.tables import CATALOG, Tables
+
+# How many of the names that a file cannot hold a warning spells out.
+WARNED_NAMES = 20
 
 
 def store_catalog(files: Tables, graph_folder: str) -> Store:
@@ -18,15 +22,30 @@ def store_catalog(files: Tables, graph_folder: str) -> Store:
     return Store.open(files.spark, graph_folder).commit(**{CATALOG: overwrite(catalog)})
 
 
+def _checked(catalog: DataFrame, name: str) -> DataFrame:
+    catalog = keep(catalog)
+    if lost := unwritable_names(catalog, name).orderBy("entry", "property").take(WARNED_NAMES):
+        names = ", ".join(repr(entry if key is None else f"{entry}.{key}") for entry, key in lost)
+        warnings.warn(f"Catalog files cannot hold some names, which will not read back as they are: {names}.")
+    return catalog
+
+
 def export_node_catalog(nodes: DataFrame, output: str) -> DataFrame:
-    """Derive the label catalog from the nodes, write it as two CSV files and return it."""
-    catalog = stage(discover_labels(nodes)).frame
-    write_node_catalog(catalog, output)
+    """Derive the label catalog from the nodes, publish it as two CSV files and return it."""
+    catalog = _checked(discover_labels(nodes), "label")
+    publish_catalog(Store.open(nodes.sparkSession, output), node_catalog_files(catalog))
     return catalog
 
 
 def export_edge_catalog(nodes: DataFrame, edges: DataFrame, output: str) -> DataFrame:
-    """Derive the edge-type catalog from the graph, write it as a CSV file and return it."""
-    catalog = stage(discover_edge_types(nodes, edges)).frame
-    write_edge_catalog(catalog, output)
+    """Derive the edge-type catalog from the graph, publish it as a CSV file and return it."""
+    catalog = _checked(discover_edge_types(nodes, edges), "edge_type")
+    publish_catalog(Store.open(nodes.sparkSession, output), edge_catalog_files(catalog))
     return catalog
+
+
+def export_catalogs(nodes: DataFrame, edges: DataFrame, output: str) -> DataFrame:
+    """Publish both catalogs in one commit, and return that of the labels."""
+    labels, types = _checked(discover_labels(nodes), "label"), _checked(discover_edge_types(nodes, edges), "edge_type")
+    publish_catalog(Store.open(nodes.sparkSession, output), node_catalog_files(labels) | edge_catalog_files(types))
+    return labels

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from graphdigest.functions.properties import sorted_properties
-from graphdigest.graph import CATALOG, StoredGraph
+from graphdigest.graph import StoredGraph
 from graphdigest.operators import nodes, profiling
 from graphdigest.operators.catalog import audit_catalog, declared_properties
 from graphdigest.plans.catalogs import export_edge_catalog, export_node_catalog, store_catalog
 from graphdigest.runtime.staging import fresh_folder
-from graphdigest.sources.tables import Tables
+from graphdigest.sources.tables import CATALOG, Tables
 
 
 def load_catalog(spark: SparkSession, folder: str) -> DataFrame:

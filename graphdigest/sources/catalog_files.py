@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphdigest.functions.properties import format_property_list
 from graphdigest.runtime.files import Folder
 from graphdigest.runtime.staging import scratch_folder
+from graphdigest.sources.store import Store, new_version
 
 # The cells of each file, by position.
 CATALOG_COLUMNS = {
@@ -16,6 +19,9 @@ CATALOG_COLUMNS = {
     "edge_types": ("edge_type", "source_label", "target_label", "property_list"),
 }
 
+# The note of a commit that names, by kind, the catalog files that the library has published in the folder.
+PUBLISHED_FILES = "catalog_files"
+
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
@@ -31,38 +37,56 @@ def read_catalog_file(spark: SparkSession, path: str, kind: str) -> DataFrame:
     )
 
 
-def _write_file(ordered: DataFrame, output: str, kind: str) -> None:
-    """Write a one-partition frame as the single file ``<kind>.csv``.
+def _own_file(folder: Folder, kind: str) -> str | None:
+    """Find a file that the folder's owner put there, whose name may start with that of its dataset."""
+    found = folder.matches(f"{{,*_}}{kind}.csv")
+    if len(found) > 1:
+        raise ValueError(f"{folder.location} holds several files for {kind!r}: {found}.")
+    return found[0] if found else None
 
-    A file of that name with other content may have been written by hand, so finding one is an error.
-    """
-    spark = ordered.sparkSession
-    with scratch_folder(spark) as scratch:
-        ordered.select(*CATALOG_COLUMNS[kind]).write.csv(scratch / kind, header=True, **_DIALECT)
+
+def find_catalog_file(store: Store, kind: str) -> str | None:
+    """Return the name of the folder's file of this kind: the owner's, or else the one published last."""
+    if kind not in CATALOG_COLUMNS:
+        return None
+    return _own_file(store.folder, kind) or store.notes.get(PUBLISHED_FILES, {}).get(kind)
+
+
+def _as_text(lines: DataFrame, kind: str) -> str:
+    with scratch_folder(lines.sparkSession) as scratch:
+        ordered = lines.coalesce(1).sortWithinPartitions("line_no").select(*CATALOG_COLUMNS[kind])
+        ordered.write.csv(scratch / kind, header=True, quoteAll=True, **_DIALECT)
         (part,) = scratch.matches(f"{kind}/part-*.csv")
-        text = scratch.read_text(f"{kind}/{part}")
-    folder, name = Folder(spark, output), f"{kind}.csv"
-    if not folder.exists(name):
-        folder.create_text(name, text)
-    elif folder.read_text(name) != text:
-        raise FileExistsError(f"{folder / name} already holds a different catalog.")
-
-
-def write_node_catalog(catalog: DataFrame, output: str) -> None:
-    """Write a label catalog, which has one row per label, as ``node_labels.csv`` and ``node_types.csv``."""
-    lines = catalog.withColumn("property_list", format_property_list("properties"))
-    ordered = lines.coalesce(1).sortWithinPartitions("pos")
-    for kind in ("node_labels", "node_types"):
-        _write_file(ordered, output, kind)
-
-
-def write_edge_catalog(catalog: DataFrame, output: str) -> None:
-    """Write an edge-type catalog as ``edge_types.csv``, with ``|`` between the labels of an end."""
-    lines = catalog.withColumns(
-        {
-            "source_label": F.expr("nullif(array_join(source_labels, '|'), '')"),
-            "target_label": F.expr("nullif(array_join(target_labels, '|'), '')"),
-            "property_list": format_property_list("properties"),
-        }
-    )
-    _write_file(lines.coalesce(1).sortWithinPartitions("edge_type"), output, "edge_types")
+        return scratch.read_text(f"{kind}/{part}")
+
+
+def publish_catalog(store: Store, files: Mapping[str, DataFrame]) -> Store:
+    """Write catalog files, given by kind as ``line_no`` and cells, and switch to all of them in one commit.
+
+    Each run writes to a new ``catalog=<version>`` folder. A file that the folder's owner put there would take
+    precedence and is never replaced, so finding one is an error.
+    """
+    if own := next(filter(None, (_own_file(store.folder, kind) for kind in files)), None):
+        raise FileExistsError(f"{store.folder / own} already holds a catalog.")
+    version = new_version()
+    names = {kind: f"catalog={version}/{kind}.csv" for kind in files}
+    for kind, lines in files.items():
+        store.folder.create_text(names[kind], _as_text(lines, kind))
+    return store.noting(**{PUBLISHED_FILES: store.notes.get(PUBLISHED_FILES, {}) | names}).commit()
+
+
+def node_catalog_files(catalog: DataFrame) -> dict[str, DataFrame]:
+    """Lay a label catalog, which has one row per label, out as the label list and the node types."""
+    lines = catalog.withColumns({"line_no": F.col("pos"), "property_list": format_property_list("properties")})
+    return {"node_labels": lines, "node_types": lines}
+
+
+def edge_catalog_files(catalog: DataFrame) -> dict[str, DataFrame]:
+    """Lay an edge-type catalog out as its file, with ``|`` between the labels of an end."""
+    cells = {
+        "line_no": F.expr("row_number() OVER (ORDER BY edge_type)"),
+        "source_label": F.expr("nullif(array_join(source_labels, '|'), '')"),
+        "target_label": F.expr("nullif(array_join(target_labels, '|'), '')"),
+        "property_list": format_property_list("properties"),
+    }
+    return {"edge_types": catalog.withColumns(cells)}

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from graphdigest.sources.catalog_files import CATALOG_COLUMNS, read_catalog_file
+from graphdigest.sources.catalog_files import PUBLISHED_FILES, find_catalog_file, read_catalog_file
 from graphdigest.sources.dump_files import DUMP_LINE_SCHEMA, DumpFolders, DumpSource, DumpTable
 from graphdigest.sources.store import Store
 
 NODES = "graph_nodes"
 EDGES = "graph_edges"
+CATALOG = "catalog"
 
 SCHEMAS = {
     NODES: "node_id bigint, labels array<string>, props map<string, string>",
@@ -35,6 +36,11 @@ SCHEMAS = {
 }
 
 
+def without_graph(store: Store) -> Store:
+    """Return the state in which a new graph starts: only a declared catalog outlives the old one."""
+    return store.without(*(name for name in store.tables if name != CATALOG)).noting(**{PUBLISHED_FILES: {}})
+
+
 class Tables:
     """A folder of input tables.
 
@@ -48,23 +54,26 @@ class Tables:
         self.folder = self.store.folder
 
     def __contains__(self, name: str) -> bool:
-        return name in self.store or self.folder.exists(f"{name}.parquet") or self._csv_file(name) is not None
+        return name in self.store or self.folder.exists(f"{name}.parquet") or bool(find_catalog_file(self.store, name))
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self.store:
             return self.store.read(name).selectExpr(*T.StructType.fromDDL(SCHEMAS[name]).names)
         if self.folder.exists(f"{name}.parquet"):
             return self.spark.read.schema(SCHEMAS[name]).parquet(self.folder / f"{name}.parquet")
-        if csv_file := self._csv_file(name):
-            return read_catalog_file(self.spark, csv_file, name)
+        if csv_file := find_catalog_file(self.store, name):
+            return read_catalog_file(self.spark, self.folder / csv_file, name)
         raise FileNotFoundError(f"{self.folder.location} holds no table {name!r}.")
 
-    def _csv_file(self, name: str) -> str | None:
-        """Find a catalog file, whose name may start with that of its dataset."""
-        found = self.folder.matches(f"{{,*_}}{name}.csv") if name in CATALOG_COLUMNS else []
-        if len(found) > 1:
-            raise ValueError(f"{self.folder.location} holds several files for {name!r}: {found}.")
-        return self.folder / found[0] if found else None
+    def _stamp(self, name: str) -> str | None:
+        if name in self.store:
+            return ",".join(self.store.tables[name].versions)
+        file = f"{name}.parquet" if self.folder.exists(f"{name}.parquet") else find_catalog_file(self.store, name)
+        return file and f"{file},{self.folder.size(file)},{self.folder.changed_at(file)}"
+
+    def graph_stamp(self) -> list[str | None]:
+        """Return a value that changes whenever the graph or its catalog is replaced. No table is read for it."""
+        return [self._stamp(name) for name in (NODES, EDGES, CATALOG, "node_labels", "node_types")]
 
     @property
     def nodes(self) -> DataFrame:

@@ -9,7 +9,7 @@ from graphdigest.operators.catalog import declared_properties
 from graphdigest.operators.nodes import discovered_captions, display_names
 from graphdigest.plans.catalogs import export_edge_catalog, export_node_catalog, store_catalog
 from tests import worlds
-from tests.support import bag, tuples, write_tables
+from tests.support import bag, frame, tuples, write_tables
 
 
 def test_display_names_and_captions_differ_where_a_name_is_missing(cinema):
@@ -54,10 +54,28 @@ def test_discovered_catalogs_survive_being_written_and_read(spark, odd_folder, t
     assert bag(store_catalog(files, tmp_path).read("catalog")) == bag(labels.drop("node_count"))
     declared = declared_properties(files["edge_types"], "edge_type")
     assert bag(declared) == bag(edge_types.select("edge_type", "properties"))
-    with (tmp_path / "edge_types.csv").open() as file:
+    with next(tmp_path.glob("catalog=*/edge_types.csv")).open() as file:
         assert next(csv.reader(file)) == ["edge_type", "source_label", "target_label", "property_list"]
 
 
+def test_discovery_can_be_repeated_and_reports_what_files_cannot_hold(spark, cinema, tmp_path):
+    export_node_catalog(cinema.nodes, tmp_path)
+    changed = frame(spark, [(1, ["New"], {"a,b": "1", "title": "T"}), (2, ["label"], {})], "graph_nodes")
+    with pytest.warns(UserWarning, match="'New.a,b', 'label'"):
+        export_node_catalog(changed, tmp_path)
+    catalog = store_catalog(Tables(spark, tmp_path), tmp_path).read("catalog")
+    assert tuples(catalog.select("label", "default_property")) == [("New", "title")]
+
+
+def test_a_catalog_of_very_many_labels_gives_the_same_names(spark, odd_folder):
+    short = StoredGraph(spark, odd_folder)
+    unused = spark.range(10_001).selectExpr("'Kind ' || id AS label", "int(id - 20000) AS pos", "'x' default_property")
+    long = Graph(short.nodes, short.edges, unused.unionByName(short.catalog.drop("properties")))
+    assert bag(long.captions.frame) == bag(short.captions.frame)
+    assert bag(long.names) == bag(short.names)
+    assert bag(display_names(long.nodes, long.naming)) == bag(display_names(short.nodes, short.naming))
+
+
 def test_a_different_catalog_file_is_never_overwritten(cinema, tmp_path):
     (tmp_path / "node_labels.csv").write_text("label\nMine\n")
     with pytest.raises(FileExistsError):
