@@ -1,8 +1,18 @@
 """Condense large property graphs into short summaries, on Spark."""
 
 from graphdigest.graph import Graph, StoredGraph
-from graphdigest.settings import DegreeBand, FixedSupport, MiningSettings, Mode
+from graphdigest.settings import DegreeBand, FixedSupport, MiningSettings, Mode, TextLengths
 from graphdigest.sources.store import Store
 from graphdigest.sources.tables import Tables
 
-__all__ = ["DegreeBand", "FixedSupport", "Graph", "MiningSettings", "Mode", "Store", "StoredGraph", "Tables"]
+__all__ = [
+    "DegreeBand",
+    "FixedSupport",
+    "Graph",
+    "MiningSettings",
+    "Mode",
+    "Store",
+    "StoredGraph",
+    "Tables",
+    "TextLengths",
+]

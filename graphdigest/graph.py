@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import asdict
 from functools import partial
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from graphdigest.functions.naming import Naming
+from graphdigest.operators.adjacency import hops_from
 from graphdigest.operators.catalog import declared_labels, discover_labels
 from graphdigest.operators.mining import Mining, mine_graph
-from graphdigest.operators.nodes import name_index, node_captions, node_names, node_profiles
-from graphdigest.runtime.staging import Staged, stage
+from graphdigest.operators.nodes import name_index, node_captions, node_names, node_profiles, nodes_with_ids
+from graphdigest.operators.paths import connecting_paths
+from graphdigest.operators.rules import rule_node_roles
+from graphdigest.runtime.joins import Side
+from graphdigest.runtime.staging import Staged, keep, stage
 from graphdigest.runtime.threads import SharedProperty, together
 from graphdigest.settings import MiningSettings
-from graphdigest.sources.tables import Tables
-
-CATALOG = "catalog"
+from graphdigest.sources.store import Store
+from graphdigest.sources.tables import CATALOG, Tables
 
 Result = TypeVar("Result")
 
@@ -45,6 +49,14 @@ class Graph:
     def _declared_catalog(self) -> DataFrame | None:
         return self._catalog
 
+    def origin(self) -> dict[str, Any]:
+        """Return the notes by which stored results say what they were derived from."""
+        return {"settings": asdict(self.settings), "graph_folder": None, "graph_stamp": None}
+
+    def stored(self, name: str) -> DataFrame | None:
+        """Return a result that an earlier run has stored for this very graph and these settings, if there is one."""
+        return None
+
     @SharedProperty
     def catalog(self) -> DataFrame:
         """The ordered labels with their naming properties: as declared, or else as found in the nodes."""
@@ -61,31 +73,58 @@ class Graph:
         """The caption of every node."""
         return stage(node_captions(self.nodes, self.naming))
 
+    def captions_of(self, ids: Side) -> DataFrame:
+        """Return the captions of just some nodes."""
+        return node_captions(nodes_with_ids(self.nodes, ids), self.naming)
+
     @SharedProperty
-    def names(self) -> Staged:
+    def names(self) -> DataFrame:
         """The ``label`` and lower-cased ``name_key`` by which users can find each ``node_id``."""
-        return stage(node_names(self.nodes, self.naming).drop("name"))
+        return node_names(self.nodes, self.naming)
 
     @SharedProperty
     def name_index(self) -> Staged:
         """The number of nodes and the stored spelling for each of those names."""
-        return stage(name_index(node_names(self.nodes, self.naming)))
+        return stage(name_index(self.names))
 
     @SharedProperty
     def mining(self) -> Mining:
-        """The rules at the tuned support."""
+        """The support search with all its results."""
         return mine_graph(self.nodes, self.edges, self.settings)
 
+    @SharedProperty
+    def rules(self) -> DataFrame:
+        """The rules at the tuned support."""
+        return self.stored("rules") or self.mining.rules
+
     @SharedProperty
     def rule_nodes(self) -> Staged:
         """The nodes that those rules mention."""
-        return self.mining.rule_nodes
+        return stage(rule_node_roles(self.rules).select("node_id")) if self.stored("rules") else self.mining.rule_nodes
+
+    @SharedProperty
+    def spokes(self) -> DataFrame:
+        """The hops that leave the rule nodes, of which all paths between them consist."""
+        return keep(hops_from(self.edges, self.rule_nodes))
 
     @SharedProperty
     def profiles(self) -> DataFrame:
         """The display name and cleaned properties of each rule node."""
-        self.prepare("mining", "naming")
-        return node_profiles(self.nodes, self.rule_nodes, self.naming)
+        return self.stored("profiles") or node_profiles(
+            self.nodes, self.prepare("rule_nodes", "naming").rule_nodes, self.naming
+        )
+
+    @SharedProperty
+    def paths(self) -> DataFrame:
+        """The general summary: the captioned paths of one or two edges that connect the rule nodes."""
+        return self.stored("paths") or connecting_paths(
+            self.prepare("spokes", "captions").spokes, self.rule_nodes, self.captions
+        )
+
+    @SharedProperty
+    def kept_paths(self) -> DataFrame:
+        """The same paths written out once, for a job that reads them again and again."""
+        return self.stored("paths") or keep(self.paths)
 
     def prepare(self, *derived: str) -> Graph:
         """Compute the named properties at the same time instead of one after another."""
@@ -98,12 +137,30 @@ class Graph:
 
 
 class StoredGraph(Graph):
-    """The graph in a folder of tables, with the catalog that lies beside it if there is one."""
+    """The graph in a folder of tables, with the catalog that lies beside it if there is one.
+
+    Rules, profiles and paths in the folder ``results``, by default the graph's own, are used instead of mining
+    again, unless the graph, its catalog or the settings have changed since.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, settings: MiningSettings = MiningSettings()) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, settings: MiningSettings = MiningSettings(), results: str | None = None
+    ) -> None:
         self.tables = Tables(spark, folder)
+        self._stamp = self.tables.graph_stamp()
+        self._results = self.tables.store if results is None else Store.open(spark, results)
         super().__init__(self.tables.nodes, self.tables.edges, settings=settings)
 
+    def origin(self) -> dict[str, Any]:
+        """Add where the graph lies, and which state of it this is."""
+        return super().origin() | {"graph_folder": self.tables.folder.address(), "graph_stamp": self._stamp}
+
+    def stored(self, name: str) -> DataFrame | None:
+        """Compare the notes of the results with this graph's origin; it may have moved since."""
+        notes = self._results.notes
+        is_own = (notes.get("graph_stamp"), notes.get("settings")) == (self._stamp, asdict(self.settings))
+        return self._results.read(name) if is_own and name in self._results else None
+
     def _declared_catalog(self) -> DataFrame | None:
         if CATALOG in self.tables.store:
             return self.tables.store.read(CATALOG)

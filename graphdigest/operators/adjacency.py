@@ -49,8 +49,13 @@ def adjacency(edges: DataFrame) -> DataFrame:
 
 
 def hops_from(edges: DataFrame, starts: Side) -> DataFrame:
-    """Return, once each, the hops that leave a ``node_id`` of ``starts``."""
-    return matching(adjacency(edges), starts, [*graph_key(edges), "node_id"]).drop("is_forward")
+    """Return, once each, the hops that leave a ``node_id`` of ``starts``.
+
+    An earlier result for at least these starts may stand in for ``edges``. That goes for every operator
+    that only walks out from given nodes, and spares it a scan of all edges.
+    """
+    hops = edges if "neighbor_id" in edges.columns else adjacency(edges).drop("is_forward")
+    return matching(hops, starts, [*graph_key(edges), "node_id"])
 
 
 def neighbor_pairs(edges: DataFrame) -> DataFrame:

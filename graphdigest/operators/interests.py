@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphdigest.runtime.joins import Side, fan_out, lookup, matching, union_all
-from graphdigest.runtime.staging import Staged, stage_parts
+from graphdigest.runtime.staging import Staged, stage, stage_parts
 
 NAME_KEY = ["label", "name_key"]
 EVENT_ORDER = "struct(event_time, event_id)"
@@ -37,13 +37,18 @@ def look_up_interests(events: DataFrame, index: Side) -> DataFrame:
     )
 
 
-def matching_nodes(interests: DataFrame, names: Staged, *holder: str) -> DataFrame:
-    """Return the distinct ``node_id`` that each holder's interests name. All namesakes count."""
-    matches = fan_out(interests, names.select(*NAME_KEY, "node_id"), NAME_KEY, scatter=False)
+def matching_nodes(interests: DataFrame, names: DataFrame, *holder: str) -> DataFrame:
+    """Return the distinct ``node_id`` that each holder's interests name. All namesakes count.
+
+    Only the names that someone asked for are kept. They are spread over the tasks before they meet their
+    holders, since many users and many namesakes may share one.
+    """
+    wanted = stage(interests)
+    matches = fan_out(matching(names.selectExpr(*NAME_KEY, "node_id"), wanted, NAME_KEY), wanted, NAME_KEY)
     return matches.selectExpr(*holder, "node_id").distinct()
 
 
-def current_seeds(events: DataFrame, names: Staged) -> DataFrame:
+def current_seeds(events: DataFrame, names: DataFrame) -> DataFrame:
     """Return ``user_id`` and ``node_id`` for the interests that users hold after all events."""
     adds = lookup(added_interests(events), last_clears(events), "user_id", "left")
     held = adds.where(f"cleared IS NULL OR {EVENT_ORDER} > cleared").selectExpr("user_id", *NAME_KEY).distinct()
@@ -88,7 +93,7 @@ def interests_at_requests(events: DataFrame, requests: Staged, *carried: str) ->
     adds, askers = stage_parts(in_order, "name_key IS NOT NULL", "request_id IS NOT NULL")
     added = adds.frame.groupBy("user_id", "epoch", *NAME_KEY).agg(F.expr("min(moment) AS added_at"))
     moments = askers.select("user_id", "epoch", "moment", "request_id", *carried)
-    held = fan_out(added, moments, ["user_id", "epoch"], scatter=False).where("added_at <= moment")
+    held = fan_out(added, moments, ["user_id", "epoch"]).where("added_at <= moment")
     return held.selectExpr("request_id", "user_id", *carried, *NAME_KEY)
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from graphdigest.operators.adjacency import graph_key, hops_from
 from graphdigest.operators.requests import SeededRequests
@@ -136,16 +136,19 @@ def strict_paths(edges: DataFrame, seeds: Staged, captions: Staged | None = None
     return one_edge_paths(seed_hops(edges, seeds.select(*REQUEST, "node_id"), captions), *REQUEST)
 
 
-def loose_paths(edges: DataFrame, seeds: Staged, captions: Staged | None = None) -> DataFrame:
-    """Return, per request, all paths that start at its seeds."""
-    first = stage(seed_hops(edges, seeds.select(*REQUEST, "node_id"), captions))
+def loose_paths(
+    edges: DataFrame, seeds: Staged, captions: Staged | None = None, first_hops: DataFrame | None = None
+) -> DataFrame:
+    """Return, per request, all paths that start at its seeds. Their ``first_hops`` may be at hand already."""
+    first = stage(seed_hops(edges if first_hops is None else first_hops, seeds.select(*REQUEST, "node_id"), captions))
     onward = captioned(hops_from(edges, first.select("neighbor_id AS node_id")), captions, "neighbor")
     return paired_paths(fan_out(first, as_second_hops(onward), "neighbor_id"), *REQUEST)
 
 
 def private_paths(
-    edges: DataFrame,
+    first_hops: DataFrame,
     seeds: Staged,
+    spokes: DataFrame,
     rule_nodes: Staged,
     captions: Staged | None = None,
     thin: Callable[..., DataFrame] = lambda spokes, *place: spokes,
@@ -153,13 +156,14 @@ def private_paths(
     """Return what each request's association summary has beyond the general one.
 
     These paths have at one end a seed that is no rule node, and at the other a seed or a rule node.
+    ``first_hops`` holds the hops from the seeds, and ``spokes`` those from the rule nodes.
     A caller that wants only some paths can ``thin`` the spokes, given the columns of their meeting place.
     """
     private = stage(lookup(seeds.frame.selectExpr(*REQUEST, "node_id"), rule_nodes, "node_id", "anti"))
-    hops = thin(seed_hops(edges, private, captions), "request_id", "neighbor_id")
+    hops = thin(seed_hops(first_hops, private, captions), "request_id", "neighbor_id")
     hops = flag_arrivals(hops, private, "ends_at_seed", "request_id")
     own, rule_captions = together(
-        edges.sparkSession,
+        spokes.sparkSession,
         lambda: stage(flag_arrivals(hops, rule_nodes, "ends_at_rule_node")),
         lambda: _captions_of(rule_nodes, captions),
     )
@@ -167,11 +171,10 @@ def private_paths(
     back_to_seeds = as_second_hops(own.frame, "request_id", backwards=True)
     among_seeds = fan_out(own, back_to_seeds, ["request_id", "neighbor_id"])
 
-    nearby = thin(matching(hops_from(edges, rule_nodes), own, "neighbor_id"), "neighbor_id")
-    spokes = captioned(nearby, rule_captions, "node")
+    nearby = captioned(thin(matching(spokes, own, "neighbor_id"), "neighbor_id"), rule_captions, "node")
     to_rule_nodes = union_all(
         one_edge_paths(own.frame.where("ends_at_rule_node"), *REQUEST),
-        paired_paths(fan_out(own, as_second_hops(spokes, backwards=True), "neighbor_id"), *REQUEST),
+        paired_paths(fan_out(own, as_second_hops(nearby, backwards=True), "neighbor_id"), *REQUEST),
     )
     both_ways = to_rule_nodes.selectExpr("*", "explode(array(false, true)) AS flipped").selectExpr(
         *REQUEST, *(f"IF(flipped, reverse({name}), {name}) AS {name}" for name in PATH_COLUMNS)
@@ -185,26 +188,14 @@ def for_each_request(paths: DataFrame, starts: Staged) -> DataFrame:
     return fan_out(keyed, starts, "node_id", scatter=False).selectExpr(*REQUEST, *PATH_COLUMNS)
 
 
-def association_paths(
-    edges: DataFrame, asked: SeededRequests, rule_nodes: Staged, captions: Staged | None = None
-) -> DataFrame:
-    """Return, per request, all paths that have one of its seeds or a rule node at both ends.
-
-    The paths between rule nodes are the same for every request, so they are found once.
-    """
-    private, shared, starts = together(
-        edges.sparkSession,
-        lambda: private_paths(edges, asked.seeds, rule_nodes, captions),
-        lambda: connecting_paths(edges, rule_nodes, captions),
-        lambda: stage(asked.with_rule_nodes(rule_nodes)),
-    )
-    return union_all(for_each_request(shared, starts), private)
+def shared_paths(general: DataFrame, asked: SeededRequests, rule_nodes: Staged) -> DataFrame:
+    """Copy the paths between rule nodes, which are found once, to every association request."""
+    return for_each_request(general, stage(asked.with_rule_nodes(rule_nodes)))
 
 
-def with_captions(paths: Staged, nodes: DataFrame, caption: Column) -> DataFrame:
-    """Fill in ``path_nodes`` afterwards by an expression over ``nodes``, which is cheaper for a sample of paths."""
-    visited = stage(paths.frame.selectExpr("explode(node_ids) AS node_id"))
-    needed = stage(matching(nodes, visited, "node_id").select("node_id", caption.alias("caption")))
+def with_captions(paths: Staged, captions_of: Callable[[Staged], DataFrame]) -> DataFrame:
+    """Fill in ``path_nodes`` afterwards for just the nodes visited, which is cheaper for a sample of paths."""
+    needed = stage(captions_of(stage(paths.frame.selectExpr("explode(node_ids) AS node_id"))))
     places = ("first", "second", "third")
     rows = paths.frame.selectExpr("*", *(f"get(node_ids, {index}) AS {place}_id" for index, place in enumerate(places)))
     filled = "slice(array(first_caption, second_caption, third_caption), 1, size(node_ids)) AS path_nodes"

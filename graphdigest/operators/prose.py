@@ -8,14 +8,10 @@ from pyspark.sql import functions as F
 from graphdigest.functions.naming import UNKNOWN_NAME
 from graphdigest.functions.wording import counted, in_order, path_sentence, spoken_list, strength
 from graphdigest.operators.ranking import first_rows
-from graphdigest.operators.rules import RULE_NODES, strongest_rules_about, top_rules
+from graphdigest.operators.relevance import nearest_rules
+from graphdigest.operators.rules import RULE_NODES, top_rules
 from graphdigest.runtime.joins import Side, lookup, union_all
-
-# How much a text spells out. The rest is summed up or left to the tables.
-STATED_RULES = 8
-PERSONAL_RULES = 3
-PERSONAL_PATHS = 5
-PERSONAL_SEEDS = 5
+from graphdigest.settings import Mode, TextLengths
 
 SPOKEN_NAME = f"coalesce(display_name, '{UNKNOWN_NAME}')"
 
@@ -42,7 +38,7 @@ def _paragraph(number: int) -> str:
     return f"nullif(array_join({in_order('sentence', 'place', f'paragraph = {number}')}, ' '), '')"
 
 
-def general_text(rules: DataFrame, named_top_rules: DataFrame, evidence: DataFrame) -> DataFrame:
+def general_text(rules: DataFrame, named_top_rules: DataFrame, evidence: DataFrame, lengths: TextLengths) -> DataFrame:
     """Return one row whose ``summary_text`` has two to four paragraphs.
 
     They give an overview, the strongest rules, the themes of the other top rules and, from the result
@@ -54,9 +50,9 @@ def general_text(rules: DataFrame, named_top_rules: DataFrame, evidence: DataFra
         {counted("count(*)", "association rule")}, min(confidence), max(confidence), min(lift), max(lift))"""
     totals = rules.selectExpr("count(*) AS rules", f"{overview} AS overview").where("rules > 0")
 
-    stated = named_top_rules.where(f"rank <= {STATED_RULES}")
+    stated = named_top_rules.where(f"rank <= {lengths.stated_rules}")
     themes = (
-        named_top_rules.where(f"rank > {STATED_RULES}")
+        named_top_rules.where(f"rank > {lengths.stated_rules}")
         .groupBy("consequent", "consequent_name")
         .agg(F.expr("min(rank) AS rank"), F.expr("count(*) AS rules"), F.expr("max(lift) AS lift"))
     )
@@ -88,16 +84,18 @@ def general_text(rules: DataFrame, named_top_rules: DataFrame, evidence: DataFra
 
 
 def personal_texts(
-    requests: DataFrame, named_seeds: DataFrame, named_paths: DataFrame, named_rules: DataFrame
+    requests: DataFrame, named_seeds: DataFrame, named_paths: DataFrame, named_rules: DataFrame, lengths: TextLengths
 ) -> DataFrame:
     """Return ``request_id``, ``user_id``, ``used_mode`` and a ``summary_text`` of three paragraphs.
 
-    They name the request's seeds, describe the first of its ranked paths, whose ``path_nodes`` hold
-    display names, and state the strongest rules about its nodes, or else those of the whole graph.
+    They name the request's seeds, describe its ``relevance.telling_paths``, whose ``path_nodes`` hold
+    display names, and state the rules nearest to its seeds, or else the strongest of the whole graph.
     """
+    told = named_paths.groupBy("request_id", F.expr("node_ids[0] AS node_id")).agg(F.expr("min(rank) AS told"))
+    by_relevance = named_seeds.join(told, ["request_id", "node_id"], "left")
     seeds = union_all(
         named_seeds.selectExpr("request_id"),
-        first_rows(named_seeds, ["node_id"], PERSONAL_SEEDS, per=["request_id"]),
+        first_rows(by_relevance, ["told NULLS LAST", SPOKEN_NAME], lengths.personal_seeds, per=["request_id"]),
     ).groupBy("request_id")
     starts = seeds.agg(
         F.expr("count_if(rank IS NULL) AS seeds"), F.expr(f"{in_order(SPOKEN_NAME, 'rank', 'rank > 0')} AS names")
@@ -105,31 +103,33 @@ def personal_texts(
     interests = f"""format_string('Your interests match %s%s %s.',
         {counted("seeds", "node")}, IF(seeds > size(names), ', among them', ':'), {spoken_list("names")})"""
 
-    own_nodes = union_all(
-        named_seeds.selectExpr("request_id", "node_id"),
-        named_paths.selectExpr("request_id", "explode(node_ids) AS node_id"),
+    reached = union_all(
+        named_seeds.selectExpr("request_id", "node_id", "0 AS hops", f"{SPOKEN_NAME} AS seed"),
+        named_paths.selectExpr("request_id", "end_id AS node_id", "size(edge_ids) AS hops", "path_nodes[0] AS seed"),
     )
-    related = strongest_rules_about(own_nodes, named_rules, "request_id", PERSONAL_RULES)
-    told = named_paths.where(f"rank <= {PERSONAL_PATHS}")
+    related = nearest_rules(reached, named_rules, lengths.personal_rules)
+    rule = "format_string('This %s %s: %s', IF(hops = 0, 'involves', 'lies close to'), seed, sentence)"
     sentences = union_all(
         _say(starts, 1, "0", interests, "request_id"),
-        _say(told, 2, "rank", path_sentence("path_nodes", "relationships"), "request_id"),
-        _say(related, 3, "rank", "sentence", "request_id"),
+        _say(named_paths, 2, "rank", path_sentence("path_nodes", "relationships"), "request_id"),
+        _say(related, 3, "rank", rule, "request_id"),
     )
     paragraphs = sentences.groupBy("request_id").agg(
         *(F.expr(f"{_paragraph(number)} AS {name}") for number, name in enumerate(("interests", "paths", "related"), 1))
     )
-    strongest = _say(top_rules(named_rules, PERSONAL_RULES), 3, "rank", "sentence").selectExpr(_paragraph(3))
+    strongest = _say(top_rules(named_rules, lengths.personal_rules), 3, "rank", "sentence").selectExpr(_paragraph(3))
     texts = requests.join(paragraphs, "request_id", "left").withColumn("strongest", strongest.scalar())
     return texts.selectExpr(
         "request_id",
         "user_id",
         "used_mode",
-        r"""concat_ws('\n\n',
+        rf"""concat_ws('\n\n',
             concat('This is your summary in ', lower(used_mode), ' mode. ',
                    coalesce(interests, 'You had no interests that match a node when you asked for it.')),
-            coalesce(concat('Its first paths show how the nodes are connected. ', paths), 'It holds no paths.'),
-            coalesce(concat('Some associations mined from the whole graph involve these nodes. ', related),
+            coalesce(concat('These paths from your interests say the most. ', paths),
+                     IF(used_mode = '{Mode.ASSOCIATION}',
+                        'It holds no paths from your interests to other nodes of the rules.', 'It holds no paths.')),
+            coalesce(concat('Some associations mined from the whole graph concern your interests. ', related),
                      concat('These associations are the strongest in the whole graph. ', strongest),
                      'Mining the graph found no association rules.')
         ) AS summary_text""",

@@ -8,8 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from graphdigest.operators.adjacency import hops_from
 from graphdigest.runtime.joins import union_all
-from graphdigest.runtime.staging import Staged
+from graphdigest.runtime.staging import Staged, keep
 from graphdigest.settings import DEFAULT_MODE, Mode
 
 
@@ -54,6 +55,11 @@ class SeededRequests:
         listed = self.requests.frame.withColumn("rule_nodes", ids)
         return listed.selectExpr("request_id", "user_id", "explode(rule_nodes) AS node_id")
 
+    def hops_from_anchors(self, edges: DataFrame, rule_nodes: Staged) -> DataFrame:
+        """Fetch, in one scan, the hops that leave any seed or rule node."""
+        anchors = union_all(self.seeds.frame.select("node_id"), rule_nodes.frame.select("node_id"))
+        return keep(hops_from(edges, anchors))
+
     def anchors(self, rule_nodes: Staged) -> DataFrame:
         """Return the nodes that each request's association summary connects, as ``is_seed`` or ``is_rule_node``."""
         roles = union_all(

@@ -98,13 +98,18 @@ def minimal_rules(rules: Staged) -> DataFrame:
     return rules.frame.join(explained.selectExpr("antecedent", "consequent"), ["antecedent", "consequent"], "anti")
 
 
+def strongest_rules_by_node(rules: DataFrame, count: int) -> Staged:
+    """Return every ``node_id`` of the rules with the ``count`` strongest that mention it."""
+    mentions = rules.selectExpr("*", f"explode({RULE_NODES}) AS node_id")
+    return stage(first_rows(mentions, STRONGEST_FIRST, count, per=["node_id"]).drop("rank"))
+
+
 def strongest_rules_about(holders: DataFrame, rules: DataFrame, holder: str, count: int) -> DataFrame:
     """Rank, for each value of the column ``holder``, the strongest rules that mention one of its ``node_id``.
 
     A holder's best rules are among the best of each of its nodes, so only those are joined to it.
     """
-    mentions = rules.selectExpr("*", f"explode({RULE_NODES}) AS node_id")
-    best_of_node = stage(first_rows(mentions, STRONGEST_FIRST, count, per=["node_id"]).drop("rank"))
+    best_of_node = strongest_rules_by_node(rules, count)
     offered = fan_out(holders.selectExpr(holder, "node_id"), best_of_node, "node_id", scatter=False)
     return first_rows(offered.drop("node_id").distinct(), STRONGEST_FIRST, count, per=[holder])
 

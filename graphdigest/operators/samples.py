@@ -15,10 +15,10 @@ from graphdigest.operators.paths import (
     PATH_COLUMNS,
     as_second_hops,
     flag_arrivals,
-    for_each_request,
     one_edge_paths,
     paired_paths,
     private_paths,
+    shared_paths,
 )
 from graphdigest.operators.ranking import first_rows
 from graphdigest.operators.requests import SeededRequests, has_mode
@@ -57,16 +57,16 @@ def _leading_hops(edges: DataFrame, starts: Staged, count: int) -> DataFrame:
     return first_rows(hops_from(edges, starts), HOP_ORDER, count, per=["node_id"]).drop("rank")
 
 
-def _seeded_candidates(edges: DataFrame, seeds: Staged, count: int) -> DataFrame:
+def _seeded_candidates(edges: DataFrame, first_hops: DataFrame, seeds: Staged, count: int) -> DataFrame:
     """Return a superset of the first paths of strict and loose requests.
 
     A hop's one-edge path precedes its longer ones, so only a request's first ``count`` hops matter.
     """
-    offered = fan_out(_leading_hops(edges, seeds, count), seeds, "node_id", scatter=False)
+    offered = fan_out(_leading_hops(first_hops, seeds, count), seeds, "node_id")
     leading = first_rows(offered, HOP_ORDER, count, per=["request_id"]).drop("rank")
     first, loose = stage_parts(leading, ALL_ROWS, has_mode(Mode.LOOSE))
     onward = _leading_hops(edges, loose.select("neighbor_id AS node_id"), count + 1)
-    pairs = fan_out(loose, as_second_hops(onward), "neighbor_id", scatter=False).where("edge_id != next_edge_id")
+    pairs = fan_out(loose, as_second_hops(onward), "neighbor_id").where("edge_id != next_edge_id")
     return union_all(one_edge_paths(first.frame, "request_id"), paired_paths(pairs, "request_id"))
 
 
@@ -74,13 +74,13 @@ def first_request_paths(
     edges: DataFrame, asked: SeededRequests, rule_nodes: Staged, count: int = SAMPLE_PATHS
 ) -> DataFrame:
     """Return the first paths of every request's summary, by its own mode, with their ``rank``."""
-    association = asked.in_mode(Mode.ASSOCIATION)
-    seeded, private, shared, starts = together(
+    association, near = asked.in_mode(Mode.ASSOCIATION), asked.hops_from_anchors(edges, rule_nodes)
+    thin = partial(_leading_spokes, count)
+    found = together(
         edges.sparkSession,
-        lambda: _seeded_candidates(edges, asked.in_mode(Mode.STRICT, Mode.LOOSE).seeds, count),
-        lambda: private_paths(edges, association.seeds, rule_nodes, thin=partial(_leading_spokes, count)),
-        lambda: first_connecting_paths(edges, rule_nodes, count),
-        lambda: stage(association.with_rule_nodes(rule_nodes)),
+        lambda: _seeded_candidates(edges, near, asked.in_mode(Mode.STRICT, Mode.LOOSE).seeds, count),
+        lambda: private_paths(near, association.seeds, hops_from(near, rule_nodes), rule_nodes, thin=thin),
+        lambda: shared_paths(first_connecting_paths(near, rule_nodes, count), association, rule_nodes),
     )
-    candidates = union_all(seeded, private, for_each_request(shared, starts)).selectExpr("request_id", *PATH_COLUMNS)
+    candidates = union_all(*found).selectExpr("request_id", *PATH_COLUMNS)
     return first_rows(candidates, PATH_ORDER, count, per=["request_id"]).selectExpr("request_id", "rank", *PATH_COLUMNS)

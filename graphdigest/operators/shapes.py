@@ -72,19 +72,32 @@ def path_patterns(nodes: DataFrame, edges: DataFrame, anchors: Staged) -> DataFr
     )
 
 
+def path_routes(paths: DataFrame) -> DataFrame:
+    """Describe paths that are already listed as routes of one path each."""
+    return paths.selectExpr(
+        "node_ids[0] AS first_id",
+        "relationships[0] AS first_type",
+        "get(relationships, 1) AS second_type",
+        "element_at(node_ids, -1) AS last_id",
+        "1L AS paths",
+    )
+
+
 def rule_evidence(edges: DataFrame, ranked_rules: Staged) -> DataFrame:
+    """As ``routes_of_rules``, from the edges at the nodes of just these rules."""
+    anchors = stage(ranked_rules.frame.selectExpr(f"explode({RULE_NODES}) AS node_id").distinct())
+    return routes_of_rules(route_counts(edges, anchors), ranked_rules)
+
+
+def routes_of_rules(routes: DataFrame, ranked_rules: Staged) -> DataFrame:
     """Count, per ranked rule and sequence of edge types, the paths from its antecedent to its consequent.
 
     A rule without such a path keeps one row, with no types and a count of 0.
     """
     rules = ranked_rules.frame.selectExpr("rank", "antecedent", "consequent")
-    ends, anchors = together(
-        edges.sparkSession,
-        lambda: stage(rules.selectExpr("rank", "explode(antecedent) AS first_id", "consequent AS last_id")),
-        lambda: stage(rules.selectExpr(f"explode({RULE_NODES}) AS node_id").distinct()),
-    )
+    ends = stage(rules.selectExpr("rank", "explode(antecedent) AS first_id", "consequent AS last_id"))
     found = (
-        fan_out(route_counts(edges, anchors), ends, ["first_id", "last_id"], scatter=False)
+        fan_out(routes, ends, ["first_id", "last_id"], scatter=False)
         .groupBy("rank", "first_type", "second_type")
         .agg(F.expr("sum(paths) AS paths"))
     )
@@ -97,7 +110,7 @@ def summary_coverage(nodes: DataFrame, edges: DataFrame, mining: Mining) -> Data
     """Count, per kind of node, how many own a basket, occur in a rule and lie on the general summary."""
     on_paths = connecting_spokes(edges, mining.rule_nodes)
     facts = union_all(
-        mining.baskets.frame.selectExpr("node_id", "true AS owner"),
+        mining.baskets.selectExpr("node_id", "true AS owner"),
         mining.rule_nodes.frame.selectExpr("node_id", "true AS in_rule"),
         on_paths.selectExpr("explode(array(node_id, neighbor_id)) AS node_id", "true AS on_path"),
     )

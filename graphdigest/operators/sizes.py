@@ -65,7 +65,7 @@ def _paths_to_shared(places: Staged, holders: Staged, beside: Staged) -> DataFra
     visited = lookup(places.frame, holders.select("user_id", "size(held) AS held_count"), "user_id")
     is_few = f"held_count <= {FEW_SHARED_SEEDS}"
     held = holders.frame.selectExpr("user_id", "size(held) AS held_count", "explode(held) AS node_id")
-    tried = fan_out(places, held.where(is_few), "user_id", scatter=False)
+    tried = fan_out(places, held.where(is_few), "user_id")
     found = fan_out(visited.where(f"NOT {is_few}"), beside, "neighbor_id")
     paths = F.expr("2 * sum(meeting * (edges + itself)) AS paths")
     return union_all(

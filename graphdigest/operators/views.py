@@ -78,6 +78,13 @@ def path_hops(paths: DataFrame) -> DataFrame:
     )
 
 
+def path_node_counts(paths: DataFrame) -> DataFrame:
+    """Return each ``node_id`` on captioned paths with its ``caption`` and the number of paths that hold it."""
+    visits = paths.selectExpr("*", "posexplode(node_ids) AS (place, node_id)")
+    firsts = visits.where("array_position(node_ids, node_id) = place + 1")
+    return firsts.groupBy("node_id", F.expr("path_nodes[place] AS caption")).agg(F.expr("count(*) AS path_count"))
+
+
 def _directed(hops: DataFrame, out: str, back: str = "0") -> DataFrame:
     """Book the SQL numbers ``out`` and ``back`` as walks over each hop and over its reverse."""
     both = f"stack(2, node_id, neighbor_id, bigint({out}), neighbor_id, node_id, bigint({back}))"
@@ -85,13 +92,13 @@ def _directed(hops: DataFrame, out: str, back: str = "0") -> DataFrame:
     return booked.where("walks != 0")
 
 
-def _loose_walks(edges: DataFrame, seeds: Staged) -> DataFrame:
+def _loose_walks(edges: DataFrame, first_hops: DataFrame, seeds: Staged) -> DataFrame:
     """Book the walks of loose summaries.
 
     A first hop starts one path per edge at its far end. Each hop from there is walked once per first
     hop that arrives, less the one that came over the same edge.
     """
-    first = stage(seed_hops(edges, seeds))
+    first = stage(seed_hops(first_hops, seeds))
     arrivals = stage(
         first.frame.groupBy("request_id", F.expr("neighbor_id AS node_id")).agg(F.expr("count(*) AS arrivals"))
     )
@@ -115,12 +122,13 @@ def _booked_walks(edges: DataFrame, asked: SeededRequests, rule_nodes: Staged) -
     def seeds(mode: Mode) -> Staged:
         return asked.in_mode(mode).seeds.select("request_id", "node_id")
 
+    near = asked.hops_from_anchors(edges, rule_nodes)
     return union_all(
         *together(
             edges.sparkSession,
-            lambda: _loose_walks(edges, seeds(Mode.LOOSE)),
-            lambda: _association_walks(edges, asked.in_mode(Mode.ASSOCIATION), rule_nodes),
-            lambda: _directed(seed_hops(edges, seeds(Mode.STRICT)), "1"),
+            lambda: _loose_walks(edges, near, seeds(Mode.LOOSE)),
+            lambda: _association_walks(near, asked.in_mode(Mode.ASSOCIATION), rule_nodes),
+            lambda: _directed(seed_hops(near, seeds(Mode.STRICT)), "1"),
         )
     )
 

@@ -3,40 +3,35 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 
 from graphdigest.graph import Graph
 from graphdigest.operators.nodes import nodes_with_ids
-from graphdigest.operators.paths import connecting_paths, with_captions
+from graphdigest.operators.paths import with_captions
 from graphdigest.operators.prompts import build_prompts
-from graphdigest.operators.prose import STATED_RULES, general_text, name_rules
+from graphdigest.operators.prose import general_text, name_rules
 from graphdigest.operators.rules import top_rules
 from graphdigest.operators.samples import first_connecting_paths
 from graphdigest.operators.shapes import rule_evidence
 from graphdigest.operators.views import connecting_edges
-from graphdigest.runtime.staging import stage
+from graphdigest.plans.presenting import DRAWN_EDGES, DRAWN_NODES, TEXT
+from graphdigest.runtime.staging import keep, stage
 from graphdigest.runtime.threads import together
+from graphdigest.settings import TextLengths
 from graphdigest.sources.store import Store, overwrite
-from graphdigest.sources.tables import EDGES, NODES
+from graphdigest.sources.tables import EDGES, NODES, without_graph
 
-# Every table that mining or summarising leaves in a folder. A new run replaces them all.
-RESULT_TABLES = ("search", "itemsets", "rules", "profiles", "paths")
+# Every table that mining, summarising or presenting leaves in a folder. A new run replaces them all.
+RESULT_TABLES = ("search", "itemsets", "rules", "profiles", "paths", DRAWN_NODES, DRAWN_EDGES, TEXT)
 
 log = logging.getLogger(__name__)
 
 
-def summary_paths(graph: Graph) -> DataFrame:
-    """Return the captioned paths of one or two edges that connect the rule nodes."""
-    graph.prepare("mining", "captions")
-    return connecting_paths(graph.edges, graph.rule_nodes, graph.captions)
-
-
 def _write_mining(graph: Graph, store: Store) -> Store:
     profiles, mining = graph.profiles, graph.mining
     log.info("Mined with support %s and confidence %s.", mining.search.min_support, mining.search.min_confidence)
-    return store.noting(settings=asdict(graph.settings)).writing(
+    return store.noting(**graph.origin()).writing(
         search=overwrite(mining.search_report()),
         itemsets=overwrite(mining.itemsets),
         rules=overwrite(mining.rules),
@@ -53,7 +48,7 @@ def store_summary(graph: Graph, output: str) -> Store:
     """As ``store_mining``, with the summary's ``paths`` in the same commit."""
     store = Store.open(graph.spark, output).without(*RESULT_TABLES)
     with_paths, mined = together(
-        graph.spark, lambda: store.writing(paths=overwrite(summary_paths(graph))), lambda: _write_mining(graph, store)
+        graph.spark, lambda: store.writing(paths=overwrite(graph.paths)), lambda: _write_mining(graph, store)
     )
     return mined.having(with_paths.tables).commit()
 
@@ -61,7 +56,7 @@ def store_summary(graph: Graph, output: str) -> Store:
 def export_subgraph(graph: Graph, output: str) -> Store:
     """Store the edges and nodes of the summary as a graph of its own, which every job accepts as input."""
     edges = connecting_edges(graph.edges, graph.rule_nodes)
-    store = Store.open(graph.spark, output).without(*RESULT_TABLES).writing(**{EDGES: overwrite(edges)})
+    store = without_graph(Store.open(graph.spark, output)).writing(**{EDGES: overwrite(edges)})
     ends = store.read(EDGES).selectExpr("explode(array(src_id, dst_id)) AS node_id")
     return store.commit(**{NODES: overwrite(nodes_with_ids(graph.nodes, ends))})
 
@@ -69,19 +64,23 @@ def export_subgraph(graph: Graph, output: str) -> Store:
 def named_top_rules(graph: Graph) -> DataFrame:
     """Return the strongest rules with the names of their nodes and a sentence each."""
     names = graph.profiles.drop("props")
-    return name_rules(top_rules(graph.mining.rules), names)
+    return name_rules(top_rules(graph.rules), names)
 
 
 def summary_prompt(graph: Graph) -> DataFrame:
     """Return the one prompt from which a language model can write about the general summary."""
     profiles = graph.profiles
-    sample = stage(first_connecting_paths(graph.edges, graph.rule_nodes))
-    paths = with_captions(sample, graph.nodes, graph.naming.caption())
-    return build_prompts(top_rules(graph.mining.rules), profiles, paths)
+    sample = stage(first_connecting_paths(graph.spokes, graph.rule_nodes))
+    paths = with_captions(sample, graph.captions_of)
+    return build_prompts(top_rules(graph.rules), profiles, paths)
 
 
-def summary_text(graph: Graph) -> DataFrame:
+def summary_text(graph: Graph, lengths: TextLengths = TextLengths()) -> DataFrame:
     """Return one row with a few paragraphs on the mined associations and the paths behind them."""
-    named = stage(named_top_rules(graph))
-    evidence = rule_evidence(graph.edges, named.where(f"rank <= {STATED_RULES}"))
-    return general_text(graph.mining.rules, named.frame, evidence)
+    strongest = graph.while_preparing(lambda: stage(top_rules(graph.rules)), "naming")
+    named, evidence = together(
+        graph.spark,
+        lambda: keep(name_rules(strongest.frame, graph.profiles.drop("props"))),
+        lambda: rule_evidence(graph.edges, strongest.where(f"rank <= {lengths.stated_rules}")),
+    )
+    return general_text(graph.rules, named, evidence, lengths)

@@ -3,33 +3,33 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import partial
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from graphdigest.functions.naming import UNKNOWN_NAME
 from graphdigest.graph import Graph
+from graphdigest.operators.adjacency import hops_from
 from graphdigest.operators.interests import interests_at_requests, matching_nodes
 from graphdigest.operators.nodes import display_names, nodes_with_ids
 from graphdigest.operators.paths import (
     PATH_COLUMNS,
     REQUEST,
-    association_paths,
     loose_paths,
+    private_paths,
+    shared_paths,
     strict_paths,
     with_captions,
 )
 from graphdigest.operators.prompts import build_prompts
-from graphdigest.operators.prose import name_rules, personal_texts
+from graphdigest.operators.prose import SPOKEN_NAME, name_rules, personal_texts
+from graphdigest.operators.relevance import telling_paths
 from graphdigest.operators.requests import HAS_KNOWN_MODE, SeededRequests, has_mode
 from graphdigest.operators.rules import top_rules
 from graphdigest.operators.samples import first_request_paths
 from graphdigest.operators.views import connecting_edges
 from graphdigest.runtime.joins import lookup, union_all
-from graphdigest.runtime.staging import ALL_ROWS, Staged, local_table, stage, stage_parts
+from graphdigest.runtime.staging import ALL_ROWS, Staged, keep, local_table, stage, stage_parts
 from graphdigest.runtime.threads import together
-from graphdigest.settings import DEFAULT_MODE, Mode
+from graphdigest.settings import DEFAULT_MODE, Mode, TextLengths
 
 
 def _seeded(graph: Graph, requests: Staged, modes: Sequence[Mode], interests: DataFrame) -> SeededRequests:
@@ -56,26 +56,50 @@ def single_request(graph: Graph, interests: Mapping[str, Sequence[str]], mode: M
     return _seeded(graph, requests, [Mode(mode)], typed.selectExpr(*request, "label", "lower(name) AS name_key"))
 
 
-def _paths_in_mode(graph: Graph, asked: SeededRequests, mode: Mode) -> DataFrame:
-    own = asked.in_mode(mode)
-    if mode is Mode.ASSOCIATION:
-        return association_paths(graph.edges, own, graph.rule_nodes, graph.captions)
-    return (strict_paths if mode is Mode.STRICT else loose_paths)(graph.edges, own.seeds, graph.captions)
-
-
-def request_paths(graph: Graph, asked: SeededRequests) -> DataFrame:
+def request_paths(graph: Graph, asked: SeededRequests, keep_general: bool = False) -> DataFrame:
     """Return the captioned paths of every request, by its own mode. A request in an unknown mode has none.
 
-    A mode that nobody asked for costs nothing, so the graph is mined only for association requests.
+    A mode that nobody asked for costs nothing, so the graph is mined only for association requests. All modes
+    share one scan for their first hops. With ``keep_general``, later calls do not build the general summary again.
     """
     modes = asked.modes or [Mode.STRICT]
-    return union_all(*together(graph.spark, *(partial(_paths_in_mode, graph, asked, mode) for mode in modes)))
+    strict, loose, association = map(asked.in_mode, Mode)
+    first_hops = keep(hops_from(graph.edges, asked.seeds)) if len(modes) > 1 else graph.edges
+    parts = {
+        Mode.STRICT: [lambda: strict_paths(first_hops, strict.seeds, graph.captions)],
+        Mode.LOOSE: [lambda: loose_paths(graph.edges, loose.seeds, graph.captions, first_hops)],
+        Mode.ASSOCIATION: [
+            lambda: private_paths(first_hops, association.seeds, graph.spokes, graph.rule_nodes, graph.captions),
+            lambda: shared_paths(graph.kept_paths if keep_general else graph.paths, association, graph.rule_nodes),
+        ],
+    }
+    return union_all(*together(graph.spark, *(part for mode in modes for part in parts[mode])))
 
 
 def summary_for(graph: Graph, interests: Mapping[str, Sequence[str]], mode: Mode = DEFAULT_MODE) -> DataFrame:
-    """Return the captioned paths for one set of interests, given as names by label."""
-    asked = graph.while_preparing(lambda: single_request(graph, interests, mode), "captions")
-    return request_paths(graph, asked).selectExpr(*PATH_COLUMNS)
+    """Return the captioned paths for one set of interests, given as names by label.
+
+    In strict and loose mode only the hops and nodes within reach are staged, never a table of all nodes.
+    """
+    asked = single_request(graph, interests, mode)
+    if mode == Mode.ASSOCIATION:
+        return request_paths(graph, asked).selectExpr(*PATH_COLUMNS)
+    ends = "explode(array(node_id, neighbor_id)) AS node_id"
+    hops = keep(hops_from(graph.edges, asked.seeds))
+    if mode == Mode.LOOSE:
+        hops = keep(hops_from(graph.edges, hops.selectExpr(ends)))
+    captions = stage(graph.captions_of(hops.selectExpr(ends)))
+    return (loose_paths if mode == Mode.LOOSE else strict_paths)(hops, asked.seeds, captions).selectExpr(*PATH_COLUMNS)
+
+
+def text_for(
+    graph: Graph,
+    interests: Mapping[str, Sequence[str]],
+    mode: Mode = DEFAULT_MODE,
+    lengths: TextLengths = TextLengths(),
+) -> DataFrame:
+    """Return one row with the ``summary_text`` for one set of interests."""
+    return request_texts(graph, single_request(graph, interests, mode), lengths).select("summary_text")
 
 
 def paths_within_summary(graph: Graph, asked: SeededRequests) -> DataFrame:
@@ -89,25 +113,31 @@ def paths_within_summary(graph: Graph, asked: SeededRequests) -> DataFrame:
     return union_all(*paths).drop("path_nodes")
 
 
-def sample_paths(graph: Graph, asked: SeededRequests, caption: Column | None = None) -> DataFrame:
-    """Return the first paths of each request, with the usual captions or those that ``caption`` gives a node."""
-    sample = stage(first_request_paths(graph.edges, asked, graph.rule_nodes))
-    return with_captions(sample, graph.nodes, graph.naming.caption() if caption is None else caption)
+def sample_paths(graph: Graph, asked: SeededRequests) -> DataFrame:
+    """Return the first captioned paths of each request."""
+    return with_captions(stage(first_request_paths(graph.edges, asked, graph.rule_nodes)), graph.captions_of)
 
 
 def request_prompts(graph: Graph, asked: SeededRequests) -> DataFrame:
     """Return one prompt per request, from the rules of the whole graph and the request's own first paths."""
     requests = asked.requests.frame.selectExpr(*REQUEST)
-    return build_prompts(top_rules(graph.mining.rules), graph.profiles, sample_paths(graph, asked), requests)
+    return build_prompts(top_rules(graph.rules), graph.profiles, sample_paths(graph, asked), requests)
+
+
+def request_texts(graph: Graph, asked: SeededRequests, lengths: TextLengths = TextLengths()) -> DataFrame:
+    """Return one short text per request on its interests, its most telling paths and the rules that concern it."""
+
+    def names_of(ids: Staged) -> DataFrame:
+        return display_names(nodes_with_ids(graph.nodes, ids), graph.naming)
 
+    def named_paths() -> DataFrame:
+        chosen = stage(telling_paths(graph.edges, asked, graph.rules, lengths.personal_paths))
+        return with_captions(chosen, lambda ids: names_of(ids).selectExpr("node_id", f"{SPOKEN_NAME} AS caption"))
 
-def request_texts(graph: Graph, asked: SeededRequests) -> DataFrame:
-    """Return one short text per request on its interests, its first paths and the rules that concern it."""
-    seed_names = display_names(nodes_with_ids(graph.nodes, asked.seeds), graph.naming)
     paths, seeds, rules = together(
         graph.spark,
-        lambda: sample_paths(graph, asked, F.coalesce(graph.naming.display_name(), F.lit(UNKNOWN_NAME))),
-        lambda: stage(lookup(asked.seeds.frame, seed_names, "node_id")),
-        lambda: stage(name_rules(graph.mining.rules, graph.profiles.drop("props"))),
+        named_paths,
+        lambda: keep(lookup(asked.seeds.frame, names_of(asked.seeds), "node_id")),
+        lambda: keep(name_rules(graph.rules, graph.profiles.drop("props"))),
     )
-    return personal_texts(asked.requests.frame, seeds.frame, paths, rules.frame)
+    return personal_texts(asked.requests.frame, seeds, paths, rules, lengths)

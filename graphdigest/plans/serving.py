@@ -9,8 +9,8 @@ from graphdigest.graph import Graph
 from graphdigest.operators.requests import HAS_KNOWN_MODE, SeededRequests, distinct_requests
 from graphdigest.plans.personalized import request_paths, seed_requests
 from graphdigest.runtime.joins import lookup, matching, union_all
-from graphdigest.runtime.staging import stage
-from graphdigest.sources.store import FILE_OF_ROW, Store, append
+from graphdigest.runtime.staging import keep, stage
+from graphdigest.sources.store import STORED_FILE, Store, append
 
 PATHS = "request_paths"
 PATH_FILES = "request_path_files"
@@ -24,26 +24,28 @@ REPORT_SCHEMA = (
 _COUNTS = ("seed_count", "path_count", "node_count", "edge_count")
 
 
-def _report(asked: SeededRequests, paths: DataFrame) -> DataFrame:
-    """Count each request's seeds, paths, nodes and edges.
+def _tallies(paths: DataFrame) -> DataFrame:
+    """In one pass, list each ``file`` with paths of a request, and count its paths, nodes and edges without a file.
 
     Every first hop is also the last hop of a path, itself or the reverse, so only last hops are read.
     Grouping by element before grouping by request spreads a huge summary over all tasks.
     """
-    last_hop = """stack(3,
-        true, element_at(node_ids, -2), true, element_at(node_ids, -1), false, element_at(edge_ids, -1)
-    ) AS (is_node, id)"""
-    elements = paths.selectExpr("request_id", last_hop).groupBy("request_id", "is_node", "id").count()
-    counts = (
-        union_all(elements, asked.seeds.frame.selectExpr("request_id", "true AS seed"))
-        .groupBy("request_id")
-        .agg(
-            F.expr("count(seed) AS seed_count"),
-            F.expr("sum(count) FILTER (WHERE NOT is_node) AS path_count"),
-            F.expr("count_if(is_node) AS node_count"),
-            F.expr("count_if(NOT is_node) AS edge_count"),
-        )
+    mentions = """stack(4,
+        true, element_at(node_ids, -2), NULL, true, element_at(node_ids, -1), NULL,
+        false, element_at(edge_ids, -1), NULL, NULL, NULL, read_from
+    ) AS (is_node, id, file)"""
+    located = paths.selectExpr("request_id", "node_ids", "edge_ids", "input_file_name() AS read_from")
+    elements = located.selectExpr("request_id", mentions).groupBy("request_id", "is_node", "id", "file").count()
+    return elements.groupBy("request_id", "file").agg(
+        F.expr("sum(count) FILTER (WHERE NOT is_node) AS path_count"),
+        F.expr("count_if(is_node) AS node_count"),
+        F.expr("count_if(NOT is_node) AS edge_count"),
     )
+
+
+def _report(asked: SeededRequests, tallies: DataFrame) -> DataFrame:
+    terms = union_all(tallies, asked.seeds.frame.selectExpr("request_id", "1L AS seed_count"))
+    counts = terms.groupBy("request_id").agg(*(F.expr(f"sum({count}) AS {count}") for count in _COUNTS))
     return asked.requests.frame.join(counts, "request_id", "left").selectExpr(
         "request_id",
         "user_id",
@@ -53,12 +55,14 @@ def _report(asked: SeededRequests, paths: DataFrame) -> DataFrame:
     )
 
 
-def serve_requests(graph: Graph, events: DataFrame, requests: DataFrame, store: Store) -> Store:
+def serve_requests(
+    graph: Graph, events: DataFrame, requests: DataFrame, store: Store, keep_general: bool = False
+) -> Store:
     """Answer the requests that ``store`` has no report for yet.
 
     Their paths, their reports and those with an unknown mode are added in one commit. A request is
     therefore either finished or untouched, and running again never doubles its paths. The reported
-    sizes are counted from the written files.
+    sizes are counted from the written files. A caller that serves many batches should ``keep_general``.
     """
     pending = distinct_requests(requests)
     if REPORTS in store:
@@ -70,12 +74,12 @@ def serve_requests(graph: Graph, events: DataFrame, requests: DataFrame, store:
         pending = unfinished.frame
 
     asked = graph.while_preparing(lambda: seed_requests(graph, events, pending), "captions")
-    store = store.writing(**{PATHS: append(request_paths(graph, asked))})
-    written = store.read_last_write(PATHS)
+    store = store.writing(**{PATHS: append(request_paths(graph, asked, keep_general))})
+    tallies = keep(_tallies(store.read_last_write(PATHS)))
     return store.commit(
         **{
-            REPORTS: append(_report(asked, written)),
-            PATH_FILES: append(written.selectExpr("request_id", f"{FILE_OF_ROW} AS file").distinct()),
+            REPORTS: append(_report(asked, tallies)),
+            PATH_FILES: append(tallies.where("file IS NOT NULL").selectExpr("request_id", f"{STORED_FILE} AS file")),
             QUARANTINE: append(asked.requests.frame.where(f"NOT {HAS_KNOWN_MODE}").drop("used_mode")),
         }
     )

@@ -14,6 +14,7 @@ from graphdigest.operators.prompts import rule_lines
 from graphdigest.operators.rules import top_rules
 from graphdigest.operators.views import connecting_nodes, connecting_size, path_hops
 from graphdigest.plans.general import export_subgraph, named_top_rules, store_summary, summary_prompt, summary_text
+from graphdigest.plans.presenting import DRAWN_NODES, present_summary
 from graphdigest.runtime.staging import fresh_folder, stage
 from graphdigest.sources.tables import EDGES
 
@@ -23,6 +24,12 @@ def general_summary(spark: SparkSession, folder: str) -> DataFrame:
     return store_summary(StoredGraph(spark, folder), fresh_folder(spark, "summary")).read("paths")
 
 
+def present_stored_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the summary, then draw and tell it from what was stored alone, and return the drawing's nodes."""
+    store_summary(StoredGraph(spark, folder), summary := fresh_folder(spark, "summary"))
+    return present_summary(spark, summary, fresh_folder(spark, "presentation")).read(DRAWN_NODES)
+
+
 def summary_size(spark: SparkSession, folder: str) -> DataFrame:
     """Count the paths, nodes and edges of the summary without building it, to decide how to draw it."""
     graph = StoredGraph(spark, folder)
@@ -31,7 +38,7 @@ def summary_size(spark: SparkSession, folder: str) -> DataFrame:
 
 def summary_nodes(spark: SparkSession, folder: str) -> DataFrame:
     """List the nodes of the summary with label and name, ready for drawing."""
-    graph = StoredGraph(spark, folder).prepare("mining", "naming")
+    graph = StoredGraph(spark, folder).prepare("rule_nodes", "naming")
     on_paths = connecting_nodes(graph.edges, graph.rule_nodes)
     return with_label_and_name(on_paths, node_captions(graph.nodes, graph.naming))
 
@@ -39,7 +46,7 @@ def summary_nodes(spark: SparkSession, folder: str) -> DataFrame:
 def summary_edges(spark: SparkSession, folder: str) -> DataFrame:
     """List every hop of every path of the summary, ready for drawing."""
     graph = StoredGraph(spark, folder)
-    return path_hops(connecting_paths(graph.edges, graph.rule_nodes))
+    return path_hops(graph.stored("paths") or connecting_paths(graph.spokes, graph.rule_nodes))
 
 
 def summary_subgraph(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,12 +82,12 @@ def rule_node_links(spark: SparkSession, folder: str) -> DataFrame:
 def rule_evidence(spark: SparkSession, folder: str) -> DataFrame:
     """Show the kinds of path that lead from the antecedent to the consequent of each of the strongest rules."""
     graph = StoredGraph(spark, folder)
-    return shapes.rule_evidence(graph.edges, stage(top_rules(graph.mining.rules)))
+    return shapes.rule_evidence(graph.edges, stage(top_rules(graph.rules)))
 
 
 def rule_text(spark: SparkSession, folder: str) -> DataFrame:
     """Write the strongest rules as the lines that go into a prompt."""
-    return rule_lines(top_rules(StoredGraph(spark, folder).mining.rules))
+    return rule_lines(top_rules(StoredGraph(spark, folder).rules))
 
 
 def rule_sentences(spark: SparkSession, folder: str) -> DataFrame:

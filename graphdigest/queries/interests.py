@@ -57,14 +57,14 @@ def recommend_interests(spark: SparkSession, folder: str) -> DataFrame:
 def user_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Pick for every user the five strongest mined rules that involve their interests."""
     graph = StoredGraph(spark, folder)
-    best = strongest_rules_about(_seeds(graph, "mining").frame, graph.mining.rules, "user_id", RULES_PER_USER)
+    best = strongest_rules_about(_seeds(graph, "rule_nodes").frame, graph.rules, "user_id", RULES_PER_USER)
     return best.selectExpr("user_id", "rank", "antecedent", "consequent", "lift")
 
 
 def summary_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """Tell every user how many paths their summary would have in each mode, before they ask for it."""
     graph = StoredGraph(spark, folder)
-    seeds = _seeds(graph, "mining")
+    seeds = _seeds(graph, "rule_nodes")
     return sizes.summary_sizes(graph.edges, graph.tables.events, seeds, graph.rule_nodes)
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from graphdigest.graph import StoredGraph
 from graphdigest.operators.nodes import with_label_and_name
-from graphdigest.operators.paths import association_paths, loose_paths, strict_paths
 from graphdigest.operators.requests import HAS_KNOWN_MODE, WANTS_TEXT, SeededRequests, distinct_requests, has_mode
 from graphdigest.operators.views import request_hops, request_nodes
 from graphdigest.plans.personalized import (
@@ -37,30 +36,27 @@ def _open(spark: SparkSession, folder: str, condition: str, *derived: str) -> tu
 
 def strict_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Answer the strict requests: every edge at a node that matches an interest."""
-    graph, asked = _open(spark, folder, has_mode(Mode.STRICT), "captions")
-    return strict_paths(graph.edges, asked.seeds, graph.captions)
+    return request_paths(*_open(spark, folder, has_mode(Mode.STRICT), "captions"))
 
 
 def loose_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Answer the loose requests: all paths of one or two edges from the nodes that match an interest."""
-    graph, asked = _open(spark, folder, has_mode(Mode.LOOSE), "captions")
-    return loose_paths(graph.edges, asked.seeds, graph.captions)
+    return request_paths(*_open(spark, folder, has_mode(Mode.LOOSE), "captions"))
 
 
 def association_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Answer the association requests: all short paths among the matching nodes and the rule nodes."""
-    graph, asked = _open(spark, folder, has_mode(Mode.ASSOCIATION), "mining", "captions")
-    return association_paths(graph.edges, asked, graph.rule_nodes, graph.captions)
+    return request_paths(*_open(spark, folder, has_mode(Mode.ASSOCIATION), "spokes", "captions"))
 
 
 def personalized_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Answer all requests at once, each in its own mode, without storing the paths."""
-    return request_paths(*_open(spark, folder, HAS_KNOWN_MODE, "mining", "captions"))
+    return request_paths(*_open(spark, folder, HAS_KNOWN_MODE, "spokes", "captions"))
 
 
 def association_anchors(spark: SparkSession, folder: str) -> DataFrame:
     """List the nodes that each association summary connects: the request's seeds and all rule nodes."""
-    graph, asked = _open(spark, folder, has_mode(Mode.ASSOCIATION), "mining")
+    graph, asked = _open(spark, folder, has_mode(Mode.ASSOCIATION), "rule_nodes")
     return asked.anchors(graph.rule_nodes)
 
 
@@ -69,37 +65,37 @@ def serve_summary_requests(spark: SparkSession, folder: str) -> DataFrame:
     graph = StoredGraph(spark, folder)
     store = Store.open(spark, fresh_folder(spark, "requests"))
     serve = partial(serve_requests, graph, graph.tables.events, graph.tables.requests, store)
-    return graph.while_preparing(serve, "mining").read(REPORTS)
+    return graph.while_preparing(serve, "spokes").read(REPORTS)
 
 
 def personalized_view_nodes(spark: SparkSession, folder: str) -> DataFrame:
     """List the nodes of every request's summary with label and name, ready for drawing."""
-    graph, asked = _open(spark, folder, HAS_KNOWN_MODE, "mining", "captions")
+    graph, asked = _open(spark, folder, HAS_KNOWN_MODE, "rule_nodes", "captions")
     nodes = with_label_and_name(request_nodes(graph.edges, asked, graph.rule_nodes), graph.captions)
     return nodes.selectExpr("request_id", "node_id", "label", "name", "is_seed")
 
 
 def personalized_view_edges(spark: SparkSession, folder: str) -> DataFrame:
     """List the hops of every request's summary with how often each is walked, ready for drawing."""
-    graph, asked = _open(spark, folder, HAS_KNOWN_MODE, "mining")
+    graph, asked = _open(spark, folder, HAS_KNOWN_MODE, "rule_nodes")
     return request_hops(graph.edges, asked, graph.rule_nodes)
 
 
 def personalize_within_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Answer strict and loose requests from the general summary alone, to show where interests touch it."""
-    return paths_within_summary(*_open(spark, folder, has_mode(Mode.STRICT, Mode.LOOSE), "mining")).drop("user_id")
+    return paths_within_summary(*_open(spark, folder, has_mode(Mode.STRICT, Mode.LOOSE), "rule_nodes")).drop("user_id")
 
 
 def path_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Pick the first 50 paths of every request's summary as evidence for its text."""
-    return sample_paths(*_open(spark, folder, HAS_KNOWN_MODE, "mining"))
+    return sample_paths(*_open(spark, folder, HAS_KNOWN_MODE, "rule_nodes"))
 
 
 def personalized_context(spark: SparkSession, folder: str) -> DataFrame:
     """Assemble a prompt for each request that wants a text."""
-    return request_prompts(*_open(spark, folder, WANTS_TEXT, "mining"))
+    return request_prompts(*_open(spark, folder, WANTS_TEXT, "rule_nodes"))
 
 
 def personalized_text(spark: SparkSession, folder: str) -> DataFrame:
     """Write a short account for each request that wants one."""
-    return request_texts(*_open(spark, folder, WANTS_TEXT, "mining"))
+    return request_texts(*_open(spark, folder, WANTS_TEXT, "rule_nodes"))

@@ -63,7 +63,7 @@ def stream_summary_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Build and store personalised summaries as the requests arrive."""
     graph = StoredGraph(spark, folder)
     job = partial(answer_requests, graph, graph.tables.events, graph.tables.stream("summary_requests"))
-    store = graph.while_preparing(lambda: _run(spark, job), "mining")
+    store = graph.while_preparing(lambda: _run(spark, job), "spokes")
     return store.read(REPORTS, REPORT_SCHEMA).selectExpr("request_id", "used_mode", "status", "path_count")
 
 

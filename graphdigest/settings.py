@@ -10,6 +10,16 @@ TOP_RULES = 50
 SAMPLE_PATHS = 50
 
 
+@dataclass(frozen=True)
+class TextLengths:
+    """How many rules, paths and seeds a text spells out. The rest is summed up or left to the tables."""
+
+    stated_rules: int = 8
+    personal_rules: int = 3
+    personal_paths: int = 5
+    personal_seeds: int = 5
+
+
 class Mode(StrEnum):
     """How far a personalised summary reaches from the nodes that match a user's interests."""
 

@@ -15,7 +15,7 @@ from graphdigest.streaming.batches import into_store
 def answer_requests(graph: Graph, events: DataFrame, requests: DataFrame, output: str) -> DataStreamWriter:
     """Serve a stream of requests into the tables of ``plans.serving``. The graph and ``events`` are static.
 
-    The graph is mined, captioned and indexed for the first batch only. A redelivered request already
-    has a report and is passed over.
+    The graph is mined and captioned, and its general summary built, only for the first batch that needs them.
+    A redelivered request already has a report and is passed over.
     """
-    return into_store(requests, output, partial(serve_requests, graph, events))
+    return into_store(requests, output, partial(serve_requests, graph, events, keep_general=True))

@@ -9,7 +9,9 @@ from hypothesis import strategies as st
 
 from graphdigest import Mode
 from graphdigest.operators import sizes
-from graphdigest.operators.paths import association_paths, connecting_paths, loose_paths, strict_paths
+from graphdigest.operators.adjacency import hops_from
+from graphdigest.operators.paths import connecting_paths, loose_paths, private_paths, shared_paths, strict_paths
+from graphdigest.operators.relevance import telling_paths
 from graphdigest.operators.requests import SeededRequests
 from graphdigest.operators.samples import first_request_paths
 from graphdigest.operators.views import request_hops
@@ -95,7 +97,9 @@ def expected_paths(tangle):
 def test_paths_of_requests(tangle, staged_tangle, mode):
     edges, asked, rule_nodes = staged_tangle
     if mode is Mode.ASSOCIATION:
-        paths = association_paths(edges, asked, rule_nodes)
+        spokes = hops_from(edges, rule_nodes)
+        shared = shared_paths(connecting_paths(spokes, rule_nodes), asked, rule_nodes)
+        paths = shared.unionByName(private_paths(edges, asked.seeds, spokes, rule_nodes))
     else:
         paths = (strict_paths if mode is Mode.STRICT else loose_paths)(edges, asked.seeds)
     expected = Counter((number, *path) for number, (_, _, by_mode) in tangle[1].items() for path in by_mode[mode])
@@ -112,6 +116,22 @@ def test_samples_are_the_first_paths(tangle, staged_tangle, count):
     )
 
 
+def test_telling_paths_are_the_best_of_the_whole_summary(spark, tangle, staged_tangle):
+    edges, asked, _ = staged_tangle
+    rules = frame(spark, [([0], 99, 1.5), ([3], 4, 7.0)], "antecedent array<long>, consequent long, lift double")
+    lifts, expected = {0: 1.5, 3: 7.0, 4: 7.0}, Counter()
+    for number, (mode, seeds, by_mode) in tangle[1].items():
+        own = [(nodes, ids) for nodes, ids in by_mode[mode] if nodes[0] in seeds - set(nodes[1:])]
+        ranked = sorted((n[-1] not in lifts, len(ids), -lifts.get(n[-1], 0), n[-1], n, ids) for n, ids in own)
+        per_end = {}
+        for is_plain, length, _, end, *path in ranked:
+            if not is_plain or (length == 1 and mode is not Mode.ASSOCIATION):
+                per_end.setdefault(end, path)
+        expected.update((number, rank, *path) for rank, path in enumerate(list(per_end.values())[:2], 1))
+    found = telling_paths(edges, asked, rules, 2).select("request_id", "rank", "node_ids", "edge_ids")
+    assert bag(found) == expected
+
+
 def test_a_sample_of_billions_of_paths_does_not_list_them(spark):
     edges = spark.range(100_000).selectExpr("id AS edge_id", "1L AS src_id", "2L AS dst_id", "'TWIN' AS edge_type")
     columns = "request_id long, user_id long, used_mode string, node_id long"

@@ -3,9 +3,11 @@
 import re
 from collections import Counter
 
-from graphdigest import Graph, MiningSettings
+from graphdigest import Graph, MiningSettings, Mode, TextLengths
 from graphdigest.operators.prompts import write_texts
 from graphdigest.plans.general import summary_prompt, summary_text
+from graphdigest.plans.personalized import text_for
+from graphdigest.runtime.threads import together
 from tests.support import frame, tuples
 
 KNOWN_MODES = ("Strict", "Loose", "Association")
@@ -77,13 +79,27 @@ def test_the_general_text_states_the_strongest_rules_and_their_paths(on_odd):
 
 def test_personal_texts_tell_of_seeds_paths_and_rules(on_odd):
     seeds = Counter(row[0] for row in on_odd.stated("request_seeds"))
-    first_types = {row[0]: row[5][0] for row in on_odd.stated("path_sample") if row[1] == 1}
+    with_paths = {row[0] for row in on_odd.stated("personalized_summary") if row[2][0] != row[2][1]}
     rows = on_odd["personalized_text"]
     assert sorted(row[:2] for row in rows) == sorted(wanting_text(on_odd).items())
     for request, _, mode, text in rows:
         assert f"in {mode.lower()} mode" in text and "with confidence" in text
         assert (f"match {seeds[request]} node" if seeds[request] else "no interests") in text
-        assert (f"is linked by {first_types[request]}" if request in first_types else "no paths") in text
+        if mode != "Association" or not seeds[request]:
+            assert ("is linked by" if seeds[request] and request in with_paths else "no paths") in text
+
+
+def test_association_texts_follow_their_own_seeds(cinema):
+    def paragraphs(name):
+        ((text,),) = tuples(text_for(cinema, {"Person": [name]}, Mode.ASSOCIATION, TextLengths(personal_paths=2)))
+        return text.split("\n\n")
+
+    (_, eve_paths, eve_rules), (_, cy_paths, cy_rules) = together(
+        cinema.spark, lambda: paragraphs("Eve"), lambda: paragraphs("Cy")
+    )
+    assert "Eve is linked by DIRECTED to Dawn: Part 1." in eve_paths and "Cy is linked" not in eve_paths
+    assert eve_paths.count("Eve is linked") == cy_paths.count("Cy is linked") == 2
+    assert eve_rules.count("This involves Eve:") == cy_rules.count("This involves Cy:") == 3
 
 
 def test_a_graph_without_rules_still_gets_a_prompt_and_a_text(cinema):
