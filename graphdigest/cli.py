@@ -8,12 +8,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from graphdigest.graph import CATALOG, StoredGraph
-from graphdigest.plans.catalogs import export_edge_catalog, export_node_catalog, store_catalog
+from graphdigest.graph import StoredGraph
+from graphdigest.plans.catalogs import export_catalogs, store_catalog
 from graphdigest.plans.datasets import summarize_datasets
+from graphdigest.plans.exporting import export_graph
 from graphdigest.plans.general import export_subgraph, store_mining, store_summary
 from graphdigest.plans.loading import QUARANTINE, load_datasets, quarantine_dumps, replay_snapshots
-from graphdigest.plans.personalized import summary_for
+from graphdigest.plans.personalized import summary_for, text_for
+from graphdigest.plans.presenting import TEXT, present_summary
 from graphdigest.plans.registration import register_interests
 from graphdigest.plans.serving import REPORTS, serve_requests
 from graphdigest.plans.trade import trade_graph
@@ -21,7 +23,7 @@ from graphdigest.queries import find_queries
 from graphdigest.runtime.session import build_session
 from graphdigest.settings import DEFAULT_MODE, DegreeBand, MiningSettings, Mode
 from graphdigest.sources.store import Store, overwrite
-from graphdigest.sources.tables import EDGES, NODES, Tables
+from graphdigest.sources.tables import CATALOG, EDGES, NODES, Tables, without_graph
 from graphdigest.streaming.batches import catch_up
 from graphdigest.streaming.dumps import ingest_dumps
 from graphdigest.streaming.edges import refresh_rules, track_baskets
@@ -63,6 +65,12 @@ def _label_and_name(text: str) -> tuple[str, str]:
 def _interest_options(parser: ArgumentParser) -> None:
     parser.add_argument("--interest", action="append", default=[], type=_label_and_name, metavar="LABEL:NAME")
     parser.add_argument("--mode", type=Mode, choices=list(Mode), default=DEFAULT_MODE)
+    parser.add_argument("--text", action="store_true", help="also store and print a text about the summary")
+
+
+def _export_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--dataset", required=True, help="subfolder of the output folder")
+    parser.add_argument("--dump", required=True, help="name of the new dump, such as v1.dump")
 
 
 def _stream_options(parser: ArgumentParser) -> None:
@@ -81,7 +89,7 @@ def _settings(args: Namespace) -> MiningSettings:
 
 
 def _graph(spark: SparkSession, args: Namespace) -> StoredGraph:
-    return StoredGraph(spark, args.input, _settings(args))
+    return StoredGraph(spark, args.input, _settings(args), results=args.output)
 
 
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -108,7 +116,8 @@ def _summarize_datasets(spark: SparkSession, args: Namespace) -> DataFrame:
 def _import_tables(spark: SparkSession, args: Namespace) -> None:
     """Store relational tables of customers, suppliers and orders as a graph."""
     graph = trade_graph(Tables(spark, args.input))
-    Store.open(spark, args.output).commit(**{NODES: overwrite(graph.nodes()), EDGES: overwrite(graph.edges())})
+    store = without_graph(Store.open(spark, args.output))
+    store.commit(**{NODES: overwrite(graph.nodes()), EDGES: overwrite(graph.edges())})
 
 
 def _load_catalog(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -119,8 +128,13 @@ def _load_catalog(spark: SparkSession, args: Namespace) -> DataFrame:
 def _discover_catalog(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the three catalog files for a graph that has none."""
     tables = Tables(spark, args.input)
-    export_edge_catalog(tables.nodes, tables.edges, args.output)
-    return export_node_catalog(tables.nodes, args.output)
+    return export_catalogs(tables.nodes, tables.edges, args.output)
+
+
+def _export_dataset(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Publish a graph and its catalog as a new dump of a dataset."""
+    report = export_graph(StoredGraph(spark, args.input), args.output, args.dataset, args.dump)
+    return report.groupBy("kind", "status").count()
 
 
 def _mine(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -133,18 +147,27 @@ def _summarize(spark: SparkSession, args: Namespace) -> DataFrame:
     return store_summary(_graph(spark, args), args.output).read("search")
 
 
+def _present(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Draw and tell the summary stored in the input folder, without mining or reading the graph."""
+    return present_summary(spark, args.input, args.output).read(TEXT)
+
+
 def _export_summary(spark: SparkSession, args: Namespace) -> None:
     """Store the general summary as a graph of its own."""
     export_subgraph(_graph(spark, args), args.output)
 
 
 def _personalize(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Store the summary for one set of interests as the table personal_paths."""
+    """Store the summary for one set of interests as the table personal_paths, and its text as personal_text."""
     interests: dict[str, list[str]] = {}
     for label, name in args.interest:
         interests.setdefault(label, []).append(name)
-    paths = summary_for(_graph(spark, args), interests, args.mode)
-    return Store.open(spark, args.output).commit(personal_paths=overwrite(paths)).read("personal_paths")
+    graph = _graph(spark, args)
+    writes = {"personal_paths": overwrite(summary_for(graph, interests, args.mode))}
+    if args.text:
+        writes["personal_text"] = overwrite(text_for(graph, interests, args.mode))
+    store = Store.open(spark, args.output).without("personal_text").commit(**writes)
+    return store.read("personal_text" if args.text else "personal_paths")
 
 
 def _register_interests(spark: SparkSession, args: Namespace) -> None:
@@ -195,6 +218,8 @@ _COMMANDS: dict[str, tuple[Callable, ...]] = {
     "discover-catalog": (_discover_catalog,),
     "mine": (_mine, _mining_options),
     "summarize": (_summarize, _mining_options),
+    "present": (_present,),
+    "export-dataset": (_export_dataset, _export_options),
     "export-summary": (_export_summary, _mining_options),
     "personalize": (_personalize, _interest_options, _mining_options),
     "register-interests": (_register_interests,),

@@ -1,4 +1,4 @@
-"""Expressions that read the JSON records of a graph dump."""
+"""Expressions that read and write the JSON records of a graph dump."""
 
 from __future__ import annotations
 
@@ -54,3 +54,12 @@ def record_properties(record: str) -> Column:
             ELSE map_from_entries(filter(map_entries({props}), (entry, i) -> NOT {repeated_later}))
         END"""
     )
+
+
+def format_record(kind: str, *fields: str) -> Column:
+    """A line with the given SQL fields and the non-null ``props``. Unicode's own line breaks are escaped too."""
+    props = "map_filter(props, (key, value) -> value IS NOT NULL) AS props"
+    line = F.expr(f"to_json(struct('{kind}' AS kind, {', '.join(fields)}, {props}))")
+    for code_point in (0x85, 0x2028, 0x2029):
+        line = F.replace(line, F.lit(chr(code_point)), F.lit(f"\\u{code_point:04x}"))
+    return line

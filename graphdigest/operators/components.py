@@ -76,13 +76,18 @@ def with_component_ids(nodes: DataFrame, links: DataFrame) -> Staged:
         return stage(lookup(members, components, "leader").drop("leader"))
 
 
-def edges_within(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Drop the edges with an end that ``nodes`` lacks. Such ends are few, so the edges are seldom shuffled."""
+def missing_ends(edges: DataFrame, nodes: DataFrame) -> Staged:
+    """Return each ``node_id`` that is an end of an edge but not among ``nodes``."""
     mentions = union_all(
         nodes.selectExpr("node_id", "true AS known"),
         edges.selectExpr("explode(array(src_id, dst_id)) AS node_id", "false AS known"),
     )
-    missing = stage(mentions.groupBy("node_id").agg(F.expr("bool_or(known) AS known")).where("NOT known"))
+    return stage(mentions.groupBy("node_id").agg(F.expr("bool_or(known) AS known")).where("NOT known"))
+
+
+def edges_within(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Drop the edges with an end that ``nodes`` lacks. Such ends are few, so the edges are seldom shuffled."""
+    missing = missing_ends(edges, nodes)
     for end in ("src_id", "dst_id") if missing.rows else ():
         edges = lookup(edges, missing.select(f"node_id AS {end}"), end, "anti")
     return edges

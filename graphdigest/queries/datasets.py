@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from graphdigest.functions.properties import sorted_properties
+from graphdigest.graph import StoredGraph
 from graphdigest.plans import datasets
+from graphdigest.plans.exporting import export_graph
 from graphdigest.plans.loading import QUARANTINE, load_datasets, quarantine_dumps, replay_snapshots
 from graphdigest.plans.snapshots import latest_changes, latest_elements, latest_rule_changes
 from graphdigest.runtime.staging import fresh_folder
@@ -46,3 +48,8 @@ def rule_drift(spark: SparkSession, folder: str) -> DataFrame:
 def summarize_datasets(spark: SparkSession, folder: str) -> DataFrame:
     """Go from raw dumps to a stored general summary for every dataset, each with its own tuned support."""
     return datasets.summarize_datasets(Tables(spark, folder).dumps, fresh_folder(spark, "datasets"))
+
+
+def export_dataset(spark: SparkSession, folder: str, dataset: str = "films", file_name: str = "v1.dump") -> DataFrame:
+    """Publish the graph and its catalog as a dataset's new dump, and report the line written for each element."""
+    return export_graph(StoredGraph(spark, folder), fresh_folder(spark, "dumps"), dataset, file_name)

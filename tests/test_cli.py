@@ -5,6 +5,7 @@ import pytest
 from graphdigest import Store, Tables
 from graphdigest.cli import main
 from graphdigest.plans import serving
+from graphdigest.sources.store import overwrite
 from tests import worlds
 from tests.support import bag, stated, tuples, write_tables
 
@@ -59,6 +60,20 @@ def test_an_interest_may_hold_colons(run, cinema_folder):
     assert store.read("personal_paths").count() == 5
 
 
+def test_a_stored_summary_is_told_without_mining_again(run, cinema_folder, tmp_path, monkeypatch):
+    run("summarize", cinema_folder)
+    monkeypatch.setattr("graphdigest.graph.mine_graph", None)
+    store = run("personalize", cinema_folder, "--interest", "Person:Cy", "--mode", "Association", "--text")
+    assert store.read("personal_paths").count() == 82 and "Cy is linked" in store.read("personal_text").first()[0]
+    assert "229 association rules" in run("present", tmp_path / "out").read("summary_text").first()[0]
+
+
+def test_no_derived_table_outlives_its_graph(spark, run, odd_folder, tmp_path):
+    earlier = ("catalog", "rules", "paths", "personal_paths", serving.REPORTS, "interests")
+    Store.open(spark, tmp_path / "out").commit(**dict.fromkeys(earlier, overwrite(spark.range(1))))
+    assert set(run("import-tables", odd_folder).tables) == {"catalog", "graph_nodes", "graph_edges"}
+
+
 def test_a_stream_and_a_query_agree(run, cinema_folder):
     streamed = bag(run("stream", cinema_folder, "--job", "baskets").read("baskets"))
     assert len(streamed) == 6 and bag(run("query", cinema_folder, "--name", "baskets").read("baskets")) == streamed

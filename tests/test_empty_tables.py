@@ -7,6 +7,10 @@ from tests.support import QueryRuns, write_tables
 JOBS = [
     "serve_summary_requests",
     "general_summary",
+    "present_stored_summary",
+    "export_dataset",
+    "personalized_text",
+    "recommend_interests",
     "summarize_datasets",
     "summary_node_rank",
     "distance_to_rule_nodes",
