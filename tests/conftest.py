@@ -15,7 +15,7 @@ from tests import worlds
 from tests.support import QueryRuns, frame, write_tables
 
 settings.register_profile(
-    "spark", max_examples=3, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
+    "spark", max_examples=10, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
 )
 settings.load_profile("spark")
 
@@ -39,17 +39,23 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def strained(spark):
-    """A session that treats small inputs like huge ones: nothing may be broadcast and many keys count as hot."""
+    """A session that treats small inputs like huge ones: nothing may be broadcast and many keys count as hot.
+
+    A join without a condition is an error in it, in whichever step of a job it occurs.
+    """
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "3")
     session.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    session.conf.set("spark.sql.crossJoin.enabled", "false")
     session.conf.set(SLICE_ROWS_SETTING, "5")
     return session
 
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
