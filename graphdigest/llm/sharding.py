@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphdigest.llm.columns import or_empty, packed, unpacked
-from graphdigest.runtime.joins import lookup, union_all
+from graphdigest.runtime.joins import broadcast_if_small, lookup, union_all
 from graphdigest.runtime.staging import Staged, stage, stage_parts
 
 HASH_BITS = 62
@@ -78,19 +78,25 @@ def _buckets(docs: DataFrame, max_bytes: int) -> DataFrame:
 class Directory:
     """The shards of a corpus, and the slots that lead to them from the first ``depth`` bits of a hash.
 
-    ``shards`` has the columns ``shard``, ``depth``, ``prefix``, ``n_docs``, ``n_bytes`` and ``fits``.
+    ``shards`` has the columns ``shard``, ``depth``, ``prefix``, ``n_docs``, ``n_bytes`` and ``fits``. The slots
+    are kept in ``pages`` by their first ``page_bits`` bits, on which all documents of a shard agree.
     """
 
     shards: DataFrame
     depth: int
-    slots: Staged
+    page_bits: int
+    pages: Staged
 
     def assign(self, docs: DataFrame) -> DataFrame:
-        """Add ``shard``: ``h`` and the bits of the bucket's prefix. It is null for a bucket that was empty."""
-        rows = packed(docs, address=_address()).withColumn("slot", F.shiftright("address", HASH_BITS - self.depth))
-        own = f"filter(buckets, b -> shiftright(address, {HASH_BITS} - b.depth) = b.prefix)"
-        found = lookup(rows, self.slots, "slot", "left").selectExpr("row", f"get({own}, 0).shard AS shard")
-        return unpacked(found, "shard")
+        """Add ``shard``: ``h`` and the bits of the bucket's prefix. It is null for a bucket that was empty.
+
+        One shuffle by page brings each shard into one task, and also serves a directory too large to broadcast.
+        """
+        rows = packed(docs, address=_address()).withColumn("page", F.shiftright("address", HASH_BITS - self.page_bits))
+        found = rows.repartition("page").join(broadcast_if_small(self.pages), "page", "left")
+        slot = f"try_element_at(slots, shiftright(address, {HASH_BITS - self.depth}))"
+        own = f"filter({slot}, bucket -> shiftright(address, {HASH_BITS} - bucket.depth) = bucket.prefix)"
+        return unpacked(found.selectExpr("row", f"get({own}, 0).shard AS shard"), "shard")
 
 
 def build_directory(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> Directory:
@@ -103,13 +109,19 @@ def build_directory(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> Directory:
     if max_bytes < 1:
         raise ValueError("A shard must have room for at least one byte.")
     shards = _buckets(docs, max_bytes)
-    count, deepest = shards.agg(F.count("*"), F.max("depth")).first()
+    count, shallowest, deepest = (n or 0 for n in shards.agg(F.count("*"), F.min("depth"), F.max("depth")).first())
     # A shallow bucket fills several slots. Rare deep ones share a slot rather than double the directory.
-    depth = min(deepest or 0, count.bit_length() + SPARE_DIRECTORY_BITS)
+    depth = min(deepest, max(shallowest, count.bit_length() + SPARE_DIRECTORY_BITS))
     first = f"shiftright(shiftleft(prefix, {HASH_BITS} - depth), {HASH_BITS - depth})"
     filled = f"explode(sequence({first}, {first} + shiftleft(1L, greatest({depth} - depth, 0)) - 1)) AS slot"
-    slots = shards.selectExpr(filled, "struct(depth, prefix, shard) AS bucket")
-    return Directory(shards, depth, stage(slots.groupBy("slot").agg(F.collect_list("bucket").alias("buckets"))))
+    pages = (
+        shards.selectExpr(filled, "struct(depth, prefix, shard) AS bucket")
+        .groupBy("slot")
+        .agg(F.collect_list("bucket").alias("buckets"))
+        .groupBy(F.shiftright("slot", depth - shallowest).alias("page"))
+        .agg(F.expr("map_from_entries(collect_list(struct(slot, buckets))) AS slots"))
+    )
+    return Directory(shards, depth, shallowest, stage(pages))
 
 
 def write_shards(docs: DataFrame, folder: str, max_bytes: int = SHARD_BYTES) -> tuple[DataFrame, DataFrame]:
@@ -119,7 +131,7 @@ def write_shards(docs: DataFrame, folder: str, max_bytes: int = SHARD_BYTES) ->
     """
     directory = build_directory(docs, max_bytes)
     assigned, reader = directory.assign(docs), docs.sparkSession.read
-    assigned.repartition("shard").write.partitionBy("shard").parquet(f"{folder}/documents")
+    assigned.write.partitionBy("shard").parquet(f"{folder}/documents")
     directory.shards.write.parquet(f"{folder}/shards")
     return (
         reader.schema(assigned.schema).parquet(f"{folder}/documents"),

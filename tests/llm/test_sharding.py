@@ -47,6 +47,12 @@ def test_odd_rows_come_back_from_one_file_per_shard(odd_docs, tmp_path):
         assert shard.n_bytes <= 1_000 if shard.fits else len({row.doc_id for row in own}) == 1
 
 
+def test_the_texts_are_shuffled_once_even_without_a_broadcast(odd_docs, capsys):
+    sharding.build_directory(odd_docs, 1_000).assign(odd_docs).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and plan.count("Exchange") == len(["documents", "directory"])
+
+
 def test_no_documents(no_docs, tmp_path):
     assert [table.collect() for table in sharding.write_shards(no_docs, str(tmp_path))] == [[], []]
 
