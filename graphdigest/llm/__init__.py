@@ -2,7 +2,7 @@
 
 They take documents with a ``doc_id`` and a ``text``, and share these rules:
 
-- A null text is an empty text, and every text is processed whole.
+- A null text is an empty text, and every text is processed whole, however long it is.
 - A row is a document. Repeated rows and rows with a null id are processed like any other.
 - Other columns are carried along where the documents are returned. A result column replaces one of its name.
 - No documents give no rows, with the usual columns.

@@ -26,9 +26,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphdigest.llm.batches import Memo, Shippable, column_function, offsets_of
-from graphdigest.llm.columns import let, or_empty, packed, unpacked
+from graphdigest.llm.columns import let, or_empty, packed, unpacked, valid_text
 from graphdigest.llm.ranges import range_count
-from graphdigest.runtime.staging import stage
+from graphdigest.runtime.staging import keep
 
 # The pre-tokens of the common byte-level vocabularies: English endings, letters, digits, symbols, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -131,8 +131,9 @@ def _stitched_ids(texts: DataFrame, vocabulary: ByteBpe, chunk_chars: int, overl
     """Return the ``key`` and the ``stitched`` ids of every text whose chunks agree on all seams."""
     spark = texts.sparkSession
     encode_chunk = column_function(spark, vocabulary.encode_chunks, "skipped int, overhang int, ids array<int>")
+    chunks = _chunks(valid_text("row.text"), chunk_chars, overlap)
     coded = (
-        texts.select("key", F.posexplode(_chunks(F.col("row.text"), chunk_chars, overlap)).alias("number", "chunk"))
+        texts.select("key", F.posexplode(chunks).alias("number", "chunk"))
         .repartition(range_count(spark), "key", "number")
         .select("key", "number", encode_chunk(F.col("chunk")).alias("coded"))
         .groupBy("key")
@@ -149,17 +150,18 @@ def encode(docs: DataFrame, vocabulary: ByteBpe, chunk_chars: int = 65_536, over
 
     The ids never depend on the chunks. A text within ``chunk_chars`` code points is one chunk and is not shuffled.
     A text with a seam that does not hold, as when one pre-token spans the ``overlap``, is scanned in one piece.
+    Repeated rows each get their own result, and a given column of the same name is replaced.
     """
     if not 8 <= overlap <= chunk_chars:
         raise ValueError("The overlap must be at least 8 characters and at most one chunk.")
     encode_whole = column_function(docs.sparkSession, vocabulary.encode_texts, "array<int>")
     is_long = F.length(or_empty()) > chunk_chars
-    short = packed(docs.where(~is_long), ids=encode_whole(or_empty()))
+    short = packed(docs.where(~is_long), ids=encode_whole(valid_text()))
 
     # Staging pins the keys, which tell even repeated rows apart.
-    keyed = stage(packed(docs.where(is_long), key=F.monotonically_increasing_id())).frame
+    keyed = keep(packed(docs.where(is_long), key=F.monotonically_increasing_id()))
     long = keyed.join(_stitched_ids(keyed, vocabulary, chunk_chars, overlap).hint("merge"), "key", "left")
-    unstitched = F.when(F.col("stitched").isNull(), F.col("row.text")).otherwise("")
+    unstitched = F.when(F.col("stitched").isNull(), valid_text("row.text")).otherwise("")
     long = long.select("row", F.coalesce("stitched", encode_whole(unstitched)).alias("ids"))
     return unpacked(short, "ids").union(unpacked(long, "ids"))
 

@@ -13,7 +13,12 @@ TERM = r"[\p{L}\p{M}\p{N}]+"
 
 def or_empty(text: Column | str = "text") -> Column:
     """Return the text, or an empty one for null."""
-    return F.coalesce(text, F.lit(""))
+    return F.coalesce((F.col(text) if isinstance(text, str) else text).cast("string"), F.lit(""))
+
+
+def valid_text(text: Column | str = "text") -> Column:
+    """As ``or_empty``, with the replacement character for bytes that are not UTF-8, which Python would refuse."""
+    return F.make_valid_utf8(or_empty(text))
 
 
 def words(text: Column | str = "text") -> Column:

@@ -25,7 +25,7 @@ from graphdigest.llm.columns import hashed, let, or_empty, packed, unpacked, wor
 from graphdigest.llm.minhash import Banding, band_hashes, leaders, similarities
 from graphdigest.operators.components import with_component_ids
 from graphdigest.runtime.joins import broadcast_if_small, fan_out, lookup
-from graphdigest.runtime.staging import Staged, stage
+from graphdigest.runtime.staging import Staged, keep, stage
 
 
 @dataclass(frozen=True)
@@ -84,7 +84,7 @@ def _routes(texts: DataFrame, settings: JoinSettings) -> DataFrame:
     """Return each text's ``node_id`` and ``block`` with every ``other_block`` in which it has a candidate."""
     entries = texts.selectExpr("node_id", "n_bytes", "explode(buckets) AS bucket")
     buckets = entries.groupBy("bucket").agg(F.min("node_id").alias("home"), F.count("*").alias("members"))
-    members = stage(lookup(entries, stage(buckets.where("members > 1").drop("members")), "bucket")).frame
+    members = keep(lookup(entries, stage(buckets.where("members > 1").drop("members")), "bucket"))
 
     least_load = settings.block_bytes / settings.block_texts
     homes = members.groupBy("node_id").agg(
@@ -118,13 +118,13 @@ def _verified(docs: DataFrame, texts: Staged, settings: JoinSettings) -> DataFra
     def verify(texts_of_tile: pa.Table) -> pa.Table:
         return _verify(settings, texts_of_tile)
 
-    return stage(
+    return keep(
         _first_copies(docs.select("doc_id", "text"))
         .join(broadcast_if_small(routes), "digest")
         .select(*tile, "block", "node_id", "copies", _word_hashes(F.col("row.text"), settings.ngram).alias("words"))
         .groupBy("low", "high")
         .applyInArrow(verify, "node_id long, links long, leader long")
-    ).frame
+    )
 
 
 def _classes(docs: DataFrame, settings: JoinSettings) -> Staged:

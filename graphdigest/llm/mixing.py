@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from graphdigest.llm.columns import let, null_last_key, packed, unpacked, words
 from graphdigest.llm.ranges import range_count, sum_before, with_rank
 from graphdigest.runtime.joins import broadcast_if_small, lookup
-from graphdigest.runtime.staging import stage
+from graphdigest.runtime.staging import keep, stage
 
 Schedule = Sequence[float]
 Schedules = Mapping[str | None, Schedule] | Sequence[Schedule]
@@ -90,7 +90,7 @@ def _plan(docs: DataFrame, schedules: Schedules, share: float, max_repeats: int,
     cell = F.shiftright(F.shiftright(draw, 32) * range_count(docs.sparkSession), 32)
     rows = packed(docs, origin=null_last_key("source"), size=F.size(words()).cast("long"), draw=draw, cell=cell)
 
-    cells = stage(rows.groupBy("origin", "cell").agg(F.sum("size").alias("cell_size"))).frame
+    cells = keep(rows.groupBy("origin", "cell").agg(F.sum("size").alias("cell_size")))
     sources = stage(_with_curves(cells.groupBy("origin").agg(F.sum("cell_size").alias("source_size")), schedules))
     rate = _words_per_weight(sources.frame, share, max_repeats)
     starts = cells.select("origin", "cell", sum_before("cell_size", ["cell"], ["origin"]).alias("cell_start"))
@@ -113,7 +113,7 @@ def plan_mix(
     The targets add up to ``share`` of all words, but none exceeds ``max_repeats`` times its source. A source is
     read in an order shuffled by ``seed``, as often as needed, so it misses its target by half a document at most.
     A document has one position from 0 to 1 for each time that it is taken; one without words is never taken.
-    The plan does not depend on how the documents are partitioned.
+    Repeated rows are documents of their own, read one after another. The plan does not depend on partitioning.
     """
     return unpacked(_plan(docs, schedules, share, max_repeats, seed), "size", "source_size", "target", "positions")
 

@@ -91,7 +91,11 @@ def train_quality(docs: DataFrame, labels: DataFrame, settings: QualitySettings
 
 
 def with_quality(docs: DataFrame, model: Classifier) -> DataFrame:
-    """Add ``score``, from 0 to 1, which depends on the whole text alone. An empty text has a difference of 0."""
+    """Add ``score``, from 0 to 1, which depends on the whole text alone.
+
+    A null or empty text has a difference of 0, and scores what the calibration gives the shortest texts.
+    Repeated rows each get their own result, and a given column of the same name is replaced.
+    """
     return docs.withColumn("score", model.score(docs.sparkSession))
 
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from graphdigest.runtime.staging import stage
+from graphdigest.runtime.staging import keep
 
 
 def range_count(spark: SparkSession) -> int:
@@ -55,6 +55,6 @@ def range_starts(rows: DataFrame, value: Column | str) -> DataFrame:
 
 def with_rank(rows: DataFrame, key: str) -> DataFrame:
     """Add ``rank``, the number of rows before this one in the order of a unique ``key``."""
-    ranged = stage(_in_ranges(rows, key)).frame
+    ranged = keep(_in_ranges(rows, key))
     rank = F.col("part_start") + sum_before(F.lit(1), [key], ["part"])
     return ranged.join(range_starts(ranged, F.lit(1)), "part").withColumn("rank", rank).drop("part", "part_start")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from graphdigest.llm.columns import or_empty, packed, unpacked
 from graphdigest.runtime.joins import broadcast_if_small, lookup, union_all
-from graphdigest.runtime.staging import Staged, stage, stage_parts
+from graphdigest.runtime.staging import Staged, keep, stage, stage_parts
 
 HASH_BITS = 62
 SHARD_BYTES = 64 << 20
@@ -59,7 +59,7 @@ def _split(entries: DataFrame, top: int, bottom: int, max_bytes: int) -> list[St
 
 
 def _buckets(docs: DataFrame, max_bytes: int) -> DataFrame:
-    hashes = stage(docs.select(_address().alias("low"), text_bytes().alias("n_bytes"))).frame
+    hashes = keep(docs.select(_address().alias("low"), text_bytes().alias("n_bytes")))
     entries, found = hashes.selectExpr("*", "low AS high", "1L AS n_docs"), []
     open_entries = entries
     for top in range(0, HASH_BITS + 1, BITS_PER_PASS):

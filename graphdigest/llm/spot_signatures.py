@@ -107,7 +107,11 @@ def length_partition(length: Column, threshold: float) -> Column:
 
 
 def with_fingerprints(docs: DataFrame, spots: Spots = Spots()) -> DataFrame:
-    """Add the ``signatures`` of each text and their ``fingerprint``. Nothing is shuffled."""
+    """Add the ``signatures`` of each text and their ``fingerprint``. Nothing is shuffled.
+
+    Null and empty texts share the fingerprint of no signatures.
+    Repeated rows each get their own result, and a given column of the same name is replaced.
+    """
     signed = docs.withColumn("signatures", spots.signatures("text"))
     return signed.withColumn("fingerprint", fingerprint(F.col("signatures")))
 

@@ -20,7 +20,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 
 from graphdigest.llm.batches import Memo, Shippable, column_function
-from graphdigest.llm.columns import or_empty
+from graphdigest.llm.columns import valid_text
 
 # SentencePiece writes a blank as this mark, and scores an unknown character this far below its worst piece.
 BLANK = "▁"
@@ -105,6 +105,7 @@ def with_token_counts(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFra
     The rules are those of unigram tokenizers. Of equally good segmentations the one whose last piece is longest
     wins, and so on backwards. A character without a piece costs one token per UTF-8 byte if the model falls back
     to bytes; otherwise a run of them is one token. Scores are summed in double precision. Nothing is shuffled.
+    Repeated rows each get their own result, and a given column of the same name is replaced.
     """
     count = column_function(docs.sparkSession, vocabulary.count_texts, "long")
-    return docs.withColumn("n_tokens", count(or_empty()))
+    return docs.withColumn("n_tokens", count(valid_text()))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphdigest.llm.batches import binaries, column_function, flat_bytes, offsets_of, slices
-from graphdigest.llm.columns import or_empty
+from graphdigest.llm.columns import valid_text
 from graphdigest.llm.huffman import HuffmanCode, blocks, code_lengths
 from graphdigest.llm.ranges import id_range, last_ids, range_starts, sum_before
 from graphdigest.llm.tokenizing import DocumentTokenizer
@@ -84,7 +84,7 @@ def write_token_files(
     spark = docs.sparkSession
     pack = column_function(spark, tokenizer.pack, "binary", _TEXT_SLICE_BYTES)
     part = F.format_string("%06d", id_range(F.col("doc_id"), last_ids(docs)))
-    tokenized = docs.select(F.col("doc_id").cast("long"), part.alias("part"), pack(or_empty()).alias("ids"))
+    tokenized = docs.select(F.col("doc_id").cast("long"), part.alias("part"), pack(valid_text()).alias("ids"))
     tokenized = tokenized.withColumn("n_tokens", F.expr(f"length(ids) DIV {tokenizer.id_type.itemsize}"))
     with scratch_folder(spark) as scratch:
         tokenized.write.parquet(scratch / "ids", compression="zstd")

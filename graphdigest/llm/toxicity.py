@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from graphdigest.llm.batches import column_function
 from graphdigest.llm.columns import hashed, terms
 from graphdigest.llm.training import SAMPLE_PER_CLASS, Classifier, as_lists, labelled_sample
-from graphdigest.runtime.staging import stage
+from graphdigest.runtime.staging import keep
 
 THRESHOLD = 0.5
 
@@ -84,7 +84,7 @@ class Dictionaries:
 def _learn_dictionaries(texts: DataFrame, settings: ToxicitySettings) -> Dictionaries:
     uses = texts.select("label", F.explode(F.array_distinct(hashed(terms()))).alias("word"))
     by_class = (F.count_if(F.col("label") == label).alias(name) for label, name in enumerate(["ordinary", "toxic"]))
-    counts = stage(uses.groupBy("word").agg(*by_class)).frame
+    counts = keep(uses.groupBy("word").agg(*by_class))
     totals = dict(zip(["ordinary", "toxic"], (n or 1 for n in counts.agg(F.sum("ordinary"), F.sum("toxic")).first())))
 
     def surprise(name: str) -> Column:
@@ -117,6 +117,7 @@ def with_toxicity(docs: DataFrame, model: Classifier) -> DataFrame:
     """Add ``score``, from 0 to 1, which depends on the whole text alone. One toxic passage is enough.
 
     A null or empty text scores like the shortest text in which neither dictionary saves anything.
+    Repeated rows each get their own result, and a given column of the same name is replaced.
     """
     return docs.withColumn("score", model.score(docs.sparkSession))
 

@@ -73,3 +73,9 @@ def test_the_report_on_the_sample(spark, sample_folder, sample_texts, plain_ids)
         return doc_id, len(ids), sha256(",".join(map(str, ids)).encode()).hexdigest(), sha256(text.encode()).hexdigest()
 
     assert bag(queries.byte_bpe_round_trip(spark, sample_folder)) == Counter(row(*doc) for doc in sample_texts.items())
+
+
+def test_bytes_that_are_not_utf8_become_replacement_characters(spark, vocabulary, plain_ids):
+    # Corrupted on purpose for this test.
+    docs = spark.range(1).selectExpr("id AS doc_id", "CAST(X'61FF62' AS string) AS text")
+    assert tuples(byte_bpe.encode(docs, vocabulary).select("ids")) == [(plain_ids("a\ufffdb"),)]
