@@ -2,6 +2,11 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the input tables.
 The two classifiers learn from that folder's documents, since those are what its labels describe.
+
+No stage fails on odd rows. A null text is an empty one: the classifiers judge it like any other, all such texts are
+copies of each other, and the mix takes none. Long texts are handled whole. Of repeated rows one stays. A null source
+is a source of its own, and null labels are not learned from. Further columns pass through unchanged, unless the last
+stage adds one of the same name. No documents give no rows.
 """
 
 from __future__ import annotations
