@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from graphdigest.operators.adjacency import hops_from
 from graphdigest.operators.paths import flag_arrivals
 from graphdigest.runtime.joins import broadcast_if_small, fan_out, lookup, union_all
-from graphdigest.runtime.staging import Staged, stage, stage_parts
+from graphdigest.runtime.staging import Staged, keep, stage, stage_parts
 
 ITERATIONS_PER_CHECKPOINT = 5
 
@@ -70,7 +70,7 @@ def page_rank(edges: DataFrame, anchors: Staged, damping: float = 0.85, iteratio
     state = links.where("node_id = target_id").selectExpr("node_id", f"{start} AS score", f"{start} * intake AS due")
     for done in range(iterations):
         if done % ITERATIONS_PER_CHECKPOINT == 0 or done == iterations - 1:
-            state = stage(state).frame
+            state = keep(state)
         before = state
         state = (
             state.join(links, "node_id")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphdigest.runtime.joins import lookup, union_all
-from graphdigest.runtime.staging import Staged, scratch_folder, stage
+from graphdigest.runtime.staging import Staged, keep, scratch_folder, stage
 
 # How many pointers a node follows to its leader.
 POINTER_STEPS = 4
@@ -69,7 +69,7 @@ def with_component_ids(nodes: DataFrame, links: DataFrame) -> Staged:
                 break
             links = remaining.frame
         led = nodes.join(_last_leaders(passes).drop("passes"), "node_id", "left")
-        members = stage(led.withColumn("leader", F.expr("coalesce(leader, node_id)")), scratch).frame
+        members = keep(led.withColumn("leader", F.expr("coalesce(leader, node_id)")), scratch)
         components = members.groupBy("leader").agg(
             F.expr("min(node_id) AS component_id"), F.expr("count(*) AS component_size")
         )

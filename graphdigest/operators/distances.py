@@ -129,7 +129,7 @@ def nearest_sources(edges: DataFrame, sources: Staged) -> DataFrame:
                 levels.append(_finish_along_chains(rest.frame, reached, scratch))
                 break
             frontier, arcs, unexplored = reached, rest.frame, rest.rows
-        return stage(union_all(*levels)).frame
+        return keep(union_all(*levels))
 
 
 def _contracted(arcs: DataFrame, sources: Staged, scratch: Folder) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphdigest.operators.adjacency import adjacency
-from graphdigest.runtime.staging import stage
+from graphdigest.runtime.staging import keep
 
 
 def edge_roles(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def predict_labels(nodes: DataFrame, edges: DataFrame, folds: int = 5) -> DataFr
     The other nodes train a Bernoulli naive Bayes model on their roles. Its fit is one pass of exact
     counts, so it does not depend on how the rows are partitioned, and its size is that of the catalog.
     """
-    examples = stage(edge_roles(nodes, edges)).frame
+    examples = keep(edge_roles(nodes, edges))
     is_training = f"true_label IS NOT NULL AND node_id % {folds} != 0"
     training, asked = examples.where(is_training), examples.where(f"NOT ({is_training})")
     labels, roles = (

@@ -136,7 +136,8 @@ def mine_baskets(
     nodes = stage(mentions.groupBy(*graph, "node_id").agg(F.expr("max(freq) AS freq")))
 
     per_step = ", ".join(f"count_if(freq >= {per_graph(counts)})" for counts in min_counts)
-    tallies = nodes.frame.groupBy(*graph).agg(F.expr(f"array({per_step}) AS covered")).collect()
+    counted = nodes.frame.coalesce(1) if nodes.is_small else nodes.frame
+    tallies = counted.groupBy(*graph).agg(F.expr(f"array({per_step}) AS covered")).collect()
     covered = {tally[GRAPH] if graph else 0: tally.covered for tally in tallies}
     searches = [
         _choose_step(settings, node_count, basket_count, covered.get(number, [0] * len(min_counts)))

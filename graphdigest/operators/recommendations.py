@@ -37,11 +37,11 @@ def hide_latest(interests: DataFrame, folds: int = 5) -> DataFrame:
 
 def _by_popularity(interests: DataFrame) -> DataFrame:
     """Number the distinct interests from 1 as ``item``, most widely held first, without one global sort."""
-    items = stage(
+    items = keep(
         interests.groupBy("label", "name")
         .agg(F.expr("count(*) AS holders"))
         .selectExpr("*", f"pmod(xxhash64(label, name), {BUCKETS}) AS bucket")
-    ).frame
+    )
     blocks = items.groupBy("holders", "bucket").agg(F.expr("count(*) AS size"))
     starts = blocks.selectExpr("holders", "bucket", "sum(size) OVER (ORDER BY holders DESC, bucket) - size AS skipped")
     return lookup(items, starts, ["holders", "bucket"]).selectExpr(
@@ -85,7 +85,7 @@ def recommend_interests(interests: DataFrame, count: int = 5) -> DataFrame:
     Where the model knows too few, the most popular ones fill the list. Those always lie within ``count``
     places after the start of the list or after an item that the user holds.
     """
-    interests = stage(interests.selectExpr("user_id", "label", "name")).frame
+    interests = keep(interests.selectExpr("user_id", "label", "name"))
     items = stage(_by_popularity(interests))
     held = stage(lookup(interests, items, ["label", "name"]).selectExpr("user_id", "item"))
     popular = f"explode(array_union(sequence(1L, {count}), sequence(item + 1, item + {count}))) AS item"

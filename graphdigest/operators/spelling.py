@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from graphdigest.operators.interests import NAME_KEY, added_interests
 from graphdigest.runtime.joins import busy_tasks, fan_out, lookup, matching
-from graphdigest.runtime.staging import Staged, stage
+from graphdigest.runtime.staging import Staged, keep, stage
 
 # A short name is cut into single code points and a longer one into pairs. A very long one gets wider
 # pieces, so that the work per name stays linear in its length.
@@ -32,7 +32,7 @@ def spelling_hints(events: DataFrame, index: Staged) -> DataFrame:
     """Return ``event_id``, ``suggestion`` and ``node_count`` for each failed add with names at edit distance 1."""
     adds = added_interests(events).where("label IS NOT NULL AND name_key IS NOT NULL")
     failed = lookup(adds, index, NAME_KEY, "anti")
-    misses = stage(failed.selectExpr("event_id", "label", "name_key AS typed").distinct()).frame
+    misses = keep(failed.selectExpr("event_id", "label", "name_key AS typed").distinct())
     texts = misses.drop("event_id").distinct().repartition(busy_tasks(events.sparkSession), "typed")
     sizes = texts.selectExpr("*", "explode(sequence(greatest(length(typed) - 1, 0), length(typed) + 1)) AS size")
     typed = _with_signatures(sizes, "typed")

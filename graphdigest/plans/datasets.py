@@ -14,6 +14,7 @@ from graphdigest.operators.mining import SEARCH_SCHEMA, Search, mine_graphs
 from graphdigest.operators.nodes import discovered_captions
 from graphdigest.operators.paths import PATH_COLUMNS, connecting_paths
 from graphdigest.operators.rules import RULE_COLUMNS
+from graphdigest.plans.general import RESULT_TABLES
 from graphdigest.plans.loading import checked_records, open_for, replace_graphs
 from graphdigest.runtime.joins import union_all
 from graphdigest.runtime.staging import keep, stage
@@ -61,7 +62,8 @@ def _summarize(folders: DatasetFolders, stores: Sequence[Store], settings: Minin
         "paths": connecting_paths(keep(hops_from(edges, mining.rule_nodes)), mining.rule_nodes, captions),
     }
     rows = union_all(*(frame.selectExpr("*", f"'{name}' AS table") for name, frame in results.items()))
-    folders.overwrite([store.noting(settings=asdict(settings)) for store in stores], rows, _SUMMARY_COLUMNS)
+    cleared = [store.without(*RESULT_TABLES).noting(settings=asdict(settings), graph_stamp=None) for store in stores]
+    folders.overwrite(cleared, rows, _SUMMARY_COLUMNS)
 
 
 def summarize_datasets(

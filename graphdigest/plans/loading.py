@@ -33,10 +33,7 @@ def checked_records(source: DumpSource, dumps: Sequence[Dump]) -> DataFrame:
 
 
 def replace_graphs(folders: DatasetFolders, stores: Sequence[Store], records: DataFrame) -> list[Store]:
-    """Replace the nodes, edges and rejected lines of each store by checked ``records``, in one pass over them.
-
-    Results derived from the old graph go in the same step.
-    """
+    """Replace the nodes, edges and rejected lines of each store by checked ``records``, in one pass over them."""
     rows = records.selectExpr(
         GRAPH,
         f"IF(reason IS NULL, IF(kind = 'node', '{NODES}', '{EDGES}'), '{QUARANTINE}') AS table",
@@ -45,12 +42,12 @@ def replace_graphs(folders: DatasetFolders, stores: Sequence[Store], records: Da
         *("labels", "src_id", "dst_id", "edge_type", "props"),
         *(f"IF(reason IS NULL, NULL, {column}) AS {column}" for column in _LOADED_COLUMNS[QUARANTINE]),
     )
-    return folders.overwrite([without_graph(store) for store in stores], rows, _LOADED_COLUMNS)
+    return folders.overwrite(stores, rows, _LOADED_COLUMNS)
 
 
 def open_for(folders: DatasetFolders, dump: Dump, fingerprint: str | None = None) -> Store:
-    """Open a dataset's store so that its next commit records ``dump`` as the source of its graph."""
-    return folders.open(dump.dataset).noting(file_name=dump.file_name, fingerprint=fingerprint)
+    """Open a dataset's store so that its next commit names ``dump`` as its source, and drops all older results."""
+    return without_graph(folders.open(dump.dataset)).noting(file_name=dump.file_name, fingerprint=fingerprint)
 
 
 def load_datasets(source: DumpSource, output: str, datasets: Sequence[str] | None = None) -> DataFrame:
@@ -85,7 +82,7 @@ def replay_snapshots(source: DumpSource, output: str, datasets: Sequence[str] |
         files = records.where(F.col("file_name").isin([dump.file_name for dump in wave]))
         renumbered = files.withColumn(GRAPH, F.expr(f"{GRAPH} - {len(after)}"))
         stores = [open_for(folders, dump) for dump in wave]
-        before += stores
+        before += [folders.open(dump.dataset) for dump in wave]
         after += replace_graphs(folders, stores, renumbered.where(f"{GRAPH} BETWEEN 0 AND {len(wave) - 1}"))
 
     loads = numbered_dumps(spark, dumps).selectExpr(

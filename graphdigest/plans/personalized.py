@@ -104,7 +104,7 @@ def text_for(
 
 def paths_within_summary(graph: Graph, asked: SeededRequests) -> DataFrame:
     """Answer strict and loose requests from the edges of the general summary alone, without captions."""
-    edges = stage(connecting_edges(graph.edges.drop("props"), graph.rule_nodes)).frame
+    edges = keep(connecting_edges(graph.edges.drop("props"), graph.rule_nodes))
     paths = together(
         graph.spark,
         lambda: loose_paths(edges, asked.in_mode(Mode.LOOSE).seeds),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from graphdigest.graph import Graph
 from graphdigest.operators.interests import last_clears, latest_adds, look_up_interests
 from graphdigest.runtime.joins import lookup, union_all
-from graphdigest.runtime.staging import stage
+from graphdigest.runtime.staging import keep, stage
 from graphdigest.sources.store import DELETED, Store, upsert
 
 INTERESTS = "interests"
@@ -38,7 +38,7 @@ def register_interests(graph: Graph, events: DataFrame, store: Store) -> Store:
             .agg(F.expr("max(added) AS added"), F.expr("max(stored) AS stored"))
         )
         clears = union_all(clears, store.read_matching(CLEARS, users, "user_id"))
-        clears = stage(clears.groupBy("user_id").agg(F.expr("max(cleared) AS cleared"))).frame
+        clears = keep(clears.groupBy("user_id").agg(F.expr("max(cleared) AS cleared")))
 
     changes = (
         lookup(interests, clears, "user_id", "left")

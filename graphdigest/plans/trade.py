@@ -10,7 +10,7 @@ from graphdigest.operators.mining import mine_graph
 from graphdigest.operators.paths import connecting_paths
 from graphdigest.operators.relational import EdgeSource, End, NodeSource, RelationalGraph
 from graphdigest.runtime.joins import lookup
-from graphdigest.runtime.staging import stage
+from graphdigest.runtime.staging import keep, stage
 from graphdigest.runtime.threads import together
 from graphdigest.settings import MiningSettings
 from graphdigest.sources.tables import Tables
@@ -73,7 +73,7 @@ def market_summary(tables: Tables, settings: MiningSettings = MiningSettings())
     caption = F.struct(node_key, Naming(_NAMING_PROPERTIES).caption().alias("text"))
     edges, captions = together(
         tables.spark,
-        lambda: stage(graph.edges().selectExpr("edge_id", "src_id", "dst_id", "edge_type")).frame,
+        lambda: keep(graph.edges().selectExpr("edge_id", "src_id", "dst_id", "edge_type")),
         lambda: stage(graph.nodes().select("node_id", caption.alias("caption"))),
     )
     paths = connecting_paths(edges, mine_graph(captions.frame, edges, settings).rule_nodes, captions)

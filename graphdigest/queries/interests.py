@@ -10,7 +10,7 @@ from graphdigest.operators.interests import current_seeds, held_interests, inter
 from graphdigest.operators.rules import strongest_rules_about
 from graphdigest.operators.spelling import spelling_hints
 from graphdigest.plans import registration
-from graphdigest.runtime.staging import Staged, fresh_folder, stage
+from graphdigest.runtime.staging import Staged, fresh_folder, keep, stage
 from graphdigest.sources.store import Store
 
 RULES_PER_USER = 5
@@ -50,7 +50,7 @@ def interest_seeds(spark: SparkSession, folder: str) -> DataFrame:
 def recommend_interests(spark: SparkSession, folder: str) -> DataFrame:
     """Suggest five further interests to each user, hiding the latest one of every fifth user as a check."""
     graph = StoredGraph(spark, folder)
-    held = stage(held_interests(graph.tables.events, graph.name_index)).frame
+    held = keep(held_interests(graph.tables.events, graph.name_index))
     return recommendations.recommend_interests(recommendations.hide_latest(held))
 
 

@@ -10,7 +10,7 @@ from graphdigest.operators.baskets import node_baskets, sample_baskets
 from graphdigest.operators.ranking import first_rows
 from graphdigest.operators.rules import RULE_COLUMNS, fixed_support_itemsets, fixed_support_rules
 from graphdigest.plans.general import store_mining
-from graphdigest.runtime.staging import Staged, fresh_folder, stage
+from graphdigest.runtime.staging import Staged, fresh_folder, keep, stage
 from graphdigest.settings import FixedSupport
 from graphdigest.sources.tables import Tables
 
@@ -108,7 +108,7 @@ def node_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def rule_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group the rule nodes into themes that chains of rules hold together."""
-    return rules.rule_groups(stage(StoredGraph(spark, folder).rules).frame)
+    return rules.rule_groups(keep(StoredGraph(spark, folder).rules))
 
 
 def predict_missing_links(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Spark describes a plan anew at every adaptive step, even with no page to show it on.
+    "spark.sql.ui.explainMode": "simple",
     # Lets Spark drop a staged result once no DataFrame uses it, which long streams depend on.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams remember the id of every event, which must not fill the heap.

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from graphdigest.sources.catalog_files import PUBLISHED_FILES, find_catalog_file, read_catalog_file
+from graphdigest.sources.catalog_files import find_catalog_file, read_catalog_file
 from graphdigest.sources.dump_files import DUMP_LINE_SCHEMA, DumpFolders, DumpSource, DumpTable
 from graphdigest.sources.store import Store
 
@@ -38,7 +40,7 @@ SCHEMAS = {
 
 def without_graph(store: Store) -> Store:
     """Return the state in which a new graph starts: only a declared catalog outlives the old one."""
-    return store.without(*(name for name in store.tables if name != CATALOG)).noting(**{PUBLISHED_FILES: {}})
+    return replace(store.without(*(name for name in store.tables if name != CATALOG)), notes={})
 
 
 class Tables:

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from graphdigest.runtime.staging import scratch_folder, stage
+from graphdigest.runtime.staging import keep, scratch_folder
 from graphdigest.sources.store import Store
 
 
@@ -23,7 +23,7 @@ def into_store(source: DataFrame, output: str, apply: Callable[[DataFrame, Store
         with scratch_folder(spark) as scratch:
             # Writing the batch out runs its stateful steps once. Reading it back in the caller's
             # session restores adaptive execution, which Spark turns off for a stateful stream.
-            rows = stage(batch, scratch).frame
+            rows = keep(batch, scratch)
             store = Store.open(spark, output)
             if batch_id > store.notes.get("batch_id", -1):
                 apply(rows, store.noting(batch_id=batch_id))

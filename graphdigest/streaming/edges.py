@@ -18,7 +18,7 @@ from graphdigest.operators.baskets import basket_items, first_neighbors, owns_ba
 from graphdigest.operators.itemsets import item_counts
 from graphdigest.operators.mining import mine_baskets
 from graphdigest.runtime.joins import matching, union_all
-from graphdigest.runtime.staging import stage
+from graphdigest.runtime.staging import keep, stage
 from graphdigest.settings import DegreeBand, MiningSettings
 from graphdigest.sources.store import DELETED, Store, append, overwrite, upsert
 from graphdigest.streaming.batches import into_store
@@ -39,7 +39,7 @@ def _changed_neighborhoods(edges: DataFrame, store: Store, band: DegreeBand) ->
         f"slice(sort_array(array_union(neighbors, {earlier})), 1, {band.highest + 1}) AS neighbors",
         f"{earlier} AS earlier",
     )
-    return stage(merged.where("neighbors != earlier")).frame
+    return keep(merged.where("neighbors != earlier"))
 
 
 def track_baskets(edges: DataFrame, output: str, band: DegreeBand = DegreeBand()) -> DataStreamWriter:

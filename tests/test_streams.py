@@ -2,6 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -105,3 +106,8 @@ def test_a_batch_that_is_stopped_counts_once(spark, tmp_path, committed):
         catch_up(into_store(source, output, stop))
     catch_up(into_store(source, output, keep))
     assert sorted(tuples(Store.open(spark, output).read("seen"))) == [(0,), (1,)]
+
+
+def test_the_ids_of_seen_events_are_kept_in_rocksdb(finished):
+    state = Path(finished["stream_interest_validation"].result().folder / "_progress/state")
+    assert any(state.rglob("*.changelog")) and not any(state.rglob("*.delta"))
