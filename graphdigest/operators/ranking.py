@@ -1,4 +1,4 @@
-"""Top-k selection, overall or per group."""
+"""Top-k selection, overall or per group, and numbering along a global order."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from graphdigest.runtime.staging import keep
+
 
 def first_rows(frame: DataFrame, order: Sequence[str], count: int, per: Sequence[str] = ()) -> DataFrame:
     """Keep the first ``count`` rows of each group, ascending by the SQL in ``order``, with a ``rank`` from 1.
@@ -18,3 +20,15 @@ def first_rows(frame: DataFrame, order: Sequence[str], count: int, per: Sequence
         frame = frame.orderBy(*map(F.expr, order)).limit(count)
     ranked = frame.selectExpr(f"row_number() OVER ({groups} ORDER BY {', '.join(order)}) AS rank", "*")
     return ranked.where(f"rank <= {count}") if per else ranked
+
+
+def with_places(frame: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add each row's ``place``, from 1, ascending by the SQL in ``order``.
+
+    Ranges of the order are numbered apart, and only their sizes meet: one row per shuffle partition.
+    """
+    ranged = keep(frame.repartitionByRange(*map(F.expr, order)).withColumn("_range", F.spark_partition_id()))
+    sizes = ranged.groupBy("_range").count()
+    starts = sizes.selectExpr("_range", "sum(count) OVER (ORDER BY _range) - count AS _skipped")
+    place = f"_skipped + row_number() OVER (PARTITION BY _range ORDER BY {', '.join(order)}) AS place"
+    return ranged.join(F.broadcast(starts), "_range").selectExpr(*frame.columns, place)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphdigest.operators.ranking import first_rows
+from graphdigest.operators.ranking import first_rows, with_places
 from graphdigest.runtime.joins import lookup, union_all
 from graphdigest.runtime.staging import Staged, keep, stage
 
@@ -23,9 +23,6 @@ SHRINKAGE = 5
 # Weights are summed as whole numbers of this unit, so that the order of summing cannot change a rank.
 WEIGHT_UNITS = 1_000_000
 
-# Equally popular interests are numbered within this many hash buckets.
-BUCKETS = 1024
-
 
 def hide_latest(interests: DataFrame, folds: int = 5) -> DataFrame:
     """Drop the last ``added`` interest of each user who has several and whose id is a multiple of ``folds``."""
@@ -36,24 +33,13 @@ def hide_latest(interests: DataFrame, folds: int = 5) -> DataFrame:
 
 
 def _by_popularity(interests: DataFrame) -> DataFrame:
-    """Number the distinct interests from 1 as ``item``, most widely held first, without one global sort."""
-    items = keep(
-        interests.groupBy("label", "name")
-        .agg(F.expr("count(*) AS holders"))
-        .selectExpr("*", f"pmod(xxhash64(label, name), {BUCKETS}) AS bucket")
-    )
-    blocks = items.groupBy("holders", "bucket").agg(F.expr("count(*) AS size"))
-    starts = blocks.selectExpr("holders", "bucket", "sum(size) OVER (ORDER BY holders DESC, bucket) - size AS skipped")
-    return lookup(items, starts, ["holders", "bucket"]).selectExpr(
-        "label",
-        "name",
-        "holders",
-        "skipped + row_number() OVER (PARTITION BY holders, bucket ORDER BY label, name) AS item",
-    )
+    """Number the distinct interests from 1 as ``item``, those with the most ``holders`` first."""
+    items = keep(interests.groupBy("label", "name").agg(F.expr("count(*) AS holders")))
+    return with_places(items, ["-holders", "label", "name"]).withColumnRenamed("place", "item")
 
 
 def _companions(held: DataFrame, items: Staged) -> Staged:
-    """Return, for each ``own`` item, the other items held with it: their ``score`` and ``place``, the best first."""
+    """List, for each ``own`` item, the others held with it and their ``score``, in consecutive places, best first."""
     groups = f"ceil(held_count / {GROUP_SIZE})"
     grouped = held.selectExpr("user_id", f"pmod(xxhash64(item), {groups}) AS part", "item", f"{groups} AS parts")
     pairs = grouped.join(grouped.selectExpr("user_id", "part", "item AS own"), ["user_id", "part"]).where("own != item")
@@ -61,7 +47,7 @@ def _companions(held: DataFrame, items: Staged) -> Staged:
     scored = lookup(weights, items.select("item AS own", "holders"), "own").selectExpr(
         "own", "item", f"weight / (holders + {SHRINKAGE}) AS score"
     )
-    return stage(scored.selectExpr("*", "bigint(rank() OVER (PARTITION BY own ORDER BY -score, item)) AS place"))
+    return stage(with_places(scored, ["own", "-score", "item"]))
 
 
 def _companion_scores(held: Staged, items: Staged, count: int) -> DataFrame:
@@ -72,11 +58,9 @@ def _companion_scores(held: Staged, items: Staged, count: int) -> DataFrame:
     sizes = held.frame.groupBy("user_id").agg(F.expr("count(*) AS held_count"))
     counted = keep(lookup(held.frame, sizes, "user_id"))
     model = _companions(counted, items)
-    lengths = model.frame.groupBy("own").agg(F.expr("count(*) AS companions"))
-    places = lookup(counted.withColumnRenamed("item", "own"), lengths, "own").selectExpr(
-        "user_id", "own", f"explode(sequence(1L, least(companions, held_count + {count - 1}))) AS place"
-    )
-    return lookup(places, model, ["own", "place"]).drop("own", "place")
+    lists = model.frame.groupBy(F.expr("own AS item")).agg(F.expr("min(place) AS head"), F.expr("max(place) AS tail"))
+    places = f"explode(sequence(head, least(tail, head + held_count + {count}))) AS place"
+    return lookup(lookup(counted, lists, "item").selectExpr("user_id", places), model, "place").drop("own", "place")
 
 
 def recommend_interests(interests: DataFrame, count: int = 5) -> DataFrame:

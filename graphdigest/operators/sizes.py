@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from graphdigest.operators.adjacency import adjacency, hops_from
 from graphdigest.operators.paths import flag_arrivals
 from graphdigest.operators.ranking import first_rows
-from graphdigest.runtime.joins import fan_out, lookup, matching, union_all
+from graphdigest.runtime.joins import busy_tasks, fan_out, lookup, matching, union_all
 from graphdigest.runtime.staging import ALL_ROWS, Staged, stage, stage_parts
 from graphdigest.runtime.threads import together
 
@@ -83,7 +83,8 @@ def _paths_among_shared(holders: Staged, beside: Staged) -> DataFrame:
         .agg(F.expr("sum(edges * (ways - IF(node_id = other_id, 1, 0))) AS paths"))
     )
     members = holders.frame.selectExpr("*", "explode(held) AS node_id")
-    pairs = members.selectExpr("user_id", "node_id", "explode(held) AS other_id")
+    spread = members.repartition(busy_tasks(members.sparkSession), "user_id", "node_id")
+    pairs = spread.selectExpr("user_id", "node_id", "explode(held) AS other_id")
     return lookup(pairs, between, ["node_id", "other_id"]).selectExpr("user_id", "paths")
 
 
