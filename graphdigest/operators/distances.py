@@ -6,7 +6,7 @@ import math
 import uuid
 from collections import defaultdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphdigest.operators.adjacency import from_both_ends, neighbor_pairs
@@ -98,16 +98,16 @@ def _finish_along_chains(arcs: DataFrame, frontier: Staged, scratch: Folder) ->
     walks, known = _chain_ends(lookup(arcs, frontier, "node_id", "anti"), scratch), _Log(scratch)
 
     def best(rows: DataFrame) -> DataFrame:
-        nearest = F.expr("min((hops, nearest_id, is_new)) AS best")
-        return rows.groupBy("node_id").agg(nearest).selectExpr("node_id", "best.*")
+        return rows.groupBy("node_id").agg(F.expr("min((hops, nearest_id)) AS best"))
 
-    improved = known.add(frontier.frame.selectExpr("*", "false AS is_new"))
+    improved = known.add(frontier.frame)
     while improved.rows:
         reached = lookup(walks, improved.select("node_id AS end_id", "hops", "nearest_id"), "end_id")
-        offers = reached.selectExpr("node_id", "hops + length AS hops", "nearest_id", "true AS is_new")
-        rivals = lookup(known.read(), offers.select("node_id").distinct(), "node_id", "semi")
-        improved = known.add(best(union_all(offers, rivals)).where("is_new").withColumn("is_new", F.lit(False)))
-    return best(known.read()).drop("is_new")
+        offers = stage(best(reached.selectExpr("node_id", "hops + length AS hops", "nearest_id")), scratch)
+        rivals = best(lookup(known.read(), offers.select("node_id"), "node_id", "semi")).toDF("node_id", "rival")
+        better = offers.frame.join(rivals, "node_id", "left").where("rival IS NULL OR best < rival")
+        improved = known.add(better.selectExpr("node_id", "best.*"))
+    return best(known.read()).selectExpr("node_id", "best.*")
 
 
 def nearest_sources(edges: DataFrame, sources: Staged) -> DataFrame:
@@ -148,6 +148,21 @@ def _as_set(words: list[int]) -> int:
     return sum(word % 2**WORD_BITS << WORD_BITS * place for place, word in enumerate(words))
 
 
+def _any_bits(words: list[str]) -> Column:
+    return F.expr(f"array({', '.join(f'bit_or({word})' for word in words)}) AS seen")
+
+
+def _first_visits(offers: Staged, visits: DataFrame, words: list[str]) -> DataFrame:
+    """Take from each offer the searches that have been at its node before, and drop it if none is left."""
+    seen = lookup(visits, offers.select("node_id"), "node_id", "semi").groupBy("node_id").agg(_any_bits(words))
+    unseen = ", ".join(f"{word} & ~coalesce(seen[{place}], 0)" for place, word in enumerate(words))
+    fresh = offers.frame.join(seen, "node_id", "left").selectExpr("node_id", "hops", f"array({unseen}) AS bits")
+    # From a filter on the words themselves, the optimiser would infer exponentially many others.
+    return fresh.where("exists(bits, word -> word != 0)").selectExpr(
+        "node_id", "hops", *(f"bits[{place}] AS {word}" for place, word in enumerate(words))
+    )
+
+
 def _search_all(arcs: DataFrame, numbered: Staged, scratch: Folder, passes: float = math.inf) -> DataFrame | None:
     """Return after how many ``hops`` the ``searches`` reach each source, or ``None`` if that takes more passes.
 
@@ -157,14 +172,13 @@ def _search_all(arcs: DataFrame, numbered: Staged, scratch: Folder, passes: floa
     words = [f"word{place}" for place in range(numbered.rows // WORD_BITS + 1)]
     own_bit = f"shiftleft(1L, number % {WORD_BITS})"
     starts = [f"IF(number div {WORD_BITS} = {place}, {own_bit}, 0L) AS {word}" for place, word in enumerate(words)]
-    any_bits = F.expr(f"array({', '.join(f'bit_or({word})' for word in words)})")
-    unseen = [f"({word} & ~coalesce(seen[{place}], 0))" for place, word in enumerate(words)]
 
     arrivals, met = _Log(scratch), defaultdict(int)
     pending = arrivals.add(numbered.frame.selectExpr("node_id", "0 AS hops", *starts))
     while pending.rows:
         # One row per source and distance, and one per distance for all other nodes.
-        tallies = lookup(pending.frame, numbered, "node_id", "left").groupBy("hops", "number").agg(any_bits).collect()
+        by_source = lookup(pending.frame, numbered, "node_id", "left").groupBy("hops", "number")
+        tallies = by_source.agg(_any_bits(words)).collect()
         now, running = min(hops for hops, _, _ in tallies), 0
         for hops, number, searches in tallies:
             running |= _as_set(searches)
@@ -179,14 +193,7 @@ def _search_all(arcs: DataFrame, numbered: Staged, scratch: Folder, passes: floa
             pending.frame.where(f"hops > {now}"),
         )
         merged = offers.groupBy("node_id", "hops").agg(*(F.expr(f"bit_or({word}) AS {word}") for word in words))
-        visits = arrivals.read().where(f"hops <= {now}").groupBy("node_id").agg(any_bits.alias("seen"))
-        # A filter on the words themselves would let the optimiser infer exponentially many others.
-        fresh = merged.join(visits, "node_id", "left").selectExpr("node_id", "hops", f"array({', '.join(unseen)}) bits")
-        pending = arrivals.add(
-            fresh.where("exists(bits, word -> word != 0)").selectExpr(
-                "node_id", "hops", *(f"bits[{place}] AS {word}" for place, word in enumerate(words))
-            )
-        )
+        pending = arrivals.add(_first_visits(stage(merged, scratch), arrivals.read().where(f"hops <= {now}"), words))
     return lookup(arrivals.read(), numbered, "node_id").select("number", "hops", F.array(*words).alias("searches"))
 
 
