@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphdigest.llm.columns import let, null_last_key, packed, unpacked, words
-from graphdigest.llm.ranges import range_count, sum_before, with_rank
+from graphdigest.llm.ranges import range_count, sum_before
+from graphdigest.operators.ranking import with_places
 from graphdigest.runtime.joins import broadcast_if_small, lookup
 from graphdigest.runtime.staging import keep, stage
 
@@ -39,8 +40,8 @@ def _with_curves(sources: DataFrame, schedules: Schedules) -> DataFrame:
         named = F.map_from_arrays(names, F.array(*map(_curve, schedules.values())))
         curve = F.coalesce(F.try_element_at(named, "origin"), _curve([0]))
     else:
-        sources = with_rank(sources, "origin")
-        curve = F.get(F.array(*map(_curve, schedules)), (F.col("rank") % len(schedules)).cast("int"))
+        sources = with_places(sources, ["origin"])
+        curve = F.get(F.array(*map(_curve, schedules)), F.expr(f"int((place - 1) % {len(schedules)})"))
     return sources.withColumn("curve", curve).select("origin", "source_size", "curve.*")
 
 

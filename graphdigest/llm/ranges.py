@@ -11,22 +11,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from graphdigest.runtime.staging import keep
-
 
 def range_count(spark: SparkSession) -> int:
     """Return the number of ranges into which an order is cut."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _in_ranges(rows: DataFrame, key: str, count: int | None = None) -> DataFrame:
-    ranged = rows.repartitionByRange(count or range_count(rows.sparkSession), key)
-    return ranged.withColumn("part", F.spark_partition_id())
-
-
 def last_ids(docs: DataFrame, count: int | None = None) -> list[int]:
     """Cut the non-null ``doc_id`` values into ranges of similar size, and return the last of each, ascending."""
-    ranged = _in_ranges(docs.select("doc_id").where("doc_id IS NOT NULL"), "doc_id", count)
+    ids = docs.select("doc_id").dropna().repartitionByRange(count or range_count(docs.sparkSession), "doc_id")
+    ranged = ids.withColumn("part", F.spark_partition_id())
     return sorted(last for _, last in ranged.groupBy("part").agg(F.max("doc_id")).collect())
 
 
@@ -51,10 +45,3 @@ def range_starts(rows: DataFrame, value: Column | str) -> DataFrame:
     """Return each range's ``part`` and ``part_start``, the sum of ``value`` in earlier ranges, for a broadcast."""
     totals = rows.groupBy("part").agg(F.sum(value).alias("total"))
     return F.broadcast(totals.select("part", sum_before("total", ["part"]).alias("part_start")))
-
-
-def with_rank(rows: DataFrame, key: str) -> DataFrame:
-    """Add ``rank``, the number of rows before this one in the order of a unique ``key``."""
-    ranged = keep(_in_ranges(rows, key))
-    rank = F.col("part_start") + sum_before(F.lit(1), [key], ["part"])
-    return ranged.join(range_starts(ranged, F.lit(1)), "part").withColumn("rank", rank).drop("part", "part_start")
