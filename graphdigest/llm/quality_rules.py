@@ -17,9 +17,9 @@ from graphdigest.llm.columns import WORD, let, null_last_key, or_empty, packed,
 from graphdigest.runtime.joins import lookup
 from graphdigest.runtime.staging import Staged, stage
 
-# The character classes: small or caseless letters; capitals, digits, white space and sentence marks; all others.
-_PLAIN_LETTERS = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]"
-_MARKED_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", r"\s\p{Z}", r""".,;:?'"()\p{Pd}\p{Pi}\p{Pf}""")
+# The character classes: small or caseless letters, capitals, digits, white space and sentence marks.
+# All other characters are one more class.
+_CLASSES = (r"\p{Ll}\p{Lo}\p{Lm}\p{M}", r"\p{Lu}\p{Lt}", r"\p{N}", r"\s\p{Z}", r""".,;:?'"()\p{Pd}\p{Pi}\p{Pf}""")
 _SYMBOLS = "#*$%&|<>"
 
 _SHARE_DIGITS = 3
@@ -66,14 +66,19 @@ def _chars_in(text: Column, members: str) -> Column:
 
 
 def char_histogram(text: Column) -> Column:
-    """Count the code points of a text by character class."""
+    """Count the code points of a text by character class.
+
+    Runs of small ASCII letters and blanks are counted and removed first, which leaves little for the slower patterns.
+    """
 
     def counts(rest: Column) -> Column:
-        marked = F.array(*(_chars_in(rest, members) for members in _MARKED_CLASSES))
-        plain = F.length(text) - F.length(rest)
-        return let(marked, lambda some: F.concat(F.array(plain), some, F.array(F.length(rest) - _total(some))))
+        small, capitals, digits, spaces, marks = (_chars_in(rest, members) for members in _CLASSES)
+        removed = F.octet_length(text) - F.octet_length(rest)
+        blanks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+        return let(blanks, lambda some: F.array(small + removed - some, capitals, digits, spaces + some, marks))
 
-    return let(F.regexp_replace(text, f"{_PLAIN_LETTERS}+", ""), counts)
+    listed = let(F.regexp_replace(text, "[a-z ]+", ""), counts)
+    return let(listed, lambda some: F.array_append(some, F.length(text) - _total(some).cast("int")))
 
 
 def word_histogram(text: Column, common: Column) -> Column:
@@ -101,18 +106,18 @@ def jensen_shannon_distance(counts: Column, reference: Column) -> Column:
 def repeated_window_words(text_words: Column, width: int = 3) -> Column:
     """Count the words that lie in a window of ``width`` words found more than once, by sorting the windows."""
 
-    def describe(window: list[Column], start: Column) -> Column:
-        # The hash only speeds up the sort; equality is decided by the words.
-        return F.struct(F.xxhash64(*window), F.concat_ws(" ", *window).alias("gram"), start.alias("start"))
+    def starts_of_twins(ordered: Column, grams: Column) -> Column:
+        twins = F.filter(ordered, lambda _, n: (grams[n] == F.get(grams, n - 1)) | (grams[n] == F.get(grams, n + 1)))
+        return F.transform(twins, lambda twin: F.substring_index(twin, " ", -1).cast("int"))
 
     def covered(ordered: Column) -> Column:
-        def has_twin(window: Column, n: Column) -> Column:
-            return (window.gram == F.get(ordered, n - 1).gram) | (window.gram == F.get(ordered, n + 1).gram)
-
-        spans = F.transform(F.filter(ordered, has_twin), lambda twin: F.array(*(twin.start + k for k in range(width))))
-        return F.size(F.array_distinct(F.flatten(spans)))
+        grams = F.transform(ordered, lambda window: F.substring_index(window, " ", width))
+        starts = let(grams, lambda some: starts_of_twins(ordered, some))
+        return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.sequence(at, at + width - 1)))))
 
-    return let(F.sort_array(windows(text_words, width, describe)), covered)
+    # A window is written as its words and then its start, since strings sort many times faster than structs.
+    written = windows(text_words, width, lambda window, start: F.concat_ws(" ", *window, start.cast("string")))
+    return let(F.sort_array(written), covered)
 
 
 def _base_counts(text: Column) -> Column:
@@ -182,7 +187,8 @@ def apply_rules(
     repeated windows of three. ``references`` may come from a trusted corpus, and by default come from ``docs``.
 
     A null or empty text has counts of 0 and fails the base rules. A distance is null, and rejects nothing, if the
-    text is too short or its language has no reference.
+    text is too short or its language has no reference. Equally common words enter a reference in code point order.
+    Repeated rows each get their own result, and a given column of the same name is replaced.
     """
     text, noise = F.col("text"), settings.noise_factor
     rows = packed(docs, language=null_last_key("lang"), text=or_empty())
