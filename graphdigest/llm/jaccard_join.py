@@ -12,6 +12,7 @@ a large group of near copies becomes many tiles of bounded size.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -27,6 +28,9 @@ from graphdigest.operators.components import with_component_ids
 from graphdigest.runtime.joins import broadcast_if_small, fan_out, lookup
 from graphdigest.runtime.staging import Staged, keep, stage
 
+# About the most blocks that one row lists.
+BLOCKS_PER_LIST = 256
+
 
 @dataclass(frozen=True)
 class JoinSettings:
@@ -80,8 +84,8 @@ def _distinct_texts(docs: DataFrame, settings: JoinSettings) -> Staged:
     return stage(texts.withColumn("node_id", F.monotonically_increasing_id()))
 
 
-def _routes(texts: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Return each text's ``node_id`` and ``block`` with every ``other_block`` in which it has a candidate."""
+def _in_blocks(texts: DataFrame, settings: JoinSettings) -> Staged:
+    """Return each ``node_id`` with every ``bucket`` that it shares, and the one ``block`` that it is packed into."""
     entries = texts.selectExpr("node_id", "n_bytes", "explode(buckets) AS bucket")
     buckets = entries.groupBy("bucket").agg(F.min("node_id").alias("home"), F.count("*").alias("members"))
     members = keep(lookup(entries, stage(buckets.where("members > 1").drop("members")), "bucket"))
@@ -92,9 +96,24 @@ def _routes(texts: DataFrame, settings: JoinSettings) -> DataFrame:
     )
     cuts = homes.groupBy("home").agg(F.ceil(F.sum("load") / settings.block_bytes).alias("blocks"))
     blocks = lookup(homes, cuts, "home").selectExpr("node_id", "xxhash64(home, pmod(hash(node_id), blocks)) AS block")
-    placed = stage(lookup(members.select("node_id", "bucket"), stage(blocks), "node_id"))
-    present = placed.frame.selectExpr("bucket", "block AS other_block").distinct()
-    return fan_out(placed, present, "bucket").drop("bucket").distinct()
+    return stage(lookup(members.select("node_id", "bucket"), stage(blocks), "node_id"))
+
+
+def _routes(placed: Staged) -> DataFrame:
+    """Return each ``node_id`` and its ``block`` with every ``other_block`` in which it has a candidate.
+
+    Most buckets of a text name the same blocks, so these travel in short lists and are merged before they become rows.
+    """
+    present = keep(placed.frame.select("bucket", "block").distinct())
+    most = present.groupBy("bucket").count().agg(F.max("count")).first()[0] or 1
+    list_no = F.pmod("block", F.lit(math.ceil(most / BLOCKS_PER_LIST))).alias("list_no")
+    lists = present.groupBy("bucket", list_no).agg(F.collect_list("block").alias("others"))
+    return (
+        fan_out(placed, lists, "bucket")
+        .groupBy("node_id", "block", "list_no")
+        .agg(F.expr("array_distinct(flatten(collect_list(others))) AS others"))
+        .selectExpr("node_id", "block", "explode(others) AS other_block")
+    )
 
 
 def _verify(settings: JoinSettings, tile: pa.Table) -> pa.Table:
@@ -112,7 +131,8 @@ def _verify(settings: JoinSettings, tile: pa.Table) -> pa.Table:
 
 
 def _verified(docs: DataFrame, texts: Staged, settings: JoinSettings) -> DataFrame:
-    routes = stage(lookup(_routes(texts.frame, settings), texts.select("node_id", "digest", "copies"), "node_id"))
+    facts = texts.select("node_id", "digest", "copies")
+    routes = stage(lookup(_routes(_in_blocks(texts.frame, settings)), facts, "node_id"))
     tile = [F.least("block", "other_block").alias("low"), F.greatest("block", "other_block").alias("high")]
 
     def verify(texts_of_tile: pa.Table) -> pa.Table:

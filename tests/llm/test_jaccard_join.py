@@ -71,7 +71,8 @@ def test_bands_agree_as_often_as_theory_says():
 
 
 @pytest.mark.parametrize(("session", "block_texts"), [("spark", 2048), ("strained", 16)])
-def test_classes_and_link_counts_do_not_depend_on_the_tiles(request, crowded, session, block_texts):
+def test_classes_and_link_counts_do_not_depend_on_the_tiles(request, monkeypatch, crowded, session, block_texts):
+    monkeypatch.setattr("graphdigest.llm.jaccard_join.BLOCKS_PER_LIST", block_texts // 8)
     found = jaccard_join(documents(request.getfixturevalue(session), crowded), JoinSettings(block_texts=block_texts))
     assert bag(found) == all_pairs(list(enumerate(crowded)))
 
