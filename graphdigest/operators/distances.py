@@ -176,13 +176,13 @@ def _search_all(arcs: DataFrame, numbered: Staged, scratch: Folder, passes: floa
     arrivals, met = _Log(scratch), defaultdict(int)
     pending = arrivals.add(numbered.frame.selectExpr("node_id", "0 AS hops", *starts))
     while pending.rows:
-        # One row per source and distance, and one per distance for all other nodes.
-        by_source = lookup(pending.frame, numbered, "node_id", "left").groupBy("hops", "number")
-        tallies = by_source.agg(_any_bits(words)).collect()
-        now, running = min(hops for hops, _, _ in tallies), 0
-        for hops, number, searches in tallies:
+        now, running = pending.frame.agg(F.min("hops")).first()[0], 0
+        # At most one row per source, and one without a number for all other arrivals.
+        just_reached = F.expr(f"IF(hops = {now}, number, NULL)")
+        by_source = lookup(pending.frame, numbered, "node_id", "left").groupBy(just_reached)
+        for number, searches in by_source.agg(_any_bits(words)).collect():
             running |= _as_set(searches)
-            met[number] |= _as_set(searches) if hops == now else 0
+            met[number] |= _as_set(searches)
         if all(not running & ~met[number] for number in range(numbered.rows) if running >> number & 1):
             break
         if (passes := passes - 1) < 0:
