@@ -83,14 +83,16 @@ def _positions(max_repeats: int) -> Column:
     return F.transform(taken, lambda offset: _moment(offset / F.col("target")))
 
 
-def _plan(docs: DataFrame, schedules: Schedules, share: float, max_repeats: int, seed: int) -> DataFrame:
-    if not schedules or share < 0 or max_repeats < 1:
-        raise ValueError("A mix needs a schedule, a share of at least 0 and at least one pass over a source.")
-    # Cells are ranges of the shuffled order, so that no task has to number a large source alone.
+def _in_cells(docs: DataFrame, seed: int) -> DataFrame:
+    """Put each document in a range of a shuffled order, so that no task has to number a large source alone."""
     draw = F.xxhash64("doc_id", "text", F.lit(seed))
     cell = F.shiftright(F.shiftright(draw, 32) * range_count(docs.sparkSession), 32)
-    rows = packed(docs, origin=null_last_key("source"), size=F.size(words()).cast("long"), draw=draw, cell=cell)
+    return packed(docs, origin=null_last_key("source"), size=F.size(words()).cast("long"), draw=draw, cell=cell)
+
 
+def _plan(rows: DataFrame, schedules: Schedules, share: float, max_repeats: int) -> DataFrame:
+    if not schedules or share < 0 or max_repeats < 1:
+        raise ValueError("A mix needs a schedule, a share of at least 0 and at least one pass over a source.")
     cells = keep(rows.groupBy("origin", "cell").agg(F.sum("size").alias("cell_size")))
     sources = stage(_with_curves(cells.groupBy("origin").agg(F.sum("cell_size").alias("source_size")), schedules))
     rate = _words_per_weight(sources.frame, share, max_repeats)
@@ -108,6 +110,8 @@ def plan_mix(
 ) -> DataFrame:
     """Add ``size`` in words, the ``source_size`` and ``target`` of the ``source``, and the training ``positions``.
 
+    The ``text`` is dropped once it is measured, so that a plan shuffles none.
+
     ``schedules`` maps sources to their schedules, where a source left out weighs nothing. A list is instead dealt
     out in turn to the sources in code point order. Null is a source of its own, and the last.
 
@@ -116,7 +120,8 @@ def plan_mix(
     A document has one position from 0 to 1 for each time that it is taken; one without words is never taken.
     Repeated rows are documents of their own, read one after another. The plan does not depend on partitioning.
     """
-    return unpacked(_plan(docs, schedules, share, max_repeats, seed), "size", "source_size", "target", "positions")
+    rows = _in_cells(docs, seed).withColumn("row", F.col("row").dropFields("text"))
+    return unpacked(_plan(rows, schedules, share, max_repeats), "size", "source_size", "target", "positions")
 
 
 def mix_sources(
@@ -131,5 +136,6 @@ def mix_sources(
 
     Equal positions are ordered by source. The files of the written result are in training order by name.
     """
-    taken = _plan(docs, schedules, share, max_repeats, seed).selectExpr("row", "origin", "explode(positions) position")
+    planned = _plan(_in_cells(docs, seed), schedules, share, max_repeats)
+    taken = planned.selectExpr("row", "origin", "explode(positions) AS position")
     return unpacked(taken.orderBy("position", "origin"), *(["position"] if with_position else []))
