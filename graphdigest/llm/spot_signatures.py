@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphdigest.llm.columns import let, or_empty, packed, terms, unpacked
+from graphdigest.operators.components import with_component_ids
 from graphdigest.runtime.joins import fan_out, lookup
-from graphdigest.runtime.staging import stage
+from graphdigest.runtime.staging import Staged, keep, stage
 
 # The commonest function words of English, French, German and Spanish.
 COMMON_WORDS = frozenset(
@@ -30,6 +31,9 @@ COMMON_WORDS = frozenset(
 # Rounding must never prune a pair that is exactly at the threshold.
 _SLACK = 1e-9
 
+# Sets meet in the index by a signature and a length partition.
+_BUCKET = ["spot", "part"]
+
 
 @dataclass(frozen=True)
 class Spots:
@@ -134,15 +138,52 @@ def compare_with(fingerprinted: DataFrame, name: str, threshold: float = 0.8, sp
     return unpacked(rows.select("row", "found.*").toDF("row", *names), *names)
 
 
-def _index(sets: DataFrame, threshold: float) -> DataFrame:
+def _distinct_sets(fingerprinted: DataFrame) -> Staged:
+    """Return each ``fingerprint`` once, with its ``signatures`` and a short ``node_id`` to shuffle in its place."""
+    distinct = fingerprinted.select("fingerprint", "signatures").dropDuplicates(["fingerprint"])
+    return stage(distinct.withColumn("node_id", F.monotonically_increasing_id()))
+
+
+def _index(sets: Staged, threshold: float) -> Staged:
     """List each set under its rarest signatures: so many that any set alike enough must have one of them too."""
-    postings = sets.select("fingerprint", F.size("signatures").alias("length"), F.explode("signatures").alias("spot"))
+    postings = sets.frame.selectExpr("node_id", "size(signatures) AS length", "explode(signatures) AS spot")
     shared = stage(postings.groupBy("spot").agg(F.count("*").alias("holders")).where("holders > 1"))
     # Signatures that no other set has come first in the order of rarity, and need no entry.
-    rest = "row_number() OVER (PARTITION BY fingerprint ORDER BY holders DESC, spot DESC)"
+    rest = "row_number() OVER (PARTITION BY node_id ORDER BY holders DESC, spot DESC)"
     ranked = lookup(postings, shared, "spot").withColumn("rest", F.expr(rest))
     entries = ranked.where(F.col("rest") >= F.col("length") * threshold - _SLACK).drop("holders")
-    return entries.withColumn("part", length_partition(F.col("length"), threshold))
+    return stage(entries.withColumn("part", length_partition(F.col("length"), threshold)))
+
+
+def _probes(index: Staged, threshold: float) -> DataFrame:
+    """Return the entries by which a set finds those at least as long, in its own length partition and the next.
+
+    It must share more with those than with shorter ones, so fewer of its entries are needed.
+    """
+    entries = index.frame.where(F.col("rest") >= F.col("length") * (2 * threshold / (1 + threshold)) - _SLACK)
+    return entries.withColumn("part", F.explode(F.array("part", F.col("part") + 1)))
+
+
+def _candidates(probes: DataFrame, index: Staged, on: list[str], threshold: float) -> DataFrame:
+    """Pair the sets whose entries agree ``on`` some columns, if enough signatures remain after that entry."""
+    others = index.select(*on, "node_id AS dst_id", "length AS other_length", "rest AS other_rest")
+    needed = f"(length + other_length) * {threshold / (1 + threshold)}D - {_SLACK}"
+    return (
+        fan_out(probes, others, on)
+        .where("length < other_length OR length = other_length AND node_id < dst_id")
+        .where(f"least(rest, other_rest) >= {needed}")
+        .selectExpr("node_id AS src_id", "dst_id")
+    )
+
+
+def _verified(candidates: DataFrame, sets: Staged, threshold: float) -> DataFrame:
+    """Keep the distinct pairs that are alike enough, with both fingerprints and their ``likeness``."""
+    pairs = candidates.distinct()
+    for end in ("src", "dst"):
+        ends = sets.select(f"node_id AS {end}_id", f"fingerprint AS {end}_name", f"signatures AS {end}_set")
+        pairs = lookup(pairs, ends, f"{end}_id")
+    alike = F.array_compact(F.array(likeness(F.col("src_set"), F.col("dst_set"), threshold)))
+    return pairs.select("src_id", "dst_id", "src_name", "dst_name", F.explode(alike).alias("likeness"))
 
 
 def similar_fingerprints(fingerprinted: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -150,23 +191,51 @@ def similar_fingerprints(fingerprinted: DataFrame, threshold: float = 0.8) -> Da
 
     The columns are ``fingerprint``, the greater ``other_fingerprint`` and ``likeness``. Documents with one
     fingerprint are one class and are not paired. A set meets only those in its own and the next length partition
-    that share one of its rarest signatures, and only if enough signatures remain after that one.
+    that share one of its rarest signatures. Where groups of near copies can be large, use ``fingerprint_classes``.
     """
-    distinct = fingerprinted.select("fingerprint", "signatures").dropDuplicates(["fingerprint"])
-    sets = stage(distinct)
-    index = stage(_index(sets.frame, threshold))
-    probes = index.frame.withColumn("part", F.explode(F.array("part", F.col("part") + 1)))
-    others = index.select("spot", "part", *(f"{name} AS other_{name}" for name in ("fingerprint", "length", "rest")))
-    needed = f"(length + other_length) * {threshold / (1 + threshold)}D - {_SLACK}"
-    pairs = (
-        fan_out(probes, others, ["spot", "part"])
-        .where("length < other_length OR length = other_length AND fingerprint < other_fingerprint")
-        .where(f"least(rest, other_rest) >= {needed}")
-        .selectExpr("least(fingerprint, other_fingerprint)", "greatest(fingerprint, other_fingerprint)")
-        .toDF("fingerprint", "other_fingerprint")
-        .distinct()
+    sets = _distinct_sets(fingerprinted)
+    index = _index(sets, threshold)
+    pairs = _verified(_candidates(_probes(index, threshold), index, _BUCKET, threshold), sets, threshold)
+    return pairs.selectExpr(
+        "least(src_name, dst_name) AS fingerprint", "greatest(src_name, dst_name) AS other_fingerprint", "likeness"
     )
-    other_sets = sets.select("fingerprint AS other_fingerprint", "signatures AS other_signatures")
-    both = lookup(lookup(pairs, sets, "fingerprint"), other_sets, "other_fingerprint")
-    alike = F.array_compact(F.array(likeness(F.col("signatures"), F.col("other_signatures"), threshold)))
-    return both.select("fingerprint", "other_fingerprint", F.explode(alike).alias("likeness"))
+
+
+def _pivot_pairs(index: Staged) -> DataFrame:
+    """Pair each set with one other per entry: that with the fewest rarer signatures, which is likely the original."""
+    pivots = index.frame.groupBy("spot").agg(
+        F.expr("min_by(node_id, struct(length - rest, node_id)) AS dst_id"), F.count("*").alias("entries")
+    )
+    paired = lookup(index.frame, stage(pivots.where("entries > 1").drop("entries")), "spot")
+    return paired.selectExpr("node_id AS src_id", "dst_id").where("src_id != dst_id")
+
+
+def _spanning_links(sets: Staged, threshold: float) -> DataFrame:
+    """Return enough links between alike sets to connect the same classes as all of them would."""
+    index = _index(sets, threshold)
+    first = keep(_verified(_pivot_pairs(index), sets, threshold).select("src_id", "dst_id"))
+    groups = with_component_ids(sets.frame.select("node_id"), first).select("node_id", "component_id")
+    grouped = stage(lookup(index.frame, groups, "node_id"))
+
+    present = stage(grouped.frame.select(*_BUCKET, "component_id").distinct())
+    probes = _probes(grouped, threshold).withColumnRenamed("component_id", "own")
+    abroad = fan_out(probes, present, _BUCKET).where("own != component_id")
+    across = _verified(_candidates(abroad, grouped, [*_BUCKET, "component_id"], threshold), sets, threshold)
+    return keep(first.union(across.select("src_id", "dst_id")))
+
+
+def fingerprint_classes(fingerprinted: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """Return for every row its ``doc_id``, ``fingerprint``, ``class_id`` and ``class_size``.
+
+    A class is exactly what the pairs of ``similar_fingerprints`` connect, and is named by its least id. But those
+    pairs are not listed. Each set is first compared with one pivot per rare signature, which joins up a group of
+    near copies in linear work. The pruned search then pairs only sets that are still in different groups.
+
+    Null and empty texts are one class, and repeated rows each count. Other columns are not returned.
+    """
+    rows = keep(fingerprinted.select("doc_id", "fingerprint", "signatures"))
+    sets = _distinct_sets(rows)
+    components = with_component_ids(sets.frame.select("node_id", "fingerprint"), _spanning_links(sets, threshold))
+    members = keep(lookup(rows.drop("signatures"), components.select("fingerprint", "component_id"), "fingerprint"))
+    classes = members.groupBy("component_id").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
+    return lookup(members, stage(classes), "component_id").select("doc_id", "fingerprint", "class_id", "class_size")

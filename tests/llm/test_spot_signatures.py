@@ -1,15 +1,25 @@
 """Spot signatures and their pruned comparison against brute force."""
 
+from collections import Counter
 from itertools import combinations
 from random import Random
 
 import pytest
 import regex
 
-from graphdigest.llm.spot_signatures import Spots, compare_with, similar_fingerprints, with_fingerprints
+from graphdigest.llm.spot_signatures import (
+    Spots,
+    compare_with,
+    fingerprint_classes,
+    similar_fingerprints,
+    with_fingerprints,
+)
+from tests.events import recorded
 from tests.llm.texts import documents, keeps_other_columns, prose
 from tests.support import frame, tuples
 
+FINGERPRINTS = "doc_id long, fingerprint string, signatures array<long>"
+
 
 def plain_signatures(text, spots=Spots()):
     words = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
@@ -65,6 +75,49 @@ def test_pruning_loses_no_pair(request, variants, session, threshold):
     assert len(expected) > 20 and sorted(tuples(similar_fingerprints(signed, threshold))) == expected
 
 
+def plain_classes(texts, threshold):
+    sets, classes = [plain_signatures(text) for text in texts], list(range(len(texts)))
+    for one, other in combinations(range(len(texts)), 2):
+        if jaccard(sets[one], sets[other]) >= threshold:
+            low, high = sorted((classes[one], classes[other]))
+            classes = [low if name == high else name for name in classes]
+    return [(doc_id, name, classes.count(name)) for doc_id, name in enumerate(classes)]
+
+
+@pytest.mark.parametrize(("session", "threshold"), [("spark", 0.8), ("strained", 0.6)])
+def test_classes_are_what_all_pairs_connect(request, variants, session, threshold):
+    story = prose(40, 600).split()
+    excerpts = [" ".join(story[start : start + 300]) for start in range(0, 300, 25)]
+    texts = [*variants, *excerpts, None, variants[9]]
+    found = fingerprint_classes(with_fingerprints(documents(request.getfixturevalue(session), texts)), threshold)
+    assert sorted(tuples(found.drop("fingerprint"))) == plain_classes(texts, threshold)
+
+
+def test_alike_sets_are_linked_though_their_pivot_is_like_neither(spark):
+    shared = list(range(10))
+    sets = [[*shared, 100], [*shared, 101], [0, 1, 2], list(range(3, 10))]
+    signed = frame(spark, [(n, str(n), one) for n, one in enumerate(sets)], FINGERPRINTS)
+    assert sorted(tuples(fingerprint_classes(signed).select("doc_id", "class_id"))) == [(0, 0), (1, 0), (2, 2), (3, 3)]
+
+
+def test_a_large_group_of_near_copies_is_not_paired_up(spark, tmp_path):
+    count = 4_000
+    signed = spark.range(count).selectExpr(
+        "id AS doc_id", "string(id) AS fingerprint", "array_append(sequence(-20L, -1L), id) AS signatures"
+    )
+    with recorded(spark, tmp_path) as work:
+        assert set(tuples(fingerprint_classes(signed).select("class_id", "class_size"))) == {(0, count)}
+    assert count < sum(work.rows_per_task("Join")) < 100 * count
+
+
+def test_classes_of_odd_rows(odd_docs):
+    signed = with_fingerprints(odd_docs)
+    found = fingerprint_classes(signed).collect()
+    assert Counter(row[:2] for row in found) == Counter(tuples(signed.select("doc_id", "fingerprint")))
+    expected = plain_classes([text for (text,) in tuples(odd_docs.select("text"))], 0.8)
+    assert sorted(row.class_size for row in found) == sorted(size for *_, size in expected)
+
+
 def test_odd_rows_need_no_python(odd_docs, capsys):
     signed = with_fingerprints(odd_docs)
     assert all(len(row.signatures) == len(plain_signatures(row.text)) for row in signed.collect())
@@ -75,3 +128,4 @@ def test_odd_rows_need_no_python(odd_docs, capsys):
 
 def test_no_documents(no_docs):
     assert similar_fingerprints(with_fingerprints(no_docs)).collect() == []
+    assert fingerprint_classes(with_fingerprints(no_docs)).collect() == []
