@@ -74,7 +74,7 @@ def serve_requests(
         pending = unfinished.frame
 
     asked = graph.while_preparing(lambda: seed_requests(graph, events, pending), "captions")
-    store = store.writing(**{PATHS: append(request_paths(graph, asked, keep_general))})
+    store = store.writing(**{PATHS: append(request_paths(graph, asked, keep_general), folds=False)})
     tallies = keep(_tallies(store.read_last_write(PATHS)))
     return store.commit(
         **{

@@ -29,8 +29,8 @@ DELETED = "_deleted"
 # SQL that shortens the path in the column ``file`` to what ``Store.read_files`` takes.
 STORED_FILE = "substring_index(file, '/version=', -1)"
 
-# Readers of a keyed table merge its versions, so the newest are folded into one beyond this number.
-MAX_KEYED_VERSIONS = 16
+# Readers list and merge the versions of a table, so the newest are folded into one beyond this number.
+MAX_VERSIONS = 16
 
 
 @dataclass(frozen=True)
@@ -40,6 +40,7 @@ class Write:
     rows: DataFrame
     keeps_earlier: bool
     key: Sequence[str] = ()
+    folds: bool = True
 
 
 def overwrite(rows: DataFrame) -> Write:
@@ -47,9 +48,9 @@ def overwrite(rows: DataFrame) -> Write:
     return Write(rows, keeps_earlier=False)
 
 
-def append(rows: DataFrame) -> Write:
-    """Add ``rows`` to the table."""
-    return Write(rows, keeps_earlier=True)
+def append(rows: DataFrame, folds: bool = True) -> Write:
+    """Add ``rows`` to the table. Unless it ``folds``, they stay in their files for good, so an index may name those."""
+    return Write(rows, keeps_earlier=True, folds=folds)
 
 
 def upsert(changes: DataFrame, *key: str) -> Write:
@@ -157,7 +158,7 @@ class Store:
         return [self.folder / version_folder(name, version) for version in self.tables[name].versions]
 
     def read_last_write(self, name: str) -> DataFrame:
-        """Return only the rows that the last write added to a table."""
+        """Return only the rows that the last write added to a table that does not fold."""
         return self._read(name, replace(self.tables[name], versions=self.tables[name].versions[-1:]))
 
     def read_files(self, name: str, files: Sequence[str]) -> DataFrame:
@@ -203,15 +204,15 @@ class Store:
         rows = write.rows.selectExpr("*", f"{self.number + 1}L AS _commit") if write.key else write.rows
         earlier = self.tables[name].versions if write.keeps_earlier and name in self.tables else []
         table = Table.of(write.rows, [*earlier, self._save(name, rows)], write.key)
-        return self._folded(name, table) if write.key and len(table.versions) > MAX_KEYED_VERSIONS else table
+        return self._folded(name, table) if write.folds and len(table.versions) > MAX_VERSIONS else table
 
     def _folded(self, name: str, table: Table) -> Table:
         """Merge the newest versions. An older one joins only once they have outgrown it, so it is seldom rewritten."""
         sizes = [self.folder.size(version_folder(name, version)) for version in table.versions]
         first = next((n for n, size in enumerate(sizes[:-1]) if size <= sum(sizes[n + 1 :])), len(sizes) - 2)
-        merged = self._last_changes(name, replace(table, versions=table.versions[first:]), None)
+        merged = self._last_changes(name, replace(table, versions=table.versions[first:]), None).drop("version")
         # A removal is needed for as long as an older version may hold its key.
-        version = self._save(name, merged if first else merged.where(f"{DELETED} IS NOT TRUE"))
+        version = self._save(name, merged.where(f"{DELETED} IS NOT TRUE") if table.key and not first else merged)
         return replace(table, versions=[*table.versions[:first], version])
 
     def _save(self, name: str, rows: DataFrame) -> str:

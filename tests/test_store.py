@@ -41,7 +41,7 @@ def test_the_last_of_many_commits_is_found_and_a_stale_writer_fails(spark, tmp_p
 
 
 def test_upserts_set_and_remove_keys_across_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_KEYED_VERSIONS", 2)
+    monkeypatch.setattr(store_module, "MAX_VERSIONS", 2)
     store, expected = Store.open(spark, tmp_path), {}
     for changes in ({1: "a", 2: "b"}, {1: None, 3: "c"}, {2: "B", 9: None}, {1: "again", 3: None}):
         rows = [(key, value, value is None) for key, value in changes.items()]
@@ -52,7 +52,7 @@ def test_upserts_set_and_remove_keys_across_compaction(spark, tmp_path, monkeypa
 
 
 def test_small_changes_are_folded_without_rewriting_a_large_version(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_KEYED_VERSIONS", 2)
+    monkeypatch.setattr(store_module, "MAX_VERSIONS", 2)
     store = Store.open(spark, tmp_path).commit(items=upsert(spark.range(50_000), "id"))
     (large,) = store.tables["items"].versions
     for key in range(3):
@@ -61,6 +61,17 @@ def test_small_changes_are_folded_without_rewriting_a_large_version(spark, tmp_p
     assert sorted(tuples(store.read_matching("items", spark.range(5), "id"))) == [(3,), (4,)]
 
 
+def test_appends_are_folded_unless_their_files_must_stay(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_VERSIONS", 2)
+    store, written = Store.open(spark, tmp_path), []
+    for _ in range(5):
+        store = store.commit(log=append(spark.range(2)), indexed=append(spark.range(2), folds=False))
+        written.append(store.tables["indexed"].versions[-1])
+    assert ids(store, "log") == ids(store, "indexed") == [0] * 5 + [1] * 5
+    assert len(store.tables["log"].versions) <= 2 and store.tables["indexed"].versions == written
+    assert spark.read.option("mergeSchema", "true").parquet(*store.folders("log")).columns == ["id"]
+
+
 def test_other_readers_can_ask_for_the_current_folders(spark, tmp_path):
     store = Store.open(spark, tmp_path).commit(rows=overwrite(spark.range(3))).commit(rows=overwrite(spark.range(1)))
     assert tuples(spark.read.parquet(*store.folders("rows"))) == [(0,)]
