@@ -9,14 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphdigest.operators.adjacency import GRAPH, graph_key, per_graph
-from graphdigest.runtime.joins import busy_tasks, matching, union_all
-from graphdigest.runtime.staging import Staged, stage
+from graphdigest.runtime.joins import busy_tasks, lookup, matching, union_all
+from graphdigest.runtime.staging import ALL_ROWS, Staged, stage, stage_parts
 from graphdigest.settings import DegreeBand
 
 # Baskets up to this size have few enough subsets to count them all.
 MAX_ENUMERATED_ITEMS = 12
 COPIES_PER_RUN = 100_000
 
+# With more long baskets than this, it pays to count pairs first and to list only subsets that can be frequent.
+LONG_BASKET_ITEMS = 7
+MAX_LONG_BASKETS = 1_000
+
 # Up to this many ids are tested inside a query plan; a longer list is joined.
 MAX_INLINE_ITEMS = 20_000
 
@@ -52,14 +56,36 @@ def with_subsets(frame: DataFrame, items: str = "items") -> DataFrame:
     return masks.selectExpr("* EXCEPT (_mask)", f"filter({items}, (item, i) -> getbit(_mask, i) = 1) AS subset")
 
 
+def _promising_subsets(merged: DataFrame, min_count: str) -> DataFrame:
+    """Return each basket's single items, and every larger ``subset`` in which all pairs are frequent."""
+    graph = graph_key(merged)
+    pair = [*graph, "low", "high"]
+    # The merged baskets are few bytes but much work, so they must not be left in a single partition.
+    spread = merged.repartition(busy_tasks(merged.sparkSession), "items", "copies")
+    lows = spread.selectExpr("*", "posexplode(items) AS (place, low)")
+    pairs = lows.selectExpr("*", "explode(slice(items, place + 2, size(items))) AS high")
+    frequent = pairs.groupBy(*pair).agg(F.expr("sum(copies) AS freq")).where(f"freq >= {min_count}")
+    links = F.expr("collect_list(array(low, high)) AS links")
+    linked = lookup(pairs, stage(frequent), pair).groupBy(*graph, "items", "copies").agg(links)
+
+    open_to_item = "filter(found, subset -> forall(subset, held -> array_contains(links, array(held, item))))"
+    extended = f"concat(found, transform({open_to_item}, subset -> array_append(subset, item)))"
+    grown = f"explode(aggregate(items, array(slice(items, 1, 0)), (found, item) -> {extended})) AS subset"
+    return union_all(
+        merged.selectExpr(*graph, "copies", "explode(transform(items, item -> array(item))) AS subset"),
+        linked.selectExpr(*graph, "copies", grown).where("size(subset) > 1"),
+    )
+
+
 def frequent_itemsets(
     baskets: DataFrame, min_counts: Sequence[int], band: DegreeBand = DegreeBand(), counts: DataFrame | None = None
 ) -> DataFrame:
     """Return the sets of nodes in at least as many baskets as ``min_counts`` gives for their graph.
 
     Baskets are cut down to their frequent nodes, equal ones are merged, and the subsets of what is left
-    are counted. That is two aggregations whatever the size of the sets, and no task is given all the
-    baskets of one hub. ``baskets`` is read twice, so it should be staged, unless its item ``counts`` are given.
+    are counted; if many baskets stay long, only the subsets whose pairs are all frequent. The number of steps does
+    not depend on the size of the sets, and no task is given all the baskets of one hub. ``baskets`` is read twice,
+    so it should be staged, unless its item ``counts`` are given.
     """
     graph, min_count = graph_key(baskets), per_graph(min_counts)
     frequent = (item_counts(baskets) if counts is None else counts).where(f"freq >= {min_count}")
@@ -67,9 +93,9 @@ def frequent_itemsets(
     merged = short.groupBy(*graph, "items").agg(F.expr("sum(copies) AS copies")).where("copies > 0")
     if band.highest >= MAX_ENUMERATED_ITEMS and min_counts:
         return _grow_per_graph(_one_by_one(merged), min_counts)
-    # The merged baskets are few bytes but much work, so they must not be left in a single partition.
-    spread = merged.repartition(busy_tasks(baskets.sparkSession), "items", "copies")
-    counted = with_subsets(spread).groupBy(*graph, "subset").agg(F.expr("sum(copies) AS freq"))
+    every, long = stage_parts(merged, ALL_ROWS, f"size(items) >= {LONG_BASKET_ITEMS}")
+    subsets = _promising_subsets(every.frame, min_count) if long.rows > MAX_LONG_BASKETS else with_subsets(every.frame)
+    counted = subsets.groupBy(*graph, "subset").agg(F.expr("sum(copies) AS freq"))
     return counted.where(f"freq >= {min_count}").selectExpr(*graph, "subset AS items", "freq")
 
 

@@ -1,6 +1,7 @@
 """Baskets, rules and the support search."""
 
 from collections import Counter
+from itertools import combinations
 from random import Random
 
 import pytest
@@ -12,6 +13,7 @@ from graphdigest.operators import itemsets
 from graphdigest.operators.baskets import node_baskets
 from graphdigest.operators.mining import mine_graph, mine_graphs
 from tests import brute_force, worlds
+from tests.events import recorded
 from tests.support import bag, frame, tuples
 
 NODE_IDS = st.integers(-3, 12)
@@ -64,6 +66,18 @@ def test_other_strategies_give_the_same_rules(spark, monkeypatch, highest, inlin
     assert bag(mine_graph(spark.range(24), frame(spark, edges, "graph_edges"), settings).rules) == Counter(expected)
 
 
+def test_long_baskets_are_pruned_by_their_frequent_pairs(spark, tmp_path):
+    random, min_counts = Random(5), [8, 9]
+    rows = [(n % 2, sorted(random.sample(range(200), 10))) for n in range(1_200)]
+    rows += [(n % 2, [1, 2, 3, 4, 5, 100 + n]) for n in range(16)]
+    with recorded(spark, tmp_path) as work:
+        found = bag(itemsets.frequent_itemsets(frame(spark, rows, "graph_no int, items array<long>"), min_counts))
+    counts = Counter((n, one) for n, items in rows for size in range(1, 11) for one in combinations(items, size))
+    assert found == Counter((n, one, freq) for (n, one), freq in counts.items() if freq >= min_counts[n])
+    assert (0, (1, 2, 3, 4, 5), 8) in found
+    assert 0 < sum(work.rows_per_task("Generate")) < counts.total() / 5
+
+
 def test_fixed_support_takes_the_higher_of_its_two_bounds():
     assert [FixedSupport().min_count(baskets) for baskets in (0, 6000, 6001)] == [3, 3, 4]
 
