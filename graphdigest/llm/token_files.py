@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from graphdigest.llm.batches import binaries, column_function, flat_bytes, offsets_of, slices
 from graphdigest.llm.columns import valid_text
 from graphdigest.llm.huffman import HuffmanCode, blocks, code_lengths
-from graphdigest.llm.ranges import id_range, last_ids, range_starts, sum_before
+from graphdigest.llm.ranges import id_range, last_ids, range_count, range_starts, sum_before
 from graphdigest.llm.tokenizing import DocumentTokenizer
 from graphdigest.runtime.staging import local_table, scratch_folder
 
@@ -77,7 +77,7 @@ def write_token_files(
     """Tokenise all documents and write their ids to a new ``folder``, coded by their counts in the whole corpus.
 
     A null or empty text has only the end id. Documents without an id come first, and those with the same id are
-    ordered by their codes. Only coded bytes are shuffled, once.
+    ordered by their codes. Only coded bytes are shuffled, once, and each range of ids to a task of its own.
     """
     if block_tokens < 1:
         raise ValueError("A block must hold at least one token.")
@@ -93,13 +93,16 @@ def write_token_files(
         encode = column_function(
             spark, partial(_encode, code, block_tokens, tokenizer.id_type), "payload binary, checkpoints array<long>"
         )
-        start = F.col("part_start") + sum_before("n_tokens", ["doc_id", "payload", "n_tokens"], ["part"])
+        start = F.col("part_start") + sum_before("n_tokens", ["doc_id", "payload", "n_tokens"], ["part", "task"])
         (
             tokenized.withColumn("coded", encode(F.col("ids")))
             .select("part", "doc_id", "n_tokens", "coded.*")
             .join(range_starts(tokenized, "n_tokens"), "part")
-            .select("part", "doc_id", start.alias("start"), "n_tokens", "checkpoints", "payload")
-            .sortWithinPartitions("part", "doc_id", "payload", "n_tokens")
+            .withColumn("task", F.col("part").cast("int"))
+            .repartitionById(range_count(spark), F.col("task"))
+            .withColumn("start", start)
+            .sortWithinPartitions("part", "task", "doc_id", "payload", "n_tokens")
+            .select("part", "doc_id", "start", "n_tokens", "checkpoints", "payload")
             .write.partitionBy("part")
             .parquet(f"{folder}/tokens", compression="none")
         )
