@@ -2,6 +2,9 @@
 
 The model knows for every interest which share of its users hold each other one. A user is offered the interests
 with the highest such share under any interest of their own, however rare that one is.
+
+Every user counts for every pair of their interests, but the pairs of a very wide user, such as a shared kiosk, are
+not listed. Interests with the same wide users form a bundle, and those users are counted once per pair of bundles.
 """
 
 from __future__ import annotations
@@ -10,18 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphdigest.operators.ranking import first_rows, with_places
-from graphdigest.runtime.joins import lookup, union_all
-from graphdigest.runtime.staging import Staged, keep, stage
+from graphdigest.runtime.joins import fan_out, lookup, union_all
+from graphdigest.runtime.staging import ALL_ROWS, Staged, keep, stage, stage_parts
 
-# Interests are paired within groups of about this size, of which most users have one. A user with more has
-# several groups that weigh less, so every interest counts and the work stays linear.
-GROUP_SIZE = 16
+# A user with more interests than this is wide. That decides how their pairs are counted, and never the result.
+WIDE_ABOVE = 128
 
 # Added to an interest's number of users, so that a coincidence among few users weighs little.
 SHRINKAGE = 5
 
-# Weights are summed as whole numbers of this unit, so that the order of summing cannot change a rank.
-WEIGHT_UNITS = 1_000_000
+_SCORE = f"together / (holders + {SHRINKAGE})"
 
 
 def hide_latest(interests: DataFrame, folds: int = 5) -> DataFrame:
@@ -38,32 +39,76 @@ def _by_popularity(interests: DataFrame) -> DataFrame:
     return with_places(items, ["-holders", "label", "name"]).withColumnRenamed("place", "item")
 
 
-def _companions(held: DataFrame, items: Staged) -> Staged:
-    """List, for each ``own`` item, the others held with it and their ``score``, in consecutive places, best first."""
-    groups = f"ceil(held_count / {GROUP_SIZE})"
-    grouped = held.selectExpr("user_id", f"pmod(xxhash64(item), {groups}) AS part", "item", f"{groups} AS parts")
-    pairs = grouped.join(grouped.selectExpr("user_id", "part", "item AS own"), ["user_id", "part"]).where("own != item")
-    weights = pairs.groupBy("own", "item").agg(F.expr(f"sum({WEIGHT_UNITS} div parts) AS weight"))
-    scored = lookup(weights, items.select("item AS own", "holders"), "own").selectExpr(
-        "own", "item", f"weight / (holders + {SHRINKAGE}) AS score"
-    )
-    return stage(with_places(scored, ["own", "-score", "item"]))
+def _held_together(held: Staged, column: str) -> DataFrame:
+    """Count the users who hold ``own_<column>`` and ``column`` ``together``, also where the two are the same."""
+    pairs = fan_out(held.select("user_id", f"{column} AS own_{column}"), held.select("user_id", column), "user_id")
+    return pairs.groupBy(f"own_{column}", column).agg(F.expr("count(*) AS together"))
 
 
-def _companion_scores(held: Staged, items: Staged, count: int) -> DataFrame:
-    """Return ``user_id``, ``item`` and ``score`` for every companion that can be among a user's best.
+def _leading(readers: DataFrame, entries: DataFrame, key: str, order: list[str], count: int) -> DataFrame:
+    """Join each reader to those entries of its ``key`` that can be among its best ``count``, ascending by ``order``.
 
-    A user holds at most ``held_count`` of an item's companions, so its best ``count`` others come soon after.
+    A user holds at most ``held_count`` of a list's entries, so its best ``count`` others come soon after.
     """
-    sizes = held.frame.groupBy("user_id").agg(F.expr("count(*) AS held_count"))
-    counted = keep(lookup(held.frame, sizes, "user_id"))
-    model = _companions(counted, items)
-    lists = model.frame.groupBy(F.expr("own AS item")).agg(F.expr("min(place) AS head"), F.expr("max(place) AS tail"))
+    placed = stage(with_places(keep(entries), [key, *order]))
+    lists = placed.frame.groupBy(key).agg(F.expr("min(place) AS head"), F.expr("max(place) AS tail"))
     places = f"explode(sequence(head, least(tail, head + held_count + {count}))) AS place"
-    return lookup(lookup(counted, lists, "item").selectExpr("user_id", places), model, "place").drop("own", "place")
+    wanted = lookup(readers, lists, key).selectExpr(f"* EXCEPT ({key}, head, tail)", places)
+    return lookup(wanted, placed, "place").drop(key, "place")
+
+
+def _companion_scores(held: Staged, pairs: DataFrame, count: int) -> DataFrame:
+    """Return ``user_id``, ``item`` and ``score`` for every listed pair that can be among a user's best."""
+    readers = held.frame.withColumnRenamed("item", "own_item")
+    found = _leading(readers, pairs, "own_item", ["-together", "item"], count)
+    return found.selectExpr("user_id", "item", f"{_SCORE} AS score")
+
+
+def _bundles(wide: Staged) -> Staged:
+    """Give each ``item`` of a wide user its ``bundle``: the first item that has the very same wide users."""
+    owned = keep(wide.frame.groupBy("item").agg(F.expr("sort_array(collect_list(user_id)) AS users")))
+    firsts = owned.groupBy("users").agg(F.expr("min(item) AS bundle"))
+    return stage(lookup(owned, firsts, "users").drop("users"))
+
+
+def _with_wide_users(pairs: DataFrame, bundles: Staged, links: Staged) -> DataFrame:
+    """Add to each listed pair the wide users who hold both of its items."""
+    pairs = lookup(pairs, bundles.select("item AS own_item", "bundle AS own_bundle"), "own_item", "left")
+    pairs = lookup(pairs, bundles, "item", "left")
+    pairs = lookup(pairs, links.select("own_bundle", "bundle", "together AS wide"), ["own_bundle", "bundle"], "left")
+    return pairs.selectExpr("own_item", "item", "together + coalesce(wide, 0) AS together")
+
+
+def _bundle_scores(held: Staged, bundles: Staged, links: Staged, count: int) -> DataFrame:
+    """As ``_companion_scores``, from the wide users alone. That is the whole score of a pair that is not listed.
+
+    The items of a bundle tie, so they come in their own order, and no later bundle has one that beats the first.
+    """
+    own = lookup(held.frame, bundles, "item").groupBy("user_id", "held_count", F.expr("bundle AS own_bundle"))
+    readers = own.agg(F.expr("min(holders) AS holders"))
+    linked = _leading(readers, links.frame, "own_bundle", ["-together", "bundle"], count)
+    scored = linked.groupBy("user_id", "held_count", "bundle").agg(F.expr(f"max({_SCORE}) AS score"))
+    return _leading(scored, bundles.frame, "bundle", ["item"], count).selectExpr("user_id", "item", "score")
+
+
+def _scores(held: DataFrame, count: int, wide_above: int) -> DataFrame:
+    """Return rows of ``user_id``, ``item`` and ``score``. For a user's best items, the highest is the exact one."""
+    sizes = held.groupBy("user_id").agg(F.expr("count(*) AS held_count"))
+    parts = ALL_ROWS, f"held_count <= {wide_above}", f"held_count > {wide_above}"
+    counted, narrow, wide = stage_parts(lookup(held, sizes, "user_id"), *parts)
+    pairs = _held_together(narrow, "item").where("own_item != item")
+    if not wide.rows:
+        return _companion_scores(counted, pairs, count)
+    bundles = _bundles(wide)
+    bundled = stage(lookup(wide.frame, bundles, "item").selectExpr("user_id", "bundle").distinct())
+    links = stage(_held_together(bundled, "bundle"))
+    return union_all(
+        _companion_scores(counted, _with_wide_users(pairs, bundles, links), count),
+        _bundle_scores(counted, bundles, links, count),
+    )
 
 
-def recommend_interests(interests: DataFrame, count: int = 5) -> DataFrame:
+def recommend_interests(interests: DataFrame, count: int = 5, wide_above: int = WIDE_ABOVE) -> DataFrame:
     """Rank for each user ``count`` interests that only others hold, given distinct ``user_id``, ``label``, ``name``.
 
     Where the model knows too few, the most popular ones fill the list. Those always lie within ``count``
@@ -71,12 +116,12 @@ def recommend_interests(interests: DataFrame, count: int = 5) -> DataFrame:
     """
     interests = keep(interests.selectExpr("user_id", "label", "name"))
     items = stage(_by_popularity(interests))
-    held = stage(lookup(interests, items, ["label", "name"]).selectExpr("user_id", "item"))
+    held = keep(lookup(interests, items, ["label", "name"]).selectExpr("user_id", "item", "holders"))
     popular = f"explode(array_union(sequence(1L, {count}), sequence(item + 1, item + {count}))) AS item"
     votes = union_all(
-        _companion_scores(held, items, count),
-        held.frame.selectExpr("user_id", popular, "0D AS score").where(f"item <= {items.rows}"),
-        held.frame.selectExpr("*", "true AS is_held"),
+        _scores(held, count, wide_above),
+        held.selectExpr("user_id", popular, "0D AS score").where(f"item <= {items.rows}"),
+        held.selectExpr("user_id", "item", "true AS is_held"),
     )
     totals = votes.groupBy("user_id", "item").agg(F.expr("max(score) AS score"), F.expr("count(is_held) AS held"))
     best = first_rows(totals.where("held = 0"), ["-score", "item"], count, per=["user_id"])

@@ -1,13 +1,17 @@
 """Predictions beat their naive baselines on held-out rows."""
 
 from collections import Counter, defaultdict
+from itertools import permutations
 from random import Random
 
+import pytest
+
 from graphdigest import StoredGraph
 from graphdigest.operators.interests import held_interests
 from graphdigest.operators.labeling import predict_labels
 from graphdigest.operators.recommendations import hide_latest, recommend_interests
 from graphdigest.runtime.staging import keep
+from tests.events import recorded
 from tests.support import bag, frame, tuples
 
 INTERESTS = "user_id long, label string, name string"
@@ -59,6 +63,41 @@ def test_the_rarest_of_five_interests_can_decide_the_suggestions(spark):
     assert {row[0]: row[3] for row in found if row[0] < 2 and row[1] == 1} == {0: "companion 0", 1: "companion 1"}
 
 
+def plain_suggestions(rows):
+    held, holders = defaultdict(set), Counter(row[1:] for row in rows)
+    for user, *interest in rows:
+        held[user].add(tuple(interest))
+    together = Counter(pair for own in held.values() for pair in permutations(own, 2))
+    for user, own in sorted(held.items()):
+        scores = {new: max(together[old, new] / (holders[old] + 5) for old in own) for new in holders.keys() - own}
+        best = sorted(scores, key=lambda new: (-scores[new], -holders[new], new))[:5]
+        yield from ((user, rank, *interest) for rank, interest in enumerate(best, 1))
+
+
+@pytest.fixture(scope="module")
+def uneven_rows():
+    random, sizes = Random(3), [200, 160, 140, 40, 33, 20, 17, *[1, 2, 3, 6] * 30]
+    return [(user, "Tag", f"tag {n}") for user, size in enumerate(sizes) for n in random.sample(range(300), size)]
+
+
+def test_every_pair_of_a_users_interests_counts(spark, uneven_rows):
+    found = recommend_interests(frame(spark, uneven_rows, INTERESTS))
+    assert sorted(tuples(found)) == list(plain_suggestions(uneven_rows))
+
+
+def test_suggestions_do_not_depend_on_who_counts_as_wide(strained, uneven_rows):
+    found = recommend_interests(frame(strained, uneven_rows, INTERESTS), wide_above=2)
+    assert sorted(tuples(found)) == list(plain_suggestions(uneven_rows))
+
+
+def test_the_interests_of_kiosks_are_not_paired_up(spark, tmp_path):
+    kiosks = [(-kiosk, "Tag", f"tag {1_000 * kiosk + n}") for kiosk in (1, 2) for n in range(4_000)]
+    rows = kiosks + [(user, "Tag", f"tag {2 * user + n}") for user in range(2_000) for n in range(3)]
+    with recorded(spark, tmp_path) as work:
+        assert len(tuples(recommend_interests(frame(spark, rows, INTERESTS)))) == 5 * 2_002
+    assert len(rows) < sum(work.rows_per_task("Join")) < 100 * len(rows)
+
+
 def test_recommendations_beat_popularity_on_the_sample(spark, data_dir):
     graph = StoredGraph(spark, data_dir / "sf0.1")
     held = keep(held_interests(graph.tables.events, graph.name_index))
