@@ -28,6 +28,10 @@ COMMON_WORDS = frozenset(
     """.split()
 )
 
+# A stretch without an anchor is a body of its own, not a menu or a gap in prose, if it has more words than this
+# or makes up a third of its text.
+LONG_STRETCH = 24
+
 # Rounding must never prune a pair that is exactly at the threshold.
 _SLACK = 1e-9
 
@@ -51,8 +55,8 @@ class Spots:
         """Return the sorted set of a text's signatures, as 64-bit hashes; empty for a null or empty text.
 
         Letter case and punctuation are ignored. The end of the text may cut a chain short, but not to nothing.
-        A text without any chain, such as a list, has each of its words as an anchor instead; a text without any
-        word is its own signature.
+        In a long stretch without an anchor, such as a list, each word is an anchor instead, and so it is in a text
+        without any chain. A text without any word is its own signature.
         """
         anchors = sorted(self.anchors)
 
@@ -60,9 +64,7 @@ class Spots:
             steps = range(self.distance - 1, self.chain_length * self.distance, self.distance)
             return F.xxhash64(anchor, *(F.get(followers, first + step) for step in steps))
 
-        def chains(words: Column, content: Column) -> Column:
-            places = F.array_compact(F.transform(words, lambda word, at: F.when(word.isin(anchors), at)))
-
+        def chains(words: Column, places: Column, content: Column) -> Column:
             # Of the words before the n-th anchor, all but n are content words.
             def after(place: Column, n: Column) -> Column:
                 has_chain = place - n + self.distance <= F.size(content)
@@ -70,17 +72,34 @@ class Spots:
 
             return F.array_compact(F.transform(places, after))
 
-        def found(words: Column) -> Column:
-            anchored = let(F.filter(words, lambda word: ~word.isin(anchors)), lambda rest: chains(words, rest))
+        def every_word(words: Column) -> Column:
+            return F.transform(words, lambda word, at: chain(word, words, at + 1))
+
+        def in_long_stretches(words: Column, places: Column) -> Column:
+            def before(end: Column, n: Column) -> Column:
+                start = F.coalesce(F.get(places, n - 1) + 1, F.lit(0))
+                length = end - start
+                is_long = (length > LONG_STRETCH) | (3 * length >= F.size(words))
+                return F.when(is_long, F.slice(words, start + 1, length))
+
+            stretches = F.array_compact(F.transform(F.array_append(places, F.size(words)), before))
+            return F.flatten(F.transform(stretches, every_word))
+
+        def found(words: Column, places: Column) -> Column:
+            anchored = let(F.filter(words, lambda word: ~word.isin(anchors)), lambda rest: chains(words, places, rest))
             return let(
                 anchored,
-                lambda some: F.when(F.size(some) > 0, some)
-                .when(F.size(words) > 0, F.transform(words, lambda word, at: chain(word, words, at + 1)))
+                lambda some: F.when(F.size(some) > 0, F.concat(some, in_long_stretches(words, places)))
+                .when(F.size(words) > 0, every_word(words))
                 .when(or_empty(text) != "", F.array(F.xxhash64(text)))
                 .otherwise(some),
             )
 
-        return F.sort_array(F.array_distinct(let(terms(text), found)))
+        def spots(words: Column) -> Column:
+            places = F.array_compact(F.transform(words, lambda word, at: F.when(word.isin(anchors), at)))
+            return let(places, lambda bound: found(words, bound))
+
+        return F.sort_array(F.array_distinct(let(terms(text), spots)))
 
 
 def fingerprint(signatures: Column) -> Column:

@@ -1,7 +1,7 @@
 """Spot signatures and their pruned comparison against brute force."""
 
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, groupby
 from random import Random
 
 import pytest
@@ -30,9 +30,15 @@ def plain_signatures(text, spots=Spots()):
     def content_after(at):
         return [word for word in words[at + 1 : at + 200] if word not in spots.anchors]
 
+    def every_word(some):
+        return {(word, *chain(some[at + 1 : at + 200])) for at, word in enumerate(some)}
+
     anchored = {(word, *chain(content_after(at))) for at, word in enumerate(words) if word in spots.anchors}
-    every_word = ((word, *chain(words[at + 1 : at + 200])) for at, word in enumerate(words))
-    return {spot for spot in anchored if len(spot) > 1} or set(every_word) or ({text} if text else set())
+    chains = {spot for spot in anchored if len(spot) > 1}
+    if not chains:
+        return every_word(words) or ({text} if text else set())
+    stretches = [list(run) for is_anchor, run in groupby(words, spots.anchors.__contains__) if not is_anchor]
+    return chains.union(*(every_word(run) for run in stretches if len(run) > 24 or 3 * len(run) >= len(words)))
 
 
 def jaccard(one, other):
@@ -57,6 +63,17 @@ def test_menus_case_and_punctuation_do_not_change_a_fingerprint(spark):
     assert rows[0].fingerprint == rows[1].fingerprint != rows[2].fingerprint
 
 
+@pytest.mark.parametrize(("length", "lines"), [(4, 1), (25, 20), (400, 1)])
+def test_shared_lines_do_not_hide_bodies_without_anchors(spark, length, lines):
+    # Made-up lists, before, after and within the same made-up notice.
+    lists = [" ".join(f"{kind}{n}" for n in range(length)) for kind in ("fruit", "tool")]
+    notice = "The page is for members and\n" * lines
+    texts = [form.format(body) for form in ("{}\n" + notice, notice + "{}", notice + "{} to go") for body in lists]
+    signed = with_fingerprints(documents(spark, texts))
+    classes = dict(tuples(fingerprint_classes(signed).select("doc_id", "class_id")))
+    assert {classes[n] for n in (0, 2, 4)}.isdisjoint(classes[n] for n in (1, 3, 5))
+
+
 @pytest.mark.parametrize("spots", [Spots(), Spots(frozenset({"the", "of"}), chain_length=3, distance=2)])
 def test_likeness_is_the_jaccard_similarity_of_the_chains(spark, variants, spots):
     pairs = frame(spark, [*zip(variants, variants[1:]), (None, "")], "text string, other_text string")
