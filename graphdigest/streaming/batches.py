@@ -11,11 +11,13 @@ from graphdigest.runtime.staging import keep, scratch_folder
 from graphdigest.sources.store import Store
 
 
-def into_store(source: DataFrame, output: str, apply: Callable[[DataFrame, Store], object]) -> DataStreamWriter:
+def into_store(
+    source: DataFrame, output: str, apply: Callable[[DataFrame, Store], object], mode: str = "append"
+) -> DataStreamWriter:
     """Return a writer, still without a trigger, that calls ``apply`` with each batch and the store in ``output``.
 
     ``apply`` must commit at most once. That commit records the batch's number, so a batch that Spark
-    repeats after a stop is recognised and skipped.
+    repeats after a stop is recognised and skipped. ``mode`` is Spark's output mode.
     """
     spark = source.sparkSession
 
@@ -28,7 +30,8 @@ def into_store(source: DataFrame, output: str, apply: Callable[[DataFrame, Store
             if batch_id > store.notes.get("batch_id", -1):
                 apply(rows, store.noting(batch_id=batch_id))
 
-    return source.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{output}/_progress")
+    writer = source.writeStream.outputMode(mode).foreachBatch(on_batch)
+    return writer.option("checkpointLocation", f"{output}/_progress")
 
 
 def catch_up(writer: DataStreamWriter) -> None:

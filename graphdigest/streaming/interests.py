@@ -13,17 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from graphdigest.graph import Graph
-from graphdigest.operators.interests import look_up_interests
+from graphdigest.operators.interests import NAME_KEY, added_interests, look_up_interests
 from graphdigest.plans.registration import register_interests
-from graphdigest.runtime.joins import union_all
-from graphdigest.runtime.staging import stage
+from graphdigest.runtime.joins import lookup
 from graphdigest.sources.store import Store, append, upsert
 from graphdigest.streaming.batches import into_store
 
 _ANSWER_SCHEMA = "event_id bigint, user_id bigint, outcome string, actual_name string"
 _TREND_SCHEMA = "event_day date, label string, actual_name string, add_count bigint, user_count bigint"
 _TREND = ("event_day", "label", "actual_name")
-_PICK = (*_TREND, "user_id")
 
 _UTC_DAY = "date_from_unix_date(int(floor(unix_seconds(event_time) / 86400)))"
 
@@ -57,25 +55,20 @@ def track_profiles(graph: Graph, events: DataFrame, output: str) -> DataStreamWr
 def count_trends(graph: Graph, events: DataFrame, output: str) -> DataStreamWriter:
     """Keep, per day and name, the exact numbers of valid adds and of distinct users.
 
-    Who picked a name on a day is kept as one row per user, so a popular name is never one large set.
+    The counts are in Spark's state store, beside one entry per event and per user who picked a name on a day, so a
+    popular name is never one large set. Each batch publishes the counts that it changed.
     """
 
-    def count(batch: DataFrame, store: Store) -> None:
-        valid = look_up_interests(batch, graph.name_index).where("is_valid").selectExpr("*", f"{_UTC_DAY} AS event_day")
-        picks = stage(valid.groupBy(*_PICK).agg(F.expr("count(*) AS add_count"), F.expr("1L AS user_count")))
-        terms = picks.frame
-        if "picks" in store:
-            seen = store.read_matching("picks", picks, _PICK).selectExpr("*", "true AS seen")
-            marked = picks.frame.join(seen, list(_PICK), "left")
-            picks = stage(marked.selectExpr(*_PICK, "add_count", "IF(seen, 0L, 1L) AS user_count"))
-            terms = union_all(picks.frame, store.read_matching("trends", picks, _TREND))
-        totals = terms.groupBy(*_TREND).agg(
-            F.expr("sum(add_count) AS add_count"), F.expr("sum(user_count) AS user_count")
-        )
-        new_picks = picks.frame.where("user_count = 1").selectExpr(*_PICK)
-        store.commit(trends=upsert(totals, *_TREND), picks=append(new_picks))
+    def publish(changed: DataFrame, store: Store) -> None:
+        valid = lookup(changed, graph.name_index, NAME_KEY).selectExpr(*_TREND, "add_count", "user_count")
+        store.commit(trends=upsert(valid, *_TREND))
 
-    return into_store(_first_deliveries(events), output, count)
+    marks = added_interests(events).selectExpr(
+        f"{_UTC_DAY} AS event_day", *NAME_KEY, "stack(2, false, event_id, true, user_id) AS (is_user, id)"
+    )
+    by_name = marks.dropDuplicates().groupBy("event_day", *NAME_KEY)
+    counts = by_name.agg(F.expr("count_if(NOT is_user) AS add_count"), F.expr("count_if(is_user) AS user_count"))
+    return into_store(counts, output, publish, mode="update")
 
 
 def stored_trends(store: Store) -> DataFrame:

@@ -14,6 +14,8 @@ class Work:
 
     def __init__(self):
         self.shuffled_rows = 0
+        # The run ids of streams to count as well, since each runs its jobs in a group of its own.
+        self.streams = set()
         self._nodes, self._updates = {}, defaultdict(list)
 
     def _note(self, node):
@@ -24,11 +26,11 @@ class Work:
             self._note(child)
 
     def read(self, events, group):
-        stages = set()
+        stages, groups = set(), {group, *self.streams}
         for event in events:
             if "sparkPlanInfo" in event:
                 self._note(event["sparkPlanInfo"])
-            elif event["Event"] == "SparkListenerJobStart" and event["Properties"].get("spark.jobGroup.id") == group:
+            elif event["Event"] == "SparkListenerJobStart" and event["Properties"].get("spark.jobGroup.id") in groups:
                 stages.update(event["Stage IDs"])
             elif event["Event"] == "SparkListenerTaskEnd" and event["Stage ID"] in stages and "Task Metrics" in event:
                 self.shuffled_rows += event["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"]

@@ -64,8 +64,11 @@ ROWS = {
 
 @pytest.mark.parametrize("job", ["dumps", "baskets", "rules", "profiles", "trends"])
 def test_a_small_batch_shuffles_little_however_much_is_stored(spark, cinema, tmp_path, monkeypatch, job):
+    def at_once(rows, output, apply, mode=None):
+        apply(rows, Store.open(spark, output))
+
     for module in (dumps, edges, interests):
-        monkeypatch.setattr(module, "into_store", lambda rows, output, apply: apply(rows, Store.open(spark, output)))
+        monkeypatch.setattr(module, "into_store", at_once)
     kind, run = {
         "dumps": ("dumps", dumps.ingest_dumps),
         "baskets": ("edges", edges.track_baskets),
@@ -82,3 +85,27 @@ def test_a_small_batch_shuffles_little_however_much_is_stored(spark, cinema, tmp
     with recorded(spark, tmp_path) as work:
         deliver(11_998, 12_002)
     assert 0 < work.shuffled_rows < 300
+
+
+def test_trends_resume_from_sparks_state_and_touch_only_what_a_batch_brings(spark, cinema, tmp_path):
+    source, output = str(tmp_path / "in"), str(tmp_path / "out")
+
+    def deliver(first, last):
+        rows = spark.range(first, last).selectExpr(*ROWS["events"])
+        rows = rows.withColumn("user_id", rows.user_id % 12_001)
+        rows.write.mode("append").parquet(source)
+        writer = interests.count_trends(cinema, spark.readStream.schema(rows.schema).parquet(source), output)
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        return query
+
+    deliver(0, 12_000)
+    with recorded(spark, tmp_path) as work:
+        query = deliver(11_998, 12_002)
+        work.streams.add(str(query.runId))
+    assert 0 < work.shuffled_rows < 300
+    updated = {state.operatorName: state.numRowsUpdated for state in query.lastProgress.stateOperators}
+    assert updated == {"dedupe": 3, "stateStoreSave": 1}
+    store = Store.open(spark, output)
+    assert list(store.tables) == ["trends"]
+    assert [row[2:] for row in interests.stored_trends(store).collect()] == [("Cy", 12_002, 12_001)]
