@@ -63,6 +63,11 @@ def scratch_folder(spark: SparkSession) -> ScratchFolder:
     return ScratchFolder(spark, shared_folder(spark))
 
 
+def lasting_folder(spark: SparkSession) -> Folder:
+    """Return a new folder for tables that a returned frame still reads. It stays until the shared folder is expired."""
+    return Folder(spark, fresh_folder(spark, "staged"))
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """Return the session's broadcast threshold in bytes, negative if broadcasts are off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
