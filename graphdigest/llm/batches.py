@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Iterator
 from functools import cached_property
-from pathlib import Path
 from typing import Any
 
 import numpy as np
@@ -13,15 +11,9 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 1 << 20
-
+from graphdigest.runtime.workers import expose_library
 
-def expose_library(spark: SparkSession) -> None:
-    """Let Python workers import the library from where this process did, in case it is not installed."""
-    root, environment = str(Path(__file__).resolve().parents[2]), spark.sparkContext.environment
-    known = [entry for entry in environment.get("PYTHONPATH", "").split(os.pathsep) if entry]
-    if root not in known:
-        environment["PYTHONPATH"] = os.pathsep.join([*known, root])
+SLICE_BYTES = 1 << 20
 
 
 def slices(values: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:

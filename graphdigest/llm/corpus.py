@@ -18,6 +18,16 @@ def read_labels(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/labels.parquet").selectExpr("doc_id", f"{kind} AS label")
 
 
+def read_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the vectors: ``vec_id``, ``embedding`` and ``label``."""
+    return spark.read.parquet(f"{folder}/embeddings.parquet")
+
+
+def read_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the turns of all conversations: ``conv_id``, ``turn``, ``role`` and ``text``."""
+    return spark.read.parquet(f"{folder}/conversations.parquet")
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """Return the path of a vocabulary file in ``folder``, or in the one that ``TOKENIZER_DIR`` names.
 
