@@ -1,4 +1,4 @@
-"""Ready-made corpus reports ``(spark, folder) -> DataFrame``, each with one row per document.
+"""Ready-made corpus reports ``(spark, folder) -> DataFrame``, each with one row per document or vector.
 
 The SQL constants state, for DuckDB, the columns of a report that plain SQL can express.
 """
@@ -8,14 +8,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphdigest.llm import byte_bpe, quality_classifier, toxicity
-from graphdigest.llm.corpus import read_documents, read_labels, tokenizer_file
+from graphdigest.llm import byte_bpe, quality_classifier, token_alignment, toxicity
+from graphdigest.llm.corpus import read_documents, read_embeddings, read_labels, tokenizer_file
+from graphdigest.llm.embedding_dedup import link_embeddings
 from graphdigest.llm.jaccard_join import jaccard_join
 from graphdigest.llm.mixing import plan_mix
 from graphdigest.llm.quality_rules import COUNTS, apply_rules
 from graphdigest.llm.sharding import text_bytes, write_shards
 from graphdigest.llm.token_counts import UnigramVocabulary, with_token_counts
 from graphdigest.llm.token_files import read_token_files, write_token_files
+from graphdigest.llm.token_groups import TokenizerPair
 from graphdigest.llm.tokenizing import DocumentTokenizer
 from graphdigest.runtime.joins import lookup
 from graphdigest.runtime.staging import fresh_folder, stage
@@ -58,6 +60,23 @@ SELECT doc_id, len(texts.words) AS n_words, length(regexp_replace(text, '[\x20\x
 FROM texts LEFT JOIN covered USING (doc_id)
 """
 
+EMBEDDING_COMPONENTS_SQL = """
+WITH RECURSIVE usable AS MATERIALIZED (
+    SELECT vec_id, label, embedding::DOUBLE[] AS vector FROM embeddings
+    WHERE list_bool_and([coalesce(isfinite(x), false) FOR x IN embedding]) AND list_bool_or([x <> 0 FOR x IN embedding])
+), links AS MATERIALIZED (
+    SELECT a.vec_id, b.vec_id AS other_id FROM usable a JOIN usable b USING (label)
+    WHERE a.vec_id <> b.vec_id AND list_cosine_similarity(a.vector, b.vector) >= 0.98
+), reached AS (
+    SELECT vec_id, vec_id AS other_id FROM embeddings
+    UNION
+    SELECT reached.vec_id, links.other_id FROM reached JOIN links ON links.vec_id = reached.other_id
+)
+SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reached.vec_id) AS n_links,
+    min(other_id) AS component_id, vec_id = min(other_id) AS kept
+FROM reached GROUP BY vec_id
+"""
+
 
 def curriculum_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Plan the mix of all sources. Report the words ``taken`` of each document, in order of its first position."""
@@ -137,3 +156,16 @@ def divergence_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Judge every text by the base rules and by its distance from the references of its language."""
     judged = apply_rules(read_documents(spark, folder).select("doc_id", "text", "lang"))
     return judged.select("doc_id", *COUNTS, "base_failed", "kept", "char_distance", "word_distance")
+
+
+def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Link the vectors of each label from a cosine of 0.98 on, and keep the one with the least id of every group."""
+    return link_embeddings(read_embeddings(spark, folder), within="label")
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Align the byte-level and the sentencepiece tokens of every text, and report how usual its links are."""
+    tokenizers = TokenizerPair.from_files(tokenizer_file(BYTE_LEVEL_TOKENIZER), tokenizer_file(PIECE_MODEL))
+    aligned = token_alignment.align_tokenizers(read_documents(spark, folder), tokenizers, fresh_folder(spark, "aligned"))
+    digest = "IF(n_groups = 0, '', sha2(groups, 256)) AS groups_sha256"
+    return aligned.documents.selectExpr("doc_id", *token_alignment.COUNTS, digest)
