@@ -81,7 +81,8 @@ class ScratchFolder(Folder):
     """A new, uniquely named subfolder that lasts for one ``with`` block."""
 
     def __init__(self, spark: SparkSession, parent: str) -> None:
-        super().__init__(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
+        self.name = f"scratch-{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
         self._own_path = self._path_class(self.location)
 
     def __enter__(self) -> ScratchFolder:

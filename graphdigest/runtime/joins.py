@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from graphdigest.runtime.seeking import sought
 from graphdigest.runtime.staging import Staged, local_table, stage
 from graphdigest.runtime.threads import together
 
@@ -113,6 +114,11 @@ def matching(rows: DataFrame, wanted: Side, on: Key) -> DataFrame:
     return lookup(rows, keys if _is_small(keys) else stage(_frame(keys).distinct()), key, "semi")
 
 
+def fetched(rows: DataFrame, wanted: Side, on: Key) -> DataFrame:
+    """As ``matching``, for rows from files that are sorted by the key, of which a few keys need only a few pages."""
+    return matching(sought(rows, _frame(wanted), _columns(on)[-1]), wanted, on)
+
+
 def _rows_per_key(left: DataFrame, right: DataFrame, key: list[str]) -> DataFrame:
     """Count each key's ``lefts`` and ``rights``, as at least 1 so that their product also covers unmatched rows."""
     if left is right:

@@ -11,13 +11,15 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+MAX_THREADS = 16
+
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run ``actions`` at the same time, in the caller's job group, and return their results in order."""
     if len(actions) < 2:
         return [action() for action in actions]
     first, *others = actions
-    with ThreadPoolExecutor(len(others)) as pool:
+    with ThreadPoolExecutor(min(len(others), MAX_THREADS)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in others]
         return [first(), *(future.result() for future in futures)]
 

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from graphdigest.runtime.files import Folder
-from graphdigest.runtime.joins import Key, Side, matching
+from graphdigest.runtime.joins import Key, Side, fetched
+from graphdigest.runtime.seeking import seekable
 from graphdigest.runtime.staging import local_table
 from graphdigest.runtime.threads import together
 
@@ -148,8 +149,8 @@ class Store:
         return self._read(name, self.tables[name], narrow)
 
     def read_matching(self, name: str, wanted: Side, on: Key) -> DataFrame:
-        """Return the rows whose key columns ``on`` occur in ``wanted``."""
-        return self.read_part(name, lambda rows: matching(rows, wanted, on))
+        """Return the rows whose key columns ``on`` occur in ``wanted``, reading little else if those are few."""
+        return self.read_part(name, lambda rows: fetched(rows, wanted, on))
 
     def folders(self, name: str) -> list[str]:
         """Return the Parquet folders that now make up a table without a key, for readers outside this library."""
@@ -184,8 +185,7 @@ class Store:
 
     def _last_changes(self, name: str, table: Table, narrow: Callable[[DataFrame], DataFrame] | None) -> DataFrame:
         schema = T.StructType.fromJson(table.schema)
-        if table.key:
-            schema = schema.add("_commit", "long").add(DELETED, "boolean")
+        schema = schema.add("_commit", "long").add(DELETED, "boolean") if table.key else schema
         paths = [self.folder / version_folder(name, version) for version in table.versions]
         reader = self.folder.spark.read.schema(schema).option("basePath", self.folder / f"table={name}")
         rows = reader.parquet(*paths) if paths else local_table(self.folder.spark, [], schema)
@@ -203,7 +203,7 @@ class Store:
     def _write(self, name: str, write: Write) -> Table:
         rows = write.rows.selectExpr("*", f"{self.number + 1}L AS _commit") if write.key else write.rows
         earlier = self.tables[name].versions if write.keeps_earlier and name in self.tables else []
-        table = Table.of(write.rows, [*earlier, self._save(name, rows)], write.key)
+        table = Table.of(write.rows, [*earlier, self._save(name, rows, write.key)], write.key)
         return self._folded(name, table) if write.folds and len(table.versions) > MAX_VERSIONS else table
 
     def _folded(self, name: str, table: Table) -> Table:
@@ -212,10 +212,10 @@ class Store:
         first = next((n for n, size in enumerate(sizes[:-1]) if size <= sum(sizes[n + 1 :])), len(sizes) - 2)
         merged = self._last_changes(name, replace(table, versions=table.versions[first:]), None).drop("version")
         # A removal is needed for as long as an older version may hold its key.
-        version = self._save(name, merged.where(f"{DELETED} IS NOT TRUE") if table.key and not first else merged)
-        return replace(table, versions=[*table.versions[:first], version])
+        needed = merged.where(f"{DELETED} IS NOT TRUE") if table.key and not first else merged
+        return replace(table, versions=[*table.versions[:first], self._save(name, needed, table.key)])
 
-    def _save(self, name: str, rows: DataFrame) -> str:
-        version = new_version()
-        rows.write.parquet(self.folder / version_folder(name, version))
+    def _save(self, name: str, rows: DataFrame, key: Sequence[str]) -> str:
+        version, files = new_version(), seekable(rows, *key) if key else rows.write
+        files.parquet(self.folder / version_folder(name, version))
         return version
