@@ -18,6 +18,7 @@ from graphdigest.runtime.staging import Staged, stage
 from graphdigest.settings import TOP_RULES, FixedSupport
 
 RULE_COLUMNS = ("antecedent", "consequent", "confidence", "lift", "support")
+RULE_SCHEMA = "antecedent array<bigint>, consequent bigint, confidence double, lift double, support double"
 STRONGEST_FIRST = ("-lift", "antecedent", "consequent")
 RULE_NODES = "array_append(antecedent, consequent)"
 

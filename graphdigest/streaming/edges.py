@@ -1,7 +1,8 @@
 """Streams over the edges of a growing graph.
 
-The state is one short list per node: its least neighbours, up to one more than the degree band allows.
-That is enough to tell its basket, stays small for a hub, and does not depend on the order of arrival.
+The state is one short entry per node in Spark's state store, kept by a streaming aggregation. It is enough to tell
+the node's basket, stays small for a hub, and does not depend on the order of arrival. A batch touches only the
+entries of its own nodes, and every task reduces its share of a hub's edges before the shuffle.
 """
 
 from __future__ import annotations
@@ -13,47 +14,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from graphdigest.operators.adjacency import neighbor_pairs
-from graphdigest.operators.baskets import basket_items, first_neighbors, owns_basket
+from graphdigest.operators.adjacency import from_both_ends
+from graphdigest.operators.baskets import basket_items
 from graphdigest.operators.itemsets import item_counts
 from graphdigest.operators.mining import mine_baskets
+from graphdigest.operators.rules import RULE_SCHEMA
 from graphdigest.runtime.joins import matching, union_all
 from graphdigest.runtime.staging import keep, stage
 from graphdigest.settings import DegreeBand, MiningSettings
 from graphdigest.sources.store import DELETED, Store, append, overwrite, upsert
 from graphdigest.streaming.batches import into_store
 
+# Beyond this the counters below are trimmed by a sample of them, and their sum would prove nothing.
+WIDEST_BAND = 256
+
 _BASKET_SCHEMA = "node_id bigint, items array<bigint>"
-_RULE_SCHEMA = "antecedent array<bigint>, consequent bigint, confidence double, lift double, support double"
-
-
-def _changed_neighborhoods(edges: DataFrame, store: Store, band: DegreeBand) -> DataFrame:
-    """Return ``node_id``, ``neighbors`` and the ``earlier`` list of the nodes whose list these edges change."""
-    arrived = stage(first_neighbors(neighbor_pairs(edges), band))
-    if "neighborhoods" not in store:
-        return arrived.frame.selectExpr("*", "CAST(array() AS array<bigint>) AS earlier")
-    known = store.read_matching("neighborhoods", arrived, "node_id").toDF("node_id", "earlier")
-    earlier = "coalesce(earlier, array())"
-    merged = arrived.frame.join(known, "node_id", "left").selectExpr(
-        "node_id",
-        f"slice(sort_array(array_union(neighbors, {earlier})), 1, {band.highest + 1}) AS neighbors",
-        f"{earlier} AS earlier",
-    )
-    return keep(merged.where("neighbors != earlier"))
+_LOG_SCHEMA = f"{_BASKET_SCHEMA}, degree int, copies bigint"
+
+
+def _neighborhoods(edges: DataFrame, band: DegreeBand) -> DataFrame:
+    """Return each ``node_id`` that has reached the band with its exact ``neighbors``, or null once it has left it.
+
+    A set would grow with a hub. The counters of a frequent-items sketch are bounded, and exact until they run out,
+    which takes over twice the neighbours that the band allows. Then at least half of them are trimmed, and the few
+    that are listed no longer add up to the node's hops.
+    """
+    if band.highest > WIDEST_BAND:
+        raise ValueError(f"A stream keeps baskets of at most {WIDEST_BAND} neighbours.")
+    counters = F.expr(f"approx_top_k(neighbor_id, {band.highest}, {2 * band.highest + 4}) AS listed")
+    seen = from_both_ends(edges).groupBy("node_id").agg(counters, F.expr("count(*) AS hops"))
+    is_whole = "aggregate(listed.count, 0L, (total, count) -> total + count) = hops"
+    known = seen.selectExpr("node_id", f"IF({is_whole}, sort_array(listed.item), NULL) AS neighbors")
+    return known.where(f"neighbors IS NULL OR size(neighbors) >= {band.lowest}")
 
 
 def track_baskets(edges: DataFrame, output: str, band: DegreeBand = DegreeBand()) -> DataStreamWriter:
-    """Keep the baskets: add one when its owner enters the band, and withdraw it when the owner leaves."""
+    """Keep the baskets: add one when its owner enters the band, and withdraw it when the owner leaves.
+
+    A batch publishes the baskets of its own nodes, and reads none of the stored ones.
+    """
 
-    def update(batch: DataFrame, store: Store) -> None:
-        changed = _changed_neighborhoods(batch, store, band)
-        owns_now, owned_before = owns_basket("neighbors", band), owns_basket("earlier", band)
-        baskets = changed.where(f"{owns_now} OR {owned_before}").selectExpr(
-            "node_id", f"{basket_items('neighbors')} AS items", f"NOT ({owns_now}) AS {DELETED}"
-        )
-        store.commit(neighborhoods=upsert(changed.drop("earlier"), "node_id"), baskets=upsert(baskets, "node_id"))
+    def publish(touched: DataFrame, store: Store) -> None:
+        items = f"{basket_items('neighbors')} AS items"
+        store.commit(baskets=upsert(touched.selectExpr("node_id", items, f"neighbors IS NULL AS {DELETED}"), "node_id"))
 
-    return into_store(edges.selectExpr("src_id", "dst_id"), output, update)
+    return into_store(_neighborhoods(edges, band), output, publish, mode="update")
 
 
 def stored_baskets(store: Store) -> DataFrame:
@@ -61,45 +66,43 @@ def stored_baskets(store: Store) -> DataFrame:
     return store.read("baskets", _BASKET_SCHEMA)
 
 
-def _basket_changes(changed: DataFrame, band: DegreeBand) -> DataFrame:
-    """Return the new baskets of changed nodes with 1 as ``copies``, and their old ones with -1."""
-    versions = changed.selectExpr("*", "explode(array(1L, -1L)) AS copies")
-    versions = versions.selectExpr("*", "IF(copies = 1, neighbors, earlier) AS around")
-    return versions.where(owns_basket("around", band)).selectExpr(
-        "node_id", "size(around) AS degree", "copies", f"{basket_items('around')} AS items"
+def _basket_changes(touched: DataFrame, log: DataFrame) -> DataFrame:
+    """Return the new baskets of the touched nodes with 1 as ``copies``, and those that they replace with -1."""
+    present = touched.where("neighbors IS NOT NULL").selectExpr(
+        "node_id", f"{basket_items('neighbors')} AS items", "size(neighbors) AS degree", "1L AS copies"
     )
+    logged = matching(log, touched, "node_id").withColumn("copies", F.expr("-copies"))
+    net = union_all(present, logged).groupBy("node_id", "items", "degree").agg(F.expr("sum(copies) AS copies"))
+    return keep(net.where("copies != 0"))
 
 
 def refresh_rules(
     nodes: DataFrame, edges: DataFrame, output: str, settings: MiningSettings = MiningSettings()
 ) -> DataStreamWriter:
-    """Publish after each batch the rules of all edges so far, mined from the state and not from the edges again.
+    """Publish after each batch the rules of all edges so far, mined from their baskets and not from the edges again.
 
     Each node's number of baskets is kept up to date, and changes of baskets go to a log in which they cancel out.
-    That log is scanned, but only the batch and the distinct sets of frequent nodes are shuffled.
+    Any basket can bear on the rules, so that log is scanned. But only the batch and the distinct sets of frequent
+    nodes are shuffled.
     """
     node_count = cache(nodes.count)
 
-    def publish(batch: DataFrame, store: Store) -> None:
-        changed = _changed_neighborhoods(batch, store, settings.band)
-        changes = _basket_changes(changed, settings.band)
+    def publish(touched: DataFrame, store: Store) -> None:
+        changes = _basket_changes(touched, store.read("basket_log", _LOG_SCHEMA))
         counts = stage(item_counts(changes))
         earlier = [store.read_matching("item_counts", counts, "item")] if "item_counts" in store else []
         totals = union_all(counts.frame, *earlier).groupBy("item").agg(F.expr("sum(freq) AS freq"))
         basket_count = store.notes.get("basket_count", 0) + (changes.agg(F.sum("copies")).first()[0] or 0)
-        store = store.noting(basket_count=basket_count).writing(
-            neighborhoods=upsert(changed.drop("earlier"), "node_id"),
-            basket_log=append(changes),
-            item_counts=upsert(totals, "item"),
-        )
+        store = store.noting(basket_count=basket_count)
+        store = store.writing(basket_log=append(changes), item_counts=upsert(totals, "item"))
         is_frequent = f"freq >= {math.ceil(settings.supports()[-1] * basket_count)}"
         frequent = store.read_part("item_counts", lambda rows: matching(rows, rows.where(is_frequent), "item"))
         mining = mine_baskets(store.read("basket_log"), [basket_count], [node_count()], settings, frequent)
         store.commit(rules=overwrite(mining.rules), search=overwrite(mining.search_report()))
 
-    return into_store(edges.selectExpr("src_id", "dst_id"), output, publish)
+    return into_store(_neighborhoods(edges, settings.band), output, publish, mode="update")
 
 
 def published_rules(store: Store) -> DataFrame:
     """Return the rules that ``refresh_rules`` published last."""
-    return store.read("rules", _RULE_SCHEMA)
+    return store.read("rules", RULE_SCHEMA)
