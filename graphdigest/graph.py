@@ -20,6 +20,7 @@ from graphdigest.runtime.joins import Side
 from graphdigest.runtime.staging import Staged, keep, stage
 from graphdigest.runtime.threads import SharedProperty, together
 from graphdigest.settings import MiningSettings
+from graphdigest.sources.graph_index import INDEX_NOTE, GraphIndex
 from graphdigest.sources.store import Store
 from graphdigest.sources.tables import CATALOG, Tables
 
@@ -30,7 +31,7 @@ class Graph:
     """Nodes (``node_id``, ``labels``, ``props``) and edges (``edge_id``, ``src_id``, ``dst_id``, ``edge_type``).
 
     Each derived table is computed when first needed and then kept, so one instance can serve many
-    summaries. Make a new instance when the data changes.
+    summaries. Make a new instance when the data changes. Requests are answered from ``index`` where one is set.
     """
 
     def __init__(
@@ -45,6 +46,7 @@ class Graph:
         self.edges = edges
         self.settings = settings
         self._catalog = catalog
+        self.index: GraphIndex | None = None
 
     def _declared_catalog(self) -> DataFrame | None:
         return self._catalog
@@ -139,8 +141,8 @@ class Graph:
 class StoredGraph(Graph):
     """The graph in a folder of tables, with the catalog that lies beside it if there is one.
 
-    Rules, profiles and paths in the folder ``results``, by default the graph's own, are used instead of mining
-    again, unless the graph, its catalog or the settings have changed since.
+    Rules, profiles, paths and an index in the folder ``results``, by default the graph's own, are used instead of
+    working them out again, unless the graph, its catalog or the settings have changed since.
     """
 
     def __init__(
@@ -150,16 +152,22 @@ class StoredGraph(Graph):
         self._stamp = self.tables.graph_stamp()
         self._results = self.tables.store if results is None else Store.open(spark, results)
         super().__init__(self.tables.nodes, self.tables.edges, settings=settings)
+        for store in (self.tables.store, self._results):
+            if store.notes.get(INDEX_NOTE, {}).get("graph_stamp") == self._stamp:
+                self.index = GraphIndex(store)
 
     def origin(self) -> dict[str, Any]:
         """Add where the graph lies, and which state of it this is."""
         return super().origin() | {"graph_folder": self.tables.folder.address(), "graph_stamp": self._stamp}
 
     def stored(self, name: str) -> DataFrame | None:
-        """Compare the notes of the results with this graph's origin; it may have moved since."""
-        notes = self._results.notes
+        """Compare the notes of the results with this graph's origin; it may have moved since.
+
+        A keyed table does not count: paths that are kept up to date by their changes have no captions.
+        """
+        notes, table = self._results.notes, self._results.tables.get(name)
         is_own = (notes.get("graph_stamp"), notes.get("settings")) == (self._stamp, asdict(self.settings))
-        return self._results.read(name) if is_own and name in self._results else None
+        return self._results.read(name) if is_own and table and not table.key else None
 
     def _declared_catalog(self) -> DataFrame | None:
         if CATALOG in self.tables.store:

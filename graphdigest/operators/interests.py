@@ -6,11 +6,13 @@ by label and name, ignoring case, and a ``clear`` drops everything that the user
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphdigest.runtime.joins import Side, fan_out, lookup, matching, union_all
-from graphdigest.runtime.staging import Staged, stage, stage_parts
+from graphdigest.runtime.staging import Staged, local_table, stage, stage_parts
 
 NAME_KEY = ["label", "name_key"]
 EVENT_ORDER = "struct(event_time, event_id)"
@@ -24,6 +26,12 @@ def added_interests(events: DataFrame) -> DataFrame:
     return events.where("action = 'add'").selectExpr("*", "lower(typed_name) AS name_key")
 
 
+def typed_interests(spark: SparkSession, interests: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Return ``label`` and ``name_key`` for the names that one user has listed by label."""
+    rows = [(label, name) for label, names in interests.items() for name in names]
+    return local_table(spark, rows, "label string, name string").selectExpr("label", "lower(name) AS name_key")
+
+
 def last_clears(events: DataFrame) -> DataFrame:
     """Return ``user_id`` and ``cleared``, the time and id of the user's last ``clear``."""
     return events.where("action = 'clear'").groupBy("user_id").agg(F.expr(f"max({EVENT_ORDER}) AS cleared"))

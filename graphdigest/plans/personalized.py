@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from graphdigest.graph import Graph
 from graphdigest.operators.adjacency import hops_from
-from graphdigest.operators.interests import interests_at_requests, matching_nodes
+from graphdigest.operators.interests import interests_at_requests, matching_nodes, typed_interests
 from graphdigest.operators.nodes import display_names, nodes_with_ids
 from graphdigest.operators.paths import (
     PATH_COLUMNS,
@@ -26,14 +26,16 @@ from graphdigest.operators.requests import HAS_KNOWN_MODE, SeededRequests, has_m
 from graphdigest.operators.rules import top_rules
 from graphdigest.operators.samples import first_request_paths
 from graphdigest.operators.views import connecting_edges
+from graphdigest.plans.indexing import indexed_loose_paths, indexed_summary
 from graphdigest.runtime.joins import lookup, union_all
-from graphdigest.runtime.staging import ALL_ROWS, Staged, keep, local_table, stage, stage_parts
+from graphdigest.runtime.staging import ALL_ROWS, Staged, keep, stage, stage_parts
 from graphdigest.runtime.threads import together
 from graphdigest.settings import DEFAULT_MODE, Mode, TextLengths
 
 
 def _seeded(graph: Graph, requests: Staged, modes: Sequence[Mode], interests: DataFrame) -> SeededRequests:
-    return SeededRequests(requests, modes, stage(matching_nodes(interests, graph.names, *REQUEST, "used_mode")))
+    names = graph.index.named_nodes(interests := keep(interests)) if graph.index else graph.names
+    return SeededRequests(requests, modes, stage(matching_nodes(interests, names, *REQUEST, "used_mode")))
 
 
 def seed_requests(graph: Graph, events: DataFrame, requests: DataFrame) -> SeededRequests:
@@ -50,10 +52,8 @@ def seed_requests(graph: Graph, events: DataFrame, requests: DataFrame) -> Seede
 def single_request(graph: Graph, interests: Mapping[str, Sequence[str]], mode: Mode = DEFAULT_MODE) -> SeededRequests:
     """Return one request, numbered 0, for the names that ``interests`` lists by label."""
     request = ("0L AS request_id", "0L AS user_id", f"'{Mode(mode)}' AS used_mode")
-    rows = [(label, name) for label, names in interests.items() for name in names]
-    typed = local_table(graph.spark, rows, "label string, name string")
     requests = stage(graph.spark.range(0, 1, numPartitions=1).selectExpr(*request))
-    return _seeded(graph, requests, [Mode(mode)], typed.selectExpr(*request, "label", "lower(name) AS name_key"))
+    return _seeded(graph, requests, [Mode(mode)], typed_interests(graph.spark, interests).selectExpr(*request, "*"))
 
 
 def request_paths(graph: Graph, asked: SeededRequests, keep_general: bool = False) -> DataFrame:
@@ -61,26 +61,38 @@ def request_paths(graph: Graph, asked: SeededRequests, keep_general: bool = Fals
 
     A mode that nobody asked for costs nothing, so the graph is mined only for association requests. All modes
     share one scan for their first hops. With ``keep_general``, later calls do not build the general summary again.
+    If the graph has an index, strict and loose requests read only their own hops from it.
     """
     modes = asked.modes or [Mode.STRICT]
     strict, loose, association = map(asked.in_mode, Mode)
-    first_hops = keep(hops_from(graph.edges, asked.seeds)) if len(modes) > 1 else graph.edges
-    parts = {
-        Mode.STRICT: [lambda: strict_paths(first_hops, strict.seeds, graph.captions)],
-        Mode.LOOSE: [lambda: loose_paths(graph.edges, loose.seeds, graph.captions, first_hops)],
-        Mode.ASSOCIATION: [
-            lambda: private_paths(first_hops, association.seeds, graph.spokes, graph.rule_nodes, graph.captions),
-            lambda: shared_paths(graph.kept_paths if keep_general else graph.paths, association, graph.rule_nodes),
-        ],
-    }
+    if graph.index:
+        captioned = keep(graph.index.hops_from(asked.seeds.frame))
+        first_hops = captioned.drop("node_caption", "neighbor_caption")
+        parts = {
+            Mode.STRICT: [lambda: strict_paths(captioned, strict.seeds)],
+            Mode.LOOSE: [lambda: indexed_loose_paths(graph.index, captioned, loose.seeds)],
+        }
+    else:
+        first_hops = keep(hops_from(graph.edges, asked.seeds)) if len(modes) > 1 else graph.edges
+        parts = {
+            Mode.STRICT: [lambda: strict_paths(first_hops, strict.seeds, graph.captions)],
+            Mode.LOOSE: [lambda: loose_paths(graph.edges, loose.seeds, graph.captions, first_hops)],
+        }
+    parts[Mode.ASSOCIATION] = [
+        lambda: private_paths(first_hops, association.seeds, graph.spokes, graph.rule_nodes, graph.captions),
+        lambda: shared_paths(graph.kept_paths if keep_general else graph.paths, association, graph.rule_nodes),
+    ]
     return union_all(*together(graph.spark, *(part for mode in modes for part in parts[mode])))
 
 
 def summary_for(graph: Graph, interests: Mapping[str, Sequence[str]], mode: Mode = DEFAULT_MODE) -> DataFrame:
     """Return the captioned paths for one set of interests, given as names by label.
 
-    In strict and loose mode only the hops and nodes within reach are staged, never a table of all nodes.
+    In strict and loose mode only the hops and nodes within reach are staged, never a table of all nodes. If the
+    graph has an index, no others are even read.
     """
+    if graph.index and mode != Mode.ASSOCIATION:
+        return indexed_summary(graph.index, interests, mode)
     asked = single_request(graph, interests, mode)
     if mode == Mode.ASSOCIATION:
         return request_paths(graph, asked).selectExpr(*PATH_COLUMNS)

@@ -73,7 +73,7 @@ def serve_requests(
             return store
         pending = unfinished.frame
 
-    asked = graph.while_preparing(lambda: seed_requests(graph, events, pending), "captions")
+    asked = graph.while_preparing(lambda: seed_requests(graph, events, pending), *([] if graph.index else ["captions"]))
     store = store.writing(**{PATHS: append(request_paths(graph, asked, keep_general), folds=False)})
     tallies = keep(_tallies(store.read_last_write(PATHS)))
     return store.commit(
