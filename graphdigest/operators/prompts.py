@@ -6,15 +6,22 @@ profiles of the rule nodes, whose number the support limits.
 
 from __future__ import annotations
 
+import traceback
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from graphdigest.functions.wording import in_order, path_line
 from graphdigest.runtime.joins import busy_tasks, union_all
+from graphdigest.runtime.workers import expose_library
+
+# Turns one prompt into a text, or raises an exception.
+Writer = Callable[[str], str]
 
 # The antecedent, the consequent, confidence, lift and support.
 RULE_LINE = "['%s'] --> ['%d'], %.6f, %.6f, %.6f"
@@ -90,3 +97,30 @@ def write_texts(prompts: DataFrame, writer: Callable[[Sequence[str]], Sequence[s
             yield batch.drop(columns="prompt").assign(summary_text=list(writer(batch["prompt"].tolist())))
 
     return prompts.repartition(busy_tasks(prompts.sparkSession)).mapInPandas(answer, schema)
+
+
+def _outcome(writer: Writer, prompt: str) -> tuple[bytes | None, bytes | None]:
+    """Return the writer's answer or else why there is none, in UTF-8."""
+    try:
+        if not isinstance(answer := writer(prompt), str):
+            raise TypeError(f"The writer returned {type(answer).__name__} instead of a text.")
+        return answer.encode(), None
+    except Exception as error:
+        return None, "".join(traceback.format_exception_only(error)).strip().encode(errors="replace")
+
+
+def _ask_each(writer: Writer, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        outcomes = zip(*(_outcome(writer, prompt.as_py()) for prompt in batch["prompt"]))
+        texts, errors = (pa.array(column, pa.string()) for column in outcomes)
+        yield batch.drop_columns("prompt").append_column("summary_text", texts).append_column("error", errors)
+
+
+def ask_writer(prompts: DataFrame, writer: Writer) -> DataFrame:
+    """Replace ``prompt`` by the ``summary_text`` that ``writer`` gives for it, or by the ``error`` that it raises.
+
+    Each partition of ``prompts`` makes one call at a time, on an executor. A call that fails affects no other.
+    """
+    expose_library(prompts.sparkSession)
+    schema = T.StructType([*prompts.drop("prompt").schema]).add("summary_text", "string").add("error", "string")
+    return prompts.mapInArrow(partial(_ask_each, writer), schema)
