@@ -1,4 +1,4 @@
-"""Top-k selection, overall or per group, and numbering along a global order."""
+"""Top-k selection, overall or per group, and numbering along a global order or within groups."""
 
 from __future__ import annotations
 
@@ -7,7 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphdigest.runtime.staging import keep
+from graphdigest.runtime.joins import lookup
+from graphdigest.runtime.staging import keep, stage
+
+# A group with more rows than this is summed up in hash cells of about this size.
+CELL_ROWS = 100_000
 
 
 def first_rows(frame: DataFrame, order: Sequence[str], count: int, per: Sequence[str] = ()) -> DataFrame:
@@ -32,3 +36,21 @@ def with_places(frame: DataFrame, order: Sequence[str]) -> DataFrame:
     starts = sizes.selectExpr("_range", "sum(count) OVER (ORDER BY _range) - count AS _skipped")
     place = f"_skipped + row_number() OVER (PARTITION BY _range ORDER BY {', '.join(order)}) AS place"
     return ranged.join(F.broadcast(starts), "_range").selectExpr(*frame.columns, place)
+
+
+def with_offsets(frame: DataFrame, per: str, member: str, weight: str) -> DataFrame:
+    """Lay the rows of each group end to end, each as long as the SQL ``weight``, and add where each one ``start``s.
+
+    The order follows from the values of ``member``, which tell a group's rows apart, and from nothing else. No task
+    orders more than a cell of a large group. ``frame`` is read up to three times, so it should be staged.
+    """
+    sizes = frame.groupBy(per).count().where(f"count > {CELL_ROWS}")
+    large = stage(sizes.selectExpr(per, f"ceil(count / {CELL_ROWS}) AS _cells"))
+    placed = frame.selectExpr("*", "0L AS _cell", "0L AS _skipped")
+    if large.rows:
+        celled = lookup(frame, large, per, "left").selectExpr("*", f"pmod(xxhash64({member}), _cells) AS _cell")
+        totals = celled.where("_cell IS NOT NULL").groupBy(per, "_cell").agg(F.expr(f"sum({weight}) AS total"))
+        skipped = f"sum(total) OVER (PARTITION BY {per} ORDER BY _cell) - total AS _skipped"
+        placed = lookup(celled, stage(totals.selectExpr(per, "_cell", skipped)), [per, "_cell"], "left")
+    so_far = f"sum({weight}) OVER (PARTITION BY {per}, _cell ORDER BY {member} ROWS UNBOUNDED PRECEDING)"
+    return placed.selectExpr(*frame.columns, f"coalesce(_skipped, 0) + {so_far} - {weight} AS start")
