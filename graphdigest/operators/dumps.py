@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from graphdigest.functions.properties import sorted_properties
 from graphdigest.functions.records import IDENTITY_FIELDS, RECORD_FIELDS, parse_record, record_fault, record_properties
 from graphdigest.operators.adjacency import GRAPH
+from graphdigest.runtime.files import Folder
 from graphdigest.runtime.joins import lookup, union_all
 from graphdigest.runtime.staging import Staged, keep, stage
 
@@ -75,29 +76,23 @@ class CheckedLines:
         """Return the parsed lines that are not rejected."""
         return self.records().where("reason IS NULL")
 
-    def skeleton(self) -> tuple[DataFrame, DataFrame]:
-        """Return the kept nodes and the kept edges with ids only."""
-        kept = self.kept()
-        return (
-            kept.where("kind = 'node'").selectExpr(*self.per, "element_id AS node_id"),
-            kept.where("kind = 'edge'").selectExpr(*self.per, "element_id AS edge_id", "src_id", "dst_id"),
-        )
-
 
 def check_lines(
     lines: DataFrame,
+    scratch: Folder,
     per: Sequence[str] = (GRAPH,),
     known_nodes: Callable[[Staged], DataFrame] | None = None,
     parse: Callable[[DataFrame], DataFrame] = parse_lines,
 ) -> CheckedLines:
     """Validate each file on its own. Each line is parsed once, by ``line_heads`` if only its ids are needed.
 
+    The records are kept as Parquet in ``scratch``, so the checks read no labels or properties.
     Edges may also end at those of the missing ``node_id`` of their file that ``known_nodes`` returns.
 
     Only ids are shuffled, never text. One aggregation counts how often each id is defined, and only the
     few ids defined twice or never are joined back, so neither a hub nor a flood of copies is a hot spot.
     """
-    parsed = keep(parse(lines))
+    parsed = keep(parse(lines), scratch)
     mentions = parsed.where("reason IS NULL").selectExpr(*per, "line_id", MENTIONS)
     element = [*per, "about_edge", "about_id"]
     counted = mentions.groupBy(*element).agg(

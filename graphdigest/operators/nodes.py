@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphdigest.functions.naming import EACH_LABEL, UNKNOWN_NAME, Naming, caption_label, caption_name, node_kind
 from graphdigest.functions.properties import known_properties, placeholder_count
-from graphdigest.operators.adjacency import graph_key
+from graphdigest.operators.adjacency import GRAPH, graph_key
 from graphdigest.operators.catalog import discover_labels
-from graphdigest.runtime.joins import Side, lookup, matching
+from graphdigest.runtime.joins import Side, lookup, matching, union_all
 from graphdigest.runtime.staging import stage
 
 
@@ -43,16 +45,29 @@ def node_captions(nodes: DataFrame, naming: Naming) -> DataFrame:
     return naming.prepared(nodes).select("node_id", naming.caption().alias("caption"))
 
 
-def discovered_captions(nodes: DataFrame) -> DataFrame:
-    """As ``node_captions``, for graphs side by side that each get the catalog derived from their own nodes.
+def described_nodes(nodes: DataFrame, namings: Mapping[int, Naming]) -> DataFrame:
+    """Return the ``caption``, ``display_name`` and cleaned ``props`` of the nodes of graphs side by side.
 
-    Such a catalog lists every label alphabetically, so a node's least label is the one that names it.
+    A graph whose number is not in ``namings`` gets the catalog derived from its own nodes. Such a catalog lists every
+    label alphabetically, so a node's least label is the one that names it.
     """
     graph = graph_key(nodes)
-    catalogs = stage(discover_labels(nodes).selectExpr(*graph, "label", "default_property"))
-    named = lookup(nodes.selectExpr("*", "array_min(labels) AS label"), catalogs, [*graph, "label"])
-    caption = f"concat(labels[0], ':', coalesce(props[default_property], '{UNKNOWN_NAME}'))"
-    return named.selectExpr(*graph, "node_id", f"{caption} AS caption")
+
+    def described(rows: DataFrame, caption: Column, name: Column) -> DataFrame:
+        texts = {"caption": caption, "display_name": name, "props": known_properties()}
+        return rows.withColumns(texts).select(*graph, "node_id", *texts)
+
+    others = nodes.where(~F.col(GRAPH).isin(list(namings))) if namings else nodes
+    catalogs = stage(discover_labels(others).selectExpr(*graph, "label", "default_property"))
+    named = lookup(others.selectExpr("*", "array_min(labels) AS label"), catalogs, [*graph, "label"], "left")
+    caption = F.expr(f"concat(get(labels, 0), ':', coalesce(props[default_property], '{UNKNOWN_NAME}'))")
+    return union_all(
+        described(named, caption, F.expr(f"IF(label IS NULL, '{UNKNOWN_NAME}', props[default_property])")),
+        *(
+            described(naming.prepared(nodes.where(f"{GRAPH} = {number}")), naming.caption(), naming.display_name())
+            for number, naming in namings.items()
+        ),
+    )
 
 
 def node_profiles(nodes: DataFrame, ids: Side, naming: Naming) -> DataFrame:

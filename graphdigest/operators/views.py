@@ -78,6 +78,19 @@ def path_hops(paths: DataFrame) -> DataFrame:
     )
 
 
+def walked_hops(paths: DataFrame) -> DataFrame:
+    """Return each distinct hop of captioned paths with the captions of its ends, and how many ``walks`` make it."""
+    hops = paths.selectExpr("*", "posexplode(edge_ids) AS (hop, edge_id)").selectExpr(
+        "edge_id",
+        "node_ids[hop] AS source_id",
+        "node_ids[hop + 1] AS target_id",
+        "relationships[hop] AS edge_type",
+        "path_nodes[hop] AS source_caption",
+        "path_nodes[hop + 1] AS target_caption",
+    )
+    return hops.groupBy(*hops.columns).agg(F.expr("count(*) AS walks"))
+
+
 def path_node_counts(paths: DataFrame) -> DataFrame:
     """Return each ``node_id`` on captioned paths with its ``caption`` and the number of paths that hold it."""
     visits = paths.selectExpr("*", "posexplode(node_ids) AS (place, node_id)")

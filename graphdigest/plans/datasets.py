@@ -4,87 +4,106 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict
-from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from graphdigest.functions.naming import Naming
 from graphdigest.operators.adjacency import GRAPH, hops_from
-from graphdigest.operators.mining import SEARCH_SCHEMA, Search, mine_graphs
-from graphdigest.operators.nodes import discovered_captions
-from graphdigest.operators.paths import PATH_COLUMNS, connecting_paths
-from graphdigest.operators.rules import RULE_COLUMNS
+from graphdigest.operators.mining import SEARCH_SCHEMA, Mining, mine_graphs
+from graphdigest.operators.nodes import described_nodes, nodes_with_ids
+from graphdigest.operators.paths import connecting_paths
 from graphdigest.plans.general import RESULT_TABLES
-from graphdigest.plans.loading import checked_records, open_for, replace_graphs
-from graphdigest.runtime.joins import union_all
-from graphdigest.runtime.staging import keep, stage
+from graphdigest.plans.loading import with_own_catalog, write_dumps
+from graphdigest.plans.presenting import WITHOUT_DUMP, has_summary
+from graphdigest.runtime.staging import Staged, keep, stage
 from graphdigest.runtime.threads import together
 from graphdigest.settings import MiningSettings
 from graphdigest.sources.datasets import DatasetFolders
-from graphdigest.sources.dump_files import Dump, DumpSource, numbered_dumps
+from graphdigest.sources.dump_files import Dump, SnapshotSource, numbered_dumps
 from graphdigest.sources.store import Store
-from graphdigest.sources.tables import EDGES, NODES, SCHEMAS
+from graphdigest.sources.tables import CATALOG, EDGES, NODES, SCHEMAS, Tables
 
-_SUMMARY_COLUMNS = {"search": Search._fields, "rules": RULE_COLUMNS, "paths": PATH_COLUMNS}
 
+def list_dumps(source: SnapshotSource, output: str, datasets: Sequence[str] | None, last: int | None) -> list[list[Dump]]:
+    """Return the dumps of each dataset that has any. The others are noted in ``output``, to be reported as missing."""
+    listing, root = source.listing(datasets, last), Store.open(source.spark, output)
+    noted = root.notes.get(WITHOUT_DUMP, [])
+    if (without := sorted(name for name in {*noted, *listing} if not listing.get(name))) != noted:
+        root.noting(**{WITHOUT_DUMP: without}).commit()
+    return [dumps for dumps in listing.values() if dumps]
 
-def _fingerprints(source: DumpSource, dumps: Sequence[Dump]) -> dict[Dump, str]:
-    """Digest each dump's name and lines, so that a file rewritten under its old name counts as new."""
-    digest = "concat(count(*), ':', bit_xor(xxhash64(line_id, line_text)))"
-    digests = dict(source.lines_of(dumps).groupBy(GRAPH).agg(F.expr(digest)).collect())
-    return {dump: f"{dump.file_name}:{digests.get(number)}" for number, dump in enumerate(dumps)}
 
+def unloaded(source: SnapshotSource, stores: dict[Dump, Store]) -> list[Dump]:
+    """Return the dumps that their stores do not hold. Only a dump under the stored name must be read to tell."""
+    namesakes = [dump for dump, store in stores.items() if store.notes.get("file_name") == dump.file_name]
+    marks = source.fingerprints(namesakes)
+    return [dump for dump, store in stores.items() if dump not in marks or marks[dump] != store.notes["fingerprint"]]
 
-def _load_changed(source: DumpSource, folders: DatasetFolders, dumps: Sequence[Dump]) -> None:
-    """Load the dumps that differ from what is stored. If all have new names, that need not wait for their digests."""
-    notes = {dump: folders.open(dump.dataset).notes for dump in dumps}
-    if all(notes[dump].get("file_name") != dump.file_name for dump in dumps):
-        changed, jobs = dumps, (partial(job, source, dumps) for job in (_fingerprints, checked_records))
-        fingerprints, records = together(source.spark, *jobs)
-    else:
-        fingerprints = _fingerprints(source, dumps)
-        changed = [dump for dump in dumps if notes[dump].get("fingerprint") != fingerprints[dump]]
-        records = checked_records(source, changed) if changed else None
-    if changed:
-        replace_graphs(folders, [open_for(folders, dump, fingerprints[dump]) for dump in changed], records)
 
+def name_nodes(nodes: DataFrame, stores: Sequence[Store]) -> DataFrame:
+    """Describe the nodes of several stores, each by its stored catalog or else by the one that its nodes imply."""
+    declared = {number: store.read(CATALOG) for number, store in enumerate(stores) if CATALOG in store}
+    return described_nodes(nodes, {number: Naming.from_catalog(catalog) for number, catalog in declared.items()})
 
-def _summarize(folders: DatasetFolders, stores: Sequence[Store], settings: MiningSettings) -> None:
+
+def mining_tables(mining: Mining, described: DataFrame) -> dict[str, DataFrame]:
+    """Return what is stored beside the paths of a summary."""
+    profiles = nodes_with_ids(described, mining.rule_nodes).drop("caption")
+    return {"search": mining.search_report(), "rules": mining.rules, "profiles": profiles}
+
+
+def for_new_summary(store: Store, settings: MiningSettings) -> Store:
+    """Return a state without results, whose next commit says that its results are those of its own graph."""
+    origin = {"settings": asdict(settings), "graph_folder": None, "graph_stamp": Tables.of(store).graph_stamp()}
+    return store.without(*RESULT_TABLES).noting(**origin)
+
+
+def _summarize(folders: DatasetFolders, stores: Sequence[Store], settings: MiningSettings) -> list[Store]:
     nodes, edges = (folders.read(stores, [name], SCHEMAS[name]) for name in (NODES, EDGES))
-    mining, captions = together(
+
+    def caption() -> tuple[DataFrame, Staged]:
+        described = name_nodes(nodes, stores)
+        return described, stage(described.select(GRAPH, "node_id", "caption"))
+
+    mining, (described, captions), cleared = together(
         folders.spark,
         lambda: mine_graphs(nodes, edges, len(stores), settings),
-        lambda: stage(discovered_captions(nodes)),
+        caption,
+        lambda: [for_new_summary(store, settings) for store in stores],
     )
-    results = {
-        "search": mining.search_report(),
-        "rules": mining.rules,
-        "paths": connecting_paths(keep(hops_from(edges, mining.rule_nodes)), mining.rule_nodes, captions),
-    }
-    rows = union_all(*(frame.selectExpr("*", f"'{name}' AS table") for name, frame in results.items()))
-    cleared = [store.without(*RESULT_TABLES).noting(settings=asdict(settings), graph_stamp=None) for store in stores]
-    folders.overwrite(cleared, rows, _SUMMARY_COLUMNS)
+    paths = connecting_paths(keep(hops_from(edges, mining.rule_nodes)), mining.rule_nodes, captions)
+    written = folders.writing_tables(cleared, mining_tables(mining, described) | {"paths": paths})
+    return [store.commit() for store in written]
+
+
+def _is_finished(store: Store, settings: MiningSettings) -> bool:
+    """Paths that were kept up to date by their changes have a key, and lack their captions."""
+    return has_summary(store) and store.notes["settings"] == asdict(settings) and not store.tables["paths"].key
 
 
 def summarize_datasets(
-    source: DumpSource, output: str, datasets: Sequence[str] | None = None, settings: MiningSettings = MiningSettings()
+    source: SnapshotSource,
+    output: str,
+    datasets: Sequence[str] | None = None,
+    settings: MiningSettings = MiningSettings(),
 ) -> DataFrame:
     """Load, mine and summarise the last dump of each dataset, and return a report with one row for each.
 
-    All datasets go through the same Spark jobs, but each has its own support search and its own folder.
-    A dataset is committed after loading and again after summarising, and a later run does only the
-    steps that are missing for the present dump and settings.
+    All datasets go through the same Spark jobs, but each has its own support search, its own catalog files if it has
+    any, and its own folder. A dataset is committed after loading and again after summarising, and a later run does
+    only the steps that are missing for the present dump, catalog and settings.
     """
     spark, folders = source.spark, DatasetFolders(source.spark, output)
-    dumps = source.latest(datasets)
-    _load_changed(source, folders, dumps)
-
-    loaded = [folders.open(dump.dataset) for dump in dumps]
-    unfinished = [store for store in loaded if "paths" not in store or store.notes.get("settings") != asdict(settings)]
-    if unfinished:
-        _summarize(folders, unfinished, settings)
-
-    stores = [folders.open(dump.dataset) for dump in dumps]
+    stores = {dump: folders.open(dump.dataset) for (dump,) in list_dumps(source, output, datasets, last=1)}
+    changed = unloaded(source, stores)
+    stores |= {dump: store.commit() for dump, store in zip(changed, write_dumps(source, folders, changed))}
+    for dump, store in stores.items():
+        if (recatalogued := with_own_catalog(source, dump.dataset, store)) is not store:
+            stores[dump] = recatalogued.commit()
+    if unfinished := [dump for dump, store in stores.items() if not _is_finished(store, settings)]:
+        stores |= zip(unfinished, _summarize(folders, [stores[dump] for dump in unfinished], settings))
+
+    dumps, stores = list(stores), list(stores.values())
     report = numbered_dumps(spark, dumps).join(folders.read(stores, ["search"], SEARCH_SCHEMA), GRAPH)
     return report.join(folders.row_counts(stores, rule_count="rules", path_count="paths"), GRAPH).selectExpr(
         "dataset",

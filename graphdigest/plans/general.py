@@ -5,25 +5,34 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from graphdigest.graph import Graph
-from graphdigest.operators.nodes import nodes_with_ids
+from graphdigest.operators.coverage import mine_to_coverage
+from graphdigest.operators.nodes import node_kinds, nodes_with_ids
 from graphdigest.operators.paths import with_captions
 from graphdigest.operators.prompts import build_prompts
 from graphdigest.operators.prose import general_text, name_rules
 from graphdigest.operators.rules import top_rules
 from graphdigest.operators.samples import first_connecting_paths
 from graphdigest.operators.shapes import rule_evidence
+from graphdigest.operators.supernodes import LEVELS, fold_graph
 from graphdigest.operators.views import connecting_edges
-from graphdigest.plans.presenting import DRAWN_EDGES, DRAWN_NODES, TEXT
+from graphdigest.plans.presenting import PRESENTED_TABLES
 from graphdigest.runtime.staging import keep, stage
 from graphdigest.runtime.threads import together
 from graphdigest.settings import TextLengths
 from graphdigest.sources.store import Store, overwrite
 from graphdigest.sources.tables import EDGES, NODES, without_graph
 
+FOLDED_TABLES = MEMBERS, SUPERNODES, SUPEREDGES = "supernode_members", "supernodes", "superedges"
+
 # Every table that mining, summarising or presenting leaves in a folder. A new run replaces them all.
-RESULT_TABLES = ("search", "itemsets", "rules", "profiles", "paths", DRAWN_NODES, DRAWN_EDGES, TEXT)
+RESULT_TABLES = ("search", "itemsets", "rules", "profiles", "paths", *PRESENTED_TABLES, *FOLDED_TABLES)
+
+# The results of the exact search. They can grow with the graph, so no summary is built on them.
+COVERAGE_SEARCH = "coverage_search"
+COVERAGE_RULES = "coverage_rules"
 
 log = logging.getLogger(__name__)
 
@@ -53,6 +62,23 @@ def store_summary(graph: Graph, output: str) -> Store:
     return mined.having(with_paths.tables).commit()
 
 
+def store_coverage(graph: Graph, output: str) -> Store:
+    """Store the rules at the exact highest support that meets the coverage target, and that support or its lack."""
+    coverage = mine_to_coverage(graph.nodes, graph.edges, graph.settings)
+    search = coverage.search
+    log.info("Highest support that meets the target: %s.", search.min_support or "none")
+    outcome = {name: F.lit(getattr(search, name)).cast("long") for name in ("min_count", "rule_node_count")}
+    tables = {COVERAGE_SEARCH: coverage.search_report(), COVERAGE_RULES: coverage.rules.withColumns(outcome)}
+    return Store.open(graph.spark, output).commit(**{name: overwrite(rows) for name, rows in tables.items()})
+
+
+def fold_summary(graph: Graph, output: str, levels: int = LEVELS) -> Store:
+    """Store the summary as groups of alike nodes with counted links, at each level of detail. No path is listed."""
+    folding = fold_graph(node_kinds(graph.nodes), connecting_edges(graph.edges.drop("props"), graph.rule_nodes), levels)
+    writes = map(overwrite, (folding.members, folding.groups, folding.links))
+    return Store.open(graph.spark, output).commit(**dict(zip(FOLDED_TABLES, writes)))
+
+
 def export_subgraph(graph: Graph, output: str) -> Store:
     """Store the edges and nodes of the summary as a graph of its own, which every job accepts as input."""
     edges = connecting_edges(graph.edges, graph.rule_nodes)

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphdigest.operators.adjacency import GRAPH
-from graphdigest.operators.dumps import check_lines, line_heads
-from graphdigest.runtime.joins import union_all
-from graphdigest.runtime.staging import local_table
+from graphdigest.operators.catalog import declared_labels
+from graphdigest.runtime.staging import local_table, scratch_folder
+from graphdigest.runtime.threads import together
 from graphdigest.sources.datasets import DatasetFolders
-from graphdigest.sources.dump_files import Dump, DumpSource, numbered_dumps
+from graphdigest.sources.dump_files import Dump, SnapshotSource, numbered_dumps
 from graphdigest.sources.store import Store, overwrite
-from graphdigest.sources.tables import EDGES, NODES, without_graph
+from graphdigest.sources.tables import CATALOG, EDGES, NODES, SCHEMAS, Tables, without_graph
 
 QUARANTINE = "rejected_lines"
 
@@ -26,14 +26,8 @@ _LOADED_COLUMNS = {
 }
 
 
-def checked_records(source: DumpSource, dumps: Sequence[Dump]) -> DataFrame:
-    """Return the kept nodes and edges of dumps as typed rows, and their rejected lines with text and ``reason``."""
-    checked = check_lines(source.lines_of(dumps))
-    return union_all(checked.kept(), checked.rejected())
-
-
-def replace_graphs(folders: DatasetFolders, stores: Sequence[Store], records: DataFrame) -> list[Store]:
-    """Replace the nodes, edges and rejected lines of each store by checked ``records``, in one pass over them."""
+def _write_graphs(folders: DatasetFolders, stores: Sequence[Store], records: DataFrame) -> list[Store]:
+    """Write the nodes, edges and rejected lines of each store from checked ``records``, in one pass over them."""
     rows = records.selectExpr(
         GRAPH,
         f"IF(reason IS NULL, IF(kind = 'node', '{NODES}', '{EDGES}'), '{QUARANTINE}') AS table",
@@ -42,15 +36,41 @@ def replace_graphs(folders: DatasetFolders, stores: Sequence[Store], records: Da
         *("labels", "src_id", "dst_id", "edge_type", "props"),
         *(f"IF(reason IS NULL, NULL, {column}) AS {column}" for column in _LOADED_COLUMNS[QUARANTINE]),
     )
-    return folders.overwrite(stores, rows, _LOADED_COLUMNS)
+    return folders.writing(stores, rows, _LOADED_COLUMNS)
+
 
+def with_own_catalog(source: SnapshotSource, dataset: str, store: Store) -> Store:
+    """Return a state whose next commit has the catalog of the dataset's own files; the same state if nothing is new."""
+    folder = source.catalog_folder(dataset)
+    if folder is None or "node_labels" not in (files := Tables(source.spark, folder)):
+        return store
+    if (stamp := files.graph_stamp()) == store.notes.get("catalog_stamp"):
+        return store
+    types = files["node_types"] if "node_types" in files else local_table(source.spark, [], SCHEMAS["node_types"])
+    catalog = declared_labels(files["node_labels"], types)
+    return store.noting(catalog_stamp=stamp).writing(**{CATALOG: overwrite(catalog)})
 
-def open_for(folders: DatasetFolders, dump: Dump, fingerprint: str | None = None) -> Store:
+
+def _open_for(source: SnapshotSource, folders: DatasetFolders, dump: Dump) -> Store:
     """Open a dataset's store so that its next commit names ``dump`` as its source, and drops all older results."""
-    return without_graph(folders.open(dump.dataset)).noting(file_name=dump.file_name, fingerprint=fingerprint)
+    store = without_graph(folders.open(dump.dataset)).noting(file_name=dump.file_name, fingerprint=None)
+    return with_own_catalog(source, dump.dataset, store)
+
+
+def write_dumps(source: SnapshotSource, folders: DatasetFolders, dumps: Sequence[Dump]) -> list[Store]:
+    """Validate and write one dump per dataset. Each replaces the stored graph once its state is committed."""
+    if not dumps:
+        return []
+    spark = source.spark
+    with scratch_folder(spark) as scratch:
+        checked, stores = together(
+            spark, lambda: source.checked(dumps, scratch), lambda: [_open_for(source, folders, dump) for dump in dumps]
+        )
+        stores, marks = together(spark, lambda: _write_graphs(folders, stores, checked.records), checked.fingerprints)
+    return [store.noting(fingerprint=marks[dump]) for dump, store in zip(dumps, stores)]
 
 
-def load_datasets(source: DumpSource, output: str, datasets: Sequence[str] | None = None) -> DataFrame:
+def load_datasets(source: SnapshotSource, output: str, datasets: Sequence[str] | None = None) -> DataFrame:
     """Load the last dump of all datasets, or of the named ones, and return a report with one row for each.
 
     A dataset without a dump has the status ``no_dump``, and whatever is stored for it stays.
@@ -58,8 +78,7 @@ def load_datasets(source: DumpSource, output: str, datasets: Sequence[str] | Non
     spark, folders = source.spark, DatasetFolders(source.spark, output)
     listing = source.listing(datasets, last=1)
     dumps = [found[-1] for found in listing.values() if found]
-    records = checked_records(source, dumps)
-    stores = replace_graphs(folders, [open_for(folders, dump) for dump in dumps], records)
+    stores = [store.commit() for store in write_dumps(source, folders, dumps)]
 
     outcomes = [(number, *dump, "loaded") for number, dump in enumerate(dumps)]
     outcomes += [(None, dataset, None, "no_dump") for dataset, found in listing.items() if not found]
@@ -68,7 +87,7 @@ def load_datasets(source: DumpSource, output: str, datasets: Sequence[str] | Non
     return report.join(counts, GRAPH, "left").drop(GRAPH)
 
 
-def replay_snapshots(source: DumpSource, output: str, datasets: Sequence[str] | None = None) -> DataFrame:
+def replay_snapshots(source: SnapshotSource, output: str, datasets: Sequence[str] | None = None) -> DataFrame:
     """Store each dataset's dumps one after another, and report what its store held before and after each.
 
     All dumps are validated together; then the first dumps of all datasets are stored, the second, and so on.
@@ -76,14 +95,16 @@ def replay_snapshots(source: DumpSource, output: str, datasets: Sequence[str] |
     spark, folders = source.spark, DatasetFolders(source.spark, output)
     waves = [[dump for dump in wave if dump] for wave in zip_longest(*source.listing(datasets).values())]
     dumps = [dump for wave in waves for dump in wave]
-    records = checked_records(source, dumps)
     before, after = [], []
-    for wave in waves:
-        files = records.where(F.col("file_name").isin([dump.file_name for dump in wave]))
-        renumbered = files.withColumn(GRAPH, F.expr(f"{GRAPH} - {len(after)}"))
-        stores = [open_for(folders, dump) for dump in wave]
-        before += [folders.open(dump.dataset) for dump in wave]
-        after += replace_graphs(folders, stores, renumbered.where(f"{GRAPH} BETWEEN 0 AND {len(wave) - 1}"))
+    with scratch_folder(spark) as scratch:
+        records = source.checked(dumps, scratch).records
+        for wave in waves:
+            files = records.where(F.col("file_name").isin([dump.file_name for dump in wave]))
+            own = files.where(f"{GRAPH} BETWEEN {len(after)} AND {len(after) + len(wave) - 1}")
+            stores = [_open_for(source, folders, dump) for dump in wave]
+            before += [folders.open(dump.dataset) for dump in wave]
+            written = _write_graphs(folders, stores, own.withColumn(GRAPH, F.expr(f"{GRAPH} - {len(after)}")))
+            after += [store.commit() for store in written]
 
     loads = numbered_dumps(spark, dumps).selectExpr(
         "*", f"rank() OVER (PARTITION BY dataset ORDER BY {GRAPH}) AS load_no"
@@ -95,9 +116,10 @@ def replay_snapshots(source: DumpSource, output: str, datasets: Sequence[str] |
     )
 
 
-def quarantine_dumps(source: DumpSource, output: str, datasets: Sequence[str] | None = None) -> Store:
+def quarantine_dumps(source: SnapshotSource, output: str, datasets: Sequence[str] | None = None) -> Store:
     """Validate every dump, not only the last ones, and store the rejected lines with their text and reason."""
     dumps = [dump for found in source.listing(datasets).values() for dump in found]
-    rejected = check_lines(source.lines_of(dumps), parse=line_heads).rejected()
-    table = rejected.selectExpr("line_id", "dataset", "file_name", "line_text", "reason")
-    return Store.open(source.spark, output).commit(**{QUARANTINE: overwrite(table)})
+    with scratch_folder(source.spark) as scratch:
+        rejected = source.checked(dumps, scratch, ids_only=True).rejected
+        table = rejected.selectExpr("line_id", "dataset", "file_name", "line_text", "reason")
+        return Store.open(source.spark, output).commit(**{QUARANTINE: overwrite(table)})

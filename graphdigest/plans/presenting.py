@@ -2,61 +2,145 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from graphdigest.functions.naming import caption_label, caption_name
+from graphdigest.graph import StoredGraph
+from graphdigest.operators.paths import with_captions
 from graphdigest.operators.prose import general_text, name_rules
 from graphdigest.operators.rules import rule_node_roles, top_rules
 from graphdigest.operators.shapes import path_routes, routes_of_rules
-from graphdigest.operators.views import path_hops, path_node_counts
+from graphdigest.operators.views import path_hops, path_node_counts, walked_hops
 from graphdigest.runtime.joins import lookup
-from graphdigest.runtime.staging import stage
+from graphdigest.runtime.staging import local_table, stage
 from graphdigest.runtime.threads import together
 from graphdigest.settings import TextLengths
+from graphdigest.sources.datasets import DatasetFolders
 from graphdigest.sources.store import Store, overwrite
 from graphdigest.sources.tables import Tables
 
 DRAWN_NODES = "drawn_nodes"
 DRAWN_EDGES = "drawn_edges"
+WALKED_HOPS = "walked_hops"
 TEXT = "summary_text"
+PRESENTED_TABLES = (DRAWN_NODES, DRAWN_EDGES, WALKED_HOPS, TEXT)
+
+# The note by which a folder of datasets lists those that had no dump.
+WITHOUT_DUMP = "datasets_without_dump"
+
+_SUMMARY = {"rules", "profiles", "paths"}
+_HOP_SCHEMA = (
+    "edge_id bigint, source_id bigint, target_id bigint, edge_type string,"
+    " source_caption string, target_caption string, walks bigint"
+)
 
 
 class NoSummaryError(FileNotFoundError):
     """A folder has no summary, or only one of a graph that has been replaced since."""
 
 
+def _why_missing(store: Store) -> str | None:
+    if not _SUMMARY <= store.tables.keys():
+        return f"{store.folder.location} holds no summary."
+    source, stamp = store.notes.get("graph_folder"), store.notes.get("graph_stamp")
+    graph = Tables(store.folder.spark, source) if source else Tables.of(store)
+    if stamp and graph.graph_stamp() != stamp:
+        return f"{store.folder.location} holds no summary of the graph that is now in {graph.folder.location}."
+    return None
+
+
+def has_summary(store: Store) -> bool:
+    """Say whether a store holds the summary of the graph that lies in it."""
+    return _SUMMARY <= store.tables.keys() and store.notes.get("graph_stamp") == Tables.of(store).graph_stamp()
+
+
 def open_summary(spark: SparkSession, folder: str) -> Store:
     """Return the store with a summary's ``rules``, ``profiles`` and ``paths``. A summary may be empty."""
     store = Store.open(spark, folder)
-    if not all(name in store for name in ("rules", "profiles", "paths")):
-        raise NoSummaryError(f"{store.folder.location} holds no summary.")
-    source = store.notes.get("graph_folder")
-    if source and Tables(spark, source).graph_stamp() != store.notes["graph_stamp"]:
-        raise NoSummaryError(f"{store.folder.location} holds no summary of the graph that is now in {source}.")
+    if reason := _why_missing(store):
+        raise NoSummaryError(reason)
     return store
 
 
-def drawn_nodes(summary: Store) -> DataFrame:
-    """Return each node on the stored paths with its label and name, its numbers of paths and rules, and its profile."""
+def _captioned_paths(summary: Store) -> DataFrame:
+    """Return the stored paths. Those of an updated summary get their captions from the nodes beside them."""
+    paths = summary.read("paths")
+    if "path_nodes" in paths.columns:
+        return paths
+    graph = StoredGraph(paths.sparkSession, summary.folder.location)
+    return with_captions(stage(paths.selectExpr("*", "CAST(NULL AS array<string>) AS path_nodes")), graph.captions_of)
+
+
+def _drawn_nodes(summary: Store, paths: DataFrame) -> DataFrame:
+    """Return each node on the paths with its label and name, its numbers of paths and rules, and its profile."""
     roles = rule_node_roles(summary.read("rules")).selectExpr("node_id", "antecedent_rules + consequent_rules AS rules")
     described = stage(roles.join(summary.read("profiles"), "node_id", "left"))
-    nodes = lookup(path_node_counts(summary.read("paths")), described, "node_id", "left")
+    nodes = lookup(path_node_counts(paths), described, "node_id", "left")
     return nodes.withColumns({"label": caption_label("caption"), "name": caption_name("caption")}).selectExpr(
         "node_id", "label", "name", "path_count", "coalesce(rules, 0) AS rule_count", "display_name", "props"
     )
 
 
-def told_text(summary: Store, lengths: TextLengths = TextLengths()) -> DataFrame:
+def _told_text(summary: Store, paths: DataFrame, lengths: TextLengths) -> DataFrame:
     """Return the text that ``general.summary_text`` gives for the graph, from the stored tables alone."""
     rules = summary.read("rules")
     named = stage(name_rules(top_rules(rules), summary.read("profiles").drop("props")))
-    evidence = routes_of_rules(path_routes(summary.read("paths")), named.where(f"rank <= {lengths.stated_rules}"))
+    evidence = routes_of_rules(path_routes(paths), named.where(f"rank <= {lengths.stated_rules}"))
     return general_text(rules, named.frame, evidence, lengths)
 
 
+def _present(summary: Store, output: Store, lengths: TextLengths, **hops: Callable[[DataFrame], DataFrame]) -> Store:
+    paths = _captioned_paths(summary)
+    nodes, text = together(
+        paths.sparkSession, lambda: _drawn_nodes(summary, paths), lambda: _told_text(summary, paths, lengths)
+    )
+    tables = {DRAWN_NODES: nodes, TEXT: text} | {name: view(paths) for name, view in hops.items()}
+    return output.without(*PRESENTED_TABLES).commit(**{name: overwrite(rows) for name, rows in tables.items()})
+
+
 def present_summary(spark: SparkSession, folder: str, output: str, lengths: TextLengths = TextLengths()) -> Store:
     """Store the nodes and hops of the drawing and the text for the summary in ``folder``, in one commit."""
-    summary = open_summary(spark, folder)
-    nodes, text = together(spark, lambda: drawn_nodes(summary), lambda: told_text(summary, lengths))
-    tables = {DRAWN_NODES: nodes, DRAWN_EDGES: path_hops(summary.read("paths")), TEXT: text}
-    return Store.open(spark, output).commit(**{name: overwrite(rows) for name, rows in tables.items()})
+    return _present(open_summary(spark, folder), Store.open(spark, output), lengths, **{DRAWN_EDGES: path_hops})
+
+
+@dataclass(frozen=True)
+class Presentations:
+    """Each chosen ``dataset`` with its ``status`` and the ``reason`` if that is ``missing``, and the hops of all."""
+
+    report: DataFrame
+    hops: DataFrame
+
+
+def present_datasets(
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    datasets: Sequence[str] | None = None,
+    lengths: TextLengths = TextLengths(),
+) -> Presentations:
+    """Draw and tell the summarised datasets in ``folder``, or the named ones, each into its own part of ``output``.
+
+    A dataset gets ``drawn_nodes``, ``walked_hops`` and a ``summary_text``, also if it has no rules. One without a dump,
+    or whose summary is older than its graph or catalog, is missing, and an earlier drawing of it is withdrawn.
+    """
+    summaries, drawings = DatasetFolders(spark, folder), DatasetFolders(spark, output)
+    without_dump = Store.open(spark, folder).notes.get(WITHOUT_DUMP, [])
+    names = sorted({*summaries.names(), *without_dump} if datasets is None else set(datasets))
+
+    def present(dataset: str) -> tuple[Store, str | None]:
+        summary, drawing = summaries.open(dataset), drawings.open(dataset)
+        if reason := f"{dataset!r} has no dump." if dataset in without_dump else _why_missing(summary):
+            return drawing.without(*PRESENTED_TABLES).commit() if TEXT in drawing else drawing, reason
+        return _present(summary, drawing, lengths, **{WALKED_HOPS: walked_hops}), None
+
+    outcomes = together(spark, *(partial(present, dataset) for dataset in names))
+    rows = [(n, names[n], "missing" if reason else "presented", reason) for n, (_, reason) in enumerate(outcomes)]
+    report = local_table(spark, rows, "graph_no int, dataset string, status string, reason string")
+    hops = drawings.read([store for store, _ in outcomes], [WALKED_HOPS], _HOP_SCHEMA)
+    named = F.broadcast(report.select("graph_no", "dataset")).join(hops, "graph_no")
+    return Presentations(report.drop("graph_no"), named.drop("graph_no", "table"))

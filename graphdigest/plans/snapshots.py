@@ -1,44 +1,60 @@
-"""Reading and comparing the snapshots of datasets, straight from their dump lines."""
+"""Reading and comparing the snapshots of datasets, from their dump lines or from an archive."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphdigest.operators.adjacency import GRAPH
-from graphdigest.operators.dumps import check_lines, element_changes, line_heads, rule_changes
+from graphdigest.operators.dumps import element_changes, rule_changes
 from graphdigest.operators.mining import mine_graphs
+from graphdigest.runtime.staging import lasting_folder, scratch_folder
 from graphdigest.settings import MiningSettings
-from graphdigest.sources.dump_files import Dump, DumpSource, NoDumpError, numbered_dumps
+from graphdigest.sources.dump_files import Dump, NoDumpError, SnapshotSource, numbered_dumps
 
 _ELEMENT_COLUMNS = ("dataset", "file_name", "kind", "element_id", "labels", "src_id", "dst_id", "edge_type", "props")
 
 
-def latest_elements(source: DumpSource, dataset: str | None = None) -> DataFrame:
+def _kept(source: SnapshotSource, dumps: Sequence[Dump]) -> DataFrame:
+    return source.checked(dumps, lasting_folder(source.spark)).kept
+
+
+def latest_elements(source: SnapshotSource, dataset: str | None = None) -> DataFrame:
     """Return the kept nodes and edges of each dataset's last dump. A dataset asked for by name must have one."""
     dumps = source.latest(None if dataset is None else [dataset])
     if dataset is not None and not dumps:
         raise NoDumpError(f"The dataset {dataset!r} has no dump.")
-    return check_lines(source.lines_of(dumps)).kept().selectExpr(*_ELEMENT_COLUMNS)
+    return _kept(source, dumps).selectExpr(*_ELEMENT_COLUMNS)
+
+
+def all_elements(source: SnapshotSource) -> DataFrame:
+    """Return the kept nodes and edges of every dump, with its ``age``: how many later ones its dataset has."""
+    dumps = [dump for found in source.listing().values() for dump in found]
+    age = f"rank() OVER (PARTITION BY dataset ORDER BY {GRAPH} DESC) - 1 AS age"
+    ages = numbered_dumps(source.spark, dumps).selectExpr(GRAPH, age)
+    return _kept(source, dumps).join(F.broadcast(ages), GRAPH).selectExpr(*_ELEMENT_COLUMNS, "age")
 
 
-def _last_two(source: DumpSource) -> tuple[list[Dump], str]:
+def _last_two(source: SnapshotSource) -> tuple[list[Dump], str]:
     """Return the last two dumps of each dataset that has several, and the SQL condition for the older ones."""
     versioned = [found for found in source.listing(last=2).values() if len(found) > 1]
     return [found[age] for age in (-2, -1) for found in versioned], f"{GRAPH} < {len(versioned)}"
 
 
-def latest_changes(source: DumpSource) -> DataFrame:
+def latest_changes(source: SnapshotSource) -> DataFrame:
     """Return the nodes and edges that each dataset's last dump adds, removes or changes."""
     dumps, is_old = _last_two(source)
-    kept = check_lines(source.lines_of(dumps)).kept()
+    kept = _kept(source, dumps)
     return element_changes(kept.where(is_old), kept.where(f"NOT {is_old}"), "dataset")
 
 
-def latest_rule_changes(source: DumpSource, settings: MiningSettings = MiningSettings()) -> DataFrame:
+def latest_rule_changes(source: SnapshotSource, settings: MiningSettings = MiningSettings()) -> DataFrame:
     """Mine each dataset's last two dumps, all in the same jobs, and compare their rules."""
     dumps, is_old = _last_two(source)
-    nodes, edges = check_lines(source.lines_of(dumps), parse=line_heads).skeleton()
-    mined = mine_graphs(nodes, edges, len(dumps), settings).rules
+    with scratch_folder(source.spark) as scratch:
+        kept = source.checked(dumps, scratch, ids_only=True).kept
+        mined = mine_graphs(kept.where("kind = 'node'"), kept.where("kind = 'edge'"), len(dumps), settings).rules
     rules = mined.join(F.broadcast(numbered_dumps(source.spark, dumps)), GRAPH)
     return rule_changes(rules.where(is_old), rules.where(f"NOT {is_old}"), "dataset")

@@ -10,15 +10,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from graphdigest.runtime.files import Folder
+from graphdigest.runtime.joins import union_all
 from graphdigest.runtime.staging import local_table
 from graphdigest.sources.store import Store, Table, new_version, version_folder
 
 _PLACE = ["dataset", "table", "version"]
 
 
-def _folder_key(dataset: str) -> str:
-    """Spell a dataset's name with only those characters that are safe in a path."""
-    return re.sub(r"^_|[^A-Za-z0-9_.-]", lambda odd: f"~{ord(odd[0]):x}~", dataset) or "~"
+def folder_key(name: str) -> str:
+    """Spell a name with only those characters that are safe in a path."""
+    return re.sub(r"^_|[^A-Za-z0-9_.-]", lambda odd: f"~{ord(odd[0]):x}~", name) or "~"
+
+
+def _name_of(key: str) -> str:
+    return "" if key == "~" else re.sub(r"~([0-9a-f]+)~", lambda code: chr(int(code[1], 16)), key)
 
 
 def _key_of(store: Store) -> str:
@@ -38,17 +43,21 @@ class DatasetFolders:
 
     def location(self, dataset: str) -> str:
         """Return the folder of a dataset, which can be the input of any job on a single graph."""
-        return self.root / f"dataset={_folder_key(dataset)}"
+        return self.root / f"dataset={folder_key(dataset)}"
+
+    def names(self) -> list[str]:
+        """Return the datasets that have a folder."""
+        return [_name_of(folder.removeprefix("dataset=")) for folder in self.root.matches("dataset=*")]
 
     def open(self, dataset: str) -> Store:
         """Return the last committed state of a dataset."""
         return Store.open(self.spark, self.location(dataset))
 
-    def overwrite(self, stores: Sequence[Store], rows: DataFrame, columns: Mapping[str, Sequence[str]]) -> list[Store]:
+    def writing(self, stores: Sequence[Store], rows: DataFrame, columns: Mapping[str, Sequence[str]]) -> list[Store]:
         """Replace the tables named in ``columns`` in every store, by empty ones where ``rows`` has nothing.
 
         Each row goes to the table in its ``table`` column. It is one write, so a file also has the columns
-        of the other tables, empty and hidden by the store. Every store then changes in one step.
+        of the other tables, empty and hidden by the store. No store changes until it is committed.
         """
         if not stores:
             return []
@@ -64,7 +73,12 @@ class DatasetFolders:
         def written(store: Store, name: str) -> Table:
             return Table.of(shapes[name], [version] if store.folder.exists(version_folder(name, version)) else [])
 
-        return [store.having({name: written(store, name) for name in columns}).commit() for store in stores]
+        return [store.having({name: written(store, name) for name in columns}) for store in stores]
+
+    def writing_tables(self, stores: Sequence[Store], tables: Mapping[str, DataFrame]) -> list[Store]:
+        """As ``writing``, with one frame per table."""
+        rows = union_all(*(frame.selectExpr("*", f"'{name}' AS table") for name, frame in tables.items()))
+        return self.writing(stores, rows, {name: frame.drop("graph_no").columns for name, frame in tables.items()})
 
     def read(self, stores: Sequence[Store], names: Sequence[str], schema: str | None = None) -> DataFrame:
         """Read the named tables of all stores in one scan: ``graph_no``, ``table`` and the columns of ``schema``."""

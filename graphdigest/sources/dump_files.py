@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graphdigest.operators.dumps import check_lines, line_heads, parse_lines
 from graphdigest.runtime.files import Folder, literal_pattern
-from graphdigest.runtime.joins import lookup
+from graphdigest.runtime.joins import lookup, union_all
 from graphdigest.runtime.staging import Staged, keep, local_table, stage
 
 DUMP_SUFFIX = ".dump"
@@ -34,8 +37,25 @@ def numbered_dumps(spark: SparkSession, dumps: Sequence[Dump]) -> DataFrame:
     return local_table(spark, rows, "graph_no int, dataset string, file_name string")
 
 
-class DumpSource(ABC):
-    """A place that holds the dumps of several datasets."""
+@dataclass(frozen=True)
+class CheckedDumps:
+    """Validated dumps, told apart by ``graph_no``, their place in the list that was asked for.
+
+    ``kept`` has their nodes and edges as typed rows, and ``rejected`` their other lines with text and ``reason``.
+    """
+
+    kept: DataFrame
+    rejected: DataFrame
+    fingerprints: Callable[[], dict[Dump, str]]
+
+    @property
+    def records(self) -> DataFrame:
+        """Both kinds of row; a kept one has no ``reason``."""
+        return union_all(self.kept, self.rejected)
+
+
+class SnapshotSource(ABC):
+    """A place that holds the snapshots of several datasets."""
 
     spark: SparkSession
 
@@ -44,8 +64,16 @@ class DumpSource(ABC):
         """Yield the dataset and name of all dumps or the ``last`` ones; the name is ``None`` if there may be none."""
 
     @abstractmethod
-    def _lines(self, dumps: Sequence[Dump]) -> DataFrame:
-        """Return the lines of at least these dumps."""
+    def checked(self, dumps: Sequence[Dump], scratch: Folder, ids_only: bool = False) -> CheckedDumps:
+        """Return the content of some dumps, or at least its ids. It can be read for as long as ``scratch`` lasts."""
+
+    @abstractmethod
+    def fingerprints(self, dumps: Sequence[Dump]) -> dict[Dump, str]:
+        """Digest each dump's name and lines, so that a file rewritten under its old name counts as new."""
+
+    def catalog_folder(self, dataset: str) -> str | None:
+        """Return the folder in which a dataset may have catalog files of its own."""
+        return None
 
     def listing(self, datasets: Sequence[str] | None = None, last: int | None = None) -> dict[str, list[Dump]]:
         """Return the dumps of all datasets, or of the named ones, ascending by code point: ``v9`` follows ``v10``.
@@ -62,6 +90,31 @@ class DumpSource(ABC):
         """Return the last dump of each dataset that has one."""
         return [dumps[-1] for dumps in self.listing(datasets, last=1).values() if dumps]
 
+
+def _fingerprints(dumps: Sequence[Dump], hashed: DataFrame) -> dict[Dump, str]:
+    digests = dict(hashed.groupBy("graph_no").agg(F.expr("concat(count(*), ':', bit_xor(line_hash))")).collect())
+    return {dump: f"{dump.file_name}:{digests.get(number)}" for number, dump in enumerate(dumps)}
+
+
+class DumpSource(SnapshotSource):
+    """Snapshots as lines of JSON, which are parsed and validated whenever they are used."""
+
+    @abstractmethod
+    def _lines(self, dumps: Sequence[Dump]) -> DataFrame:
+        """Return the lines of at least these dumps."""
+
+    def _hashed_lines(self, dumps: Sequence[Dump]) -> DataFrame:
+        return self.lines_of(dumps).selectExpr("*", "xxhash64(line_id, line_text) AS line_hash")
+
+    def checked(self, dumps: Sequence[Dump], scratch: Folder, ids_only: bool = False) -> CheckedDumps:
+        """Parse each line once. The same pass hashes it, so the fingerprints need no text."""
+        lines = check_lines(self._hashed_lines(dumps), scratch, parse=line_heads if ids_only else parse_lines)
+        return CheckedDumps(lines.kept(), lines.rejected(), partial(_fingerprints, dumps, lines.parsed))
+
+    def fingerprints(self, dumps: Sequence[Dump]) -> dict[Dump, str]:
+        """Hash the lines without parsing them."""
+        return _fingerprints(dumps, self._hashed_lines(dumps)) if dumps else {}
+
     def lines_of(self, dumps: Sequence[Dump]) -> DataFrame:
         """Return the lines of the given dumps, with each dump's place in the list as ``graph_no``."""
         return self._lines(dumps).join(F.broadcast(numbered_dumps(self.spark, dumps)), ["dataset", "file_name"])
@@ -123,6 +176,10 @@ class DumpFolders(DumpSource):
             )
         )
 
+    def catalog_folder(self, dataset: str) -> str:
+        """Catalog files lie beside the dumps."""
+        return f"{self.root.address()}/{dataset}"
+
     def _file_starts(self, places: Sequence[str]) -> Staged:
         """Return the ``path`` of every file with its dump, and the bytes of that dump's earlier files."""
         files = self.spark.read.format("binaryFile").load(list(places)).selectExpr("_metadata.file_path path", "length")

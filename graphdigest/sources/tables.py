@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from graphdigest.runtime.files import literal_pattern
+from graphdigest.sources.archive import SNAPSHOTS, SnapshotArchive
 from graphdigest.sources.catalog_files import find_catalog_file, read_catalog_file
-from graphdigest.sources.dump_files import DUMP_LINE_SCHEMA, DumpFolders, DumpSource, DumpTable
+from graphdigest.sources.dump_files import DUMP_LINE_SCHEMA, DumpFolders, DumpTable, SnapshotSource
 from graphdigest.sources.store import Store
 
 NODES = "graph_nodes"
@@ -50,11 +53,16 @@ class Tables:
     library's jobs. A catalog may also come as CSV files, and dumps as folders of text files.
     """
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
+    def __init__(self, spark: SparkSession, location: str, store: Store | None = None) -> None:
         self.spark = spark
-        self.store = Store.open(spark, location)
+        self.store = store or Store.open(spark, location)
         self.folder = self.store.folder
 
+    @classmethod
+    def of(cls, store: Store) -> Tables:
+        """Return the tables of a store's folder as that state sees them, be it committed or not."""
+        return cls(store.folder.spark, store.folder.location, store)
+
     def __contains__(self, name: str) -> bool:
         return name in self.store or self.folder.exists(f"{name}.parquet") or bool(find_catalog_file(self.store, name))
 
@@ -98,10 +106,17 @@ class Tables:
         return self["summary_requests"]
 
     @property
-    def dumps(self) -> DumpSource:
-        """The dumps of other graphs: a table of their lines, or else the text files in the subfolders."""
+    def dumps(self) -> SnapshotSource:
+        """The dumps of other graphs: an archive, a table of their lines, or else the text files in the subfolders."""
+        if SNAPSHOTS in self.store:
+            return SnapshotArchive(self.store)
         return DumpTable(self["dump_lines"]) if "dump_lines" in self else DumpFolders(self.spark, self.folder.location)
 
+    def as_found(self, names: Sequence[str] | None = None) -> dict[str, DataFrame]:
+        """Return the named Parquet tables, or all of them, with whatever columns they have."""
+        names = names or [file.removesuffix(".parquet") for file in self.folder.matches("*.parquet")]
+        return {name: self.spark.read.parquet(self.folder / literal_pattern(f"{name}.parquet")) for name in names}
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Read ``<name>.parquet`` as a stream that picks up files as they are added."""
         reader = self.spark.readStream.schema(SCHEMAS[name])

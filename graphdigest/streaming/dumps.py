@@ -15,8 +15,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from graphdigest.operators.dumps import check_lines, line_heads, parse_lines
 from graphdigest.plans.loading import QUARANTINE
-from graphdigest.runtime.joins import matching, union_all
-from graphdigest.runtime.staging import stage
+from graphdigest.runtime.joins import fetched, union_all
+from graphdigest.runtime.staging import scratch_folder, stage
 from graphdigest.sources.dump_files import DUMP_SUFFIX
 from graphdigest.sources.store import DELETED, Store, upsert
 from graphdigest.streaming.batches import into_store
@@ -36,7 +36,7 @@ def _reopened_lines(batch: DataFrame, store: Store) -> DataFrame:
 
     def concerned(table: str, *about: str) -> DataFrame:
         element = [*_FILE, "about_edge", "about_id"]
-        return store.read_part(table, lambda rows: matching(rows.selectExpr("*", *about), arrived, element))
+        return store.read_part(table, lambda rows: fetched(rows.selectExpr("*", *about), arrived, element))
 
     return union_all(
         concerned(NODES, "false AS about_edge", "node_id AS about_id"),
@@ -51,8 +51,11 @@ def _ingest(batch: DataFrame, store: Store) -> None:
         both = union_all(lines, _reopened_lines(batch, store).selectExpr("*", "true AS reopened"))
         lines = both.groupBy(*_LINE).agg(F.expr("bool_or(reopened) AS reopened"))
         known_nodes = partial(store.read_matching, NODES, on=[*_FILE, "node_id"])
-    records = check_lines(lines, _FILE, known_nodes, parse=partial(parse_lines, keep_text=True)).records()
+    with scratch_folder(batch.sparkSession) as scratch:
+        _publish(check_lines(lines, scratch, _FILE, known_nodes, partial(parse_lines, keep_text=True)).records(), store)
 
+
+def _publish(records: DataFrame, store: Store) -> None:
     nodes = records.where("kind = 'node' AND reason IS NULL").selectExpr(
         *_LINE, "element_id AS node_id", "labels", "props"
     )

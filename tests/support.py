@@ -13,7 +13,9 @@ import pyarrow.parquet as pq
 
 from graphdigest.queries import find_queries, sql
 from graphdigest.runtime.staging import local_table
+from graphdigest.sources.dump_files import DumpTable
 from graphdigest.sources.tables import SCHEMAS
+from tests.worlds import dump_rows
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -30,6 +32,10 @@ def frame(spark, rows, schema):
     return local_table(spark, list(rows), SCHEMAS.get(schema, schema))
 
 
+def dump_source(spark, files) -> DumpTable:
+    return DumpTable(frame(spark, dump_rows(files), "dump_lines"))
+
+
 def write_table(path: Path, name: str, rows) -> None:
     fields = [field.split() for field in SCHEMAS[name].replace("map<string, string>", "map").split(", ")]
     schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in fields])

@@ -6,7 +6,7 @@ import pytest
 
 from graphdigest import Graph, StoredGraph, Tables
 from graphdigest.operators.catalog import declared_properties
-from graphdigest.operators.nodes import discovered_captions, display_names
+from graphdigest.operators.nodes import described_nodes, display_names
 from graphdigest.plans.catalogs import export_edge_catalog, export_node_catalog, store_catalog
 from tests import worlds
 from tests.support import bag, frame, tuples, write_tables
@@ -85,5 +85,6 @@ def test_a_different_catalog_file_is_never_overwritten(cinema, tmp_path):
 
 def test_a_graph_without_a_catalog_is_captioned_alike_alone_and_among_others(spark, odd_folder):
     tables = Tables(spark, odd_folder)
-    alone = Graph(tables.nodes, tables.edges).captions.frame.dropna()
-    assert bag(discovered_captions(tables.nodes.selectExpr("*", "0 AS graph_no")).drop("graph_no")) == bag(alone)
+    alone, described = Graph(tables.nodes, tables.edges), described_nodes(tables.nodes.selectExpr("*", "0 graph_no"), {})
+    assert bag(described.select("node_id", "caption")) == bag(alone.captions.frame)
+    assert bag(described.select("node_id", "display_name")) == bag(display_names(alone.nodes, alone.naming))

@@ -8,6 +8,7 @@ import pytest
 from graphdigest import Graph, Mode, Store
 from graphdigest.operators.interests import current_seeds
 from graphdigest.plans.personalized import request_paths, single_request, summary_for
+from graphdigest.plans.registration import register_interests
 from graphdigest.queries import find_queries
 from graphdigest.streaming import dumps, edges, interests
 from tests.events import recorded
@@ -87,6 +88,39 @@ def test_a_small_batch_shuffles_little_however_much_is_stored(spark, cinema, tmp
     assert 0 < work.shuffled_rows < 300
 
 
+@pytest.mark.parametrize("job", ["dumps", "profiles"])
+def test_a_small_batch_reads_only_a_few_pages_of_what_is_stored(spark, cinema, tmp_path, job):
+    kind, apply = ("dumps", dumps._ingest) if job == "dumps" else ("events", partial(register_interests, cinema))
+    apply(spark.range(100_000).selectExpr(*ROWS[kind]), Store.open(spark, tmp_path / "out"))
+    with recorded(spark, tmp_path) as work:
+        apply(spark.range(49_998, 50_002).selectExpr(*ROWS[kind]), Store.open(spark, tmp_path / "out"))
+    assert 0 < sum(work.rows_per_task("FileScan")) < 100_000 / 10
+
+
+def test_baskets_resume_from_sparks_state_which_stays_small_for_a_hub(spark, tmp_path):
+    source, output = str(tmp_path / "in"), str(tmp_path / "out")
+
+    def deliver(rows):
+        rows.write.mode("append").parquet(source)
+        writer = edges.track_baskets(spark.readStream.schema(rows.schema).parquet(source), output)
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        return query
+
+    # Node n has n neighbours, with very many edges to one of them. Node 0 is a hub.
+    owners = spark.range(300).selectExpr("id AS src_id", "explode(sequence(-200, IF(id = 0, 20000, id))) AS place")
+    deliver(owners.selectExpr("src_id", "-100000 * src_id - greatest(place, 1) AS dst_id"))
+    with recorded(spark, tmp_path) as work:
+        query = deliver(spark.range(1, 10, 8).selectExpr("id AS src_id", "0L AS dst_id"))
+        work.streams.add(str(query.runId))
+
+    assert sum(work.rows_per_task("FileScan")) < 10 and query.lastProgress.stateOperators[0].numRowsUpdated == 3
+    sizes = {node: len(items) for node, items in edges.stored_baskets(Store.open(spark, output)).collect()}
+    assert sizes == {1: 3} | {node: node + 1 for node in range(2, 9)}
+    state = spark.read.format("statestore").load(f"{output}/_progress")
+    assert state.selectExpr("max(length(value.buf))").first()[0] < 512
+
+
 def test_trends_resume_from_sparks_state_and_touch_only_what_a_batch_brings(spark, cinema, tmp_path):
     source, output = str(tmp_path / "in"), str(tmp_path / "out")
 

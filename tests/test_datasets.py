@@ -1,7 +1,6 @@
 """Validating dumps, and loading and summarising datasets across stops and reruns."""
 
 from collections import Counter
-from itertools import combinations
 
 import pytest
 
@@ -11,8 +10,8 @@ from graphdigest.plans.loading import QUARANTINE, load_datasets, quarantine_dump
 from graphdigest.plans.snapshots import latest_elements
 from graphdigest.sources.datasets import DatasetFolders
 from graphdigest.sources.dump_files import Dump, DumpTable, NoDumpError
-from tests.support import bag, frame, tuples
-from tests.worlds import dump_rows, edge_line, node_line
+from tests.support import bag, dump_source, tuples
+from tests.worlds import clique, edge_line, node_line
 
 # Lines corrupted on purpose for this test, each with the reason for which it must be rejected.
 VERDICTS = [
@@ -42,17 +41,8 @@ VERDICTS = [
 ]
 
 
-def clique(size):
-    nodes = [node_line(node, ["Person"], {"name": f"Member {node}"}) for node in range(size)]
-    return nodes + [edge_line(number, *pair) for number, pair in enumerate(combinations(range(size), 2))]
-
-
-def source(spark, files):
-    return DumpTable(frame(spark, dump_rows(files), "dump_lines"))
-
-
 def test_each_rejected_line_is_stored_with_its_text_and_first_reason(spark, tmp_path):
-    store = quarantine_dumps(source(spark, {("one", "a.dump"): [text for text, _ in VERDICTS]}), tmp_path)
+    store = quarantine_dumps(dump_source(spark, {("one", "a.dump"): [text for text, _ in VERDICTS]}), tmp_path)
     expected = Counter((number, *verdict) for number, verdict in enumerate(VERDICTS) if verdict[1])
     assert bag(store.read(QUARANTINE).select("line_id", "line_text", "reason")) == expected
 
@@ -60,19 +50,19 @@ def test_each_rejected_line_is_stored_with_its_text_and_first_reason(spark, tmp_
 def test_escapes_are_decoded_and_a_repeated_property_keeps_its_last_value(spark):
     # Made up for this test.
     text = '{"kind": "node", "id": 1, "src": 2, "props": {"a": "old", "b": "\\u00e9\\n", "a": "new"}}'
-    (node,) = latest_elements(source(spark, {("one", "a.dump"): [text]}), "one").collect()
+    (node,) = latest_elements(dump_source(spark, {("one", "a.dump"): [text]}), "one").collect()
     assert (node.labels, node.src_id, node.props) == ([], None, {"a": "new", "b": "é\n"})
 
 
 def test_asking_for_a_dataset_without_a_dump_is_an_error(spark):
     with pytest.raises(NoDumpError):
-        latest_elements(source(spark, {("one", "a.dump.tmp"): clique(2)}), "one")
+        latest_elements(dump_source(spark, {("one", "a.dump.tmp"): clique(2)}), "one")
 
 
 def test_loading_replaces_only_the_named_datasets_that_have_a_dump(spark, tmp_path):
-    load_datasets(source(spark, {(name, "v1.dump"): clique(3) for name in "abc"}), tmp_path)
+    load_datasets(dump_source(spark, {(name, "v1.dump"): clique(3) for name in "abc"}), tmp_path)
     later = {("a", "v2.dump"): [node_line(9)], ("b", "v2.bak"): clique(2), ("c", "v2.dump"): clique(2)}
-    report = load_datasets(source(spark, later), tmp_path, ["a", "b"])
+    report = load_datasets(dump_source(spark, later), tmp_path, ["a", "b"])
 
     assert sorted(tuples(report)) == [("a", "v2.dump", "loaded", 1, 0, 0), ("b", None, "no_dump", None, None, None)]
     stored = [Tables(spark, DatasetFolders(spark, tmp_path).location(name)) for name in "abc"]
@@ -104,11 +94,11 @@ def test_summarising_resumes_after_a_stop_and_keeps_nothing_of_an_earlier_dump(s
         raise InterruptedError
 
     folders, files = DatasetFolders(spark, tmp_path), {("a", "v1.dump"): clique(3), ("b", "v1.dump"): clique(4)}
-    datasets.summarize_datasets(source(spark, files), tmp_path)
+    datasets.summarize_datasets(dump_source(spark, files), tmp_path)
     untouched = folders.open("b")
     assert bag(untouched.read("paths")) == bag(StoredGraph(spark, folders.location("b")).paths)
 
-    rewritten = source(spark, files | {("a", "v1.dump"): [node_line(node) for node in range(6)]})
+    rewritten = dump_source(spark, files | {("a", "v1.dump"): [node_line(node) for node in range(6)]})
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(datasets, "mine_graphs", stop)
         datasets.summarize_datasets(rewritten, tmp_path)

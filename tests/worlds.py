@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from datetime import UTC, datetime, timedelta
+from itertools import combinations
 from random import Random
 
 START = datetime(2026, 3, 1, 23, 30, tzinfo=UTC)
@@ -127,6 +128,11 @@ def edge_line(edge_id, src, dst, edge_type="LINK", props=None) -> str:
     return json.dumps({"kind": "edge", "id": edge_id, "src": src, "dst": dst, "type": edge_type, "props": props or {}})
 
 
+def clique(size) -> list[str]:
+    nodes = [node_line(node, ["Person"], {"name": f"Member {node}"}) for node in range(size)]
+    return nodes + [edge_line(number, *pair) for number, pair in enumerate(combinations(range(size), 2))]
+
+
 def dump_rows(files):
     """Number the lines of ``{(dataset, file_name): lines}``."""
     lines = [(*file, text) for file, texts in files.items() for text in texts]
