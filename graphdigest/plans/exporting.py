@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 
 from graphdigest.functions.records import IDENTITY_FIELDS, format_record, parse_record
 from graphdigest.graph import StoredGraph
-from graphdigest.operators.catalog import LABEL_HEADER, discover_edge_types
+from graphdigest.operators.catalog import LABEL_HEADER, declared_labels, declared_properties, discover_edge_types
 from graphdigest.operators.components import missing_ends
-from graphdigest.runtime.files import literal_pattern
+from graphdigest.runtime.files import ScratchFolder, literal_pattern
 from graphdigest.runtime.joins import lookup, union_all
-from graphdigest.sources.catalog_files import edge_catalog_files, node_catalog_files, publish_catalog
+from graphdigest.sources.catalog_files import edge_catalog_files, node_catalog_files, own_catalog_file, publish_catalog
 from graphdigest.sources.dump_files import DUMP_SUFFIX
-from graphdigest.sources.store import Store, new_version
-from graphdigest.sources.tables import CATALOG
+from graphdigest.sources.store import Store
+from graphdigest.sources.tables import CATALOG, Tables
 
 
 def _catalog_files(graph: StoredGraph) -> dict[str, DataFrame]:
@@ -29,6 +29,22 @@ def _catalog_files(graph: StoredGraph) -> dict[str, DataFrame]:
     return files | {"node_labels": labels, "node_types": tables["node_types"].where("line_no > 1")}
 
 
+def _lacking_files(graph: StoredGraph, target: Tables) -> dict[str, DataFrame]:
+    """Return the catalog files that a dataset has none of its own for. Its own must say the same as the graph's."""
+
+    def catalogs(lines: dict[str, DataFrame]) -> DataFrame:
+        labels = declared_labels(lines["node_labels"], lines["node_types"])
+        return union_all(labels, declared_properties(lines["edge_types"], "edge_type"))
+
+    files = _catalog_files(graph)
+    if own := {kind: target[kind] for kind in files if own_catalog_file(target.folder, kind)}:
+        below_header = {kind: lines.withColumn("line_no", lines.line_no + 2) for kind, lines in files.items()}
+        both = catalogs(below_header).union(catalogs(below_header | own))
+        if not both.groupBy(*both.columns).count().where("count = 1").isEmpty():
+            raise FileExistsError(f"{target.folder.location} has catalog files of its own that differ from the graph's.")
+    return {kind: lines for kind, lines in files.items() if kind not in own}
+
+
 def _with_dangling(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     missing = missing_ends(edges, nodes)
     for end in ("src", "dst"):
@@ -42,20 +58,23 @@ def export_graph(graph: StoredGraph, root: str, dataset: str, file_name: str) ->
     The dump is a folder of text files, so that all executors write it. It gets its name only when it is complete,
     and no other dump is touched. The result has ``kind``, ``element_id``, ``status`` and ``line_text`` for each
     line as read back (``written``), and for each edge that was left out for a missing end (``dangling``).
+
+    Catalog files of the dataset's own are kept if they give the graph's catalog. Otherwise nothing is written.
     """
     if not file_name.endswith(DUMP_SUFFIX) or any(name[:1] in "._" or "/" in name for name in (dataset, file_name)):
         raise ValueError(f"The loading jobs would not find a dump {file_name!r} in a dataset {dataset!r}.")
     store = Store.open(graph.spark, f"{root}/{dataset}")
     if store.folder.exists(file_name):
         raise FileExistsError(f"{store.folder / file_name} exists, and a dump is never replaced.")
+    files = _lacking_files(graph, Tables.of(store))
 
     edges = _with_dangling(graph.edges, graph.nodes)
     edge_line = format_record("edge", "edge_id AS id", "src_id AS src", "dst_id AS dst", "edge_type AS type")
     lines = graph.nodes.select(format_record("node", "node_id AS id", "labels").alias("line_text"))
-    draft = f"_draft-{new_version()}"
-    lines.union(edges.where("NOT is_dangling").select(edge_line)).write.text(store.folder / draft)
-    publish_catalog(store, _catalog_files(graph))
-    store.folder.publish(draft, file_name)
+    with ScratchFolder(graph.spark, store.folder.location) as draft:
+        lines.union(edges.where("NOT is_dangling").select(edge_line)).write.text(draft / "lines")
+        publish_catalog(store, files, file_name)
+        store.folder.publish(f"{draft.name}/lines", file_name)
 
     written = graph.spark.read.text(f"{root}/{literal_pattern(f'{dataset}/{file_name}')}").toDF("line_text")
     return union_all(

@@ -22,6 +22,9 @@ CATALOG_COLUMNS = {
 # The note of a commit that names, by kind, the catalog files that the library has published in the folder.
 PUBLISHED_FILES = "catalog_files"
 
+# The note on newer files that count only once the dump that they describe exists.
+AWAITED_FILES = "awaited_catalog_files"
+
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
@@ -37,7 +40,7 @@ def read_catalog_file(spark: SparkSession, path: str, kind: str) -> DataFrame:
     )
 
 
-def _own_file(folder: Folder, kind: str) -> str | None:
+def own_catalog_file(folder: Folder, kind: str) -> str | None:
     """Find a file that the folder's owner put there, whose name may start with that of its dataset."""
     found = folder.matches(f"{{,*_}}{kind}.csv")
     if len(found) > 1:
@@ -45,11 +48,16 @@ def _own_file(folder: Folder, kind: str) -> str | None:
     return found[0] if found else None
 
 
+def _published_files(store: Store) -> dict[str, str]:
+    dump, awaited = store.notes.get(AWAITED_FILES) or (None, {})
+    return store.notes.get(PUBLISHED_FILES, {}) | (awaited if dump and store.folder.exists(dump) else {})
+
+
 def find_catalog_file(store: Store, kind: str) -> str | None:
     """Return the name of the folder's file of this kind: the owner's, or else the one published last."""
     if kind not in CATALOG_COLUMNS:
         return None
-    return _own_file(store.folder, kind) or store.notes.get(PUBLISHED_FILES, {}).get(kind)
+    return own_catalog_file(store.folder, kind) or _published_files(store).get(kind)
 
 
 def _as_text(lines: DataFrame, kind: str) -> str:
@@ -60,19 +68,21 @@ def _as_text(lines: DataFrame, kind: str) -> str:
         return scratch.read_text(f"{kind}/{part}")
 
 
-def publish_catalog(store: Store, files: Mapping[str, DataFrame]) -> Store:
+def publish_catalog(store: Store, files: Mapping[str, DataFrame], dump: str | None = None) -> Store:
     """Write catalog files, given by kind as ``line_no`` and cells, and switch to all of them in one commit.
 
     Each run writes to a new ``catalog=<version>`` folder. A file that the folder's owner put there would take
-    precedence and is never replaced, so finding one is an error.
+    precedence and is never replaced, so finding one is an error. Files that describe a coming ``dump`` count from the
+    moment when that gets its name, so the two never appear apart.
     """
-    if own := next(filter(None, (_own_file(store.folder, kind) for kind in files)), None):
+    if own := next(filter(None, (own_catalog_file(store.folder, kind) for kind in files)), None):
         raise FileExistsError(f"{store.folder / own} already holds a catalog.")
     version = new_version()
     names = {kind: f"catalog={version}/{kind}.csv" for kind in files}
     for kind, lines in files.items():
         store.folder.create_text(names[kind], _as_text(lines, kind))
-    return store.noting(**{PUBLISHED_FILES: store.notes.get(PUBLISHED_FILES, {}) | names}).commit()
+    published = _published_files(store) | ({} if dump else names)
+    return store.noting(**{PUBLISHED_FILES: published, AWAITED_FILES: dump and (dump, names)}).commit()
 
 
 def node_catalog_files(catalog: DataFrame) -> dict[str, DataFrame]:

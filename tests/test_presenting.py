@@ -7,10 +7,13 @@ import pytest
 
 from graphdigest import MiningSettings, StoredGraph, Tables
 from graphdigest.plans import exporting
-from graphdigest.plans.general import store_mining, store_summary
+from graphdigest.plans.datasets import summarize_datasets
+from graphdigest.plans.general import store_mining, store_summary, summary_text
 from graphdigest.plans.loading import load_datasets
-from graphdigest.plans.presenting import DRAWN_EDGES, DRAWN_NODES, TEXT, NoSummaryError, present_summary
+from graphdigest.plans.presenting import DRAWN_EDGES, DRAWN_NODES, TEXT, NoSummaryError, present_datasets, present_summary
 from graphdigest.queries.catalogs import catalog_edge_types, load_catalog
+from graphdigest.runtime.files import Folder
+from graphdigest.sources.datasets import DatasetFolders
 from graphdigest.sources.dump_files import Dump
 from tests import worlds
 from tests.events import recorded
@@ -89,3 +92,64 @@ def test_a_dump_loads_whole_and_a_stopped_export_leaves_none(spark, cinema_graph
     loaded = Tables(spark, tmp_path / "loaded/dataset=films")
     assert bag(loaded.edges) == bag(cinema_graph.edges)
     assert max(loaded.nodes.collect()).props == {"text": max(cinema_graph.nodes.collect()).props["text"]}
+
+
+def test_own_catalog_files_are_kept_if_they_agree_and_otherwise_nothing_is_written(spark, cinema_graph, tmp_path):
+    (own := tmp_path / "dumps/films/node_labels.csv").parent.mkdir(parents=True)
+    own.write_text("label\nFilm\n")
+    with pytest.raises(FileExistsError):
+        exporting.export_graph(cinema_graph, tmp_path / "dumps", "films", "v1.dump")
+    assert list(own.parent.iterdir()) == [own]
+
+    own.write_text("\n".join(["label", "City", "Director", "Film", "Film", "Ghost", "Note", "Person", "Tag"]))
+    exporting.export_graph(cinema_graph, tmp_path / "dumps", "films", "v1.dump")
+    assert bag(load_catalog(spark, own.parent)) == bag(cinema_graph.catalog.drop("node_count"))
+
+
+def test_a_catalog_appears_only_together_with_its_dump(spark, cinema_graph, odd_folder, tmp_path, monkeypatch):
+    def stop_at_the_dump(folder, draft, name):
+        if name.endswith(".dump"):
+            raise InterruptedError
+        publish(folder, draft, name)
+
+    exporting.export_graph(StoredGraph(spark, odd_folder), tmp_path, "films", "v1.dump")
+    publish = Folder.publish
+    monkeypatch.setattr(Folder, "publish", stop_at_the_dump)
+    with pytest.raises(InterruptedError):
+        exporting.export_graph(cinema_graph, tmp_path, "films", "v2.dump")
+    assert bag(load_catalog(spark, tmp_path / "films")) == stated(odd_folder, "load_catalog")
+    assert not list(tmp_path.glob("films/scratch-*"))
+
+
+def test_datasets_are_presented_by_their_own_catalogs_or_reported_as_missing(spark, tmp_path, monkeypatch):
+    def put(name, lines):
+        (path := tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("\n".join(lines))
+
+    def present(*chosen):
+        with monkeypatch.context() as patch:
+            patch.setattr("graphdigest.operators.mining.mine_baskets", None)
+            shown = present_datasets(spark, tmp_path / "summaries", tmp_path / "shown", *chosen)
+        return {row[0]: row[1] for row in tuples(shown.report)}, set(tuples(shown.hops[["dataset", "source_caption"]]))
+
+    for name in ("own", "no catalog"):
+        put(f"{name}/v1.dump", worlds.clique(3))
+    put("own/node_labels.csv", ["label", "Film"])
+    put("lonely/v1.dump", [worlds.node_line(1)])
+    put("void/notes.txt", [])
+    source, drawings = Tables(spark, tmp_path / "in").dumps, DatasetFolders(spark, tmp_path / "shown")
+    summarize_datasets(source, tmp_path / "summaries")
+
+    statuses, captions = present()
+    assert statuses == {"own": "presented", "no catalog": "presented", "lonely": "presented", "void": "missing"}
+    assert captions == {pair for n in range(3) for pair in (("own", f"Person:{n}"), ("no catalog", f"Person:Member {n}"))}
+    assert "no association rules" in drawings.open("lonely").read(TEXT).first()[0]
+    graph = StoredGraph(spark, DatasetFolders(spark, tmp_path / "summaries").location("no catalog"))
+    assert graph.stored("rules") and tuples(drawings.open("no catalog").read(TEXT)) == tuples(summary_text(graph))
+
+    put("own/node_labels.csv", ["label", "Film", "Person"])
+    summarize_datasets(source, tmp_path / "summaries")
+    load_datasets(source, tmp_path / "summaries", ["no catalog"])
+    statuses, captions = present(["own", "no catalog", "unheard of"])
+    assert statuses == {"own": "presented", "no catalog": "missing", "unheard of": "missing"}
+    assert captions == {("own", "Person:Unknown")} and not drawings.open("no catalog").tables
