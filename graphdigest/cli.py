@@ -2,26 +2,47 @@
 
 from __future__ import annotations
 
+import pkgutil
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from graphdigest.graph import StoredGraph
+from graphdigest.operators.dependencies import MIN_SHARE
+from graphdigest.operators.requests import WANTS_TEXT, distinct_requests
+from graphdigest.operators.supernodes import LEVELS
 from graphdigest.plans.catalogs import export_catalogs, store_catalog
 from graphdigest.plans.datasets import summarize_datasets
+from graphdigest.plans.discovery import INCLUSIONS, import_tables
 from graphdigest.plans.exporting import export_graph
-from graphdigest.plans.general import export_subgraph, store_mining, store_summary
+from graphdigest.plans.general import (
+    COVERAGE_SEARCH,
+    SUPERNODES,
+    export_subgraph,
+    fold_summary,
+    store_coverage,
+    store_mining,
+    store_summary,
+)
+from graphdigest.plans.indexing import build_index, indexed_summary, look_up_name
 from graphdigest.plans.loading import QUARANTINE, load_datasets, quarantine_dumps, replay_snapshots
-from graphdigest.plans.personalized import summary_for, text_for
-from graphdigest.plans.presenting import TEXT, present_summary
+from graphdigest.plans.personalized import seed_requests, summary_for, text_for
+from graphdigest.plans.presenting import TEXT, present_datasets, present_summary
 from graphdigest.plans.registration import register_interests
 from graphdigest.plans.serving import REPORTS, serve_requests
 from graphdigest.plans.trade import trade_graph
+from graphdigest.plans.updating import update_summaries
+from graphdigest.plans.writing import WriterLimits, summary_prompts, write_summary_texts
 from graphdigest.queries import find_queries
+from graphdigest.runtime.joins import union_all
 from graphdigest.runtime.session import build_session
 from graphdigest.settings import DEFAULT_MODE, DegreeBand, MiningSettings, Mode
+from graphdigest.sources.archive import SnapshotArchive
+from graphdigest.sources.dump_files import numbered_dumps
+from graphdigest.sources.graph_index import GraphIndex
 from graphdigest.sources.store import Store, overwrite
 from graphdigest.sources.tables import CATALOG, EDGES, NODES, Tables, without_graph
 from graphdigest.streaming.batches import catch_up
@@ -65,9 +86,26 @@ def _label_and_name(text: str) -> tuple[str, str]:
 def _interest_options(parser: ArgumentParser) -> None:
     parser.add_argument("--interest", action="append", default=[], type=_label_and_name, metavar="LABEL:NAME")
     parser.add_argument("--mode", type=Mode, choices=list(Mode), default=DEFAULT_MODE)
+
+
+def _text_options(parser: ArgumentParser) -> None:
     parser.add_argument("--text", action="store_true", help="also store and print a text about the summary")
 
 
+def _table_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--table", action="append", dest="tables", help="only this table; may be repeated")
+    parser.add_argument("--min-share", type=float, default=MIN_SHARE, help="share of a column that a key must hold")
+
+
+def _level_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--levels", type=int, default=LEVELS, help="how often the groups by kind are refined")
+
+
+def _writer_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--writer", required=True, type=pkgutil.resolve_name, metavar="MODULE:FUNCTION")
+    parser.add_argument("--callers", type=int, help="most calls at the same time")
+
+
 def _export_options(parser: ArgumentParser) -> None:
     parser.add_argument("--dataset", required=True, help="subfolder of the output folder")
     parser.add_argument("--dump", required=True, help="name of the new dump, such as v1.dump")
@@ -92,6 +130,19 @@ def _graph(spark: SparkSession, args: Namespace) -> StoredGraph:
     return StoredGraph(spark, args.input, _settings(args), results=args.output)
 
 
+def _interests(args: Namespace) -> dict[str, list[str]]:
+    interests: dict[str, list[str]] = {}
+    for label, name in args.interest:
+        interests.setdefault(label, []).append(name)
+    return interests
+
+
+def _archive(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Keep new and rewritten dumps as typed snapshots, which every command on dumps accepts as its input."""
+    archive = SnapshotArchive.open(spark, args.output).updated(Tables(spark, args.input).dumps, args.datasets)
+    return numbered_dumps(spark, archive.latest(args.datasets)).selectExpr("dataset", "file_name AS latest_snapshot")
+
+
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the last dump of each dataset, replacing its stored graph."""
     return load_datasets(Tables(spark, args.input).dumps, args.output, args.datasets)
@@ -113,6 +164,23 @@ def _summarize_datasets(spark: SparkSession, args: Namespace) -> DataFrame:
     return summarize_datasets(Tables(spark, args.input).dumps, args.output, args.datasets, _settings(args))
 
 
+def _update_datasets(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Apply each dataset's newer dumps to its stored summary, changing only the paths that appear or vanish."""
+    changes = update_summaries(Tables(spark, args.input).dumps, args.output, args.datasets, _settings(args))
+    return changes.groupBy("dataset", "file_name", "change_type").count()
+
+
+def _present_datasets(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Draw and tell the datasets that were summarised into the input folder."""
+    return present_datasets(spark, args.input, args.output, args.datasets).report
+
+
+def _discover_tables(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store any Parquet tables as a graph, by finding their keys and the columns that refer to those."""
+    store = import_tables(Tables(spark, args.input).as_found(args.tables), args.output, args.min_share)
+    return store.read(INCLUSIONS).where("is_foreign_key")
+
+
 def _import_tables(spark: SparkSession, args: Namespace) -> None:
     """Store relational tables of customers, suppliers and orders as a graph."""
     graph = trade_graph(Tables(spark, args.input))
@@ -142,6 +210,11 @@ def _mine(spark: SparkSession, args: Namespace) -> DataFrame:
     return store_mining(_graph(spark, args), args.output).read("search")
 
 
+def _mine_to_coverage(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Mine the rules at the exact highest support that meets the coverage target."""
+    return store_coverage(_graph(spark, args), args.output).read(COVERAGE_SEARCH)
+
+
 def _summarize(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store the general summary of a graph with the rules and profiles behind it."""
     return store_summary(_graph(spark, args), args.output).read("search")
@@ -152,6 +225,34 @@ def _present(spark: SparkSession, args: Namespace) -> DataFrame:
     return present_summary(spark, args.input, args.output).read(TEXT)
 
 
+def _fold(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fold the general summary into groups of alike nodes, at several levels of detail."""
+    groups = fold_summary(_graph(spark, args), args.output, args.levels).read(SUPERNODES)
+    return groups.groupBy("level").agg(F.expr("count(*) AS groups")).orderBy("level")
+
+
+def _write_texts(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Have a function, such as a language model's client, write the texts that the output folder still lacks."""
+    graph = _graph(spark, args)
+    asked = seed_requests(graph, graph.tables.events, distinct_requests(graph.tables.requests).where(WANTS_TEXT))
+    texts = write_summary_texts(summary_prompts(graph, asked), args.writer, args.output, WriterLimits(args.callers))
+    return texts.groupBy("status").count()
+
+
+def _index(spark: SparkSession, args: Namespace) -> None:
+    """Lay a graph out for single lookups. Requests into the same output folder then read only their neighbourhood."""
+    build_index(StoredGraph(spark, args.input), args.output)
+
+
+def _look_up(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    """Check interests against the index in the input folder, and store their strict or loose personal_paths."""
+    index = GraphIndex.open(spark, args.input)
+    paths = indexed_summary(index, _interests(args), args.mode)
+    Store.open(spark, args.output).without("personal_text").commit(personal_paths=overwrite(paths))
+    answers = [look_up_name(index, *typed).withColumn("interest", F.lit(":".join(typed))) for typed in args.interest]
+    return union_all(*answers) if answers else None
+
+
 def _export_summary(spark: SparkSession, args: Namespace) -> None:
     """Store the general summary as a graph of its own."""
     export_subgraph(_graph(spark, args), args.output)
@@ -159,10 +260,7 @@ def _export_summary(spark: SparkSession, args: Namespace) -> None:
 
 def _personalize(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store the summary for one set of interests as the table personal_paths, and its text as personal_text."""
-    interests: dict[str, list[str]] = {}
-    for label, name in args.interest:
-        interests.setdefault(label, []).append(name)
-    graph = _graph(spark, args)
+    graph, interests = _graph(spark, args), _interests(args)
     writes = {"personal_paths": overwrite(summary_for(graph, interests, args.mode))}
     if args.text:
         writes["personal_text"] = overwrite(text_for(graph, interests, args.mode))
@@ -209,19 +307,28 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 _COMMANDS: dict[str, tuple[Callable, ...]] = {
+    "archive": (_archive, _dataset_options),
     "load": (_load, _dataset_options),
     "replay": (_replay, _dataset_options),
     "validate": (_validate, _dataset_options),
     "summarize-datasets": (_summarize_datasets, _dataset_options, _mining_options),
+    "update-datasets": (_update_datasets, _dataset_options, _mining_options),
+    "present-datasets": (_present_datasets, _dataset_options),
+    "discover-tables": (_discover_tables, _table_options),
     "import-tables": (_import_tables,),
     "load-catalog": (_load_catalog,),
     "discover-catalog": (_discover_catalog,),
     "mine": (_mine, _mining_options),
+    "mine-to-coverage": (_mine_to_coverage, _mining_options),
     "summarize": (_summarize, _mining_options),
     "present": (_present,),
+    "fold": (_fold, _level_options, _mining_options),
+    "write-texts": (_write_texts, _writer_options, _mining_options),
     "export-dataset": (_export_dataset, _export_options),
     "export-summary": (_export_summary, _mining_options),
-    "personalize": (_personalize, _interest_options, _mining_options),
+    "index": (_index,),
+    "look-up": (_look_up, _interest_options),
+    "personalize": (_personalize, _interest_options, _text_options, _mining_options),
     "register-interests": (_register_interests,),
     "serve": (_serve, _mining_options),
     "stream": (_stream, _stream_options, _mining_options),

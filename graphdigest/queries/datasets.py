@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from graphdigest.functions.properties import sorted_properties
 from graphdigest.graph import StoredGraph
-from graphdigest.plans import datasets
+from graphdigest.plans import datasets, presenting
 from graphdigest.plans.exporting import export_graph
 from graphdigest.plans.loading import QUARANTINE, load_datasets, quarantine_dumps, replay_snapshots
-from graphdigest.plans.snapshots import latest_changes, latest_elements, latest_rule_changes
+from graphdigest.plans.snapshots import all_elements, latest_changes, latest_elements, latest_rule_changes
+from graphdigest.plans.updating import update_summaries
 from graphdigest.runtime.staging import fresh_folder
+from graphdigest.sources.archive import SnapshotArchive
 from graphdigest.sources.tables import Tables
 
 
@@ -50,6 +52,23 @@ def summarize_datasets(spark: SparkSession, folder: str) -> DataFrame:
     return datasets.summarize_datasets(Tables(spark, folder).dumps, fresh_folder(spark, "datasets"))
 
 
+def archive_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every dump as a typed partition, and read the nodes and edges of all snapshots back from those."""
+    archive = SnapshotArchive.open(spark, fresh_folder(spark, "archive")).updated(Tables(spark, folder).dumps)
+    return all_elements(archive).withColumn("props", sorted_properties())
+
+
+def update_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring each dataset's stored summary from dump to dump, and list the paths that each one adds and removes."""
+    return update_summaries(Tables(spark, folder).dumps, fresh_folder(spark, "datasets"))
+
+
+def present_datasets(spark: SparkSession, folder: str) -> DataFrame:
+    """Summarise every dataset, then draw and tell each from what was stored, and return the drawings' hops."""
+    datasets.summarize_datasets(Tables(spark, folder).dumps, summaries := fresh_folder(spark, "datasets"))
+    return presenting.present_datasets(spark, summaries, fresh_folder(spark, "presentations")).hops
+
+
 def export_dataset(spark: SparkSession, folder: str, dataset: str = "films", file_name: str = "v1.dump") -> DataFrame:
     """Publish the graph and its catalog as a dataset's new dump, and report the line written for each element."""
     return export_graph(StoredGraph(spark, folder), fresh_folder(spark, "dumps"), dataset, file_name)

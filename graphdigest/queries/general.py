@@ -12,8 +12,17 @@ from graphdigest.operators.nodes import node_captions, with_label_and_name
 from graphdigest.operators.paths import connecting_paths
 from graphdigest.operators.prompts import rule_lines
 from graphdigest.operators.rules import top_rules
+from graphdigest.operators.supernodes import LEVELS
 from graphdigest.operators.views import connecting_nodes, connecting_size, path_hops
-from graphdigest.plans.general import export_subgraph, named_top_rules, store_summary, summary_prompt, summary_text
+from graphdigest.plans.general import (
+    SUPEREDGES,
+    export_subgraph,
+    fold_summary,
+    named_top_rules,
+    store_summary,
+    summary_prompt,
+    summary_text,
+)
 from graphdigest.plans.presenting import DRAWN_NODES, present_summary
 from graphdigest.runtime.staging import fresh_folder, stage
 from graphdigest.sources.tables import EDGES
@@ -55,6 +64,11 @@ def summary_subgraph(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(EDGES).withColumn("props", sorted_properties())
 
 
+def summary_supernodes(spark: SparkSession, folder: str, levels: int = LEVELS) -> DataFrame:
+    """Fold the summary into groups of alike nodes at several levels of detail, and return their counted links."""
+    return fold_summary(StoredGraph(spark, folder), fresh_folder(spark, "supernodes"), levels).read(SUPEREDGES)
+
+
 def summary_patterns(spark: SparkSession, folder: str) -> DataFrame:
     """Describe the summary by its sequences of labels and edge types, with the number of paths of each."""
     graph = StoredGraph(spark, folder)

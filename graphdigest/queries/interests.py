@@ -7,10 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from graphdigest.graph import StoredGraph
 from graphdigest.operators import recommendations, sizes
 from graphdigest.operators.interests import current_seeds, held_interests, interest_profiles, look_up_interests
+from graphdigest.operators.lottery import draw_loose_paths
+from graphdigest.operators.paths import with_captions
 from graphdigest.operators.rules import strongest_rules_about
 from graphdigest.operators.spelling import spelling_hints
 from graphdigest.plans import registration
+from graphdigest.plans.indexing import build_index
 from graphdigest.runtime.staging import Staged, fresh_folder, keep, stage
+from graphdigest.settings import SAMPLE_PATHS
+from graphdigest.sources.graph_index import GraphIndex
 from graphdigest.sources.store import Store
 
 RULES_PER_USER = 5
@@ -20,6 +25,12 @@ def _seeds(graph: StoredGraph, *derived: str) -> Staged:
     return graph.while_preparing(lambda: stage(current_seeds(graph.tables.events, graph.names)), *derived)
 
 
+def index_graph(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the graph for single lookups, and read from that store alone the answer for every name there is."""
+    build_index(StoredGraph(spark, folder), output := fresh_folder(spark, "index"))
+    return GraphIndex.open(spark, output).names()
+
+
 def interest_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Look up every typed interest: how many nodes match it, and how the name is stored."""
     graph = StoredGraph(spark, folder)
@@ -68,6 +79,12 @@ def summary_sizes(spark: SparkSession, folder: str) -> DataFrame:
     return sizes.summary_sizes(graph.edges, graph.tables.events, seeds, graph.rule_nodes)
 
 
+def representative_paths(spark: SparkSession, folder: str, count: int = SAMPLE_PATHS, seed: int = 0) -> DataFrame:
+    """Draw for every user a uniform sample of their loose summary's paths, also where these are too many to list."""
+    graph = StoredGraph(spark, folder)
+    return with_captions(stage(draw_loose_paths(graph.edges, _seeds(graph), count, seed)), graph.captions_of)
+
+
 def approx_loose_reach(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate for every user how many distinct nodes their loose summary would show."""
     graph = StoredGraph(spark, folder)

@@ -9,9 +9,9 @@ from graphdigest.operators import itemsets, rules
 from graphdigest.operators.baskets import node_baskets, sample_baskets
 from graphdigest.operators.ranking import first_rows
 from graphdigest.operators.rules import RULE_COLUMNS, fixed_support_itemsets, fixed_support_rules
-from graphdigest.plans.general import store_mining
+from graphdigest.plans.general import COVERAGE_RULES, store_coverage, store_mining
 from graphdigest.runtime.staging import Staged, fresh_folder, keep, stage
-from graphdigest.settings import FixedSupport
+from graphdigest.settings import FixedSupport, MiningSettings
 from graphdigest.sources.tables import Tables
 
 RAREST_ITEMSETS = 100
@@ -76,6 +76,11 @@ def mine_graph(spark: SparkSession, folder: str) -> DataFrame:
     return store_mining(StoredGraph(spark, folder), fresh_folder(spark, "mining")).read("rules")
 
 
+def mine_to_coverage(spark: SparkSession, folder: str, settings: MiningSettings = MiningSettings()) -> DataFrame:
+    """Mine the rules at the exact highest support that covers 2% of all nodes, also where the steps run out."""
+    return store_coverage(StoredGraph(spark, folder, settings), fresh_folder(spark, "mining")).read(COVERAGE_RULES)
+
+
 def support_search(spark: SparkSession, folder: str) -> DataFrame:
     """Report the support that the search chose, and whether it reached its target."""
     return StoredGraph(spark, folder).mining.search_report()

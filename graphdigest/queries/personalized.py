@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
 from graphdigest.graph import StoredGraph
 from graphdigest.operators.nodes import with_label_and_name
+from graphdigest.operators.prompts import Writer
 from graphdigest.operators.requests import HAS_KNOWN_MODE, WANTS_TEXT, SeededRequests, distinct_requests, has_mode
 from graphdigest.operators.views import request_hops, request_nodes
+from graphdigest.plans import writing
 from graphdigest.plans.personalized import (
     paths_within_summary,
     request_paths,
@@ -99,3 +102,17 @@ def personalized_context(spark: SparkSession, folder: str) -> DataFrame:
 def personalized_text(spark: SparkSession, folder: str) -> DataFrame:
     """Write a short account for each request that wants one."""
     return request_texts(*_open(spark, folder, WANTS_TEXT, "rule_nodes"))
+
+
+def _dry_run_writer(prompt: str) -> str:
+    """Stand in for a language model: answer with the prompt's digest, and fail for one prompt in eight."""
+    digest = sha256(prompt.encode()).hexdigest()
+    if digest[0] in "01":
+        raise RuntimeError(f"The stand-in writer refuses the prompt {digest}.")
+    return digest
+
+
+def write_summary_texts(spark: SparkSession, folder: str, writer: Writer = _dry_run_writer) -> DataFrame:
+    """Ask a writer for the text of the general summary and of each request that wants one; by default as a dry run."""
+    prompts = writing.summary_prompts(*_open(spark, folder, WANTS_TEXT, "rule_nodes"))
+    return writing.write_summary_texts(prompts, writer, fresh_folder(spark, "texts"))

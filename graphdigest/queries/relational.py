@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from graphdigest.functions.properties import sorted_properties
+from graphdigest.operators.dependencies import MIN_SHARE
+from graphdigest.plans.discovery import INCLUSIONS, import_tables
 from graphdigest.plans.trade import market_summary, trade_graph
 from graphdigest.runtime.staging import fresh_folder
 from graphdigest.sources.store import Store, overwrite
 from graphdigest.sources.tables import EDGES, NODES, Tables
 
+TRADE_TABLES = ("region", "nation", "customer", "supplier", "part", "orders", "lineitem")
+
 
 def _stored(name: str, rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
@@ -32,3 +36,9 @@ def edges_from_keys(spark: SparkSession, folder: str) -> DataFrame:
 def relational_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Show which regions, nations and market segments are associated, and what connects them."""
     return market_summary(Tables(spark, folder))
+
+
+def discover_table_graph(spark: SparkSession, folder: str, min_share: float = MIN_SHARE) -> DataFrame:
+    """Store the tables as a graph without being told their keys, and return the inclusions that were found."""
+    tables = Tables(spark, folder).as_found(TRADE_TABLES)
+    return import_tables(tables, fresh_folder(spark, "graph"), min_share).read(INCLUSIONS)

@@ -1,8 +1,8 @@
--- The kept edges of each dataset's last two dumps, from both ends.
+-- The kept edges of every dump, from both ends.
 WITH edges AS (
     SELECT * FROM dump_records JOIN dump_totals USING (dataset, file_name)
-    WHERE age <= 2 AND kind = 'edge' AND reason IS NULL
+    WHERE kind = 'edge' AND reason IS NULL
 )
-SELECT dataset, age, element_id AS edge_id, src_id AS node_id, dst_id AS neighbor_id FROM edges
+SELECT dataset, age, element_id AS edge_id, src_id AS node_id, dst_id AS neighbor_id, edge_type FROM edges
 UNION
-SELECT dataset, age, element_id, dst_id, src_id FROM edges
+SELECT dataset, age, element_id, dst_id, src_id, edge_type FROM edges

@@ -1,7 +1,6 @@
 WITH RECURSIVE steps AS (
     SELECT dataset, age, node_count, count(items) AS basket_count, 0 AS step, 0.1::DOUBLE AS min_support
     FROM dump_totals LEFT JOIN dump_baskets USING (dataset, age)
-    WHERE age <= 2
     GROUP BY dataset, age, node_count
     UNION ALL
     SELECT dataset, age, node_count, basket_count, step + 1, min_support / 1.5::DOUBLE FROM steps WHERE step < 10

@@ -82,3 +82,30 @@ def test_a_stream_and_a_query_agree(run, cinema_folder):
 def test_a_missing_table_is_named(run, tmp_path):
     with pytest.raises(FileNotFoundError, match="graph_nodes"):
         run("mine", tmp_path)
+
+
+def test_an_index_answers_without_the_graph(run, cinema_folder, tmp_path, capsys):
+    run("index", cinema_folder)
+    store = run("look-up", tmp_path / "out", "--interest", "Film:dawn: part 1", "--mode", "Strict")
+    assert store.read("personal_paths").count() == 5 and "|Dawn: Part 1|true" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    ("command", "options", "table"),
+    [
+        ("mine-to-coverage", ["--coverage", "0.5"], "coverage_rules"),
+        ("fold", ["--levels", "0"], "supernode_members"),
+        ("write-texts", ["--writer", "string:capwords", "--callers", "1"], "written_texts"),
+        ("discover-tables", ["--table", "interest_events", "--table", "summary_requests"], "graph_edges"),
+    ],
+)
+def test_a_command_stores_its_table(run, cinema_folder, command, options, table):
+    assert not run(command, cinema_folder, *options).read(table).isEmpty()
+
+
+def test_dumps_are_archived_applied_and_presented(spark, tmp_path, capsys):
+    write_tables(tmp_path / "0", {"dump_lines": worlds.dump_rows({("club", "v1.dump"): worlds.clique(3)})})
+    for step, command in enumerate(["archive", "update-datasets", "present-datasets"]):
+        main([command, str(tmp_path / str(step)), str(tmp_path / str(step + 1)), "--dataset", "club"])
+    assert Store.open(spark, tmp_path / "3/dataset=club").read("walked_hops").count() == 6
+    assert "|presented|" in capsys.readouterr().out

@@ -20,6 +20,14 @@ JOBS = [
     "load_dataset",
     "register_interests",
     "stream_dump_ingest",
+    "index_graph",
+    "mine_to_coverage",
+    "archive_snapshots",
+    "discover_table_graph",
+    "summary_supernodes",
+    "update_summary",
+    "representative_paths",
+    "present_datasets",
 ]
 
 
