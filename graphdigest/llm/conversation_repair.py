@@ -171,8 +171,8 @@ def _crossings(steps: DataFrame, run_length: int) -> DataFrame:
 
 def _repaired(parts: DataFrame, costs: EditCosts) -> DataFrame:
     plan = _call(parts.sparkSession, partial(_plan, costs), _PLAN, "shape", "entry", "goal")
-    turn = """struct(rows[new.row].turn AS turn, coalesce(new.role, rows[new.row].role) AS role,
-        coalesce(rows[new.row].text, '') AS text)"""
+    old = "get(rows, new.row)"
+    turn = f"struct({old}.turn AS turn, coalesce(new.role, {old}.role) AS role, coalesce({old}.text, '') AS text)"
     is_illegal = f"get(rows, place - 1).initial || row.initial NOT IN {_LEGAL_PAIRS}"
     return parts.withColumn("plan", plan).selectExpr(
         "key.conv_id",

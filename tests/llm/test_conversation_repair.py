@@ -73,6 +73,11 @@ def test_other_costs_give_other_repairs(spark):
         assert repair.repair_conversations(turns, costs).first().audit == audit
 
 
+def test_a_turn_is_inserted_among_columns_that_cannot_be_null(spark):
+    turns = spark.range(1).selectExpr("id AS conv_id", "id AS turn", "'user' AS role", "'Anyone?' AS text")
+    assert tuples(repair.repair_conversations(turns)[["turns"]]) == [(((0, "user", "Anyone?"), (None, "assistant", "")),)]
+
+
 def test_odd_rows(strained):
     rows = [row for n in range(150) for row in chatter(n, n or None, 1 + n % 9)]
     rows += rows[:30] + [(200, 0, "user", "long " * 400_000), (201, None, None, None), (202, 2**62, "user", "Late.")]
