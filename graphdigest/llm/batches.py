@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 from functools import cached_property
 from typing import Any
@@ -40,6 +41,8 @@ def column_function(
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(shared.value, slices(batch, most_bytes))
+        # The worker outlives its task, and would hold on to its largest batch.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, returns)
 
@@ -73,17 +76,19 @@ class Shippable:
 class Memo(dict):
     """The results of a function for short strings. It starts afresh when full, so its memory is bounded."""
 
-    ENTRIES = 340_000
+    MOST_BYTES = 32 << 20
     LONGEST_KEY = 48
 
     def __init__(self, function: Callable[[str], Any]) -> None:
         super().__init__()
-        self._function = function
+        self._function, self._bytes = function, 0
 
     def __missing__(self, key: str) -> Any:
         value = self._function(key)
         if len(key) <= self.LONGEST_KEY:
-            if len(self) >= self.ENTRIES:
+            if self._bytes >= self.MOST_BYTES:
                 self.clear()
+                self._bytes = 0
             self[key] = value
+            self._bytes += sys.getsizeof(key) + sys.getsizeof(value)
         return value

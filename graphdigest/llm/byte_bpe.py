@@ -12,8 +12,8 @@ import base64
 import sys
 from array import array
 from bisect import bisect_left
-from collections.abc import Iterable
-from functools import cached_property
+from collections.abc import Iterable, Mapping, Sequence
+from functools import cached_property, partial
 from itertools import accumulate, pairwise
 from pathlib import Path
 
@@ -33,6 +33,9 @@ from graphdigest.runtime.staging import keep
 # The pre-tokens of the common byte-level vocabularies: English endings, letters, digits, symbols, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+CHUNK_CHARS = 65_536
+OVERLAP = 1_024
+
 _ID_BYTES = 4
 
 
@@ -55,7 +58,8 @@ class ByteBpe(Shippable):
     """
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
-        self.ranks = ranks
+        by_id = {rank: token for token, rank in ranks.items()}
+        self._tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
         self._pattern = regex.compile(pattern)
         self._recent = _recent_letters()
 
@@ -65,16 +69,16 @@ class ByteBpe(Shippable):
         lines = filter(None, map(bytes.split, Path(path).read_bytes().splitlines()))
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
+    @property
+    def ranks(self) -> dict[bytes, int]:
+        """The id of every token. Workers are sent only the much smaller table of tokens by id."""
+        return {token: rank for rank, token in enumerate(self._tokens.to_pylist()) if token is not None}
+
     @cached_property
     def _piece_ids(self) -> Memo:
         merge = _encoding(r"(?s).+", self.ranks).encode_ordinary
         return Memo(lambda piece: array("i", merge(piece)).tobytes())
 
-    @cached_property
-    def _tokens(self) -> pa.Array:
-        by_id = {rank: token for token, rank in self.ranks.items()}
-        return pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
-
     def pre_tokens(self, text: str) -> list[str]:
         """Split a text into the pieces that are encoded separately."""
         if text.isascii() or self._recent.isdisjoint(text):
@@ -114,6 +118,13 @@ class ByteBpe(Shippable):
         tokens = pa.ListArray.from_arrays(offsets, self._tokens.take(ids.flatten()), mask=ids.is_null())
         return pc.binary_join(tokens, b"")
 
+    def finish(self, decodes: bool, rows: pa.Array) -> pa.Array:
+        """Return the ``ids`` of each ``text``, unless they are ``stitched`` already, and if asked their bytes."""
+        encoded = self.encode_texts(rows.field("text"))
+        ids = pc.coalesce(rows.field("stitched").cast(encoded.type), encoded)
+        decoded = self.decode_ids(ids) if decodes else pa.nulls(len(ids), pa.binary())
+        return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
 
 def _chunks(text: Column, chunk_chars: int, overlap: int) -> Column:
     def with_margins(parts: Column) -> Column:
@@ -145,25 +156,52 @@ def _stitched_ids(texts: DataFrame, vocabulary: ByteBpe, chunk_chars: int, overl
     return in_step.selectExpr("key", "flatten(chunks.ids) AS stitched")
 
 
-def encode(docs: DataFrame, vocabulary: ByteBpe, chunk_chars: int = 65_536, overlap: int = 1_024) -> DataFrame:
-    """Add ``ids``, the tokens of the whole ``text`` without special tokens; none for a null or empty text.
-
-    The ids never depend on the chunks. A text within ``chunk_chars`` code points is one chunk and is not shuffled.
-    A text with a seam that does not hold, as when one pre-token spans the ``overlap``, is scanned in one piece.
-    Repeated rows each get their own result, and a given column of the same name is replaced.
-    """
+def _coded(
+    docs: DataFrame, vocabulary: ByteBpe, chunk_chars: int, overlap: int, order: Sequence[str], decodes: bool
+) -> DataFrame:
+    """Return ``row``, ``ids`` and ``decoded``. One function makes both, so that a task needs one Python worker."""
     if not 8 <= overlap <= chunk_chars:
         raise ValueError("The overlap must be at least 8 characters and at most one chunk.")
-    encode_whole = column_function(docs.sparkSession, vocabulary.encode_texts, "array<int>")
     is_long = F.length(or_empty()) > chunk_chars
-    short = packed(docs.where(~is_long), ids=encode_whole(valid_text()))
+    short = packed(docs.where(~is_long), stitched=F.lit(None).cast("array<int>"))
 
     # Staging pins the keys, which tell even repeated rows apart.
     keyed = keep(packed(docs.where(is_long), key=F.monotonically_increasing_id()))
-    long = keyed.join(_stitched_ids(keyed, vocabulary, chunk_chars, overlap).hint("merge"), "key", "left")
+    long = keyed.join(_stitched_ids(keyed, vocabulary, chunk_chars, overlap).hint("merge"), "key", "left").drop("key")
+    rows = short.union(long).orderBy(*(F.col("row")[name] for name in order)) if order else short.union(long)
+
+    finish = column_function(docs.sparkSession, partial(vocabulary.finish, decodes), "ids array<int>, decoded binary")
     unstitched = F.when(F.col("stitched").isNull(), valid_text("row.text")).otherwise("")
-    long = long.select("row", F.coalesce("stitched", encode_whole(unstitched)).alias("ids"))
-    return unpacked(short, "ids").union(unpacked(long, "ids"))
+    coded = finish(F.struct(unstitched.alias("text"), "stitched"))
+    return rows.select("row", coded.alias("coded")).select("row", "coded.*")
+
+
+def encode(
+    docs: DataFrame,
+    vocabulary: ByteBpe,
+    chunk_chars: int = CHUNK_CHARS,
+    overlap: int = OVERLAP,
+    order: Sequence[str] = (),
+) -> DataFrame:
+    """Add ``ids``, the tokens of the whole ``text`` without special tokens; none for a null or empty text.
+
+    The ids never depend on the chunks. A text within ``chunk_chars`` code points is one chunk, and is not shuffled
+    unless the result is to be sorted by the columns in ``order``. A text with a seam that does not hold, as when one
+    pre-token spans the ``overlap``, is scanned in one piece. Repeated rows each get their own result, a given column of
+    the same name is replaced, and no documents give no rows.
+    """
+    return unpacked(_coded(docs, vocabulary, chunk_chars, overlap, order, decodes=False), "ids")
+
+
+def round_trip(
+    docs: DataFrame, vocabulary: ByteBpe, results: Mapping[str, Column], order: Sequence[str] = ()
+) -> DataFrame:
+    """Encode as ``encode`` does and decode again in the same pass, and add only the named ``results``.
+
+    Those are expressions over ``ids`` and ``decoded``. Given columns of these two names stay as they are.
+    """
+    coded = _coded(docs, vocabulary, CHUNK_CHARS, OVERLAP, order, decodes=True)
+    return unpacked(coded.withColumns(dict(results)), *results)
 
 
 def decode(encoded: DataFrame, vocabulary: ByteBpe) -> DataFrame:

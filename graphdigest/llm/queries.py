@@ -5,6 +5,8 @@ The SQL constants state, for DuckDB, the columns of a report that plain SQL can
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,15 +88,16 @@ def curriculum_mix(spark: SparkSession, folder: str) -> DataFrame:
     return report.orderBy(F.get("positions", 0).asc_nulls_last(), "doc_id")
 
 
-def encoded_and_decoded(docs: DataFrame) -> DataFrame:
+def encoded_and_decoded(docs: DataFrame, order: Sequence[str] = ()) -> DataFrame:
     """Add the multilingual byte-level ``ids``, ``n_tokens``, and digests of the ids and of what they decode to."""
     vocabulary = byte_bpe.ByteBpe.from_file(tokenizer_file(MULTILINGUAL_RANKS))
-    digests = {
+    results = {
+        "ids": F.col("ids"),
         "n_tokens": F.size("ids").cast("long"),
         "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256),
         "decoded_sha256": F.sha2("decoded", 256),
     }
-    return byte_bpe.decode(byte_bpe.encode(docs, vocabulary), vocabulary).withColumns(digests).drop("decoded")
+    return byte_bpe.round_trip(docs, vocabulary, results, order)
 
 
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:

@@ -79,3 +79,13 @@ def test_bytes_that_are_not_utf8_become_replacement_characters(spark, vocabulary
     # Corrupted on purpose for this test.
     docs = spark.range(1).selectExpr("id AS doc_id", "CAST(X'61FF62' AS string) AS text")
     assert tuples(byte_bpe.encode(docs, vocabulary).select("ids")) == [(plain_ids("a\ufffdb"),)]
+
+
+def test_a_sorted_round_trip_calls_python_once_per_task(odd_docs, vocabulary, capsys):
+    coded = byte_bpe.round_trip(odd_docs, vocabulary, {"found": F.col("decoded")}, order=["doc_id"])
+    coded.explain()
+    stages = capsys.readouterr().out.split("Exchange")
+    assert max(stage.count("ArrowEvalPython") for stage in stages) == 1
+    rows = tuples(coded.select("doc_id", "text", "found"))
+    assert [row[0] for row in rows] == [None, None, *sorted(row[0] for row in ODD_ROWS if row[0] is not None)]
+    assert all(found == (text or "").encode() for _, text, found in rows) and keeps_other_columns(coded, "found")
