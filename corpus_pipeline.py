@@ -5,8 +5,8 @@ The two classifiers learn from that folder's documents, since those are what its
 
 No stage fails on odd rows. A null text is an empty one: the classifiers judge it like any other, all such texts are
 copies of each other, and the mix takes none. Long texts are handled whole. Of repeated rows one stays. A null source
-is a source of its own, and null labels are not learned from. Further columns pass through unchanged, unless the last
-stage adds one of the same name. No documents give no rows.
+is a source of its own, and null labels are not learned from. Further columns pass through unchanged, unless one of
+the last two stages adds one of the same name. No documents give no rows.
 """
 
 from __future__ import annotations
@@ -21,33 +21,42 @@ from graphdigest.llm.mixing import mix_sources
 from graphdigest.llm.quality_classifier import drop_low_quality, train_quality
 from graphdigest.llm.queries import CURRICULUM, encoded_and_decoded
 from graphdigest.llm.toxicity import drop_toxic, train_toxicity
+from graphdigest.runtime.files import Folder, ScratchFolder
 from graphdigest.runtime.session import build_session
 from graphdigest.runtime.staging import fresh_folder
 
+TRAINING_ORDER = ("position", "source", "doc_id")
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the toxicity classifier rejects."""
+    """Drop the documents that the toxicity classifier rejects. Repeats and empty texts are judged like any other."""
     return drop_toxic(docs, train_toxicity(read_documents(spark, sf_dir), read_labels(spark, sf_dir, "toxic")))
 
 
 def remove_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects. Repeats and empty texts are judged like any other."""
     return drop_low_quality(docs, train_quality(read_documents(spark, sf_dir), read_labels(spark, sf_dir, "quality")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of copies and near copies."""
+    """Keep the document with the least id of each group of copies and near copies; one of all texts without words."""
     return drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each document as often as the curriculum takes it, from never to three times, in training order."""
-    return mix_sources(docs, CURRICULUM)
+    """Return each document as often as the curriculum takes it, from never to three times, in training order.
+
+    Its ``position``, from 0 to 1, keeps that order however the files are read. A text without words is never taken.
+    """
+    return mix_sources(docs, CURRICULUM, with_position=True)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ids, with digests of those and of what they decode to."""
-    return encoded_and_decoded(docs).drop("text")
+    """Replace each text by its token ids, with digests of those and of what they decode to.
+
+    Documents that have a ``position`` are returned in training order. A null or empty text has no ids.
+    """
+    return encoded_and_decoded(docs, TRAINING_ORDER if "position" in docs.columns else ()).drop("text")
 
 
 STAGES = [
@@ -63,18 +72,21 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply all stages to the folder's documents.
 
     Each result is written to ``output/<stage>`` and read again. By default that is a new place in the shared folder.
+    A stage gets that name only when it is complete and is not run again, so a stopped run resumes in its ``output``.
     """
-    docs, output = read_documents(spark, sf_dir), output or fresh_folder(spark, "corpus")
+    docs, results = read_documents(spark, sf_dir), Folder(spark, output or fresh_folder(spark, "corpus"))
     for name, apply in STAGES:
-        result = apply(spark, docs, sf_dir)
-        result.write.parquet(f"{output}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{output}/{name}")
+        if not results.exists(name):
+            with ScratchFolder(spark, results.location) as draft:
+                apply(spark, docs, sf_dir).write.parquet(draft / name)
+                results.publish(f"{draft.name}/{name}", name)
+        docs = spark.read.parquet(results / name)
     return docs
 
 
 if __name__ == "__main__":
     parser = ArgumentParser(description=__doc__)
     parser.add_argument("input", help="folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="new folder for the result of each stage")
+    parser.add_argument("output", help="folder for the result of each stage: a new one, or that of a stopped run")
     arguments = parser.parse_args()
     run(build_session("corpus pipeline"), arguments.input, arguments.output)
