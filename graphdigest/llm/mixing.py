@@ -135,6 +135,8 @@ def mix_sources(
     """Return each document once per position that ``plan_mix`` gives it, range-sorted by that ``position``.
 
     Equal positions are ordered by source. The files of the written result are in training order by name.
+    All given columns are returned; ``with_position`` adds or replaces one. Odd rows are treated as by ``plan_mix``,
+    and no documents give no rows.
     """
     planned = _plan(_in_cells(docs, seed), schedules, share, max_repeats)
     taken = planned.selectExpr("row", "origin", "explode(positions) AS position")

@@ -3,14 +3,29 @@
 from collections import Counter
 from hashlib import sha256
 
+import pyarrow.parquet as pq
+import pytest
+
 import corpus_pipeline
 from graphdigest.llm.corpus import read_documents
-from tests.llm.texts import DOCUMENTS, ODD_ROWS, junk, prose, with_clashes, with_insults, write_corpus
-from tests.support import frame
+from tests.llm.texts import (
+    DOCUMENTS,
+    ODD_ROWS,
+    junk,
+    keeps_other_columns,
+    prose,
+    split_words,
+    with_clashes,
+    with_insults,
+    write_corpus,
+)
+from tests.support import bag, frame, tuples
+
+COLUMNS = ("doc_id", "text", "lang", "source")
 
 
-def test_planted_cases_go_and_clean_documents_become_tokens(spark, tmp_path, monkeypatch):
-    clean = {100 + n: prose(100 + n, 80 + n) for n in range(240)}
+def test_planted_cases_go_and_clean_documents_become_tokens_in_training_order(spark, tmp_path, monkeypatch):
+    clean = {100 + n: prose(100 + n, 80 + n) for n in range(240)} | {340: prose(340, 15_000)}
     toxic = {400 + n: with_insults(prose(400 + n, 80 + n), n, 3) for n in range(80)}
     poor = {500 + n: junk(500 + n, 80 + n) for n in range(80)}
     copies = {600: clean[300], 601: f"{clean[301]} coda", 602: f"prelude {clean[301]}"}
@@ -18,19 +33,49 @@ def test_planted_cases_go_and_clean_documents_become_tokens(spark, tmp_path, mon
     labels = [(n, int(n not in poor), int(n in toxic)) for n in clean | toxic | poor if n % 5]
     folder = write_corpus(tmp_path, rows + ODD_ROWS, labels)
     monkeypatch.setattr(corpus_pipeline, "read_documents", lambda *place: with_clashes(read_documents(*place)))
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")
 
-    tokens = corpus_pipeline.run(spark, folder, str(tmp_path / "out")).collect()
+    tokens = corpus_pipeline.run(session, folder, str(tmp_path / "out"))
 
-    kept = []
+    kept, given = [], dict(with_clashes(frame(spark, [], DOCUMENTS)).dtypes)
     for name, _ in corpus_pipeline.STAGES[:-1]:
         stored = spark.read.parquet(str(tmp_path / "out" / name))
-        assert stored.dtypes == with_clashes(frame(spark, [], DOCUMENTS)).dtypes
+        assert dict(stored.dtypes) == given | ({"position": "double"} if name == "mixing" else {})
         kept.append(Counter(row.doc_id for row in stored.where("doc_id BETWEEN 100 AND 999").collect()))
     assert [set(ids) for ids in kept[:3]] == [{*clean, *poor, *copies}, {*clean, *copies}, {*clean}]
-    assert set(kept[3]) <= set(clean) and 1 < max(kept[3].values()) <= 3
-    assert Counter((row.doc_id, row.decoded_sha256) for row in tokens if row.doc_id in clean) == {
+    assert {340} < set(kept[3]) <= set(clean) and 1 < max(kept[3].values()) <= 3
+    assert Counter((row.doc_id, row.decoded_sha256) for row in tokens.collect() if row.doc_id in clean) == {
         (doc_id, sha256(clean[doc_id].encode()).hexdigest()): repeats for doc_id, repeats in kept[3].items()
     }
+    assert keeps_other_columns(tokens.selectExpr("*", "'' text"), "position", "ids", "n_tokens", *tokens.columns[-2:])
+
+    files = sorted(tmp_path.glob("out/byte_bpe/*.parquet"))
+    written = [row for file in files for row in tuples(pq.read_table(file, columns=["position", "doc_id"]))]
+    assert len(files) > 1 and written == sorted(tuples(stored.select("position", "doc_id")))
+
+
+def test_each_stage_on_odd_rows(spark, tmp_path):
+    folder, docs = write_corpus(tmp_path, ODD_ROWS), frame(spark, ODD_ROWS, DOCUMENTS)
+    civil, good, distinct, mixed, tokens = (stage(spark, docs, folder) for _, stage in corpus_pipeline.STAGES)
+    worded = {row for row in ODD_ROWS if split_words(row[1])}
+    assert bag(civil) == bag(good) == Counter(ODD_ROWS)
+    assert bag(distinct) == Counter([*worded, (2, None, "en", "web")])
+    assert set() < set(tuples(mixed.select(*COLUMNS))) <= worded
+    assert bag(tokens.selectExpr("doc_id", "n_tokens > 0")) == Counter((row[0], bool(row[1])) for row in ODD_ROWS)
+
+
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    def stage(expression):
+        return lambda spark, docs, folder: docs.selectExpr(f"{expression} AS doc_id")
+
+    folder, output = write_corpus(tmp_path, [(1, "text", "en", "web")]), str(tmp_path / "out")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("a", stage("doc_id + 1")), ("b", stage("doc_id / (doc_id - 2)"))])
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        corpus_pipeline.run(spark, folder, output)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("a", None), ("b", stage("doc_id * 10"))])
+    assert tuples(corpus_pipeline.run(spark, folder, output)) == [(20,)]
+    assert sorted(path.name for path in tmp_path.glob("out/*")) == ["a", "b"]
 
 
 def test_no_documents(spark, tmp_path):
