@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from graphdigest.llm.batches import column_function
 from graphdigest.llm.columns import let, or_empty
-from graphdigest.llm.training import SAMPLE_PER_CLASS, Classifier, as_lists, labelled_sample
+from graphdigest.llm.training import SAMPLE_PER_CLASS, Classifier, as_lists, labelled_sample, train_dictionary
 
 THRESHOLD = 0.7
 
@@ -22,9 +22,6 @@ _SEGMENT_BYTES = 512
 # Added to every size that divides a difference, so that a byte or two does not decide a short text.
 _SMOOTHING_BYTES = 128
 
-# With fewer windows than this the zstandard trainer has nothing to choose from.
-_FEWEST_WINDOWS = 16
-
 
 @dataclass(frozen=True)
 class QualitySettings:
@@ -71,17 +68,14 @@ def _learn_dictionary(texts: DataFrame, settings: QualitySettings) -> bytes:
 
     windows = texts.select(F.explode(let(F.col("text").cast("binary"), cut)).alias("bytes"))
     drawn = [bytes(row.bytes) for row in windows.orderBy(F.xxhash64("bytes"), "bytes").take(settings.training_windows)]
-    if len(drawn) < _FEWEST_WINDOWS or sum(map(len, drawn)) <= settings.dictionary_bytes:
-        return b"".join(drawn)[: settings.dictionary_bytes]
-    trained = zstandard.train_dictionary(settings.dictionary_bytes, drawn, k=_SEGMENT_BYTES, d=8, level=_LEVEL)
-    return trained.as_bytes()
+    return train_dictionary(drawn, settings.training_windows, settings.dictionary_bytes, _SEGMENT_BYTES, _LEVEL)
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, settings: QualitySettings = QualitySettings()) -> Classifier:
     """Learn from a bounded sample of the documents whose ``doc_id`` has a ``label``: 1 for good, 0 for bad.
 
-    Scores are calibrated on texts that the dictionaries have not seen. Without bad examples every score is 1;
-    with only bad ones it is 0.
+    Both dictionaries come from zstandard's trainer, however few the texts. Scores are calibrated on texts that they
+    have not seen, unless a class has just one. Without bad examples every score is 1; with only bad ones it is 0.
     """
     sample = labelled_sample(docs, labels, settings.sample_per_class)
     if (constant := sample.only_answer(without_labels=1.0)) is not None:
@@ -100,5 +94,8 @@ def with_quality(docs: DataFrame, model: Classifier) -> DataFrame:
 
 
 def drop_low_quality(docs: DataFrame, model: Classifier, threshold: float = THRESHOLD) -> DataFrame:
-    """Keep the documents that score at least ``threshold``."""
+    """Keep the documents that score at least ``threshold``, with all their columns as they are.
+
+    Null and empty texts are scored as by ``with_quality``, repeated rows share their fate, and no rows give none.
+    """
     return docs.where(model.score(docs.sparkSession) >= threshold)

@@ -1,15 +1,15 @@
 """Toxicity by compression distance: which of two zstandard dictionaries shortens a window of text more.
 
-One dictionary is learned from toxic text and one from ordinary text. Toxic text is nearly all ordinary words, so
-dictionaries of each class's most frequent strings differ mostly by chance, and that noise drowns the few words
-that matter. Two choices remove it. A dictionary is filled with what its class uses far more often than the other
-does. And every word is written as eight bytes, so that only whole words match and short ones count as much as long.
+Toxic text is nearly all ordinary words, so dictionaries trained on whole texts differ mostly by chance, and that noise
+drowns the few words that matter. Three choices remove it. The toxic dictionary is trained only on the short windows
+that set toxic texts apart, those around a word that they use far more often. It ends with the ordinary dictionary, so
+ordinary words cost the same under both. And every word is written as eight bytes, so that only whole words match.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +19,21 @@ from pyspark.sql import functions as F
 
 from graphdigest.llm.batches import column_function
 from graphdigest.llm.columns import hashed, terms
-from graphdigest.llm.training import SAMPLE_PER_CLASS, Classifier, as_lists, labelled_sample
-from graphdigest.runtime.staging import keep
+from graphdigest.llm.training import SAMPLE_PER_CLASS, Classifier, as_lists, labelled_sample, train_dictionary
+from graphdigest.operators.ranking import first_rows
+from graphdigest.runtime.staging import keep, local_table
+from graphdigest.runtime.threads import together
 
 THRESHOLD = 0.5
 
 # How many of a document's most toxic windows make its score.
 TOP_WINDOWS = 3
 
+# A telling word is shown to the trainer in this many windows, and has room for this much of the dictionary.
+_WINDOWS_PER_WORD = 16
+_BYTES_PER_WORD = 64
+_SEGMENT_BYTES = 16
+
 # Runs around a window or dictionary. Without them zstandard would store a window with one short match
 # uncompressed, and would not look for matches in the last few bytes.
 _LEAD, _TAIL, _EDGE = b"\x01" * 64, b"\x02" * 16, b"\x00" * 16
@@ -36,12 +43,14 @@ _LEAD, _TAIL, _EDGE = b"\x01" * 64, b"\x02" * 16, b"\x00" * 16
 class ToxicitySettings:
     """The bounds of the sample and of the dictionaries, and the number of words in a window.
 
-    A word enters a dictionary if its class uses it ``min_ratio`` times as often as the other, with a log
-    likelihood ratio of at least ``min_evidence`` against chance.
+    A word is telling if toxic texts use it ``min_ratio`` times as often as ordinary ones, with a log likelihood
+    ratio of at least ``min_evidence`` against chance. The ordinary dictionary is trained on ``ordinary_windows``.
     """
 
     sample_per_class: int = SAMPLE_PER_CLASS
-    dictionary_words: int = 8_192
+    telling_words: int = 8_192
+    ordinary_windows: int = 4_000
+    ordinary_bytes: int = 16 << 10
     window_words: int = 32
     min_ratio: float = 20.0
     min_evidence: float = 8.0
@@ -81,8 +90,9 @@ class Dictionaries:
         return column_function(spark, self._measure, "array<double>")(hashed(terms()))
 
 
-def _learn_dictionaries(texts: DataFrame, settings: ToxicitySettings) -> Dictionaries:
-    uses = texts.select("label", F.explode(F.array_distinct(hashed(terms()))).alias("word"))
+def _telling_words(texts: DataFrame, settings: ToxicitySettings) -> list[int]:
+    """Return the words that most surely mark toxic texts. A family of copies counts once."""
+    uses = texts.select("label", "family", F.explode(F.array_distinct("words")).alias("word")).distinct()
     by_class = (F.count_if(F.col("label") == label).alias(name) for label, name in enumerate(["ordinary", "toxic"]))
     counts = keep(uses.groupBy("word").agg(*by_class))
     totals = dict(zip(["ordinary", "toxic"], (n or 1 for n in counts.agg(F.sum("ordinary"), F.sum("toxic")).first())))
@@ -91,26 +101,54 @@ def _learn_dictionaries(texts: DataFrame, settings: ToxicitySettings) -> Diction
         by_chance = (F.col("ordinary") + F.col("toxic")) * totals[name] / sum(totals.values())
         return F.coalesce(F.col(name) * F.log(F.col(name) / by_chance), F.lit(0.0))
 
-    def content(own: str, other: str) -> bytes:
-        evidence = surprise(own) + surprise(other)
-        is_typical = F.col(own) / totals[own] >= settings.min_ratio * F.col(other) / totals[other]
-        marks = counts.where(is_typical & (evidence >= settings.min_evidence)).orderBy(evidence.desc(), "word")
-        # Matches near the end of a dictionary are the cheapest, so the surest words go there.
-        return np.array([row.word for row in marks.take(settings.dictionary_words)][::-1], np.int64).tobytes()
+    evidence = surprise("toxic") + surprise("ordinary")
+    is_typical = F.col("toxic") / totals["toxic"] >= settings.min_ratio * F.col("ordinary") / totals["ordinary"]
+    marks = counts.where(is_typical & (evidence >= settings.min_evidence)).orderBy(evidence.desc(), "word")
+    return [row.word for row in marks.take(settings.telling_words)]
+
+
+def _drawn(windows: DataFrame, count: int) -> list[np.ndarray]:
+    shuffled = windows.select("window").orderBy(F.xxhash64("window"), "window")
+    return [np.array(row.window, np.int64) for row in shuffled.take(count)]
+
+
+def _learn_dictionaries(sample: DataFrame, settings: ToxicitySettings) -> Dictionaries:
+    texts, width = keep(sample.select("label", "family", hashed(terms()).alias("words"))), settings.window_words
+    telling = _telling_words(texts, settings)
+    is_telling = F.broadcast(local_table(sample.sparkSession, list(zip(telling)), "word long"))
+    around = "(word, at) -> struct(word, slice(words, greatest(at, 1), 3) AS window)"
+    near = texts.where("label = 1").selectExpr(f"inline(transform(words, {around}))").join(is_telling, "word")
+    per_word = first_rows(near.distinct(), ["xxhash64(window)"], _WINDOWS_PER_WORD, per=["word"])
+    runs = f"transform(sequence(1, greatest(size(words), 1), {width}), first -> slice(words, first, {width}))"
+    toxic_windows = _drawn(per_word, _WINDOWS_PER_WORD * settings.telling_words)
+    ordinary_windows = _drawn(texts.where("label = 0").selectExpr(f"explode({runs}) window"), settings.ordinary_windows)
 
-    return Dictionaries(content("ordinary", "toxic"), content("toxic", "ordinary"), settings.window_words)
+    def trained(windows: list[np.ndarray], size: int) -> bytes:
+        count = max(len(windows), settings.ordinary_windows)
+        return train_dictionary([window.tobytes() for window in windows], count, size, _SEGMENT_BYTES)
+
+    # What merely stands beside a telling word is ordinary text too.
+    bystanders = np.array(sorted({word for window in toxic_windows for word in window}.difference(telling)), np.int64)
+    ordinary = bystanders.tobytes() + trained(ordinary_windows, settings.ordinary_bytes)
+    return Dictionaries(ordinary, trained(toxic_windows, 1024 + _BYTES_PER_WORD * len(telling)) + ordinary, width)
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> Classifier:
     """Learn from a bounded sample of the documents whose ``doc_id`` has a ``label``: 1 for toxic, 0 for ordinary.
 
-    The thresholds on the savings are calibrated on texts that the dictionaries have not seen, and allow for the
-    length of a text. Without toxic examples every score is 0; with only toxic ones it is 1.
+    The thresholds on the savings are calibrated on texts that the dictionaries have not seen, unless a class has
+    just one, and allow for the length of a text. The dictionaries are then trained again on the whole sample.
+    Without toxic examples every score is 0; with only toxic ones it is 1.
     """
     sample = labelled_sample(docs, labels, settings.sample_per_class)
     if (constant := sample.only_answer(without_labels=0.0)) is not None:
         return Classifier(constant=constant)
-    return Classifier.calibrated(_learn_dictionaries(sample.fitting, settings), sample)
+    calibrated, final = together(
+        docs.sparkSession,
+        lambda: Classifier.calibrated(_learn_dictionaries(sample.fitting, settings), sample),
+        lambda: _learn_dictionaries(sample.texts, settings),
+    )
+    return replace(calibrated, measure=final)
 
 
 def with_toxicity(docs: DataFrame, model: Classifier) -> DataFrame:
@@ -123,5 +161,8 @@ def with_toxicity(docs: DataFrame, model: Classifier) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: Classifier, threshold: float = THRESHOLD) -> DataFrame:
-    """Keep the documents that score below ``threshold``."""
+    """Keep the documents that score below ``threshold``, with all their columns as they are.
+
+    Null and empty texts are scored as by ``with_toxicity``, repeated rows share their fate, and no rows give none.
+    """
     return docs.where(model.score(docs.sparkSession) < threshold)

@@ -1,23 +1,26 @@
-"""What the classifiers share: a bounded sample of labelled texts, and the calibration of scores."""
+"""What the classifiers share: a bounded sample of labelled texts, dictionary training, and calibration."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import cycle, islice
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import zstandard
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphdigest.llm.columns import let, or_empty, terms, windows
 from graphdigest.runtime.joins import union_all
-from graphdigest.runtime.staging import stage_parts
+from graphdigest.runtime.staging import keep, local_table, stage_parts
 
 # The most labelled documents of each class that a classifier learns from.
 SAMPLE_PER_CLASS = 6_000
 
-# One in this many sampled documents calibrates the scores and is kept out of the dictionaries.
+# One in this many families of each class calibrates the scores and is kept out of the dictionaries.
 CALIBRATION_FOLDS = 3
 
 _RIDGE = 0.05
@@ -26,8 +29,9 @@ _NEWTON_STEPS = 100
 
 @dataclass(frozen=True)
 class Sample:
-    """Rows of ``doc_id``, ``label`` and ``text``, and how many labels of class 0 and 1 they were drawn from."""
+    """Rows of ``doc_id``, ``label``, ``text`` and ``family``, and the numbers of usable labels of class 0 and 1."""
 
+    texts: DataFrame
     fitting: DataFrame
     calibration: DataFrame
     class_sizes: tuple[int, int]
@@ -42,8 +46,9 @@ class Sample:
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int) -> Sample:
     """Draw at most ``per_class`` documents of each ``label``, by the hash of their ids.
 
-    A label counts if it is 0 or 1, names a document and is not contradicted. Of copies and near copies usually
-    one is kept, or their rare words would pass for marks of their class.
+    A label counts if it is 0 or 1, names a document and is not contradicted. Every drawn document is used. Texts that
+    share their least word trigram, as copies and most near copies do, are a family and stay on one side of the split
+    into fitting and calibration. Each class is split on its own; one that is a single family serves on both sides.
     """
     known = labels.select("doc_id", F.col("label").cast("int")).where("label IN (0, 1)")
     agreed = known.groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("highest"))
@@ -53,19 +58,27 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int) -> Sampl
 
     texts = docs.select("doc_id", or_empty().alias("text")).join(F.broadcast(drawn), "doc_id")
     least_trigram = let(terms(), lambda some: F.array_min(windows(some, 3, lambda gram, _: F.xxhash64(*gram))))
-    unlike = (
-        texts.groupBy("doc_id", "label")
-        .agg(F.min("text").alias("text"))
-        .groupBy("label", F.coalesce(least_trigram, F.xxhash64("text")))
-        .agg(F.min("doc_id").alias("doc_id"), F.min_by("text", "doc_id").alias("text"))
-        .selectExpr("doc_id", "label", "text", f"pmod(hash(doc_id), {CALIBRATION_FOLDS}) = 0 AS calibrates")
-    )
-    cases = [f"label = {label} AND calibrates = {calibrates}" for label in (0, 1) for calibrates in (False, True)]
-    whole, *parts = stage_parts(unlike, "true", *cases)
-    class_sizes = (classes[0].rows, classes[1].rows)
-    if not all(part.rows for part in parts):
-        return Sample(whole.frame, whole.frame, class_sizes)
-    return Sample(whole.frame.where("NOT calibrates"), whole.frame.where("calibrates"), class_sizes)
+    distinct = texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+    texts = keep(distinct.withColumn("family", F.xxhash64(F.coalesce(least_trigram, F.xxhash64("text")))))
+    families = sorted(texts.select("label", "family").distinct().collect())
+    by_class = [[family for family in families if family.label == label] for label in (0, 1)]
+    calibrating = [own[::CALIBRATION_FOLDS] for own in by_class]
+    fitting = [set(own).difference(held) or own for own, held in zip(by_class, calibrating)]
+
+    def members(side: Sequence[Sequence]) -> DataFrame:
+        listed = local_table(docs.sparkSession, [*side[0], *side[1]], "label int, family long")
+        return texts.join(F.broadcast(listed), ["label", "family"], "semi")
+
+    return Sample(texts, members(fitting), members(calibrating), (classes[0].rows, classes[1].rows))
+
+
+def train_dictionary(windows: Sequence[bytes], count: int, size: int, segment_bytes: int, level: int = 3) -> bytes:
+    """Train a zstandard dictionary of at most ``size`` bytes, made of segments of the windows.
+
+    The trainer refuses a handful of samples, so it always gets ``count``: the windows in turn, as often as needed.
+    """
+    samples = list(islice(cycle([window for window in windows if window] or [b"\n"]), count))
+    return zstandard.train_dictionary(size, samples, k=segment_bytes, d=8, split_point=1.0, level=level).as_bytes()
 
 
 def as_lists(matrix: np.ndarray) -> pa.Array:

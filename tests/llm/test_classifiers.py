@@ -1,14 +1,18 @@
 """The two compression classifiers on held-out rows."""
 
+import re
 import zlib
+from itertools import batched
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import xxhash
+import zstandard
 
 from graphdigest.llm import queries
 from graphdigest.llm.quality_classifier import drop_low_quality, train_quality, with_quality
-from graphdigest.llm.toxicity import drop_toxic, train_toxicity, with_toxicity
+from graphdigest.llm.toxicity import _LEAD, _TAIL, _compressor, drop_toxic, train_toxicity, with_toxicity
 from graphdigest.llm.training import fit_logistic, labelled_sample
 from tests.llm.texts import ODD_ROWS, documents, junk, keeps_other_columns, prose, with_insults, write_corpus
 from tests.support import bag, frame, tuples
@@ -63,12 +67,53 @@ def test_without_labels_nothing_is_rejected(spark, no_docs):
     assert drop_low_quality(docs, train_quality(docs, labels)).count() == 1
 
 
-def test_the_sample_is_bounded_and_skips_copies_and_contradictions(spark):
-    docs = documents(spark, [prose(n, 30) for n in range(40)] + [prose(99, 30)] * 5 + ["disputed"])
-    labels = [(n, int(n >= 40)) for n in range(46)] + [(45, 0), (404, 1), (0, 7)]
+def test_the_sample_is_bounded_skips_contradictions_and_keeps_copies_on_one_side(spark):
+    docs = documents(spark, [prose(n, 30) for n in range(42)] + [prose(99, 30)] * 5 + ["disputed"])
+    labels = [(n, int(n >= 40)) for n in range(48)] + [(47, 0), (404, 1), (0, 7)]
     sample = labelled_sample(docs, frame(spark, labels, LABELS), per_class=10)
-    drawn = dict(tuples(sample.fitting.union(sample.calibration).select("doc_id", "label")))
-    assert sorted(drawn.values()) == [0] * 10 + [1] and sample.class_sizes == (40, 5)
+    sides = [dict(tuples(side.select("doc_id", "label"))) for side in (sample.fitting, sample.calibration)]
+    assert sorted([*sides[0].values(), *sides[1].values()]) == [0] * 10 + [1] * 7 and sample.class_sizes == (40, 7)
+    assert all(set(side.values()) == {0, 1} for side in sides)
+    assert any(side.keys() >= set(range(42, 47)) for side in sides)
+
+
+def test_both_quality_dictionaries_are_trained_even_on_one_text_each(spark):
+    docs, labels = documents(spark, [junk(0, 9), prose(1, 9)]), frame(spark, [(0, 0), (1, 1)], LABELS)
+    learned = train_quality(docs, labels).measure
+    assert all(zstandard.ZstdCompressionDict(content).dict_id() for content in (learned.bad, learned.good))
+
+
+def assert_scores(spark, model, score, features):
+    texts = [prose(2000, 900), with_insults(prose(2001, 200), 1, 1), junk(2002, 30), "Oaf", ""]
+    odds = [model.coefficients[0] + np.dot(model.coefficients[1:], features(text)) for text in texts]
+    found = [value for _, value in sorted(tuples(score(documents(spark, texts), model).select("doc_id", "score")))]
+    assert found == pytest.approx(1 / (1 + np.exp(-np.array(odds))), rel=1e-9)
+
+
+def test_toxicity_scores_follow_from_the_compressed_windows(spark, toxicity):
+    learned, bits = toxicity.measure, max(14, len(toxicity.measure.toxic).bit_length()) + 1
+    ordinary, toxic = _compressor(learned.ordinary, bits), _compressor(learned.toxic, bits)
+
+    def features(text):
+        words = [xxhash.xxh64_digest(word, 42)[::-1] for word in re.findall(r"\w+", text.lower())]
+        windows = [_LEAD + b"".join(window) + _TAIL for window in batched(words, 32)]
+        savings = sorted(len(toxic.compress(window)) - len(ordinary.compress(window)) for window in windows)
+        return [*(-saving for saving in (savings + [0] * 3)[:3]), np.log1p(len(windows))]
+
+    assert len(learned.toxic) > len(learned.ordinary) > 10_000
+    assert_scores(spark, toxicity, with_toxicity, features)
+
+
+def test_quality_scores_follow_from_the_compressed_sizes(spark, quality):
+    def size(text, content):
+        compressor = zstandard.ZstdCompressor(3, zstandard.ZstdCompressionDict(content), write_dict_id=False)
+        return sum(len(compressor.compress(bytes(window))) for window in batched(text.encode(), 512))
+
+    def features(text):
+        bad, good, plain = size(text, quality.measure.bad), size(text, quality.measure.good), len(text.encode()) + 128
+        return [100 * (bad - good) / plain, 100 * (bad - good) / (bad + good + 128), 128 / plain]
+
+    assert_scores(spark, quality, with_quality, features)
 
 
 def test_the_logistic_fit_recovers_a_known_curve():
