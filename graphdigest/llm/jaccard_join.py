@@ -31,6 +31,9 @@ from graphdigest.runtime.staging import Staged, keep, stage
 # About the most blocks that one row lists.
 BLOCKS_PER_LIST = 256
 
+# The most 64-bit words in a broadcast Bloom filter. Each is meant for four digests.
+SIEVE_WORDS = 1 << 20
+
 
 @dataclass(frozen=True)
 class JoinSettings:
@@ -63,11 +66,23 @@ def _word_hashes(text: Column, ngram: int) -> Column:
     return let(hashed(words(text)), lambda some: F.concat(some, F.array_repeat(padding, ngram - F.size(some))))
 
 
-def _first_copies(docs: DataFrame) -> DataFrame:
-    """Return ``digest`` and ``row`` for the least id of each text. Spark drops most copies before the shuffle."""
+def _sieved(docs: DataFrame, wanted: Staged) -> DataFrame:
+    """Return each ``row`` and its ``digest``, and whether a Bloom filter of the ``wanted`` digests lets it pass.
+
+    Only those rows need a shuffle. The filter is bounded, so with very many wanted digests more rows pass in vain.
+    """
+    word = f"pmod(xxhash64(digest), {min(wanted.rows // 4 + 1, SIEVE_WORDS)}) AS word"
+    bits = " | ".join(f"shiftleft(1L, pmod(hash({seed}, digest), 64))" for seed in range(4))
+    sieve = wanted.frame.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bits}) AS held"))
+    rows = packed(docs, digest=_digest(), doc_id=F.col("doc_id")).selectExpr("*", word)
+    passes = f"(({bits}) & ~coalesce(held, 0)) = 0 AS may_be_wanted"
+    return rows.join(F.broadcast(sieve), "word", "left").selectExpr("row", "digest", "doc_id", passes)
+
+
+def _first_copies(sieved: DataFrame) -> DataFrame:
+    """Return ``digest`` and ``row`` for the least id of each text that passed. Most copies go before the shuffle."""
     place = F.expr("row_number() OVER (PARTITION BY digest ORDER BY doc_id NULLS LAST)")
-    ranked = packed(docs, digest=_digest(), doc_id=F.col("doc_id")).withColumn("place", place)
-    return ranked.where("place = 1").select("digest", "row")
+    return sieved.where("may_be_wanted").withColumn("place", place).where("place = 1").select("digest", "row")
 
 
 def _distinct_texts(docs: DataFrame, settings: JoinSettings) -> Staged:
@@ -139,7 +154,7 @@ def _verified(docs: DataFrame, texts: Staged, settings: JoinSettings) -> DataFra
         return _verify(settings, texts_of_tile)
 
     return keep(
-        _first_copies(docs.select("doc_id", "text"))
+        _first_copies(_sieved(docs.select("doc_id", "text"), routes))
         .join(broadcast_if_small(routes), "digest")
         .select(*tile, "block", "node_id", "copies", _word_hashes(F.col("row.text"), settings.ngram).alias("words"))
         .groupBy("low", "high")
@@ -183,6 +198,11 @@ def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> Da
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """Keep exactly one row of each class of ``jaccard_join``: that with the least id."""
-    later = _classes(docs, settings).where("NOT is_first").select("digest")
-    return unpacked(_first_copies(docs).join(broadcast_if_small(later), "digest", "anti"))
+    """Keep exactly one row of each class of ``jaccard_join``: that with the least id, with all its columns.
+
+    Of repeated rows one stays, and so does one of all texts without words. No documents give no rows.
+    """
+    classes = _classes(docs, settings)
+    rows, later = _sieved(docs, classes), classes.where("NOT is_first").select("digest")
+    heads = _first_copies(rows).join(broadcast_if_small(later), "digest", "anti")
+    return unpacked(rows.where("NOT may_be_wanted")).union(unpacked(heads))
