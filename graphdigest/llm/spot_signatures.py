@@ -28,10 +28,6 @@ COMMON_WORDS = frozenset(
     """.split()
 )
 
-# A stretch without an anchor is a body of its own, not a menu or a gap in prose, if it has more words than this
-# or makes up a third of its text.
-LONG_STRETCH = 24
-
 # Rounding must never prune a pair that is exactly at the threshold.
 _SLACK = 1e-9
 
@@ -41,11 +37,16 @@ _BUCKET = ["spot", "part"]
 
 @dataclass(frozen=True)
 class Spots:
-    """Which words are anchors, how many content words form a chain, and how far apart those are."""
+    """Which words are anchors, how many content words form a chain, and how far apart those are.
+
+    A stretch without an anchor is a body of its own, not a menu or a gap in prose, if it has more than
+    ``long_stretch`` words or makes up a third of its text.
+    """
 
     anchors: frozenset[str] = COMMON_WORDS
     chain_length: int = 2
     distance: int = 1
+    long_stretch: int = 24
 
     def __post_init__(self) -> None:
         if not self.anchors or min(self.chain_length, self.distance) < 1:
@@ -79,7 +80,7 @@ class Spots:
             def before(end: Column, n: Column) -> Column:
                 start = F.coalesce(F.get(places, n - 1) + 1, F.lit(0))
                 length = end - start
-                is_long = (length > LONG_STRETCH) | (3 * length >= F.size(words))
+                is_long = (length > self.long_stretch) | (3 * length >= F.size(words))
                 return F.when(is_long, F.slice(words, start + 1, length))
 
             stretches = F.array_compact(F.transform(F.array_append(places, F.size(words)), before))
