@@ -17,6 +17,7 @@ from graphdigest.llm.jaccard_join import jaccard_join
 from graphdigest.llm.mixing import plan_mix
 from graphdigest.llm.quality_rules import COUNTS, apply_rules
 from graphdigest.llm.sharding import text_bytes, write_shards
+from graphdigest.llm.spot_signatures import fingerprint_classes, with_fingerprints
 from graphdigest.llm.token_counts import UnigramVocabulary, with_token_counts
 from graphdigest.llm.token_files import read_token_files, write_token_files
 from graphdigest.llm.token_groups import TokenizerPair
@@ -155,6 +156,11 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     return jaccard_join(read_documents(spark, folder))
 
 
+def spot_fingerprint_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Report every document's fingerprint, and the class of alike fingerprints that the pruned search puts it in."""
+    return fingerprint_classes(with_fingerprints(read_documents(spark, folder).select("doc_id", "text")))
+
+
 def divergence_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Judge every text by the base rules and by its distance from the references of its language."""
     judged = apply_rules(read_documents(spark, folder).select("doc_id", "text", "lang"))
@@ -169,6 +175,6 @@ def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """Align the byte-level and the sentencepiece tokens of every text, and report how usual its links are."""
     tokenizers = TokenizerPair.from_files(tokenizer_file(BYTE_LEVEL_TOKENIZER), tokenizer_file(PIECE_MODEL))
-    aligned = token_alignment.align_tokenizers(read_documents(spark, folder), tokenizers, fresh_folder(spark, "aligned"))
+    aligned = token_alignment.align_tokenizers(read_documents(spark, folder), tokenizers, fresh_folder(spark, "tokens"))
     digest = "IF(n_groups = 0, '', sha2(groups, 256)) AS groups_sha256"
     return aligned.documents.selectExpr("doc_id", *token_alignment.COUNTS, digest)

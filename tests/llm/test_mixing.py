@@ -75,5 +75,17 @@ def test_the_report_on_the_sample(spark, sample_folder, on_sample_sql):
     rows = tuples(queries.curriculum_mix(spark, sample_folder))
     assert Counter(row[:3] for row in rows) == Counter(on_sample_sql(queries.DOCUMENT_AND_SOURCE_SIZES_SQL))
     assert sum(row[4] for row in rows) == pytest.approx(sum(row[1] for row in rows), rel=0.02)
+
+    source_of, sizes, taken = dict(on_sample_sql("SELECT doc_id, source FROM documents")), Counter(), Counter()
+    for doc_id, size, _, _, words, _ in rows:
+        sizes[source_of[doc_id]] += size
+        taken[source_of[doc_id]] += words
+    weights, capped = {source: (5, 2, 1)[n % 3] for n, source in enumerate(sorted(sizes))}, set()
+    for _ in weights:
+        rate = (sizes.total() - 3 * sum(map(sizes.get, capped))) / sum(map(weights.get, weights.keys() - capped))
+        capped |= {source for source in weights if weights[source] * rate > 3 * sizes[source]}
+    targets = {source: min(weight * rate, 3 * sizes[source]) for source, weight in weights.items()}
+    assert {source_of[row[0]]: row[3] for row in rows} == pytest.approx(targets)
+    assert all(abs(taken[source] - targets[source]) <= max(row[1] for row in rows) / 2 for source in targets)
     firsts = [row[5][0] for row in rows if row[5]]
     assert firsts == sorted(firsts)

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from statistics import median
 
 import pytest
 import regex
@@ -59,6 +60,34 @@ def test_word_distance_is_from_the_commonest_words_of_the_language(spark, truste
     )
 
 
+def test_distances_and_verdicts_follow_from_plain_histograms(spark, trusted, references):
+    def by_class(text):
+        classes = (str.islower, str.isupper, str.isdigit, str.isspace, ".,".__contains__)
+        counts = [sum(map(belongs, text)) for belongs in classes]
+        return [*counts, len(text) - sum(counts)]
+
+    def by_word(text):
+        found = regex.findall(r"\w+", text.lower())
+        return [*map(found.count, common), sum(word not in common for word in found)]
+
+    def is_near(histogram, reference, limit, noise):
+        by_chance = (len(histogram) - 1) / (8 * math.log(2) * sum(histogram))
+        return plain_distance(histogram, reference) ** 2 <= limit**2 + noise * by_chance
+
+    english = [text for _, text, lang, _ in trusted if lang == "en"]
+    uses = Counter(regex.findall(r"\w+", " ".join(english)))
+    common = sorted(uses, key=lambda word: (-uses[word], word))[:20]
+    chars = [median(round(by_class(text)[slot] / len(text), 3) for text in english) for slot in range(6)]
+    texts = [f"{prose(n, 200 - 5 * n)} {junk(500 + n, 5 * n)}" for n in range(36)]
+
+    rows = sorted(apply_rules(documents(spark, texts), references).collect())
+
+    assert [row.char_distance for row in rows] == pytest.approx([plain_distance(by_class(t), chars) for t in texts])
+    words = by_word(" ".join(english))
+    verdicts = [is_near(by_class(text), chars, 0.15, 9) and is_near(by_word(text), words, 0.28, 1.5) for text in texts]
+    assert [row.kept for row in rows] == verdicts and 3 < sum(verdicts) < 33
+
+
 def test_junk_diverges_and_the_guards_abstain(spark, references):
     cases = [
         (prose(50, 55), "en", True),

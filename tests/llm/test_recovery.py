@@ -2,12 +2,21 @@
 
 import pytest
 
+import corpus_pipeline
 from graphdigest.llm import queries
 from tests.losses import assert_recovers
 
 
 @pytest.mark.parametrize(
-    "report", [queries.curriculum_mix, queries.hash_shards, queries.huffman_token_files, queries.near_duplicate_classes]
+    "report",
+    [
+        queries.curriculum_mix,
+        queries.hash_shards,
+        queries.huffman_token_files,
+        queries.near_duplicate_classes,
+        queries.embedding_near_duplicates,
+        corpus_pipeline.run,
+    ],
 )
 def test_lost_shuffle_output_changes_nothing(spark, data_dir, tmp_path, report):
     assert_recovers(spark, report, data_dir / "sf0.001", tmp_path)

@@ -20,6 +20,7 @@ REPORTS = [
     queries.toxicity_scores,
     queries.quality_scores,
     queries.divergence_rules,
+    queries.spot_fingerprint_classes,
     queries.tokenizer_alignment,
 ]
 ODD_LABELS = [(1, 1, 0), (1, 1, 0), (None, 0, 1), (2, 0, 1), (3, None, 1), (4, 0, None), (6, 0, 1), (404, 1, 1)]
