@@ -9,7 +9,7 @@ from graphdigest.graph import Graph
 from graphdigest.operators.requests import HAS_KNOWN_MODE, SeededRequests, distinct_requests
 from graphdigest.plans.personalized import request_paths, seed_requests
 from graphdigest.runtime.joins import lookup, matching, union_all
-from graphdigest.runtime.staging import keep, stage
+from graphdigest.runtime.staging import stage
 from graphdigest.sources.store import STORED_FILE, Store, append
 
 PATHS = "request_paths"
@@ -25,24 +25,28 @@ _COUNTS = ("seed_count", "path_count", "node_count", "edge_count")
 
 
 def _tallies(paths: DataFrame) -> DataFrame:
-    """In one pass, list each ``file`` with paths of a request, and count its paths, nodes and edges without a file.
+    """Count the paths, nodes and edges of each request in one pass.
 
     Every first hop is also the last hop of a path, itself or the reverse, so only last hops are read.
     Grouping by element before grouping by request spreads a huge summary over all tasks.
     """
-    mentions = """stack(4,
-        true, element_at(node_ids, -2), NULL, true, element_at(node_ids, -1), NULL,
-        false, element_at(edge_ids, -1), NULL, NULL, NULL, read_from
-    ) AS (is_node, id, file)"""
-    located = paths.selectExpr("request_id", "node_ids", "edge_ids", "input_file_name() AS read_from")
-    elements = located.selectExpr("request_id", mentions).groupBy("request_id", "is_node", "id", "file").count()
-    return elements.groupBy("request_id", "file").agg(
+    mentions = """stack(3,
+        true, element_at(node_ids, -2), true, element_at(node_ids, -1), false, element_at(edge_ids, -1)
+    ) AS (is_node, id)"""
+    elements = paths.selectExpr("request_id", mentions).groupBy("request_id", "is_node", "id").count()
+    return elements.groupBy("request_id").agg(
         F.expr("sum(count) FILTER (WHERE NOT is_node) AS path_count"),
         F.expr("count_if(is_node) AS node_count"),
         F.expr("count_if(NOT is_node) AS edge_count"),
     )
 
 
+def _files(paths: DataFrame) -> DataFrame:
+    """List each ``file`` that holds paths of a request. Only the request ids are read for this."""
+    located = paths.selectExpr("request_id", "input_file_name() AS file").distinct()
+    return located.selectExpr("request_id", f"{STORED_FILE} AS file")
+
+
 def _report(asked: SeededRequests, tallies: DataFrame) -> DataFrame:
     terms = union_all(tallies, asked.seeds.frame.selectExpr("request_id", "1L AS seed_count"))
     counts = terms.groupBy("request_id").agg(*(F.expr(f"sum({count}) AS {count}") for count in _COUNTS))
@@ -75,11 +79,11 @@ def serve_requests(
 
     asked = graph.while_preparing(lambda: seed_requests(graph, events, pending), *([] if graph.index else ["captions"]))
     store = store.writing(**{PATHS: append(request_paths(graph, asked, keep_general), folds=False)})
-    tallies = keep(_tallies(store.read_last_write(PATHS)))
+    written = store.read_last_write(PATHS)
     return store.commit(
         **{
-            REPORTS: append(_report(asked, tallies)),
-            PATH_FILES: append(tallies.where("file IS NOT NULL").selectExpr("request_id", f"{STORED_FILE} AS file")),
+            REPORTS: append(_report(asked, _tallies(written))),
+            PATH_FILES: append(_files(written)),
             QUARANTINE: append(asked.requests.frame.where(f"NOT {HAS_KNOWN_MODE}").drop("used_mode")),
         }
     )
