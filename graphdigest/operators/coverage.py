@@ -85,7 +85,7 @@ def cover_baskets(baskets: Staged, node_count: int, settings: MiningSettings = M
     mined at less than half of the answer, and mostly just once.
     """
     spark, target = baskets.frame.sparkSession, max(1, math.ceil(settings.coverage * node_count))
-    items, borders = stage(item_counts(baskets.frame)), []
+    sizes, items, borders = (node_count, baskets.rows, target), stage(item_counts(baskets.frame)), []
     bounds = _level_bounds(baskets.frame, items, settings.min_confidence)
     (floor, _), (ceiling, _) = together(
         spark, lambda: _kth_highest(bounds, "at_least", target), lambda: _kth_highest(bounds, "at_most", target)
@@ -99,11 +99,10 @@ def cover_baskets(baskets: Staged, node_count: int, settings: MiningSettings = M
         mentions = rules.selectExpr("freq", f"explode({RULE_NODES}) AS node_id")
         count, covered = _kth_highest(mentions.groupBy("node_id").agg(F.expr("max(freq) AS level")), "level", target)
         if count:
-            found = CoverageSearch(node_count, baskets.rows, target, True, borders, count, count / baskets.rows, covered)
+            found = CoverageSearch(*sizes, True, borders, count, count / baskets.rows, covered)
             return Coverage(found, rules.where(f"freq >= {count}").selectExpr(*RULE_COLUMNS))
         ceiling = border - 1
-    unmet = CoverageSearch(node_count, baskets.rows, target, False, borders)
-    return Coverage(unmet, local_table(spark, [], RULE_SCHEMA))
+    return Coverage(CoverageSearch(*sizes, False, borders), local_table(spark, [], RULE_SCHEMA))
 
 
 def mine_to_coverage(nodes: DataFrame, edges: DataFrame, settings: MiningSettings = MiningSettings()) -> Coverage:

@@ -45,8 +45,9 @@ def _redeemed(tickets: DataFrame, ranges: Staged, per: str) -> DataFrame:
     """Join each ticket to the choice whose range holds it, and count the ticket from the start of that range."""
     classes = F.lit([bits for (bits,) in ranges.frame.select("bits").distinct().collect()]).cast("array<int>")
     probes = tickets.withColumn("bits", F.explode(classes)).selectExpr("*", "shiftright(ticket, bits) AS slot")
-    found = probes.join(broadcast_if_small(ranges), [per, "bits", "slot"]).withColumn("ticket", F.expr("ticket - start"))
-    return found.where("ticket >= 0 AND ticket < weight").drop("bits", "slot", "start", "weight")
+    found = probes.join(broadcast_if_small(ranges), [per, "bits", "slot"])
+    within = found.withColumn("ticket", F.expr("ticket - start")).where("ticket >= 0 AND ticket < weight")
+    return within.drop("bits", "slot", "start", "weight")
 
 
 def draw_loose_paths(edges: DataFrame, seeds: Staged, count: int = SAMPLE_PATHS, seed: int = 0) -> DataFrame:

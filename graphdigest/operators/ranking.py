@@ -39,7 +39,7 @@ def with_places(frame: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def with_offsets(frame: DataFrame, per: str, member: str, weight: str) -> DataFrame:
-    """Lay the rows of each group end to end, each as long as the SQL ``weight``, and add where each one ``start``s.
+    """Lay the rows of each group end to end, each as long as the SQL ``weight``, and add the ``start`` of each.
 
     The order follows from the values of ``member``, which tell a group's rows apart, and from nothing else. No task
     orders more than a cell of a large group. ``frame`` is read up to three times, so it should be staged.

@@ -24,7 +24,9 @@ from graphdigest.sources.store import Store
 from graphdigest.sources.tables import CATALOG, EDGES, NODES, SCHEMAS, Tables
 
 
-def list_dumps(source: SnapshotSource, output: str, datasets: Sequence[str] | None, last: int | None) -> list[list[Dump]]:
+def list_dumps(
+    source: SnapshotSource, output: str, datasets: Sequence[str] | None, last: int | None
+) -> list[list[Dump]]:
     """Return the dumps of each dataset that has any. The others are noted in ``output``, to be reported as missing."""
     listing, root = source.listing(datasets, last), Store.open(source.spark, output)
     noted = root.notes.get(WITHOUT_DUMP, [])

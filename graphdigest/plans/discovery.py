@@ -84,9 +84,10 @@ def import_tables(tables: Mapping[str, DataFrame], output: str, min_share: float
     """
     profile = profile_keys(tables, min_share)
     spark, graph = profile.columns.sparkSession, discovered_graph(tables, profile)
+    edges = graph.edges() if graph.edge_sources else local_table(spark, [], SCHEMAS[EDGES])
     results = {
         NODES: graph.nodes().drop("source_key"),
-        EDGES: graph.edges().drop("src_key", "dst_key") if graph.edge_sources else local_table(spark, [], SCHEMAS[EDGES]),
+        EDGES: edges.drop("src_key", "dst_key"),
         CATALOG: _catalog(graph.node_sources),
         COLUMNS: profile.columns,
         INCLUSIONS: profile.inclusions,

@@ -41,7 +41,7 @@ def _lacking_files(graph: StoredGraph, target: Tables) -> dict[str, DataFrame]:
         below_header = {kind: lines.withColumn("line_no", lines.line_no + 2) for kind, lines in files.items()}
         both = catalogs(below_header).union(catalogs(below_header | own))
         if not both.groupBy(*both.columns).count().where("count = 1").isEmpty():
-            raise FileExistsError(f"{target.folder.location} has catalog files of its own that differ from the graph's.")
+            raise FileExistsError(f"{target.folder.location} has its own catalog files, which are not the graph's.")
     return {kind: lines for kind, lines in files.items() if kind not in own}
 
 

@@ -88,15 +88,15 @@ def _ask(hashed: DataFrame, unanswered: Staged, writer: Writer, store: Store, li
 def write_summary_texts(
     prompts: DataFrame, writer: Writer, output: str, limits: WriterLimits = WriterLimits()
 ) -> DataFrame:
-    """Add to each row with a ``prompt`` its ``status``: ``written`` with a ``summary_text``, or ``failed`` with ``error``.
+    """Give each row's ``prompt`` a ``status``: ``written`` with a ``summary_text``, or ``failed`` with an ``error``.
 
     Rows with equal prompts share one call, and a null prompt is an empty one. A prompt whose answer is stored in
     ``output`` is never asked for again, so use a new folder to hear another model. The result is also stored there as
     ``written_texts``, with a ``prompt_hash`` in place of each prompt.
     """
     store = Store.open(prompts.sparkSession, output)
-    filled = prompts.fillna("", "prompt")
-    hashed = keep(filled.selectExpr("*", "sha2(prompt, 256) AS prompt_hash", "monotonically_increasing_id() prompt_row"))
+    keys = ("sha2(prompt, 256) AS prompt_hash", "monotonically_increasing_id() AS prompt_row")
+    hashed = keep(prompts.fillna("", "prompt").selectExpr("*", *keys))
     if (unanswered := _unanswered(hashed, store)).rows:
         store = _ask(hashed, unanswered, writer, store, limits)
 

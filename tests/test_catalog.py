@@ -85,6 +85,7 @@ def test_a_different_catalog_file_is_never_overwritten(cinema, tmp_path):
 
 def test_a_graph_without_a_catalog_is_captioned_alike_alone_and_among_others(spark, odd_folder):
     tables = Tables(spark, odd_folder)
-    alone, described = Graph(tables.nodes, tables.edges), described_nodes(tables.nodes.selectExpr("*", "0 graph_no"), {})
+    alone = Graph(tables.nodes, tables.edges)
+    described = described_nodes(tables.nodes.selectExpr("*", "0 AS graph_no"), {})
     assert bag(described.select("node_id", "caption")) == bag(alone.captions.frame)
     assert bag(described.select("node_id", "display_name")) == bag(display_names(alone.nodes, alone.naming))

@@ -38,8 +38,15 @@ def test_inclusions_are_those_of_comparing_all_columns(request, tables):
 
 def test_the_foreign_keys_of_the_sample_are_found(on_sample):
     found = {(row[1], row[3]) for row in on_sample["discover_table_graph"] if row[-1]}
-    stems = {"regionkey": "nr", "nationkey": "cn sn", "custkey": "oc", "orderkey": "lo", "partkey": "lp", "suppkey": "ls"}
-    assert found >= {(f"{a}_{stem}", f"{b}_{stem}") for stem, pairs in stems.items() for a, b in pairs.split()}
+    assert found >= {
+        ("n_regionkey", "r_regionkey"),
+        ("c_nationkey", "n_nationkey"),
+        ("s_nationkey", "n_nationkey"),
+        ("o_custkey", "c_custkey"),
+        ("l_orderkey", "o_orderkey"),
+        ("l_partkey", "p_partkey"),
+        ("l_suppkey", "s_suppkey"),
+    }
 
 
 def made_up_tables(spark, order=1):

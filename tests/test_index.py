@@ -28,7 +28,7 @@ def large(spark, tmp_path_factory):
     """An indexed graph in which everyone knows two others, and a third of all people live in one land."""
     folder, people = tmp_path_factory.mktemp("large"), spark.range(PEOPLE)
     nodes = people.selectExpr("id AS node_id", "array('Person') AS labels", "map('name', 'Person ' || id) AS props")
-    known = people.selectExpr("id AS edge_id", "id AS src_id", f"(id * 7 + 1) % {PEOPLE} AS dst_id", "'KNOWS' edge_type")
+    known = people.selectExpr("id edge_id", "id src_id", f"(id * 7 + 1) % {PEOPLE} dst_id", "'KNOWS' edge_type")
     edges = known.union(people.where("id % 3 = 0").selectExpr("-1 - id", "id", "-1", "'LIVES_IN'"))
     nodes.write.parquet(str(folder / "graph_nodes.parquet"))
     edges.write.parquet(str(folder / "graph_edges.parquet"))

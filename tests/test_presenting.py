@@ -10,7 +10,14 @@ from graphdigest.plans import exporting
 from graphdigest.plans.datasets import summarize_datasets
 from graphdigest.plans.general import store_mining, store_summary, summary_text
 from graphdigest.plans.loading import load_datasets
-from graphdigest.plans.presenting import DRAWN_EDGES, DRAWN_NODES, TEXT, NoSummaryError, present_datasets, present_summary
+from graphdigest.plans.presenting import (
+    DRAWN_EDGES,
+    DRAWN_NODES,
+    TEXT,
+    NoSummaryError,
+    present_datasets,
+    present_summary,
+)
 from graphdigest.queries.catalogs import catalog_edge_types, load_catalog
 from graphdigest.runtime.files import Folder
 from graphdigest.sources.datasets import DatasetFolders
@@ -142,7 +149,8 @@ def test_datasets_are_presented_by_their_own_catalogs_or_reported_as_missing(spa
 
     statuses, captions = present()
     assert statuses == {"own": "presented", "no catalog": "presented", "lonely": "presented", "void": "missing"}
-    assert captions == {pair for n in range(3) for pair in (("own", f"Person:{n}"), ("no catalog", f"Person:Member {n}"))}
+    styles = {"own": "Person:", "no catalog": "Person:Member "}
+    assert captions == {(dataset, f"{style}{n}") for dataset, style in styles.items() for n in range(3)}
     assert "no association rules" in drawings.open("lonely").read(TEXT).first()[0]
     graph = StoredGraph(spark, DatasetFolders(spark, tmp_path / "summaries").location("no catalog"))
     assert graph.stored("rules") and tuples(drawings.open("no catalog").read(TEXT)) == tuples(summary_text(graph))

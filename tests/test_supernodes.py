@@ -28,11 +28,12 @@ def test_groups_and_links_at_every_level(spark):
     expected = refine_by_sets(kinds, edges, 6)
     assert expected[2] != expected[3] and expected[4] == expected[6] and expected[6][52] == 50
 
-    folding = fold_graph(frame(spark, kinds.items(), "node_id long, node_kind string"), frame(spark, edges, "graph_edges"), 6)
+    nodes = frame(spark, kinds.items(), "node_id long, node_kind string")
+    folding = fold_graph(nodes, frame(spark, edges, "graph_edges"), 6)
 
     members = [(level, node, group) for level, groups in enumerate(expected) for node, group in groups.items()]
     sizes = Counter((level, group, kinds.get(group, "")) for level, _, group in members)
-    counts = Counter((n, groups[src], kind, groups[dst]) for n, groups in enumerate(expected) for src, dst, kind in links)
+    counts = Counter((n, group[a], kind, group[b]) for n, group in enumerate(expected) for a, b, kind in links)
     assert bag(folding.members) == Counter(members)
     assert bag(folding.groups) == Counter((*group, size) for group, size in sizes.items())
     assert {row[:4]: row[-1] for row in bag(folding.links)} == counts

@@ -63,7 +63,7 @@ def test_a_stop_loses_only_the_wave_that_it_interrupts(spark, run, tmp_path, mon
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Store, "commit", stop_at_the_third)
         run(prompts, limits=limits)
-    stored = {text[:20] for (text,) in tuples(Store.open(spark, tmp_path / "out").read(writing.CALLS)[["summary_text"]])}
+    stored = {call.summary_text[:20] for call in Store.open(spark, tmp_path / "out").read(writing.CALLS).collect()}
 
     rows, calls = run(prompts, limits=limits)
     assert 10 < len(stored) < 30 and calls == sorted({prompt[:20] for prompt in prompts} - stored)
