@@ -85,6 +85,7 @@ class TokenizerPair(Shippable):
         self._a, self._piece_model = DocumentTokenizer(definition, end_id=0), piece_model
         b_entries = [_piece_bytes(self._b, number) for number in range(len(self._b))]
         self.vocabularies = Vocabularies(_byte_level_entries(definition, self._a.id_count), b_entries)
+        self._by_word = not any(b" " in entry.lstrip(b" ") for entry in b_entries)
 
     @classmethod
     def from_files(cls, byte_level: str | Path, pieces: str | Path) -> TokenizerPair:
@@ -95,14 +96,25 @@ class TokenizerPair(Shippable):
     def _b(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._piece_model)
 
+    def _pack_pieces(self, spaced: pa.Array) -> pa.Array:
+        """Encode each distinct word once, provided that no piece reaches from one word into the next."""
+        (data, offsets), id_type = flat_bytes(spaced), self.vocabularies.b.id_type
+        is_bound, is_space = np.zeros(len(data) + 1, bool), data == ord(" ")
+        is_bound[offsets] = True
+        if self._by_word:
+            is_bound[1:-1] |= is_space[1:] & ~is_space[:-1] & ~is_bound[2:]
+        bounds = np.flatnonzero(is_bound)
+        words = binaries(data, bounds).dictionary_encode()
+        lists = self._b.encode([word[1:] for word in words.dictionary.to_pylist()], num_threads=1)
+        ends = offsets_of([len(ids) for ids in lists]) * id_type.itemsize
+        ids, ends = flat_bytes(binaries(np.fromiter(chain.from_iterable(lists), id_type), ends).take(words.indices))
+        return binaries(ids, ends[np.searchsorted(bounds, offsets)])
+
     def encode(self, texts: pa.Array) -> list[pa.Array]:
         """Return the packed A and B ids of each text; none unless both spell a space followed by that text."""
         a, b = self.vocabularies.a, self.vocabularies.b
         spaced = pc.binary_replace_slice(texts, 0, 0, " ")
-        a_ids = pc.binary_slice(self._a.pack(spaced), 0, -a.id_type.itemsize)
-        lists = self._b.encode(texts.to_pylist(), num_threads=1)
-        offsets = offsets_of([len(ids) for ids in lists]) * b.id_type.itemsize
-        b_ids = binaries(np.fromiter(chain.from_iterable(lists), b.id_type), offsets)
+        a_ids, b_ids = pc.binary_slice(self._a.pack(spaced), 0, -a.id_type.itemsize), self._pack_pieces(spaced)
         is_faithful = pc.and_(a.spells(a_ids, spaced), b.spells(b_ids, spaced))
         return [pc.if_else(is_faithful, ids, b"") for ids in (a_ids, b_ids)]
 
