@@ -3,12 +3,12 @@
 The byte offsets at which both end a token cut a text into groups, and all tokens of a group are linked. Most groups
 are one A token and its twin, the B token with the same bytes. Those are counted in one vector per task, as long as
 the vocabulary. Only the pairs of the other groups are shuffled, and only once per block of texts that holds them.
-Their totals go back to just those blocks, so no table that grows with the corpus is broadcast.
+Their totals are broadcast if they turn out to be few. Otherwise each goes back to just the blocks that hold it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,12 +23,18 @@ from graphdigest.llm.batches import offsets_of, slices
 from graphdigest.llm.columns import or_empty
 from graphdigest.llm.token_groups import Groups, TokenizerPair, Vocabularies, sums_by_run
 from graphdigest.runtime.joins import lookup
-from graphdigest.runtime.staging import stage
+from graphdigest.runtime.staging import Staged, stage
 from graphdigest.runtime.workers import expose_library
 
 BLOCK_BYTES = 8 << 20
 COUNTS = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 
+# The most pairs whose totals are broadcast, at 16 bytes each.
+MAX_BROADCAST_PAIRS = 2_000_000
+
+# Large slices repeat more of their words, each of which is encoded once.
+_TEXT_SLICE_BYTES = 6 << 20
+
 # What a row weighs besides its text, so that a block of empty texts is bounded too.
 _ROW_BYTES = 128
 
@@ -52,7 +58,7 @@ def _encode(tokenizers: Broadcast, block_bytes: int, batches: Iterator[pa.Record
     """Encode a task's texts both ways, and put successive ones in the same ``block`` until it is full."""
     first_block, filled = TaskContext.get().partitionId() << 32, 0
     for batch in batches:
-        for docs in slices(batch):
+        for docs in slices(batch, _TEXT_SLICE_BYTES):
             starts = filled + offsets_of(pc.binary_length(docs["text"]).to_numpy() + _ROW_BYTES)
             blocks, filled = first_block + starts[:-1] // block_bytes, starts[-1]
             columns = [docs["doc_id"], blocks, *tokenizers.value.encode(docs["text"])]
@@ -95,6 +101,19 @@ def _count(vocabularies: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterat
     yield pa.record_batch(columns, ["block", "a_id", "b_id", "n_docs"])
 
 
+class _Totals:
+    """The corpus-wide ``n_docs`` of some irregular pairs."""
+
+    def __init__(self, pairs: pa.Table) -> None:
+        ordered = pairs.sort_by([("a_id", "ascending"), ("b_id", "ascending")])
+        a_ids, b_ids, self._counts = (ordered[name].to_numpy() for name in ("a_id", "b_id", "n_docs"))
+        self._keys = a_ids << 32 | b_ids
+
+    def of(self, a_ids: np.ndarray, b_ids: np.ndarray) -> np.ndarray:
+        wanted = pa.array(a_ids << 32 | b_ids).dictionary_encode()
+        return self._counts[np.searchsorted(self._keys, wanted.dictionary.to_numpy())][wanted.indices.to_numpy()]
+
+
 @dataclass(frozen=True)
 class _Scorer:
     """For each A id, the count of the pair with its twin and the highest count of any of its pairs."""
@@ -110,12 +129,11 @@ class _Scorer:
         vectors[:, by_id["a_id"].to_numpy()] = by_id["twin"].to_numpy(), by_id["best"].to_numpy()
         return cls(vocabularies, *vectors)
 
-    def _describe(self, docs: pa.RecordBatch, pairs: pa.Array, totals: np.ndarray) -> pa.RecordBatch:
+    def _describe(self, docs: pa.RecordBatch, totals: _Totals) -> pa.RecordBatch:
         groups = Groups(self.vocabularies, docs["a_ids"], docs["b_ids"])
         (texts, a_ids), links = groups.regular(), groups.irregular()
-        places = pc.index_in(links.a_id << 32 | links.b_id, pairs).fill_null(-1).to_numpy()
-        counts = self.twin_counts[links.a_id]
-        counts[places >= 0] = totals[places[places >= 0]]
+        counts, others = self.twin_counts[links.a_id], self.vocabularies.twins[links.a_id] != links.b_id
+        counts[others] = totals.of(links.a_id[others], links.b_id[others])
 
         def by_text(of_regular: np.ndarray, of_links: np.ndarray) -> np.ndarray:
             starts, link_starts = (np.searchsorted(own, np.arange(len(docs) + 1)) for own in (texts, links.text))
@@ -129,13 +147,23 @@ class _Scorer:
         ]
         return pa.record_batch([docs["doc_id"], *numbers, groups.notation()], ["doc_id", *COUNTS, "groups"])
 
-    def describe(self, block: pa.Table, totals: pa.Table) -> pa.Table:
-        """Describe the documents of a block, given the corpus-wide ``n_docs`` of the block's irregular pairs."""
-        a_ids, b_ids, counts = (totals[name].to_numpy() for name in ("a_id", "b_id", "n_docs"))
-        pairs = pa.array(a_ids << 32 | b_ids)
-        return pa.Table.from_batches(
-            self._describe(docs, pairs, counts) for batch in block.to_batches() for docs in slices(batch)
-        )
+    def describe(self, batches: Iterable[pa.RecordBatch], totals: _Totals) -> Iterator[pa.RecordBatch]:
+        """Describe documents, given the totals of at least their own irregular pairs."""
+        return (self._describe(docs, totals) for batch in batches for docs in slices(batch))
+
+
+def _described(encoded: DataFrame, by_block: DataFrame, irregular: Staged, scorer: _Scorer) -> DataFrame:
+    share, counts = encoded.sparkSession.sparkContext.broadcast, (f"0L AS {name}" for name in COUNTS)
+    schema, shared = encoded.selectExpr("doc_id", *counts, "'' AS groups").schema.toNullable(), share(scorer)
+    if irregular.rows <= MAX_BROADCAST_PAIRS:
+        totals = share(_Totals(irregular.frame.toArrow()))
+        return encoded.mapInArrow(lambda batches: shared.value.describe(batches, totals.value), schema)
+
+    def describe(block: pa.Table, pairs: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(shared.value.describe(block.to_batches(), _Totals(pairs)))
+
+    routed = lookup(by_block.drop("n_docs"), irregular, ["a_id", "b_id"])
+    return encoded.groupBy("block").cogroup(routed.groupBy("block")).applyInArrow(describe, schema)
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
@@ -163,12 +191,5 @@ def align_tokenizers(
     by_block = _written(encoded.mapInArrow(count, "block long, a_id long, b_id long, n_docs long"), f"{folder}/blocks")
     summed = by_block.groupBy("a_id", "b_id", F.isnull("block").alias("is_twin")).agg(F.sum("n_docs").alias("n_docs"))
     pairs = _written(summed, f"{folder}/pairs")
-    scorer = share(_Scorer.of(tokenizers.vocabularies, pairs))
-
-    def describe(block: pa.Table, totals: pa.Table) -> pa.Table:
-        return scorer.value.describe(block, totals)
-
-    totals = lookup(by_block.drop("n_docs"), stage(pairs.where("NOT is_twin").drop("is_twin")), ["a_id", "b_id"])
-    schema = ", ".join([doc_id, *(f"{name} long" for name in COUNTS), "groups string"])
-    documents = encoded.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(describe, schema)
-    return Alignment(pairs.drop("is_twin"), documents)
+    irregular, scorer = stage(pairs.where("NOT is_twin").drop("is_twin")), _Scorer.of(tokenizers.vocabularies, pairs)
+    return Alignment(pairs.drop("is_twin"), _described(encoded, by_block, irregular, scorer))

@@ -11,7 +11,7 @@ from hypothesis import given
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from graphdigest.llm import queries
+from graphdigest.llm import queries, token_alignment
 from graphdigest.llm.corpus import tokenizer_file
 from graphdigest.llm.token_alignment import align_tokenizers
 from graphdigest.llm.token_groups import Groups, TokenizerPair, Vocabularies
@@ -95,7 +95,8 @@ def test_a_run_that_never_lines_up_is_linked_without_listing_its_pairs():
 
 
 @pytest.mark.parametrize("block_bytes", [1, 2_000, 1 << 30])
-def test_counts_do_not_depend_on_the_blocks(spark, tokenizers, plain_groups, tmp_path, block_bytes):
+def test_without_a_broadcast_in_blocks_of_any_size(spark, tokenizers, plain_groups, tmp_path, monkeypatch, block_bytes):
+    monkeypatch.setattr(token_alignment, "MAX_BROADCAST_PAIRS", 0)
     texts = [prose(n, 3 * n) for n in range(40)] + ["1 11 111 1111 2111 1", "lololololo lo olololo", "世界 é éé"]
     rows, pairs = plain_alignment(enumerate(texts), plain_groups)
     aligned = align_tokenizers(documents(spark, texts), tokenizers, str(tmp_path), block_bytes)
