@@ -130,7 +130,7 @@ def _cut(rows: DataFrame, part_rows: int) -> DataFrame:
     return marked.selectExpr(*placed.columns, "part > first_part AS seen_before", "part = last_part AS is_last")
 
 
-def _gathered(rows: DataFrame) -> DataFrame:
+def _gathered(rows: DataFrame, *shuffle_key: str) -> DataFrame:
     """Return each part with its ordered ``rows``, which have their first ``fault``, and its ``shape``."""
     last_mark = r"right(trim(TRAILING ' \t\n\u000B\u000C\r' FROM coalesce(text, '')), 1)"
     fault = f"""CASE WHEN {last_mark} = '' THEN 'blank' WHEN is_repeat THEN 'duplicate'
@@ -141,7 +141,7 @@ def _gathered(rows: DataFrame) -> DataFrame:
     letter = "CASE WHEN row.fault IS NULL THEN row.initial WHEN row.fault = 'truncated' THEN upper(row.initial) END"
     shape = f"array_join(transform(rows, row -> {letter}), '', '{_MUST_GO}') || IF(is_last, '{_END}', '')"
     return (
-        rows.repartition("key", "part")
+        rows.repartition(*shuffle_key)
         .selectExpr("*", is_repeat)
         .groupBy("key", "part", "is_last")
         .agg(F.expr(f"sort_array(collect_list({row})) AS rows"))
@@ -208,9 +208,9 @@ def repair_conversations(turns: DataFrame, costs: EditCosts = EditCosts(), part_
     rows = rows.selectExpr("*", "left(text, 64) AS opening", "unhex(sha2(to_json(struct(role, text)), 256)) AS digest")
     long = stage(rows.groupBy("key").count().where(F.col("count") > part_rows).drop("count"))
     short = lookup(rows, long, "key", "anti").selectExpr("*", "0L AS part", "false AS seen_before", "true AS is_last")
-    parts = _gathered(short).selectExpr("*", f"{START} AS entry", f"{FINISHED} AS goal", "true AS is_whole")
+    parts = _gathered(short, "key").selectExpr("*", f"{START} AS entry", f"{FINISHED} AS goal", "true AS is_whole")
     if long.rows:
-        pieces = keep(_gathered(_cut(lookup(rows, long, "key", "semi"), part_rows)))
+        pieces = keep(_gathered(_cut(lookup(rows, long, "key", "semi"), part_rows), "key", "part"))
         moves = _call(turns.sparkSession, partial(_part_step, costs), _MOVES, "shape").alias("moves")
         crossed = pieces.join(_crossings(pieces.select("key", "part", moves), part_rows), ["key", "part"])
         parts = union_all(parts, crossed.selectExpr("*", "false AS is_whole"))

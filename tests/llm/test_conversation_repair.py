@@ -75,7 +75,7 @@ def test_other_costs_give_other_repairs(spark):
 
 def test_a_turn_is_inserted_among_columns_that_cannot_be_null(spark):
     turns = spark.range(1).selectExpr("id AS conv_id", "id AS turn", "'user' AS role", "'Anyone?' AS text")
-    assert tuples(repair.repair_conversations(turns)[["turns"]]) == [(((0, "user", "Anyone?"), (None, "assistant", "")),)]
+    assert repair.repair_conversations(turns).first().turns == [(0, "user", "Anyone?"), (None, "assistant", "")]
 
 
 def test_odd_rows(strained):
