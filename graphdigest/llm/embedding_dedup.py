@@ -16,9 +16,11 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from functools import partial
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,17 +37,24 @@ from graphdigest.runtime.workers import expose_library
 CUT_AXES = 32
 NARROWEST_STRIP = 1 / 16
 
+_LINKS = pa.schema(dict.fromkeys(["node_id", "leader", "links"], pa.int64()))
+
 
 @dataclass(frozen=True)
 class CosineSettings:
-    """Vectors are linked from a cosine of ``threshold`` on. A tile holds two blocks of about ``block_vectors``."""
+    """Vectors are linked from a cosine of ``threshold`` on.
+
+    A tile holds two blocks of about ``block_vectors``. They are multiplied in runs of at most ``run_vectors``, so large
+    blocks save shuffles without costing memory by their square.
+    """
 
     threshold: float = 0.98
-    block_vectors: int = 1024
+    block_vectors: int = 8192
+    run_vectors: int = 1024
 
     def __post_init__(self) -> None:
-        if not 0 < self.threshold <= 1 or self.block_vectors < 1:
-            raise ValueError(f"The threshold must be in (0, 1] and a block must hold a vector, got {self}.")
+        if not 0 < self.threshold <= 1 or min(self.block_vectors, self.run_vectors) < 1:
+            raise ValueError(f"The threshold must be in (0, 1] and the sizes positive, got {self}.")
 
 
 def _identified(vectors: DataFrame, within: str | None) -> DataFrame:
@@ -124,19 +133,29 @@ def _in_tiles(places: DataFrame, cells: Staged) -> DataFrame:
     return paired.selectExpr(*tile, "block", "node_id", "copies", "vector")
 
 
-def _compare(axes: PrincipalAxes, threshold: float, tile: pa.Table) -> pa.Table:
-    """Return the linked vectors of a tile, with their ``links`` to rows in it and their ``leader``."""
-    nodes, copies, block = (tile[name].to_numpy() for name in ("node_id", "copies", "block"))
-    lefts, rights = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("low", "high"))
-    matrix = as_matrix(tile["vector"].combine_chunks())
-    rows, columns = axes.close_pairs(matrix[lefts], matrix[rights], threshold)
-    linked = np.zeros((len(tile), len(tile)), bool)
-    linked[lefts[rows], rights[columns]] = linked[rights[columns], lefts[rows]] = True
+def _link(axes: PrincipalAxes, threshold: float, left: pa.Table, right: pa.Table) -> pa.Table:
+    """Return the vectors that are linked across two runs, or within one, with their ``links`` and their ``leader``."""
+    both = left if left is right else pa.concat_tables([left, right])
+    matrix, skipped = as_matrix(both["vector"].combine_chunks()), len(both) - len(right)
+    rows, columns = axes.close_pairs(matrix[: len(left)], matrix[skipped:], threshold)
+    linked = np.zeros((len(both), len(both)), bool)
+    linked[rows, columns + skipped] = linked[columns + skipped, rows] = True
     np.fill_diagonal(linked, False)
-    found = np.flatnonzero(linked.any(axis=1))
-    links = np.array([copies[linked[one]].sum() for one in found], np.int64)
-    leader = nodes[found][leaders(linked[np.ix_(found, found)])]
-    return pa.table({"node_id": nodes[found], "links": links, "leader": leader})
+    found, copies = np.flatnonzero(linked.any(axis=1)), both["copies"].to_numpy()
+    nodes, links = both["node_id"].to_numpy()[found], np.array([copies[linked[one]].sum() for one in found], np.int64)
+    return pa.table({"node_id": nodes, "leader": nodes[leaders(linked[np.ix_(found, found)])], "links": links})
+
+
+def _compare(axes: PrincipalAxes, settings: CosineSettings, tile: pa.Table) -> pa.Table:
+    def runs(block: pa.Scalar) -> list[pa.Table]:
+        own = tile.filter(pc.equal(tile["block"], block))
+        return [own.slice(start, settings.run_vectors) for start in range(0, len(own), settings.run_vectors)]
+
+    low, high = tile["low"][0], tile["high"][0]
+    pairings = combinations_with_replacement(runs(low), 2) if low == high else product(runs(low), runs(high))
+    found = [_LINKS.empty_table(), *(_link(axes, settings.threshold, *pairing) for pairing in pairings)]
+    totals = pa.concat_tables(found).group_by(["node_id", "leader"], use_threads=False).aggregate([("links", "sum")])
+    return totals.rename_columns({"links_sum": "links"})
 
 
 def _compared(nodes: DataFrame, settings: CosineSettings, scratch: Folder) -> DataFrame:
@@ -150,7 +169,7 @@ def _compared(nodes: DataFrame, settings: CosineSettings, scratch: Folder) -> Da
     )
 
     def compare(tile: pa.Table) -> pa.Table:
-        return _compare(shared_axes.value, settings.threshold, tile)
+        return _compare(shared_axes.value, settings, tile)
 
     tiles = _in_tiles(lookup(places, nodes.select("node_id", "copies", "vector"), "node_id"), stage(cells, scratch))
     found = tiles.groupBy("cell", "low", "high").applyInArrow(compare, "node_id long, links long, leader long")

@@ -44,7 +44,7 @@ def test_cells_and_tiles_lose_no_link_and_count_none_twice(strained, width, thre
     rows = clustered(500, width)
     expected = all_pairs(rows, threshold)
     assert max(row[1] for row in expected) > 40 and sum(row[3] for row in expected) > 5
-    assert bag(link_embeddings(frame(strained, rows, VECTORS), "label", CosineSettings(threshold, 60))) == expected
+    assert bag(link_embeddings(frame(strained, rows, VECTORS), "label", CosineSettings(threshold, 60, 25))) == expected
 
 
 def test_a_chain_is_one_component_although_its_ends_are_far_apart(spark):
@@ -56,7 +56,7 @@ def test_a_chain_is_one_component_although_its_ends_are_far_apart(spark):
 def test_multiples_of_one_vector_cannot_be_cut_apart_and_still_get_small_tiles(spark, tmp_path):
     rows = [(n, [3.0 * n, 4.0 * n], 0) for n in range(1, 201)]
     with recorded(spark, tmp_path) as work:
-        found = bag(link_embeddings(frame(spark, rows, VECTORS), settings=CosineSettings(1.0, 20)))
+        found = bag(link_embeddings(frame(spark, rows, VECTORS), settings=CosineSettings(1.0, 20, 7)))
     assert found == Counter((n, 199, 1, n == 1) for n in range(1, 201))
     assert sum(work.rows_per_task("Generate", "partner")) == 200 * 10
 
@@ -91,7 +91,7 @@ def test_odd_rows(strained):
     rows += [(None, [1.0, -1.0], 1), (40, [1.0] * 5_000, 1), (41, [2.0] * 5_000, 1)]
     linked = [(5, 3, 5, True), (5, 3, 5, True), (None, 3, 5, False), (7, 3, 5, False)]
     linked += [(None, 0, None, False), (40, 1, 40, True), (41, 1, 40, False)]
-    vectors = frame(strained, rows, VECTORS).withColumnRenamed("label", "scope").selectExpr("*", "1 vector", "2 n_links")
+    vectors = frame(strained, rows, VECTORS).selectExpr("*", "label AS scope", "1 AS vector", "2 AS n_links")
     assert bag(link_embeddings(with_clashes(vectors), "scope")) == Counter(alone + linked)
 
 
