@@ -7,7 +7,7 @@ bits of a hash leads to its bucket. See Fagin, Nievergelt, Pippenger and Strong,
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from graphdigest.runtime.joins import broadcast_if_small, lookup, union_all
 from graphdigest.runtime.staging import Staged, keep, stage, stage_parts
 
 HASH_BITS = 62
+MAX_PAGE_BITS = 30
 SHARD_BYTES = 64 << 20
 
 # How many successive splits one aggregation decides.
@@ -36,6 +37,10 @@ def _address() -> Column:
     return F.shiftrightunsigned(key, 64 - HASH_BITS)
 
 
+def _page(bits: str, dropped: int) -> str:
+    return f"int(shiftright({bits}, {dropped})) AS page"
+
+
 def _split(entries: DataFrame, top: int, bottom: int, max_bytes: int) -> list[Staged]:
     """Split the buckets of depth ``top`` as needed. Return the final ones, and those too large at ``bottom``."""
     sums = ["sum(n_bytes) AS n_bytes", "sum(n_docs) AS n_docs", "min(low) AS low", "max(high) AS high"]
@@ -90,10 +95,13 @@ class Directory:
     def assign(self, docs: DataFrame) -> DataFrame:
         """Add ``shard``: ``h`` and the bits of the bucket's prefix. It is null for a bucket that was empty.
 
-        One shuffle by page brings each shard into one task, and also serves a directory too large to broadcast.
+        One shuffle gives each page a task of its own, and also serves a directory too large to broadcast. A page is
+        one of the shallowest shards, or the few into which a bucket of that depth has split.
         """
-        rows = packed(docs, address=_address()).withColumn("page", F.shiftright("address", HASH_BITS - self.page_bits))
-        found = rows.repartition("page").join(broadcast_if_small(self.pages), "page", "left")
+        tasks, page = 2 ** max(self.pages.rows - 1, 0).bit_length(), F.col("page")
+        rows = packed(docs, address=_address()).selectExpr("*", _page("address", HASH_BITS - self.page_bits))
+        pages = replace(self.pages, frame=self.pages.frame.repartitionById(tasks, page))
+        found = rows.repartitionById(tasks, page).join(broadcast_if_small(pages), "page", "left")
         slot = f"try_element_at(slots, shiftright(address, {HASH_BITS - self.depth}))"
         own = f"filter({slot}, bucket -> shiftright(address, {HASH_BITS} - bucket.depth) = bucket.prefix)"
         return unpacked(found.selectExpr("row", f"get({own}, 0).shard AS shard"), "shard")
@@ -112,22 +120,24 @@ def build_directory(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> Directory:
     count, shallowest, deepest = (n or 0 for n in shards.agg(F.count("*"), F.min("depth"), F.max("depth")).first())
     # A shallow bucket fills several slots. Rare deep ones share a slot rather than double the directory.
     depth = min(deepest, max(shallowest, count.bit_length() + SPARE_DIRECTORY_BITS))
+    page_bits = min(shallowest, MAX_PAGE_BITS)
     first = f"shiftright(shiftleft(prefix, {HASH_BITS} - depth), {HASH_BITS - depth})"
     filled = f"explode(sequence({first}, {first} + shiftleft(1L, greatest({depth} - depth, 0)) - 1)) AS slot"
     pages = (
         shards.selectExpr(filled, "struct(depth, prefix, shard) AS bucket")
         .groupBy("slot")
         .agg(F.collect_list("bucket").alias("buckets"))
-        .groupBy(F.shiftright("slot", depth - shallowest).alias("page"))
+        .groupBy(F.expr(_page("slot", depth - page_bits)))
         .agg(F.expr("map_from_entries(collect_list(struct(slot, buckets))) AS slots"))
     )
-    return Directory(shards, depth, shallowest, stage(pages))
+    return Directory(shards, depth, page_bits, stage(pages))
 
 
 def write_shards(docs: DataFrame, folder: str, max_bytes: int = SHARD_BYTES) -> tuple[DataFrame, DataFrame]:
     """Write one Parquet file per shard under ``folder/documents``, and then their list as ``folder/shards``.
 
     Neither may exist yet. Both are returned as read back; see ``build_directory`` for the shards.
+    All given columns are stored, but one named ``shard`` is replaced. No documents give two empty tables.
     """
     directory = build_directory(docs, max_bytes)
     assigned, reader = directory.assign(docs), docs.sparkSession.read

@@ -53,6 +53,13 @@ def test_the_texts_are_shuffled_once_even_without_a_broadcast(odd_docs, capsys):
     assert "SortMergeJoin" in plan and plan.count("Exchange") == len(["documents", "directory"])
 
 
+def test_shards_of_one_depth_each_get_a_task_of_their_own(spark):
+    docs = spark.range(8_000).selectExpr("id AS doc_id", "'text' AS text")
+    placed = sharding.build_directory(docs, 1_400).assign(docs).selectExpr("shard", "spark_partition_id()").distinct()
+    shards, tasks = zip(*tuples(placed))
+    assert len(shards) == len(set(shards)) == len(set(tasks)) == 32
+
+
 def test_no_documents(no_docs, tmp_path):
     assert [table.collect() for table in sharding.write_shards(no_docs, str(tmp_path))] == [[], []]
 
