@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from graphdigest.llm.batches import column_function
 from graphdigest.llm.columns import hashed, let, or_empty, packed, unpacked, words
 from graphdigest.llm.minhash import Banding, band_hashes, leaders, similarities
+from graphdigest.llm.sieve import sieved
 from graphdigest.operators.components import with_component_ids
 from graphdigest.runtime.joins import broadcast_if_small, fan_out, lookup
 from graphdigest.runtime.staging import Staged, keep, stage
@@ -31,9 +32,6 @@ from graphdigest.runtime.staging import Staged, keep, stage
 # About the most blocks that one row lists.
 BLOCKS_PER_LIST = 256
 
-# The most 64-bit words in a broadcast Bloom filter. Each is meant for four digests.
-SIEVE_WORDS = 1 << 20
-
 
 @dataclass(frozen=True)
 class JoinSettings:
@@ -67,16 +65,8 @@ def _word_hashes(text: Column, ngram: int) -> Column:
 
 
 def _sieved(docs: DataFrame, wanted: Staged) -> DataFrame:
-    """Return each ``row`` and its ``digest``, and whether a Bloom filter of the ``wanted`` digests lets it pass.
-
-    Only those rows need a shuffle. The filter is bounded, so with very many wanted digests more rows pass in vain.
-    """
-    word = f"pmod(xxhash64(digest), {min(wanted.rows // 4 + 1, SIEVE_WORDS)}) AS word"
-    bits = " | ".join(f"shiftleft(1L, pmod(hash({seed}, digest), 64))" for seed in range(4))
-    sieve = wanted.frame.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bits}) AS held"))
-    rows = packed(docs, digest=_digest(), doc_id=F.col("doc_id")).selectExpr("*", word)
-    passes = f"(({bits}) & ~coalesce(held, 0)) = 0 AS may_be_wanted"
-    return rows.join(F.broadcast(sieve), "word", "left").selectExpr("row", "digest", "doc_id", passes)
+    """Return each ``row`` and its ``digest``, and whether that ``may_be_wanted``. Only those rows need a shuffle."""
+    return sieved(packed(docs, digest=_digest(), doc_id=F.col("doc_id")), wanted, "digest")
 
 
 def _first_copies(sieved: DataFrame) -> DataFrame:

@@ -8,12 +8,13 @@ Siddharth and Paepcke, "SpotSigs: Robust and Efficient Near Duplicate Detection
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphdigest.llm.columns import let, or_empty, packed, terms, unpacked
+from graphdigest.llm.sieve import sieved
 from graphdigest.operators.components import with_component_ids
 from graphdigest.runtime.joins import fan_out, lookup
 from graphdigest.runtime.staging import Staged, keep, stage
@@ -158,10 +159,23 @@ def compare_with(fingerprinted: DataFrame, name: str, threshold: float = 0.8, sp
     return unpacked(rows.select("row", "found.*").toDF("row", *names), *names)
 
 
-def _distinct_sets(fingerprinted: DataFrame) -> Staged:
-    """Return each ``fingerprint`` once, with its ``signatures`` and a short ``node_id`` to shuffle in its place."""
-    distinct = fingerprinted.select("fingerprint", "signatures").dropDuplicates(["fingerprint"])
-    return stage(distinct.withColumn("node_id", F.monotonically_increasing_id()))
+def _numbered(fingerprinted: DataFrame, *carried: str) -> Staged:
+    """Stage the signatures once, each row with a short ``node_id`` to shuffle in their place."""
+    rows = fingerprinted.select(*carried, "fingerprint", "signatures")
+    return stage(rows.withColumn("node_id", F.monotonically_increasing_id()))
+
+
+def _distinct_sets(rows: Staged) -> Staged:
+    """Return one row per ``fingerprint``. Only those that may have a copy are shuffled."""
+    copied = stage(rows.frame.groupBy("fingerprint").count().where("count > 1"))
+    marked = sieved(rows.frame, copied, "fingerprint")
+    firsts = keep(marked.where("may_be_wanted").dropDuplicates(["fingerprint"]))
+    return replace(rows, frame=marked.where("NOT may_be_wanted").unionByName(firsts).drop("may_be_wanted"))
+
+
+def _listed_sets(sets: Staged, index: Staged) -> Staged:
+    """Keep the sets that have an entry in the index, and few others. No other can be in a pair."""
+    return stage(sieved(sets.frame, stage(index.frame.select("node_id").distinct()), "node_id").where("may_be_wanted"))
 
 
 def _index(sets: Staged, threshold: float) -> Staged:
@@ -170,7 +184,8 @@ def _index(sets: Staged, threshold: float) -> Staged:
     shared = stage(postings.groupBy("spot").agg(F.count("*").alias("holders")).where("holders > 1"))
     # Signatures that no other set has come first in the order of rarity, and need no entry.
     rest = "row_number() OVER (PARTITION BY node_id ORDER BY holders DESC, spot DESC)"
-    ranked = lookup(postings, shared, "spot").withColumn("rest", F.expr(rest))
+    hopeful = sieved(postings, shared, "spot").where("may_be_wanted").drop("may_be_wanted")
+    ranked = lookup(hopeful, shared, "spot").withColumn("rest", F.expr(rest))
     entries = ranked.where(F.col("rest") >= F.col("length") * threshold - _SLACK).drop("holders")
     return stage(entries.withColumn("part", length_partition(F.col("length"), threshold)))
 
@@ -213,10 +228,10 @@ def similar_fingerprints(fingerprinted: DataFrame, threshold: float = 0.8) -> Da
     fingerprint are one class and are not paired. A set meets only those in its own and the next length partition
     that share one of its rarest signatures. Where groups of near copies can be large, use ``fingerprint_classes``.
     """
-    sets = _distinct_sets(fingerprinted)
+    sets = _distinct_sets(_numbered(fingerprinted))
     index = _index(sets, threshold)
-    pairs = _verified(_candidates(_probes(index, threshold), index, _BUCKET, threshold), sets, threshold)
-    return pairs.selectExpr(
+    candidates = _candidates(_probes(index, threshold), index, _BUCKET, threshold)
+    return _verified(candidates, _listed_sets(sets, index), threshold).selectExpr(
         "least(src_name, dst_name) AS fingerprint", "greatest(src_name, dst_name) AS other_fingerprint", "likeness"
     )
 
@@ -233,14 +248,15 @@ def _pivot_pairs(index: Staged) -> DataFrame:
 def _spanning_links(sets: Staged, threshold: float) -> DataFrame:
     """Return enough links between alike sets to connect the same classes as all of them would."""
     index = _index(sets, threshold)
-    first = keep(_verified(_pivot_pairs(index), sets, threshold).select("src_id", "dst_id"))
+    listed = _listed_sets(sets, index)
+    first = keep(_verified(_pivot_pairs(index), listed, threshold).select("src_id", "dst_id"))
     groups = with_component_ids(sets.frame.select("node_id"), first).select("node_id", "component_id")
     grouped = stage(lookup(index.frame, groups, "node_id"))
 
     present = stage(grouped.frame.select(*_BUCKET, "component_id").distinct())
     probes = _probes(grouped, threshold).withColumnRenamed("component_id", "own")
     abroad = fan_out(probes, present, _BUCKET).where("own != component_id")
-    across = _verified(_candidates(abroad, grouped, [*_BUCKET, "component_id"], threshold), sets, threshold)
+    across = _verified(_candidates(abroad, grouped, [*_BUCKET, "component_id"], threshold), listed, threshold)
     return keep(first.union(across.select("src_id", "dst_id")))
 
 
@@ -253,9 +269,10 @@ def fingerprint_classes(fingerprinted: DataFrame, threshold: float = 0.8) -> Dat
 
     Null and empty texts are one class, and repeated rows each count. Other columns are not returned.
     """
-    rows = keep(fingerprinted.select("doc_id", "fingerprint", "signatures"))
+    rows = _numbered(fingerprinted, "doc_id")
     sets = _distinct_sets(rows)
     components = with_component_ids(sets.frame.select("node_id", "fingerprint"), _spanning_links(sets, threshold))
-    members = keep(lookup(rows.drop("signatures"), components.select("fingerprint", "component_id"), "fingerprint"))
+    named = rows.frame.select("doc_id", "fingerprint")
+    members = keep(lookup(named, components.select("fingerprint", "component_id"), "fingerprint"))
     classes = members.groupBy("component_id").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
     return lookup(members, stage(classes), "component_id").select("doc_id", "fingerprint", "class_id", "class_size")
