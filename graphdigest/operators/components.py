@@ -11,12 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from graphdigest.runtime.files import Folder
 from graphdigest.runtime.joins import lookup, union_all
 from graphdigest.runtime.staging import Staged, keep, scratch_folder, stage
 
 # How many pointers a node follows to its leader.
 POINTER_STEPS = 4
 
+# How many passes go by the order of the ids before it is shuffled.
+ID_ORDER_PASSES = 2
+
+# About how many regions merge in a pass. One that could not grow by this factor is left as it is.
+REGION_GROWTH = 4
+
 
 def _leaders(links: DataFrame, number: int) -> DataFrame:
     """Return every linked ``node_id`` with the ``leader`` that it joins in pass ``number``.
@@ -26,7 +33,7 @@ def _leaders(links: DataFrame, number: int) -> DataFrame:
     """
 
     def place(node: str) -> str:
-        return f"xxhash64({node}, {number // 2})" if number > 1 else node
+        return f"xxhash64({node}, {number // 2})" if number >= ID_ORDER_PASSES else node
 
     earlier = f"IF({place('src_id')} < {place('dst_id')}, src_id, dst_id) AS leader"
     # The joins below would add this filter to one side only, and the two could not share their shuffle.
@@ -55,6 +62,32 @@ def _last_leaders(passes: list[Staged]) -> DataFrame:
     return followed.selectExpr("node_id", "coalesce(last, leader) AS leader")
 
 
+def bounded_regions(nodes: Staged, links: DataFrame, max_weight: int, scratch: Folder) -> DataFrame:
+    """Add to each ``node_id`` and ``weight`` the ``leader`` of a region of nearby nodes within ``max_weight``.
+
+    Regions grow by the passes that find components. Those that would be too heavy together stay apart and stop
+    growing, and a node above the limit is a region of its own.
+    """
+    passes, growing = [], nodes
+    while True:
+        growing = growing.where(f"weight * {REGION_GROWTH} <= {max_weight}")
+        for end in ("src_id", "dst_id"):
+            links = lookup(links, growing.select(f"node_id AS {end}"), end, "semi")
+        remaining = stage(links, scratch)
+        if not remaining.rows:
+            break
+        wishes = keep(lookup(_leaders(remaining.frame, ID_ORDER_PASSES + len(passes)), growing, "node_id"), scratch)
+        # A leader may have joined another region, and a region must be named by one of its own nodes.
+        name = F.expr("min_by(node_id, (node_id != leader, node_id)) AS name")
+        totals = wishes.groupBy("leader").agg(name, F.expr("sum(weight) AS weight"))
+        granted = stage(totals.where(f"weight <= {max_weight}"), scratch)
+        merged = lookup(wishes, granted.select("leader", "name"), "leader").selectExpr("node_id", "name AS leader")
+        passes.append(stage(merged, scratch))
+        links, growing = _contract(remaining.frame, passes[-1]), granted.select("name AS node_id", "weight")
+    alone = nodes.select("node_id", "node_id AS leader")
+    return lookup(_last_leaders([alone, *passes]), nodes, "node_id")
+
+
 def with_component_ids(nodes: DataFrame, links: DataFrame) -> Staged:
     """Add ``component_id``, the least ``node_id`` that chains of ``links`` lead to, and ``component_size``.
 

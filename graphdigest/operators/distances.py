@@ -3,39 +3,25 @@
 from __future__ import annotations
 
 import math
-import uuid
 from collections import defaultdict
+from collections.abc import Iterator
+from heapq import heappop, heappush
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphdigest.operators.adjacency import from_both_ends, neighbor_pairs
+from graphdigest.operators.blocks import BLOCK_ARCS, Arrival, Neighbors, Search, cut_into_blocks, search_blocks
 from graphdigest.runtime.files import Folder
 from graphdigest.runtime.joins import lookup, union_all
-from graphdigest.runtime.staging import ALL_ROWS, Staged, keep, scratch_folder, stage, stage_parts
+from graphdigest.runtime.staging import Log, Staged, keep, scratch_folder, stage, stage_parts
 
-# Sources in the dense core of a graph meet within this many levels. Only if some do not are chains contracted.
+# Sources in the dense core of a graph meet within this many levels. Only if some do not is it cut into blocks.
 PLAIN_LEVELS = 5
 
 WORD_BITS = 64
 
 
-class _Log:
-    """Rows that successive passes add and never rewrite. They are read back as one table, so plans stay short."""
-
-    def __init__(self, scratch: Folder) -> None:
-        self._folder = Folder(scratch.spark, scratch / uuid.uuid4().hex)
-
-    def add(self, rows: DataFrame, condition: str = ALL_ROWS) -> Staged:
-        """Write ``rows``, and return those that meet an SQL condition."""
-        self._schema = rows.schema
-        return stage_parts(rows, condition, folder=self._folder)[0]
-
-    def read(self) -> DataFrame:
-        """Return all rows so far."""
-        return self._folder.spark.read.schema(self._schema).parquet(self._folder.location, recursiveFileLookup=True)
-
-
 def _arcs(edges: DataFrame) -> DataFrame:
     return from_both_ends(edges.where("src_id != dst_id")).drop("is_forward")
 
@@ -53,69 +39,34 @@ def _advance(arcs: DataFrame, frontier: Staged, scratch: Folder) -> tuple[Staged
     return reached.select("neighbor_id AS node_id", "hops", "nearest_id"), rest.select("node_id", "neighbor_id")
 
 
-def _chain_ends(arcs: DataFrame, scratch: Folder, stops: Staged | None = None) -> DataFrame:
-    """Follow each arc straight through nodes with exactly two arcs, to ``end_id`` after ``length`` edges.
+def _settle_nearest(neighbors: Neighbors, known: list[Arrival], offers: list[Arrival]) -> Iterator[Arrival]:
+    """Yield the nodes of a block that the offers bring nearer to a source, or as near to a lesser one."""
+    best = defaultdict(lambda: (math.inf, math.inf))
+    for node, hops, source in known:
+        best[node] = min(best[node], (hops, source))
+    queue = sorted((hops, source, node) for node, hops, source in offers)
+    while queue:
+        hops, source, node = heappop(queue)
+        if (hops, source) < best[node]:
+            best[node] = hops, source
+            yield node, hops, source
+            for neighbor in neighbors[node]:
+                heappush(queue, (hops + 1, source, neighbor))
 
-    In every pass an unfinished walk appends the walk that continues it, so its length doubles. It knows the
-    ``least`` node behind it; meeting that again means a ring without exits, which is dropped. No walk passes
-    one of ``stops``. ``entered_from`` is null unless a walk starts within a chain.
-    """
-    # Of two neighbours, either one is the exclusive or of both with the other.
-    sides = arcs.groupBy("node_id").agg(F.expr("count(*) AS arcs"), F.expr("bit_xor(neighbor_id) AS both"))
-    inner = sides.where("arcs = 2") if stops is None else lookup(sides.where("arcs = 2"), stops, "node_id", "anti")
-    first_steps = lookup(arcs, inner, "node_id", "left").selectExpr(
-        "node_id",
-        "both ^ neighbor_id AS entered_from",
-        "node_id AS last_id",
-        "neighbor_id AS end_id",
-        "1 AS length",
-        "node_id AS least",
-        "false AS is_done",
-    )
-    walks, longest = _Log(scratch), 1
-    growing = walks.add(first_steps)
-    while growing.rows:
-        within_chains = walks.read().where(f"entered_from IS NOT NULL AND (is_done OR length = {longest})")
-        onward = within_chains.selectExpr(
-            "node_id AS end_id", "entered_from AS last_id", "struct(last_id, end_id, length, least) AS more"
-        )
-        longest *= 2
-        joined = lookup(growing.frame, onward, ["last_id", "end_id"], "left").where("NOT least <=> more.least")
-        doubled = joined.selectExpr(
-            "node_id",
-            "entered_from",
-            "coalesce(more.last_id, last_id) AS last_id",
-            "coalesce(more.end_id, end_id) AS end_id",
-            "length + coalesce(more.length, 0) AS length",
-            "least(least, more.least) AS least",
-        )
-        growing = walks.add(doubled.selectExpr("*", f"length < {longest} AS is_done"), "NOT is_done")
-    return walks.read().where("is_done")
-
-
-def _finish_along_chains(arcs: DataFrame, frontier: Staged, scratch: Folder) -> DataFrame:
-    """Return the frontier and all that lies beyond it. A pass crosses whole chains, and writes only improvements."""
-    walks, known = _chain_ends(lookup(arcs, frontier, "node_id", "anti"), scratch), _Log(scratch)
-
-    def best(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("node_id").agg(F.expr("min((hops, nearest_id)) AS best"))
-
-    improved = known.add(frontier.frame)
-    while improved.rows:
-        reached = lookup(walks, improved.select("node_id AS end_id", "hops", "nearest_id"), "end_id")
-        offers = stage(best(reached.selectExpr("node_id", "hops + length AS hops", "nearest_id")), scratch)
-        rivals = best(lookup(known.read(), offers.select("node_id"), "node_id", "semi")).toDF("node_id", "rival")
-        better = offers.frame.join(rivals, "node_id", "left").where("rival IS NULL OR best < rival")
-        improved = known.add(better.selectExpr("node_id", "best.*"))
-    return best(known.read()).selectExpr("node_id", "best.*")
-
-
-def nearest_sources(edges: DataFrame, sources: Staged) -> DataFrame:
+
+def _finish_in_blocks(arcs: Staged, frontier: Staged, scratch: Folder, block_arcs: int) -> DataFrame:
+    """Return the frontier and all that lies beyond it."""
+    blocks = cut_into_blocks(arcs, scratch, block_arcs)
+    arrivals = search_blocks(blocks, frontier.frame, Search("min", _settle_nearest), scratch)
+    return arrivals.groupBy("node_id").agg(F.expr("min((hops, nearest_id)) AS best")).selectExpr("node_id", "best.*")
+
+
+def nearest_sources(edges: DataFrame, sources: Staged, block_arcs: int = BLOCK_ARCS) -> DataFrame:
     """Return every reachable ``node_id`` with its ``hops`` to a source and the least such source as ``nearest_id``.
 
     The dense core of a graph is searched level by level, for as long as that doubles the frontier or
-    halves the unexplored arcs. What is left is thin, and is crossed in passes that do not depend on
-    the length of its chains.
+    halves the unexplored arcs. What is left is thin, and a pass crosses a whole block of it, of about
+    ``block_arcs`` arcs.
     """
     frontier = sources.select("node_id", "0 AS hops", "node_id AS nearest_id")
     arcs, unexplored, levels = _arcs(edges), math.inf, []
@@ -126,28 +77,23 @@ def nearest_sources(edges: DataFrame, sources: Staged) -> DataFrame:
             if not reached.rows:
                 break
             if reached.rows < 2 * frontier.rows and 2 * rest.rows > unexplored:
-                levels.append(_finish_along_chains(rest.frame, reached, scratch))
+                levels.append(_finish_in_blocks(rest, reached, scratch, block_arcs))
                 break
             frontier, arcs, unexplored = reached, rest.frame, rest.rows
         return keep(union_all(*levels))
 
 
-def _contracted(arcs: DataFrame, sources: Staged, scratch: Folder) -> DataFrame:
-    """Drop the leaves that are no sources, and replace each chain by one arc of its ``length``."""
-    degrees = arcs.groupBy("node_id").agg(F.expr("count(*) AS arcs"))
-    leaves = stage(lookup(degrees.where("arcs = 1"), sources, "node_id", "anti"), scratch)
-    for end in ("node_id", "neighbor_id"):
-        arcs = lookup(arcs, leaves.select(f"node_id AS {end}"), end, "anti")
-    chains = _chain_ends(arcs.drop("length"), scratch, sources).where("entered_from IS NULL AND node_id != end_id")
-    shortest = chains.groupBy("node_id", F.expr("end_id AS neighbor_id")).agg(F.expr("min(length) AS length"))
-    return keep(shortest, scratch)
-
-
 def _as_set(words: list[int]) -> int:
     """Join signed words, the lowest first, into one set of bits."""
     return sum(word % 2**WORD_BITS << WORD_BITS * place for place, word in enumerate(words))
 
 
+def _as_words(bits: int, count: int) -> list[int]:
+    """Split a set of bits into ``count`` signed words, the lowest first."""
+    half = 2 ** (WORD_BITS - 1)
+    return [((bits >> WORD_BITS * place) + half) % (2 * half) - half for place in range(count)]
+
+
 def _any_bits(words: list[str]) -> Column:
     return F.expr(f"array({', '.join(f'bit_or({word})' for word in words)}) AS seen")
 
@@ -163,54 +109,74 @@ def _first_visits(offers: Staged, visits: DataFrame, words: list[str]) -> DataFr
     )
 
 
-def _search_all(arcs: DataFrame, numbered: Staged, scratch: Folder, passes: float = math.inf) -> DataFrame | None:
-    """Return after how many ``hops`` the ``searches`` reach each source, or ``None`` if that takes more passes.
+def _search_levels(arcs: DataFrame, numbered: Staged, starts: DataFrame, scratch: Folder) -> DataFrame | None:
+    """Return the arrivals of the searches, level by level, or ``None`` if ``PLAIN_LEVELS`` are not enough.
 
-    A row of the log says that searches arrive at a node, each as one bit. A pass sends the earliest pending
-    arrivals along their arcs. It ends when all searches that are still running have met each other.
+    It ends when all searches that are still running have met each other.
     """
-    words = [f"word{place}" for place in range(numbered.rows // WORD_BITS + 1)]
-    own_bit = f"shiftleft(1L, number % {WORD_BITS})"
-    starts = [f"IF(number div {WORD_BITS} = {place}, {own_bit}, 0L) AS {word}" for place, word in enumerate(words)]
-
-    arrivals, met = _Log(scratch), defaultdict(int)
-    pending = arrivals.add(numbered.frame.selectExpr("node_id", "0 AS hops", *starts))
+    words, arrivals, met = starts.columns[2:], Log(scratch, starts.schema), defaultdict(int)
+    pending, level = arrivals.add(starts), 0
     while pending.rows:
-        now, running = pending.frame.agg(F.min("hops")).first()[0], 0
         # At most one row per source, and one without a number for all other arrivals.
-        just_reached = F.expr(f"IF(hops = {now}, number, NULL)")
-        by_source = lookup(pending.frame, numbered, "node_id", "left").groupBy(just_reached)
+        by_source, running = lookup(pending.frame, numbered, "node_id", "left").groupBy("number"), 0
         for number, searches in by_source.agg(_any_bits(words)).collect():
             running |= _as_set(searches)
             met[number] |= _as_set(searches)
         if all(not running & ~met[number] for number in range(numbered.rows) if running >> number & 1):
             break
-        if (passes := passes - 1) < 0:
+        if (level := level + 1) > PLAIN_LEVELS:
             return None
-        sent = lookup(arcs, pending.where(f"hops = {now}"), "node_id")
-        offers = union_all(
-            sent.selectExpr("neighbor_id AS node_id", "hops + length AS hops", *words),
-            pending.frame.where(f"hops > {now}"),
-        )
+        offers = lookup(arcs, pending, "node_id").selectExpr("neighbor_id AS node_id", "hops + 1 AS hops", *words)
         merged = offers.groupBy("node_id", "hops").agg(*(F.expr(f"bit_or({word}) AS {word}") for word in words))
-        pending = arrivals.add(_first_visits(stage(merged, scratch), arrivals.read().where(f"hops <= {now}"), words))
-    return lookup(arrivals.read(), numbered, "node_id").select("number", "hops", F.array(*words).alias("searches"))
+        pending = arrivals.add(_first_visits(stage(merged, scratch), arrivals.read(), words))
+    return arrivals.read()
 
 
-def pairwise_distances(edges: DataFrame, sources: Staged) -> DataFrame:
+def _settle_searches(neighbors: Neighbors, known: list[Arrival], offers: list[Arrival]) -> Iterator[Arrival]:
+    """Yield where in a block the offered searches arrive sooner than known. Those that arrive together walk as one."""
+    queue = sorted(
+        (hops, node, is_offer, _as_set(words))
+        for is_offer, arrivals in ((False, known), (True, offers))
+        for node, hops, *words in arrivals
+    )
+    seen = defaultdict(int)
+    while queue:
+        hops, node, is_offer, searches = heappop(queue)
+        while queue and queue[0][:3] == (hops, node, is_offer):
+            searches |= heappop(queue)[3]
+        first = searches & ~seen[node]
+        seen[node] |= searches
+        if is_offer and first:
+            yield node, hops, *_as_words(first, len(offers[0]) - 2)
+            for neighbor in neighbors[node]:
+                if first & ~seen[neighbor]:
+                    heappush(queue, (hops + 1, neighbor, True, first))
+
+
+def _own_bits(numbered: Staged) -> DataFrame:
+    """Start one search at each source. In an arrival, each search that reaches the node is one bit of the words."""
+    own_bit, places = f"shiftleft(1L, number % {WORD_BITS})", range(numbered.rows // WORD_BITS + 1)
+    words = [f"IF(number div {WORD_BITS} = {place}, {own_bit}, 0L) AS word{place}" for place in places]
+    return numbered.frame.selectExpr("node_id", "0 AS hops", *words)
+
+
+def pairwise_distances(edges: DataFrame, sources: Staged, block_arcs: int = BLOCK_ARCS) -> DataFrame:
     """Return ``low_id``, ``high_id`` and ``hops`` for every two of a few sources; null where nothing joins them.
 
     All searches run together, as in Then et al., "The More the Merrier: Efficient Multi-Source Graph
-    Traversal" (2014). The edges are read once, and a chain costs passes by the logarithm of its length.
+    Traversal" (2014). The edges are read once. If some sources lie far apart, a pass crosses a whole block
+    of about ``block_arcs`` arcs.
     """
     numbered = stage(sources.frame.selectExpr("node_id", "row_number() OVER (ORDER BY node_id) - 1 AS number"))
-    lows = "explode(sequence(0, number - 1)) AS low"
+    starts, lows = _own_bits(numbered), "explode(sequence(0, number - 1)) AS low"
     with scratch_folder(edges.sparkSession) as scratch:
-        arcs = keep(neighbor_pairs(edges.where("src_id != dst_id")).drop("edge_count"), scratch)
-        arcs = arcs.selectExpr("*", "1 AS length")
-        found = _search_all(arcs, numbered, scratch, PLAIN_LEVELS)
-        if found is None:
-            found = _search_all(_contracted(arcs, sources, scratch), numbered, scratch)
+        arcs = stage(neighbor_pairs(edges.where("src_id != dst_id")).select("node_id", "neighbor_id"), scratch)
+        arrivals = _search_levels(arcs.frame, numbered, starts, scratch)
+        if arrivals is None:
+            blocks = cut_into_blocks(arcs, scratch, block_arcs)
+            arrivals = search_blocks(blocks, starts, Search("bit_or", _settle_searches), scratch, reports_all=False)
+        found = lookup(arrivals, numbered, "node_id")
+        found = found.select("number", "hops", F.array(*starts.columns[2:]).alias("searches"))
         has_met = f"getbit(searches[low div {WORD_BITS}], low % {WORD_BITS}) = 1"
         meetings = found.where("number > 0").selectExpr("*", lows).groupBy("number", "low")
         shortest = keep(meetings.agg(F.expr(f"min(IF({has_met}, hops, NULL)) AS hops")))

@@ -153,6 +153,24 @@ def stage_parts(frame: DataFrame, *conditions: str, folder: Folder | None = None
     ]
 
 
+class Log:
+    """Rows that successive passes add and never rewrite. They are read back as one table, so plans stay short."""
+
+    def __init__(self, scratch: Folder, schema: T.StructType) -> None:
+        self._folder, self._schema, self._is_new = Folder(scratch.spark, scratch / uuid.uuid4().hex), schema, True
+
+    def add(self, rows: DataFrame) -> Staged:
+        """Write ``rows``, and return them as stored."""
+        self._is_new = False
+        return stage(rows, self._folder)
+
+    def read(self) -> DataFrame:
+        """Return all rows so far."""
+        if self._is_new:
+            return local_table(self._folder.spark, [], self._schema)
+        return self._folder.spark.read.schema(self._schema).parquet(self._folder.location, recursiveFileLookup=True)
+
+
 def local_table(spark: SparkSession, rows: Sequence[Sequence], schema: str | T.StructType) -> DataFrame:
     """Turn a few rows of job metadata into a frame whose size Spark knows, without Python workers."""
     struct = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema

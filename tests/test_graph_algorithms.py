@@ -6,10 +6,11 @@ from random import Random
 
 import pytest
 
-from graphdigest.operators import distances
+from graphdigest.operators.blocks import cut_into_blocks
 from graphdigest.operators.components import graph_components
 from graphdigest.operators.distances import nearest_sources, pairwise_distances
-from graphdigest.runtime.staging import stage, stage_parts
+from graphdigest.runtime import staging
+from graphdigest.runtime.staging import scratch_folder, stage, stage_parts
 from tests import brute_force, worlds
 from tests.support import bag, frame, tuples
 
@@ -19,6 +20,28 @@ def rule_nodes(on_odd):
     return sorted(row[0] for row in on_odd.stated("rule_nodes"))
 
 
+@pytest.fixture
+def writes(monkeypatch):
+    """One entry for every table that is staged during a test."""
+    staged = []
+
+    def counted(*arguments, **options):
+        staged.append(None)
+        return stage_parts(*arguments, **options)
+
+    monkeypatch.setattr(staging, "stage_parts", counted)
+    return staged
+
+
+def grid(width, length):
+    nodes = range(width * length)
+    return [(n, n + 1) for n in nodes if (n + 1) % width] + [(n - width, n) for n in nodes[width:]]
+
+
+def all_nearest(edges, sources):
+    return Counter((node, *best) for node, best in brute_force.nearest(edges, sources).items())
+
+
 def ids(spark, values):
     return frame(spark, [(value,) for value in values], "node_id long")
 
@@ -62,20 +85,42 @@ def test_nearest_sources_along_long_chains_rings_and_loops(spark):
     assert bag(found.select("node_id", "hops", "nearest_id")) == expected
 
 
-def test_a_long_chain_between_sources_takes_few_passes(spark, monkeypatch):
+def test_a_long_chain_between_sources_takes_few_passes(spark, writes):
     legs = [(node, -node) for node in range(100, 400)]
     edges = worlds.edge_rows([*pairwise(range(2001)), *legs, *pairwise([500, *range(3000, 3100), 700]), (9000, 9001)])
-    sources, writes = [0, 1, 1500, 2000, 9000, 9999], []
-
-    def counted(*arguments, **options):
-        writes.append(None)
-        return stage_parts(*arguments, **options)
-
-    monkeypatch.setattr(distances, "stage_parts", counted)
+    sources = [0, 1, 1500, 2000, 9000, 9999]
     found = pairwise_distances(frame(spark, edges, "graph_edges"), stage(ids(spark, sources)))
     assert bag(found) == all_distances(edges, sources) and len(writes) < 50
 
 
+@pytest.mark.parametrize("width, length", [(2, 1500), (40, 40)])
+def test_junctions_cost_no_passes(spark, writes, width, length):
+    edges, sources = worlds.edge_rows(grid(width, length)), [0, 777, width * length - 1]
+    table, starts = frame(spark, edges, "graph_edges"), stage(ids(spark, sources))
+    assert bag(nearest_sources(table, starts)) == all_nearest(edges, sources)
+    assert bag(pairwise_distances(table, starts)) == all_distances(edges, sources)
+    assert len(writes) < 30
+
+
+def test_searches_that_cross_many_blocks(spark):
+    spokes = [(-1, node) for node in (0, *range(1000, 1300))]
+    edges = worlds.edge_rows([*grid(3, 70), *spokes, (20, 150), (5000, 5001)])
+    table, few, many = frame(spark, edges, "graph_edges"), [209, 100, 9999], [*range(0, 210, 3), 1000, 5000, 9999]
+    assert bag(nearest_sources(table, stage(ids(spark, few)), block_arcs=200)) == all_nearest(edges, few)
+    assert bag(pairwise_distances(table, stage(ids(spark, many)), block_arcs=200)) == all_distances(edges, many)
+
+
+def test_blocks_are_bounded_and_keep_neighbours_together(spark):
+    links = [*grid(2, 600), *((-1, node) for node in range(2000, 2900))]
+    both_ways = [*links, *(link[::-1] for link in links)]
+    with scratch_folder(spark) as scratch:
+        blocks = cut_into_blocks(stage(frame(spark, both_ways, "node_id long, neighbor_id long")), scratch, 200)
+        inner, crossing = tuples(blocks.inner.frame), tuples(blocks.crossing.frame)
+    assert Counter(arc[1:] for arc in inner + crossing) == Counter(both_ways)
+    assert max(Counter(block for block, *_ in inner).values()) <= 200
+    assert not any(-1 in arc[1:] for arc in inner) and len(inner) > 0.85 * 2 * len(grid(2, 600))
+
+
 def test_distances_among_more_sources_than_fit_one_word(spark):
     random = Random(4)
     edges = worlds.edge_rows([(random.randrange(150), random.randrange(20)) for _ in range(260)] + [(200, 202)])
