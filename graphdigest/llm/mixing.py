@@ -18,11 +18,14 @@ from graphdigest.llm.columns import let, null_last_key, packed, unpacked, words
 from graphdigest.llm.ranges import range_count, sum_before
 from graphdigest.operators.ranking import with_places
 from graphdigest.runtime.joins import broadcast_if_small, lookup
-from graphdigest.runtime.staging import keep, stage
+from graphdigest.runtime.staging import Staged, keep, scratch_folder, stage
 
 Schedule = Sequence[float]
 Schedules = Mapping[str | None, Schedule] | Sequence[Schedule]
 
+# A document is long if fewer than this many of its size make up its source, so no source has as many long ones.
+LONG_PER_SOURCE = 256
+
 
 def _curve(schedule: Schedule) -> Column:
     """Return a schedule's ``weights``, their running integral by step as ``demand``, and their mean ``weight``."""
@@ -90,17 +93,52 @@ def _in_cells(docs: DataFrame, seed: int) -> DataFrame:
     return packed(docs, origin=null_last_key("source"), size=F.size(words()).cast("long"), draw=draw, cell=cell)
 
 
+def _long_documents(sizes: DataFrame, sources: Staged) -> Staged:
+    """Give each long document a ``new_cell`` before or after all others, so that a target ends among short ones.
+
+    They are tried in shuffled order against the ``rest``, the words of the last pass over their source. One comes
+    first if it fits that, and either keeps the long ones to their share of it or is needed to fill it.
+    """
+    long = lookup(sizes, sources, "origin").where(f"size * {LONG_PER_SOURCE} > source_size")
+    copies = long.groupBy("origin", "source_size", F.expr("target % source_size AS rest"), "draw", "size")
+    listed = (
+        copies.agg(F.sum("size").alias("words"))
+        .groupBy("origin", "source_size", "rest")
+        .agg(F.expr("sort_array(collect_list(struct(draw, size, words))) AS docs"), F.expr("sum(words) AS long_words"))
+    )
+    is_wanted = """head.words + doc.words / 2 <= rest * long_words / source_size
+        OR head.words + source_size - long_words < rest"""
+    firsts = f"""aggregate(docs, struct(0L AS words, CAST(array() AS array<bigint>) AS draws), (head, doc) -> IF(
+        head.words + doc.words <= rest AND ({is_wanted}),
+        struct(head.words + doc.words AS words, array_append(head.draws, doc.draw) AS draws), head)).draws AS firsts"""
+    # Those that come last ascend by size, since the first of them may yet be taken.
+    new_cell = f"IF(array_contains(firsts, draw), -1, size) * {range_count(sizes.sparkSession)} AS new_cell"
+    decided = listed.selectExpr("origin", "docs", firsts).selectExpr("origin", "firsts", "inline(docs)")
+    return stage(decided.selectExpr("origin", "draw", "size", new_cell))
+
+
+def _moved(rows: DataFrame, long: Staged) -> DataFrame:
+    marked = lookup(rows, long, ["origin", "draw", "size"], "left")
+    return marked.withColumn("cell", F.coalesce("new_cell", "cell")).drop("new_cell")
+
+
 def _plan(rows: DataFrame, schedules: Schedules, share: float, max_repeats: int) -> DataFrame:
     if not schedules or share < 0 or max_repeats < 1:
         raise ValueError("A mix needs a schedule, a share of at least 0 and at least one pass over a source.")
-    cells = keep(rows.groupBy("origin", "cell").agg(F.sum("size").alias("cell_size")))
-    sources = stage(_with_curves(cells.groupBy("origin").agg(F.sum("cell_size").alias("source_size")), schedules))
-    rate = _words_per_weight(sources.frame, share, max_repeats)
-    starts = cells.select("origin", "cell", sum_before("cell_size", ["cell"], ["origin"]).alias("cell_start"))
+    with scratch_folder(rows.sparkSession) as scratch:
+        sizes = keep(rows.select("origin", "cell", "draw", "size"), scratch)
+        sources = stage(_with_curves(sizes.groupBy("origin").agg(F.sum("size").alias("source_size")), schedules))
+        rate = _words_per_weight(sources.frame, share, max_repeats)
+        target = F.least(F.col("weight") * rate, F.col("source_size") * float(max_repeats))
+        sources = stage(sources.frame.withColumn("target", target))
+        long = _long_documents(sizes, sources.select("origin", "source_size", "target"))
+        cells = _moved(sizes, long).groupBy("origin", "cell").agg(F.sum("size").alias("cell_size"))
+        starts = cells.select("origin", "cell", sum_before("cell_size", ["cell"], ["origin"]).alias("cell_start"))
+        layout = stage(lookup(starts, sources, "origin"))
     return (
-        rows.withColumn("start_in_cell", sum_before("size", ["draw", "size"], ["origin", "cell"]))
-        .join(broadcast_if_small(stage(lookup(starts, sources, "origin"))), ["origin", "cell"], "left")
-        .withColumn("target", F.least(F.col("weight") * rate, F.col("source_size") * float(max_repeats)))
+        _moved(rows, long)
+        .withColumn("start_in_cell", sum_before("size", ["draw", "size"], ["origin", "cell"]))
+        .join(broadcast_if_small(layout), ["origin", "cell"], "left")
         .withColumn("positions", _positions(max_repeats))
     )
 
@@ -117,8 +155,10 @@ def plan_mix(
 
     The targets add up to ``share`` of all words, but none exceeds ``max_repeats`` times its source. A source is
     read in an order shuffled by ``seed``, as often as needed, so it misses its target by half a document at most.
+    Its few long documents are read first or last, so that short ones fill the target as far as there are any.
     A document has one position from 0 to 1 for each time that it is taken; one without words is never taken.
     Repeated rows are documents of their own, read one after another. The plan does not depend on partitioning.
+    A given column with the name of an added one is replaced, and no documents give no rows.
     """
     rows = _in_cells(docs, seed).withColumn("row", F.col("row").dropFields("text"))
     return unpacked(_plan(rows, schedules, share, max_repeats), "size", "source_size", "target", "positions")

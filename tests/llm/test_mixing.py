@@ -55,6 +55,17 @@ def test_sources_follow_their_schedules_in_the_sorted_stream(spark):
     assert served == pytest.approx({"rising": target, "early": target}, abs=3.5)
 
 
+@pytest.mark.parametrize("share", [0.1, 0.45, 0.9, 1.5])
+def test_short_documents_fill_the_gap_that_long_ones_leave(spark, share):
+    sizes = [2000, 2100, *(1 + n % 7 for n in range(300))]
+    rows = [("word " * size, "en", source) for source in "abcdef" for size in sizes]
+    docs = frame(spark, [(n, *row) for n, row in enumerate(rows)], DOCUMENTS)
+    taken = Counter()
+    for row in plan_mix(docs, [[1]], share).collect():
+        taken[row.source] += row.size * len(row.positions)
+    assert taken == pytest.approx(dict.fromkeys("abcdef", share * sum(sizes)), abs=3.5)
+
+
 def test_odd_rows_get_the_same_plan_however_they_are_partitioned(spark, odd_docs):
     planned, shown = plan_mix(odd_docs, queries.CURRICULUM), ("doc_id", "size", "source_size", "target", "positions")
     assert "text" not in planned.columns and keeps_other_columns(planned.selectExpr("*", "'' AS text"), *shown)
