@@ -7,7 +7,8 @@
 4. The connected components of those pointers are the classes.
 
 A text is in one block, so a pair is in one tile and is counted once. No bucket is capped, and pairs are never rows:
-a large group of near copies becomes many tiles of bounded size.
+a large group of near copies becomes many tiles of bounded size. Where only the classes are wanted, such a crowd is
+first joined up block by block, and the tiles within what is already connected are left out.
 """
 
 from __future__ import annotations
@@ -27,11 +28,14 @@ from graphdigest.llm.minhash import Banding, band_hashes, leaders, similarities
 from graphdigest.llm.sieve import sieved
 from graphdigest.operators.components import with_component_ids
 from graphdigest.runtime.joins import broadcast_if_small, fan_out, lookup
-from graphdigest.runtime.staging import Staged, keep, stage
+from graphdigest.runtime.staging import ALL_ROWS, Staged, keep, stage, stage_parts
 
 # About the most blocks that one row lists.
 BLOCKS_PER_LIST = 256
 
+# How many texts visit each block of a crowd, to connect it with the other blocks.
+PIVOTS_PER_BLOCK = 8
+
 
 @dataclass(frozen=True)
 class JoinSettings:
@@ -89,32 +93,42 @@ def _distinct_texts(docs: DataFrame, settings: JoinSettings) -> Staged:
     return stage(texts.withColumn("node_id", F.monotonically_increasing_id()))
 
 
-def _in_blocks(texts: DataFrame, settings: JoinSettings) -> Staged:
-    """Return each ``node_id`` with every ``bucket`` that it shares, and the one ``block`` that it is packed into."""
+def _shared_buckets(texts: DataFrame) -> DataFrame:
+    """Return each ``node_id`` with every ``bucket`` that it shares, and the least text of that bucket as ``home``."""
     entries = texts.selectExpr("node_id", "n_bytes", "explode(buckets) AS bucket")
     buckets = entries.groupBy("bucket").agg(F.min("node_id").alias("home"), F.count("*").alias("members"))
     members = keep(lookup(entries, stage(buckets.where("members > 1").drop("members")), "bucket"))
+    return members.selectExpr("*", "boolean(NULL) AS is_joined")
+
 
+def _blocks(members: DataFrame, settings: JoinSettings) -> list[Staged]:
+    """Pack the texts by their least ``home``. Return ``node_id`` and ``block`` of all, and of those in a crowd."""
     least_load = settings.block_bytes / settings.block_texts
     homes = members.groupBy("node_id").agg(
         F.min("home").alias("home"), F.greatest(F.max("n_bytes"), F.lit(least_load)).alias("load")
     )
-    cuts = homes.groupBy("home").agg(F.ceil(F.sum("load") / settings.block_bytes).alias("blocks"))
-    blocks = lookup(homes, cuts, "home").selectExpr("node_id", "xxhash64(home, pmod(hash(node_id), blocks)) AS block")
-    return stage(lookup(members.select("node_id", "bucket"), stage(blocks), "node_id"))
+    totals = homes.groupBy("home").agg(F.count("*").alias("texts"), F.sum("load").alias("bytes"))
+    count = f"ceil(bytes / {settings.block_bytes})"
+    block = f"xxhash64(home, pmod(hash(node_id), {count})) AS block"
+    packed_texts = lookup(homes, totals, "home", "left").selectExpr("node_id", block, "texts")
+    parts = stage_parts(packed_texts, ALL_ROWS, f"texts > {settings.block_texts}")
+    return [part.select("node_id", "block") for part in parts]
 
 
-def _routes(placed: Staged) -> DataFrame:
+def _routes(members: DataFrame, blocks: Staged) -> DataFrame:
     """Return each ``node_id`` and its ``block`` with every ``other_block`` in which it has a candidate.
 
     Most buckets of a text name the same blocks, so these travel in short lists and are merged before they become rows.
+    A text that ``is_joined`` looks under the complement of its bucket, where only those that are not are listed.
     """
-    present = keep(placed.frame.select("bucket", "block").distinct())
+    placed = stage(lookup(members.select("node_id", "bucket", "is_joined"), blocks, "node_id"))
+    listed_under = "explode(IF(NOT is_joined, array(bucket, ~bucket), array(bucket))) AS bucket"
+    present = keep(placed.frame.selectExpr(listed_under, "block").distinct())
     most = present.groupBy("bucket").count().agg(F.max("count")).first()[0] or 1
     list_no = F.pmod("block", F.lit(math.ceil(most / BLOCKS_PER_LIST))).alias("list_no")
     lists = present.groupBy("bucket", list_no).agg(F.collect_list("block").alias("others"))
     return (
-        fan_out(placed, lists, "bucket")
+        fan_out(placed.select("node_id", "block", "IF(is_joined, ~bucket, bucket) AS bucket"), lists, "bucket")
         .groupBy("node_id", "block", "list_no")
         .agg(F.expr("array_distinct(flatten(collect_list(others))) AS others"))
         .selectExpr("node_id", "block", "explode(others) AS other_block")
@@ -135,35 +149,81 @@ def _verify(settings: JoinSettings, tile: pa.Table) -> pa.Table:
     return pa.table({"node_id": nodes, "links": links, "leader": nodes[leaders(linked)]}).filter(links > 0)
 
 
-def _verified(docs: DataFrame, texts: Staged, settings: JoinSettings) -> DataFrame:
-    facts = texts.select("node_id", "digest", "copies")
-    routes = stage(lookup(_routes(_in_blocks(texts.frame, settings)), facts, "node_id"))
+def _verified(docs: DataFrame, texts: Staged, routes: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Send the texts along their ``routes``, and return what ``_verify`` finds in each tile."""
+    sent = stage(lookup(routes, texts.select("node_id", "digest", "copies"), "node_id"))
     tile = [F.least("block", "other_block").alias("low"), F.greatest("block", "other_block").alias("high")]
 
     def verify(texts_of_tile: pa.Table) -> pa.Table:
         return _verify(settings, texts_of_tile)
 
     return keep(
-        _first_copies(_sieved(docs.select("doc_id", "text"), routes))
-        .join(broadcast_if_small(routes), "digest")
+        _first_copies(_sieved(docs.select("doc_id", "text"), sent))
+        .join(broadcast_if_small(sent), "digest")
         .select(*tile, "block", "node_id", "copies", _word_hashes(F.col("row.text"), settings.ngram).alias("words"))
         .groupBy("low", "high")
         .applyInArrow(verify, "node_id long, links long, leader long")
     )
 
 
-def _classes(docs: DataFrame, settings: JoinSettings) -> Staged:
+def _pointers(verified: DataFrame) -> DataFrame:
+    return verified.where("node_id != leader").selectExpr("node_id AS src_id", "leader AS dst_id")
+
+
+def _crowd_routes(members: DataFrame, crowded: Staged) -> DataFrame:
+    """Make each crowded block a tile, with the texts that head most of its buckets as pivots."""
+    votes = lookup(members, crowded, "node_id").groupBy("block", "home").count()
+    ranked = votes.selectExpr("*", "row_number() OVER (PARTITION BY block ORDER BY count DESC, home) AS place")
+    pivots = ranked.where(f"place <= {PIVOTS_PER_BLOCK}").selectExpr("home AS node_id", "block")
+    return crowded.frame.union(pivots).distinct().selectExpr("*", "block AS other_block")
+
+
+def _still_open(members: DataFrame, verified: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Drop the buckets that lie within one large connected group, and give each such group a ``home`` of its own.
+
+    In the other buckets, a text ``is_joined`` if it belongs to the largest group there; null if there is none.
+    """
+    groups = with_component_ids(verified.select("node_id").distinct(), _pointers(verified))
+    large = groups.where(f"2 * component_size > {settings.block_texts}")
+    marked = lookup(members, large, "node_id", "left")
+    buckets = marked.groupBy("bucket").agg(
+        F.expr("max_by(component_id, (component_size, component_id)) AS largest"),
+        F.expr("count(component_id) < count(*) OR min(component_id) < max(component_id) AS is_open"),
+    )
+    return keep(
+        lookup(marked, stage(buckets.where("is_open")), "bucket").selectExpr(
+            "node_id",
+            "n_bytes",
+            "bucket",
+            "coalesce(~component_id, home) AS home",
+            "IF(largest IS NULL, NULL, component_id <=> largest) AS is_joined",
+        )
+    )
+
+
+def _links(docs: DataFrame, texts: Staged, settings: JoinSettings, counts_links: bool) -> DataFrame:
+    """Verify all candidates if it ``counts_links``, and else enough of them to connect the same classes."""
+    members = _shared_buckets(texts.frame)
+    blocks, crowded = _blocks(members, settings)
+    if counts_links or not crowded.rows:
+        return _verified(docs, texts, _routes(members, blocks), settings)
+    within = _verified(docs, texts, _crowd_routes(members, crowded), settings)
+    members = _still_open(members, within, settings)
+    blocks, _ = _blocks(members, settings)
+    return within.union(_verified(docs, texts, _routes(members, blocks), settings))
+
+
+def _classes(docs: DataFrame, settings: JoinSettings, counts_links: bool = True) -> Staged:
     """Describe by its ``digest`` every text that has a copy or a link. One text per class ``is_first``."""
     texts = _distinct_texts(docs, settings)
-    verified = _verified(docs, texts, settings)
+    verified = _links(docs, texts, settings, counts_links)
     degrees = stage(verified.groupBy("node_id").agg(F.sum("links").alias("links")))
     nodes = (
         lookup(texts.frame, degrees, "node_id", "left")
         .selectExpr("node_id", "digest", "doc_id", "copies", "copies - 1 + coalesce(links, 0) AS n_links")
         .where("n_links > 0")
     )
-    pointers = verified.where("node_id != leader").selectExpr("node_id AS src_id", "leader AS dst_id")
-    members = with_component_ids(nodes, pointers).frame
+    members = with_component_ids(nodes, _pointers(verified)).frame
     classes = members.groupBy("component_id").agg(
         F.expr("min(struct(doc_id IS NULL, doc_id, digest)) AS head"), F.sum("copies").alias("class_size")
     )
@@ -191,8 +251,9 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     """Keep exactly one row of each class of ``jaccard_join``: that with the least id, with all its columns.
 
     Of repeated rows one stays, and so does one of all texts without words. No documents give no rows.
+    No links are counted, so a large group of copies that are alike among themselves costs linear work.
     """
-    classes = _classes(docs, settings)
+    classes = _classes(docs, settings, counts_links=False)
     rows, later = _sieved(docs, classes), classes.where("NOT is_first").select("digest")
     heads = _first_copies(rows).join(broadcast_if_small(later), "digest", "anti")
     return unpacked(rows.where("NOT may_be_wanted")).union(unpacked(heads))

@@ -11,6 +11,7 @@ import pytest
 from graphdigest.llm import queries
 from graphdigest.llm.jaccard_join import JoinSettings, drop_near_duplicates, jaccard_join
 from graphdigest.llm.minhash import Banding, band_hashes
+from tests.events import recorded
 from tests.llm.texts import ODD_ROWS, documents, keeps_other_columns, prose, split_words
 from tests.support import bag
 
@@ -88,6 +89,21 @@ def test_one_row_of_each_class_stays(odd_docs):
     assert keeps_other_columns(kept)
 
 
+def test_joining_up_crowds_first_keeps_the_same_documents(spark, crowded):
+    kept = drop_near_duplicates(documents(spark, crowded), JoinSettings(block_texts=16))
+    assert bag(kept.select("doc_id")) == Counter({(class_id,) for _, class_id, *_ in all_pairs([*enumerate(crowded)])})
+
+
+def test_a_crowd_of_near_copies_is_dropped_in_linear_work(spark, tmp_path):
+    # Made-up near copies, and one text that shares some of their buckets but is like none of them.
+    story, count = prose(7, 100), 3_000
+    texts = [*(f"{story} copy{number}" for number in range(count)), f"{story} {prose(8, 30)}"]
+    with recorded(spark, tmp_path) as work:
+        kept = drop_near_duplicates(documents(spark, texts), JoinSettings(block_texts=64))
+        assert bag(kept.select("doc_id")) == Counter([(0,), (count,)])
+    assert count <= sum(work.rows_per_task("FlatMapGroupsInArrow")) < 2 * count
+
+
 def test_no_documents(no_docs):
     assert jaccard_join(no_docs).collect() == []
 
