@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from graphdigest.graph import Graph
 from graphdigest.operators.requests import HAS_KNOWN_MODE, SeededRequests, distinct_requests
 from graphdigest.plans.personalized import request_paths, seed_requests
-from graphdigest.runtime.joins import lookup, matching, union_all
+from graphdigest.runtime.joins import fetched, lookup, union_all
 from graphdigest.runtime.staging import stage
 from graphdigest.sources.store import STORED_FILE, Store, append
 
@@ -71,7 +71,7 @@ def serve_requests(
     pending = distinct_requests(requests)
     if REPORTS in store:
         offered = stage(pending)
-        finished = matching(store.read(REPORTS), offered, "request_id").selectExpr("request_id")
+        finished = fetched(store.read(REPORTS), offered, "request_id").selectExpr("request_id")
         unfinished = stage(lookup(offered.frame, finished, "request_id", "anti"))
         if not unfinished.rows:
             return store

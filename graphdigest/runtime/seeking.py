@@ -10,6 +10,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from graphdigest.runtime.staging import fresh_folder
+
 # A filter names at most this many values. More would touch a large share of the pages anyway.
 MAX_SOUGHT_VALUES = 500
 
@@ -23,6 +25,13 @@ def seekable(rows: DataFrame, *order: str) -> DataFrameWriter:
     return rows.sortWithinPartitions(*order).write.options(**sizes)
 
 
+def seekable_copy(rows: DataFrame, *order: str) -> DataFrame:
+    """Copy a table to the shared folder in ranges of ``order``, for a job that seeks in it again and again."""
+    location = fresh_folder(rows.sparkSession, "sorted")
+    seekable(rows.repartitionByRange(*order), *order).parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
 def is_one_of(column: str, values: Sequence[int | str]) -> str:
     """Return SQL that tests each value apart. Of an ``IN`` list, the page index would use only the two extremes."""
     if len(values) > 1:

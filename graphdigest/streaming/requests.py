@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from graphdigest.graph import Graph
 from graphdigest.plans.indexing import build_index
 from graphdigest.plans.serving import serve_requests
+from graphdigest.runtime.seeking import seekable_copy, sought
+from graphdigest.sources.store import Store
 from graphdigest.streaming.batches import into_store
 
 
 def answer_requests(graph: Graph, events: DataFrame, requests: DataFrame, output: str) -> DataStreamWriter:
     """Serve a stream of requests into the tables of ``plans.serving``. The graph and ``events`` are static.
 
-    A graph without an index gets one in ``output`` first, so that a batch reads only the hops that it walks. The graph
-    is mined, and its general summary built, only for the first batch that needs them. A redelivered request already
-    has a report and is passed over.
+    A graph without an index gets one in ``output`` first, and the events are sorted by user. So a small batch reads
+    only the events of its users and the hops that it walks. The graph is mined, and its general summary built, only
+    for the first batch that needs them. A redelivered request already has a report and is passed over.
     """
     graph.index = graph.index or build_index(graph, output)
-    return into_store(requests, output, partial(serve_requests, graph, events, keep_general=True))
+    by_user = seekable_copy(events, "user_id", "event_id")
+
+    def serve(batch: DataFrame, store: Store) -> None:
+        serve_requests(graph, sought(by_user, batch, "user_id"), batch, store, keep_general=True)
+
+    return into_store(requests, output, serve)

@@ -70,7 +70,8 @@ def test_a_small_request_reads_under_a_twentieth_of_the_edges(spark, large, tmp_
 
 
 def test_so_does_a_small_batch_of_a_stream(spark, large, tmp_path):
-    events = [(1, 7, worlds.START, "add", "Person", "person 1000")]
+    users = (number * 7919 % 50_000 for number in range(50_000))
+    events = [(number, user, worlds.START, "add", "Person", "person 1000") for number, user in enumerate(users)]
     requests = [(n, 7, worlds.START, mode, None) for n, mode in enumerate(["Strict", "Loose"])]
     graph = StoredGraph(spark, write_tables(large, {"interest_events": events, "summary_requests": requests}))
     graph.prepare("naming")
