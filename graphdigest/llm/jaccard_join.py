@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from graphdigest.llm.batches import column_function
 from graphdigest.llm.columns import hashed, let, or_empty, packed, unpacked, words
 from graphdigest.llm.minhash import Banding, band_hashes, leaders, similarities
+from graphdigest.llm.ranges import range_count
 from graphdigest.llm.sieve import sieved
 from graphdigest.operators.components import with_component_ids
 from graphdigest.runtime.joins import broadcast_if_small, fan_out, lookup
@@ -33,6 +34,9 @@ from graphdigest.runtime.staging import ALL_ROWS, Staged, keep, stage, stage_par
 # About the most blocks that one row lists.
 BLOCKS_PER_LIST = 256
 
+# Blocks are not cut below this many texts just to spread their pairs; sending the texts would cost more.
+LEAST_BLOCK_TEXTS = 128
+
 # How many texts visit each block of a crowd, to connect it with the other blocks.
 PIVOTS_PER_BLOCK = 8
 
@@ -42,7 +46,7 @@ class JoinSettings:
     """Texts are linked if their sets of ``ngram`` successive words are at least ``threshold`` alike.
 
     A link exactly at the threshold is found with probability ``recall``, using at most ``max_hashes`` minimum
-    hashes, and closer ones more surely. A block holds about ``block_texts`` texts or ``block_bytes``.
+    hashes, and closer ones more surely. A block holds up to about ``block_texts`` texts or ``block_bytes``.
     """
 
     ngram: int = 5
@@ -102,15 +106,21 @@ def _shared_buckets(texts: DataFrame) -> DataFrame:
 
 
 def _blocks(members: DataFrame, settings: JoinSettings) -> list[Staged]:
-    """Pack the texts by their least ``home``. Return ``node_id`` and ``block`` of all, and of those in a crowd."""
+    """Pack the texts by their least ``home``. Return ``node_id`` and ``block`` of all, and of those in a crowd.
+
+    A tile gets about one task's share of all pairs, unless its blocks would then exceed their limits.
+    """
     least_load = settings.block_bytes / settings.block_texts
     homes = members.groupBy("node_id").agg(
         F.min("home").alias("home"), F.greatest(F.max("n_bytes"), F.lit(least_load)).alias("load")
     )
     totals = homes.groupBy("home").agg(F.count("*").alias("texts"), F.sum("load").alias("bytes"))
-    count = f"ceil(bytes / {settings.block_bytes})"
+    large = stage(totals.where(f"texts > {LEAST_BLOCK_TEXTS} OR bytes > {settings.block_bytes}"))
+    pairs = large.frame.agg(F.expr("sum(pow(texts, 2))")).first()[0] or 0
+    share = max(LEAST_BLOCK_TEXTS, math.isqrt(int(pairs) // range_count(members.sparkSession)))
+    count = f"ceil(greatest(bytes / {settings.block_bytes}, texts / {share}, 1))"
     block = f"xxhash64(home, pmod(hash(node_id), {count})) AS block"
-    packed_texts = lookup(homes, totals, "home", "left").selectExpr("node_id", block, "texts")
+    packed_texts = lookup(homes, large, "home", "left").selectExpr("node_id", block, "texts")
     parts = stage_parts(packed_texts, ALL_ROWS, f"texts > {settings.block_texts}")
     return [part.select("node_id", "block") for part in parts]
 
