@@ -117,11 +117,7 @@ def _choose_step(settings: MiningSettings, node_count: int, basket_count: int, c
 
 
 def mine_baskets(
-    baskets: DataFrame,
-    basket_counts: Sequence[int],
-    node_counts: Sequence[int],
-    settings: MiningSettings,
-    item_counts: DataFrame | None = None,
+    baskets: DataFrame, basket_counts: Sequence[int], node_counts: Sequence[int], settings: MiningSettings
 ) -> Mining:
     """Run the support search over stored baskets, given each graph's numbers of baskets and nodes.
 
@@ -130,7 +126,7 @@ def mine_baskets(
     """
     graph = graph_key(baskets)
     min_counts = [[math.ceil(support * count) for count in basket_counts] for support in settings.supports()]
-    itemsets = stage(frequent_itemsets(baskets, min_counts[-1], settings.band, item_counts))
+    itemsets = stage(frequent_itemsets(baskets, min_counts[-1], settings.band))
     rules = derive_rules(itemsets, basket_counts, settings.min_confidence)
     mentions = rules.selectExpr(*graph, "freq", f"explode({RULE_NODES}) AS node_id")
     nodes = stage(mentions.groupBy(*graph, "node_id").agg(F.expr("max(freq) AS freq")))

@@ -7,7 +7,6 @@ entries of its own nodes, and every task reduces its share of a hub's edges befo
 
 from __future__ import annotations
 
-import math
 from functools import cache
 
 from pyspark.sql import DataFrame
@@ -16,20 +15,17 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from graphdigest.operators.adjacency import from_both_ends
 from graphdigest.operators.baskets import basket_items
-from graphdigest.operators.itemsets import item_counts
-from graphdigest.operators.mining import mine_baskets
+from graphdigest.operators.condensing import CondensedBaskets
 from graphdigest.operators.rules import RULE_SCHEMA
-from graphdigest.runtime.joins import matching, union_all
-from graphdigest.runtime.staging import keep, stage
+from graphdigest.runtime.staging import scratch_folder, stage
 from graphdigest.settings import DegreeBand, MiningSettings
-from graphdigest.sources.store import DELETED, Store, append, overwrite, upsert
+from graphdigest.sources.store import DELETED, Store, overwrite, upsert
 from graphdigest.streaming.batches import into_store
 
 # Beyond this the counters below are trimmed by a sample of them, and their sum would prove nothing.
 WIDEST_BAND = 256
 
 _BASKET_SCHEMA = "node_id bigint, items array<bigint>"
-_LOG_SCHEMA = f"{_BASKET_SCHEMA}, degree int, copies bigint"
 
 
 def _neighborhoods(edges: DataFrame, band: DegreeBand) -> DataFrame:
@@ -48,6 +44,11 @@ def _neighborhoods(edges: DataFrame, band: DegreeBand) -> DataFrame:
     return known.where(f"neighbors IS NULL OR size(neighbors) >= {band.lowest}")
 
 
+def _new_baskets(touched: DataFrame) -> DataFrame:
+    """Return the basket of every touched node, marked for removal if the node has left the band."""
+    return touched.selectExpr("node_id", f"{basket_items('neighbors')} AS items", f"neighbors IS NULL AS {DELETED}")
+
+
 def track_baskets(edges: DataFrame, output: str, band: DegreeBand = DegreeBand()) -> DataStreamWriter:
     """Keep the baskets: add one when its owner enters the band, and withdraw it when the owner leaves.
 
@@ -55,49 +56,47 @@ def track_baskets(edges: DataFrame, output: str, band: DegreeBand = DegreeBand()
     """
 
     def publish(touched: DataFrame, store: Store) -> None:
-        items = f"{basket_items('neighbors')} AS items"
-        store.commit(baskets=upsert(touched.selectExpr("node_id", items, f"neighbors IS NULL AS {DELETED}"), "node_id"))
+        store.commit(baskets=upsert(_new_baskets(touched), "node_id"))
 
     return into_store(_neighborhoods(edges, band), output, publish, mode="update")
 
 
 def stored_baskets(store: Store) -> DataFrame:
-    """Return what ``track_baskets`` has stored."""
+    """Return the baskets that ``track_baskets`` or ``refresh_rules`` has stored."""
     return store.read("baskets", _BASKET_SCHEMA)
 
 
-def _basket_changes(touched: DataFrame, log: DataFrame) -> DataFrame:
-    """Return the new baskets of the touched nodes with 1 as ``copies``, and those that they replace with -1."""
-    present = touched.where("neighbors IS NOT NULL").selectExpr(
-        "node_id", f"{basket_items('neighbors')} AS items", "size(neighbors) AS degree", "1L AS copies"
-    )
-    logged = matching(log, touched, "node_id").withColumn("copies", F.expr("-copies"))
-    net = union_all(present, logged).groupBy("node_id", "items", "degree").agg(F.expr("sum(copies) AS copies"))
-    return keep(net.where("copies != 0"))
+def _stored_condensed(store: Store) -> CondensedBaskets:
+    return CondensedBaskets(store.read("condensed"), store.notes["basket_count"], store.notes["ceiling"])
+
+
+def _with_baskets(store: Store, touched: DataFrame, settings: MiningSettings) -> Store:
+    """Write the baskets of a batch, and condensed baskets that suffice for mining all of them."""
+    new, condensed = _new_baskets(touched), None
+    if "condensed" in store:
+        old = store.read_matching("baskets", touched, "node_id")
+        condensed = _stored_condensed(store).replacing(old, new.where(f"NOT {DELETED}").drop(DELETED))
+    store = store.writing(baskets=upsert(new, "node_id"))
+    with scratch_folder(touched.sparkSession) as scratch:
+        if condensed is None or not condensed.suffices(settings):
+            condensed = CondensedBaskets.of(stage(stored_baskets(store), scratch), settings)
+        store = store.writing(condensed=overwrite(condensed.sets))
+    return store.noting(basket_count=condensed.basket_count, ceiling=condensed.ceiling)
 
 
 def refresh_rules(
     nodes: DataFrame, edges: DataFrame, output: str, settings: MiningSettings = MiningSettings()
 ) -> DataStreamWriter:
-    """Publish after each batch the rules of all edges so far, mined from their baskets and not from the edges again.
+    """Publish after each batch the baskets and the rules of all edges so far, with the support search started afresh.
 
-    Each node's number of baskets is kept up to date, and changes of baskets go to a log in which they cancel out.
-    Any basket can bear on the rules, so that log is scanned. But only the batch and the distinct sets of frequent
-    nodes are shuffled.
+    A batch looks up the earlier baskets of its own nodes, and mines the condensed baskets. All baskets are read only
+    when a node that was far from frequent may have caught up, and the edges never again.
     """
     node_count = cache(nodes.count)
 
     def publish(touched: DataFrame, store: Store) -> None:
-        changes = _basket_changes(touched, store.read("basket_log", _LOG_SCHEMA))
-        counts = stage(item_counts(changes))
-        earlier = [store.read_matching("item_counts", counts, "item")] if "item_counts" in store else []
-        totals = union_all(counts.frame, *earlier).groupBy("item").agg(F.expr("sum(freq) AS freq"))
-        basket_count = store.notes.get("basket_count", 0) + (changes.agg(F.sum("copies")).first()[0] or 0)
-        store = store.noting(basket_count=basket_count)
-        store = store.writing(basket_log=append(changes), item_counts=upsert(totals, "item"))
-        is_frequent = f"freq >= {math.ceil(settings.supports()[-1] * basket_count)}"
-        frequent = store.read_part("item_counts", lambda rows: matching(rows, rows.where(is_frequent), "item"))
-        mining = mine_baskets(store.read("basket_log"), [basket_count], [node_count()], settings, frequent)
+        store = _with_baskets(store, touched, settings)
+        mining = _stored_condensed(store).mine(node_count(), settings)
         store.commit(rules=overwrite(mining.rules), search=overwrite(mining.search_report()))
 
     return into_store(_neighborhoods(edges, settings.band), output, publish, mode="update")
