@@ -2,7 +2,8 @@
 
 A verdict can change: a dangling edge is kept once its nodes arrive, and a kept line becomes a duplicate
 when an earlier one turns up. Each batch is therefore validated together with just those stored lines
-that it can affect, which is why kept elements are stored with their line.
+that it can affect, which is why kept elements are stored with their line, and why a dangling line is
+listed under its own id and those of its ends.
 """
 
 from __future__ import annotations
@@ -23,9 +24,11 @@ from graphdigest.streaming.batches import into_store
 
 NODES = "dump_nodes"
 EDGES = "dump_edges"
+WAITING = "waiting_lines"
 
 _FILE = ("dataset", "file_name")
 _LINE = (*_FILE, "line_id", "line_text")
+_ELEMENT = (*_FILE, "about_edge", "about_id")
 _EDGE_AND_ENDS = "stack(3, true, element_id, false, src_id, false, dst_id) AS (about_edge, about_id)"
 
 
@@ -35,13 +38,13 @@ def _reopened_lines(batch: DataFrame, store: Store) -> DataFrame:
     arrived = stage(sound).where("reason IS NULL")
 
     def concerned(table: str, *about: str) -> DataFrame:
-        element = [*_FILE, "about_edge", "about_id"]
-        return store.read_part(table, lambda rows: fetched(rows.selectExpr("*", *about), arrived, element))
+        return store.read_part(table, lambda rows: fetched(rows.selectExpr("*", *about), arrived, _ELEMENT))
 
+    waiting = stage(store.read_matching(WAITING, arrived, _ELEMENT))
     return union_all(
         concerned(NODES, "false AS about_edge", "node_id AS about_id"),
         concerned(EDGES, "true AS about_edge", "edge_id AS about_id"),
-        concerned(QUARANTINE, _EDGE_AND_ENDS).where("reason = 'dangling'"),
+        store.read_matching(QUARANTINE, waiting, [*_FILE, "line_id"]),
     ).selectExpr(*_LINE)
 
 
@@ -65,11 +68,15 @@ def _publish(records: DataFrame, store: Store) -> None:
     verdicts = records.where("reason IS NOT NULL OR reopened").selectExpr(
         *_LINE, "reason", "element_id", "src_id", "dst_id", f"reason IS NULL AS {DELETED}"
     )
+    waits = records.where("kind = 'edge' AND (reason = 'dangling' OR reopened)").selectExpr(
+        *_FILE, _EDGE_AND_ENDS, "line_id", f"reason IS DISTINCT FROM 'dangling' AS {DELETED}"
+    )
     store.commit(
         **{
             NODES: upsert(nodes, *_FILE, "node_id"),
             EDGES: upsert(edges, *_FILE, "edge_id"),
             QUARANTINE: upsert(verdicts, *_FILE, "line_id"),
+            WAITING: upsert(waits.distinct(), *_FILE, "about_id", "about_edge", "line_id"),
         }
     )
 
