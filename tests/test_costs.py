@@ -11,6 +11,7 @@ from graphdigest.plans.personalized import request_paths, single_request, summar
 from graphdigest.plans.registration import register_interests
 from graphdigest.queries import find_queries
 from graphdigest.streaming import dumps, edges, interests
+from graphdigest.streaming.batches import catch_up
 from tests.events import recorded
 
 EVENT = ("id AS event_id", "id AS user_id", "timestamp_seconds(id) AS event_time", "'add' AS action", "'Person' label")
@@ -97,6 +98,35 @@ def test_a_small_batch_reads_only_a_few_pages_of_what_is_stored(spark, cinema, t
     assert 0 < sum(work.rows_per_task("FileScan")) < 100_000 / 10
 
 
+def test_a_late_node_reads_only_the_dangling_lines_that_wait_for_it(spark, tmp_path):
+    edge = "to_json(('edge' AS kind, id, id AS src, id AS dst, 'KNOWS' AS type)) AS line_text"
+    dumps._ingest(spark.range(100_000).selectExpr(*ROWS["dumps"][:-1], edge), Store.open(spark, tmp_path / "out"))
+    late = spark.range(50_000, 50_002).selectExpr("id + 100000 AS line_id", *ROWS["dumps"][1:])
+    with recorded(spark, tmp_path) as work:
+        dumps._ingest(late, Store.open(spark, tmp_path / "out"))
+    assert 0 < sum(work.rows_per_task("FileScan")) < 100_000 / 10
+    assert dumps.snapshot_status(Store.open(spark, tmp_path / "out")).first()[2:5] == (2, 2, 99_998)
+
+
+def test_fresh_rules_after_a_small_batch_need_few_of_the_stored_baskets(spark, tmp_path):
+    source, output = str(tmp_path / "in"), str(tmp_path / "out")
+
+    def writer(owners, *hubs):
+        rows = owners.selectExpr("id AS src_id", f"explode(CAST(array{hubs} AS array<bigint>)) AS dst_id")
+        rows.write.mode("append").parquet(source)
+        return edges.refresh_rules(spark.range(10), spark.readStream.schema(rows.schema).parquet(source), output)
+
+    catch_up(writer(spark.range(100_000), -1, -2))
+    with recorded(spark, tmp_path) as work:
+        query = writer(spark.range(99_998, 100_002), -1, -3).trigger(availableNow=True).start()
+        query.awaitTermination()
+        work.streams.add(str(query.runId))
+
+    assert 0 < sum(work.rows_per_task("FileScan")) < 100_000 / 20
+    rules = {rule.consequent: rule.confidence for rule in edges.published_rules(Store.open(spark, output)).collect()}
+    assert rules == {-1: 1.0, -2: 100_000 / 100_002}
+
+
 def test_baskets_resume_from_sparks_state_which_stays_small_for_a_hub(spark, tmp_path):
     source, output = str(tmp_path / "in"), str(tmp_path / "out")
 

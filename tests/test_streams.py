@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from graphdigest import Store, StoredGraph, Tables
 from graphdigest.plans import loading, serving
 from graphdigest.plans.registration import stored_interests
+from graphdigest.settings import MiningSettings
 from graphdigest.sources.store import append
 from graphdigest.streaming import dumps, edges, interests
 from graphdigest.streaming.batches import catch_up, into_store
@@ -73,6 +74,19 @@ def test_a_late_line_overturns_earlier_verdicts(spark, tmp_path):
     assert tuples(store.read(dumps.EDGES).select("edge_id")) == [(8,)]
     rejected = dict(tuples(store.read(loading.QUARANTINE).select("line_id", "reason")))
     assert rejected == {2: "dangling", 5: "duplicate", 6: "duplicate"}
+    waiting = tuples(store.read(dumps.WAITING).select("line_id", "about_edge", "about_id"))
+    assert sorted(waiting) == [(2, False, 1), (2, False, 404), (2, True, 7)]
+
+
+def test_hubs_that_turn_up_late_enter_the_rules(spark, tmp_path):
+    def around(owners, *hubs):
+        return edge_rows([(owner, hub) for owner in owners for hub in hubs])
+
+    job = partial(edges.refresh_rules, spark.range(200), settings=MiningSettings(start_support=0.1, max_steps=0))
+    batches = [around(range(100), -1, -2), around(range(100, 102), -3, -4), around(range(102, 112), -3, -4)]
+    rules = edges.published_rules(deliver(spark, tmp_path, "graph_edges", batches, job))
+    supports = {-1: 100 / 112, -2: 100 / 112, -3: 12 / 112, -4: 12 / 112}
+    assert dict(tuples(rules.select("consequent", "support"))) == supports
 
 
 @pytest.mark.parametrize("name", STREAMS)
