@@ -26,9 +26,9 @@ from graphdigest.llm.batches import column_function
 from graphdigest.llm.columns import hashed, let, or_empty, packed, unpacked, words
 from graphdigest.llm.minhash import Banding, band_hashes, leaders, similarities
 from graphdigest.llm.ranges import range_count
-from graphdigest.llm.sieve import sieved
 from graphdigest.operators.components import with_component_ids
 from graphdigest.runtime.joins import broadcast_if_small, fan_out, lookup
+from graphdigest.runtime.sieve import sieved
 from graphdigest.runtime.staging import ALL_ROWS, Staged, keep, stage, stage_parts
 
 # About the most blocks that one row lists.

@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphdigest.llm.columns import let, or_empty, packed, terms, unpacked
-from graphdigest.llm.sieve import sieved
 from graphdigest.operators.components import with_component_ids
 from graphdigest.runtime.joins import fan_out, lookup
+from graphdigest.runtime.sieve import sieved
 from graphdigest.runtime.staging import Staged, keep, stage
 
 # The commonest function words of English, French, German and Spanish.

@@ -10,44 +10,101 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphdigest.operators.adjacency import hops_from
-from graphdigest.operators.paths import PATH_COLUMNS, as_second_hops, paired_paths
-from graphdigest.operators.ranking import first_rows, with_offsets
-from graphdigest.operators.samples import PATH_ORDER
-from graphdigest.runtime.joins import broadcast_if_small, lookup
+from graphdigest.operators import ranking
+from graphdigest.operators.adjacency import adjacency
+from graphdigest.operators.paths import paired_paths
+from graphdigest.runtime.joins import broadcast_if_small, holding_tasks, lookup, union_all
+from graphdigest.runtime.sieve import sieved
 from graphdigest.runtime.staging import Staged, keep, stage
 from graphdigest.runtime.threads import together
 from graphdigest.settings import SAMPLE_PATHS
 
-# Ranges of tickets are filed by their length, in classes that are this many bits apart.
-CLASS_BITS = 4
+# A cell of hops is copied when it has this many times more tickets than it can have hops.
+TICKETS_PER_HOP = 2
 
+# The order of paths by their node and edge ids, for pairs of hops. A pair that goes straight back is a one-edge path.
+_PAIR_ORDER = ("node_id", "neighbor_id", "edge_id != next_edge_id", "next_id", "edge_id", "next_edge_id")
 
-def _tickets(totals: DataFrame, count: int, seed: int) -> DataFrame:
-    """Draw each user's distinct numbers below their ``path_count`` by Floyd's algorithm, with a hash as the dice."""
+
+def _tickets(held: Staged, count: int, seed: int) -> tuple[Staged, Staged]:
+    """Return each user's ``path_count``, and their tickets, each counted from the start of the seed that it falls on.
+
+    A user's distinct numbers are drawn by Floyd's algorithm, with a hash as the dice. They reach the seeds as one list.
+    """
+    spark = held.frame.sparkSession
     roll = f"pmod(xxhash64({seed}L, user_id, top), top + 1)"
-    drawn = f"""aggregate(sequence(greatest(path_count - {count}, 0), path_count - 1), CAST(array() AS array<bigint>),
-        (drawn, top) -> array_append(drawn, IF(array_contains(drawn, {roll}), top, {roll})))"""
-    return totals.selectExpr("user_id", "path_count", f"explode({drawn}) AS ticket")
+    numbers = f"""aggregate(sequence(greatest(path_count - {count}, 0), path_count - 1), CAST(array() AS array<bigint>),
+        (drawn, top) -> array_append(drawn, IF(array_contains(drawn, {roll}), top, {roll}))) AS numbers"""
+    totals = held.frame.groupBy("user_id").agg(F.expr("sum(weight) AS path_count"))
+    spread = totals.repartition(holding_tasks(spark, held.rows), F.xxhash64("user_id"))
+    drawn, ranges = together(
+        spark,
+        lambda: stage(spread.selectExpr("*", numbers)),
+        lambda: ranking.with_offsets(held.frame, "user_id", "node_id", "weight"),
+    )
+    offered = lookup(ranges, drawn, "user_id").selectExpr("*", "explode(numbers) AS number")
+    own = offered.selectExpr("*", "number - start AS ticket").where("ticket >= 0 AND ticket < weight")
+    return drawn.select("user_id", "path_count"), stage(own.select("user_id", "node_id", "ticket"))
+
+
+def _near(rows: DataFrame, nodes: Staged) -> DataFrame:
+    """Keep, without a shuffle, all rows of each ``node_id`` in ``nodes``, and all or none of every other node's."""
+    return sieved(rows, nodes, "node_id").where("may_be_wanted").drop("may_be_wanted")
 
 
-def _filed_ranges(choices: DataFrame, per: str, member: str) -> Staged:
-    """Give each choice a range of ``weight`` tickets, and file it under the slots of its class that it touches.
+def _in_cells(tickets: DataFrame, hops: DataFrame) -> DataFrame:
+    """Give the tickets of a node whose hops lie in cells their ``cell``, and count them from its start.
 
-    A slot is as long as the longest range of its class, so a range touches two at most and a slot holds few ranges.
+    Cells are filed under slots as long as the node's longest cell, so that each touches two at most.
     """
-    bits = f"int(least(ceil(length(bin(weight)) / {CLASS_BITS}) * {CLASS_BITS}, 62)) AS bits"
-    slots = "explode(sequence(shiftright(start, bits), shiftright(start + weight - 1, bits))) AS slot"
-    return stage(with_offsets(choices, per, member, "weight").selectExpr("*", bits).selectExpr("*", slots))
+    totals = hops.where("cell IS NOT NULL").groupBy("node_id", "cell").agg(F.expr("sum(weight) AS total"))
+    ranges = totals.selectExpr(
+        "*",
+        "sum(total) OVER (PARTITION BY node_id ORDER BY cell) - total AS skipped",
+        "max(total) OVER (PARTITION BY node_id) AS span",
+    )
+    cells = stage(ranges.selectExpr("*", "explode(sequence(skipped DIV span, (skipped + total - 1) DIV span)) AS slot"))
+    spanned = lookup(tickets, cells.where("skipped = 0").select("node_id", "span"), "node_id", "left")
+    slotted = spanned.selectExpr("*", "ticket DIV span AS slot")
+    found = slotted.join(broadcast_if_small(cells), ["node_id", "span", "slot"], "left")
+    within = found.withColumn("ticket", F.expr("ticket - coalesce(skipped, 0)"))
+    return within.where("cell IS NULL OR ticket >= 0 AND ticket < total").select(*tickets.columns, "cell")
+
 
+def _redeemed(tickets: Staged, demand: Staged, hops: DataFrame) -> DataFrame:
+    """Give each ticket the ``hop`` from its node that holds it, and count the ticket from the start of that hop.
 
-def _redeemed(tickets: DataFrame, ranges: Staged, per: str) -> DataFrame:
-    """Join each ticket to the choice whose range holds it, and count the ticket from the start of that range."""
-    classes = F.lit([bits for (bits,) in ranges.frame.select("bits").distinct().collect()]).cast("array<int>")
-    probes = tickets.withColumn("bits", F.explode(classes)).selectExpr("*", "shiftright(ticket, bits) AS slot")
-    found = probes.join(broadcast_if_small(ranges), [per, "bits", "slot"])
-    within = found.withColumn("ticket", F.expr("ticket - start")).where("ticket >= 0 AND ticket < weight")
-    return within.drop("bits", "slot", "start", "weight")
+    A hop holds ``weight`` tickets. Hops are numbered and meet their tickets in a single shuffle. Those of a hub are
+    cut into cells, and a cell with very many tickets is copied, so no task orders more than a bounded group.
+    """
+    spark, limit = hops.sparkSession, ranking.CELL_ROWS
+    cells = f"IF(degree > {limit}, ceil(degree / {limit}), NULL)"
+    copies = f"ceil(tickets / {TICKETS_PER_HOP * limit} / coalesce({cells}, 1))"
+    grids = demand.frame.selectExpr("node_id", f"{cells} AS cells", f"{copies} AS copies")
+    crowded, (hop_count,) = together(
+        spark, lambda: stage(grids.where("cells > 1 OR copies > 1")), demand.frame.agg(F.sum("degree")).first
+    )
+    asked, group = tickets.frame, ["node_id"]
+    if crowded.rows:
+        hops = lookup(hops, crowded, "node_id", "left").selectExpr("*", "pmod(xxhash64(edge_id), cells) AS cell")
+        asked = lookup(_in_cells(asked, hops), crowded, "node_id", "left")
+        part = ("* EXCEPT (cell, cells, copy, copies)", "coalesce(cell * copies, 0) + coalesce(copy, 0) AS part")
+        asked = asked.selectExpr("*", "pmod(xxhash64(user_id, ticket), copies) AS copy").selectExpr(*part)
+        hops = hops.selectExpr("*", "explode_outer(sequence(0L, copies - 1)) AS copy").selectExpr(*part)
+        group.append("part")
+
+    def so_far(order: str) -> str:
+        return f"OVER (PARTITION BY {', '.join(group)} ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
+
+    hop = "IF(ticket IS NULL, struct(start, neighbor_id, edge_id, edge_type), NULL)"
+    return (
+        union_all(hops, asked)
+        .repartition(holding_tasks(spark, tickets.rows + (hop_count or 0)), *group)
+        .selectExpr("*", f"sum(weight) {so_far('edge_id')} - weight AS start")
+        .selectExpr(*tickets.frame.columns, f"last({hop}, true) {so_far('coalesce(ticket, start), ticket')} AS hop")
+        .where("ticket IS NOT NULL")
+        .withColumn("ticket", F.expr("ticket - hop.start"))
+    )
 
 
 def draw_loose_paths(edges: DataFrame, seeds: Staged, count: int = SAMPLE_PATHS, seed: int = 0) -> DataFrame:
@@ -58,20 +115,32 @@ def draw_loose_paths(edges: DataFrame, seeds: Staged, count: int = SAMPLE_PATHS,
     """
     if count < 1:
         raise ValueError("A sample must hold at least one path.")
-    first = keep(hops_from(edges, seeds))
-    beyond = hops_from(edges, first.selectExpr("neighbor_id AS node_id"))
-    degrees = stage(beyond.groupBy(F.expr("node_id AS neighbor_id")).agg(F.expr("count(*) AS weight")))
-    first = keep(lookup(first, degrees, "neighbor_id"))
-    held = keep(lookup(seeds.frame, stage(first.groupBy("node_id").agg(F.expr("sum(weight) AS weight"))), "node_id"))
-    by_seed, by_hop = together(
-        edges.sparkSession,
-        lambda: _filed_ranges(held, "user_id", "node_id"),
-        lambda: _filed_ranges(first, "node_id", "edge_id"),
+    hops = adjacency(edges).drop("is_forward")
+    degrees = stage(hops.groupBy("node_id").agg(F.expr("count(*) AS degree")))
+
+    def demand_of(tickets: Staged) -> Staged:
+        counts = tickets.frame.groupBy("node_id").agg(F.expr("count(*) AS tickets"))
+        return stage(counts.join(broadcast_if_small(degrees), "node_id"))
+
+    far_ends = degrees.select("node_id AS neighbor_id", "degree AS weight")
+    first = keep(lookup(_near(hops, seeds), far_ends, "neighbor_id"))
+    weights = stage(first.groupBy("node_id").agg(F.expr("sum(weight) AS weight")))
+    totals, tickets = _tickets(stage(lookup(seeds.frame, weights, "node_id")), count, seed)
+
+    # Halfway, a ticket is its first hop walked backwards, so that it needs no more columns than the hops it meets.
+    turned = ("hop.neighbor_id AS node_id", "node_id AS neighbor_id", "hop.edge_id", "hop.edge_type")
+    halfway = stage(_redeemed(tickets, demand_of(tickets), first).selectExpr("user_id", "ticket", *turned))
+    middles = demand_of(halfway)
+    pairs = _redeemed(halfway, middles, _near(hops, middles).selectExpr("*", "1L AS weight")).selectExpr(
+        "user_id",
+        "neighbor_id AS node_id",
+        "node_id AS neighbor_id",
+        "edge_id",
+        "edge_type",
+        "hop.neighbor_id AS next_id",
+        "hop.edge_id AS next_edge_id",
+        "hop.edge_type AS next_edge_type",
     )
-    tickets = _tickets(held.groupBy("user_id").agg(F.expr("sum(weight) AS path_count")), count, seed)
-    halfway = stage(_redeemed(_redeemed(tickets, by_seed, "user_id"), by_hop, "node_id"))
-
-    onward = with_offsets(keep(hops_from(edges, halfway.select("neighbor_id AS node_id"))), "node_id", "edge_id", "1L")
-    pairs = lookup(halfway.frame, as_second_hops(onward, "start AS ticket"), ["neighbor_id", "ticket"])
-    ranked = first_rows(paired_paths(pairs, "user_id", "path_count"), PATH_ORDER, count, per=["user_id"])
-    return ranked.select("user_id", "rank", "path_count", *PATH_COLUMNS)
+    by_user = pairs.repartition(holding_tasks(edges.sparkSession, halfway.rows), "user_id")
+    ranked = ranking.first_rows(by_user, _PAIR_ORDER, count, per=["user_id"])
+    return paired_paths(ranked.join(broadcast_if_small(totals), "user_id"), "user_id", "rank", "path_count")

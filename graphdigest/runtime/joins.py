@@ -32,6 +32,9 @@ DEFAULT_SLICE_ROWS = 100_000
 ROWS_PER_TASK = 2_000_000
 MAX_TASKS = 100_000
 
+# A task that must hold all its rows in memory, to sort or group them, gets about this many.
+HELD_ROWS = 500_000
+
 # Cells are hashed to tasks, so they are kept this much smaller than a task to even out the luck.
 CELLS_PER_TASK = 8
 
@@ -48,6 +51,11 @@ def busy_tasks(spark: SparkSession) -> int:
     return min(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
 
 
+def holding_tasks(spark: SparkSession, rows: float) -> int:
+    """Return how many tasks share ``rows`` so that the memory of each stays the same as the input grows."""
+    return max(busy_tasks(spark), min(math.ceil(rows / HELD_ROWS), MAX_TASKS))
+
+
 def _splits_skewed_partitions(spark: SparkSession) -> bool:
     switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
     return all(spark.conf.get(switch).lower() == "true" for switch in switches)

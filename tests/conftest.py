@@ -53,6 +53,14 @@ def strained(spark):
     return session
 
 
+@pytest.fixture
+def shuffling(spark):
+    """A new session in which no table counts as small enough to broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     if "TEST_DATA_DIR" not in os.environ:

@@ -66,3 +66,11 @@ def test_billions_of_paths_are_sampled_at_the_cost_of_their_hops(spark, tmp_path
         drawn = draw_loose_paths(edges, stage(edges.selectExpr("7L AS user_id", "src_id AS node_id"))).collect()
     assert len({tuple(row.edge_ids) for row in drawn}) == 50 and {row.path_count for row in drawn} == {leaves**2}
     assert work.shuffled_rows < 20 * leaves
+
+
+def test_a_ticket_is_shuffled_once_per_hop_and_once_for_its_rank(shuffling, tmp_path):
+    users = 2_000
+    seeds = stage(frame(shuffling, [(user, node) for user in range(users) for node in (0, 1, 2, 31)], SEEDS))
+    with recorded(shuffling, tmp_path) as work:
+        assert stage(draw_loose_paths(frame(shuffling, LOPSIDED, "graph_edges"), seeds)).rows == 50 * users
+    assert work.shuffled_rows < 4 * 50 * users
