@@ -17,6 +17,7 @@ from graphdigest.operators.nodes import name_index, node_captions, node_names, n
 from graphdigest.operators.paths import connecting_paths
 from graphdigest.operators.rules import rule_node_roles
 from graphdigest.runtime.joins import Side
+from graphdigest.runtime.sieve import sieved
 from graphdigest.runtime.staging import Staged, keep, stage
 from graphdigest.runtime.threads import SharedProperty, together
 from graphdigest.settings import MiningSettings
@@ -76,7 +77,10 @@ class Graph:
         return stage(node_captions(self.nodes, self.naming))
 
     def captions_of(self, ids: Side) -> DataFrame:
-        """Return the captions of just some nodes."""
+        """Return the captions of just some nodes. Where that takes a shuffle, it moves captions and no properties."""
+        if isinstance(ids, Staged) and not ids.is_small:
+            likely = sieved(self.nodes, ids, "node_id").where("may_be_wanted")
+            return nodes_with_ids(keep(node_captions(likely, self.naming)), ids)
         return node_captions(nodes_with_ids(self.nodes, ids), self.naming)
 
     @SharedProperty

@@ -12,12 +12,15 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from graphdigest.operators.adjacency import graph_key, hops_from
 from graphdigest.operators.requests import SeededRequests
 from graphdigest.runtime.joins import (
     broadcast_if_small,
     fan_out,
+    holding_tasks,
+    lay_out_join,
     lookup,
     matching,
     measure_join,
@@ -30,6 +33,9 @@ from graphdigest.runtime.threads import together
 PATH_COLUMNS = ("node_ids", "edge_ids", "path_nodes", "relationships")
 REQUEST = ("request_id", "user_id")
 
+# This many stored paths in a row fetch their captions together.
+BLOCK_PATHS = 64
+
 
 def _captions_of(nodes: Staged, captions: Staged | None) -> Staged | None:
     """Cut large captions down to the given nodes, so that a few hubs can be captioned without a shuffle."""
@@ -193,9 +199,48 @@ def shared_paths(general: DataFrame, asked: SeededRequests, rule_nodes: Staged)
     return for_each_request(general, stage(asked.with_rule_nodes(rule_nodes)))
 
 
+def _block_captions(blocks: DataFrame, visited: Staged, captions: Staged, tasks: int) -> DataFrame:
+    """Return for each ``_block`` of paths the ``_ids`` of its nodes and, in the same order, their ``_captions``."""
+    layout = lay_out_join(visited.frame.selectExpr("node_id", "visits AS lefts", "1 AS rights"), "node_id", held=True)
+    found = salted_join(blocks.selectExpr("_block", "explode(node_ids) AS node_id"), captions.frame, "node_id", layout)
+    return (
+        found.repartition(tasks, "_block")
+        .distinct()
+        .groupBy("_block")
+        .agg(F.expr("collect_list(struct(node_id, caption)) AS found"))
+        .selectExpr("_block", "found.node_id AS _ids", "found.caption AS _captions")
+    )
+
+
+def _captioned_in_blocks(paths: Staged, visited: Staged, captions: Staged) -> DataFrame:
+    """Fill in ``path_nodes`` from captions too large to broadcast, shuffling the paths only once.
+
+    Blocks of paths send just their node ids to the captions, and each gets one list back. Neither a hub nor the missing
+    third node of short paths draws them into one task. Stored paths keep their order, so a retry finds the same blocks.
+    """
+    names, tasks = paths.frame.columns, holding_tasks(paths.frame.sparkSession, 3 * paths.rows)
+    blocks = paths.frame.selectExpr("*", f"monotonically_increasing_id() DIV {BLOCK_PATHS} AS _block")
+    # Lists this short take far less room in a shuffle as plain columns.
+    longest = {"node_ids": 3, "edge_ids": 2, "relationships": 2}
+    taken_apart, rebuilt = [name for name in names if name not in PATH_COLUMNS], {}
+    for name in (name for name in names if name in longest):
+        items = [f"_{name}{place}" for place in range(longest[name])]
+        taken_apart += [f"get({name}, {place}) AS {item}" for place, item in enumerate(items)]
+        rebuilt[name] = f"slice(array({', '.join(items)}), 1, {longest[name]} - _short) AS {name}"
+    found = ", ".join(f"get(_captions, int(array_position(_ids, _node_ids{place})) - 1)" for place in range(3))
+    rebuilt["path_nodes"] = f"slice(array({found}), 1, 3 - _short) AS path_nodes"
+    rows = blocks.selectExpr("_block", "3 - size(node_ids) AS _short", *taken_apart).repartition(tasks, "_block")
+    rows = rows.join(_block_captions(blocks, visited, captions, tasks).hint("merge"), "_block", "left")
+    return rows.selectExpr(*(rebuilt.get(name, name) for name in names))
+
+
 def with_captions(paths: Staged, captions_of: Callable[[Staged], DataFrame]) -> DataFrame:
     """Fill in ``path_nodes`` afterwards for just the nodes visited, which is cheaper for a sample of paths."""
-    needed = stage(captions_of(stage(paths.frame.selectExpr("explode(node_ids) AS node_id"))))
+    visits = paths.frame.selectExpr("explode(node_ids) AS node_id")
+    visited = stage(visits.groupBy("node_id").agg(F.expr("count(*) AS visits")))
+    needed = stage(captions_of(visited.select("node_id")))
+    if not needed.is_small:
+        return _captioned_in_blocks(paths, visited, needed)
     places = ("first", "second", "third")
     rows = paths.frame.selectExpr("*", *(f"get(node_ids, {index}) AS {place}_id" for index, place in enumerate(places)))
     filled = "slice(array(first_caption, second_caption, third_caption), 1, size(node_ids)) AS path_nodes"

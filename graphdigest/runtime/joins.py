@@ -144,11 +144,18 @@ def _grid(cells: int, lefts: float, rights: float) -> tuple[int, int]:
     return left_slices, math.ceil(cells / left_slices)
 
 
-def measure_join(left: DataFrame, right: DataFrame, on: Key) -> JoinLayout:
-    """Size a join by its output, and give each key that is too heavy for one task a grid of cells."""
-    spark, key = left.sparkSession, _columns(on)
+def measure_join(left: DataFrame, right: DataFrame, on: Key, held: bool = False) -> JoinLayout:
+    """Size a join by its output, and give each key that is too heavy for one task a grid of cells.
+
+    A join that adds no rows has sorted all that it puts out. Such ``held`` rows get smaller tasks.
+    """
+    return lay_out_join(_rows_per_key(left, right, _columns(on)), on, held)
+
+
+def lay_out_join(counts: DataFrame, on: Key, held: bool = False) -> JoinLayout:
+    """As ``measure_join``, given each key followed by its numbers of rows, ``lefts`` and ``rights``."""
+    spark, key = counts.sparkSession, _columns(on)
     slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    counts = _rows_per_key(left, right, key)
     # Every key adds to the total, which is the group without a key; only a heavy one is also listed itself.
     groups = f"explode(IF(lefts * rights > {slice_rows}, array(NULL, struct({', '.join(key)})), array(NULL))) AS heavy"
     # Beyond as many keys as there can be tasks, each has less than one task's share and needs no split.
@@ -161,6 +168,7 @@ def measure_join(left: DataFrame, right: DataFrame, on: Key) -> JoinLayout:
     )
     total = listed[0].rows if listed else 0
     tasks = max(busy_tasks(spark), min(math.ceil(total / ROWS_PER_TASK), MAX_TASKS))
+    tasks = holding_tasks(spark, total) if held else tasks
     cell_rows = max(slice_rows, total / (CELLS_PER_TASK * tasks))
     grids = [
         (*heavy, *_grid(math.ceil(rows / cell_rows), lefts, rights))
