@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from graphdigest.operators.adjacency import adjacency, hops_from
 from graphdigest.operators.paths import flag_arrivals
 from graphdigest.operators.ranking import first_rows
-from graphdigest.runtime.joins import busy_tasks, fan_out, lookup, matching, union_all
+from graphdigest.runtime.joins import busy_tasks, fan_out, holding_tasks, lookup, matching, union_all
 from graphdigest.runtime.staging import ALL_ROWS, Staged, stage, stage_parts
 from graphdigest.runtime.threads import together
 
@@ -26,6 +26,13 @@ FEW_SHARED_SEEDS = 16
 # 4,096 registers per sketch give a standard error of 1.6%.
 SKETCH_BITS = 12
 
+# A sketch of more bytes than this is large. So many of those at most are broadcast, once for hubs and once for seeds.
+LARGE_SKETCH_BYTES = 256
+MAX_SHARED_SKETCHES = 1_000
+
+# A full sketch takes the memory of about this many rows of ids.
+ROWS_PER_SKETCH = 16
+
 
 def _surroundings(edges: DataFrame, nodes: Staged) -> DataFrame:
     """Return a row with ``edges`` 1 per hop from the distinct ``nodes``, and one with ``itself`` 1 per node."""
@@ -152,23 +159,67 @@ def summary_sizes(edges: DataFrame, users: DataFrame, seeds: Staged, rule_nodes:
     return sizes.withColumn("association_paths", sizes.association_paths + general)
 
 
-def estimate_loose_reach(edges: DataFrame, seeds: Staged) -> DataFrame:
-    """Estimate for every user with seeds the distinct nodes within two edges of them, as ``approx_nodes``.
+def _costliest(sketches: DataFrame, key: str, cost: str) -> Staged:
+    """Return the rows with the highest SQL ``cost``, which are few enough to broadcast whatever the graph."""
+    return stage(first_rows(sketches, [f"-({cost})", key], MAX_SHARED_SKETCHES).drop("rank"))
 
-    Each neighbourhood becomes a HyperLogLog sketch of bounded size, which is merged per seed and then
-    per user. A hub therefore costs each of its users a few kilobytes, whatever its degree.
+
+def _merged(sketches: DataFrame, references: Staged, shared: DataFrame, per: str, rows: int) -> DataFrame:
+    """Unite, for each value of ``per``, its own ``sketches`` and the ``shared`` ones that it has ``references`` to.
+
+    The shared sketches are joined in after the shuffle. ``rows`` bounds the number of the others.
     """
+    tasks = holding_tasks(shared.sparkSession, rows + ROWS_PER_SKETCH * references.rows)
+    parts = union_all(sketches, references.frame).repartition(tasks, per)
+    key = [name for name in shared.columns if name != "sketch"]
+    filled = parts.join(F.broadcast(shared.withColumnRenamed("sketch", "shared")), key, "left")
+    return filled.groupBy(per).agg(F.expr("hll_union_agg(coalesce(sketch, shared)) AS sketch"))
+
+
+def _seed_sketches(edges: DataFrame, seeds: Staged) -> tuple[Staged, DataFrame]:
+    """Return each seed's adjacent ``hubs`` and the ``sketch`` around its other neighbours, and the hubs' sketches."""
     first = stage(hops_from(edges, seeds).selectExpr("node_id", "neighbor_id").distinct())
-    around = (
+    around = stage(
         hops_from(edges, first.select("neighbor_id AS node_id"))
         .selectExpr("node_id AS middle", "explode(array(node_id, neighbor_id)) AS reached")
         .groupBy(F.expr("middle AS neighbor_id"))
-        .agg(F.expr(f"hll_sketch_agg(reached, {SKETCH_BITS}) AS sketch"))
+        .agg(F.expr(f"hll_sketch_agg(reached, {SKETCH_BITS}) AS sketch"), F.expr("count(*) AS mentions"))
     )
-    beside_seeds = lookup(first.frame, around, "neighbor_id")
-    per_seed = beside_seeds.groupBy("node_id").agg(F.expr("hll_union_agg(sketch) AS sketch"))
-    return (
-        lookup(seeds.frame, per_seed, "node_id", "left")
-        .groupBy("user_id")
-        .agg(F.expr("count(*) AS seed_count"), F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS approx_nodes"))
+    hubs = _costliest(around.frame.where(f"length(sketch) > {LARGE_SKETCH_BYTES}"), "neighbor_id", "mentions").frame
+    hub_ids = hubs.selectExpr("neighbor_id", "neighbor_id AS hub_id")
+    marked = first.frame.join(F.broadcast(hub_ids), "neighbor_id", "left")
+    parts = union_all(lookup(marked.where("hub_id IS NULL"), around, "neighbor_id"), marked.where("hub_id IS NOT NULL"))
+    totals = F.expr("hll_union_agg(sketch) AS sketch"), F.expr("collect_list(hub_id) AS hubs")
+    return stage(parts.groupBy("node_id").agg(*totals)), hubs.selectExpr("neighbor_id AS hub_id", "sketch")
+
+
+def estimate_loose_reach(edges: DataFrame, seeds: Staged) -> DataFrame:
+    """Estimate for every user with seeds the distinct nodes within two edges of them, as ``approx_nodes``.
+
+    Each neighbourhood becomes a HyperLogLog sketch of bounded size, which is merged per seed and then per user. The
+    sketches of the largest hubs and of the costliest seeds are broadcast, and only their ids are shuffled for each
+    seed and user. That split affects the cost alone: every sketch is merged either way.
+    """
+    per_seed, hubs = _seed_sketches(edges, seeds)
+    holders = seeds.frame.groupBy("node_id").agg(F.expr("count(*) AS users"))
+    sized = per_seed.frame.selectExpr("*", f"length(sketch) + {LARGE_SKETCH_BYTES} * size(hubs) AS bytes")
+    large = sized.where(f"bytes > {LARGE_SKETCH_BYTES}").join(holders.where("users > 1"), "node_id")
+    popular = _costliest(large, "node_id", "(users - 1) * bytes")
+    beside = stage(popular.frame.selectExpr("node_id", "explode(hubs) AS hub_id"))
+    whole = stage(_merged(popular.frame.select("node_id", "sketch"), beside, hubs, "node_id", popular.rows))
+    shared = union_all(
+        whole.frame.selectExpr("true AS is_seed", "node_id", "sketch"),
+        hubs.selectExpr("false AS is_seed", "hub_id AS node_id", "sketch"),
+    )
+
+    marked = seeds.frame.join(F.broadcast(popular.frame.selectExpr("node_id", "true AS is_seed")), "node_id", "left")
+    ordinary = stage(lookup(marked.where("is_seed IS NULL"), per_seed, "node_id", "left"))
+    references = union_all(
+        marked.where("is_seed").select("user_id", "is_seed", "node_id"),
+        ordinary.frame.selectExpr("user_id", "false AS is_seed", "explode(hubs) AS node_id"),
     )
+    own = ordinary.frame.groupBy("user_id").agg(F.expr("hll_union_agg(sketch) AS sketch"))
+    reach = _merged(own, stage(references.distinct()), shared, "user_id", ordinary.rows)
+    estimates = reach.selectExpr("user_id", "hll_sketch_estimate(sketch) AS nodes")
+    terms = union_all(seeds.frame.selectExpr("user_id", "1 AS seed"), estimates)
+    return terms.groupBy("user_id").agg(F.expr("count(seed) AS seed_count"), F.expr("max(nodes) AS approx_nodes"))

@@ -13,7 +13,7 @@ class Work:
     """The plan nodes of all steps of a job, with the rows that each task got out of them."""
 
     def __init__(self):
-        self.shuffled_rows = 0
+        self.shuffled_rows = self.shuffled_bytes = 0
         # The rows that each task received from shuffles.
         self.received_rows = []
         # The run ids of streams to count as well, since each runs its jobs in a group of its own.
@@ -36,6 +36,7 @@ class Work:
                 stages.update(event["Stage IDs"])
             elif event["Event"] == "SparkListenerTaskEnd" and event["Stage ID"] in stages and "Task Metrics" in event:
                 self.shuffled_rows += event["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"]
+                self.shuffled_bytes += event["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Bytes Written"]
                 self.received_rows.append(event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"])
                 for update in event["Task Info"]["Accumulables"]:
                     self._updates[update["ID"]].append(update.get("Update"))

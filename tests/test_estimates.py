@@ -13,6 +13,7 @@ from graphdigest.operators.rules import fixed_support_rules
 from graphdigest.operators.sizes import estimate_loose_reach
 from graphdigest.runtime.staging import stage
 from tests import brute_force
+from tests.events import recorded
 from tests.support import bag, frame, tuples
 
 
@@ -74,6 +75,27 @@ def test_loose_reach_through_a_hub_and_from_an_isolated_seed(spark):
     assert within(estimates[1], 50_000, 0.05) and estimates[2] == 0
 
 
+def test_loose_reach_does_not_shuffle_a_hubs_sketch_for_each_user(shuffling, tmp_path):
+    users, hubs, leaves = 10_000, 40, 1_000
+    spokes = ("id AS edge_id", "id AS src_id", f"-1 - id % {hubs} AS dst_id", "'IN' AS edge_type")
+    stars = shuffling.range(hubs * leaves).selectExpr(*spokes)
+    # Each user holds a leaf of one hub, and the next hub itself.
+    held = shuffling.range(users).selectExpr("id AS user_id", f"explode(array(id, -1 - (id + 1) % {hubs})) AS node_id")
+    with recorded(shuffling, tmp_path) as work:
+        rows = tuples(estimate_loose_reach(stars, stage(held)))
+    assert len(rows) == users and all(count == 2 and within(nodes, 2 * leaves + 2, 0.05) for _, count, nodes in rows)
+    assert work.shuffled_bytes < 1_000 * users
+
+
+def test_loose_reach_includes_the_hubs_that_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("graphdigest.operators.sizes.MAX_SHARED_SKETCHES", 1)
+    stars = spark.range(3_000).selectExpr("id AS edge_id", "id AS src_id", "-1 - id % 3 AS dst_id", "'IN' AS edge_type")
+    held = {1: (0, 1, 2), 2: (0, 1, 2), 3: (-1, -2, -3), 4: (3, 4, -3)}
+    seeds = stage(frame(spark, [(user, node) for user in held for node in held[user]], "user_id long, node_id long"))
+    rows = tuples(estimate_loose_reach(stars, seeds))
+    assert len(rows) == 4 and all(count == 3 and within(nodes, 3_003, 0.05) for _, count, nodes in rows)
+
+
 def test_frequent_nodes_are_exact_for_few_baskets(on_odd, odd_world):
     baskets = brute_force.baskets(odd_world["graph_edges"]).values()
     counts = Counter(node for basket in baskets for node in basket)
