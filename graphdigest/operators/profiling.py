@@ -11,7 +11,7 @@ from graphdigest.functions.naming import EACH_LABEL
 from graphdigest.functions.properties import is_placeholder
 from graphdigest.operators.adjacency import with_neighbor_counts
 from graphdigest.operators.nodes import node_kinds
-from graphdigest.runtime.joins import lookup, union_all
+from graphdigest.runtime.joins import CELLS_PER_TASK, lookup, measure_join, salted_join, union_all
 from graphdigest.runtime.staging import stage
 
 PERCENTILES = (25, 50, 75, 90, 99)
@@ -37,16 +37,42 @@ def graph_size(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def schema_graph(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Count the edges, and the distinct nodes at either end, per edge type and kinds of its two ends."""
+    """Count the edges, and the distinct nodes at either end, per edge type and kinds of its two ends.
+
+    The number of tasks follows the number of edges, and a hub's edges are cut into slices, so no task holds more as the
+    graph grows. Any other node is counted within one task; only a hub's id travels on, to be counted once.
+    """
     kinds = stage(node_kinds(nodes))
-    for end in ("src", "dst"):
-        edges = lookup(edges, kinds.select(f"node_id AS {end}_id", f"node_kind AS {end}_kind"), f"{end}_id", "left")
-    return edges.groupBy(
-        F.expr("coalesce(src_kind, '') AS source_kind"), "edge_type", F.expr("coalesce(dst_kind, '') AS target_kind")
-    ).agg(
-        F.expr("count(*) AS edge_count"),
-        F.expr("count(DISTINCT src_id) AS source_nodes"),
-        F.expr("count(DISTINCT dst_id) AS target_nodes"),
+    layout = measure_join(edges.selectExpr("stack(2, src_id, dst_id) AS node_id"), kinds.frame, "node_id", held=True)
+    edges = edges.select("src_id", "dst_id", "edge_type")
+    for end, kind in (("src_id", "source_kind"), ("dst_id", "target_kind")):
+        edges = edges.withColumnRenamed(end, "node_id")
+        if kinds.is_small:
+            edges = lookup(edges, kinds, "node_id", "left")
+        else:
+            edges = salted_join(edges, kinds.frame, "node_id", layout, "left")
+        edges = edges.selectExpr("* EXCEPT (node_id, node_kind)", f"node_id AS {end}", f"nvl(node_kind, '') AS {kind}")
+
+    link = ("source_kind", "edge_type", "target_kind")
+    both_ends = "stack(2, true, src_id, false, dst_id) AS (is_source, node_id)"
+    ends = edges.selectExpr(*link, "xxhash64(src_id, dst_id) AS salt", both_ends)
+    if layout.hot is None:
+        ends = ends.selectExpr("*", "bigint(NULL) AS hub_id")
+    else:
+        ends = ends.join(F.broadcast(layout.hot.selectExpr("node_id", "node_id AS hub_id")), "node_id", "left")
+    return (
+        ends.withColumn("salt", F.expr(f"IF(hub_id IS NULL, 0, pmod(salt, {layout.tasks * CELLS_PER_TASK}))"))
+        .repartition(layout.tasks, "node_id", "salt")
+        .groupBy(*link, "is_source", "hub_id", "node_id", "salt")
+        .agg(F.expr("count(*) AS edges"))
+        .groupBy(*link, "is_source", "hub_id")
+        .agg(F.expr("sum(edges) AS edges"), F.expr("IF(hub_id IS NULL, count(node_id), 1) AS nodes"))
+        .groupBy(*link)
+        .agg(
+            F.expr("sum(edges) FILTER (WHERE is_source) AS edge_count"),
+            F.expr("sum(nodes) FILTER (WHERE is_source) AS source_nodes"),
+            F.expr("sum(nodes) FILTER (WHERE NOT is_source) AS target_nodes"),
+        )
     )
 
 
