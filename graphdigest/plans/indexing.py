@@ -10,13 +10,20 @@ from pyspark.sql import functions as F
 from graphdigest.graph import Graph
 from graphdigest.operators.adjacency import adjacency, hops_from
 from graphdigest.operators.interests import NAME_KEY, added_interests, look_up_interests, typed_interests
-from graphdigest.operators.nodes import node_captions
 from graphdigest.operators.paths import PATH_COLUMNS, loose_paths, strict_paths
-from graphdigest.runtime.joins import lookup, matching
+from graphdigest.runtime.joins import matching
 from graphdigest.runtime.staging import Staged, keep, local_table, stage
 from graphdigest.runtime.threads import together
 from graphdigest.settings import DEFAULT_MODE, Mode
-from graphdigest.sources.graph_index import HOPS, INDEX_NOTE, NAMED_NODES, NAMES, GraphIndex, write_index_table
+from graphdigest.sources.graph_index import (
+    HOPS,
+    INDEX_NOTE,
+    NAMED_NODES,
+    GraphIndex,
+    write_hops,
+    write_named_nodes,
+    write_names,
+)
 from graphdigest.sources.store import Store
 
 
@@ -24,33 +31,38 @@ def _write_hops(graph: Graph, store: Store) -> Store:
     """Store each hop with both captions, so that a request needs no lookup per neighbour."""
     hops = adjacency(graph.edges).drop("is_forward")
     degrees = hops.groupBy("node_id").agg(F.expr("count(*) AS degree"))
-    ends = stage(degrees.join(node_captions(graph.nodes, graph.naming), "node_id", "left"))
-    far_ends = ends.select("node_id AS neighbor_id", "caption AS neighbor_caption", "degree AS neighbor_degree")
-    hops = lookup(lookup(hops, far_ends, "neighbor_id"), ends.select("node_id", "caption AS node_caption"), "node_id")
-    return write_index_table(store, HOPS, hops, ends.frame.agg(F.sum("degree")).first()[0] or 0)
+    return write_hops(store, hops, stage(degrees.join(graph.captions.frame, "node_id", "left")))
 
 
 def _answers(named: DataFrame, hops: DataFrame) -> DataFrame:
     """Count each name's nodes and paths. A hop starts one loose path per edge at its far end, its own included."""
     reach = hops.groupBy("node_id").agg(F.expr("count(*) AS strict"), F.expr("sum(neighbor_degree) AS loose"))
+    # Spark sorts to find a least text, which is quick only if the first key tells most rows apart.
     return (
         named.join(reach, "node_id", "left")
-        .groupBy(*NAME_KEY)
+        .groupBy("name_key", "label")
         .agg(
             F.expr("count(*) AS node_count"),
             F.expr("min(name) AS actual_name"),
             F.expr("coalesce(sum(strict), 0) AS strict_paths"),
             F.expr("coalesce(sum(loose), 0) AS loose_paths"),
         )
+        .select(*NAME_KEY, "node_count", "actual_name", "strict_paths", "loose_paths")
     )
 
 
 def build_index(graph: Graph, output: str) -> GraphIndex:
     """Store the whole graph for lookups. The index replaces an earlier one in one commit, and other tables stay."""
     store = Store.open(graph.spark, output).noting(**{INDEX_NOTE: graph.origin()})
-    store, named = together(graph.spark, lambda: _write_hops(graph, store), lambda: stage(graph.names))
-    store = write_index_table(store, NAMED_NODES, named.frame.drop("name"), named.rows)
-    return GraphIndex(write_index_table(store, NAMES, _answers(named.frame, store.read(HOPS)), named.rows).commit())
+
+    def store_named_nodes() -> tuple[Staged, Store]:
+        named = stage(graph.names)
+        return named, write_named_nodes(store, named.frame.drop("name"), named.rows)
+
+    (named, with_nodes), with_hops = together(graph.spark, store_named_nodes, lambda: _write_hops(graph, store))
+    both = with_hops.having({NAMED_NODES: with_nodes.tables[NAMED_NODES]})
+    both = both.noting(**{INDEX_NOTE: with_hops.notes[INDEX_NOTE] | with_nodes.notes[INDEX_NOTE]})
+    return GraphIndex(write_names(both, _answers(named.frame, both.read(HOPS)), named.rows).commit())
 
 
 def look_up_events(index: GraphIndex, events: DataFrame) -> DataFrame:
@@ -68,8 +80,9 @@ def look_up_name(index: GraphIndex, label: str | None, typed_name: str | None) -
 
 def indexed_loose_paths(index: GraphIndex, first_hops: DataFrame, seeds: Staged) -> DataFrame:
     """Return, per request, all paths from its seeds, given at least their ``first_hops`` from the index."""
-    onward = index.hops_from(hops_from(first_hops, seeds).selectExpr("neighbor_id AS node_id"))
-    return loose_paths(onward, seeds, first_hops=first_hops)
+    own = keep(hops_from(first_hops, seeds))
+    onward = index.hops_from(own.selectExpr("neighbor_id AS node_id"), exact=False)
+    return loose_paths(onward, seeds, first_hops=own)
 
 
 def indexed_summary(index: GraphIndex, interests: Mapping[str, Sequence[str]], mode: Mode = DEFAULT_MODE) -> DataFrame:
@@ -80,5 +93,5 @@ def indexed_summary(index: GraphIndex, interests: Mapping[str, Sequence[str]], m
     nodes = matching(index.named_nodes(typed), typed, NAME_KEY).select("node_id").distinct()
     seeds = stage(nodes.selectExpr("0L AS request_id", "0L AS user_id", "node_id"))
     hops = index.hops_from(seeds.frame)
-    paths = strict_paths(hops, seeds) if mode == Mode.STRICT else indexed_loose_paths(index, keep(hops), seeds)
+    paths = strict_paths(hops, seeds) if mode == Mode.STRICT else indexed_loose_paths(index, hops, seeds)
     return paths.selectExpr(*PATH_COLUMNS)

@@ -66,7 +66,7 @@ def request_paths(graph: Graph, asked: SeededRequests, keep_general: bool = Fals
     modes = asked.modes or [Mode.STRICT]
     strict, loose, association = map(asked.in_mode, Mode)
     if graph.index:
-        captioned = keep(graph.index.hops_from(asked.seeds.frame))
+        captioned = keep(graph.index.hops_from(asked.seeds.frame, exact=False))
         first_hops = captioned.drop("node_caption", "neighbor_caption")
         parts = {
             Mode.STRICT: [lambda: strict_paths(captioned, strict.seeds)],

@@ -9,7 +9,7 @@ from graphdigest.graph import Graph
 from graphdigest.operators.requests import HAS_KNOWN_MODE, SeededRequests, distinct_requests
 from graphdigest.plans.personalized import request_paths, seed_requests
 from graphdigest.runtime.joins import fetched, lookup, union_all
-from graphdigest.runtime.staging import stage
+from graphdigest.runtime.staging import local_table, stage
 from graphdigest.sources.store import STORED_FILE, Store, append
 
 PATHS = "request_paths"
@@ -24,27 +24,40 @@ REPORT_SCHEMA = (
 _COUNTS = ("seed_count", "path_count", "node_count", "edge_count")
 
 
+def _distinct_ids(paths: DataFrame, ids: str) -> DataFrame:
+    """Return terms that add up, per request, to the number of the SQL ``ids``: as ``mentions``, and as ``different``.
+
+    Each id is one bit of a 64-bit word. Grouping by word spreads a huge summary over all tasks, and the more of the
+    graph a summary covers, the more of its ids share a row.
+    """
+    words = paths.selectExpr("request_id", f"{ids} AS id").groupBy("request_id", F.expr("shiftright(id, 6) AS word"))
+    different = "coalesce(bit_count(bit_or(shiftleft(1L, int(id & 63)))), 1) AS different"
+    return words.agg(F.expr("count(*) AS mentions"), F.expr(different))
+
+
 def _tallies(paths: DataFrame) -> DataFrame:
-    """Count the paths, nodes and edges of each request in one pass.
+    """Return terms that add up to the numbers of paths, nodes and edges of each request.
 
     Every first hop is also the last hop of a path, itself or the reverse, so only last hops are read.
-    Grouping by element before grouping by request spreads a huge summary over all tasks.
     """
-    mentions = """stack(3,
-        true, element_at(node_ids, -2), true, element_at(node_ids, -1), false, element_at(edge_ids, -1)
-    ) AS (is_node, id)"""
-    elements = paths.selectExpr("request_id", mentions).groupBy("request_id", "is_node", "id").count()
-    return elements.groupBy("request_id").agg(
-        F.expr("sum(count) FILTER (WHERE NOT is_node) AS path_count"),
-        F.expr("count_if(is_node) AS node_count"),
-        F.expr("count_if(NOT is_node) AS edge_count"),
+    nodes = _distinct_ids(paths, "explode(array(element_at(node_ids, -2), element_at(node_ids, -1)))")
+    edges = _distinct_ids(paths, "element_at(edge_ids, -1)")
+    return union_all(
+        nodes.selectExpr("request_id", "different AS node_count"),
+        edges.selectExpr("request_id", "mentions AS path_count", "different AS edge_count"),
     )
 
 
 def _files(paths: DataFrame) -> DataFrame:
-    """List each ``file`` that holds paths of a request. Only the request ids are read for this."""
-    located = paths.selectExpr("request_id", "input_file_name() AS file").distinct()
-    return located.selectExpr("request_id", f"{STORED_FILE} AS file")
+    """List each ``file`` that holds paths of a request. Only the request ids are read for this.
+
+    Paths are grouped by a hash of their file's name, which costs far less than the name. Should two names
+    share one, a request would only list a file in vain.
+    """
+    files = local_table(paths.sparkSession, [(file,) for file in paths.inputFiles()], "file string")
+    named = files.selectExpr("xxhash64(substring_index(file, '/', -1)) AS file_key", f"{STORED_FILE} AS file")
+    located = paths.selectExpr("request_id", "xxhash64(_metadata.file_name) AS file_key").distinct()
+    return located.join(F.broadcast(named), "file_key").select("request_id", "file")
 
 
 def _report(asked: SeededRequests, tallies: DataFrame) -> DataFrame:

@@ -7,12 +7,16 @@ A lookup lists only the folders of its keys' buckets, and reads only those pages
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from graphdigest.runtime.joins import MAX_TASKS, ROWS_PER_TASK, busy_tasks, matching
+from graphdigest.runtime.joins import MAX_TASKS, ROWS_PER_TASK, busy_tasks, lookup
 from graphdigest.runtime.seeking import MAX_SOUGHT_VALUES, ROW_GROUP_ROWS, is_one_of, seekable
+from graphdigest.runtime.sieve import sieved
+from graphdigest.runtime.staging import Staged, local_table, stage
 from graphdigest.sources.store import Store, Table, new_version, version_folder
 from graphdigest.sources.tables import Tables
 
@@ -26,8 +30,15 @@ INDEX_NOTE = "index"
 BUCKET_ROWS = 8_000_000
 FEWEST_BUCKETS = 4
 
-# Each table's key, and the column along which the rows of one key may be cut into several files.
-_ORDER = {NAMES: ("name_key", "label"), NAMED_NODES: ("name_key", "node_id"), HOPS: ("node_id", "edge_id")}
+# A bucket that one task writes has about this many rows, and at most about these bytes of captions to join to them.
+TASK_BUCKET_ROWS = 1_000_000
+TASK_BUCKET_BYTES = 32 << 20
+
+# A hub's hops are cut into slices this much smaller than a bucket.
+SLICES_PER_BUCKET = 4
+
+# The order of each table's files, which begins with its key.
+_ORDER = {NAMES: ("name_key", "label"), NAMED_NODES: ("name_key", "node_id"), HOPS: ("node_id",)}
 
 
 class NoIndexError(FileNotFoundError):
@@ -38,22 +49,84 @@ def _bucket(name: str, buckets: int) -> str:
     return f"pmod(xxhash64({_ORDER[name][0]}), {buckets}) AS bucket"
 
 
-def write_index_table(store: Store, name: str, rows: DataFrame, row_count: int) -> Store:
-    """Write one table of an index, of at most ``row_count`` rows, without committing it.
-
-    Ranges of the whole order go to the tasks, so a hub's hops and a common name's nodes are spread over several.
-    """
-    version, order = new_version(), ("bucket", *_ORDER[name])
-    buckets = max(FEWEST_BUCKETS, math.ceil(row_count / BUCKET_ROWS))
-    tasks = min(max(busy_tasks(rows.sparkSession), math.ceil(row_count / ROWS_PER_TASK)), MAX_TASKS)
+def _save(store: Store, name: str, placed: DataFrame, buckets: int) -> Store:
+    """Write rows that have their ``bucket`` and lie in their tasks, without committing them."""
+    version, key = new_version(), _ORDER[name][0]
     (
-        seekable(rows.selectExpr("*", _bucket(name, buckets)).repartitionByRange(tasks, *order), *order)
-        .option(f"parquet.bloom.filter.enabled#{order[1]}", True)
-        .option(f"parquet.bloom.filter.expected.ndv#{order[1]}", ROW_GROUP_ROWS)
+        seekable(placed, "bucket", *_ORDER[name])
+        .option(f"parquet.bloom.filter.enabled#{key}", True)
+        .option(f"parquet.bloom.filter.expected.ndv#{key}", ROW_GROUP_ROWS)
         .parquet(store.folder / version_folder(name, version), partitionBy="bucket")
     )
     note = store.notes[INDEX_NOTE] | {name: buckets}
-    return store.having({name: Table.of(rows, [version])}).noting(**{INDEX_NOTE: note})
+    return store.having({name: Table.of(placed.drop("bucket"), [version])}).noting(**{INDEX_NOTE: note})
+
+
+def _task_buckets(spark: SparkSession, row_count: int, held_bytes: int = 0) -> int:
+    """Return the number of buckets for a table that has a task per bucket."""
+    needed = math.ceil(max(row_count / TASK_BUCKET_ROWS, held_bytes / TASK_BUCKET_BYTES))
+    return min(max(FEWEST_BUCKETS, busy_tasks(spark), needed), MAX_TASKS)
+
+
+def write_named_nodes(store: Store, rows: DataFrame, row_count: int) -> Store:
+    """Write the nodes by name. Ranges of the whole order go to the tasks, so a common name is spread over several."""
+    buckets = max(FEWEST_BUCKETS, math.ceil(row_count / BUCKET_ROWS))
+    tasks = min(max(busy_tasks(rows.sparkSession), math.ceil(row_count / ROWS_PER_TASK)), MAX_TASKS)
+    bucketed = rows.selectExpr("*", _bucket(NAMED_NODES, buckets))
+    return _save(store, NAMED_NODES, bucketed.repartitionByRange(tasks, "bucket", *_ORDER[NAMED_NODES]), buckets)
+
+
+def write_names(store: Store, rows: DataFrame, row_count: int) -> Store:
+    """Write at most ``row_count`` names. Each has just a row per label, so their buckets are even."""
+    buckets = _task_buckets(rows.sparkSession, row_count)
+    bucketed = rows.selectExpr("*", _bucket(NAMES, buckets))
+    return _save(store, NAMES, bucketed.repartitionById(buckets, F.expr("int(bucket)")), buckets)
+
+
+def _hub_tasks(ends: DataFrame, hop_count: int, buckets: int) -> tuple[DataFrame, int]:
+    """Return the ``first_task`` and number of ``slices`` of each node too large for its bucket, and all tasks' number.
+
+    A hub has more hops than a slice, so there are fewer than ``SLICES_PER_BUCKET`` hubs per bucket.
+    """
+    slice_rows, tasks, hubs = math.ceil(hop_count / buckets / SLICES_PER_BUCKET), buckets, []
+    for node_id, degree in ends.where(f"degree > {slice_rows}").select("node_id", "degree").collect():
+        hubs.append((node_id, tasks, slices := math.ceil(degree / slice_rows)))
+        tasks += slices
+    return local_table(ends.sparkSession, hubs, "node_id bigint, first_task int, slices int"), tasks
+
+
+def write_hops(store: Store, hops: DataFrame, ends: Staged) -> Store:
+    """Write the hops of both directions, given the ``caption`` and ``degree`` of each ``node_id`` at their ``ends``.
+
+    Each hop is shuffled twice: it meets its start, is turned around, and meets its new start in the task that
+    writes it. The degrees say how to spread the hubs, where ranges would need a trial run of both joins.
+    """
+    hop_count = ends.frame.agg(F.sum("degree")).first()[0] or 0
+    buckets = _task_buckets(hops.sparkSession, hop_count, ends.size)
+    hubs, tasks = _hub_tasks(ends.frame, hop_count, buckets)
+
+    def placed(rows: DataFrame, slices: str) -> DataFrame:
+        marked = rows.join(F.broadcast(hubs), "node_id", "left").selectExpr("*", _bucket(HOPS, buckets), slices)
+        task = "int(coalesce(first_task + slice, bucket)) AS task"
+        return marked.selectExpr(*rows.columns, task).repartitionById(tasks, "task")
+
+    starts = placed(ends.frame, "explode(sequence(0, coalesce(slices, 1) - 1)) AS slice").hint("shuffle_hash")
+
+    def at_start(rows: DataFrame) -> DataFrame:
+        return placed(rows, "pmod(xxhash64(edge_id, neighbor_id), slices) AS slice").join(starts, ["node_id", "task"])
+
+    turned = at_start(hops).selectExpr(
+        "neighbor_id AS node_id",
+        "node_id AS neighbor_id",
+        "edge_id",
+        "edge_type",
+        "caption AS neighbor_caption",
+        "degree AS neighbor_degree",
+    )
+    captioned = at_start(turned).selectExpr(*turned.columns, "caption AS node_caption", _bucket(HOPS, buckets))
+    # Spark sorts fastest by one number, and the writer's own sort by bucket then finds everything in order.
+    # The filter drops nothing; it keeps the optimizer from removing the first sort.
+    return _save(store, HOPS, captioned.sortWithinPartitions("node_id").where("spark_partition_id() >= 0"), buckets)
 
 
 @dataclass(frozen=True)
@@ -72,17 +145,31 @@ class GraphIndex:
             raise NoIndexError(f"{store.folder.location} holds no index of what is now in {note['graph_folder']}.")
         return cls(store)
 
-    def _seek(self, name: str, wanted: DataFrame) -> DataFrame:
-        """Return the rows whose key occurs in ``wanted``. For many keys, their buckets are read whole and joined."""
-        key, (version,) = _ORDER[name][0], self.store.tables[name].versions
+    def _read_buckets(self, name: str, buckets: Iterable[int]) -> DataFrame:
+        (version,) = self.store.tables[name].versions
+        folders = [f"{version}/bucket={bucket}" for bucket in sorted(set(buckets))]
+        present = [folder for folder in folders if self.store.folder.exists(version_folder(name, folder))]
+        return self.store.read_files(name, present)
+
+    def _seek(self, name: str, wanted: DataFrame, exact: bool = True) -> DataFrame:
+        """Return the rows whose key occurs in ``wanted``, and unless ``exact`` perhaps a few others.
+
+        For many keys, their buckets are read whole. If the keys are too many to broadcast, the rows are sieved as they
+        are read, so that a large batch shuffles its own neighbourhoods and not the whole index.
+        """
+        key = _ORDER[name][0]
         keys = wanted.select(key).dropna().distinct().selectExpr(key, _bucket(name, self.store.notes[INDEX_NOTE][name]))
         listed = keys.take(MAX_SOUGHT_VALUES + 1)
-        are_few = len(listed) <= MAX_SOUGHT_VALUES
-        buckets = {row.bucket for row in (listed if are_few else keys.select("bucket").distinct().collect())}
-        folders = [f"{version}/bucket={bucket}" for bucket in sorted(buckets)]
-        present = [folder for folder in folders if self.store.folder.exists(version_folder(name, folder))]
-        rows = self.store.read_files(name, present)
-        return rows.where(is_one_of(key, [row[key] for row in listed])) if are_few else matching(rows, wanted, key)
+        if len(listed) <= MAX_SOUGHT_VALUES:
+            rows = self._read_buckets(name, (row.bucket for row in listed))
+            return rows.where(is_one_of(key, [row[key] for row in listed]))
+        located = stage(keys)
+        rows = self._read_buckets(name, (row.bucket for row in located.frame.select("bucket").distinct().collect()))
+        many = located.select(key)
+        if many.is_small:
+            return lookup(rows, many, key, "semi")
+        likely = sieved(rows, many, key).where("may_be_wanted").drop("may_be_wanted")
+        return lookup(likely, many, key, "semi") if exact else likely
 
     def names(self, wanted: DataFrame | None = None) -> DataFrame:
         """Return all names, or under every label those whose ``name_key`` occurs in ``wanted``.
@@ -95,6 +182,9 @@ class GraphIndex:
         """Return ``label``, ``name_key`` and ``node_id`` of the nodes whose ``name_key`` occurs in ``wanted``."""
         return self._seek(NAMED_NODES, wanted)
 
-    def hops_from(self, starts: DataFrame) -> DataFrame:
-        """Return the hops that leave a ``node_id`` of ``starts``, with the captions of both ends."""
-        return self._seek(HOPS, starts).drop("neighbor_degree")
+    def hops_from(self, starts: DataFrame, exact: bool = True) -> DataFrame:
+        """Return the hops that leave a ``node_id`` of ``starts``, with the captions of both ends.
+
+        A caller that joins them to the starts anyway need not ask for ``exact`` ones, and may get other nodes' as well.
+        """
+        return self._seek(HOPS, starts, exact).drop("neighbor_degree")

@@ -9,6 +9,7 @@ from graphdigest.graph import Graph
 from graphdigest.plans.indexing import build_index
 from graphdigest.plans.serving import serve_requests
 from graphdigest.runtime.seeking import seekable_copy, sought
+from graphdigest.runtime.threads import together
 from graphdigest.sources.store import Store
 from graphdigest.streaming.batches import into_store
 
@@ -20,8 +21,11 @@ def answer_requests(graph: Graph, events: DataFrame, requests: DataFrame, output
     only the events of its users and the hops that it walks. The graph is mined, and its general summary built, only
     for the first batch that needs them. A redelivered request already has a report and is passed over.
     """
-    graph.index = graph.index or build_index(graph, output)
-    by_user = seekable_copy(events, "user_id", "event_id")
+    graph.index, by_user = together(
+        graph.spark,
+        lambda: graph.index or build_index(graph, output),
+        lambda: seekable_copy(events, "user_id", "event_id"),
+    )
 
     def serve(batch: DataFrame, store: Store) -> None:
         serve_requests(graph, sought(by_user, batch, "user_id"), batch, store, keep_general=True)

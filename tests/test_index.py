@@ -2,7 +2,7 @@
 
 import pytest
 
-from graphdigest import GraphIndex, Mode, Store, StoredGraph
+from graphdigest import Graph, GraphIndex, Mode, Store, StoredGraph
 from graphdigest.plans import indexing, serving
 from graphdigest.plans.indexing import build_index, indexed_summary, look_up_events, look_up_name
 from graphdigest.plans.personalized import summary_for
@@ -90,6 +90,30 @@ def test_the_hops_of_a_hub_are_spread_over_files(spark, large):
     assert sum(sizes) == PEOPLE // 3 and len(sizes) > 1
 
 
+def test_indexing_shuffles_and_joins_each_hop_only_twice(shuffling, tmp_path):
+    nodes = shuffling.range(100).selectExpr("id AS node_id", "array('Person') labels", "map('name', string(id)) props")
+    # Half of all edges lead to node 0, and no edge is a loop.
+    links = ("id AS edge_id", "1 + id % 49 AS src_id", "id % 2 * (50 + id % 50) AS dst_id", "'KNOWS' AS edge_type")
+    graph, hop_count = Graph(nodes, shuffling.range(20_000).selectExpr(*links)).prepare("naming"), 40_000
+    with recorded(shuffling, tmp_path) as work:
+        hops = build_index(graph, tmp_path / "index").store.read(graph_index.HOPS)
+    is_right = "node_caption = 'Person:' || node_id AND neighbor_caption = 'Person:' || neighbor_id"
+    assert hops.count() == hops.where(is_right).distinct().count() == hop_count
+    assert 2 * hop_count <= work.shuffled_rows < 2.1 * hop_count
+    assert sum(work.rows_per_task("Join", "Inner")) == 2 * hop_count
+    assert max(work.received_rows) < hop_count / 4
+
+
+@pytest.mark.parametrize("exact", [True, False], ids=["exact", "with others"])
+def test_a_large_batch_shuffles_only_its_own_hops(shuffling, large, tmp_path, exact):
+    index, starts = GraphIndex.open(shuffling, large), shuffling.range(0, PEOPLE, 100).toDF("node_id")
+    with recorded(shuffling, tmp_path) as work:
+        found = bag(index.hops_from(starts) if exact else index.hops_from(starts, exact=False))
+    expected = bag(index.store.read(graph_index.HOPS).where("node_id % 100 = 0").drop("neighbor_degree"))
+    assert expected and {hop: copies for hop, copies in found.items() if exact or hop in expected} == expected
+    assert 0 < work.shuffled_rows < PEOPLE / 10
+
+
 def test_an_unfinished_or_outdated_index_is_missing(spark, tmp_path, monkeypatch):
     def graph():
         return StoredGraph(spark, tmp_path / "graph", results=tmp_path / "index")
