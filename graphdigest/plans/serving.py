@@ -9,7 +9,7 @@ from graphdigest.graph import Graph
 from graphdigest.operators.requests import HAS_KNOWN_MODE, SeededRequests, distinct_requests
 from graphdigest.plans.personalized import request_paths, seed_requests
 from graphdigest.runtime.joins import fetched, lookup, union_all
-from graphdigest.runtime.staging import local_table, stage
+from graphdigest.runtime.staging import keep, local_table, stage
 from graphdigest.sources.store import STORED_FILE, Store, append
 
 PATHS = "request_paths"
@@ -21,43 +21,58 @@ REPORT_SCHEMA = (
     "request_id bigint, user_id bigint, used_mode string, status string,"
     " seed_count bigint, path_count bigint, node_count bigint, edge_count bigint"
 )
-_COUNTS = ("seed_count", "path_count", "node_count", "edge_count")
+_SIZES = ("path_count", "node_count", "edge_count")
+_COUNTS = ("seed_count", *_SIZES)
 
 
-def _distinct_ids(paths: DataFrame, ids: str) -> DataFrame:
-    """Return terms that add up, per request, to the number of the SQL ``ids``: as ``mentions``, and as ``different``.
+def _id_mark(value: str) -> str:
+    """Return SQL for the word and the bit that stand for an id. Null counts as an id, with a word of its own."""
+    return f"shiftright({value}, 6), coalesce(shiftleft(1L, int({value} & 63)), 1L)"
 
-    Each id is one bit of a 64-bit word. Grouping by word spreads a huge summary over all tasks, and the more of the
+
+def _file_key(name: str) -> str:
+    """Return SQL for a hash of a file's name that is greater than the word of any id."""
+    return f"shiftrightunsigned(xxhash64({name}), 2) + {2**62}L"
+
+
+def _distinct_ids(paths: DataFrame, *marks: str) -> DataFrame:
+    """Return terms that add up, per request, to the number of marked ids: as ``mentions``, and as ``different``.
+
+    Each id is one bit of a 64-bit ``word``. Grouping by word spreads a huge summary over all tasks, and the more of the
     graph a summary covers, the more of its ids share a row.
     """
-    words = paths.selectExpr("request_id", f"{ids} AS id").groupBy("request_id", F.expr("shiftright(id, 6) AS word"))
-    different = "coalesce(bit_count(bit_or(shiftleft(1L, int(id & 63)))), 1) AS different"
-    return words.agg(F.expr("count(*) AS mentions"), F.expr(different))
+    marked = paths.selectExpr("request_id", f"stack({len(marks)}, {', '.join(marks)}) AS (word, bit)")
+    words = marked.groupBy("request_id", "word")
+    return words.agg(F.expr("count(*) AS mentions"), F.expr("bit_count(bit_or(bit)) AS different"))
 
 
-def _tallies(paths: DataFrame) -> DataFrame:
+def _tallies(paths: DataFrame, file_name: str = "''") -> DataFrame:
     """Return terms that add up to the numbers of paths, nodes and edges of each request.
 
-    Every first hop is also the last hop of a path, itself or the reverse, so only last hops are read.
+    Every first hop is also the last hop of a path, itself or the reverse, so only last hops are read. The scan for
+    nodes also notes each path's SQL ``file_name``, as a word without bits, which gives a term with that ``file_key``.
+    Edges have a scan of their own, since a task that counted both would need twice the memory.
     """
-    nodes = _distinct_ids(paths, "explode(array(element_at(node_ids, -2), element_at(node_ids, -1)))")
-    edges = _distinct_ids(paths, "element_at(edge_ids, -1)")
-    return union_all(
-        nodes.selectExpr("request_id", "different AS node_count"),
-        edges.selectExpr("request_id", "mentions AS path_count", "different AS edge_count"),
+    ends = (_id_mark(f"element_at(node_ids, {place})") for place in (-2, -1))
+    nodes = _distinct_ids(paths, *ends, f"{_file_key(file_name)}, 0L")
+    edges = _distinct_ids(paths, _id_mark("element_at(edge_ids, -1)"))
+    terms = union_all(
+        nodes.selectExpr("request_id", "IF(different = 0, word, 0) AS file_key", "different AS node_count"),
+        edges.selectExpr("request_id", "0L AS file_key", "mentions AS path_count", "different AS edge_count"),
     )
+    return terms.groupBy("request_id", "file_key").agg(*(F.expr(f"sum({size}) AS {size}") for size in _SIZES))
 
 
-def _files(paths: DataFrame) -> DataFrame:
-    """List each ``file`` that holds paths of a request. Only the request ids are read for this.
+def _files(paths: DataFrame, tallies: DataFrame) -> DataFrame:
+    """List each ``file`` that holds paths of a request, going by their ``tallies``. No path is read for this.
 
     Paths are grouped by a hash of their file's name, which costs far less than the name. Should two names
     share one, a request would only list a file in vain.
     """
     files = local_table(paths.sparkSession, [(file,) for file in paths.inputFiles()], "file string")
-    named = files.selectExpr("xxhash64(substring_index(file, '/', -1)) AS file_key", f"{STORED_FILE} AS file")
-    located = paths.selectExpr("request_id", "xxhash64(_metadata.file_name) AS file_key").distinct()
-    return located.join(F.broadcast(named), "file_key").select("request_id", "file")
+    file_key = _file_key("substring_index(file, '/', -1)")
+    named = files.selectExpr(f"{file_key} AS file_key", f"{STORED_FILE} AS file")
+    return tallies.join(F.broadcast(named), "file_key").select("request_id", "file")
 
 
 def _report(asked: SeededRequests, tallies: DataFrame) -> DataFrame:
@@ -93,10 +108,11 @@ def serve_requests(
     asked = graph.while_preparing(lambda: seed_requests(graph, events, pending), *([] if graph.index else ["captions"]))
     store = store.writing(**{PATHS: append(request_paths(graph, asked, keep_general), folds=False)})
     written = store.read_last_write(PATHS)
+    tallies = keep(_tallies(written, "_metadata.file_name"))
     return store.commit(
         **{
-            REPORTS: append(_report(asked, _tallies(written))),
-            PATH_FILES: append(_files(written)),
+            REPORTS: append(_report(asked, tallies)),
+            PATH_FILES: append(_files(written, tallies)),
             QUARANTINE: append(asked.requests.frame.where(f"NOT {HAS_KNOWN_MODE}").drop("used_mode")),
         }
     )

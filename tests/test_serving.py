@@ -1,8 +1,11 @@
 """The sizes of stored summaries are exact, and cheap to count."""
 
+from graphdigest import Store
 from graphdigest.plans import serving
+from graphdigest.sources.store import STORED_FILE
 from tests.events import recorded
-from tests.support import tuples
+from tests.support import bag, frame, tuples
+from tests.worlds import START
 
 
 def sizes(paths):
@@ -21,3 +24,26 @@ def test_a_summary_of_most_of_a_graph_shuffles_no_row_per_path(spark, tmp_path):
     with recorded(spark, tmp_path) as work:
         assert sizes(paths) == [(1, 50_000, 50_001, 50_000)]
     assert 0 < work.shuffled_rows < 50_000 / 10
+
+
+def served(graph, folder, requests):
+    """Serve pairs of an id and a mode for a made-up user who is interested in Ada."""
+    events = frame(graph.spark, [(1, 1, START, "add", "Person", "Ada")], "interest_events")
+    asked = frame(graph.spark, [(number, 1, START, mode, None) for number, mode in requests], "summary_requests")
+    return serving.serve_requests(graph, events, asked, Store.open(graph.spark, folder))
+
+
+def test_the_files_of_a_request_are_found_without_a_scan_of_their_own(spark, cinema, tmp_path):
+    with recorded(spark, tmp_path) as work:
+        store = served(cinema, tmp_path / "out", [(1, "Strict"), (2, "Loose")])
+    assert [serving.stored_summary(store, number).count() for number in (1, 2)] == [3, 13]
+    assert sum(work.rows_per_task("FileScan", "request_id")) == 2 * (3 + 13)
+
+
+def test_null_and_repeated_request_ids_keep_their_files_and_sizes(cinema, tmp_path):
+    requests = [(None, "Strict"), (1, "Strict"), (1, "Strict"), (2, "Strict"), (2, None), (3, "odd")]
+    store = served(cinema, tmp_path, requests)
+    located = store.read(serving.PATHS).selectExpr("request_id", "input_file_name() AS file").distinct()
+    assert bag(store.read(serving.PATH_FILES)) == bag(located.selectExpr("request_id", STORED_FILE))
+    reports = store.read(serving.REPORTS).select("request_id", "path_count", "node_count", "edge_count")
+    assert bag(reports) == {(None, 0, 0, 0): 1, (1, 3, 4, 3): 1, (2, 16, 11, 13): 2, (3, None, None, None): 1}
