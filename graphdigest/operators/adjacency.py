personalized_view_edges: shuffle only rows that a join or sum needs

Symptom: Listing the hops of all summaries shuffled 865 MB for 0.06 GB of input.
Evidence: All hops, names and events were shuffled just to be filtered (344 MB), the rule nodes' hops again for each association request (161 MB), and the whole result for a sum that merged under 2% of its rows (230 MB).
Fix: Pick the rows before the shuffle with the existing Bloom filter, whose size is bounded. Hops that all association requests share are counted once and copied; only hops at or next to a seed or between rule nodes are summed, or all if an edge or request id repeats.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1730 -> 1464 s, shuffle 5.81 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 0.94 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 688 -> 403 MB; at 6 GB of input CPU 8391 -> 4995 s, shuffle 53.11 -> 12.60 GB, spill 4.24 -> 3.44 GB, read 6.35 -> 5.61 GB, longest task 45 -> 49 s, peak JVM execution memory of a task 1409 -> 1409 MB.

@@ -48,14 +48,14 @@ def adjacency(edges: DataFrame) -> DataFrame:
     return from_both_ends(edges, *graph_key(edges), "edge_id", "edge_type")
 
 
-def hops_from(edges: DataFrame, starts: Side) -> DataFrame:
-    """Return, once each, the hops that leave a ``node_id`` of ``starts``.
+def hops_from(edges: DataFrame, starts: Side, exact: bool = True) -> DataFrame:
+    """Return, once each, the hops that leave a ``node_id`` of ``starts``, and unless ``exact`` a few other nodes'.
 
     An earlier result for at least these starts may stand in for ``edges``. That goes for every operator
     that only walks out from given nodes, and spares it a scan of all edges.
     """
     hops = edges if "neighbor_id" in edges.columns else adjacency(edges).drop("is_forward")
-    return matching(hops, starts, [*graph_key(edges), "node_id"])
+    return matching(hops, starts, [*graph_key(edges), "node_id"], exact)
 
 
 def neighbor_pairs(edges: DataFrame) -> DataFrame:

@@ -52,7 +52,8 @@ def matching_nodes(interests: DataFrame, names: DataFrame, *holder: str) -> Data
     holders, since many users and many namesakes may share one.
     """
     wanted = stage(interests)
-    matches = fan_out(matching(names.selectExpr(*NAME_KEY, "node_id"), wanted, NAME_KEY), wanted, NAME_KEY)
+    likely = matching(names.selectExpr(*NAME_KEY, "node_id"), wanted, NAME_KEY, exact=False)
+    matches = fan_out(likely, wanted, NAME_KEY)
     return matches.selectExpr(*holder, "node_id").distinct()
 
 
@@ -87,7 +88,7 @@ def interests_at_requests(events: DataFrame, requests: Staged, *carried: str) ->
     Clears cut a user's history into epochs. A request meets only the distinct interests of its own
     epoch, not every event of its user. ``carried`` names columns of the request to keep.
     """
-    own_events = matching(events.where("action IN ('add', 'clear')"), requests, "user_id")
+    own_events = matching(events.where("action IN ('add', 'clear')"), requests, "user_id", exact=False)
     happened = own_events.selectExpr(
         "user_id",
         "event_time AS moment",

@@ -128,9 +128,12 @@ def connecting_paths(edges: DataFrame, anchors: Staged, captions: Staged | None
     return paired_paths(pairs.where("edge_id != next_edge_id OR ends_at_anchor"), *graph)
 
 
-def seed_hops(edges: DataFrame, seeds: Staged, captions: Staged | None = None) -> DataFrame:
-    """Join every row of ``seeds`` to the hops that leave its node. A shared seed's hops are captioned once."""
-    hops = captioned(hops_from(edges, seeds), captions, "neighbor")
+def seed_hops(edges: DataFrame, seeds: Staged, captions: Staged | None = None, sieve: bool = False) -> DataFrame:
+    """Join every row of ``seeds`` to the hops that leave its node. A shared seed's hops are captioned once.
+
+    With ``sieve``, the hops for that join are picked without a shuffle of their own. The result is the same.
+    """
+    hops = captioned(hops_from(edges, seeds, exact=not sieve), captions, "neighbor")
     if captions is None or captions.is_small:
         return fan_out(captioned(hops, captions, "node"), seeds, "node_id")
     # Where a caption costs a shuffle, it is cheaper to put it on a seed than on each of its hops.

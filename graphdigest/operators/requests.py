@@ -55,10 +55,10 @@ class SeededRequests:
         listed = self.requests.frame.withColumn("rule_nodes", ids)
         return listed.selectExpr("request_id", "user_id", "explode(rule_nodes) AS node_id")
 
-    def hops_from_anchors(self, edges: DataFrame, rule_nodes: Staged) -> DataFrame:
-        """Fetch, in one scan, the hops that leave any seed or rule node."""
+    def hops_from_anchors(self, edges: DataFrame, rule_nodes: Staged, exact: bool = True) -> DataFrame:
+        """Fetch, in one scan, the hops that leave any seed or rule node, and unless ``exact`` a few other nodes'."""
         anchors = union_all(self.seeds.frame.select("node_id"), rule_nodes.frame.select("node_id"))
-        return keep(hops_from(edges, anchors))
+        return keep(hops_from(edges, anchors, exact))
 
     def anchors(self, rule_nodes: Staged) -> DataFrame:
         """Return the nodes that each request's association summary connects, as ``is_seed`` or ``is_rule_node``."""

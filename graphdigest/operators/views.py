@@ -9,6 +9,7 @@ from graphdigest.operators.adjacency import hops_from
 from graphdigest.operators.paths import seed_hops
 from graphdigest.operators.requests import SeededRequests
 from graphdigest.runtime.joins import fan_out, lookup, union_all
+from graphdigest.runtime.sieve import sieved
 from graphdigest.runtime.staging import Staged, stage
 from graphdigest.runtime.threads import together
 from graphdigest.settings import Mode
@@ -98,58 +99,95 @@ def path_node_counts(paths: DataFrame) -> DataFrame:
     return firsts.groupBy("node_id", F.expr("path_nodes[place] AS caption")).agg(F.expr("count(*) AS path_count"))
 
 
-def _directed(hops: DataFrame, out: str, back: str = "0") -> DataFrame:
+def _directed(hops: DataFrame, out: str, back: str = "0", is_total: str = "false") -> DataFrame:
     """Book the SQL numbers ``out`` and ``back`` as walks over each hop and over its reverse."""
     both = f"stack(2, node_id, neighbor_id, bigint({out}), neighbor_id, node_id, bigint({back}))"
-    booked = hops.selectExpr("request_id", "edge_id", "edge_type", f"{both} AS (source_id, target_id, walks)")
+    booked = hops.selectExpr(
+        "request_id", "edge_id", "edge_type", f"{both} AS (source_id, target_id, walks)", f"{is_total} AS is_total"
+    )
     return booked.where("walks != 0")
 
 
+def _flag_likely(hops: DataFrame, end: str, nodes: Staged, flag: str) -> DataFrame:
+    """Add, without a shuffle, a ``flag`` that holds where the column ``end`` is one of ``nodes`` or a few others."""
+    return sieved(hops, nodes.select(f"node_id AS {end}"), end).withColumnRenamed("may_be_wanted", flag)
+
+
 def _loose_walks(edges: DataFrame, first_hops: DataFrame, seeds: Staged) -> DataFrame:
     """Book the walks of loose summaries.
 
     A first hop starts one path per edge at its far end. Each hop from there is walked once per first
-    hop that arrives, less the one that came over the same edge.
+    hop that arrives, less the one that came over the same edge. So a hop that touches no seed has just one term.
     """
-    first = stage(seed_hops(first_hops, seeds))
+    first = stage(seed_hops(first_hops, seeds, sieve=True))
     arrivals = stage(
         first.frame.groupBy("request_id", F.expr("neighbor_id AS node_id")).agg(F.expr("count(*) AS arrivals"))
     )
-    onward = hops_from(edges, arrivals)
-    degrees = onward.groupBy(F.expr("node_id AS neighbor_id")).agg(F.expr("count(*) AS degree"))
+    hops = hops_from(edges, arrivals, exact=False)
+    flagged = _flag_likely(_flag_likely(hops, "node_id", seeds, "from_seed"), "neighbor_id", seeds, "to_seed")
+    onward = stage(flagged.selectExpr(*hops.columns, "from_seed OR to_seed AS at_seed"))
+    degrees = onward.frame.groupBy(F.expr("node_id AS neighbor_id")).agg(F.expr("count(*) AS degree"))
     return union_all(
         _directed(lookup(first.frame, degrees, "neighbor_id"), "degree", "-1"),
-        _directed(fan_out(onward, arrivals, "node_id"), "arrivals"),
+        _directed(fan_out(onward, arrivals, "node_id"), "arrivals", is_total="NOT at_seed"),
     )
 
 
-def _association_walks(edges: DataFrame, asked: SeededRequests, rule_nodes: Staged) -> DataFrame:
-    anchors = stage(asked.anchors(rule_nodes).selectExpr("request_id", "node_id"))
-    spokes = _walked_spokes(seed_hops(edges, anchors), anchors, "request_id")
-    return _directed(spokes, "walks_out", "walks_back")
+def _association_walks(near: DataFrame, asked: SeededRequests, rule_nodes: Staged) -> DataFrame:
+    """Book the walks of association summaries.
+
+    Requests differ only at their seeds that are no rule nodes, and next to those. There and at the rule nodes, spokes
+    are counted per request. All others are counted once and then copied, and each of their hops has just one term.
+    """
+    anchors = stage(asked.anchors(rule_nodes).selectExpr("request_id", "node_id").where("request_id IS NOT NULL"))
+    private = lookup(hops_from(near, asked.seeds, exact=False), rule_nodes, "node_id", "anti")
+    places = stage(union_all(anchors.frame.select("node_id"), private.selectExpr("neighbor_id AS node_id")).distinct())
+    hops = _flag_likely(near, "neighbor_id", places, "per_request")
+    own = _walked_spokes(seed_hops(hops.where("per_request"), anchors, sieve=True), anchors, "request_id")
+    terms = _directed(own, "walks_out", "walks_back")
+    if not anchors.rows:
+        return terms
+    shared = fan_out(connecting_spokes(hops.where("NOT per_request"), rule_nodes), anchors, "node_id", scatter=False)
+    return union_all(terms, _directed(shared, "walks_out", "walks_back", is_total="true"))
 
 
 def _booked_walks(edges: DataFrame, asked: SeededRequests, rule_nodes: Staged) -> DataFrame:
-    """Return terms that add up to how often each request's paths make each hop."""
+    """Return terms that add up to how often each request's paths make each hop.
+
+    A term that ``is_total`` is the only one of its request and hop, as long as no edge id or request id is repeated.
+    """
 
     def seeds(mode: Mode) -> Staged:
         return asked.in_mode(mode).seeds.select("request_id", "node_id")
 
-    near = asked.hops_from_anchors(edges, rule_nodes)
+    near = asked.hops_from_anchors(edges, rule_nodes, exact=False)
     return union_all(
         *together(
             edges.sparkSession,
             lambda: _loose_walks(edges, near, seeds(Mode.LOOSE)),
             lambda: _association_walks(near, asked.in_mode(Mode.ASSOCIATION), rule_nodes),
-            lambda: _directed(seed_hops(near, seeds(Mode.STRICT)), "1"),
+            lambda: _directed(seed_hops(near, seeds(Mode.STRICT), sieve=True), "1", is_total="true"),
         )
     )
 
 
+def _is_unique(rows: DataFrame, column: str) -> bool:
+    return not rows.groupBy(column).count().where("count > 1").count()
+
+
 def request_hops(edges: DataFrame, asked: SeededRequests, rule_nodes: Staged) -> DataFrame:
-    """Return each request's distinct hops, with the number of its paths that make them as ``walks``."""
-    totals = _booked_walks(edges, asked, rule_nodes).groupBy("request_id", *HOP_COLUMNS)
-    return totals.agg(F.expr("sum(walks) AS walks")).where("walks > 0")
+    """Return each request's distinct hops, with the number of its paths that make them as ``walks``.
+
+    Only hops that may have several terms are shuffled to add those up. If an id is repeated, any hop may.
+    """
+    terms, has_unique_ids = together(
+        edges.sparkSession,
+        lambda: _booked_walks(edges, asked, rule_nodes),
+        lambda: _is_unique(asked.requests.frame, "request_id") and _is_unique(edges, "edge_id"),
+    )
+    key, is_total = ["request_id", *HOP_COLUMNS], "is_total" if has_unique_ids else "false"
+    summed = terms.where(f"NOT {is_total}").groupBy(*key).agg(F.expr("sum(walks) AS walks"))
+    return union_all(summed.where("walks > 0"), terms.where(is_total).select(*key, "walks"))
 
 
 def request_nodes(edges: DataFrame, asked: SeededRequests, rule_nodes: Staged) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from graphdigest.runtime.seeking import sought
+from graphdigest.runtime.sieve import MAX_SIEVED_KEYS, sieved
 from graphdigest.runtime.staging import Staged, local_table, stage
 from graphdigest.runtime.threads import together
 
@@ -112,14 +113,18 @@ def lookup(rows: DataFrame, table: Side, on: Key, how: str = "inner") -> DataFra
     return rows.selectExpr("*", route).join(routed, [*key, "_route"], how).drop("_route")
 
 
-def matching(rows: DataFrame, wanted: Side, on: Key) -> DataFrame:
+def matching(rows: DataFrame, wanted: Side, on: Key, exact: bool = True) -> DataFrame:
     """Keep the rows whose key occurs in ``wanted``, which may repeat keys.
 
-    The distinct keys are measured first, since ``rows`` need no shuffle if they turn out to be few.
+    The distinct keys are measured first, since ``rows`` need no shuffle if they turn out to be few. Unless the result
+    must be ``exact``, nor do they for as many keys as a sieve holds, through which a few other rows pass too.
     """
     key = _columns(on)
     keys = wanted.select(*key)
-    return lookup(rows, keys if _is_small(keys) else stage(_frame(keys).distinct()), key, "semi")
+    keys = keys if _is_small(keys) else stage(_frame(keys).distinct())
+    if exact or keys.is_small or keys.rows > MAX_SIEVED_KEYS:
+        return lookup(rows, keys, key, "semi")
+    return sieved(rows, keys, key[-1]).where("may_be_wanted").drop("may_be_wanted")
 
 
 def fetched(rows: DataFrame, wanted: Side, on: Key) -> DataFrame:

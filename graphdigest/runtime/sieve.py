@@ -10,6 +10,9 @@ from graphdigest.runtime.staging import Staged
 # The most 64-bit words in a filter, which is broadcast. Each is meant for four keys.
 SIEVE_WORDS = 1 << 20
 
+# With more keys than this, over a sixth of the unwanted rows would pass.
+MAX_SIEVED_KEYS = 16 * SIEVE_WORDS
+
 
 def sieved(rows: DataFrame, wanted: Staged, key: str) -> DataFrame:
     """Add ``may_be_wanted``, which holds for every row whose ``key`` occurs in ``wanted`` and for few others.
