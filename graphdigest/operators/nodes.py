personalized_view_nodes: shuffle only what a list of nodes needs

Symptom: Listing the nodes of all summaries shuffled 717 MB for 0.06 GB of input.
Evidence: Besides the filtering shuffles it shared with the list of hops, the rule nodes' hops were counted and joined back for walk counts that it never reports (131 MB), and the caption join carried a hash column on every row (85 MB).
Fix: Find the nodes that association requests share with one aggregation, whose groups hold at most the rule nodes. Join the captions on the node id alone; adaptive execution still splits a hub there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1534 -> 1237 s, shuffle 4.12 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.07 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 7949 -> 4822 s, shuffle 44.18 -> 15.09 GB, spill 3.97 -> 3.26 GB, read 7.44 -> 6.42 GB, longest task 46 -> 32 s, peak JVM execution memory of a task 1510 -> 1409 MB.

@@ -77,9 +77,9 @@ def node_profiles(nodes: DataFrame, ids: Side, naming: Naming) -> DataFrame:
     )
 
 
-def with_label_and_name(rows: DataFrame, captions: Side) -> DataFrame:
-    """Add the two halves of the caption of each row's ``node_id``; both are null where there is none."""
-    captioned = lookup(rows, captions, "node_id", "left")
+def with_label_and_name(rows: DataFrame, captions: Side, isolate: bool = True) -> DataFrame:
+    """Add by a ``lookup`` the two halves of the caption of each ``node_id``; both are null where there is none."""
+    captioned = lookup(rows, captions, "node_id", "left", isolate)
     return captioned.withColumns({"label": caption_label("caption"), "name": caption_name("caption")}).drop("caption")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ from graphdigest.settings import Mode
 
 HOP_COLUMNS = ("edge_id", "source_id", "target_id", "edge_type")
 
+# From hops and anchors to the spokes that lie on paths between those anchors.
+FindSpokes = Callable[[DataFrame, Staged], DataFrame]
+
 
 def meeting_places(spokes: DataFrame, anchors: Staged, *per: str) -> DataFrame:
     """Return each ``neighbor_id`` whose spokes, the hops to it from anchors, lie on paths between anchors.
@@ -133,11 +138,11 @@ def _loose_walks(edges: DataFrame, first_hops: DataFrame, seeds: Staged) -> Data
     )
 
 
-def _association_walks(near: DataFrame, asked: SeededRequests, rule_nodes: Staged) -> DataFrame:
+def _association_walks(near: DataFrame, asked: SeededRequests, rule_nodes: Staged, shared: FindSpokes) -> DataFrame:
     """Book the walks of association summaries.
 
     Requests differ only at their seeds that are no rule nodes, and next to those. There and at the rule nodes, spokes
-    are counted per request. All others are counted once and then copied, and each of their hops has just one term.
+    are counted per request. The others are found once, by ``shared``, and copied; their hops have one term each.
     """
     anchors = stage(asked.anchors(rule_nodes).selectExpr("request_id", "node_id").where("request_id IS NOT NULL"))
     private = lookup(hops_from(near, asked.seeds, exact=False), rule_nodes, "node_id", "anti")
@@ -147,11 +152,11 @@ def _association_walks(near: DataFrame, asked: SeededRequests, rule_nodes: Stage
     terms = _directed(own, "walks_out", "walks_back")
     if not anchors.rows:
         return terms
-    shared = fan_out(connecting_spokes(hops.where("NOT per_request"), rule_nodes), anchors, "node_id", scatter=False)
-    return union_all(terms, _directed(shared, "walks_out", "walks_back", is_total="true"))
+    copied = fan_out(shared(hops.where("NOT per_request"), rule_nodes), anchors, "node_id", scatter=False)
+    return union_all(terms, _directed(copied, "walks_out", "walks_back", is_total="true"))
 
 
-def _booked_walks(edges: DataFrame, asked: SeededRequests, rule_nodes: Staged) -> DataFrame:
+def _booked_walks(edges: DataFrame, asked: SeededRequests, rule_nodes: Staged, shared: FindSpokes) -> DataFrame:
     """Return terms that add up to how often each request's paths make each hop.
 
     A term that ``is_total`` is the only one of its request and hop, as long as no edge id or request id is repeated.
@@ -165,7 +170,7 @@ def _booked_walks(edges: DataFrame, asked: SeededRequests, rule_nodes: Staged) -
         *together(
             edges.sparkSession,
             lambda: _loose_walks(edges, near, seeds(Mode.LOOSE)),
-            lambda: _association_walks(near, asked.in_mode(Mode.ASSOCIATION), rule_nodes),
+            lambda: _association_walks(near, asked.in_mode(Mode.ASSOCIATION), rule_nodes, shared),
             lambda: _directed(seed_hops(near, seeds(Mode.STRICT), sieve=True), "1", is_total="true"),
         )
     )
@@ -182,7 +187,7 @@ def request_hops(edges: DataFrame, asked: SeededRequests, rule_nodes: Staged) ->
     """
     terms, has_unique_ids = together(
         edges.sparkSession,
-        lambda: _booked_walks(edges, asked, rule_nodes),
+        lambda: _booked_walks(edges, asked, rule_nodes, connecting_spokes),
         lambda: _is_unique(asked.requests.frame, "request_id") and _is_unique(edges, "edge_id"),
     )
     key, is_total = ["request_id", *HOP_COLUMNS], "is_total" if has_unique_ids else "false"
@@ -190,9 +195,21 @@ def request_hops(edges: DataFrame, asked: SeededRequests, rule_nodes: Staged) ->
     return union_all(summed.where("walks > 0"), terms.where(is_total).select(*key, "walks"))
 
 
+def _spoke_ends(hops: DataFrame, rule_nodes: Staged) -> DataFrame:
+    """Return just the distinct ends of the ``connecting_spokes``, given ``hops`` that arrive at no rule node.
+
+    Without edges and counts to report, the spokes need not be joined to their meeting places again. A place gathers
+    at most all rule nodes, whose number does not grow with the graph.
+    """
+    places = hops_from(hops, rule_nodes).groupBy("neighbor_id")
+    met = places.agg(F.expr("count(*) AS spokes"), F.expr("collect_set(node_id) AS starts")).where("spokes > 1")
+    unreported = ("NULL AS edge_id", "NULL AS edge_type", "1 AS walks_out", "0 AS walks_back")
+    return met.selectExpr("explode(starts) AS node_id", "neighbor_id", *unreported)
+
+
 def request_nodes(edges: DataFrame, asked: SeededRequests, rule_nodes: Staged) -> DataFrame:
     """Return the distinct ``node_id`` on each request's paths, and whether it ``is_seed``."""
-    ends = _booked_walks(edges, asked, rule_nodes).selectExpr(
+    ends = _booked_walks(edges, asked, rule_nodes, _spoke_ends).selectExpr(
         "request_id", "explode(array(source_id, target_id)) AS node_id", "false AS seed"
     )
     roles = union_all(ends, asked.seeds.frame.selectExpr("request_id", "node_id", "true AS seed"))

@@ -74,7 +74,7 @@ def serve_summary_requests(spark: SparkSession, folder: str) -> DataFrame:
 def personalized_view_nodes(spark: SparkSession, folder: str) -> DataFrame:
     """List the nodes of every request's summary with label and name, ready for drawing."""
     graph, asked = _open(spark, folder, HAS_KNOWN_MODE, "rule_nodes", "captions")
-    nodes = with_label_and_name(request_nodes(graph.edges, asked, graph.rule_nodes), graph.captions)
+    nodes = with_label_and_name(request_nodes(graph.edges, asked, graph.rule_nodes), graph.captions, isolate=False)
     return nodes.selectExpr("request_id", "node_id", "label", "name", "is_seed")
 
 

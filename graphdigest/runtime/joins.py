@@ -99,13 +99,18 @@ def broadcast_if_small(side: Side) -> DataFrame:
     return side
 
 
-def lookup(rows: DataFrame, table: Side, on: Key, how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a table that has at most one row per key."""
+def lookup(rows: DataFrame, table: Side, on: Key, how: str = "inner", isolate: bool = True) -> DataFrame:
+    """Join ``rows`` to a table that has at most one row per key.
+
+    To ``isolate`` the join's shuffle costs a column, which is needless if no step before or after it uses the same key.
+    """
     key = _columns(on)
     if _is_small(table):
         return rows.join(F.broadcast(table.frame), key, how)
     if not _splits_skewed_partitions(rows.sparkSession):
         return salted_join(rows, _frame(table), key, measure_join(rows, _frame(table), key), how)
+    if not isolate:
+        return rows.join(broadcast_if_small(table), key, how)
     # Spark splits a skewed partition only if the join has a shuffle of its own on both sides and no
     # later step relies on its partitioning. An extra key column that nothing else uses ensures both.
     route = f"hash({', '.join(key)}) AS _route"

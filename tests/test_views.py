@@ -7,8 +7,9 @@ import pytest
 
 from graphdigest import Mode
 from graphdigest.operators.interests import interests_at_requests, matching_nodes
+from graphdigest.operators.nodes import with_label_and_name
 from graphdigest.operators.requests import SeededRequests
-from graphdigest.operators.views import HOP_COLUMNS, request_hops
+from graphdigest.operators.views import HOP_COLUMNS, request_hops, request_nodes
 from graphdigest.runtime.staging import stage
 from tests import brute_force, worlds
 from tests.events import recorded
@@ -67,9 +68,12 @@ def residents(spark, count):
     return near.union(spark.range(-20 * count, 0).selectExpr("id", "id", "id - 1", "'B'"))
 
 
-@pytest.mark.parametrize(
+in_sparse_worlds = pytest.mark.parametrize(
     ("session", "repeated"), [("spark", None), ("strained", None), ("spark", "edges"), ("spark", "requests")]
 )
+
+
+@in_sparse_worlds
 def test_hops_are_those_of_the_listed_paths(request, session, repeated):
     spark, (edges, requests) = request.getfixturevalue(session), sparse_world(repeated)
     walks = Counter(
@@ -110,3 +114,43 @@ def test_seeding_shuffles_few_events_and_names_that_nobody_asked_for(shuffling,
         seeds = tuples(matching_nodes(interests_at_requests(events.union(events), stage(asked)), names, "request_id"))
     assert sorted(seeds) == [(2, 2), (3, 3)]
     assert 0 < work.shuffled_rows < 20_000 / 10
+
+
+@in_sparse_worlds
+def test_nodes_are_those_of_the_listed_paths(request, session, repeated):
+    spark, (edges, requests) = request.getfixturevalue(session), sparse_world(repeated)
+    seeds = {(number, seed) for number, _, own in requests for seed in own}
+    visits = {(number, node) for number, nodes, _ in listed_paths(edges, requests) for node in nodes}
+    found = request_nodes(frame(spark, edges, "graph_edges"), *seeded(spark, requests))
+    assert bag(found) == Counter((*visit, visit in seeds) for visit in visits)
+
+
+def test_nodes_with_null_ids_ends_and_captions(shuffling):
+    nodes = request_nodes(frame(shuffling, NULL_EDGES, EDGE_COLUMNS), *seeded(shuffling, NULL_REQUESTS))
+    texts = [(0, "A:b"), (0, "A:c"), (1, None), (None, "X:y")]
+    captions = stage(frame(shuffling, texts, "node_id long, caption string"))
+    halves = {0: [("A", "b"), ("A", "c")]}
+    assert bag(with_label_and_name(nodes, captions, isolate=False).select(*nodes.columns, "label", "name")) == Counter(
+        (number, node, node in seeds, *caption)
+        for number, seeds, own in [(1, {5}, (0, 1, 5, None)), (2, {0, None}, (0, 1, 5, None)), (3, (), (0, 1, 5))]
+        for node in own
+        for caption in halves.get(node, [(None, None)])
+    )
+
+
+def test_nodes_need_one_shuffle_of_the_shared_spokes(spark, tmp_path):
+    asked = seeded(spark, [(1, "Association", ())])
+    with recorded(spark, tmp_path) as work:
+        assert len(request_nodes(residents(spark, 5_000), *asked).toArrow()) == 5_002
+    assert 0 < work.shuffled_rows < 2.1 * 5_000
+
+
+def test_a_hub_is_captioned_in_several_tasks_without_an_extra_key(shuffling, tmp_path):
+    for setting in ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"):
+        shuffling.conf.set(f"spark.sql.adaptive.{setting}", "16k")
+    shuffling.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    nodes = shuffling.range(50_000).selectExpr("nullif(id, 0) AS request_id", "IF(id % 5 = 0, id, 0) AS node_id")
+    captions = stage(shuffling.range(100).selectExpr("id AS node_id", "'City:' || id AS caption"))
+    with recorded(shuffling, tmp_path) as work:
+        assert len(with_label_and_name(nodes.distinct(), captions, isolate=False).toArrow()) == 50_000
+    assert 0 < max(work.rows_per_task("Join")) < 50_000 / 4 and not work.rows_per_task("Join", "_route")
